@@ -1,0 +1,81 @@
+"""Splitting host names into public suffix, registered domain and subdomain."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from moatlog.functions.addresses import is_address
+from moatlog.functions.sql import case, first_present, only_if, substitute
+from moatlog.operators.frames import aggregate, broadcast_if_small, collect_bounded, derive, select
+
+# A domain name has at most this many labels.
+_MAX_SHAPES = 127
+
+
+class SuffixIndex:
+    """Matches names against ``suffix_rule`` rows: plain, wildcard (``*.zone``) or exception (``!www.zone``).
+
+    A name is joined to the rules once for each rule depth in use, and nothing is aggregated, so
+    logs are not shuffled and may be a stream.
+    """
+
+    def __init__(self, rules: DataFrame):
+        kinds = select(
+            rules,
+            _tail=substitute("suffix_rule", r"^(?:!|\*\.)", ""),
+            exception="startswith(suffix_rule, '!')",
+            wildcard="startswith(suffix_rule, '*.')",
+        )
+        # A plain rule of one label says no more than the default.
+        kinds = kinds.where("exception OR wildcard OR contains(_tail, '.')")
+        flags = (
+            "named_struct('exception', bool_or(exception), 'wildcard', bool_or(wildcard),"
+            " 'plain', bool_or(NOT exception AND NOT wildcard))"
+        )
+        self._rules = broadcast_if_small(aggregate(kinds, ["_tail"], _rule=flags), rules)
+        shapes = select(kinds, any_label="transform(split(_tail, '[.]'), label -> label = '*')").distinct()
+        self._shapes = sorted(row.any_label for row in collect_bounded(shapes, _MAX_SHAPES, "kinds of suffix rule"))
+
+    def split(self, df: DataFrame, name: str, prefix: str = "") -> DataFrame:
+        """Add ``top_level_domain``, ``registered_domain`` and ``subdomain`` of column ``name``, prefixed.
+
+        Names are matched in lower case and less one trailing dot. Addresses and names with an empty
+        label have no parts.
+        """
+        plain = substitute(f"lower({name})", r"\.\z", "")
+        well_formed = f"NOT {is_address(name)} AND NOT contains(concat('.', {name}), '..') AND {name} <> ''"
+        probed = derive(df, _name=only_if(well_formed, plain))
+        probed = derive(probed, _labels="1 + length(_name) - length(replace(_name, '.'))")
+
+        exceptions, matches, helpers = [], [], []
+        for number, shape in enumerate(self._shapes):
+            depth, rule = len(shape), f"_rule_{number}"
+            tail = only_if(f"_labels >= {depth}", _last_labels("_name", shape))
+            rules = self._rules.withColumnRenamed("_rule", rule)
+            probed = probed.join(rules, F.expr(f"{tail} = _tail"), "left").drop("_tail")
+            exceptions.append(only_if(f"{rule}.exception", str(depth - 1)))
+            matches.append(
+                case([(f"{rule}.wildcard AND _labels > {depth}", str(depth + 1)), (f"{rule}.plain", str(depth))])
+            )
+            helpers.append(rule)
+
+        longest = (f"greatest({', '.join(['NULL', *depths])})" for depths in (exceptions, matches) if depths)
+        parts = {
+            "top_level_domain": "substring_index(_name, '.', -_depth)",
+            "registered_domain": only_if("_labels > _depth", "substring_index(_name, '.', -_depth - 1)"),
+            "subdomain": only_if("_labels > _depth + 1", "substring_index(_name, '.', _labels - _depth - 1)"),
+        }
+        sized = derive(probed, _depth=first_present(*longest, "1"))
+        return derive(sized, **{prefix + part: expr for part, expr in parts.items()}).drop(
+            "_name", "_labels", "_depth", *helpers
+        )
+
+
+def _last_labels(name: str, any_label: list[bool]) -> str:
+    """A name's last labels, with ``*`` at the positions where rules of this shape take any label."""
+    depth = len(any_label)
+    if not any(any_label):
+        return f"substring_index({name}, '.', -{depth})"
+    labels = ("'*'" if wild else f"split_part({name}, '.', {at - depth})" for at, wild in enumerate(any_label))
+    return f"concat_ws('.', {', '.join(labels)})"
