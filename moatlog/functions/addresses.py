@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import ipaddress
 from collections.abc import Iterable
+from itertools import groupby
 
-from moatlog.functions.sql import any_of, capture, case, matches, only_if, quote, substitute
+from moatlog.functions.sql import any_of, capture, case, let, matches, only_if, quote, substitute
 
 Block = ipaddress.IPv4Network | ipaddress.IPv6Network
 
@@ -66,8 +67,8 @@ def _ipv6_digits(address: str) -> str:
 
 def address_key(address: str) -> str:
     """The key of a valid address, else null."""
-    ipv6_key = f"concat('6', hex(unhex({_ipv6_digits(address)})))"
-    return case([(is_ipv4(address), _ipv4_key(address)), (is_ipv6(address), ipv6_key)])
+    ipv6_key = let("other", address, only_if(is_ipv6("other"), f"concat('6', hex(unhex({_ipv6_digits('other')})))"))
+    return case([(is_ipv4(address), _ipv4_key(address)), (f"contains({address}, ':')", ipv6_key)])
 
 
 def parse_blocks(cidrs: Iterable[str], version: int) -> list[Block]:
@@ -76,25 +77,33 @@ def parse_blocks(cidrs: Iterable[str], version: int) -> list[Block]:
     return list(ipaddress.collapse_addresses(block for block in blocks if block.version == version))
 
 
-def _key_range(block: Block) -> tuple[str, str]:
-    first, last = block.network_address, block.broadcast_address
-    return f"{block.version}{first.packed.hex().upper()}", f"{block.version}{last.packed.hex().upper()}"
+def _key_in_block(key: str, block: Block) -> str:
+    first, last = (f"{block.version}{end.packed.hex().upper()}" for end in (block[0], block[-1]))
+    if block.prefixlen % 4 == 0:
+        return f"startswith({key}, '{first[: 1 + block.prefixlen // 4]}')"
+    return f"{key} >= '{first}' AND {key} <= '{last}'"
 
 
 def key_in_blocks(key: str, cidrs: Iterable[str]) -> str:
     """Whether a key column lies in any of the blocks; null for a null key."""
     cidrs = list(cidrs)
-    ranges = [_key_range(block) for version in (4, 6) for block in parse_blocks(cidrs, version)]
-    if not ranges:
+    if not cidrs:
         return only_if(f"{key} IS NOT NULL", "FALSE")
-    return any_of(f"{key} >= '{first}' AND {key} <= '{last}'" for first, last in ranges)
+    return any_of(_key_in_block(key, block) for version in (4, 6) for block in parse_blocks(cidrs, version))
+
+
+def _number_range(low: int, high: int) -> str:
+    """A pattern for the numbers from ``low`` through ``high``, such as ``(?:1[6-9]|2[0-9]|3[0-1])``."""
+    if low == high:
+        return str(low)
+    decades = ([*numbers] for _, numbers in groupby(range(low, high + 1), lambda number: number // 10))
+    return "(?:" + "|".join(f"{run[0] // 10 or ''}[{run[0] % 10}-{run[-1] % 10}]" for run in decades) + ")"
 
 
 def _dotted_prefix(block: Block) -> str:
-    """A pattern for how the valid IPv4 addresses of a block begin, such as ``172\\.(?:16|...|31)\\b``."""
+    """A pattern for how the valid IPv4 addresses of a block begin."""
     bounds = list(zip(block.network_address.packed, block.broadcast_address.packed))[: -(-block.prefixlen // 8)]
-    octets = (str(low) if low == high else f"(?:{'|'.join(map(str, range(low, high + 1)))})" for low, high in bounds)
-    return r"\.".join(octets) + r"\b"
+    return r"\.".join(_number_range(low, high) for low, high in bounds) + (r"\." if 0 < len(bounds) < 4 else r"\b")
 
 
 def _hex_prefix(block: Block) -> str:
@@ -113,9 +122,9 @@ def in_blocks(address: str, cidrs: Iterable[str]) -> str:
     cidrs = list(cidrs)
     ipv4, ipv6 = parse_blocks(cidrs, 4), parse_blocks(cidrs, 6)
     digits = _ipv6_digits(address) if any(block.prefixlen > 96 for block in ipv6) else _ipv6_groups(address)
-    in_ipv4 = f"{address} RLIKE {quote('^(?:' + '|'.join(map(_dotted_prefix, ipv4)) + ')')}" if ipv4 else "FALSE"
+    in_ipv4 = matches(address, f"(?={'|'.join(map(_dotted_prefix, ipv4))}){_IPV4}") if ipv4 else "FALSE"
     in_ipv6 = f"{digits} RLIKE {quote('^(?i:' + '|'.join(map(_hex_prefix, ipv6)) + ')')}" if ipv6 else "FALSE"
-    return case([(is_ipv4(address), in_ipv4), (is_ipv6(address), in_ipv6)])
+    return case([(in_ipv4, "TRUE"), (is_ipv4(address), "FALSE"), (is_ipv6(address), in_ipv6)])
 
 
 def cidr_address(cidr: str) -> str:

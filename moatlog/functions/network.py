@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from moatlog.functions.addresses import in_blocks, key_in_blocks
-from moatlog.functions.sql import case, one_of, only_if, quote
+from moatlog.functions.sql import case, let, one_of, only_if, quote
 
 # Special-purpose address blocks by class. The first class that holds an address names it.
 ADDRESS_CLASSES = {
@@ -59,8 +59,8 @@ def expand_networks(networks: Iterable[str]) -> list[str]:
 
 def address_class(key: str, classes: Mapping[str, Iterable[str]] = ADDRESS_CLASSES) -> str:
     """The first class that holds an address key, else 'public'; null for a null key."""
-    named = [(key_in_blocks(key, cidrs), quote(name)) for name, cidrs in classes.items()]
-    return case([*named, (f"{key} IS NOT NULL", "'public'")])
+    named = [(key_in_blocks("keyed", cidrs), quote(name)) for name, cidrs in classes.items()]
+    return let("keyed", key, case([("keyed IS NULL", "NULL"), *named], "'public'"))
 
 
 def is_inside(address: str, networks: Iterable[str] = INSIDE_NETWORKS) -> str:
@@ -76,7 +76,7 @@ def direction(source_inside: str, destination_inside: str) -> str:
 def key_direction(source_key: str, destination_key: str, networks: Iterable[str] = INSIDE_NETWORKS) -> str:
     """The direction between two address keys, with ``networks`` (names or CIDR blocks) as the inside."""
     cidrs = expand_networks(networks)
-    return direction(key_in_blocks(source_key, cidrs), key_in_blocks(destination_key, cidrs))
+    return direction(*(let("keyed", key, key_in_blocks("keyed", cidrs)) for key in (source_key, destination_key)))
 
 
 def is_port(number: str) -> str:

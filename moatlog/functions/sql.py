@@ -73,10 +73,19 @@ def label(expr: str, values_by_label: Mapping[str, Iterable[Literal]]) -> str:
 
 
 def let(name: str, value: str, body: str) -> str:
-    """Evaluate ``value`` once and call it ``name`` in ``body``, even inside a conditional branch."""
+    """Evaluate ``value`` once and call it ``name`` in ``body``, even inside a conditional branch.
+
+    Spark generates no code for the body. That also suits long or rarely taken branches, which would
+    push a generated method beyond the size that the JVM compiles.
+    """
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def null_if_empty(text: str) -> str:
+    """Unlike ``nullif``, which Spark expands into two copies inside a branch, this evaluates ``text`` once."""
+    return let("given", text, only_if("given <> ''", "given"))
+
+
 def struct(members: Mapping[str, str]) -> str:
     return "named_struct(" + ", ".join(f"{quote(name)}, {expr}" for name, expr in members.items()) + ")"
 
@@ -89,7 +98,7 @@ def matches(expr: str, pattern: str) -> str:
 
 def capture(expr: str, pattern: str, group: int = 1) -> str:
     """A group of the leftmost match; null if there is no match or the group is empty."""
-    return f"nullif(regexp_extract({expr}, {quote(pattern)}, {group}), '')"
+    return null_if_empty(f"regexp_extract({expr}, {quote(pattern)}, {group})")
 
 
 def capture_all(expr: str, pattern: str, group: int = 1) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from moatlog.functions.sql import case, first_present, matches, only_if, quote, substitute
+from moatlog.functions.sql import case, first_present, let, matches, only_if, quote, substitute
 
 MINUTE = 60
 HOUR = 60 * MINUTE
@@ -43,7 +43,8 @@ def seconds_between(start: str, end: str) -> str:
 
 def rfc3339_time(text: str) -> str:
     shape = rf"{_DATE}[Tt]{_TIME}(?:\.\d+)?(?:[Zz]|[+-]\d\d:\d\d)"
-    return only_if(matches(text, shape), f"try_cast(replace(replace({text}, 't', 'T'), 'z', 'Z') AS TIMESTAMP)")
+    instant = "try_cast(replace(replace(stamp, 't', 'T'), 'z', 'Z') AS TIMESTAMP)"
+    return let("stamp", text, only_if(matches("stamp", shape), instant))
 
 
 def iso_time(text: str) -> str:
@@ -67,7 +68,7 @@ def clock_time(day: str, time: str, offset: str) -> str:
     """The instant named by a device's local 'yyyy-MM-dd' and 'HH:mm:ss[.SSS]' at a '+HHMM' offset."""
     text = f"concat({day}, ' ', {time}, ' ', {offset})"
     shape = rf"{_DATE} {_TIME}(?:\.\d\d\d)? {OFFSET_PATTERN}"
-    return only_if(matches(text, shape), f"try_cast({text} AS TIMESTAMP)")
+    return let("clock", text, only_if(matches("clock", shape), "try_cast(clock AS TIMESTAMP)"))
 
 
 def epoch_seconds(text: str) -> str:

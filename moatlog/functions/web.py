@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from moatlog.functions.sql import capture, case, only_if, quote
+from moatlog.functions.sql import capture, case, null_if_empty, only_if, quote
 
 _SCHEME = r"^([A-Za-z][A-Za-z0-9+.-]*+)://"
 # Spark's parse_url refuses spaces in paths and underscores in hosts, both common in logs.
@@ -30,7 +30,7 @@ def url_parts(url: str) -> dict[str, str]:
     scheme, credentials, host, port, path, query, fragment = (capture(url, _URL, group) for group in range(1, 8))
     parts = {
         "scheme": f"lower({scheme})",
-        "username": f"nullif(substring_index({credentials}, ':', 1), '')",
+        "username": null_if_empty(f"substring_index({credentials}, ':', 1)"),
         "host": f"lower({host})",
         "port": f"try_cast({port} AS INT)",
         "path": path,
@@ -53,4 +53,4 @@ def agent_version(agent: str, rules: Sequence[AgentRule], kind: str) -> str:
         for rule in rules
         if rule.kind == kind
     )
-    return f"nullif({case(branches, _NO_TEXT)}, '')"
+    return null_if_empty(case(branches, _NO_TEXT))

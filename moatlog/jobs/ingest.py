@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from moatlog.functions.sql import only_if, quote
-from moatlog.operators.frames import aggregate, derive, materialize, spread
+from moatlog.operators.frames import aggregate, derive, materialize, spare_tasks, spread
 from moatlog.operators.lookups import Lookups
-from moatlog.operators.normalize import candidate_lines, normalize, stamp
+from moatlog.operators.normalize import normalize, stamp
 from moatlog.operators.parsing import FAILURES, LISTENERS, parse_lines, tag_failures
 from moatlog.products import select_products
 from moatlog.products.mapping import Product
@@ -18,9 +21,11 @@ from moatlog.schema import nest
 from moatlog.settings import DEFAULT_SETTINGS, IngestSettings
 from moatlog.sources.landing import Feed
 from moatlog.sources.log_store import LogStore
-from moatlog.sources.managed import Load
+from moatlog.sources.managed import Load, Part
 from moatlog.sources.storage import Storage
 
+_PARALLEL_FEEDS = 4
+
 
 class Ingest:
     """Normalises the lines of some products from some feeds into one log store.
@@ -67,19 +72,30 @@ class Ingest:
         return [product for product in self.products if feed.listener in (None, product.listener)]
 
     def events(self, lines: DataFrame, products: Sequence[Product] | None = None) -> DataFrame:
-        """Normalise lines. Tasks keep lines that arrived together, so each writes to few dates."""
-        products = products or self.products
-        arrivals = spread(candidate_lines(lines, products), "received_at", ordered=True)
-        return normalize(arrivals, products, self.lookups, self.settings)
+        return normalize(spread(lines), products or self.products, self.lookups, self.settings)
 
     def run(self) -> LogStore:
-        """Load what is new. The store records each file with each product, so no line is stored twice."""
-        for feed in self.feeds:
-            for products, files in self._new_files(feed).items():
-                loads = [_file_load(path, product) for path in files for product in products]
-                self.store.append(self.events(feed.read(self.spark, files), products), loads)
+        """Load what is new, all feeds side by side, and commit it at once.
+
+        The store records each file with each product, so no line is stored twice.
+        """
+        batches = [(feed, *batch) for feed in self.feeds for batch in self._new_files(feed).items()]
+        if batches:
+            stage = inheritable_thread_target(self.spark)
+            with ThreadPoolExecutor(_PARALLEL_FEEDS) as pool:
+                staged = [pool.submit(stage(self._stage), *batch) for batch in batches]
+            loads = [_file_load(path, product) for _, products, files in batches for path in files for product in products]
+            self.store.commit([part for parts in staged for part in parts.result()], loads=loads)
         return self.store
 
+    def _stage(self, feed: Feed, products: Sequence[Product], files: Sequence[str]) -> list[Part]:
+        lines = feed.read(self.spark, files)
+        if feed.format == "parquet" and len({product.listener for product in products}) > 1:
+            # One small column tells which products occur. The others would widen every row for nothing.
+            present = lines.selectExpr(*(f"bool_or({product.listens})" for product in products)).first()
+            products = list(compress(products, present))
+        return self.store.stage_events(self.events(lines, products), spare_tasks(lines)) if products else []
+
     def _new_files(self, feed: Feed) -> dict[tuple[Product, ...], list[str]]:
         """The feed's files, grouped by the products that have not been loaded from them."""
         files, products = sorted(feed.read(self.spark).inputFiles()), self.products_of(feed)
@@ -100,8 +116,8 @@ def archive_lines(lines: DataFrame, store: LogStore, lookups: Lookups, load: Loa
 
     This is the cheap path for logs that are kept for audits and only ever searched.
     """
-    parsed = parse_lines(spread(lines, "received_at", ordered=True), LISTENERS, lookups.layouts)
-    store.append(nest(stamp(tag_failures(parsed))), [load])
+    parsed = parse_lines(spread(lines), LISTENERS, lookups.layouts)
+    store.append(nest(stamp(tag_failures(parsed))), [load], spare_tasks(lines))
 
 
 def quarantine_failures(parsed: DataFrame, folder: str) -> DataFrame:

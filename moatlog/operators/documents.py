@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructTy
 
 from moatlog.functions.sql import any_of, identifier, let, only_if, quote, struct
 from moatlog.functions.text import non_empty
-from moatlog.operators.frames import select
+from moatlog.operators.frames import derive, select
 
 # How an event reached the store, which says nothing about the event itself.
 COLLECTOR_METADATA = ("stream", "log.logger", "log.source", "event.created", "event.ingested")
@@ -36,7 +36,8 @@ def _kept_members(schema: StructType, dropped: Collection[str], path: str = "",
         if not isinstance(member.dataType, StructType) or not any(p.startswith(f"{member_path}.") for p in dropped):
             members[member.name] = value
         elif children := _kept_members(member.dataType, dropped, f"{member_path}.", f"{value}."):
-            members[member.name] = only_if(f"{value} IS NOT NULL", struct(children))
+            any_set = any_of(f"{child} IS NOT NULL" for child in children.values())
+            members[member.name] = only_if(any_set, struct(children))
     return members
 
 
@@ -63,9 +64,9 @@ def _compacted(value: str, data_type: DataType, depth: int = 0) -> str:
     return value
 
 
-def compact_fields(df: DataFrame) -> DataFrame:
-    """Turn empty text, lists, maps and structs into null at every depth, and drop null items."""
-    return select(df, **{column.name: _compacted(identifier(column.name), column.dataType) for column in df.schema})
+def compact_fields(df: DataFrame, *columns: str) -> DataFrame:
+    """In these columns, or all, turn empty text, lists, maps and structs into null at every depth."""
+    return derive(df, **{name: _compacted(identifier(name), df.schema[name].dataType) for name in columns or df.columns})
 
 
 def to_documents(events: DataFrame, listeners: Iterable[str], omit: Iterable[str] = COLLECTOR_METADATA) -> DataFrame:
@@ -73,7 +74,9 @@ def to_documents(events: DataFrame, listeners: Iterable[str], omit: Iterable[str
 
     Vendor fields go under the listener's name, so that products' keys don't clash in a search index.
     """
-    compact = compact_fields(drop_fields(events, omit))
+    kept = drop_fields(events, omit)
+    # Only an event's maps can be empty; its other fields are null instead.
+    compact = compact_fields(kept, *(column.name for column in kept.schema if isinstance(column.dataType, MapType)))
     members = {
         "@timestamp": "event_time",
         **{name: identifier(name) for name in compact.columns if name not in ("event_time", "fields")},

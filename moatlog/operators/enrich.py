@@ -5,13 +5,14 @@ These steps work on flat event columns, such as ``source_ip``, and so serve all
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from moatlog.functions import network
 from moatlog.functions.addresses import address_key, key_in_blocks
-from moatlog.functions.sql import only_if
+from moatlog.functions.domains import domain_parts
+from moatlog.functions.sql import let, only_if
 from moatlog.functions.times import calendar_fields, local_seconds
 from moatlog.functions.web import AgentRule, agent_label, agent_version, url_parts
 from moatlog.operators.frames import derive, fill
@@ -51,9 +52,8 @@ def classify_addresses(events: DataFrame, owners: Iterable[str]) -> DataFrame:
 
 def add_flow(events: DataFrame, is_flow: str = "TRUE", settings: IngestSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Add which ends are inside, the direction and the flow hash to the keyed events that are ``is_flow``."""
-    inside = {
-        f"{side}_is_internal": only_if(is_flow, key_in_blocks(f"{side}_key", settings.inside_blocks)) for side in SIDES
-    }
+    is_inside = key_in_blocks("keyed", settings.inside_blocks)
+    inside = {f"{side}_is_internal": only_if(is_flow, let("keyed", f"{side}_key", is_inside)) for side in SIDES}
     flow = ("source_key", "source_port", "destination_key", "destination_port", "network_iana_number")
     return fill(
         derive(events, **inside),
@@ -78,6 +78,17 @@ def add_url_parts(events: DataFrame) -> DataFrame:
     return fill(fill(events, **parts), url_domain="url_host")
 
 
+def add_domain_parts(events: DataFrame, rules: Sequence[str], prefixes: Mapping[str, str]) -> DataFrame:
+    """Split each host name column among the keys of ``prefixes`` into columns with that prefix."""
+    split = {f"_{name}_parts": domain_parts(name, rules) for name in prefixes}
+    parts = {
+        prefix + part: f"{column}.{part}"
+        for column, prefix in zip(split, prefixes.values())
+        for part in ("top_level_domain", "registered_domain", "subdomain")
+    }
+    return derive(derive(events, **split), **parts).drop(*split)
+
+
 def add_user_agent(events: DataFrame, rules: Sequence[AgentRule]) -> DataFrame:
     """Add the browser, operating system and device type that ``user_agent_original`` reveals."""
     agent = "user_agent_original"

@@ -14,11 +14,11 @@ from moatlog.sources.storage import scratch_folder
 BROADCAST_BYTES = 16 * 2**20
 # Inputs are spread over the cores only below this size per core, and never thinner than the minimum.
 _SPREAD_BYTES_PER_CORE = 8 * 2**20
-_MIN_BYTES_PER_TASK = 64 * 2**10
+_MIN_BYTES_PER_TASK = 128 * 2**10
 
 
 def named(columns: Mapping[str, str]) -> list[str]:
-    return [f"{expr} AS {identifier(name)}" for name, expr in columns.items()]
+    return [expr if expr == identifier(name) else f"{expr} AS {identifier(name)}" for name, expr in columns.items()]
 
 
 def select(df: DataFrame, /, *kept: str, **columns: str) -> DataFrame:
@@ -28,7 +28,9 @@ def select(df: DataFrame, /, *kept: str, **columns: str) -> DataFrame:
 
 def derive(df: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace a column for each named expression."""
-    return df.withColumns({name: F.expr(expr) for name, expr in columns.items()}) if columns else df
+    if columns.keys() & set(df.columns):
+        return select(df, **({name: identifier(name) for name in df.columns} | columns))
+    return select(df, "*", **columns) if columns else df
 
 
 def derive_once(df: DataFrame, /, **columns: str) -> DataFrame:
@@ -92,20 +94,19 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def spread(df: DataFrame, key: str, ordered: bool = False) -> DataFrame:
-    """Share a small input among the cores ahead of costly per-row work.
+def spare_tasks(df: DataFrame) -> int | None:
+    """How many tasks a small input is worth; None for one that occupies the cluster by its own splits."""
+    size, cores = estimated_bytes(df), df.sparkSession.sparkContext.defaultParallelism
+    return min(cores, 1 + size // _MIN_BYTES_PER_TASK) if size <= cores * _SPREAD_BYTES_PER_CORE else None
+
 
-    One Parquet row group is one task, however much work its rows take. An input large enough to
-    occupy the cluster by its own splits is returned as it is, unshuffled. With ``ordered``, each
-    task gets a contiguous range of ``key``.
+def spread(df: DataFrame) -> DataFrame:
+    """Share a small input among the cores ahead of costly per-row work. A large one is not shuffled.
+
+    One Parquet row group is one task, however much work its rows take.
     """
-    if df.isStreaming:
-        return df
-    size, cores = estimated_bytes(df), df.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    if tasks < 2 or size > cores * _SPREAD_BYTES_PER_CORE:
-        return df
-    return df.repartitionByRange(tasks, key) if ordered else df.repartition(tasks, key)
+    tasks = spare_tasks(df)
+    return df.repartition(tasks) if tasks and tasks > 1 else df
 
 
 def materialize(df: DataFrame) -> DataFrame:

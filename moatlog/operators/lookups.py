@@ -14,12 +14,13 @@ from moatlog.functions.payloads import Layouts
 from moatlog.functions.sql import case, only_if
 from moatlog.functions.web import AgentRule
 from moatlog.operators.catalog import csv_layouts
-from moatlog.operators.domains import SuffixIndex
 from moatlog.operators.frames import aggregate, broadcast_if_small, collect_bounded, derive, derive_once, fill, select
 from moatlog.operators.ranges import RangeIndex
 from moatlog.sources.tables import read_table
 
+# Rules are compiled into expressions. The limits lie well above the sizes of the public rule lists.
 MAX_AGENT_RULES = 2_000
+MAX_SUFFIX_RULES = 50_000
 
 
 @dataclass(frozen=True)
@@ -49,8 +50,8 @@ class Lookups:
         return None if self.field_catalog is None else csv_layouts(self.field_catalog)
 
     @cached_property
-    def suffixes(self) -> SuffixIndex:
-        return SuffixIndex(self.public_suffixes)
+    def suffix_rules(self) -> list[str]:
+        return [row.suffix_rule for row in collect_bounded(self.public_suffixes, MAX_SUFFIX_RULES, "suffix rules")]
 
     @cached_property
     def locations(self) -> RangeIndex:
@@ -93,9 +94,11 @@ def lookup_protocol_category(df: DataFrame, code_labels: DataFrame, transport: s
 
 def locate(df: DataFrame, locations: RangeIndex, **addresses: str) -> DataFrame:
     """Add, under each given name, the location struct of the given address column."""
-    for into, address in addresses.items():
-        df = locations.lookup(derive(df, _key=address_key(address)), "_key", into).drop("_key")
-    return df
+    keys = {f"_{into}_key": address_key(address) for into, address in addresses.items()}
+    df = derive(df, **keys)
+    for into, key in zip(addresses, keys):
+        df = locations.lookup(df, key, into)
+    return df.drop(*keys)
 
 
 def locate_effective(df: DataFrame, locations: RangeIndex, address: str, nat_address: str, into: str) -> DataFrame:
@@ -105,7 +108,7 @@ def locate_effective(df: DataFrame, locations: RangeIndex, address: str, nat_add
     """
     nat_is_public = f"NOT {key_in_blocks('_nat_key', PRIVATE_IPV4)}"
     own_is_public = f"NOT {key_in_blocks('_own_key', [cidr for cidrs in LOCALITIES.values() for cidr in cidrs])}"
-    keyed = derive(derive_once(df, _nat_key=address_key(nat_address)), _own_key=address_key(address))
+    keyed = derive(df, _nat_key=address_key(nat_address), _own_key=address_key(address))
     chosen = derive(
         keyed,
         _key=case([(nat_is_public, "_nat_key"), (own_is_public, "_own_key")]),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from moatlog.functions import syslog
 from moatlog.functions.network import rule_label, transport_port
 from moatlog.functions.sql import any_of, case, first_present, one_of, only_if, quote, switch
-from moatlog.functions.text import field, list_of
+from moatlog.functions.text import field, index_fields, list_of
 from moatlog.operators import enrich
 from moatlog.operators.frames import derive, fill
 from moatlog.operators.lookups import (
@@ -28,10 +28,12 @@ from moatlog.products.mapping import Product
 from moatlog.schema import FIELD_TYPES, flat_name, nest
 from moatlog.settings import DEFAULT_SETTINGS, IngestSettings
 
-# Fields that lookups need. The others are mapped after the joins, which keeps the joined rows narrow.
-_LOOKUP_INPUTS = (
-    *("source.ip", "source.nat.ip", "destination.ip", "destination.nat.ip", "destination.port"),
-    *("network.iana_number", "network.transport", "url.original", "url.domain", "dns.question.name"),
+# Fields that enrichment reads or fills. The others are mapped after it, which keeps rows narrow meanwhile.
+_ENRICHED_FIELDS = (
+    *(f"{side}.{name}" for side in enrich.SIDES for name in ("ip", "nat.ip", "port", "bytes", "packets")),
+    *(f"network.{name}" for name in ("iana_number", "transport", "direction", "bytes", "packets")),
+    *("url.original", "url.domain", "url.path", "dns.question.name", "user_agent.original"),
+    *("rule.id", "rule.name", "host.ip", "related.ip", "event.timezone"),
 )
 
 
@@ -47,7 +49,7 @@ def route_lines(
     listeners = {product.listener for product in products}
     layouts = lookups.layouts if "panos" in listeners else None
     parsed = parse_lines(candidate_lines(lines, products), listeners, layouts, settings)
-    routes = ((f"{product.candidates} AND {product.route}", quote(product.name)) for product in products)
+    routes = ((f"{product.listens} AND {product.route}", quote(product.name)) for product in products)
     routed = derive(parsed, product=case(routes)).where("product IS NOT NULL")
     details = {product.name: product.details for product in products if product.details}
     return derive(routed, details=switch("product", details)) if details else routed
@@ -61,7 +63,8 @@ def map_fields(routed: DataFrame, products: Sequence[Product], paths: Iterable[s
         alike = len(sources) == len(products) and len(set(sources.values())) == 1
         absent = f"CAST(NULL AS {FIELD_TYPES[path]})"
         columns[flat_name(path)] = sources[products[0].name] if alike else switch("product", sources, absent)
-    return derive(routed, **columns)
+    values, columns = index_fields(columns, "_values")
+    return derive(derive(routed, _values=values), **columns).drop("_values") if values else derive(routed, **columns)
 
 
 def stamp(events: DataFrame, settings: IngestSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -102,7 +105,7 @@ def stamp(events: DataFrame, settings: IngestSettings = DEFAULT_SETTINGS) -> Dat
 
 
 def _look_up(events: DataFrame, products: Sequence[Product], lookups: Lookups) -> DataFrame:
-    """Apply each lookup table at hand to the fields that these products have."""
+    """Join each lookup table at hand to the fields that these products have."""
     mapped, names = set(events.columns), {product.name for product in products}
     owners = [owner for owner in enrich.ADDRESS_OWNERS if f"{owner}_ip" in mapped]
     events = enrich.add_address_keys(events, owners)
@@ -118,12 +121,6 @@ def _look_up(events: DataFrame, products: Sequence[Product], lookups: Lookups) -
         if "waf_kv" in names:
             code = only_if(f"product = 'waf_kv' AND {field('type')} = 'attack'", field("log_id"))
             events = lookup_label(events, lookups.code_labels, "'waf_attack'", code, "event_description")
-    if "url_original" in mapped:
-        events = enrich.add_url_parts(events)
-    if lookups.public_suffixes is not None:
-        for name, prefix in (("url_domain", "url_"), ("dns_question_name", "dns_question_")):
-            if name in events.columns:
-                events = lookups.suffixes.split(events, name, prefix)
     if lookups.geo_ranges is not None:
         events = enrich.add_locations(events, lookups.locations, owners)
     return events
@@ -157,6 +154,19 @@ def _describe_connection(events: DataFrame, products: Sequence[Product], setting
     return fill(events, **derived)
 
 
+def _describe_request(events: DataFrame, lookups: Lookups) -> DataFrame:
+    """Take apart the URLs, host names and user agents that these events have."""
+    if "url_original" in events.columns:
+        events = enrich.add_url_parts(events)
+    if lookups.public_suffixes is not None:
+        prefixes = {"url_domain": "url_", "dns_question_name": "dns_question_"}
+        if present := {name: prefix for name, prefix in prefixes.items() if name in events.columns}:
+            events = enrich.add_domain_parts(events, lookups.suffix_rules, present)
+    if lookups.agent_rules is not None and "user_agent_original" in events.columns:
+        events = enrich.add_user_agent(events, lookups.ordered_agent_rules)
+    return events
+
+
 def normalize(
     lines: DataFrame, products: Sequence[Product], lookups: Lookups, settings: IngestSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -166,12 +176,10 @@ def normalize(
     """
     paths = [path for path in FIELD_TYPES if any(path in product.sources for product in products)]
     events = route_lines(lines, products, lookups, settings)
-    events = map_fields(events, products, [path for path in paths if path in _LOOKUP_INPUTS])
-    events = _look_up(events, products, lookups)
-    events = map_fields(events, products, [path for path in paths if path not in _LOOKUP_INPUTS])
-    events = _describe_connection(events, products, settings)
-    if lookups.agent_rules is not None and "user_agent.original" in paths:
-        events = enrich.add_user_agent(events, lookups.ordered_agent_rules)
+    events = map_fields(events, products, [path for path in paths if path in _ENRICHED_FIELDS])
+    events = _describe_connection(_look_up(events, products, lookups), products, settings)
+    events = _describe_request(events, lookups)
     if "event.timezone" in paths:
         events = enrich.add_calendar_fields(events)
+    events = map_fields(events, products, [path for path in paths if path not in _ENRICHED_FIELDS])
     return nest(stamp(tag_failures(events), settings))

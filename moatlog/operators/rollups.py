@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from moatlog.functions.addresses import address_key
 from moatlog.functions.network import LOCALITIES, address_class
-from moatlog.functions.sql import only_if, quote
+from moatlog.functions.sql import all_of, only_if, quote, struct
 from moatlog.functions.text import list_of, nanoseconds
 from moatlog.functions.times import utc_date
 from moatlog.operators import sessions as terms
@@ -47,7 +47,7 @@ class Rollup:
 
     Attributes:
         dimensions: The grouping columns next to ``minute_start``.
-        measures: The expression of each measure. Each gets a column ``<measure>_<statistic>``.
+        measures: The expression of each measure. Column ``stats`` holds ``<measure>_<statistic>``.
         period: Rows are filed by this 'month' or 'week', in the column ``<period>_start``.
         folders: Dimensions by which rows are filed as well.
         located: Which address, if any, each location column describes.
@@ -63,12 +63,6 @@ class Rollup:
     def keys(self) -> list[str]:
         return ["minute_start", *self.dimensions]
 
-    @property
-    def values(self) -> dict[str, str]:
-        """The aggregated columns and their types."""
-        statistics = {f"{name}_{statistic}": kind for name in self.measures for statistic, kind in STATISTICS.items()}
-        return {"sessions": "BIGINT", **statistics}
-
     @property
     def period_column(self) -> str:
         return f"{self.period}_start"
@@ -76,10 +70,12 @@ class Rollup:
     @property
     def schema(self) -> str:
         """The DDL of enriched rows."""
+        stats = ", ".join(f"{name}_{statistic}: {kind}" for name in self.measures for statistic, kind in STATISTICS.items())
         columns = {
             "minute_start": "TIMESTAMP",
             **{name: "BIGINT" if name in _NUMERIC_DIMENSIONS else "STRING" for name in self.dimensions},
-            **self.values,
+            "sessions": "BIGINT",
+            **({"stats": f"STRUCT<{stats}>"} if self.measures else {}),
             **dict.fromkeys(self.located, _LOCATION),
             **dict.fromkeys(CONSTANTS, "STRING"),
             **dict.fromkeys(("related_ips", "related_users"), "ARRAY<STRING>"),
@@ -138,26 +134,38 @@ def bucket_stats(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, st
 
     Null keys form groups of their own. A sum is 0 without values and null beyond 64 bits.
     """
-    statistics = {"sessions": "count(sessionid)"}
-    for name in measures:
-        statistics |= {f"{name}_{statistic}": f"{statistic}({name})" for statistic in STATISTICS}
-        statistics[f"{name}_avg"] = f"try_divide(sum(CAST({name} AS DOUBLE)), count({name}))"
-        statistics[f"{name}_sum"] = f"IF(count({name}) = 0, 0, try_sum({name}))"
-    return aggregate(select(rows, *keys, "sessionid", **measures), keys, **statistics)
+    statistics = {
+        name: {
+            "count": f"count({name})",
+            "min": f"min({name})",
+            "max": f"max({name})",
+            "avg": f"try_divide(sum(CAST({name} AS DOUBLE)), count({name}))",
+            "sum": f"IF(count({name}) = 0, 0, try_sum({name}))",
+        }
+        for name in measures
+    }
+    return aggregate(select(rows, *keys, "sessionid", **measures), keys, sessions="count(sessionid)", **_stats(statistics))
 
 
 def merge_stats(partial: DataFrame, rollup: Rollup) -> DataFrame:
     """Combine rows of ``bucket_stats`` over disjoint logs into what all those logs together would give."""
-    statistics = {"sessions": "sum(sessions)"}
+    statistics = {}
     for name in rollup.measures:
-        statistics |= {
-            f"{name}_count": f"sum({name}_count)",
-            f"{name}_min": f"min({name}_min)",
-            f"{name}_max": f"max({name}_max)",
-            f"{name}_avg": f"try_divide(sum(coalesce({name}_sum, {name}_avg * {name}_count)), sum({name}_count))",
-            f"{name}_sum": only_if(f"bool_and({name}_sum IS NOT NULL)", f"try_sum({name}_sum)"),
+        count, lowest, highest, mean, total = (f"stats.{name}_{statistic}" for statistic in STATISTICS)
+        statistics[name] = {
+            "count": f"sum({count})",
+            "min": f"min({lowest})",
+            "max": f"max({highest})",
+            "avg": f"try_divide(sum(coalesce({total}, {mean} * {count})), sum({count}))",
+            "sum": only_if(f"bool_and({total} IS NOT NULL)", f"try_sum({total})"),
         }
-    return aggregate(partial, rollup.keys, **statistics)
+    return aggregate(partial, rollup.keys, sessions="sum(sessions)", **_stats(statistics))
+
+
+def _stats(statistics: Mapping[str, Mapping[str, str]]) -> dict[str, str]:
+    """All statistics as one struct, which later steps copy in one piece and Parquet still stores by column."""
+    members = {f"{name}_{statistic}": expr for name, exprs in statistics.items() for statistic, expr in exprs.items()}
+    return {"stats": struct(members)} if members else {}
 
 
 def roll_up_by_direction(sessions: DataFrame, rollup: Rollup = BY_DIRECTION) -> DataFrame:
@@ -167,10 +175,9 @@ def roll_up_by_direction(sessions: DataFrame, rollup: Rollup = BY_DIRECTION) ->
 
 def roll_up_by_locality(sessions: DataFrame, lookups: Lookups) -> DataFrame:
     """All four private/public pairs in one pass; a dimension that a pair doesn't use is null for it."""
-    rows = forwarded(sessions)
-    for side, address in (("_source", "srcip"), ("_destination", "dstip")):
-        keyed = derive(rows, _key=address_key(address))
-        rows = derive_once(keyed, **{side: address_class("_key", LOCALITIES)}).where(f"{side} IN ('private', 'public')")
+    sides = {"_source": "srcip", "_destination": "dstip"}
+    localities = {side: address_class(address_key(address), LOCALITIES) for side, address in sides.items()}
+    rows = derive_once(forwarded(sessions), **localities).where(all_of(f"{side} IN ('private', 'public')" for side in sides))
     rows = lookup_transport(rows, lookups.ip_protocols, "proto", "transport_name")
     rows = lookup_protocol_category(rows, lookups.code_labels, "transport_name", "dstport", "protocol_category")
     rows = derive(
@@ -201,7 +208,7 @@ def enrich_rollup(rows: DataFrame, rollup: Rollup, locations: RangeIndex | None
 def pack_statistics(rows: DataFrame, rollup: Rollup, *kept: str) -> DataFrame:
     """The keys, ``kept``, the session count, and one array per statistic that lists the measures in order."""
     arrays = {
-        f"stats_{statistic}": f"array({', '.join(f'{name}_{statistic}' for name in rollup.measures)})"
+        f"stats_{statistic}": f"array({', '.join(f'stats.{name}_{statistic}' for name in rollup.measures)})"
         for statistic in STATISTICS
     }
     return select(rows, *rollup.keys, *kept, "sessions", **arrays)

@@ -8,7 +8,7 @@ from moatlog.functions import network, web
 from moatlog.functions.sql import switch
 from moatlog.functions.text import field
 from moatlog.operators import enrich, lookups
-from moatlog.operators.frames import derive, fan_out, select
+from moatlog.operators.frames import derive, fan_out, select, spread
 from moatlog.operators.lookups import Lookups
 from moatlog.operators.parsing import having_fields
 from moatlog.plans.inputs import parsed_lines, product_lines, session_logs
@@ -27,7 +27,7 @@ _USER_AGENT_FIELDS = {
 
 
 def _keyed_sessions(spark: SparkSession, data_dir: str, *owners: str) -> DataFrame:
-    sessions = derive(session_logs(spark, data_dir), **{f"{owner}_ip": _ADDRESSES[owner] for owner in owners})
+    sessions = derive(spread(session_logs(spark, data_dir)), **{f"{owner}_ip": _ADDRESSES[owner] for owner in owners})
     return enrich.add_address_keys(sessions, owners)
 
 
@@ -69,7 +69,7 @@ def lookup_protocol_category(spark: SparkSession, data_dir: str, protocols_csv:
 def lookup_geo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country, city and network number of all four addresses of every session."""
     locations = Lookups.load(spark, data_dir, "geo_ranges").locations
-    located = lookups.locate(session_logs(spark, data_dir), locations, **_ADDRESSES)
+    located = lookups.locate(spread(session_logs(spark, data_dir)), locations, **_ADDRESSES)
     parts = {"country": "country_iso_code", "city": "city", "asn": "asn"}
     columns = {f"{owner}_{name}": f"{owner}.{part}" for owner in _ADDRESSES for name, part in parts.items()}
     return select(located, "log_id", **columns)
@@ -77,7 +77,8 @@ def lookup_geo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_geo_effective(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each side of every session appears to be from the internet, which takes NAT into account."""
-    locations, sessions = Lookups.load(spark, data_dir, "geo_ranges").locations, session_logs(spark, data_dir)
+    locations = Lookups.load(spark, data_dir, "geo_ranges").locations
+    sessions = spread(session_logs(spark, data_dir))
     parts = {"country": "country_name", "city": "city", "lat": "lat", "lon": "lon", "as_org": "as_org"}
     columns = {}
     for side in enrich.SIDES:
@@ -92,7 +93,7 @@ def registered_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     variants = {name: {"host_name": field(name)} for name in _HOST_NAME_FIELDS}
     lines = having_fields(parsed_lines(spark, data_dir, "fgt"), *_HOST_NAME_FIELDS)
     names = fan_out(lines, ["line_id"], "field_name", variants).where("host_name IS NOT NULL")
-    return Lookups.load(spark, data_dir, "public_suffixes").suffixes.split(names, "host_name")
+    return enrich.add_domain_parts(names, Lookups.load(spark, data_dir, "public_suffixes").suffix_rules, {"host_name": ""})
 
 
 def split_urls(spark: SparkSession, data_dir: str) -> DataFrame:

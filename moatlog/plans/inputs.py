@@ -33,7 +33,7 @@ def _catalog(spark: SparkSession, data_dir: str, listeners: Collection[str]) ->
 
 def parsed_lines(spark: SparkSession, data_dir: str, *listeners: str) -> DataFrame:
     """Those lines with their header values, ``fields``, ``event_time`` and ``dataset``."""
-    lines, formats = spread(raw_lines(spark, data_dir, listeners), "line_id"), listeners or LISTENERS
+    lines, formats = spread(raw_lines(spark, data_dir, listeners)), listeners or LISTENERS
     return parse_lines(lines, formats, _catalog(spark, data_dir, formats).layouts)
 
 
@@ -41,7 +41,7 @@ def product_lines(spark: SparkSession, data_dir: str, names: Sequence[str], *pat
     """The parsed lines of the named products, with the given common fields as flat columns."""
     products = select_products(names)
     listeners = {product.listener for product in products}
-    lines = spread(raw_lines(spark, data_dir, listeners), "line_id")
+    lines = spread(raw_lines(spark, data_dir, listeners))
     return map_fields(route_lines(lines, products, _catalog(spark, data_dir, listeners)), products, paths)
 
 

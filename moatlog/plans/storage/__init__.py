@@ -91,14 +91,14 @@ def build_common_schema_documents(spark: SparkSession, data_dir: str) -> DataFra
     """The complete nested JSON document of every firewall event, without collector metadata or empty values."""
     firewalls = ["fgt", "panos"]
     lookups = Lookups.load(spark, data_dir, "field_catalog", "ip_protocols", "public_suffixes", "agent_rules", "geo_ranges")
-    events = normalize(spread(raw_lines(spark, data_dir, firewalls), "line_id"), select_products(firewalls), lookups)
+    events = normalize(spread(raw_lines(spark, data_dir, firewalls)), select_products(firewalls), lookups)
     return to_documents(events, firewalls).select("listener", "line_id", "data_stream.dataset", "event_time", "document")
 
 
 def export_bulk_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the key/value firewall's events as bulk requests for a search index, and read them back."""
     folder = output_folder(spark, "bulk", output_dir)
-    events = normalize(spread(raw_lines(spark, data_dir, ["fgt"]), "line_id"), select_products(ROUTED_PRODUCTS), Lookups())
+    events = normalize(spread(raw_lines(spark, data_dir, ["fgt"])), select_products(ROUTED_PRODUCTS), Lookups())
     exports.export_bulk(to_documents(events, ["fgt"], COLLECTOR_METADATA + exports.BULK_OMITTED), folder)
     members = (
         "line_id BIGINT, `@timestamp` TIMESTAMP, fgt STRUCT<srcip: STRING, dstip: STRING>, url MAP<STRING, STRING>"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from moatlog.functions.sql import all_of, one_of, only_if, quote
+from moatlog.functions.sql import one_of, only_if, quote
 from moatlog.functions.text import field, integer, list_of, nanoseconds, split_list
 from moatlog.functions.times import epoch_seconds
 from moatlog.operators.parsing import LISTENERS
@@ -46,13 +46,15 @@ class Product:
         if unknown := self.sources.keys() - FIELD_TYPES.keys():
             raise ValueError(f"{self.name} maps fields that the common schema lacks: {sorted(unknown)}")
 
+    @property
+    def listens(self) -> str:
+        """Whether a raw line came through this product's listener."""
+        return f"NOT {one_of('listener', LISTENERS)}" if self.listener == UNKNOWN else f"listener = {quote(self.listener)}"
+
     @property
     def candidates(self) -> str:
         """A cheap test on raw lines that all of this product's lines pass."""
-        if self.listener == UNKNOWN:
-            return f"NOT {one_of('listener', LISTENERS)}"
-        marked = [f"contains(value, {quote(self.marker)})"] if self.marker else []
-        return all_of([f"listener = {quote(self.listener)}", *marked])
+        return f"{self.listens} AND contains(value, {quote(self.marker)})" if self.marker else self.listens
 
     def expression(self, path: str) -> str:
         source, data_type = self.sources[path], FIELD_TYPES[path]

@@ -10,7 +10,7 @@ from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import DataFrame
 
-from moatlog.functions.sql import identifier, struct
+from moatlog.functions.sql import identifier, only_if, struct
 
 TEXT = "STRING"
 LONG = "BIGINT"
@@ -151,14 +151,16 @@ def _members(tree: Tree, columns: Collection[str], prefix: str = "") -> dict[str
     for name, node in tree.items():
         if isinstance(node, str):
             if prefix + name in columns:
-                members[name] = f"CAST({identifier(prefix + name)} AS {node})"
+                members[name] = f"CAST({prefix + name} AS {node})"
         elif children := _members(node, columns, f"{prefix}{name}_"):
-            members[name] = struct(children)
+            leaves = (flat_name(path) for path, _ in _leaves(node, f"{prefix}{name}."))
+            any_set = " OR ".join(f"{leaf} IS NOT NULL" for leaf in leaves if leaf in columns)
+            members[name] = only_if(any_set, struct(children))
     return members
 
 
 def nest(flat: DataFrame) -> DataFrame:
-    """Fold flat columns into the common schema, dropping all others.
+    """Fold flat columns into the common schema, dropping all others. A struct without values is null.
 
     Fields that ``flat`` lacks are left out rather than stored as nulls; the log store reads every
     file with the whole schema.

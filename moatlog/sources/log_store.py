@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moatlog.functions.sql import matches, quote
 from moatlog.functions.text import wildcard_pattern
@@ -24,27 +25,35 @@ _IRREGULAR = ".~other"
 class LogStore(ManagedTable):
     """Column ``dataset`` names an event's folder; ``data_stream.dataset`` always holds the exact name."""
 
-    # The labels as one string, which sorts several times faster than their struct.
-    ORDER = ("CAST(stream AS STRING)", "event_time")
+    # A hash of the stream labels keeps each stream together and sorts much faster than they do.
+    ORDER = ("stream_id", "event_time")
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, f"{EVENT_DDL}, dataset STRING, event_date DATE", ("dataset", "event_date"))
+        schema = f"{EVENT_DDL}, stream_id BIGINT, dataset STRING, event_date DATE"
+        super().__init__(spark, root, schema, ("dataset", "event_date"))
 
-    def stage_events(self, events: DataFrame) -> list[Part]:
-        """Write events where they are, without a shuffle, grouped by stream labels within each file."""
+    def stage_events(self, events: DataFrame, writers: int | None = None) -> list[Part]:
+        """Write events, grouped by stream labels within each file.
+
+        Lines land in order of arrival, so each task of a large load holds few dates and writes them
+        without a shuffle. A small load names its number of ``writers`` and gets one file per folder.
+        """
         name = "data_stream.dataset"
         irregular = f"concat(regexp_extract(listener, {quote(f'^{_FOLDER_SAFE}')}, 0), {quote(_IRREGULAR)})"
         filed = derive(
             events,
+            stream_id="xxhash64(CAST(stream AS STRING))",
             dataset=f"IF({matches(name, _FOLDER_SAFE)}, {name}, {irregular})",
             event_date=utc_date("event_time"),
         )
+        if writers is not None:
+            filed = filed.repartitionById(writers, F.expr(f"unix_date(event_date) + pmod(hash(dataset), {writers})"))
         return self.stage(filed, self.ORDER)
 
-    def append(self, events: DataFrame, loads: Iterable[Load]) -> None:
+    def append(self, events: DataFrame, loads: Iterable[Load], writers: int | None = None) -> None:
         """Add the events that ``loads`` brought, unless the store already has them."""
         if pending := self.pending(loads):
-            self.commit(self.stage_events(events), loads=pending)
+            self.commit(self.stage_events(events, writers), loads=pending)
 
     def scan(
         self, datasets: Sequence[str] = ("*",), start: datetime | None = None, end: datetime | None = None

@@ -80,6 +80,9 @@ class OwnedFolder(Storage):
         self._fs.deleteOnExit(self._path(self.path))
 
 
+_SCRATCH_ROOTS: dict[tuple[str, str], OwnedFolder] = {}
+
+
 def unique_name() -> str:
     return uuid.uuid4().hex[:16]
 
@@ -101,9 +104,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path in the shared folder, for data that is needed only until the application ends."""
-    folder = OwnedFolder(spark, shared_folder(spark), "scratch-")
-    folder.remove_at_exit()
-    return f"{folder.path}/data"
+    key = (spark.sparkContext.applicationId, shared_folder(spark))
+    if key not in _SCRATCH_ROOTS:
+        _SCRATCH_ROOTS[key] = OwnedFolder(spark, key[1], "scratch-")
+        _SCRATCH_ROOTS[key].remove_at_exit()
+    return f"{_SCRATCH_ROOTS[key].path}/{unique_name()}"
 
 
 def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:

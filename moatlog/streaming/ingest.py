@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moatlog.jobs.ingest import Ingest
 from moatlog.operators.documents import COLLECTOR_METADATA, to_documents
-from moatlog.operators.frames import union_all
+from moatlog.operators.frames import spare_tasks, union_all
 from moatlog.sources.exports import BULK_OMITTED, export_bulk
 from moatlog.sources.landing import BATCH_BYTES
 from moatlog.sources.managed import Load
@@ -32,7 +32,7 @@ def stream_ingest(
         if not store.pending([load]):
             return
         events = ingest.events(lines)
-        parts = store.stage_events(events)
+        parts = store.stage_events(events, spare_tasks(lines))
         if bulk_dir is not None:
             documents = to_documents(store.read(parts, events.schema), listeners, COLLECTOR_METADATA + BULK_OMITTED)
             export_bulk(documents, bulk_dir, f"{load.source}-{load.sequence}")
