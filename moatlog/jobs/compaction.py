@@ -57,7 +57,7 @@ def compact(
 def _replace(
     table: ManagedTable, old: list[Part], rows: DataFrame, order: Sequence[str], merged_folders: Sequence[str]
 ) -> None:
-    new = table.stage(derive(rows, **dict.fromkeys(merged_folders, "CAST(NULL AS STRING)")), order)
+    new = table.stage(derive(rows, **{name: f"nullif({name}, {name})" for name in merged_folders}), order)
     before, after = table.read(old).count(), table.read(new).count()
     if before != after:
         raise CompactionError(f"{before} rows of {table.root} were rewritten as {after}")

@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moatlog.functions.sql import only_if, quote
+from moatlog.functions.sql import only_if
 from moatlog.operators.filters import filter_time
 from moatlog.operators.frames import derive
 from moatlog.operators.ranges import RangeIndex
@@ -59,8 +59,8 @@ class RollupTable(ManagedTable):
         ]
 
     def _stage_rows(self, rows: DataFrame, final_before: datetime | None) -> list[Part]:
-        limit = quote(final_before and int(final_before.timestamp()))
-        folder = only_if(f"unix_seconds(minute_start) < {limit}", f"CAST({limit} AS BIGINT)")
+        limit = int((final_before or datetime.min.replace(tzinfo=UTC)).timestamp())
+        folder = only_if(f"unix_seconds(minute_start) < {limit}", f"{limit}L")
         return self.stage(derive(rows, final_before=folder), ["minute_start"])
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,8 +49,9 @@ class Feed:
             raise ValueError(f"the text feed {self.path} must name its listener")
 
     def read(self, spark: SparkSession, files: Sequence[str] = ()) -> DataFrame:
-        """The lines landed so far, or only those of the given files."""
-        return self._as_lines(spark.read.load(list(files) or self.path, self.format, self._schema))
+        """The lines landed so far, or only those of some of their ``inputFiles()``."""
+        patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in files]
+        return self._as_lines(spark.read.load(patterns or self.path, self.format, self._schema))
 
     def read_stream(self, spark: SparkSession, max_bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
         return self._as_lines(stream_files(spark, self.path, self.format, self._schema, max_bytes_per_batch))

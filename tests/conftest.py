@@ -25,3 +25,9 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data_dir() -> str:
+    """For the models, whose accuracy means little on few cases."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from moatlog.sources.managed import ManagedTable
 from moatlog.sources.tables import MIXED_RAW_LINES, SCHEMAS, SESSION_LOGS
 
 START = datetime(2024, 2, 1, tzinfo=UTC)
@@ -101,3 +106,29 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         if got != wanted:
             differences = {name: (got[name], wanted[name]) for name in got if not _close(got[name], wanted[name])}
             assert not differences, f"{differences} in {wanted}"
+
+
+class Crash(Exception):
+    """Stands for a job that dies."""
+
+
+@contextmanager
+def crash_on_commit(number: int, after: bool = False) -> Iterator[None]:
+    """Let the job die just before, or just after, its ``number``-th commit to any managed table."""
+    commit, calls = ManagedTable.commit, count(1)
+
+    def fatal_commit(*arguments, **keywords):
+        fatal = next(calls) == number
+        if after or not fatal:
+            commit(*arguments, **keywords)
+        if fatal:
+            raise Crash
+
+    with mock.patch.object(ManagedTable, "commit", fatal_commit):
+        yield
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
