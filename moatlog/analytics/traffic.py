@@ -14,7 +14,7 @@ from moatlog.functions.addresses import ipv4_network
 from moatlog.functions.network import transport_port
 from moatlog.functions.sql import any_of, only_if
 from moatlog.functions.times import HOUR, period_start
-from moatlog.operators.frames import aggregate, derive, derive_once, fan_out
+from moatlog.operators.frames import aggregate, derive, derive_once, fan_out, select
 from moatlog.operators.lookups import lookup_transport
 from moatlog.operators.ranking import LIST_LENGTH, top_k
 from moatlog.operators.sessions import METRICS, USER_NAME, condense, directed, with_direction
@@ -138,10 +138,19 @@ def service_breakdown(sessions: DataFrame, protocols: DataFrame) -> DataFrame:
 
 
 def host_profiles(sessions: DataFrame) -> DataFrame:
-    """Each source device's most recently logged value of every attribute."""
-    latest = {
-        name: f"max_by({column}, {only_if(f'{column} IS NOT NULL', '(ts, log_id)')})"
-        for name, column in HOST_ATTRIBUTES.items()
-    }
-    sources = sessions.where("srcip IS NOT NULL").withColumnRenamed("srcip", "host_ip")
-    return aggregate(sources, ["host_ip"], **latest, first_seen="min(ts)", last_seen="max(ts)")
+    """Each source device's most recently logged value of every attribute.
+
+    Picking the latest text needs a sort, so the logs are first reduced by hashing to the few
+    combinations of attributes that each host has shown.
+    """
+    logs = select(
+        sessions.where("srcip IS NOT NULL"),
+        "ts",
+        host_ip="srcip",
+        **HOST_ATTRIBUTES,
+        # Time, then log id, as one number.
+        recency=f"CAST(unix_micros(ts) AS DECIMAL(18)) * {2**64} + log_id",
+    )
+    looks = aggregate(logs, ["host_ip", *HOST_ATTRIBUTES], recency="max(recency)", since="min(ts)", until="max(ts)")
+    latest = {name: f"max_by({name}, {only_if(f'{name} IS NOT NULL', 'recency')})" for name in HOST_ATTRIBUTES}
+    return aggregate(looks, ["host_ip"], **latest, first_seen="min(since)", last_seen="max(until)")

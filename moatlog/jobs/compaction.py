@@ -8,6 +8,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moatlog.functions.sql import quote
 from moatlog.operators.frames import derive
 from moatlog.sources.managed import ManagedTable, Part
 
@@ -36,22 +37,26 @@ def compact(
     for part in parts:
         partitions.setdefault(tuple(part[name] for name in columns), []).append(part)
 
-    small: list[list[Part]] = []
-    for old in partitions.values():
+    small: dict[tuple, list[Part]] = {}
+    for values, old in partitions.items():
         files, size = table.usage(old)
         wanted = math.ceil(size / target_bytes)
         if files <= wanted:
             continue
         if wanted == 1:
-            small.append(old)
+            small[values] = old
             continue
         # The row's old position breaks ties, so even a mass of identical rows is split among files.
         rows = derive(table.read(old), _position="_metadata.row_index")
         rows = rows.repartitionByRange(wanted, *map(F.expr, order), "_position").drop("_position")
         _replace(table, old, rows, order, merged_folders)
     if small:
-        old = [part for group in small for part in group]
-        _replace(table, old, table.read(old).repartition(len(small), *columns), order, merged_folders)
+        # All partitions that fit into one file share a job, with one task for each.
+        old = [part for group in small.values() for part in group]
+        listed = ", ".join(f"array({', '.join(map(quote, values))})" for values in small)
+        own = f"array({', '.join(f'CAST({name} AS STRING)' for name in columns)})"
+        task = F.expr(f"CAST(array_position(array({listed}), {own}) AS INT)")
+        _replace(table, old, table.read(old).repartitionById(len(small), task), order, merged_folders)
 
 
 def _replace(

@@ -2,7 +2,8 @@
 WITH dated AS (
     SELECT *, list_transform([f['FirstSeen'], f['LastSeen']], lambda seen: CASE
         WHEN regexp_full_match(seen, '\d{4}-\d\d-\d\dT[\d:.]+(Z|[+-][\d:]+)') THEN TRY_CAST(seen AS TIMESTAMPTZ)
-        WHEN length(seen) = 21 THEN timezone('UTC', try_strptime(seen, '%d-%b-%Y, %H:%M:%S'))
+        WHEN regexp_full_match(seen, '\d\d-\w{3}-\d{4}, \d\d:\d\d:\d\d')
+            THEN timezone('UTC', try_strptime(seen, '%d-%b-%Y, %H:%M:%S'))
     END) AS times
     FROM lines WHERE listener = 'edr'
 )
