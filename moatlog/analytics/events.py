@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from moatlog.functions.addresses import is_address
-from moatlog.functions.sql import one_of, only_if
+from moatlog.functions.sql import matches, one_of, only_if
 from moatlog.functions.text import field, integer
 from moatlog.functions.times import HOUR, MINUTE, period_start, utc_date
 from moatlog.operators.frames import aggregate, derive, derive_once, fan_out, materialize, select
@@ -41,6 +41,50 @@ def threat_overview(threats: DataFrame) -> DataFrame:
     )
 
 
+def system_event_overview(system_logs: DataFrame) -> DataFrame:
+    """Events, and the users and sources behind them, per day and kind. Needs ``user_name`` and ``source_ip``."""
+    kind = {name: field(name) for name in ("devname", "subtype", "level", "action")}
+    return aggregate(
+        derive(system_logs, event_date=utc_date("event_time"), **kind),
+        ["event_date", *kind],
+        events="count(*)",
+        users="count(DISTINCT lower(user_name))",
+        sources="count(DISTINCT source_ip)",
+    )
+
+
+def link_health(system_logs: DataFrame) -> DataFrame:
+    """Probes and their latency in milliseconds per firewall, SD-WAN interface and day."""
+    probes = select(
+        system_logs.where(f"contains(value, 'sdwan') AND {field('subtype')} = 'sdwan'"),
+        devname=field("devname"),
+        interface=field("interface"),
+        event_date=utc_date("event_time"),
+        latency=only_if(matches(field("latency"), r"\d{1,9}(?:\.\d+)?"), f"try_cast({field('latency')} AS DOUBLE)"),
+    )
+    return aggregate(
+        probes,
+        ["devname", "interface", "event_date"],
+        probes="count(*)",
+        unmeasured="count(*) - count(latency)",
+        **{f"{statistic}_latency": f"{statistic}(latency)" for statistic in ("min", "avg", "max")},
+    )
+
+
+def ingest_volume(decoded: DataFrame) -> DataFrame:
+    """What arrived per listener, sending host and hour, and in that hour's busiest second."""
+    sender = ["listener", "hostname"]
+    arrivals = derive(decoded, second=period_start("received_at", 1))
+    seconds = aggregate(arrivals, [*sender, "second"], lines="count(*)", bytes=total("octet_length(value)"))
+    return aggregate(
+        derive(seconds, hour_start=period_start("second", HOUR)),
+        [*sender, "hour_start"],
+        lines="sum(lines)",
+        bytes="sum(bytes)",
+        peak_lines_per_second="max(lines)",
+    )
+
+
 def address_index(events: DataFrame) -> DataFrame:
     """Where each valid address of ``related_ip`` occurs, counting a line once however often it names it."""
     mentions = select(
@@ -94,9 +138,13 @@ def log_loss(lines: DataFrame) -> DataFrame:
     """Logs lost or resent on the way, judged by the sequence numbers of each firewall and log type."""
     keys = ["serial", "log_type"]
     numbered = select(lines, serial=field("serial"), log_type=field("type"), number=integer(field("seqno")))
-    distinct = aggregate(numbered.where("serial IS NOT NULL AND number IS NOT NULL"), [*keys, "number"], copies="count(*)")
+    distinct = aggregate(
+        numbered.where("serial IS NOT NULL AND number IS NOT NULL"), [*keys, "number"], copies="count(*)"
+    )
     step = "try_subtract(number, previous)"
-    steps = derive(with_previous(distinct, keys, "number", LARGEST_GAP), lost=only_if(f"{step} <= {LARGEST_GAP}", f"{step} - 1"))
+    steps = derive(
+        with_previous(distinct, keys, "number", LARGEST_GAP), lost=only_if(f"{step} <= {LARGEST_GAP}", f"{step} - 1")
+    )
     return aggregate(
         steps,
         keys,

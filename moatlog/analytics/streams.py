@@ -21,7 +21,9 @@ def label_value_sets(logs: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     """One row per label with all its distinct values, sorted. Repeats are removed before values are gathered."""
     values = fan_out(logs, [], "label", {name: {"text": value} for name, value in labels.items()})
     every_label = logs.sparkSession.sql(f"SELECT explode(array({', '.join(map(quote, labels))})) AS label")
-    gathered = aggregate(union_all([values.distinct(), every_label]), ["label"], label_values="sort_array(collect_list(text))")
+    gathered = aggregate(
+        union_all([values.distinct(), every_label]), ["label"], label_values="sort_array(collect_list(text))"
+    )
     return derive(gathered, value_count="CAST(size(label_values) AS BIGINT)")
 
 

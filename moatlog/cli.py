@@ -45,7 +45,8 @@ def _stream(options: argparse.Namespace) -> None:
     site = Site.load(options.site)
     if site.checkpoint is None:
         raise ValueError(f"{options.site} names no checkpoint")
-    stream_ingest(site.ingest_job(build_session()), site.checkpoint, site.bulk_folder, options.interval).awaitTermination()
+    ingest = site.ingest_job(build_session())
+    stream_ingest(ingest, site.checkpoint, site.bulk_folder, options.interval).awaitTermination()
 
 
 def _maintain(options: argparse.Namespace) -> None:

@@ -54,7 +54,9 @@ def alert_context(alerts: DataFrame, sessions: DataFrame, window_seconds: int =
     def slot(instant: str) -> str:
         return f"{instant} - pmod({instant}, {width})"
 
-    watched = select(alerts, "host_ip", slot=f"explode(array({slot(f'instant - {reach}')}, {slot(f'instant + {reach}')}))")
+    watched = select(
+        alerts, "host_ip", slot=f"explode(array({slot(f'instant - {reach}')}, {slot(f'instant + {reach}')}))"
+    )
     traffic = select(sessions, "dstip", host_ip="srcip", instant="unix_micros(ts)", denied=DENIED, bytes=BYTES)
     nearby = derive(traffic, slot=slot("instant")).join(watched.distinct(), ["host_ip", "slot"], "left_semi")
 

@@ -66,8 +66,9 @@ def beacons(sessions: DataFrame, min_gaps: int = 10, max_jitter: float = 0.2) ->
     perfect beacon's variance would otherwise drown in floating-point error.
     """
     keys = ["srcip", "dstip", "dstport"]
+    outbound = directed(sessions.where(f"NOT {INTERIM_REPORT}"), "outbound")
     calls = aggregate(
-        derive(_gaps(directed(sessions.where(f"NOT {INTERIM_REPORT}"), "outbound"), keys), gap="CAST(gap AS DECIMAL(18))"),
+        derive(_gaps(outbound, keys), gap="CAST(gap AS DECIMAL(18))"),
         keys,
         gaps="count(gap)",
         squares="sum(gap * gap)",

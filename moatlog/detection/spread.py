@@ -21,7 +21,8 @@ def _sweepers_and_links(sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
     swept = materialize(sweeps(sessions))
     hosts = aggregate(derive(swept, node="srcip"), ["node"], sweeps="count(*)", first_sweep="min(hour_start)")
     allowed = derive(sessions.where(f"NOT {DENIED} AND srcip <> dstip"), hour_start=HOUR_START)
-    between = allowed.join(swept, ["srcip", "hour_start"], "left_semi").join(select(swept, dstip="srcip"), "dstip", "left_semi")
+    in_sweeps = allowed.join(swept, ["srcip", "hour_start"], "left_semi")
+    between = in_sweeps.join(select(swept, dstip="srcip"), "dstip", "left_semi")
     links = aggregate(select(between, "ts", source="srcip", target="dstip"), ["source", "target"], time="min(ts)")
     return hosts, links
 

@@ -3,38 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
 
 from moatlog.functions.sql import capture_all, first_present, let, matches, only_if, quote
 
 NANOSECONDS_PER_SECOND = 10**9
 
-_FIELD_LOOKUP = re.compile(r"\bfields\[('\w+')\]")
-_KEYS_WORTH_INDEXING = 32
-
 
 def field(*keys: str, of: str = "fields") -> str:
     """The value of the first of ``keys`` that the map column ``of`` holds."""
     return first_present(*(f"{of}[{quote(key)}]" for key in keys))
 
 
-def index_fields(expressions: Mapping[str, str], column: str) -> tuple[str | None, dict[str, str]]:
-    """Let expressions read their ``field`` values by position from the array ``column``.
-
-    Spark scans a map once per lookup, whereas zipping it with the wanted keys finds them all in one
-    hashed pass. Returns that array's expression, or None if too few keys are read for it to pay.
-    """
-    keys = list(dict.fromkeys(key for expr in expressions.values() for key in _FIELD_LOOKUP.findall(expr)))
-    if len(keys) < _KEYS_WORTH_INDEXING:
-        return None, dict(expressions)
-    wanted = ", ".join(f"{key}, TRUE" for key in keys)
-    by_position = {
-        name: _FIELD_LOOKUP.sub(lambda lookup: f"get({column}, {keys.index(lookup[1])})", expr)
-        for name, expr in expressions.items()
-    }
-    return f"map_values(map_zip_with(map({wanted}), fields, (name, wanted, text) -> text))", by_position
-
-
 def integer(text: str) -> str:
     """An optional minus and ASCII digits within 64 bits; a plain cast also takes '+1' and ' 1'."""
     return only_if(matches(text, r"-?\d+"), f"try_cast({text} AS BIGINT)")

@@ -84,7 +84,9 @@ class Ingest:
             stage = inheritable_thread_target(self.spark)
             with ThreadPoolExecutor(_PARALLEL_FEEDS) as pool:
                 staged = [pool.submit(stage(self._stage), *batch) for batch in batches]
-            loads = [_file_load(path, product) for _, products, files in batches for path in files for product in products]
+            loads = [
+                _file_load(path, product) for _, products, files in batches for path in files for product in products
+            ]
             self.store.commit([part for parts in staged for part in parts.result()], loads=loads)
         return self.store
 
@@ -134,4 +136,6 @@ def quarantine_failures(parsed: DataFrame, folder: str) -> DataFrame:
         "receive_time_used": "time_source = 'received'",
         "tagged": "tags IS NOT NULL",
     }
-    return aggregate(findings, ["listener", "peer"], **{name: f"sum(IF({test}, copies, 0))" for name, test in tests.items()})
+    return aggregate(
+        findings, ["listener", "peer"], **{name: f"sum(IF({test}, copies, 0))" for name, test in tests.items()}
+    )

@@ -66,7 +66,9 @@ def _compacted(value: str, data_type: DataType, depth: int = 0) -> str:
 
 def compact_fields(df: DataFrame, *columns: str) -> DataFrame:
     """In these columns, or all, turn empty text, lists, maps and structs into null at every depth."""
-    return derive(df, **{name: _compacted(identifier(name), df.schema[name].dataType) for name in columns or df.columns})
+    return derive(
+        df, **{name: _compacted(identifier(name), df.schema[name].dataType) for name in columns or df.columns}
+    )
 
 
 def to_documents(events: DataFrame, listeners: Iterable[str], omit: Iterable[str] = COLLECTOR_METADATA) -> DataFrame:

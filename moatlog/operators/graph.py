@@ -26,7 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     both_ends = {0: {"node": "source", "other": "target"}, 1: {"node": "target", "other": "source"}}
     merges = []
     for iteration in count():
-        ranks = ", ".join(f"named_struct('rank', xxhash64({iteration}, {end}), 'id', {end})" for end in ("node", "other"))
+        ranks = ", ".join(
+            f"named_struct('rank', xxhash64({iteration}, {end}), 'id', {end})" for end in ("node", "other")
+        )
         merged = materialize(aggregate(fan_out(edges, [], "end", both_ends), ["node"], into=f"min(least({ranks})).id"))
         merges.append(merged)
         for end in ("source", "target"):

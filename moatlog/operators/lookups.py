@@ -14,7 +14,7 @@ from moatlog.functions.payloads import Layouts
 from moatlog.functions.sql import case, only_if
 from moatlog.functions.web import AgentRule
 from moatlog.operators.catalog import csv_layouts
-from moatlog.operators.frames import aggregate, broadcast_if_small, collect_bounded, derive, derive_once, fill, select
+from moatlog.operators.frames import aggregate, broadcast_if_small, collect_bounded, derive, fill, select
 from moatlog.operators.ranges import RangeIndex
 from moatlog.sources.tables import read_table
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from moatlog.functions import syslog
 from moatlog.functions.network import rule_label, transport_port
 from moatlog.functions.sql import any_of, case, first_present, one_of, only_if, quote, switch
-from moatlog.functions.text import field, index_fields, list_of
+from moatlog.functions.text import field, list_of
 from moatlog.operators import enrich
 from moatlog.operators.frames import derive, fill
 from moatlog.operators.lookups import (
@@ -23,7 +23,7 @@ from moatlog.operators.lookups import (
     lookup_protocol_number,
     lookup_transport,
 )
-from moatlog.operators.parsing import parse_lines, tag_failures
+from moatlog.operators.parsing import parse_lines, read_fields, tag_failures
 from moatlog.products.mapping import Product
 from moatlog.schema import FIELD_TYPES, flat_name, nest
 from moatlog.settings import DEFAULT_SETTINGS, IngestSettings
@@ -63,8 +63,7 @@ def map_fields(routed: DataFrame, products: Sequence[Product], paths: Iterable[s
         alike = len(sources) == len(products) and len(set(sources.values())) == 1
         absent = f"CAST(NULL AS {FIELD_TYPES[path]})"
         columns[flat_name(path)] = sources[products[0].name] if alike else switch("product", sources, absent)
-    values, columns = index_fields(columns, "_values")
-    return derive(derive(routed, _values=values), **columns).drop("_values") if values else derive(routed, **columns)
+    return read_fields(routed, **columns)
 
 
 def stamp(events: DataFrame, settings: IngestSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -144,7 +143,9 @@ def _describe_connection(events: DataFrame, products: Sequence[Product], setting
         # A product that reports its own total is believed, even where that total is missing.
         summed = [p.name for p in products if f"source.{unit}" in p.sources and f"network.{unit}" not in p.sources]
         if summed:
-            derived[f"network_{unit}"] = only_if(one_of("product", summed), f"try_add(source_{unit}, destination_{unit})")
+            derived[f"network_{unit}"] = only_if(
+                one_of("product", summed), f"try_add(source_{unit}, destination_{unit})"
+            )
     if "fgt_traffic" in names:
         label = rule_label("rule_id", "rule_name", settings.unnamed_rule)
         derived["rule_id_name"] = only_if("product = 'fgt_traffic'", label)

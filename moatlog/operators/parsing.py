@@ -6,13 +6,14 @@ every line and looks at no other, so all of them run unchanged on a stream and n
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
 from moatlog.functions import payloads, syslog
 from moatlog.functions.payloads import Layouts
-from moatlog.functions.sql import any_of, case, first_present, only_if, quote, switch
+from moatlog.functions.sql import any_of, case, first_present, one_of, only_if, quote, switch
 from moatlog.functions.text import field, list_of
 from moatlog.functions.times import clock_time, epoch_seconds
 from moatlog.operators.frames import derive, derive_once
@@ -34,6 +35,9 @@ FAILURES = {
     "default_timezone": "time_source = 'clock' AND timezone_defaulted",
 }
 
+_FIELD_LOOKUP = re.compile(r"\bfields\[('\w+')\]")
+_KEYS_WORTH_ZIPPING = 32
+
 
 def decode_envelope(lines: DataFrame) -> DataFrame:
     """Add the syslog header's values, and the payload as ``message``."""
@@ -102,12 +106,36 @@ def parse_lines(
     return assign_dataset(add_event_time(parsed, settings))
 
 
+def read_fields(parsed: DataFrame, /, **columns: str) -> DataFrame:
+    """Like ``derive``, for expressions that read many keys of ``fields``.
+
+    Spark scans a map once per lookup. Zipping it with the wanted keys finds them all in one hashed
+    pass, after which each lookup is an array access.
+    """
+    keys = list(dict.fromkeys(key for expr in columns.values() for key in _FIELD_LOOKUP.findall(expr)))
+    if len(keys) < _KEYS_WORTH_ZIPPING:
+        return derive(parsed, **columns)
+    wanted = ", ".join(f"{key}, TRUE" for key in keys)
+    zipped = derive(parsed, _values=f"map_values(map_zip_with(map({wanted}), fields, (name, wanted, text) -> text))")
+    by_position = {
+        name: _FIELD_LOOKUP.sub(lambda lookup: f"get(_values, {keys.index(lookup[1])})", expr)
+        for name, expr in columns.items()
+    }
+    return derive(zipped, **by_position).drop("_values")
+
+
 def having_fields(parsed: DataFrame, *keys: str) -> DataFrame:
     """The key/value lines that have one of these fields. Most others are dropped before they are parsed."""
     mentioned = any_of(f"contains(value, {quote(f'{key}=')})" for key in keys)
     return parsed.where(f"{mentioned} AND {field(*keys)} IS NOT NULL")
 
 
+def of_type(parsed: DataFrame, *log_types: str) -> DataFrame:
+    """The lines whose field ``type`` is one of these words. Most others are dropped before they are parsed."""
+    mentioned = any_of(f"contains(value, {quote(log_type)})" for log_type in log_types)
+    return parsed.where(f"{mentioned} AND {one_of(field('type'), log_types)}")
+
+
 def explode_fields(parsed: DataFrame, *kept: str) -> DataFrame:
     """One row per line and present field, as ``field_name`` and ``field_value``."""
     return parsed.selectExpr(*kept, "explode(fields) AS (field_name, field_value)")

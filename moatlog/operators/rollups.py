@@ -70,7 +70,9 @@ class Rollup:
     @property
     def schema(self) -> str:
         """The DDL of enriched rows."""
-        stats = ", ".join(f"{name}_{statistic}: {kind}" for name in self.measures for statistic, kind in STATISTICS.items())
+        stats = ", ".join(
+            f"{name}_{statistic}: {kind}" for name in self.measures for statistic, kind in STATISTICS.items()
+        )
         columns = {
             "minute_start": "TIMESTAMP",
             **{name: "BIGINT" if name in _NUMERIC_DIMENSIONS else "STRING" for name in self.dimensions},
@@ -144,7 +146,9 @@ def bucket_stats(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, st
         }
         for name in measures
     }
-    return aggregate(select(rows, *keys, "sessionid", **measures), keys, sessions="count(sessionid)", **_stats(statistics))
+    return aggregate(
+        select(rows, *keys, "sessionid", **measures), keys, sessions="count(sessionid)", **_stats(statistics)
+    )
 
 
 def merge_stats(partial: DataFrame, rollup: Rollup) -> DataFrame:
@@ -177,7 +181,8 @@ def roll_up_by_locality(sessions: DataFrame, lookups: Lookups) -> DataFrame:
     """All four private/public pairs in one pass; a dimension that a pair doesn't use is null for it."""
     sides = {"_source": "srcip", "_destination": "dstip"}
     localities = {side: address_class(address_key(address), LOCALITIES) for side, address in sides.items()}
-    rows = derive_once(forwarded(sessions), **localities).where(all_of(f"{side} IN ('private', 'public')" for side in sides))
+    paired = all_of(f"{side} IN ('private', 'public')" for side in sides)
+    rows = derive_once(forwarded(sessions), **localities).where(paired)
     rows = lookup_transport(rows, lookups.ip_protocols, "proto", "transport_name")
     rows = lookup_protocol_category(rows, lookups.code_labels, "transport_name", "dstport", "protocol_category")
     rows = derive(

@@ -47,7 +47,9 @@ def totals_at(changes: DataFrame, probes: DataFrame, keys: Sequence[str], positi
     points = derive(materialize(points), _block=_block(position, block_size))
 
     key_list, so_far = ", ".join(keys), "ROWS UNBOUNDED PRECEDING"
-    earlier = {name: f"sum({name}) OVER (PARTITION BY {key_list} ORDER BY _block {so_far}) - {name}" for name in amounts}
+    earlier = {
+        name: f"sum({name}) OVER (PARTITION BY {key_list} ORDER BY _block {so_far}) - {name}" for name in amounts
+    }
     openings = derive(aggregate(points, [*keys, "_block"], **sums), **earlier)
     in_block = f"OVER (PARTITION BY {key_list}, _block ORDER BY {position} NULLS FIRST {so_far})"
     running = derive(union_all([points, openings]), **{name: f"sum({name}) {in_block}" for name in amounts})
@@ -65,13 +67,10 @@ def nearest_join(left: DataFrame, right: DataFrame, keys: Sequence[str], positio
     left = materialize(left)
     carried = [name for name in right.columns if name not in (*keys, position)]
     block_size = 4 * tolerance + 1
-    reach = f"sequence({_block(f'{position} - {tolerance}', block_size)}, {_block(f'{position} + {tolerance}', block_size)})"
-    points = union_all(
-        [
-            select(left, *keys, position, _block=_block(position, block_size), _wanted="TRUE"),
-            select(right, *keys, position, _block=f"explode({reach})", _row=f"struct({', '.join(carried)}, {position})"),
-        ]
-    )
+    first_block, last_block = (_block(f"{position} {sign} {tolerance}", block_size) for sign in "-+")
+    reach, row = f"explode(sequence({first_block}, {last_block}))", f"struct({', '.join(carried)}, {position})"
+    wanted = select(left, *keys, position, _block=_block(position, block_size), _wanted="TRUE")
+    points = union_all([wanted, select(right, *keys, position, _block=reach, _row=row)])
     points = aggregate(points, [*keys, "_block", position], _wanted="bool_or(_wanted)", _row="min(_row)")
 
     neighbours = {

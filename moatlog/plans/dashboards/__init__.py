@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moatlog.analytics import estimates, events, traffic
 from moatlog.functions.text import field
-from moatlog.plans.inputs import flow_lines, parsed_lines, product_lines, session_logs
+from moatlog.operators.frames import union_all
+from moatlog.operators.parsing import decode_envelope, of_type
+from moatlog.plans.inputs import flow_lines, parsed_lines, product_lines, raw_lines, session_logs
 from moatlog.sources.managed import ManagedTable
 from moatlog.sources.storage import output_folder
 from moatlog.sources.tables import read_table
@@ -64,15 +66,25 @@ def service_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panos_action_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV firewall's flow diagram from log subtype to action to the reason why sessions ended."""
-    sessions = flow_lines(spark, data_dir, ["panos"]).where(f"contains(value, 'TRAFFIC') AND {field('type')} = 'TRAFFIC'")
+    sessions = of_type(flow_lines(spark, data_dir, ["panos"]), "TRAFFIC")
     return events.flow_edges(sessions, [field("subtype"), field("action"), field("session_end_reason")])
 
 
 def threat_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both firewalls' threat logs in one table, by direction, engine, threat and action."""
-    lines = flow_lines(spark, data_dir, ["fgt_utm", "panos"], "threat.name")
-    lines = lines.where("listener = 'fgt' OR contains(value, 'THREAT')")
-    return events.threat_overview(lines.where(f"listener = 'fgt' OR {field('type')} = 'THREAT'"))
+    fgt, panos = (flow_lines(spark, data_dir, [name], "threat.name") for name in ("fgt_utm", "panos"))
+    return events.threat_overview(union_all([fgt, of_type(panos, "THREAT")]))
+
+
+def system_event_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key/value firewall's system, user and VPN events per day, firewall, subtype, level and action."""
+    lines = product_lines(spark, data_dir, ["fgt_event"], "source.ip", "user.name")
+    return events.system_event_overview(lines)
+
+
+def sdwan_link_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily latency of each firewall's SD-WAN links, from the probes that it logs."""
+    return events.link_health(product_lines(spark, data_dir, ["fgt_event"]))
 
 
 def vpn_login_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +102,11 @@ def firewall_performance_overview(spark: SparkSession, data_dir: str) -> DataFra
     return events.performance_overview(parsed_lines(spark, data_dir, "panos"))
 
 
+def ingest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, bytes and the peak rate that each device sent per hour, for sizing collectors and storage."""
+    return events.ingest_volume(decode_envelope(raw_lines(spark, data_dir)))
+
+
 def ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, late logs and approximate delay percentiles per firewall and day of arrival."""
     return estimates.ingest_lag(session_logs(spark, data_dir))
@@ -102,6 +119,8 @@ def distinct_sessions_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fan_out_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of each source's destinations per day, and estimate its trailing week from those."""
-    summaries = ManagedTable(spark, output_folder(spark, "fan-out", output_dir), estimates.DAILY_FAN_OUT, ["event_date"])
+    summaries = ManagedTable(
+        spark, output_folder(spark, "fan-out", output_dir), estimates.DAILY_FAN_OUT, ["event_date"]
+    )
     summaries.replace_partitions(estimates.daily_fan_out(session_logs(spark, data_dir)))
     return estimates.weekly_fan_out(summaries.read())

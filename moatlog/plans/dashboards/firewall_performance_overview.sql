@@ -5,7 +5,8 @@ WITH logs AS (
         to_timestamp(floor(epoch(event_time) / 3600) * 3600) AS hour_start, floor(epoch(event_time) / 60) AS minute
     FROM lines WHERE dataset IN ('panos.TRAFFIC', 'panos.SYSTEM')
 ), rated AS (
-    SELECT *, count(*) FILTER (is_session) OVER same_minute AS minute_sessions, sum(bytes) OVER same_minute AS minute_bytes
+    SELECT *, count(*) FILTER (is_session) OVER same_minute AS minute_sessions,
+        sum(bytes) OVER same_minute AS minute_bytes
     FROM logs WINDOW same_minute AS (PARTITION BY serial, minute)
 )
 SELECT

@@ -8,7 +8,8 @@ WITH entities AS (
     ) ON COLUMNS(* EXCLUDE (direction, bytes, crscore)) INTO NAME dimension VALUE entity
 ), totals AS (
     UNPIVOT (
-        SELECT direction, dimension, entity, count(*) AS sessions, {total(bytes)} AS bytes, {total(crscore)} AS risk_score
+        SELECT direction, dimension, entity, count(*) AS sessions, {total(bytes)} AS bytes,
+            {total(crscore)} AS risk_score
         FROM entities GROUP BY ALL
     ) ON sessions, bytes, risk_score INTO NAME metric VALUE total
 )

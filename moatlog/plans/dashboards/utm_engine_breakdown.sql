@@ -1,7 +1,8 @@
 -- uses: sessions
 WITH counted AS (
     SELECT direction, utmaction, [
-        countapp, countweb, countips, countav, countssl, countcifs, countdlp, countdns, countemail, countwaf, countff, countssh
+        countapp, countweb, countips, countav, countssl, countcifs, countdlp, countdns, countemail, countwaf, countff,
+        countssh
     ] AS counts
     FROM sessions
 ), by_engine AS (

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from moatlog.detection import behaviour, context, scans, spread
 from moatlog.functions.network import PORT_PROTOCOLS
 from moatlog.functions.sql import one_of, only_if, switch
-from moatlog.functions.text import field
 from moatlog.functions.times import utc_date
 from moatlog.jobs.contact_graph import ContactGraph
 from moatlog.operators.frames import derive, select
+from moatlog.operators.parsing import of_type
 from moatlog.plans.inputs import product_lines, session_logs
 from moatlog.sources.managed import ManagedTable
 from moatlog.sources.storage import output_folder
@@ -61,10 +61,11 @@ def match_flows_across_firewalls(spark: SparkSession, data_dir: str) -> DataFram
     paths = ("source.ip", "source.port", "destination.ip", "destination.port", "event.action")
     fgt = product_lines(spark, data_dir, ["fgt_traffic"], *paths, "network.iana_number")
     fgt_protocol = only_if(one_of("network_iana_number", PORT_PROTOCOLS.values()), "network_iana_number")
-    panos = product_lines(spark, data_dir, ["panos"], *paths, "network.transport")
-    panos = panos.where(f"contains(value, 'TRAFFIC') AND {field('type')} = 'TRAFFIC'")
+    panos = of_type(product_lines(spark, data_dir, ["panos"], *paths, "network.transport"), "TRAFFIC")
     panos_protocol = switch("network_transport", {name: str(number) for name, number in PORT_PROTOCOLS.items()})
-    pairs = context.match_flows(context.flow_logs(fgt, fgt_protocol, "fgt"), context.flow_logs(panos, panos_protocol, "panos"))
+    pairs = context.match_flows(
+        context.flow_logs(fgt, fgt_protocol, "fgt"), context.flow_logs(panos, panos_protocol, "panos")
+    )
     return pairs.select("fgt_line_id", "panos_line_id", "offset_seconds", "fgt_action", "panos_action")
 
 

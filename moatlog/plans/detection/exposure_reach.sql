@@ -1,6 +1,7 @@
 -- uses: sessions, current_verdicts
 WITH RECURSIVE hops AS (
-    SELECT srcip, dstip, ts FROM sessions WHERE direction = 'internal' AND NOT denied AND dstport IN (22, 23, 445, 3389, 5900)
+    SELECT srcip, dstip, ts FROM sessions WHERE direction = 'internal' AND NOT denied
+        AND dstport IN (22, 23, 445, 3389, 5900)
 ), exposures(host_ip, since, is_seed) AS (
     SELECT srcip, to_timestamp(epoch(activity_date)), true FROM current_verdicts WHERE verdict = 'true_positive'
     UNION

@@ -9,5 +9,6 @@ WITH hourly AS (
         ON past.srcip = h.srcip AND epoch(h.hour_start) - epoch(past.hour_start) BETWEEN 3600 AND 168 * 3600
     GROUP BY ALL HAVING count(*) >= 5
 )
-SELECT *, (unique_dests - baseline_mean) / greatest(baseline_stddev, 1) AS score, unique_dests > baseline_max AS above_max
+SELECT *, (unique_dests - baseline_mean) / greatest(baseline_stddev, 1) AS score,
+    unique_dests > baseline_max AS above_max
 FROM compared

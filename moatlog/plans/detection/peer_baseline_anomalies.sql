@@ -6,6 +6,7 @@ WITH daily AS (
     SELECT *, count(*) OVER peers AS peer_count, median(unique_dests) OVER peers AS peer_median
     FROM daily WINDOW peers AS (PARTITION BY asset_role, event_date)
 ), scaled AS (
-    SELECT *, median(abs(unique_dests - peer_median)) OVER (PARTITION BY asset_role, event_date) AS peer_mad FROM centred
+    SELECT *, median(abs(unique_dests - peer_median)) OVER (PARTITION BY asset_role, event_date) AS peer_mad
+    FROM centred
 )
 SELECT *, (unique_dests - peer_median) / greatest(peer_mad, 1) AS score FROM scaled

@@ -62,7 +62,9 @@ def lookup_protocol_category(spark: SparkSession, data_dir: str, protocols_csv:
     protocols = read_lookup_csv(spark, protocols_csv, SCHEMAS["ip_protocols"]) if protocols_csv else tables.ip_protocols
     named = lookups.lookup_transport(session_logs(spark, data_dir), protocols, "proto", "transport_name")
     named = derive(named, transport_port=network.transport_port("transport_name", "dstport"))
-    named = lookups.lookup_protocol_category(named, tables.code_labels, "transport_name", "dstport", "protocol_category")
+    named = lookups.lookup_protocol_category(
+        named, tables.code_labels, "transport_name", "dstport", "protocol_category"
+    )
     return named.select("log_id", "transport_name", "transport_port", "protocol_category")
 
 
@@ -93,7 +95,9 @@ def registered_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     variants = {name: {"host_name": field(name)} for name in _HOST_NAME_FIELDS}
     lines = having_fields(parsed_lines(spark, data_dir, "fgt"), *_HOST_NAME_FIELDS)
     names = fan_out(lines, ["line_id"], "field_name", variants).where("host_name IS NOT NULL")
-    return enrich.add_domain_parts(names, Lookups.load(spark, data_dir, "public_suffixes").suffix_rules, {"host_name": ""})
+    return enrich.add_domain_parts(
+        names, Lookups.load(spark, data_dir, "public_suffixes").suffix_rules, {"host_name": ""}
+    )
 
 
 def split_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,5 +127,10 @@ def categorize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The common-schema kind, category and types of every session and threat log."""
     events = product_lines(spark, data_dir, ["fgt_traffic", "fgt_utm"], "event.kind", "event.category", "event.type")
     return select(
-        events, "line_id", log_type=field("type"), kind="event_kind", category="event_category", event_types="event_type"
+        events,
+        "line_id",
+        log_type=field("type"),
+        kind="event_kind",
+        category="event_category",
+        event_types="event_type",
     )

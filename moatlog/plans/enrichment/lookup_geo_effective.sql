@@ -2,8 +2,10 @@
 WITH chosen AS (
     SELECT
         log_id,
-        CASE WHEN {locality(src_nat_bits)} <> 'private' THEN transip WHEN {locality(src_bits)} = 'public' THEN srcip END AS src,
-        CASE WHEN {locality(dst_nat_bits)} <> 'private' THEN tranip WHEN {locality(dst_bits)} = 'public' THEN dstip END AS dst
+        CASE WHEN {locality(src_nat_bits)} <> 'private' THEN transip WHEN {locality(src_bits)} = 'public'
+            THEN srcip END AS src,
+        CASE WHEN {locality(dst_nat_bits)} <> 'private' THEN tranip WHEN {locality(dst_bits)} = 'public'
+            THEN dstip END AS dst
     FROM sessions
 )
 SELECT

@@ -15,6 +15,8 @@ WITH viewed AS (
 SELECT
     log_id, direction, {direction(site_view)} AS site_direction, {direction(named_view)} AS named_direction,
     {locality(src_bits)} AS source_locality, {locality(dst_bits)} AS destination_locality,
-    CASE {locality(src_nat_bits)} = 'private' WHEN true THEN 'private' WHEN false THEN 'public' END AS source_nat_locality,
-    CASE {locality(dst_nat_bits)} = 'private' WHEN true THEN 'private' WHEN false THEN 'public' END AS destination_nat_locality
+    CASE {locality(src_nat_bits)} = 'private' WHEN true THEN 'private' WHEN false
+        THEN 'public' END AS source_nat_locality,
+    CASE {locality(dst_nat_bits)} = 'private' WHEN true THEN 'private' WHEN false
+        THEN 'public' END AS destination_nat_locality
 FROM viewed

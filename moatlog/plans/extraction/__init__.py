@@ -10,7 +10,8 @@ from moatlog.jobs.catalog_table import CatalogTable
 from moatlog.jobs.ingest import quarantine_failures
 from moatlog.operators import catalog, details
 from moatlog.operators.frames import derive, select
-from moatlog.operators.parsing import decode_envelope, explode_fields
+from moatlog.operators.parsing import decode_envelope, explode_fields, of_type
+from moatlog.operators.session_logs import to_session_logs
 from moatlog.plans.inputs import parsed_lines, product_lines, raw_lines
 from moatlog.products.fgt import ROUTED_PRODUCTS
 from moatlog.schema import flat_name
@@ -36,10 +37,18 @@ def extract_fgt_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_panos_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of every CSV firewall line, named by the layout of its log type."""
-    values = explode_fields(derive(parsed_lines(spark, data_dir, "panos"), log_type=field("type")), "line_id", "log_type")
+    values = explode_fields(
+        derive(parsed_lines(spark, data_dir, "panos"), log_type=field("type")), "line_id", "log_type"
+    )
     return values.select("line_id", "field_name", "log_type", "field_value")
 
 
+def extract_session_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both firewalls' traffic lines as typed session logs, the input of rollups, dashboards and detections."""
+    lines = of_type(parsed_lines(spark, data_dir, "fgt", "panos"), "traffic", "TRAFFIC")
+    return to_session_logs(lines, read_table(spark, data_dir, "ip_protocols"))
+
+
 def extract_http_rawdata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The HTTP request behind each threat log, recovered from the raw data nested in it."""
     columns = {
@@ -62,7 +71,8 @@ def extract_smtp_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_cef_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The custom slots of endpoint alerts, under the names that their labels declare."""
-    slots = parsed_lines(spark, data_dir, "xdr").selectExpr("*", f"explode({details.slots_by_label()}) AS (field_name, slot)")
+    alerts = parsed_lines(spark, data_dir, "xdr")
+    slots = alerts.selectExpr("*", f"explode({details.slots_by_label()}) AS (field_name, slot)")
     return select(slots, "line_id", "field_name", "slot", field_value="fields[slot]")
 
 
@@ -104,8 +114,12 @@ def type_fields_by_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill rates of both firewalls' fields, with the declared ones never sent and the sent ones never declared."""
-    lines = derive(product_lines(spark, data_dir, [*ROUTED_PRODUCTS, "panos"]), product="listener", log_type=field("type"))
-    return catalog.profile_fields(explode_fields(lines, "product", "log_type"), read_table(spark, data_dir, "field_catalog"))
+    lines = derive(
+        product_lines(spark, data_dir, [*ROUTED_PRODUCTS, "panos"]), product="listener", log_type=field("type")
+    )
+    return catalog.profile_fields(
+        explode_fields(lines, "product", "log_type"), read_table(spark, data_dir, "field_catalog")
+    )
 
 
 def parse_failure_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

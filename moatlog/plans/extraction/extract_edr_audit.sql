@@ -8,7 +8,8 @@ WITH sentences(pattern_no, pattern, names) AS (VALUES
         ['application', 'app_version', 'app_vendor', 'action']),
     (6, 'Exception from event (\d+) on .*? by \[.*?\] was (\w+)', ['event_id', 'action']),
     (7, 'Exception from event ID (\d+) was created for Collector group\(s\) \[(.*?)\] to destination/s \[(.*?)\]'
-        || ' and user/s \[(.*?)\] with the following comment(.*)', ['event_id', 'new_group', 'destination', 'users', 'comment']),
+        || ' and user/s \[(.*?)\] with the following comment(.*)',
+        ['event_id', 'new_group', 'destination', 'users', 'comment']),
     (8, 'Collector \[(.*?)\] was (\w+) from Collector group \[(.*?)\] to collector group \[(.*?)\]',
         ['component', 'action', 'old_group', 'new_group']),
     (9, 'Collector \[.*?\] was (\w+)', ['action'])

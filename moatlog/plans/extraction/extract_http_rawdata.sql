@@ -12,4 +12,5 @@ SELECT
     line_id, coalesce(f['httpmethod'], raw['Method']) AS method, coalesce(raw['User_Agent'], f['agent']) AS user_agent,
     raw['Referer'] AS referrer, raw['Request_Content_Type'] AS request_mime_type,
     raw['Response_Content_Type'] AS response_mime_type
-FROM threats LEFT JOIN (SELECT line_id, map_from_entries(list((name, text))) AS raw FROM pairs GROUP BY ALL) USING (line_id)
+FROM threats LEFT JOIN (SELECT line_id, map_from_entries(list((name, text))) AS raw FROM pairs GROUP BY ALL)
+    USING (line_id)

@@ -3,7 +3,8 @@ WITH smtp AS (
     SELECT line_id, string_split(f['msg'], ', ') AS parts FROM lines WHERE listener = 'mail' AND f['subtype'] = 'smtp'
 ), parts AS (
     -- A part continues the piece before it if the next bracket from there on is a closing one.
-    SELECT line_id, place, parts[place] AS part, regexp_matches(array_to_string(parts[place:], ''), '^[^(\[]*[)\]]') AS continues
+    SELECT line_id, place, parts[place] AS part,
+        regexp_matches(array_to_string(parts[place:], ''), '^[^(\[]*[)\]]') AS continues
     FROM (SELECT *, generate_subscripts(parts, 1) AS place FROM smtp)
 ), pieces AS (
     SELECT line_id, number, string_agg(part, ', ' ORDER BY place) AS piece

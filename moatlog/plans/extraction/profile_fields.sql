@@ -10,6 +10,7 @@ SELECT
     product, log_type, field_name, listed IS NOT NULL AS declared, coalesce(filled, 0) AS populated,
     coalesce(different, 0) AS distinct_values, coalesce(filled, 0) / line_count AS fill_rate
 FROM seen
-FULL JOIN (SELECT DISTINCT product, log_type, field_name, true AS listed FROM field_catalog) USING (product, log_type, field_name)
+FULL JOIN (SELECT DISTINCT product, log_type, field_name, true AS listed FROM field_catalog)
+    USING (product, log_type, field_name)
 LEFT JOIN (SELECT product, log_type, count(*) AS line_count FROM taken GROUP BY ALL) USING (product, log_type)
 WHERE field_name <> 'FUTURE_USE'

@@ -1,6 +1,7 @@
 -- uses: lines
 WITH slots AS (
-    SELECT line_id, f, unnest(['cs1', 'cs2', 'cs3', 'cs4', 'cs5', 'cs6', 'fs1', 'fs2']) AS slot FROM lines WHERE listener = 'xdr'
+    SELECT line_id, f, unnest(['cs1', 'cs2', 'cs3', 'cs4', 'cs5', 'cs6', 'fs1', 'fs2']) AS slot FROM lines
+    WHERE listener = 'xdr'
 ), named AS (
     SELECT line_id, slot, f[slot] AS field_value, coalesce(nullif(array_to_string(list_transform(
         regexp_extract_all(regexp_replace(f[slot || 'Label'], '([a-z])([A-Z])', '\1 \2', 'g'), '[^ _-]+'),

@@ -12,6 +12,7 @@ SELECT
     {int(f['rcvdbyte'])} AS destination_bytes, f['remotename'] AS destination_domain,
     {domain_parts(f['remotename'])}[2] AS registered_domain, f['direction'] AS direction,
     coalesce(f['processname'], f['srcname']) AS process_executable,
-    f['vulnid'] AS vulnerability_id, f['vulnseverity'] AS vulnerability_severity, f['vulnname'] AS vulnerability_description,
+    f['vulnid'] AS vulnerability_id, f['vulnseverity'] AS vulnerability_severity,
+    f['vulnname'] AS vulnerability_description,
     {present([source_ip, destination_ip, f['deviceip']])} AS related_ips
 FROM found

@@ -1,7 +1,8 @@
 -- uses: firewall_lines
 SELECT
     line_id, event_time, f['logid'] AS event_code, f['sessionid'] AS session_id,
-    source_ip, {int(f['srcport'])} AS source_port, f['transip'] AS source_nat_ip, {int(f['transport'])} AS source_nat_port,
+    source_ip, {int(f['srcport'])} AS source_port, f['transip'] AS source_nat_ip,
+    {int(f['transport'])} AS source_nat_port,
     {present([f['user'], f['unauthuser']])} AS source_users,
     destination_ip, {int(f['dstport'])} AS destination_port,
     f['tranip'] AS destination_nat_ip, {int(f['tranport'])} AS destination_nat_port,
@@ -13,7 +14,8 @@ SELECT
     {nanos(f['duration'])} AS duration_ns, {int(f['crscore'])} AS risk_score,
     concat(f['policyid'], ' - ', f['policyname']) AS rule_label,
     {present([
-        f['srcip'], f['dstip'], f['transip'], f['tranip'], f['srcremote'], f['tunneldstip'], f['tunnelsrcip'], f['vipincomingip']
+        f['srcip'], f['dstip'], f['transip'], f['tranip'], f['srcremote'], f['tunneldstip'], f['tunnelsrcip'],
+        f['vipincomingip']
     ])} AS related_ips
 FROM firewall_lines LEFT JOIN ip_protocols ON proto = {int(f['proto'])}
 WHERE listener = 'fgt' AND f['type'] = 'traffic'

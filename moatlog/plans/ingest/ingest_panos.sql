@@ -15,5 +15,6 @@ SELECT
     f['filedigest'] AS file_sha256, CASE f['subtype'] WHEN 'url' THEN f['misc'] END AS url_original,
     {items(f['characteristic_of_app'])} AS app_traits
 FROM firewall_lines
-LEFT JOIN (SELECT lower(keyword) AS name, min(proto) AS iana_number FROM ip_protocols GROUP BY ALL) ON name = lower(f['proto'])
+LEFT JOIN (SELECT lower(keyword) AS name, min(proto) AS iana_number FROM ip_protocols GROUP BY ALL)
+    ON name = lower(f['proto'])
 WHERE listener = 'panos'

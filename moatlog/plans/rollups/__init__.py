@@ -41,7 +41,9 @@ def enrich_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = N
     table = RollupTable(spark, output_folder(spark, "rollup", output_dir), BY_ADDRESSES, locations)
     table.upsert(rollups.roll_up_by_direction(session_logs(spark, data_dir), BY_ADDRESSES))
     countries = [f"{name}.country_iso_code AS {name.replace('location', 'country')}" for name in BY_ADDRESSES.located]
-    return select(table.read(), *BY_ADDRESSES.keys, "sessions", *countries, "related_ips", *rollups.CONSTANTS, "month_start")
+    return select(
+        table.read(), *BY_ADDRESSES.keys, "sessions", *countries, "related_ips", *rollups.CONSTANTS, "month_start"
+    )
 
 
 def refresh_rollup_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -90,9 +90,12 @@ def compact_log_store(spark: SparkSession, data_dir: str, output_dir: str | None
 def build_common_schema_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete nested JSON document of every firewall event, without collector metadata or empty values."""
     firewalls = ["fgt", "panos"]
-    lookups = Lookups.load(spark, data_dir, "field_catalog", "ip_protocols", "public_suffixes", "agent_rules", "geo_ranges")
+    lookups = Lookups.load(
+        spark, data_dir, "field_catalog", "ip_protocols", "public_suffixes", "agent_rules", "geo_ranges"
+    )
     events = normalize(spread(raw_lines(spark, data_dir, firewalls)), select_products(firewalls), lookups)
-    return to_documents(events, firewalls).select("listener", "line_id", "data_stream.dataset", "event_time", "document")
+    documents = to_documents(events, firewalls)
+    return documents.select("listener", "line_id", "data_stream.dataset", "event_time", "document")
 
 
 def export_bulk_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -133,4 +136,6 @@ def export_labelled_streams(spark: SparkSession, data_dir: str, output_dir: str
     folder = output_folder(spark, "labelled", output_dir)
     exports.export_labelled(parsed_lines(spark, data_dir, "fgt"), _ENTRY_LABELS, folder)
     entries = derive(exports.read_labelled(spark, folder), **{name: field(name, of="labels") for name in _ENTRY_LABELS})
-    return aggregate(entries, _ENTRY_LABELS, entries="count(*)", first_time="min(event_time)", last_time="max(event_time)")
+    return aggregate(
+        entries, _ENTRY_LABELS, entries="count(*)", first_time="min(event_time)", last_time="max(event_time)"
+    )

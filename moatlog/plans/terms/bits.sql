@@ -7,7 +7,8 @@ CASE
             lambda piece: CASE
                 WHEN piece = '' THEN ''
                 WHEN contains(piece, '.') THEN array_to_string(
-                    list_transform(string_split(piece, '.'), lambda octet: lpad(bin(TRY_CAST(octet AS INT)), 8, '0')), ''
+                    list_transform(string_split(piece, '.'), lambda octet: lpad(bin(TRY_CAST(octet AS INT)), 8, '0')),
+                    ''
                 )
                 ELSE lpad(bin(TRY_CAST('0x' || piece AS INT)), 16, '0')
             END

@@ -12,11 +12,13 @@ WITH protected AS (
             lambda name, i: name || '=' || replace(parts[i], chr(2), '|')
         ),
         list_transform(
-            string_split(regexp_replace(' ' || array_to_string(parts[8:], '|'), ' ([A-Za-z0-9]+=)', chr(3) || '\1', 'g'), chr(3))[2:],
+            string_split(regexp_replace(' ' || array_to_string(parts[8:], '|'), ' ([A-Za-z0-9]+=)', chr(3) || '\1',
+                'g'), chr(3))[2:],
             lambda pair: replace(replace(replace(pair, '\=', '='), '\n', chr(10)), chr(2), '\|')
         )
     ) AS pairs
     FROM cut WHERE len(parts) > 7
 )
-SELECT listener, line_id, place, split_part(pair, '=', 1) AS name, replace(pair[strpos(pair, '=') + 1:], chr(1), '\') AS text
+SELECT listener, line_id, place, split_part(pair, '=', 1) AS name,
+    replace(pair[strpos(pair, '=') + 1:], chr(1), '\') AS text
 FROM (SELECT listener, line_id, generate_subscripts(pairs, 1) AS place, unnest(pairs) AS pair FROM pieces)

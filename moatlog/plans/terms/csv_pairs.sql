@@ -10,7 +10,8 @@ WITH layouts AS (
     ) AS cells
     FROM headers WHERE listener = 'panos'
 ), aligned AS (
-    SELECT * REPLACE (CASE WHEN cells[3] IN (SELECT log_type FROM layouts) THEN cells ELSE cells[2:] END AS cells) FROM cut
+    SELECT * REPLACE (CASE WHEN cells[3] IN (SELECT log_type FROM layouts) THEN cells ELSE cells[2:] END AS cells)
+    FROM cut
 )
 SELECT
     listener, line_id, ordinal AS place,

@@ -28,7 +28,7 @@ WITH raw AS (
     FROM tried
 )
 SELECT
-    listener, line_id, received_at, peer, header_form,
+    listener, line_id, received_at, peer, value, header_form,
     CASE WHEN header_form <> 'none' THEN pri END AS priority,
     CASE
         WHEN header_form = 'rfc5424'

@@ -20,7 +20,8 @@ WITH cut AS (
         CASE listener WHEN 'edr' THEN replace(name, ' ', '') ELSE trim(name, ' ') END AS name,
         CASE
             WHEN listener IN ('edr', 'adc') THEN trim(text, ' ')
-            WHEN text LIKE '"%' THEN regexp_replace(regexp_extract(text, '(?s)"((?:[^"\\]|\\.?)*)', 1), '\\(["\\])', '\1', 'g')
+            WHEN text LIKE '"%' THEN regexp_replace(regexp_extract(text, '(?s)"((?:[^"\\]|\\.?)*)', 1), '\\(["\\])',
+                '\1', 'g')
             ELSE text
         END AS text
     FROM halves

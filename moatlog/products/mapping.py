@@ -49,7 +49,9 @@ class Product:
     @property
     def listens(self) -> str:
         """Whether a raw line came through this product's listener."""
-        return f"NOT {one_of('listener', LISTENERS)}" if self.listener == UNKNOWN else f"listener = {quote(self.listener)}"
+        if self.listener == UNKNOWN:
+            return f"NOT {one_of('listener', LISTENERS)}"
+        return f"listener = {quote(self.listener)}"
 
     @property
     def candidates(self) -> str:

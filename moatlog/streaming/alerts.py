@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from moatlog.detection.scans import SCAN_TARGETS
-from moatlog.operators.frames import aggregate, derive, select
+from moatlog.operators.frames import aggregate, select
 from moatlog.operators.ranking import top_k
 from moatlog.operators.sessions import DENIED, EVENT_DATE, HOUR_START, directed
 from moatlog.sources.managed import Load, ManagedTable
@@ -44,12 +44,14 @@ class ScanAlerts:
         if not self.contacts.pending([load]):
             return
         counts = {"connections": "count(*)", "denied_connections": "count_if(denied)"}
-        new = self.contacts.stage(aggregate(internal, [*_HOST_HOUR, "dstip"], first_received="min(received_at)", **counts))
+        new = self.contacts.stage(
+            aggregate(internal, [*_HOST_HOUR, "dstip"], first_received="min(received_at)", **counts)
+        )
         if new and self.alerts.pending([load]):
             contacts = self.contacts.read(new)
             if earlier := self.contacts.parts_like(new):
-                added_to = self.contacts.read(earlier).join(contacts.select(*_HOST_HOUR).distinct(), _HOST_HOUR, "left_semi")
-                contacts = contacts.unionByName(added_to)
+                added_to = contacts.select(*_HOST_HOUR).distinct()
+                contacts = contacts.unionByName(self.contacts.read(earlier).join(added_to, _HOST_HOUR, "left_semi"))
             self.alerts.commit_upsert(self.alerts.stage(self._alerts(contacts)), _HOST_HOUR, loads=[load])
             self.alerts.purge(PURGE_GRACE_SECONDS)
         self.contacts.commit(new, loads=[load])
@@ -57,5 +59,6 @@ class ScanAlerts:
     def _alerts(self, contacts: DataFrame) -> DataFrame:
         targets = aggregate(contacts, [*_HOST_HOUR, "dstip"], raised_at="min(first_received)")
         hours = aggregate(contacts, _HOST_HOUR, unique_dests="count(DISTINCT dstip)", **_SUMMED_COUNTS)
-        tipping = top_k(targets, "raised_at, dstip", self._min_targets, _HOST_HOUR).where(f"place = {self._min_targets}")
-        return tipping.select(*_HOST_HOUR, "raised_at").join(hours.where(f"unique_dests >= {self._min_targets}"), _HOST_HOUR)
+        earliest = top_k(targets, "raised_at, dstip", self._min_targets, _HOST_HOUR)
+        tipping = earliest.where(f"place = {self._min_targets}").select(*_HOST_HOUR, "raised_at")
+        return tipping.join(hours.where(f"unique_dests >= {self._min_targets}"), _HOST_HOUR)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from moatlog.functions.sql import only_if
-from moatlog.operators.frames import aggregate, derive, fan_out, select
+from moatlog.operators.frames import aggregate, fan_out, select
 from moatlog.operators.ranking import top_k
 from moatlog.sources.managed import Load, ManagedTable
 from moatlog.streaming.runner import PURGE_GRACE_SECONDS, for_each_batch
@@ -42,4 +42,5 @@ class HeavyTalkers(ManagedTable):
         merged = aggregate(counts, ["side", "address"], sessions="sum(sessions)")
         leading = top_k(merged, "sessions DESC, address", self._counters + 1, per=["side"])
         first_dropped = f"max({only_if(f'place > {self._counters}', 'sessions')}) OVER (PARTITION BY side)"
-        return select(leading, "side", "address", sessions=f"sessions - coalesce({first_dropped}, 0)").where("sessions > 0")
+        lowered = select(leading, "side", "address", sessions=f"sessions - coalesce({first_dropped}, 0)")
+        return lowered.where("sessions > 0")

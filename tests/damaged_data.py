@@ -10,7 +10,31 @@ import pyarrow.parquet as pq
 from moatlog.sources.tables import SCHEMAS
 from tests.support import land
 
-NOISE = ['"', '""', "\\", '\\"', "\\\\", "=", " ", "  ", ",", ", ", ";", ":", "|", "\\|", "[", "]", "(", ")", "é", "𝄞", "\t", "\n", "."]
+NOISE = [
+    '"',
+    '""',
+    "\\",
+    '\\"',
+    "\\\\",
+    "=",
+    " ",
+    "  ",
+    ",",
+    ", ",
+    ";",
+    ":",
+    "|",
+    "\\|",
+    "[",
+    "]",
+    "(",
+    ")",
+    "é",
+    "𝄞",
+    "\t",
+    "\n",
+    ".",
+]
 ODD_SESSION_VALUES = {
     "srcip": ["", "N/A", "FD00::A", "fd00:0::a", "::ffff:10.0.0.9", "224.0.0.5", "10.0.0.53"],
     "dstip": ["10.0.0.053", "ff02::1", "ff05::1", "100.64.0.0", "203.0.113.255", "10.0.0.53"],

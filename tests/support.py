@@ -101,7 +101,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Both hold the same columns and the same rows in any order, with doubles nearly equal."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    exact = [(f.name, "ascending") for f in actual.schema if not (pa.types.is_floating(f.type) or pa.types.is_nested(f.type))]
+    exact = [
+        (f.name, "ascending") for f in actual.schema if not (pa.types.is_floating(f.type) or pa.types.is_nested(f.type))
+    ]
     for got, wanted in zip(actual.sort_by(exact).to_pylist(), expected.sort_by(exact).to_pylist()):
         if got != wanted:
             differences = {name: (got[name], wanted[name]) for name in got if not _close(got[name], wanted[name])}

@@ -15,11 +15,51 @@ from moatlog.operators.sessions import with_direction
 from tests.support import evaluate, frame, rows, session, sessions_frame
 
 EDGE_CASES = [
-    *(None, "", "N/A", " 10.0.0.7", "10.0.0.7 ", "10.0.0.7\n", "10.0.7", "10.0.0.256", "010.0.0.1", "1.2.3.4.5", "१.2.3.4"),
+    *(
+        None,
+        "",
+        "N/A",
+        " 10.0.0.7",
+        "10.0.0.7 ",
+        "10.0.0.7\n",
+        "10.0.7",
+        "10.0.0.256",
+        "010.0.0.1",
+        "1.2.3.4.5",
+        "१.2.3.4",
+    ),
     *("0.0.0.0", "255.255.255.255", "172.31.255.255", "172.32.0.0", "100.127.255.255", "100.128.0.0", "192.0.0.8"),
-    *("::", "::1", "1::", ":::", "1::2::3", ":1", "1:", "FD00::A", "fe80::1%eth0", "12345::", "100::1", "2001::1", "2002::1"),
-    *("1:2:3:4:5:6:7:8", "1:2:3:4:5:6:7::", "::2:3:4:5:6:7:8", "1:2:3:4::5:6:7:8", "1:2:3:4:5:6:7", "1:2:3:4:5:6:7:8:9"),
-    *("::ffff:10.0.0.9", "::ffff:0:a00:9", "1:2:3:4:5:6:1.2.3.4", "1:2:3:4:5::1.2.3.4", "1:2:3:4:5:6::1.2.3.4", "1.2.3.4::"),
+    *(
+        "::",
+        "::1",
+        "1::",
+        ":::",
+        "1::2::3",
+        ":1",
+        "1:",
+        "FD00::A",
+        "fe80::1%eth0",
+        "12345::",
+        "100::1",
+        "2001::1",
+        "2002::1",
+    ),
+    *(
+        "1:2:3:4:5:6:7:8",
+        "1:2:3:4:5:6:7::",
+        "::2:3:4:5:6:7:8",
+        "1:2:3:4::5:6:7:8",
+        "1:2:3:4:5:6:7",
+        "1:2:3:4:5:6:7:8:9",
+    ),
+    *(
+        "::ffff:10.0.0.9",
+        "::ffff:0:a00:9",
+        "1:2:3:4:5:6:1.2.3.4",
+        "1:2:3:4:5::1.2.3.4",
+        "1:2:3:4:5:6::1.2.3.4",
+        "1.2.3.4::",
+    ),
     "1:" * 50_000,
 ]
 
@@ -43,7 +83,9 @@ def texts():
             found += [str(address), address.exploded.upper()]
     for text in rng.choices([text for text in found if text and len(text) < 50], k=3000):
         position = rng.randrange(len(text))
-        found.append(text[:position] + rng.choice(["", ":", "::", ".", "0", "5", "f", "g"]) + text[position + rng.randrange(2) :])
+        found.append(
+            text[:position] + rng.choice(["", ":", "::", ".", "0", "5", "f", "g"]) + text[position + rng.randrange(2) :]
+        )
     return found
 
 
@@ -54,7 +96,9 @@ def test_keys_are_the_values_of_exactly_the_valid_addresses(spark, texts):
 
 def test_the_first_class_that_holds_an_address_names_it(spark, texts):
     def class_of(address):
-        holding = (name for name, cidrs in network.ADDRESS_CLASSES.items() for c in cidrs if address in ipaddress.ip_network(c))
+        holding = (
+            name for name, cidrs in network.ADDRESS_CLASSES.items() for c in cidrs if address in ipaddress.ip_network(c)
+        )
         return next(holding, "public")
 
     expected = [(a := parsed(text)) and class_of(a) for text in texts]
@@ -127,7 +171,9 @@ def test_community_id(spark, seed):
     ]
     schema = "n INT, a STRING, a_port BIGINT, b STRING, b_port BIGINT, proto BIGINT"
     flows = frame(spark, schema, [(n, *flow) for n, flow in enumerate(hashable + unhashable)])
-    expression = network.community_id(addresses.address_key("a"), "a_port", addresses.address_key("b"), "b_port", "proto", seed)
+    expression = network.community_id(
+        addresses.address_key("a"), "a_port", addresses.address_key("b"), "b_port", "proto", seed
+    )
     hashes = [value for _, value in rows(flows, "n", expression)]
     assert hashes == [flow_hash(*flow, seed) for flow in hashable] + [None] * len(unhashable)
     assert flow_hash(*hashable[0], seed=0) == "1:LQU9qZlK+B5F3KDmev6m5PMibrg="
@@ -166,9 +212,18 @@ def test_one_very_wide_block_does_not_coarsen_the_buckets_of_the_others():
 
 def test_the_longest_then_newest_of_nested_blocks_wins(spark):
     entries = [
-        *[(1, "10.0.0.0/8"), (2, "10.1.2.77/23"), (3, "10.1.3.0/23"), (4, "10.1.2.9/32"), (5, "::/0"), (6, "FD00::/127")],
+        *[
+            (1, "10.0.0.0/8"),
+            (2, "10.1.2.77/23"),
+            (3, "10.1.3.0/23"),
+            (4, "10.1.2.9/32"),
+            (5, "::/0"),
+            (6, "FD00::/127"),
+        ],
         *[(7, "10.1.2.8"), (8, "10.1.2.8/33"), (9, "10.1.2/24"), (10, "10.1.2.8/32/32"), (11, None)],
     ]
-    probes = frame(spark, "address STRING", zip(["10.9.9.9", "10.1.2.8", "10.1.2.9", "11.0.0.1", "fd00::1", "fd00::2", "x", None]))
+    probes = frame(
+        spark, "address STRING", zip(["10.9.9.9", "10.1.2.8", "10.1.2.9", "11.0.0.1", "fd00::1", "fd00::2", "x", None])
+    )
     found = ranges.most_specific_block(probes, frame(spark, "id INT, cidr STRING", entries), "id", ["id"])
     assert rows(found) == [("10.1.2.8", 3), ("10.1.2.9", 4), ("10.9.9.9", 1), ("fd00::1", 6), ("fd00::2", 5)]

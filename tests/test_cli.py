@@ -37,7 +37,9 @@ def test_load_maintain_and_search(site, tmp_path, capsys, command):
         return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
 
     for recipient in ("ann", "bob"):
-        (tmp_path / f"mail/{recipient}.log").write_text("\n".join(MAIL.format(day=day, to=recipient) for day in ("01", "09")))
+        (tmp_path / f"mail/{recipient}.log").write_text(
+            "\n".join(MAIL.format(day=day, to=recipient) for day in ("01", "09"))
+        )
         assert cli.main([command, site]) == 0
     assert len(search()) == 4
 

@@ -55,9 +55,13 @@ def test_lag_quantiles_have_a_rank_error_below_one_percent(spark, data_dir, logs
     assert len(report) == len(lags)
     for firewall, day, count, late, ahead, worst, *quantiles in report:
         exact = sorted(lags[firewall, day])
-        assert (count, late, ahead, worst) == (len(exact), sum(lag > 60 for lag in exact), sum(lag < 0 for lag in exact), exact[-1])
+        assert (count, late, ahead, worst) == (
+            len(exact), sum(lag > 60 for lag in exact), sum(lag < 0 for lag in exact), exact[-1]
+        )
         for q, estimate in zip((0.5, 0.95, 0.99), quantiles):
-            assert exact[max(math.floor((q - 0.01) * count), 1) - 1] <= estimate <= exact[min(math.ceil((q + 0.01) * count), count - 1)]
+            assert exact[max(math.floor((q - 0.01) * count), 1) - 1] <= estimate <= exact[
+                min(math.ceil((q + 0.01) * count), count - 1)
+            ]
 
 
 def test_clusters_are_tight_and_the_saved_model_assigns_the_same(spark, data_dir, tmp_path):
@@ -70,12 +74,16 @@ def test_clusters_are_tight_and_the_saved_model_assigns_the_same(spark, data_dir
     assert set(names) <= set(range(8))
     assert (names[distances.argmin(1)] == labels).mean() >= 0.9
     assert distances[labels[:, None] == names].sum() <= 0.4 * (points**2).sum()
-    assert rows(clusters.assign_clusters(result.drop("cluster"), PipelineModel.load(f"{tmp_path}/model"))) == rows(result)
+    assert rows(
+        clusters.assign_clusters(result.drop("cluster"), PipelineModel.load(f"{tmp_path}/model"))
+    ) == rows(result)
 
 
 def ranking_quality(scored):
     """How often a true positive outscores a false positive, with ties counting half."""
-    threats, harmless = (np.array([s for verdict, s in scored if verdict == name]) for name in ("true_positive", "false_positive"))
+    threats, harmless = (
+        np.array([s for verdict, s in scored if verdict == name]) for name in ("true_positive", "false_positive")
+    )
     return (np.sign(threats[:, None] - harmless) / 2 + 0.5).mean()
 
 
@@ -105,7 +113,9 @@ def test_the_classifier_ranks_later_cases_without_peeking_at_their_verdicts(spar
 
 
 def test_the_forecast_is_close_and_its_ranges_are_useful(spark, large_data_dir):
-    actual, expected, lower, upper = np.array([row[2:] for row in rows(models.traffic_forecast(spark, large_data_dir))]).T
+    actual, expected, lower, upper = np.array(
+        [row[2:] for row in rows(models.traffic_forecast(spark, large_data_dir))]
+    ).T
     assert len(actual) == 96
     assert ((0 <= lower) & (lower <= expected) & (expected <= upper)).all()
     assert np.abs(actual - expected).sum() <= 0.3 * actual.sum()

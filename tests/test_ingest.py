@@ -46,7 +46,9 @@ def test_flat_names_are_unambiguous():
 def test_a_session_log_becomes_an_enriched_event(spark, data_dir):
     settings = IngestSettings(["203.0.113.0/24"], keep_original=True, vendors={"fgt": "Maker"})
     lookups = Lookups.load(spark, data_dir, *Lookups.names())
-    (event,) = records(normalize(lines_frame(spark, "fgt", [TRAFFIC]), select_products(["fgt_traffic"]), lookups, settings))
+    (event,) = records(
+        normalize(lines_frame(spark, "fgt", [TRAFFIC]), select_products(["fgt_traffic"]), lookups, settings)
+    )
     expected = {
         "fields.novel": "kept",
         "log.syslog.facility.name": "local7",
@@ -84,7 +86,11 @@ def test_reruns_crashes_new_files_and_new_products_store_no_line_twice(spark, tm
         store = Ingest(spark, products, [Feed(f"{tmp_path}/landed here")], f"{tmp_path}/store", Lookups()).run()
         return rows(store.read(), "line_id", "dataset")
 
-    first = [*line_records("mail", ["<22>type=spam"] * 2), *line_records("xdr", ["junk"], 2), *line_records("new", ["a=1"], 3)]
+    first = [
+        *line_records("mail", ["<22>type=spam"] * 2),
+        *line_records("xdr", ["junk"], 2),
+        *line_records("new", ["a=1"], 3),
+    ]
     land(tmp_path / "landed here/first [1].parquet", MIXED_RAW_LINES, first)
     with crash_on_commit(1), pytest.raises(Crash):
         run("mail")
@@ -112,7 +118,8 @@ def test_a_bad_ingest_is_rejected_before_it_writes(spark, tmp_path, products, fe
 
 
 @pytest.mark.parametrize(
-    "setting", [{"internal_networks": ["10.0.0.0/33"]}, {"default_offset": "EST"}, {"community_seed": -1}, {"namespace": "A-b"}]
+    "setting",
+    [{"internal_networks": ["10.0.0.0/33"]}, {"default_offset": "EST"}, {"community_seed": -1}, {"namespace": "A-b"}],
 )
 def test_bad_settings_are_rejected(setting):
     with pytest.raises(ValueError):
@@ -139,7 +146,9 @@ def test_a_scan_reads_only_matching_folders(archive):
 
 
 def test_any_text_can_name_a_dataset(archive):
-    assert rows(archive.scan(["*.traffic?", "*.traffic*x", "*/../*"]), "data_stream.dataset") == [(f"fgt.{name}",) for name in ODD_TYPES[:2]]
+    assert rows(
+        archive.scan(["*.traffic?", "*.traffic*x", "*/../*"]), "data_stream.dataset"
+    ) == [(f"fgt.{name}",) for name in ODD_TYPES[:2]]
 
 
 def test_retention_removes_expired_days_and_touches_no_others(archive):
@@ -152,13 +161,19 @@ def test_retention_removes_expired_days_and_touches_no_others(archive):
 
 
 def test_failed_lines_are_kept_for_inspection(spark, tmp_path):
-    report = quarantine_failures(parse_lines(lines_frame(spark, "fgt", [TRAFFIC, TRAFFIC, "junk"]), ["fgt"]), f"{tmp_path}/q")
+    report = quarantine_failures(
+        parse_lines(lines_frame(spark, "fgt", [TRAFFIC, TRAFFIC, "junk"]), ["fgt"]), f"{tmp_path}/q"
+    )
     assert rows(report, "lines", "no_fields", "tagged") == [(3, 1, 1)]
-    assert rows(spark.read.parquet(f"{tmp_path}/q"), "line_id", "tags", "value") == [(2, ["no_header", "no_fields"], "junk")]
+    assert rows(spark.read.parquet(f"{tmp_path}/q"), "line_id", "tags", "value") == [
+        (2, ["no_header", "no_fields"], "junk")
+    ]
 
 
 def test_a_missing_field_matches_no_term(spark):
-    logs = frame(spark, "n INT, level STRING, message STRING", [(1, "low", "HTTPS"), (2, "high", "httpſ"), (3, None, "a.c")])
+    logs = frame(
+        spark, "n INT, level STRING, message STRING", [(1, "low", "HTTPS"), (2, "high", "httpſ"), (3, None, "a.c")]
+    )
     assert rows(filters.filter_terms(logs, must_not={"level": "low"}), "n") == [(2,), (3,)]
     assert rows(filters.filter_terms(logs, must={"n": [1, 3]}, should={"level": "low", "n": 2}), "n") == [(1,)]
     assert rows(filters.filter_streams(logs, {"level": filters.ANY_VALUE, "n": [2, 3]}), "n") == [(2,), (3,)]
@@ -167,7 +182,9 @@ def test_a_missing_field_matches_no_term(spark):
 
 def test_compacting_and_dropping_reach_every_depth(spark):
     schema = "a STRUCT<b: STRUCT<c: STRING, d: ARRAY<STRING>>, e: MAP<STRING, STRING>, f: INT>, g STRING"
-    nested = frame(spark, schema, [{"a": {"b": {"c": "", "d": ["", None]}, "e": [("x", ""), ("y", "1")], "f": 0}, "g": ""}])
+    nested = frame(
+        spark, schema, [{"a": {"b": {"c": "", "d": ["", None]}, "e": [("x", ""), ("y", "1")], "f": 0}, "g": ""}]
+    )
     assert records(compact_fields(nested)) == [{"a": {"b": None, "e": {"y": "1"}, "f": 0}, "g": None}]
     assert records(drop_fields(nested, ["a.b.c", "a.b.d", "a.e", "g", "a.f.x", "none"])) == [{"a": {"f": 0}}]
 
@@ -191,10 +208,16 @@ def test_documents_hold_every_vendor_field_and_nothing_empty(spark, data_dir):
 
 
 def test_bulk_export_pairs_actions_with_documents_once(spark, tmp_path):
-    events = normalize(lines_frame(spark, "fgt", [TRAFFIC, TRAFFIC + ' note="a \n b"']), select_products(["fgt_traffic"]), Lookups())
+    events = normalize(
+        lines_frame(spark, "fgt", [TRAFFIC, TRAFFIC + ' note="a \n b"']), select_products(["fgt_traffic"]), Lookups()
+    )
     for _ in range(2):
         exports.export_bulk(to_documents(events, ["fgt"], exports.BULK_OMITTED), str(tmp_path))
     written = [json.loads(line) for path in tmp_path.rglob("*.txt") for line in path.read_text().splitlines()]
     assert written[0::2] == [{"create": {"_index": "logs-fgt.traffic-default"}}] * 2
-    assert all("query" not in document["url"] and document["url"]["original"].endswith("?id=1") for document in written[1::2])
-    assert rows(exports.read_bulk(spark, str(tmp_path), "fgt STRUCT<note: STRING>"), "document.fgt.note") == [(None,), ("a \n b",)]
+    assert all(
+        "query" not in document["url"] and document["url"]["original"].endswith("?id=1") for document in written[1::2]
+    )
+    assert rows(
+        exports.read_bulk(spark, str(tmp_path), "fgt STRUCT<note: STRING>"), "document.fgt.note"
+    ) == [(None,), ("a \n b",)]

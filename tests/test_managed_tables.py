@@ -76,14 +76,22 @@ def fragmented(spark, tmp_path):
     """Three appends to two dates. Half of the first date's rows are copies of one log."""
     store = SessionStore(spark, str(tmp_path))
     for day in range(3):
-        logs = [session(ts=at(minutes=-n % 97), received_at=at(days=day), devname=f"fw-{n % 3}", log_id=n) for n in range(200)]
+        logs = [
+            session(ts=at(minutes=-n % 97), received_at=at(days=day), devname=f"fw-{n % 3}", log_id=n)
+            for n in range(200)
+        ]
         copies = [session(devname="fw-1")] * 200
         store.append(sessions_frame(spark, [*logs, *copies, session(ts=at(days=2))]), Load(f"day {day}"))
     return store
 
 
 def files_of(store, day):
-    return sorted(path for part in store.parts() if part["event_date"] == day for path in Path(store.root, part.path).glob("*.parquet"))
+    return sorted(
+        path
+        for part in store.parts()
+        if part["event_date"] == day
+        for path in Path(store.root, part.path).glob("*.parquet")
+    )
 
 
 @pytest.mark.parametrize("pieces", [1, 3])
@@ -126,7 +134,8 @@ def test_compaction_plan_reports_every_date(spark, data_dir):
     report = compact_log_store(spark, data_dir)
     expected = run_sql(
         data_dir,
-        """SELECT CAST(timezone('UTC', ts) AS DATE) AS day, day < (SELECT CAST(timezone('UTC', max(received_at)) AS DATE) FROM fw_traffic),
+        """SELECT CAST(timezone('UTC', ts) AS DATE) AS day,
+           day < (SELECT CAST(timezone('UTC', max(received_at)) AS DATE) FROM fw_traffic),
            count(*), count(DISTINCT log_id), coalesce(sum(sentbyte + rcvdbyte), 0), min(ts), max(ts)
            FROM fw_traffic GROUP BY day ORDER BY day""",
     )

@@ -30,7 +30,9 @@ def check(spark, expression, cases):
 
 def test_header_forms(spark):
     cases = {
-        "<189>1 2024-01-01T10:00:05.123456789+01:00 fw app 7 - - a  b ": ("rfc5424", 189, utc(2024, 1, 1, 9, 0, 5, 123456), "fw", "a  b "),
+        "<189>1 2024-01-01T10:00:05.123456789+01:00 fw app 7 - - a  b ": (
+            "rfc5424", 189, utc(2024, 1, 1, 9, 0, 5, 123456), "fw", "a  b "
+        ),
         '<0>1 - - - - - [a x="1\\] 2"][b] [c] rest': ("rfc5424", 0, None, None, "[c] rest"),
         "<191>1 2024-02-30T10:00:00Z fw - - - -": ("rfc5424", 191, None, "fw", None),
         "<14>Feb  9 01:02:03 pa é,1": ("rfc3164", 14, utc(2024, 2, 9, 1, 2, 3), "pa", "é,1"),
@@ -54,19 +56,29 @@ FIELD_CASES = {
         "no pairs at all": {},
         "": {},
     },
-    "edr": {" Message Type : Audit ;Seen: 10:30; junk; : x;Empty: ; A:1;A:2": {"MessageType": "Audit", "Seen": "10:30", "A": "2"}},
+    "edr": {
+        " Message Type : Audit ;Seen: 10:30; junk; : x;Empty: ; A:1;A:2": {
+            "MessageType": "Audit", "Seen": "10:30", "A": "2"
+        }
+    },
     "adc": {"policy= pool a=b ,x,a b=1,c=1,c=": {"policy": "pool a=b", "a b": "1"}},
     "waf_json": {
-        '{"a": 1, "a": "é\\n", "b": {"src": [1]}, "c": null, "d": true, "": 1, "e": ""}': {"a": "é\n", "b": '{"src":[1]}', "d": "true"},
+        '{"a": 1, "a": "é\\n", "b": {"src": [1]}, "c": null, "d": true, "": 1, "e": ""}': {
+            "a": "é\n", "b": '{"src":[1]}', "d": "true"
+        },
         **dict.fromkeys(['{"a": 1', '{"a": 1} junk', '{"a": 1},{"b": 2}', '[{"a": 1}]', "{'a': 1}", "7"], {}),
     },
     "xdr": {
-        r"CEF:0|V|P|1|7|a\|b\\|5|act=x y\=z | w path=C:\\new\q\nend gone=": {**CEF_START, "act": "x y=z | w", "path": "C:\\new\\q\nend"},
+        r"CEF:0|V|P|1|7|a\|b\\|5|act=x y\=z | w path=C:\\new\q\nend gone=": {
+            **CEF_START, "act": "x y=z | w", "path": "C:\\new\\q\nend"
+        },
         r"CEF:0|V|P|1|7|a\|b\\|5|": CEF_START,
         "CEF:0|V|P|1|7|cut off|5": {},
     },
     "panos": {
-        't,1,TRAFFIC,dropped,"a, ""b""",2,surplus': {"time": "t", "serial": "1", "type": "TRAFFIC", "rule": 'a, "b"', "serial_2": "2"},
+        't,1,TRAFFIC,dropped,"a, ""b""",2,surplus': {
+            "time": "t", "serial": "1", "type": "TRAFFIC", "rule": 'a, "b"', "serial_2": "2"
+        },
         'extra,,1,TRAFFIC,,"open, to the end': {"serial": "1", "type": "TRAFFIC", "rule": "open, to the end"},
         ', 5" ,TRAFFIC': {"serial": ' 5" ', "type": "TRAFFIC"},
         "t,1,traffic": {},
@@ -79,7 +91,9 @@ FIELD_CASES = {
 @pytest.mark.parametrize("listener", FIELD_CASES)
 def test_fields(spark, listener):
     cases = FIELD_CASES[listener]
-    assert by_line(parse_lines(lines_frame(spark, listener, cases), [listener], LAYOUTS), "fields") == list(cases.values())
+    assert by_line(
+        parse_lines(lines_frame(spark, listener, cases), [listener], LAYOUTS), "fields"
+    ) == list(cases.values())
 
 
 @pytest.mark.parametrize(
@@ -109,11 +123,15 @@ def test_event_time_takes_the_first_valid_clock(spark):
         "<1>date=2023-02-29 time=10:00:00 timestamp=5": (START, None),
         "junk": (START, ["no_header", "no_fields"]),
     }
-    assert by_line(tag_failures(parse_lines(lines_frame(spark, "fgt", cases), ["fgt"])), "event_time", "tags") == list(cases.values())
+    assert by_line(
+        tag_failures(parse_lines(lines_frame(spark, "fgt", cases), ["fgt"])), "event_time", "tags"
+    ) == list(cases.values())
 
 
 def test_settings_can_overrule_header_and_zone(spark):
-    lines = lines_frame(spark, "fgt", ["<1>1 2020-01-01T00:00:00Z relay - - - - date=2024-01-05 time=10:00:00 tz=+0900"])
+    lines = lines_frame(
+        spark, "fgt", ["<1>1 2020-01-01T00:00:00Z relay - - - - date=2024-01-05 time=10:00:00 tz=+0900"]
+    )
     settings = IngestSettings(device_clock=True, force_offset=True, default_offset="+0100")
     assert by_line(parse_lines(lines, ["fgt"], settings=settings), "event_time") == [utc(2024, 1, 5, 9)]
 
@@ -134,7 +152,12 @@ def test_any_text_survives_as_a_literal(spark):
 
 def test_epoch_and_written_times(spark):
     instant = utc(2022, 8, 23, 21, 19, 48)
-    epochs = {"1661289588": instant, "1661289588106771292": instant + timedelta(milliseconds=106), "166128958810": None, "-1": None}
+    epochs = {
+        "1661289588": instant,
+        "1661289588106771292": instant + timedelta(milliseconds=106),
+        "166128958810": None,
+        "-1": None,
+    }
     check(spark, times.epoch_time("text"), epochs)
     written = {
         "23-Aug-2022, 21:19:48": instant,
@@ -146,7 +169,11 @@ def test_epoch_and_written_times(spark):
 
 
 def test_calendar_fields_agree_with_strftime(spark):
-    instants = [datetime.combine(date(year, 12, 28) + timedelta(days=n), datetime.min.time()) for year in range(2016, 2025) for n in range(12)]
+    instants = [
+        datetime.combine(date(year, 12, 28) + timedelta(days=n), datetime.min.time())
+        for year in range(2016, 2025)
+        for n in range(12)
+    ]
     fields = times.calendar_fields(times.local_seconds("CAST(concat(text, 'Z') AS TIMESTAMP)", "'-0330'"))
     expected = {i.isoformat(): (i - timedelta(hours=3.5)).strftime("%H %A %W") for i in instants}
     check(spark, f"concat_ws(' ', {', '.join(fields.values())})", expected)
@@ -179,17 +206,35 @@ def test_domain_parts(spark):
 
 
 def test_the_first_agent_rule_of_a_kind_wins(spark):
-    rules = [AgentRule("browser", r"Edge/(\d*)", "Edge"), AgentRule("browser", "Curl|Wget", "Tool"), AgentRule("os", "e", "E")]
+    rules = [
+        AgentRule("browser", r"Edge/(\d*)", "Edge"),
+        AgentRule("browser", "Curl|Wget", "Tool"),
+        AgentRule("os", "e", "E"),
+    ]
     both = f"array({agent_label('text', rules, 'browser')}, {agent_version('text', rules, 'browser')})"
-    check(spark, both, {"Curl Edge/7 Edge/8": ["Edge", "7"], "Edge/": ["Edge", None], "Wget": ["Tool", None], "edge": [None, None]})
+    check(
+        spark,
+        both,
+        {"Curl Edge/7 Edge/8": ["Edge", "7"], "Edge/": ["Edge", None], "Wget": ["Tool", None], "edge": [None, None]},
+    )
 
 
 def test_nested_details(spark):
-    check(spark, details.http_details("text"), {" User-Agent = a=b |cut|User_Agent=c|Referer=": {"User_Agent": "c"}, None: {}})
-    smtp = {"to=<a@b.test>, stat=Sent (ok, id=1), n=1, n=2, n=, from=<>, =x, a=1,b=2": {"to": "a@b.test", "stat": "Sent (ok, id=1)", "n": "2", "a": "1,b=2"}}
+    check(
+        spark,
+        details.http_details("text"),
+        {" User-Agent = a=b |cut|User_Agent=c|Referer=": {"User_Agent": "c"}, None: {}},
+    )
+    smtp = {
+        "to=<a@b.test>, stat=Sent (ok, id=1), n=1, n=2, n=, from=<>, =x, a=1,b=2": {
+            "to": "a@b.test", "stat": "Sent (ok, id=1)", "n": "2", "a": "1,b=2"
+        }
+    }
     check(spark, details.smtp_details("text"), smtp)
     audits = {
-        'Rating was raised to "Bad" for event 7': {"pattern_no": "2", "action": "Rating was raised", "classification": "Bad", "event_id": "7"},
+        'Rating was raised to "Bad" for event 7': {
+            "pattern_no": "2", "action": "Rating was raised", "classification": "Bad", "event_id": "7"
+        },
         "Note: Collector [a] [b] was enrolled and added to the system": {"pattern_no": "4", "action": "enrolled"},
         "event 7 was lower case": None,
     }
@@ -197,14 +242,18 @@ def test_nested_details(spark):
 
 
 def test_custom_slots_take_their_labels(spark):
-    alert = "CEF:0|V|P|1|7|n|5|cs1=a cs1Label=initiator CMD cs2=b cs3Label=unused fs1=c fs1Label=initiator_cmd cs4=d cs4Label=signatureState"
+    alert = (
+        "CEF:0|V|P|1|7|n|5|cs1=a cs1Label=initiator CMD cs2=b cs3Label=unused"
+        " fs1=c fs1Label=initiator_cmd cs4=d cs4Label=signatureState"
+    )
     parsed = parse_lines(lines_frame(spark, "xdr", [alert]), ["xdr"])
     assert by_line(parsed, details.labelled_values()) == [{"InitiatorCmd": "c", "cs2Label": "b", "SignatureState": "d"}]
 
 
 def test_only_scalar_members_of_a_metadata_object_become_labels(spark):
     cases = {
-        '{"source_type": "file", "metadata": {"tenant": "a", "tenant": "b", "n": 3, "ok": false, "s": "{}", "o": {}, "l": [], "z": null}}': {
+        '{"source_type": "file", "metadata": {"tenant": "a", "tenant": "b", "n": 3, "ok": false,'
+        ' "s": "{}", "o": {}, "l": [], "z": null}}': {
             "tenant": "b", "source_type": "file", "n": "3", "ok": "false", "s": "{}"
         },
         '{"metadata": {"tenant": "a", "tenant": ""}}': {"tenant": "default"},

@@ -15,7 +15,10 @@ def statistics(rollup, measure):
 
 @pytest.mark.parametrize("split", [False, True])
 def test_statistics_survive_nulls_and_overflow_whether_merged_or_not(spark, split):
-    logs = [session(duration=seconds, sentbyte=n) for n, seconds in enumerate([LONGEST_SECONDS] * 3 + [LONGEST_SECONDS + 1, None])]
+    logs = [
+        session(duration=seconds, sentbyte=n)
+        for n, seconds in enumerate([LONGEST_SECONDS] * 3 + [LONGEST_SECONDS + 1, None])
+    ]
     if split:
         first, second = (roll_up_by_direction(sessions_frame(spark, half)) for half in (logs[:2], logs[2:]))
         rollup = merge_stats(first.union(second), BY_DIRECTION)

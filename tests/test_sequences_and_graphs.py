@@ -21,19 +21,35 @@ def rng(request):
 def test_previous_positions_cross_block_borders(spark, rng):
     points = {(rng.choice(["hot", "hot", "cold", None]), rng.randint(-200, 200)) for _ in range(300)}
     found = with_previous(frame(spark, "key STRING, n BIGINT", points), ["key"], "n", block_size=7)
-    assert set(rows(found)) == {(key, n, max((m for k, m in points if k == key and m < n), default=None)) for key, n in points}
+    assert set(rows(found)) == {
+        (key, n, max((m for k, m in points if k == key and m < n), default=None)) for key, n in points
+    }
 
 
 def test_running_totals(spark, rng):
     changes = [(rng.choice("ab"), rng.randint(-50, 50), rng.choice([None, -3, 1, 8])) for _ in range(120)]
     probes = [(rng.choice("abc"), rng.randint(-60, 60)) for _ in range(60)]
-    found = totals_at(frame(spark, "key STRING, n BIGINT, amount BIGINT", changes), frame(spark, "key STRING, n BIGINT", probes), ["key"], "n", 9)
-    assert rows(found) == sorted((key, n, sum(a or 0 for k, m, a in changes if k == key and m <= n)) for key, n in set(probes))
+    found = totals_at(
+        frame(spark, "key STRING, n BIGINT, amount BIGINT", changes),
+        frame(spark, "key STRING, n BIGINT", probes),
+        ["key"],
+        "n",
+        9,
+    )
+    assert rows(found) == sorted(
+        (key, n, sum(a or 0 for k, m, a in changes if k == key and m <= n)) for key, n in set(probes)
+    )
 
 
 def test_nearest_join(spark, rng):
     left, right = ([(rng.choice("ab"), rng.randint(-150, 150), n) for n in range(size)] for size in (200, 70))
-    found = nearest_join(frame(spark, "key STRING, t BIGINT, a INT", left), frame(spark, "key STRING, t BIGINT, b INT", right), ["key"], "t", 4)
+    found = nearest_join(
+        frame(spark, "key STRING, t BIGINT, a INT", left),
+        frame(spark, "key STRING, t BIGINT, b INT", right),
+        ["key"],
+        "t",
+        4,
+    )
     expected = []
     for key, t, a in left:
         if near := [(abs(u - t), b, u - t) for k, u, b in right if k == key and abs(u - t) <= 4]:
@@ -76,7 +92,9 @@ def test_earliest_arrival(spark, rng):
     for a, b, time in sorted(hops, key=lambda hop: hop[2]):
         if reached.get(a, time) < time < reached.get(b, time + 1):
             reached[b] = time
-    found = graph.earliest_arrival(frame(spark, "source INT, target INT, time INT", hops), frame(spark, "node INT, reached INT", seeds.items()))
+    found = graph.earliest_arrival(
+        frame(spark, "source INT, target INT, time INT", hops), frame(spark, "node INT, reached INT", seeds.items())
+    )
     assert rows(found) == sorted(reached.items())
 
 
@@ -85,7 +103,14 @@ def test_alert_context_counts_sessions_on_the_very_edges_of_the_window(spark, rn
         return at(minutes=5 * rng.randrange(40), microseconds=rng.choice([-1, 0, 0, 1]))
 
     logs = [
-        session(rng.choice(["hot", "hot", "cold"]), rng.choice([None, *"uvwxyz"]), moment(), action=rng.choice(["deny", None]), sentbyte=n, rcvdbyte=rng.choice([0, None]))
+        session(
+            rng.choice(["hot", "hot", "cold"]),
+            rng.choice([None, *"uvwxyz"]),
+            moment(),
+            action=rng.choice(["deny", None]),
+            sentbyte=n,
+            rcvdbyte=rng.choice([0, None]),
+        )
         for n in range(150)
     ]
     alerts = [(n, rng.choice(["hot", "cold", "silent"]), moment()) for n in range(80)]
@@ -95,7 +120,9 @@ def test_alert_context_counts_sessions_on_the_very_edges_of_the_window(spark, rn
         before, denied = sum(log["ts"] < time for log in near), sum(log["action"] == "deny" for log in near)
         sent = sum(log["sentbyte"] for log in near if log["rcvdbyte"] is not None)
         expected.append((n, before, len(near) - before, denied, len({log["dstip"] for log in near} - {None}), sent))
-    found = alert_context(frame(spark, "n INT, host_ip STRING, alert_time TIMESTAMP", alerts), sessions_frame(spark, logs))
+    found = alert_context(
+        frame(spark, "n INT, host_ip STRING, alert_time TIMESTAMP", alerts), sessions_frame(spark, logs)
+    )
     assert rows(found, "n", "sessions_before", "sessions_after", "denied_sessions", "unique_dests", "bytes") == expected
 
 
@@ -109,5 +136,9 @@ def test_a_perfect_beacon_has_no_jitter_even_with_repeated_logs(spark):
 
 def test_sequence_numbers_use_all_64_bits(spark):
     numbers = [-(2**63), 5, 5, 6, 1_000_006, 2_000_007, 2**63 - 3, 2**63 - 1, "junk"]
-    lines = frame(spark, "fields MAP<STRING, STRING>", [([("serial", "a"), ("type", "T"), ("seqno", str(n))],) for n in numbers])
-    assert rows(log_loss(lines), "lines", "repeats", "gaps", "lost", "largest_gap", "jumps") == [(8, 1, 2, 1_000_000, 999_999, 3)]
+    lines = frame(
+        spark, "fields MAP<STRING, STRING>", [([("serial", "a"), ("type", "T"), ("seqno", str(n))],) for n in numbers]
+    )
+    assert rows(
+        log_loss(lines), "lines", "repeats", "gaps", "lost", "largest_gap", "jumps"
+    ) == [(8, 1, 2, 1_000_000, 999_999, 3)]

@@ -1,13 +1,39 @@
 """Every plan that has SQL beside it returns what that SQL does."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from moatlog.plans.registry import plans, stated_results
-from tests.support import assert_same_table, run_sql
+from tests.damaged_data import write_damaged_copy
+from tests.support import assert_same_table, physical_plan, run_sql
 
 STATED = stated_results()
 
+# Between them, these read every payload format and every kind of address lookup.
+SENSITIVE_TO_DAMAGE = (
+    *("decode_syslog_envelope", "extract_fgt_fields", "extract_panos_fields", "extract_smtp_detail"),
+    *("resolve_cef_labels", "extract_edr_audit", "tag_collector_logs", "parse_failure_report", "ingest_edr"),
+    *("registered_domains", "split_urls", "network_direction", "community_id", "lookup_geo_effective"),
+    *("asset_role_matrix", "host_profiles", "slow_scan_summary", "beaconing_pairs"),
+)
+
+
+@pytest.fixture(scope="module")
+def damaged_dir(spark, data_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("damaged")
+    write_damaged_copy(Path(data_dir), folder)
+    return str(folder)
+
 
 @pytest.mark.parametrize("name", STATED)
 def test_plan_matches_its_sql(spark, data_dir, name):
-    assert_same_table(plans()[name](spark, data_dir).toArrow(), run_sql(data_dir, STATED[name]))
+    result = plans()[name](spark, data_dir)
+    assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin", physical_plan(result))
+    assert_same_table(result.toArrow(), run_sql(data_dir, STATED[name]))
+
+
+@pytest.mark.parametrize("name", SENSITIVE_TO_DAMAGE)
+def test_plan_matches_its_sql_on_damaged_logs(spark, damaged_dir, name):
+    assert_same_table(plans()[name](spark, damaged_dir).toArrow(), run_sql(damaged_dir, STATED[name]))

@@ -47,14 +47,20 @@ def test_both_sinks_get_every_line_once(spark, data_dir, tmp_path, crash):
     # Made-up lines: one resent, one junk.
     line = "<14>Feb  1 00:00:00 pa t,1,TRAFFIC,end,,t,10.0.0.1,8.8.8.8"
     deliveries = [line_records("panos", [line]), line_records("panos", [line, "junk"], 1)]
-    both = deliver(spark, streams.ingest_panos_two_sinks, tmp_path, deliveries, crash, "panos_syslog", lookup_dir=data_dir)
+    both = deliver(
+        spark, streams.ingest_panos_two_sinks, tmp_path, deliveries, crash, "panos_syslog", lookup_dir=data_dir
+    )
     per_sink = [(0, "outbound"), (1, "outbound"), (2, None)]
-    assert rows(both, "sink", "line_id", "direction") == [(sink, *row) for sink in ("bulk", "store") for row in per_sink]
+    assert rows(both, "sink", "line_id", "direction") == [
+        (sink, *row) for sink in ("bulk", "store") for row in per_sink
+    ]
 
 
 def address_rollup(spark, data_dir, output_dir):
     table = RollupTable(spark, f"{output_dir}/rollup", BY_ADDRESSES)
-    stream_rollup(stream_sessions(spark, f"{data_dir}/fw_traffic.parquet"), table, f"{output_dir}/checkpoint").awaitTermination()
+    stream_rollup(
+        stream_sessions(spark, f"{data_dir}/fw_traffic.parquet"), table, f"{output_dir}/checkpoint"
+    ).awaitTermination()
     return table.read()
 
 
@@ -93,7 +99,9 @@ def test_a_scan_raises_one_alert_however_late_its_logs(spark, tmp_path, crash):
 
 def test_heavy_talker_counts_stay_within_their_bound_in_fixed_space(spark, tmp_path):
     rng, counters = random.Random(3), 20
-    sources = ["early"] * 300 + [f"host-{rng.randrange(900)}" if n % 8 else "steady" for n in range(2400)] + [None] * 300
+    sources = ["early"] * 300 + [
+        f"host-{rng.randrange(900)}" if n % 8 else "steady" for n in range(2400)
+    ] + [None] * 300
     talkers = HeavyTalkers(spark, str(tmp_path), counters)
     for number in (0, 1, 1, 2, 3, 4, 5):
         talkers.add(sessions_frame(spark, map(session, sources[500 * number :][:500])), Load("stream", number))
@@ -136,10 +144,14 @@ def test_adaptive_scores_flag_a_change_and_then_get_used_to_it(spark, tmp_path):
 @pytest.mark.parametrize("crash", [(2, False), (2, True)])
 def test_adaptive_scores_do_not_depend_on_batches_or_restarts(spark, tmp_path, crash):
     rng = random.Random(4)
-    logs = [log for n in (1, 2) for log in hours_of_traffic(f"10.0.0.{n}", {hour: rng.randrange(9) for hour in range(30)})]
+    logs = [
+        log for n in (1, 2) for log in hours_of_traffic(f"10.0.0.{n}", {hour: rng.randrange(9) for hour in range(30)})
+    ]
     logs.sort(key=lambda log: log["received_at"])
     at_once = deliver(spark, streams.stream_adaptive_anomalies, tmp_path / "a", [logs])
-    in_steps = deliver(spark, streams.stream_adaptive_anomalies, tmp_path / "b", [logs[:100], logs[100:101], logs[101:]], crash)
+    in_steps = deliver(
+        spark, streams.stream_adaptive_anomalies, tmp_path / "b", [logs[:100], logs[100:101], logs[101:]], crash
+    )
     assert_same_table(in_steps.toArrow(), at_once.toArrow())
 
 
