@@ -54,7 +54,7 @@ def _maintain(options: argparse.Namespace) -> None:
     store = LogStore(build_session(), site.store)
     expire_logs(store, site.retention, options.as_of)
     compact(store, [part for part in store.parts() if part["event_date"] < options.as_of.isoformat()], store.ORDER)
-    for folder in store.unreferenced():
+    for folder in store.leftovers():
         print(folder)
 
 

@@ -45,7 +45,7 @@ def incidents(sessions: DataFrame) -> DataFrame:
     labelled = hosts.join(graph.connected_components(materialize(links)), "node", "left")
     labelled = materialize(derive(labelled, component="coalesce(component, node)"))
     summary = {"incident": "min(node)", "incident_size": "count(*)", "incident_start": "min(first_sweep)"}
-    described = labelled.join(aggregate(labelled, ["component"], **summary), "component")
+    described = labelled.join(materialize(aggregate(labelled, ["component"], **summary)), "component")
     return described.withColumnRenamed("node", "host_ip").select("host_ip", "sweeps", *summary)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import compress
 
@@ -14,7 +14,7 @@ from moatlog.functions.sql import only_if, quote
 from moatlog.operators.frames import aggregate, derive, materialize, spare_tasks, spread
 from moatlog.operators.lookups import Lookups
 from moatlog.operators.normalize import normalize, stamp
-from moatlog.operators.parsing import FAILURES, LISTENERS, parse_lines, tag_failures
+from moatlog.operators.parsing import FAILURES, LISTENERS, add_event_date, parse_lines, tag_failures
 from moatlog.products import select_products
 from moatlog.products.mapping import Product
 from moatlog.schema import nest
@@ -25,6 +25,8 @@ from moatlog.sources.managed import Load, Part
 from moatlog.sources.storage import Storage
 
 _PARALLEL_FEEDS = 4
+# Enough that two dates rarely share one.
+_DATE_PARTITIONS = 1024
 
 
 class Ingest:
@@ -72,7 +74,9 @@ class Ingest:
         return [product for product in self.products if feed.listener in (None, product.listener)]
 
     def events(self, lines: DataFrame, products: Sequence[Product] | None = None) -> DataFrame:
-        return normalize(spread(lines), products or self.products, self.lookups, self.settings)
+        products = products or self.products
+        arranged = _arrange(lines, {product.listener for product in products}, self.settings)
+        return normalize(arranged, products, self.lookups, self.settings)
 
     def run(self) -> LogStore:
         """Load what is new, all feeds side by side, and commit it at once.
@@ -109,6 +113,18 @@ class Ingest:
         return groups
 
 
+def _arrange(lines: DataFrame, listeners: Collection[str], settings: IngestSettings) -> DataFrame:
+    """Share a small load among the cores, and bring the lines of a large one together by event date.
+
+    Late lines would otherwise make every task leave a tiny file in many dates. Lines are shuffled
+    raw, at a fraction of their size as events, and adaptive execution splits the busy dates.
+    """
+    if spare_tasks(lines):
+        return spread(lines)
+    dated = add_event_date(lines, listeners, settings)
+    return dated.hint("rebalance", _DATE_PARTITIONS, "event_date").drop("event_date")
+
+
 def _file_load(path: str, product: Product) -> Load:
     return Load(hashlib.blake2b(f"{product.name} {path}".encode(), digest_size=12).hexdigest())
 
@@ -118,7 +134,7 @@ def archive_lines(lines: DataFrame, store: LogStore, lookups: Lookups, load: Loa
 
     This is the cheap path for logs that are kept for audits and only ever searched.
     """
-    parsed = parse_lines(spread(lines), LISTENERS, lookups.layouts)
+    parsed = parse_lines(_arrange(lines, LISTENERS, DEFAULT_SETTINGS), LISTENERS, lookups.layouts)
     store.append(nest(stamp(tag_failures(parsed))), [load], spare_tasks(lines))
 
 

@@ -44,7 +44,7 @@ class RetentionPolicy:
 def expire_logs(store: LogStore, policy: RetentionPolicy, as_of: date) -> list[Part]:
     """Take the days that lie wholly beyond their dataset's limit out of the store, and return them.
 
-    No log is read or rewritten. Files from earlier runs are left for ``store.unreferenced()`` to list.
+    No log is read or rewritten. Files from earlier runs are left for ``store.leftovers()`` to list.
     """
     expired = [
         part

@@ -63,13 +63,11 @@ def add_flow(events: DataFrame, is_flow: str = "TRUE", settings: IngestSettings
     )
 
 
-def add_locations(events: DataFrame, locations: RangeIndex, owners: Iterable[str]) -> DataFrame:
+def add_locations(events: DataFrame, locations: RangeIndex, owners: Sequence[str]) -> DataFrame:
     """Add the place and network owner of each keyed address."""
-    located = {}
-    for owner in owners:
-        events = locations.lookup(events, f"{owner}_key", f"_{owner}_location")
-        located |= {f"{owner}_{name}": f"_{owner}_location.{column}" for name, column in _LOCATION_FIELDS.items()}
-    return derive(events, **located)
+    located = locations.lookup(events, **{f"_{owner}": f"{owner}_key" for owner in owners})
+    parts = {f"{owner}_{name}": f"_{owner}.{column}" for owner in owners for name, column in _LOCATION_FIELDS.items()}
+    return derive(located, **parts)
 
 
 def add_url_parts(events: DataFrame) -> DataFrame:

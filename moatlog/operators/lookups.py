@@ -95,10 +95,7 @@ def lookup_protocol_category(df: DataFrame, code_labels: DataFrame, transport: s
 def locate(df: DataFrame, locations: RangeIndex, **addresses: str) -> DataFrame:
     """Add, under each given name, the location struct of the given address column."""
     keys = {f"_{into}_key": address_key(address) for into, address in addresses.items()}
-    df = derive(df, **keys)
-    for into, key in zip(addresses, keys):
-        df = locations.lookup(df, key, into)
-    return df.drop(*keys)
+    return locations.lookup(derive(df, **keys), **dict(zip(addresses, keys))).drop(*keys)
 
 
 def locate_effective(df: DataFrame, locations: RangeIndex, address: str, nat_address: str, into: str) -> DataFrame:
@@ -114,4 +111,4 @@ def locate_effective(df: DataFrame, locations: RangeIndex, address: str, nat_add
         _key=case([(nat_is_public, "_nat_key"), (own_is_public, "_own_key")]),
         **{f"{into}_ip": case([(nat_is_public, nat_address), (own_is_public, address)])},
     )
-    return locations.lookup(chosen, "_key", into).drop("_key", "_nat_key", "_own_key")
+    return locations.lookup(chosen, **{into: "_key"}).drop("_key", "_nat_key", "_own_key")

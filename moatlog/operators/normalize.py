@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from moatlog.functions import syslog
 from moatlog.functions.network import rule_label, transport_port
-from moatlog.functions.sql import any_of, case, first_present, one_of, only_if, quote, switch
+from moatlog.functions.sql import any_of, case, first_present, let, one_of, only_if, quote, switch
 from moatlog.functions.text import field, list_of
 from moatlog.operators import enrich
 from moatlog.operators.frames import derive, fill
@@ -98,7 +98,8 @@ def stamp(events: DataFrame, settings: IngestSettings = DEFAULT_SETTINGS) -> Dat
         observer_ip="peer",
         event_time_source="time_source",
         event_created="received_at",
-        event_ingested="current_timestamp()",
+        # Kept out of the generated code, which every batch would otherwise have to compile anew.
+        event_ingested=let("now", "current_timestamp()", "now"),
         **({"event_original": "value"} if settings.keep_original else {}),
     )
 

@@ -15,8 +15,8 @@ from moatlog.functions import payloads, syslog
 from moatlog.functions.payloads import Layouts
 from moatlog.functions.sql import any_of, case, first_present, one_of, only_if, quote, switch
 from moatlog.functions.text import field, list_of
-from moatlog.functions.times import clock_time, epoch_seconds
-from moatlog.operators.frames import derive, derive_once
+from moatlog.functions.times import clock_time, epoch_seconds, utc_date
+from moatlog.operators.frames import derive, derive_once, select
 from moatlog.settings import DEFAULT_SETTINGS, IngestSettings
 
 _PAIRS_BY_LISTENER = {
@@ -106,6 +106,16 @@ def parse_lines(
     return assign_dataset(add_event_time(parsed, settings))
 
 
+def add_event_date(lines: DataFrame, listeners: Collection[str], settings: IngestSettings) -> DataFrame:
+    """Add just ``event_date`` to raw lines. Only payloads whose header gives no time are parsed."""
+    decoded = decode_envelope(lines)
+    if not settings.device_clock:
+        decoded = derive(decoded, message=only_if("header_time IS NULL", "message"))
+    # The CSV firewall's layouts have no date and time fields.
+    timed = add_event_time(extract_fields(decoded, set(listeners) - {"panos"}), settings)
+    return select(timed, *lines.columns, event_date=utc_date("event_time"))
+
+
 def read_fields(parsed: DataFrame, /, **columns: str) -> DataFrame:
     """Like ``derive``, for expressions that read many keys of ``fields``.
 

@@ -6,19 +6,20 @@ A bare ``BETWEEN`` join would compare every log with every block.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moatlog.functions.addresses import address_key, block_bounds, cidr_address, cidr_length
-from moatlog.functions.sql import case
+from moatlog.functions.sql import case, first_present, identifier
 from moatlog.operators.frames import aggregate, collect_bounded, derive, derive_once, select
 
 ADDRESS_BITS = {4: 32, 6: 128}
 BROADCAST_ROWS = 1_000_000
 # A bucket holds at most 2 ** _BUCKET_BITS blocks, and a tier at most so many bucket rows per block.
-_BUCKET_BITS = 12
+_BUCKET_BITS = 4
 _ROWS_PER_BLOCK = 8
 _FREE_ROWS = 100_000
 
@@ -50,27 +51,29 @@ def _length_counts(blocks: DataFrame) -> dict[int, dict[int, int]]:
     """How many blocks there are of each family and prefix length."""
     counted = aggregate(_with_length(blocks.select("cidr")), ["_family", "_length"], blocks="count(*)")
     counts: dict[int, dict[int, int]] = {family: {} for family in ADDRESS_BITS}
-    for family, length, count in collect_bounded(counted, sum(ADDRESS_BITS.values()) + 2, "prefix lengths"):
-        counts[family][length] = count
+    for family, length, number in collect_bounded(counted, sum(ADDRESS_BITS.values()) + 2, "prefix lengths"):
+        counts[family][length] = number
     return counts
 
 
 def plan_tiers(family: int, counts: Mapping[int, int]) -> list[Tier]:
     """Choose the finest buckets that the widest blocks can be copied into at a bounded cost.
 
-    Blocks too narrow for those buckets form a further tier. Usual tables need only one.
+    Blocks too narrow for those buckets form a further tier. Usual tables need two or three.
     """
     budget = max(_FREE_ROWS, _ROWS_PER_BLOCK * sum(counts.values()))
     tiers: list[Tier] = []
     while counts:
-        candidates = []
-        for digits in range(-(-max(counts) // 4) + 1):
+        for digits in count():
             longest = 4 * digits + _BUCKET_BITS
-            rows = sum(count << max(0, 4 * digits - length) for length, count in counts.items() if length <= longest)
-            if rows <= budget:
-                candidates.append(Tier(family, len(tiers), longest, digits, rows))
-        tiers.append(candidates[-1])
-        counts = {length: count for length, count in counts.items() if length > tiers[-1].longest}
+            rows = sum(blocks << max(0, 4 * digits - length) for length, blocks in counts.items() if length <= longest)
+            if rows > budget:
+                break
+            tier = Tier(family, len(tiers), longest, digits, rows)
+            if longest >= max(counts):
+                break
+        tiers.append(tier)
+        counts = {length: blocks for length, blocks in counts.items() if length > tier.longest}
     return tiers
 
 
@@ -86,17 +89,12 @@ class RangeIndex:
         self._tiers = [tier for family, counts in _length_counts(blocks).items() for tier in plan_tiers(family, counts)]
         self._tiers = self._tiers or [Tier(4, 0, 0, 0, 0)]
         tests = [f"_family = {tier.family} AND _length <= {tier.longest}" for tier in self._tiers]
-        placed = derive(
-            _with_bounds(blocks),
-            _level=case(zip(tests, (str(tier.level) for tier in self._tiers))),
-            _digits=case(zip(tests, (str(tier.digits) for tier in self._tiers))),
-        )
+        placed = derive(_with_bounds(blocks), _digits=case(zip(tests, (str(tier.digits) for tier in self._tiers))))
         # A block spans few buckets, so they differ only in their last eight characters.
         number = "CAST(conv(right(left({}, 1 + _digits), 8), 16, 10) AS BIGINT)"
         numbers = f"sequence({number.format('_first')}, {number.format('_last')})"
         buckets = select(
             placed.selectExpr("*", f"explode({numbers}) AS _number"),
-            "_level",
             "_first",
             "_last",
             _bucket="concat(left(_first, _digits - 7), lpad(hex(_number), least(1 + _digits, 8), '0'))",
@@ -104,19 +102,21 @@ class RangeIndex:
         )
         self._buckets = F.broadcast(buckets) if sum(tier.rows for tier in self._tiers) <= BROADCAST_ROWS else buckets
 
-    def lookup(self, df: DataFrame, key: str, into: str) -> DataFrame:
-        """Add ``into``: a struct of the block that holds the address key in column ``key``, or null."""
-        for level in sorted({tier.level for tier in self._tiers}):
-            bucket = case(
-                (f"startswith({key}, '{tier.family}')", f"substr({key}, 1, {1 + tier.digits})")
-                for tier in self._tiers
-                if tier.level == level
-            )
-            holds = f"{bucket} = _bucket AND {key} >= _first AND {key} <= _last"
-            joined = df.join(self._buckets.where(f"_level = {level}"), F.expr(holds), "left")
-            df = derive(joined, **{into: f"coalesce({into}, _block)" if level else "_block"})
-            df = df.drop(*self._buckets.columns)
-        return df
+    def lookup(self, df: DataFrame, /, **keys: str) -> DataFrame:
+        """Add, under each given name, a struct of the block that holds the given address key column, or null."""
+        joined, found = df, {}
+        for into, key in keys.items():
+            probes = {level: f"_{into}_{level}" for level in sorted({tier.level for tier in self._tiers})}
+            for level, probe in probes.items():
+                bucket = case(
+                    (f"startswith({key}, '{tier.family}')", f"substr({key}, 1, {1 + tier.digits})")
+                    for tier in self._tiers
+                    if tier.level == level
+                )
+                holds = f"{bucket} = {probe}._bucket AND {key} >= {probe}._first AND {key} <= {probe}._last"
+                joined = joined.join(self._buckets.alias(probe), F.expr(holds), "left")
+            found[into] = first_present(*(f"{probe}._block" for probe in probes.values()))
+        return select(joined, *map(identifier, df.columns), **found)
 
 
 def most_specific_block(addresses: DataFrame, blocks: DataFrame, precedence: str, columns: Sequence[str]) -> DataFrame:

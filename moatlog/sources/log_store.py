@@ -35,8 +35,8 @@ class LogStore(ManagedTable):
     def stage_events(self, events: DataFrame, writers: int | None = None) -> list[Part]:
         """Write events, grouped by stream labels within each file.
 
-        Lines land in order of arrival, so each task of a large load holds few dates and writes them
-        without a shuffle. A small load names its number of ``writers`` and gets one file per folder.
+        Each task writes what it holds, so a large load should come arranged by date. A small load
+        names its number of ``writers`` instead, and gets one file per folder.
         """
         name = "data_stream.dataset"
         irregular = f"concat(regexp_extract(listener, {quote(f'^{_FOLDER_SAFE}')}, 0), {quote(_IRREGULAR)})"

@@ -207,7 +207,7 @@ def test_range_lookup_with_blocks_of_any_width(spark, monkeypatch, broadcast_row
 def test_one_very_wide_block_does_not_coarsen_the_buckets_of_the_others():
     wide, narrow = ranges.plan_tiers(6, {3: 1, 48: 5000})
     assert wide.rows <= 100_000
-    assert (narrow.digits, narrow.rows) == (12, 5000)
+    assert (narrow.digits, narrow.rows) == (11, 5000)
 
 
 def test_the_longest_then_newest_of_nested_blocks_wins(spark):

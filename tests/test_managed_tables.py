@@ -65,9 +65,9 @@ def test_only_files_of_the_same_run_are_ever_removed(spark, open_table, tmp_path
     for n in (2, 3):
         table.replace_partitions(frame(spark, SCHEMA, [(n, "a")]))
     table.purge(grace_seconds=60)
-    assert len(table.unreferenced()) == 2
+    assert len(table.leftovers()) == 2
     table.purge()
-    assert table.unreferenced() == [f"{tmp_path}/{from_earlier_run.path}"]
+    assert table.leftovers() == [f"{tmp_path}/{from_earlier_run.path}"]
     assert rows(table.read()) == [(1, "b"), (3, "a")]
 
 
@@ -106,7 +106,7 @@ def test_compaction_keeps_rows_and_open_dates(fragmented, pieces):
     for path in files_of(fragmented, "2024-02-01"):
         order = [(row["devname"], row["ts"]) for row in pq.ParquetFile(path).read().to_pylist()]
         assert order == sorted(order)
-    assert fragmented.unreferenced() == []
+    assert fragmented.leftovers() == []
 
 
 def test_interrupted_compaction_loses_nothing_and_can_be_repeated(spark, fragmented):
