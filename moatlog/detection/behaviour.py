@@ -115,7 +115,7 @@ def peer_baseline(sessions: DataFrame, assets: DataFrame) -> DataFrame:
     return select(
         hosts.join(materialize(norms), peers),
         *keys,
-        *("asset_role", "unique_dests", "peer_count", "peer_median", "peer_mad"),
+        "asset_role", "unique_dests", "peer_count", "peer_median", "peer_mad",
         score="(unique_dests - peer_median) / greatest(peer_mad, 1)",
     )
 

@@ -21,8 +21,8 @@ def domain_parts(name: str, rules: Iterable[str]) -> str:
     }
     counted = struct({"name": "plain", "labels": "1 + octet_length(plain) - octet_length(replace(plain, '.'))"})
     host = let("plain", substitute(f"lower({name})", r"\.\z", ""), counted)
-    well_formed = f"{name} <> '' AND NOT contains(concat('.', {name}), '..') AND NOT {is_address(name)}"
-    return only_if(well_formed, let("host", host, let("depth", _suffix_depth(rules), struct(parts))))
+    is_domain = f"NOT contains(concat('.', host.name, '.'), '..') AND NOT {is_address('host.name')}"
+    return let("host", host, only_if(is_domain, let("depth", _suffix_depth(rules), struct(parts))))
 
 
 def _suffix_depth(rules: Iterable[str]) -> str:

@@ -8,8 +8,8 @@ from moatlog.functions.times import MONTHS, rfc3339_time, utc_date
 # Keywords of the RFC 5424 severity and facility codes, in code order.
 SEVERITIES = ("emerg", "alert", "crit", "err", "warning", "notice", "info", "debug")
 FACILITIES = (
-    *("kern", "user", "mail", "daemon", "auth", "syslog", "lpr", "news"),
-    *("uucp", "cron", "authpriv", "ftp", "ntp", "audit", "alert", "clockd"),
+    "kern", "user", "mail", "daemon", "auth", "syslog", "lpr", "news",
+    "uucp", "cron", "authpriv", "ftp", "ntp", "audit", "alert", "clockd",
     *(f"local{number}" for number in range(8)),
 )
 

@@ -41,7 +41,7 @@ def compact(
     for values, old in partitions.items():
         files, size = table.usage(old)
         wanted = math.ceil(size / target_bytes)
-        if files <= wanted:
+        if files <= wanted and not any(part[name] for part in old for name in merged_folders):
             continue
         if wanted == 1:
             small[values] = old

@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from moatlog.functions.sql import only_if
+from moatlog.functions.times import DAY
 from moatlog.operators.filters import filter_time
 from moatlog.operators.frames import derive
 from moatlog.operators.ranges import RangeIndex
@@ -50,6 +51,18 @@ class RollupTable(ManagedTable):
             rows = merge_stats(rows.unionByName(self.read(touched).selectExpr(*rows.columns)), self.rollup)
         self.commit(self._stage_rows(enrich_rollup(rows, self.rollup, self._locations), final_before), touched, [load])
 
+    def consolidate(self) -> None:
+        """Join the many small folders that became final on the same past day into one per period."""
+        by_day: dict[int, list[Part]] = {}
+        for part in self.parts():
+            if part["final_before"] is not None:
+                by_day.setdefault(int(part["final_before"]) // DAY, []).append(part)
+        for day in sorted(by_day)[:-1]:
+            limits = {int(part["final_before"]) for part in by_day[day]}
+            if len(limits) > 1:
+                rows = self.read(by_day[day]).hint("rebalance", *self.partitions[:-1])
+                self.commit(self._stage_rows(rows, datetime.fromtimestamp(max(limits), UTC)), by_day[day])
+
     def _parts_since(self, since: datetime | None) -> list[Part]:
         """The parts that may hold minutes from ``since`` on."""
         return [
@@ -82,3 +95,4 @@ def refresh(table: RollupTable, sessions: DataFrame, as_of: datetime, lookback:
     start = (as_of - lookback).replace(second=0, microsecond=0)
     recent = filter_time(sessions, start, as_of, "ts")
     table.upsert(roll_up_by_direction(recent, table.rollup), since=start, final_before=start)
+    table.consolidate()

@@ -29,8 +29,8 @@ AUDIT_SENTENCES = (
     "Collector [*] was {action}",
 )
 AUDIT_VALUES = (
-    *("action", "event_id", "classification", "device_state", "application", "app_version", "app_vendor"),
-    *("component", "old_group", "new_group", "destination", "users", "comment"),
+    "action", "event_id", "classification", "device_state", "application", "app_version", "app_vendor",
+    "component", "old_group", "new_group", "destination", "users", "comment",
 )
 _SHORTEST_TEXT = ".*?"
 _AUDIT_VALUE_PATTERNS = {"event_id": r"\d+", "action": r"\w+", "comment": ".*"}

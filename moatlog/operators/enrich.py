@@ -39,15 +39,15 @@ def add_address_keys(events: DataFrame, owners: Iterable[str]) -> DataFrame:
     return derive(events, **{f"{owner}_key": address_key(f"{owner}_ip") for owner in owners})
 
 
-def classify_addresses(events: DataFrame, owners: Iterable[str]) -> DataFrame:
-    """Add the locality of each keyed address and, except for NAT addresses, its class."""
+def classify_addresses(events: DataFrame, owners: Iterable[str], wanted: str = "TRUE") -> DataFrame:
+    """Where ``wanted``, add the locality of each keyed address and, except for NAT addresses, its class."""
     classes = {}
     for owner in owners:
         localities = network.LOCALITIES if owner in SIDES else network.NAT_LOCALITIES
         classes[f"{owner}_locality"] = network.address_class(f"{owner}_key", localities)
         if owner in SIDES:
             classes[f"{owner}_ip_type"] = network.address_class(f"{owner}_key")
-    return derive(events, **classes)
+    return derive(events, **{name: only_if(wanted, expr) for name, expr in classes.items()})
 
 
 def add_flow(events: DataFrame, is_flow: str = "TRUE", settings: IngestSettings = DEFAULT_SETTINGS) -> DataFrame:

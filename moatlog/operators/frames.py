@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from moatlog.functions.sql import all_of, identifier, quote, struct
-from moatlog.sources.storage import scratch_folder
+from moatlog.sources.storage import OwnedFolder, scratch_folder, shared_folder
 
 BROADCAST_BYTES = 16 * 2**20
 # Inputs are spread over the cores only below this size per core, and never thinner than the minimum.
@@ -114,6 +115,19 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors and tells the planner the real size.
     """
-    folder = scratch_folder(df.sparkSession)
+    return _written(df, scratch_folder(df.sparkSession))
+
+
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but frees the space on leaving the block, as a job that never ends must."""
+    folder = OwnedFolder(df.sparkSession, shared_folder(df.sparkSession), "scratch-")
+    try:
+        yield _written(df, folder.path)
+    finally:
+        folder.remove()
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -49,7 +49,8 @@ def longest_chains(links: DataFrame) -> DataFrame:
     """For each ``node`` with an incoming link, the longest chain of ever later links that ends there.
 
     ``links`` has one row per source and target, with a ``time``. The result has the chain's ``depth``
-    and its ``origin``, the lowest first node among equally long chains.
+    and its ``origin``, the lowest first node among equally long chains. Chains are never listed: a link
+    carries one depth and one origin, and a task sorts no more than one node's distinct neighbours.
     """
     growing = select(links, "source", "target", "time", depth="1", origin="source")
     states, depth = [], 1

@@ -11,9 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from moatlog.functions import syslog
-from moatlog.functions.network import rule_label, transport_port
 from moatlog.functions.sql import any_of, case, first_present, let, one_of, only_if, quote, switch
-from moatlog.functions.text import field, list_of
 from moatlog.operators import enrich
 from moatlog.operators.frames import derive, fill
 from moatlog.operators.lookups import (
@@ -30,36 +28,33 @@ from moatlog.settings import DEFAULT_SETTINGS, IngestSettings
 
 # Fields that enrichment reads or fills. The others are mapped after it, which keeps rows narrow meanwhile.
 _ENRICHED_FIELDS = (
-    *(f"{side}.{name}" for side in enrich.SIDES for name in ("ip", "nat.ip", "port", "bytes", "packets")),
-    *(f"network.{name}" for name in ("iana_number", "transport", "direction", "bytes", "packets")),
-    *("url.original", "url.domain", "url.path", "dns.question.name", "user_agent.original"),
-    *("rule.id", "rule.name", "host.ip", "related.ip", "event.timezone"),
+    "source.ip", "source.port", "source.nat.ip", "destination.ip", "destination.port", "destination.nat.ip",
+    "network.iana_number", "network.transport", "network.direction",
+    "url.original", "url.domain", "url.path", "dns.question.name", "user_agent.original", "event.timezone",
 )
 
 
-def candidate_lines(lines: DataFrame, products: Sequence[Product]) -> DataFrame:
-    """Drop, right at the scan, raw lines that cannot belong to any of ``products``."""
-    return lines.where(any_of(product.candidates for product in products))
-
-
 def route_lines(
     lines: DataFrame, products: Sequence[Product], lookups: Lookups, settings: IngestSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Parse the raw lines that belong to one of ``products``, and add ``product`` and its ``details``."""
     listeners = {product.listener for product in products}
     layouts = lookups.layouts if "panos" in listeners else None
-    parsed = parse_lines(candidate_lines(lines, products), listeners, layouts, settings)
+    candidates = lines.where(any_of(product.candidates for product in products))
+    parsed = parse_lines(candidates, listeners, layouts, settings)
     routes = ((f"{product.listens} AND {product.route}", quote(product.name)) for product in products)
     routed = derive(parsed, product=case(routes)).where("product IS NOT NULL")
     details = {product.name: product.details for product in products if product.details}
     return derive(routed, details=switch("product", details)) if details else routed
 
 
-def map_fields(routed: DataFrame, products: Sequence[Product], paths: Iterable[str]) -> DataFrame:
+def map_fields(
+    routed: DataFrame, products: Sequence[Product], paths: Iterable[str], settings: IngestSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Add the given common fields as flat columns, each from its source in the line's product."""
     columns = {}
     for path in paths:
-        sources = {product.name: product.expression(path) for product in products if path in product.sources}
+        sources = {product.name: product.expression(path, settings) for product in products if path in product.sources}
         alike = len(sources) == len(products) and len(set(sources.values())) == 1
         absent = f"CAST(NULL AS {FIELD_TYPES[path]})"
         columns[flat_name(path)] = sources[products[0].name] if alike else switch("product", sources, absent)
@@ -70,12 +65,6 @@ def stamp(events: DataFrame, settings: IngestSettings = DEFAULT_SETTINGS) -> Dat
     """Add header values, the sender, the device's identity and the times of arrival and ingest."""
     vendors = {listener: quote(name) for listener, name in settings.vendors.items()}
     models = {listener: quote(name) for listener, name in settings.models.items()}
-    device_types = {
-        **dict.fromkeys(("fgt", "panos"), "'firewall'"),
-        **dict.fromkeys(("waf_json", "waf_cloud", "waf_kv"), "'waf'"),
-        "mail": "'antispam'",
-        "xdr": "'EDR'",
-    }
     return fill(
         events,
         data_stream_type="'logs'",
@@ -92,7 +81,7 @@ def stamp(events: DataFrame, settings: IngestSettings = DEFAULT_SETTINGS) -> Dat
         **{f"log_syslog_{name}": name for name in ("hostname", "appname", "procid", "msgid")},
         observer_vendor=switch("listener", vendors),
         observer_product=switch("listener", models, "listener"),
-        observer_type=switch("listener", device_types, "listener"),
+        observer_type="listener",
         observer_name=first_present("hostname", "peer"),
         observer_hostname="hostname",
         observer_ip="peer",
@@ -104,58 +93,40 @@ def stamp(events: DataFrame, settings: IngestSettings = DEFAULT_SETTINGS) -> Dat
     )
 
 
-def _look_up(events: DataFrame, products: Sequence[Product], lookups: Lookups) -> DataFrame:
-    """Join each lookup table at hand to the fields that these products have."""
-    mapped, names = set(events.columns), {product.name for product in products}
-    owners = [owner for owner in enrich.ADDRESS_OWNERS if f"{owner}_ip" in mapped]
+def _look_up_codes(events: DataFrame, products: Sequence[Product], lookups: Lookups) -> DataFrame:
+    """Name the protocols and other codes that these events have."""
+    mapped = set(events.columns)
+    if mapped & {"network_transport", "network_iana_number"}:
+        transport, number = "network_transport", "network_iana_number"
+        events = fill(events, network_transport="CAST(NULL AS STRING)", network_iana_number="CAST(NULL AS BIGINT)")
+        if lookups.ip_protocols is not None and transport in mapped:
+            events = lookup_protocol_number(events, lookups.ip_protocols, transport, number)
+        if lookups.ip_protocols is not None and number in mapped:
+            events = lookup_transport(events, lookups.ip_protocols, number, transport)
+        if lookups.code_labels is not None:
+            category = "network_protocol_category"
+            events = lookup_protocol_category(events, lookups.code_labels, transport, "destination_port", category)
+    for product in products if lookups.code_labels is not None else ():
+        for path, (code_set, code) in product.labels.items():
+            own_code = only_if(f"product = {quote(product.name)}", code)
+            events = lookup_label(events, lookups.code_labels, quote(code_set), own_code, flat_name(path))
+    return events
+
+
+def _describe_endpoints(
+    events: DataFrame, products: Sequence[Product], lookups: Lookups, settings: IngestSettings
+) -> DataFrame:
+    """Locate the addresses that these events have. Connections also get classes, a direction and a flow hash."""
+    owners = [owner for owner in enrich.ADDRESS_OWNERS if f"{owner}_ip" in events.columns]
     events = enrich.add_address_keys(events, owners)
-    if lookups.ip_protocols is not None:
-        if "network_transport" in mapped:
-            events = lookup_protocol_number(events, lookups.ip_protocols, "network_transport", "network_iana_number")
-        if "network_iana_number" in mapped:
-            events = lookup_transport(events, lookups.ip_protocols, "network_iana_number", "network_transport")
-    if lookups.code_labels is not None:
-        if "network_transport" in events.columns:
-            service = ("network_transport", "destination_port")
-            events = lookup_protocol_category(events, lookups.code_labels, *service, "network_protocol_category")
-        if "waf_kv" in names:
-            code = only_if(f"product = 'waf_kv' AND {field('type')} = 'attack'", field("log_id"))
-            events = lookup_label(events, lookups.code_labels, "'waf_attack'", code, "event_description")
     if lookups.geo_ranges is not None:
         events = enrich.add_locations(events, lookups.locations, owners)
+    if flows := [product.name for product in products if product.is_flow]:
+        is_flow = one_of("product", flows)
+        events = enrich.add_flow(enrich.classify_addresses(events, owners, is_flow), is_flow, settings)
     return events
 
 
-def _describe_connection(events: DataFrame, products: Sequence[Product], settings: IngestSettings) -> DataFrame:
-    """Add what follows from an event's endpoints: classes, direction, totals and service key."""
-    mapped, names = set(events.columns), {product.name for product in products}
-    flows = [product.name for product in products if product.is_flow]
-    events = fill(events, network_transport="CAST(NULL AS STRING)", network_iana_number="CAST(NULL AS BIGINT)")
-    if flows:
-        events = enrich.classify_addresses(events, [o for o in enrich.ADDRESS_OWNERS if f"{o}_key" in mapped])
-        events = enrich.add_flow(events, one_of("product", flows), settings)
-
-    service_keys = dict.fromkeys(flows, transport_port("network_transport", "destination_port"))
-    if "fgt_event" in names:
-        # Few system logs describe a connection, so they get a service key only if they name a port.
-        service_keys["fgt_event"] = f"concat(coalesce(network_transport, ''), '/', {field('dstport')})"
-    derived = {"network_transport_port": switch("product", service_keys)} if service_keys else {}
-    for unit in ("bytes", "packets"):
-        # A product that reports its own total is believed, even where that total is missing.
-        summed = [p.name for p in products if f"source.{unit}" in p.sources and f"network.{unit}" not in p.sources]
-        if summed:
-            derived[f"network_{unit}"] = only_if(
-                one_of("product", summed), f"try_add(source_{unit}, destination_{unit})"
-            )
-    if "fgt_traffic" in names:
-        label = rule_label("rule_id", "rule_name", settings.unnamed_rule)
-        derived["rule_id_name"] = only_if("product = 'fgt_traffic'", label)
-    if any("related.ip" not in product.sources for product in products):
-        addresses = [name for name in ("source_ip", "destination_ip", "host_ip") if name in mapped]
-        derived |= {"related_ip": list_of(*addresses)} if addresses else {}
-    return fill(events, **derived)
-
-
 def _describe_request(events: DataFrame, lookups: Lookups) -> DataFrame:
     """Take apart the URLs, host names and user agents that these events have."""
     if "url_original" in events.columns:
@@ -178,10 +149,11 @@ def normalize(
     """
     paths = [path for path in FIELD_TYPES if any(path in product.sources for product in products)]
     events = route_lines(lines, products, lookups, settings)
-    events = map_fields(events, products, [path for path in paths if path in _ENRICHED_FIELDS])
-    events = _describe_connection(_look_up(events, products, lookups), products, settings)
+    events = map_fields(events, products, [path for path in paths if path in _ENRICHED_FIELDS], settings)
+    events = _look_up_codes(events, products, lookups)
+    events = _describe_endpoints(events, products, lookups, settings)
     events = _describe_request(events, lookups)
     if "event.timezone" in paths:
         events = enrich.add_calendar_fields(events)
-    events = map_fields(events, products, [path for path in paths if path not in _ENRICHED_FIELDS])
+    events = map_fields(events, products, [path for path in paths if path not in _ENRICHED_FIELDS], settings)
     return nest(stamp(tag_failures(events), settings))

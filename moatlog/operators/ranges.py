@@ -18,8 +18,9 @@ from moatlog.operators.frames import aggregate, collect_bounded, derive, derive_
 
 ADDRESS_BITS = {4: 32, 6: 128}
 BROADCAST_ROWS = 1_000_000
-# A bucket holds at most 2 ** _BUCKET_BITS blocks, and a tier at most so many bucket rows per block.
+# A bucket holds at most 2 ** _BUCKET_BITS blocks.
 _BUCKET_BITS = 4
+# A tier may have this many bucket rows for each block of the table, and the second number in any case.
 _ROWS_PER_BLOCK = 8
 _FREE_ROWS = 100_000
 
@@ -82,7 +83,8 @@ class RangeIndex:
 
     Each block is copied into the address-prefix buckets that it touches, and an address is compared
     only with the blocks of its own bucket. Nothing is aggregated, so streams can be looked up too.
-    The bucket rows are counted beforehand and broadcast only if they are few.
+    Tiers differ in the length of their prefixes and share one table of bucket rows, which is counted
+    beforehand and broadcast only if it is small.
     """
 
     def __init__(self, blocks: DataFrame):

@@ -89,9 +89,9 @@ class Rollup:
 BY_DIRECTION = Rollup(
     dimensions=(
         "direction",
-        *("srcip", "transip", "user_name", "srcgroup", "crlevel", "srcinetsvc", "srcreputation", "srcintf"),
-        *("dstip", "dstport", "tranip", "tranport", "dstinetsvc", "dstreputation", "dstintf"),
-        *("rule_label", "proto", "service", "app", "appcat", "action", "utmaction", "devname", "vd"),
+        "srcip", "transip", "user_name", "srcgroup", "crlevel", "srcinetsvc", "srcreputation", "srcintf",
+        "dstip", "dstport", "tranip", "tranport", "dstinetsvc", "dstreputation", "dstintf",
+        "rule_label", "proto", "service", "app", "appcat", "action", "utmaction", "devname", "vd",
     ),
     measures=MEASURES,
     period="month",
@@ -111,9 +111,9 @@ BY_ADDRESSES = replace(
 
 BY_LOCALITY = Rollup(
     dimensions=(
-        *("locality_pair", "srcip", "dstip", "srcintf", "dstintf", "devname", "rule_label"),
-        *("service", "protocol_category", "app", "appcat", "action", "utmaction", "vd"),
-        *("user_name", "srcgroup", "srcname", "srchwvendor", "dstuser", "dsthwvendor"),
+        "locality_pair", "srcip", "dstip", "srcintf", "dstintf", "devname", "rule_label",
+        "service", "protocol_category", "app", "appcat", "action", "utmaction", "vd",
+        "user_name", "srcgroup", "srcname", "srchwvendor", "dstuser", "dsthwvendor",
     ),
     measures=MEASURES,
     period="week",

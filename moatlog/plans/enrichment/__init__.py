@@ -113,7 +113,7 @@ def parse_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = Lookups.load(spark, data_dir, "agent_rules").ordered_agent_rules
     return select(
         enrich.add_user_agent(lines.where("user_agent_original IS NOT NULL"), rules),
-        *("listener", "line_id"),
+        "listener", "line_id",
         user_agent="user_agent_original",
         browser="user_agent_name",
         browser_version="user_agent_version",

@@ -23,7 +23,7 @@ def decode_syslog_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header values and the payload of every raw line, whichever header form it has."""
     return select(
         decode_envelope(raw_lines(spark, data_dir)),
-        *("listener", "line_id", "header_form", "priority"),
+        "listener", "line_id", "header_form", "priority",
         facility=syslog.facility("priority"),
         severity=syslog.severity_name("priority"),
         **{name: name for name in ("header_time", "hostname", "appname", "procid", "msgid", "message")},

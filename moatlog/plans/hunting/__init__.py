@@ -14,8 +14,8 @@ from moatlog.operators.sessions import with_direction
 from moatlog.plans.inputs import flow_lines, parsed_lines, product_lines, session_logs
 
 WATCHED_NETWORKS = (
-    *("198.18.0.0/18", "198.18.32.0/20", "244.0.0.0/7", "10.0.2.11/32", "100.64.0.0/10"),
-    *("3fff::/24", "fd00::/64"),
+    "198.18.0.0/18", "198.18.32.0/20", "244.0.0.0/7", "10.0.2.11/32", "100.64.0.0/10",
+    "3fff::/24", "fd00::/64",
 )
 
 

@@ -60,7 +60,7 @@ def ingest_fgt_utm(spark: SparkSession, data_dir: str, output_dir: str | None =
     """The key/value firewall's threat-inspection logs, with DNS, TLS and file details."""
     return select(
         _stored(spark, data_dir, output_dir, ["fgt_utm"], ["ip_protocols", "public_suffixes", "agent_rules"]),
-        *("line_id", "event_time", "stream.subtype", "event.action"),
+        "line_id", "event_time", "stream.subtype", "event.action",
         **_flat("source.ip", "source.port", "destination.ip", "destination.port"),
         ingress_interface="observer.ingress.interface.name",
         egress_interface="observer.egress.interface.name",
@@ -120,7 +120,7 @@ def ingest_panos(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """The CSV firewall's lines of all types, known or not."""
     return select(
         _stored(spark, data_dir, output_dir, ["panos"], ["field_catalog", "ip_protocols", "agent_rules"]),
-        *("line_id", "event_time", "stream.log_type", "stream.subtype", "event.action"),
+        "line_id", "event_time", "stream.log_type", "stream.subtype", "event.action",
         **_flat("source.ip", "source.port", "source.nat.ip", "source.nat.port"),
         source_user="get(source.user.name, 0)",
         **_flat("source.bytes", "destination.ip", "destination.port", "destination.nat.ip", "destination.nat.port"),
@@ -141,7 +141,7 @@ def ingest_edr(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Endpoint-detection events and audits, with process, host, organisation, lists and dates."""
     return select(
         _stored(spark, data_dir, output_dir, ["edr"]),
-        *("line_id", "event_time", "data_stream.dataset"),
+        "line_id", "event_time", "data_stream.dataset",
         **_flat("source.ip", "destination.ip", "host.name"),
         user_name="host.user.name",
         os_name="host.os.name",
@@ -162,7 +162,7 @@ def ingest_mail(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Mail-gateway logs, with sender, recipient, client address and dispositions."""
     return select(
         _stored(spark, data_dir, output_dir, ["mail"]),
-        *("line_id", "event_time", "data_stream.dataset"),
+        "line_id", "event_time", "data_stream.dataset",
         priority="CAST(log.syslog.priority AS INT)",
         **{f"{party}_address": f"email.{party}.address" for party in ("from", "sender", "to")},
         subject="email.subject",
@@ -196,7 +196,7 @@ def ingest_waf_json(spark: SparkSession, data_dir: str, output_dir: str | None =
     """The web firewall's JSON lines as HTTP events, with registered domain and client country."""
     return select(
         _stored(spark, data_dir, output_dir, ["waf_json"], ["public_suffixes", "geo_ranges", "agent_rules"]),
-        *("line_id", "event_time", "data_stream.dataset"),
+        "line_id", "event_time", "data_stream.dataset",
         **_WEB_REQUEST,
         registered_domain="url.registered_domain",
         source_country="source.geo.country_iso_code",
@@ -207,7 +207,7 @@ def ingest_waf_cloud(spark: SparkSession, data_dir: str, output_dir: str | None
     """The cloud web firewall's key/value lines as HTTP events, with the client's browser."""
     return select(
         _stored(spark, data_dir, output_dir, ["waf_cloud"], ["agent_rules"]),
-        *("line_id", "event_time", "log.syslog.hostname"),
+        "line_id", "event_time", "log.syslog.hostname",
         category="stream.log_type",
         **_WEB_REQUEST,
         browser="user_agent.name",
@@ -218,7 +218,7 @@ def ingest_waf_legacy(spark: SparkSession, data_dir: str, output_dir: str | None
     """The older web firewall's key/value lines; attacks get a rule, a vulnerability and a description."""
     return select(
         _stored(spark, data_dir, output_dir, ["waf_kv"], ["code_labels"]),
-        *("line_id", "event_time", "stream.log_type"),
+        "line_id", "event_time", "stream.log_type",
         **_flat("event.code", "event.sequence"),
         action="event.action",
         **_flat("source.ip", "source.port", "destination.ip"),
@@ -236,7 +236,7 @@ def ingest_xdr_alerts(spark: SparkSession, data_dir: str, output_dir: str | None
     """Endpoint alerts in Common Event Format, with host, user, file, tactic and action."""
     return select(
         _stored(spark, data_dir, output_dir, ["xdr"]),
-        *("line_id", "event_time", "log.syslog.hostname"),
+        "line_id", "event_time", "log.syslog.hostname",
         class_id="event.code",
         alert_name="threat.name",
         severity="log.level",
@@ -253,7 +253,7 @@ def ingest_endpoint_agent(spark: SparkSession, data_dir: str, output_dir: str |
     """The endpoint agent's traffic and vulnerability logs."""
     return select(
         _stored(spark, data_dir, output_dir, ["agent"], ["public_suffixes"]),
-        *("line_id", "event_time", "data_stream.dataset"),
+        "line_id", "event_time", "data_stream.dataset",
         observer_hostname=field("devname", "emshostname"),
         **_flat("agent.version", "host.ip"),
         host_name="host.hostname",
@@ -272,7 +272,7 @@ def ingest_load_balancer(spark: SparkSession, data_dir: str, output_dir: str | N
     """Load-balancer and DNS logs, with the registered domain asked for and both ends' countries."""
     return select(
         _stored(spark, data_dir, output_dir, ["adc"], ["public_suffixes", "geo_ranges"]),
-        *("line_id", "event_time", "data_stream.dataset"),
+        "line_id", "event_time", "data_stream.dataset",
         priority="CAST(log.syslog.priority AS INT)",
         serial_number="observer.serial_number",
         severity="log.level",
@@ -292,7 +292,7 @@ def ingest_sandbox(spark: SparkSession, data_dir: str, output_dir: str | None =
     """File-scan logs, whichever of their alternative keys they use, with hashes and scan times."""
     return select(
         _stored(spark, data_dir, output_dir, ["sandbox"]),
-        *("line_id", "event_time", "observer.serial_number"),
+        "line_id", "event_time", "observer.serial_number",
         event_code="event.code",
         action="event.action",
         **_flat("source.ip", "source.port"),
@@ -309,7 +309,7 @@ def ingest_all_products(spark: SparkSession, data_dir: str, output_dir: str | No
     """Every product, with every lookup table, into one store with one schema."""
     return select(
         _stored(spark, data_dir, output_dir, list(PRODUCTS), Lookups.names()),
-        *("listener", "line_id", "data_stream.dataset", "event_time", "event_date"),
+        "listener", "line_id", "data_stream.dataset", "event_time", "event_date",
         observer_type="observer.type",
         hostname="log.syslog.hostname",
         sender="log.source.address",

@@ -11,8 +11,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 AREAS = (
-    *("ingest", "extraction", "enrichment", "rollups", "storage"),
-    *("hunting", "dashboards", "detection", "models", "streams"),
+    "ingest", "extraction", "enrichment", "rollups", "storage",
+    "hunting", "dashboards", "detection", "models", "streams",
 )
 
 _FOLDER = Path(__file__).parent

@@ -108,7 +108,7 @@ def export_bulk_documents(spark: SparkSession, data_dir: str, output_dir: str |
     )
     return select(
         exports.read_bulk(spark, folder, members),
-        *("document.line_id", "operation", "index_name"),
+        "document.line_id", "operation", "index_name",
         event_time="document.`@timestamp`",
         source_ip="document.fgt.srcip",
         destination_ip="document.fgt.dstip",
@@ -124,7 +124,7 @@ def export_json_by_type(spark: SparkSession, data_dir: str, output_dir: str | No
     exports.export_json_by_type(product_lines(spark, data_dir, ROUTED_PRODUCTS), folder)
     return select(
         exports.read_json_by_type(spark, folder),
-        *("line_id", "log_type", "event_time", "message"),
+        "line_id", "log_type", "event_time", "message",
         field_count="size(fields)",
         user_name=field("user"),
         msg=field("msg"),

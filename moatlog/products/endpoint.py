@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from moatlog.functions.addresses import find_address
-from moatlog.functions.text import field, split_list
+from moatlog.functions.text import field, list_of, split_list
 from moatlog.functions.times import any_time
 from moatlog.operators.details import audit_details, labelled_values
-from moatlog.products.mapping import Product, Sql, converted_fields, list_fields
+from moatlog.products.mapping import BOTH_ADDRESSES, Product, Sql, constant, converted_fields, list_fields
 
 # Endpoint-detection fields that hold comma-separated lists, those that hold times, and the times' layout.
 EDR_LISTS = (
-    *("RulesList", "MACAddress", "MITREtechniques", "Target", "Commandline"),
-    *("RemediationProcesses", "RemediationFiles", "StackHashes", "StackCertificates"),
+    "RulesList", "MACAddress", "MITREtechniques", "Target", "Commandline",
+    "RemediationProcesses", "RemediationFiles", "StackHashes", "StackCertificates",
 )
 EDR_TIMES = ("FirstSeen", "LastSeen", "DateandTime", "Date")
 EDR_TIME_PATTERN = "dd-MMM-yyyy, HH:mm:ss"
 
+# Each map below names the vendor fields behind the common fields of one product.
 _DETECTION = {
     "field_lists": list_fields(*EDR_LISTS),
     "field_times": converted_fields({key: any_time(field(key), [EDR_TIME_PATTERN]) for key in EDR_TIMES}),
@@ -25,6 +26,7 @@ _DETECTION = {
     "source.ip": Sql(find_address(field("SourceIP"))),
     "destination.ip": Sql(find_address(field("Destination"))),
     "rule.name": "RulesList",
+    "related.ip": BOTH_ADDRESSES,
     "host.ip": Sql(find_address(field("SourceIP"))),
     "host.name": "DeviceName",
     "host.mac": Sql(split_list(field("MACAddress"))),
@@ -41,11 +43,13 @@ _DETECTION = {
 
 _ALERT = {
     "log.level": "severity",
+    "observer.type": constant("EDR"),
     "event.code": "deviceEventClassId",
-    "event.kind": Sql("'alert'"),
+    "event.kind": constant("alert"),
     "event.action": "act",
     "source.ip": "src",
     "source.port": "spt",
+    "related.ip": "src",
     "file.path": "filePath",
     "file.hash.sha256": "fileHash",
     "host.ip": "src",
@@ -76,6 +80,7 @@ _AGENT = {
     "network.direction": "direction",
     "rule.name": "usingpolicy",
     "session.id": "sessionid",
+    "related.ip": Sql(list_of("source_ip", "destination_ip", field("deviceip"))),
     "related.user": "user",
     "url.full": "url",
     "url.domain": "remotename",

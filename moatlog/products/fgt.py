@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
-from moatlog.functions.sql import first_present, label, one_of, only_if, quote
+from moatlog.functions.network import rule_label
+from moatlog.functions.sql import first_present, label, one_of, only_if
 from moatlog.functions.text import field, list_of, present_items, split_list
 from moatlog.functions.times import epoch_time
 from moatlog.operators.details import http_details
-from moatlog.products.mapping import Product, Sql, duration, list_fields
+from moatlog.products.mapping import (
+    BOTH_ADDRESSES,
+    SERVICE_KEY,
+    Product,
+    Source,
+    Sql,
+    both_ways,
+    constant,
+    duration,
+    list_fields,
+)
 
 LOG_TYPES = ("traffic", "utm", "event")
 ROUTED_PRODUCTS = tuple(f"fgt_{log_type}" for log_type in LOG_TYPES)
@@ -38,12 +49,14 @@ def _array(*keys: str) -> str:
     return f"array({', '.join(map(field, keys))})"
 
 
+# The vendor fields behind each common field: on every route, on both connection routes, and on each alone.
 _EVERY_LINE = {
     "stream.virtual_domain": "vd",
     "stream.log_type": "type",
     "stream.subtype": "subtype",
     "stream.policytype": "policytype",
     "log.level": "level",
+    "observer.type": constant("firewall"),
     "observer.hostname": "devname",
     "observer.serial_number": "devid",
     "event.code": "logid",
@@ -69,6 +82,8 @@ _CONNECTION = {
     "observer.ingress.zone.name": "srczone",
     "observer.egress.zone.name": "dstzone",
     "network.iana_number": "proto",
+    "network.transport_port": SERVICE_KEY,
+    "network.bytes": both_ways("sentbyte", "rcvdbyte"),
     "network.application": "app",
     "network.vrf": "vrf",
     "rule.ruleset": "policytype",
@@ -88,7 +103,7 @@ _TRAFFIC_TYPES = (
 _TRAFFIC = {
     **_CONNECTION,
     "stream.logid": "logid",
-    "event.category": Sql("'network'"),
+    "event.category": constant("network"),
     "event.type": Sql(f"array_compact(array({', '.join(_TRAFFIC_TYPES)}))"),
     "source.ip": "srcip",
     "source.port": "srcport",
@@ -110,8 +125,10 @@ _TRAFFIC = {
     "observer.ingress.interface.name": "srcintf",
     "observer.egress.interface.name": "dstintf",
     "network.protocol": "service",
+    "network.packets": both_ways("sentpkt", "rcvdpkt"),
     "rule.id": "policyid",
     "rule.name": "policyname",
+    "rule.id_name": lambda settings: rule_label(field("policyid"), field("policyname"), settings.unnamed_rule),
     "rule.comment": "comment",
     "session.id": "sessionid",
     "related.ip": "srcip dstip transip tranip srcremote tunneldstip tunnelsrcip vipincomingip",
@@ -203,8 +220,12 @@ _EVENT = {
     "destination.bytes": "rcvdbyte",
     "network.iana_number": "proto",
     "network.protocol": "service",
+    # Few system logs describe a connection, so they get a service key only if they name a port.
+    "network.transport_port": Sql(f"concat(coalesce(network_transport, ''), '/', {field('dstport')})"),
+    "network.bytes": both_ways("sentbyte", "rcvdbyte"),
     "network.direction": "direction dir",
     "rule.id": "policyid",
+    "related.ip": BOTH_ADDRESSES,
     "related.user": "user",
     "url.original": "url",
     "url.domain": "hostname",
@@ -218,7 +239,7 @@ _EVENT = {
 }
 
 
-def _route(log_type: str, sources: dict[str, str], **options) -> Product:
+def _route(log_type: str, sources: dict[str, Source], **options) -> Product:
     return Product(f"fgt_{log_type}", "fgt", sources, route=_is("type", log_type), marker=log_type, **options)
 
 
@@ -232,4 +253,4 @@ PRODUCTS = (
 
 def route_name(log_type: str) -> str:
     """The route that a line of this type takes."""
-    return f"IF({one_of(log_type, LOG_TYPES)}, {log_type}, {quote('unmatched')})"
+    return f"IF({one_of(log_type, LOG_TYPES)}, {log_type}, 'unmatched')"

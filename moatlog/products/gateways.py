@@ -6,18 +6,21 @@ from moatlog.functions.addresses import find_address
 from moatlog.functions.sql import first_present, only_if
 from moatlog.functions.text import field
 from moatlog.operators.details import smtp_details
-from moatlog.products.mapping import Product, Sql, known_address, list_fields
+from moatlog.products.mapping import BOTH_ADDRESSES, Product, Sql, constant, known_address, list_fields
 
+# Each map below names the vendor fields behind the common fields of one product.
 _MAIL = {
     "field_lists": list_fields("disposition", separator=";"),
     "stream.log_type": "type",
     "stream.subtype": "subtype",
     "observer.serial_number": "device_id",
+    "observer.type": constant("antispam"),
     "event.code": "log_id",
     "event.timezone": Sql("timezone"),
     "source.ip": Sql(find_address(field("client_ip"))),
     "source.domain": "client_name",
     "destination.ip": Sql(find_address(field("dst_ip"))),
+    "related.ip": BOTH_ADDRESSES,
     # 'hfrom' is the author in the message header, and 'from' the sender on the envelope.
     "email.from.address": "hfrom",
     "email.sender.address": "from",
@@ -33,6 +36,7 @@ _WEB_REQUEST = {
     "stream.log_type": "type",
     "stream.subtype": "subtype",
     "observer.serial_number": "device_id",
+    "observer.type": constant("waf"),
     "event.code": "log_id",
     "event.action": "action",
     "source.ip": "src",
@@ -43,6 +47,7 @@ _WEB_REQUEST = {
     "destination.domain": "http_host",
     "network.transport": "proto",
     "network.protocol": "service",
+    "related.ip": BOTH_ADDRESSES,
     "url.domain": "http_host",
     "http.version": "http_version",
     "http.request.id": "http_session_id",
@@ -97,6 +102,7 @@ _LOAD_BALANCER = {
     "destination.port": "dst_port",
     "network.iana_number": "proto",
     "rule.name": "policy",
+    "related.ip": BOTH_ADDRESSES,
     "dns.question.name": "fqdn",
     "dns.resolved_ip": "resip",
 }
@@ -121,6 +127,7 @@ _SANDBOX = {
     "destination.port": "sport dstport",
     "network.protocol": "service proto",
     "network.type": "ip",
+    "related.ip": BOTH_ADDRESSES,
     "url.original": "url",
     "url.domain": "hostname",
     "file.name": "fname",
@@ -141,7 +148,7 @@ PRODUCTS = (
     Product("mail", "mail", _MAIL, details=only_if(f"{field('subtype')} = 'smtp'", smtp_details(field("msg")))),
     Product("waf_json", "waf_json", _WAF_JSON, is_flow=True),
     Product("waf_cloud", "waf_cloud", _WAF_CLOUD),
-    Product("waf_kv", "waf_kv", _WAF_KEY_VALUE),
+    Product("waf_kv", "waf_kv", _WAF_KEY_VALUE, labels={"event.description": ("waf_attack", _of_attack("log_id"))}),
     Product("adc", "adc", _LOAD_BALANCER),
     Product("sandbox", "sandbox", _SANDBOX),
 )

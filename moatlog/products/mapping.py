@@ -2,32 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+import dataclasses
+from collections.abc import Callable, Mapping
 
+from moatlog.functions.network import transport_port
 from moatlog.functions.sql import one_of, only_if, quote
 from moatlog.functions.text import field, integer, list_of, nanoseconds, split_list
 from moatlog.functions.times import epoch_seconds
 from moatlog.operators.parsing import LISTENERS
 from moatlog.schema import FIELD_TYPES, LIST, LONG, TIME
+from moatlog.settings import IngestSettings
 
 UNKNOWN = "unknown"
 
 
 class Sql(str):
-    """Marks a source as a finished expression over ``fields`` and ``details``, not as vendor keys."""
+    """Marks a source as a finished expression rather than vendor keys.
+
+    It may read ``fields`` and ``details`` and, unless enrichment needs its result, the flat columns of
+    the endpoints and the transport.
+    """
+
+
+type Source = str | Callable[[IngestSettings], str]
+
+SERVICE_KEY = Sql(transport_port("network_transport", "destination_port"))
+BOTH_ADDRESSES = Sql(list_of("source_ip", "destination_ip"))
 
 
-@dataclass(frozen=True, eq=False)
+@dataclasses.dataclass(frozen=True, eq=False)
 class Product:
     """One kind of log.
 
     Attributes:
         name: What settings call it.
         listener: The listener that receives its lines; ``UNKNOWN`` stands for all unsupported ones.
-        sources: The source of each common field: ``Sql``, or vendor keys separated by spaces. Keys
-            are alternatives, of which the first present is converted to the field's type; only a
-            list field takes them all.
+        sources: The source of each common field: ``Sql``, a function that makes an expression from
+            the settings, or vendor keys separated by spaces. Keys are alternatives, of which the first
+            present is converted to the field's type; only a list field takes them all.
+        labels: Common fields that hold a label from ``code_labels``, each with its code set and code.
         route: Which of the listener's parsed lines belong to this product.
         marker: Text that each of those lines contains, so that most others need not be parsed.
         details: An expression for the map of values nested inside other fields.
@@ -36,7 +49,8 @@ class Product:
 
     name: str
     listener: str
-    sources: Mapping[str, str]
+    sources: Mapping[str, Source]
+    labels: Mapping[str, tuple[str, str]] = dataclasses.field(default_factory=dict)
     route: str = "TRUE"
     marker: str | None = None
     details: str | None = None
@@ -58,8 +72,10 @@ class Product:
         """A cheap test on raw lines that all of this product's lines pass."""
         return f"{self.listens} AND contains(value, {quote(self.marker)})" if self.marker else self.listens
 
-    def expression(self, path: str) -> str:
+    def expression(self, path: str, settings: IngestSettings) -> str:
         source, data_type = self.sources[path], FIELD_TYPES[path]
+        if callable(source):
+            return source(settings)
         if isinstance(source, Sql):
             return source
         if data_type == LIST:
@@ -73,6 +89,15 @@ def duration(*keys: str) -> Sql:
     return Sql(nanoseconds(integer(field(*keys))))
 
 
+def both_ways(sent: str, received: str) -> Sql:
+    """The sum of two counters; null if either is missing."""
+    return Sql(f"try_add({integer(field(sent))}, {integer(field(received))})")
+
+
+def constant(text: str) -> Sql:
+    return Sql(quote(text))
+
+
 def known_address(*keys: str) -> Sql:
     """The first of these address fields that is present and not the placeholder 'N/A'."""
     known = (only_if(f"{field(key)} <> 'N/A'", field(key)) for key in keys)

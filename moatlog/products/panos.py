@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from moatlog.functions.sql import one_of, only_if
 from moatlog.functions.text import field
-from moatlog.products.mapping import Product, Sql, duration, list_fields
+from moatlog.products.mapping import SERVICE_KEY, Product, Sql, constant, duration, list_fields
 
 # Threat subtypes whose field 'misc' is a file name.
 FILE_SUBTYPES = ("file", "virus", "wildfire-virus", "wildfire")
 
+# The vendor field behind each common field. The firewall reports totals itself, so they are not summed.
 _SOURCES = {
     "field_lists": list_fields("characteristic_of_app"),
     "stream.device_name": "device_name",
     "stream.virtual_domain": "vsys",
     "stream.log_type": "type",
     "stream.subtype": "subtype",
+    "observer.type": constant("firewall"),
     "observer.serial_number": "serial",
     "observer.ingress.interface.name": "inbound_if",
     "observer.ingress.zone.name": "from",
@@ -43,6 +45,7 @@ _SOURCES = {
     "network.bytes": "bytes",
     "network.packets": "packets",
     "network.transport": Sql(f"lower({field('proto')})"),
+    "network.transport_port": SERVICE_KEY,
     "network.application": "app",
     "rule.name": "rule",
     "rule.uuid": "rule_uuid",

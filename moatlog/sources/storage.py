@@ -70,7 +70,8 @@ class OwnedFolder(Storage):
         self.name = prefix + unique_name()
         self.path = f"{parent}/{self.name}"
 
-    def remove(self, subfolder: str) -> None:
+    def remove(self, subfolder: str = "") -> None:
+        """Remove a subfolder, or the whole folder."""
         if ".." in subfolder.split("/"):
             raise ValueError(f"{subfolder!r} lies outside {self.path}")
         self._fs.delete(self._path(f"{self.path}/{subfolder}"), True)

@@ -8,11 +8,12 @@ the scores don't depend on where batches begin and end.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moatlog.functions.sql import only_if, quote, struct
 from moatlog.functions.times import HOUR, period_number, utc_date
-from moatlog.operators.frames import aggregate, derive, materialize, select, union_all
+from moatlog.operators.frames import aggregate, derive, materialized, select, union_all
 from moatlog.operators.sessions import DENIED, from_inside
 from moatlog.sources.managed import Load, ManagedTable
 from moatlog.streaming.runner import PURGE_GRACE_SECONDS, for_each_batch
@@ -45,18 +46,19 @@ class AdaptiveScorer:
 
     The newest hour is open: its scores are provisional and replaced by each batch, and a log that
     lands after its own hour has closed counts in the open one. An hour is scored before it is
-    learned. ``score`` is how many deviations the most unusual metric lies above the host's mean,
-    and 0 for a host's first ``warm_up_hours``.
+    learned. ``score`` is how many deviations the most unusual metric lies above the host's mean.
+    Each baseline also holds ``network_hours`` typical hours of the whole network, so that a host
+    never seen before is judged against the others.
 
     The state table holds one model row per host and, in the folder named after the open hour, that
     hour's contacts.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, half_life_hours: int = 72, warm_up_hours: int = 5, threshold: float = 3.0
+        self, spark: SparkSession, root: str, half_life_hours: int = 72, network_hours: int = 1, threshold: float = 4.0
     ):
         self._half_life = half_life_hours
-        self._warm_up = warm_up_hours
+        self._network_hours = network_hours
         self._threshold = threshold
         self.state = ManagedTable(spark, f"{root}/state", _STATE, ["open_hour"])
         self.scores = ManagedTable(spark, f"{root}/scores", _SCORES, ["received_date", "is_final"])
@@ -89,29 +91,46 @@ class AdaptiveScorer:
         # All weights are faded to the open hour. Means and variances are ratios, so any common hour will do.
         fading = f"pow(0.5D, ({now} - hour) / {self._half_life})"
         history = union_all([models, derive(hours, hours_seen="1L", **_MOMENTS)])
-        history = materialize(derive(history, **{name: f"{name} * {fading}" for name in _MOMENTS}))
 
-        if self.scores.pending([load]):
-            provisional = [part for part in self.scores.parts() if part["is_final"] == "false"]
-            self.scores.commit(self.scores.stage(self._scored(history, now)), provisional, [load])
-        still_open = derive(contacts.where(f"hour = {now}"), open_hour="hour")
-        self.state.rewrite(lambda _: union_all([self._learned(history, now), still_open]), loads=[load])
+        with materialized(derive(history, **{name: f"{name} * {fading}" for name in _MOMENTS})) as faded:
+            if self.scores.pending([load]):
+                provisional = [part for part in self.scores.parts() if part["is_final"] == "false"]
+                self.scores.commit(self.scores.stage(self._scored(faded, now)), provisional, [load])
+            still_open = derive(contacts.where(f"hour = {now}"), open_hour="hour")
+            self.state.rewrite(lambda _: union_all([self._learned(faded, now), still_open]), loads=[load])
         for table in (self.scores, self.state):
             table.purge(PURGE_GRACE_SECONDS)
 
     def _scored(self, history: DataFrame, now: int) -> DataFrame:
-        # A stored model has no metrics, which puts it before the hour that it was faded to.
-        before = "OVER (PARTITION BY srcip ORDER BY hour, connections ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        known = derive(history, **{name: f"coalesce(sum({name}) {before}, 0)" for name in ("hours_seen", *_MOMENTS)})
+        # Stored models come before all new hours.
+        history = derive(history, step=only_if("connections IS NOT NULL", "hour"))
+        before = "ORDER BY step NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+        # The network's baseline is the sum of its hosts', and has one row for each hour of the batch.
+        by_hour = aggregate(history, ["step"], **{name: f"sum({name})" for name in _MOMENTS})
+        typical = {
+            f"typical_{name}": f"try_divide(sum({name}) OVER ({before}), sum(weight) OVER ({before}))"
+            for name in _MOMENTS
+        }
+        own = {
+            f"own_{name}": f"coalesce(sum({name}) OVER (PARTITION BY srcip {before}), 0)"
+            for name in ("hours_seen", *_MOMENTS)
+        }
+        hours = derive(history, **own).join(F.broadcast(select(by_hour, "step", **typical)), "step")
+        blended = {
+            name: f"own_{name} + coalesce({self._network_hours} * weight * typical_{name}, 0)" for name in _MOMENTS
+        }
+
         surprises = []
         for name in METRICS:
             mean = f"try_divide({name}_sum, weight)"
             variance = f"greatest(try_divide({name}_squares, weight) - pow({mean}, 2), {quote(_MIN_DEVIATION**2)})"
             surprises.append(struct({"score": f"(log1p({name}) - {mean}) / sqrt({variance})", "metric": quote(name)}))
-        worst = only_if(f"hours_seen >= {self._warm_up}", f"greatest({', '.join(surprises)})")
+        scored = derive(derive(hours, **blended), worst=f"greatest({', '.join(surprises)})")
         return select(
-            derive(known.where("connections IS NOT NULL"), worst=worst, hour_start=f"timestamp_seconds(hour * {HOUR})"),
-            *("srcip", "hour_start", *METRICS, "hours_seen"),
+            derive(scored, hour_start=f"timestamp_seconds(hour * {HOUR})"),
+            "srcip", "hour_start", *METRICS,
+            hours_seen="own_hours_seen",
             score="greatest(worst.score, 0)",
             leading_metric=only_if("worst.score > 0", "worst.metric"),
             is_anomaly=f"coalesce(worst.score >= {quote(self._threshold)}, FALSE)",

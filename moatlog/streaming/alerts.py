@@ -12,6 +12,9 @@ from moatlog.operators.sessions import DENIED, EVENT_DATE, HOUR_START, directed
 from moatlog.sources.managed import Load, ManagedTable
 from moatlog.streaming.runner import PURGE_GRACE_SECONDS, for_each_batch
 
+# Each batch adds a folder of contacts to every date that it touches; beyond this many they are merged.
+MAX_FOLDERS_PER_DATE = 24
+
 _HOST_HOUR = ["srcip", "hour_start", "event_date"]
 _COUNTS = "srcip STRING, hour_start TIMESTAMP, connections BIGINT, denied_connections BIGINT"
 _SUMMED_COUNTS = {"connections": "sum(connections)", "denied_connections": "sum(denied_connections)"}
@@ -55,6 +58,14 @@ class ScanAlerts:
             self.alerts.commit_upsert(self.alerts.stage(self._alerts(contacts)), _HOST_HOUR, loads=[load])
             self.alerts.purge(PURGE_GRACE_SECONDS)
         self.contacts.commit(new, loads=[load])
+        self._merge_crowded_dates(new)
+
+    def _merge_crowded_dates(self, new: list[Part]) -> None:
+        dates = (self.contacts.parts_like([part]) for part in new)
+        if crowded := [part for parts in dates if len(parts) > MAX_FOLDERS_PER_DATE for part in parts]:
+            merged = {"first_received": "min(first_received)", **_SUMMED_COUNTS}
+            self.contacts.rewrite(lambda contacts: aggregate(contacts, [*_HOST_HOUR, "dstip"], **merged), crowded)
+        self.contacts.purge()
 
     def _alerts(self, contacts: DataFrame) -> DataFrame:
         targets = aggregate(contacts, [*_HOST_HOUR, "dstip"], raised_at="min(first_received)")

@@ -35,6 +35,7 @@ def stream_rollup(
         if table.pending([load]) and (arrivals := arrival_minutes(batch)):
             since, final_before = (minute - lateness for minute in arrivals)
             table.accumulate(roll_up_by_direction(batch, table.rollup), since, final_before, load)
+            table.consolidate()
             table.purge(PURGE_GRACE_SECONDS)
 
     deadline = f"timestamp_seconds(unix_seconds({MINUTE_START}) + {int(lateness.total_seconds())})"

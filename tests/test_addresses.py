@@ -15,51 +15,15 @@ from moatlog.operators.sessions import with_direction
 from tests.support import evaluate, frame, rows, session, sessions_frame
 
 EDGE_CASES = [
-    *(
-        None,
-        "",
-        "N/A",
-        " 10.0.0.7",
-        "10.0.0.7 ",
-        "10.0.0.7\n",
-        "10.0.7",
-        "10.0.0.256",
-        "010.0.0.1",
-        "1.2.3.4.5",
-        "१.2.3.4",
-    ),
-    *("0.0.0.0", "255.255.255.255", "172.31.255.255", "172.32.0.0", "100.127.255.255", "100.128.0.0", "192.0.0.8"),
-    *(
-        "::",
-        "::1",
-        "1::",
-        ":::",
-        "1::2::3",
-        ":1",
-        "1:",
-        "FD00::A",
-        "fe80::1%eth0",
-        "12345::",
-        "100::1",
-        "2001::1",
-        "2002::1",
-    ),
-    *(
-        "1:2:3:4:5:6:7:8",
-        "1:2:3:4:5:6:7::",
-        "::2:3:4:5:6:7:8",
-        "1:2:3:4::5:6:7:8",
-        "1:2:3:4:5:6:7",
-        "1:2:3:4:5:6:7:8:9",
-    ),
-    *(
-        "::ffff:10.0.0.9",
-        "::ffff:0:a00:9",
-        "1:2:3:4:5:6:1.2.3.4",
-        "1:2:3:4:5::1.2.3.4",
-        "1:2:3:4:5:6::1.2.3.4",
-        "1.2.3.4::",
-    ),
+    None, "", "N/A", " 10.0.0.7", "10.0.0.7 ",
+    "10.0.0.7\n", "10.0.7", "10.0.0.256", "010.0.0.1", "1.2.3.4.5", "१.2.3.4",
+    "0.0.0.0", "255.255.255.255", "172.31.255.255", "172.32.0.0", "100.127.255.255", "100.128.0.0", "192.0.0.8",
+    "::", "::1", "1::", ":::", "1::2::3", ":1",
+    "1:", "FD00::A", "fe80::1%eth0", "12345::", "100::1", "2001::1", "2002::1",
+    "1:2:3:4:5:6:7:8", "1:2:3:4:5:6:7::", "::2:3:4:5:6:7:8",
+    "1:2:3:4::5:6:7:8", "1:2:3:4:5:6:7", "1:2:3:4:5:6:7:8:9",
+    "::ffff:10.0.0.9", "::ffff:0:a00:9", "1:2:3:4:5:6:1.2.3.4",
+    "1:2:3:4:5::1.2.3.4", "1:2:3:4:5:6::1.2.3.4", "1.2.3.4::",
     "1:" * 50_000,
 ]
 

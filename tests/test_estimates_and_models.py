@@ -9,9 +9,12 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from moatlog.analytics import estimates
+from moatlog.detection.context import current_verdicts
+from moatlog.functions.times import utc_date
 from moatlog.models import clusters, forecast
 from moatlog.models.rarity import RarityModel
-from moatlog.plans import dashboards, models
+from moatlog.operators.frames import aggregate, derive
+from moatlog.plans import dashboards, models, streams
 from moatlog.sources.tables import SCHEMAS, read_table
 from tests.support import at, frame, land, records, rows, session, sessions_frame
 
@@ -93,6 +96,14 @@ def test_anomaly_scores_rank_threats_first_without_seeing_a_verdict(spark, data_
     assert ranking_quality(scored) >= 0.8
 
 
+def test_adaptive_scores_rank_threats_first_from_the_past_alone(spark, large_data_dir):
+    hours = derive(streams.stream_adaptive_anomalies(spark, large_data_dir), activity_date=utc_date("hour_start"))
+    days = aggregate(hours, ["srcip", "activity_date"], score="max(score)")
+    verdicts = current_verdicts(read_table(spark, large_data_dir, "analyst_verdicts"))
+    assert ranking_quality(rows(days.join(verdicts, ["srcip", "activity_date"]), "verdict", "score")) >= 0.75
+    assert hours.where("is_anomaly").count() < 0.02 * hours.count()
+
+
 def test_a_saved_rarity_model_scores_unseen_values_highest(spark, tmp_path):
     RarityModel.fit(frame(spark, "x BIGINT", zip([0] * 90 + [10] * 9)), ["x"]).save(spark, str(tmp_path))
     scored = RarityModel.load(spark, str(tmp_path)).score(frame(spark, "x BIGINT", zip([0, 5, 10, 2**62])))

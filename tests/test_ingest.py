@@ -8,14 +8,15 @@ import pytest
 
 from moatlog.jobs.ingest import Ingest, archive_lines, quarantine_failures
 from moatlog.jobs.retention import RetentionPolicy, expire_logs
-from moatlog.operators import filters
+from moatlog.operators import filters, frames
 from moatlog.operators.documents import compact_fields, drop_fields, to_documents
 from moatlog.operators.lookups import Lookups
 from moatlog.operators.normalize import normalize
-from moatlog.operators.parsing import parse_lines
-from moatlog.plans.inputs import parsed_lines
+from moatlog.operators.parsing import LISTENERS, parse_lines
+from moatlog.operators.session_logs import TRAFFIC_DATASETS, to_session_logs
+from moatlog.plans.inputs import parsed_lines, raw_lines
 from moatlog.plans.storage import build_common_schema_documents
-from moatlog.products import select_products
+from moatlog.products import PRODUCTS, select_products
 from moatlog.schema import FIELD_TYPES, flat_name
 from moatlog.settings import IngestSettings
 from moatlog.sources import exports
@@ -81,6 +82,40 @@ def test_a_session_log_becomes_an_enriched_event(spark, data_dir):
     assert event["event"]["ingested"] > event["event"]["created"]
 
 
+def documents_of(spark, data_dir, products):
+    lookups = Lookups.load(
+        spark, data_dir, "field_catalog", "ip_protocols", "code_labels", "public_suffixes", "agent_rules"
+    )
+    events = normalize(raw_lines(spark, data_dir), products, lookups)
+    return {(row["listener"], row["line_id"]): row["document"] for row in records(to_documents(events, LISTENERS))}
+
+
+def test_an_event_does_not_depend_on_which_products_are_ingested_with_it(spark, data_dir):
+    apart = {}
+    for product in PRODUCTS.values():
+        apart |= documents_of(spark, data_dir, [product])
+    assert apart == documents_of(spark, data_dir, list(PRODUCTS.values()))
+
+
+def test_a_large_load_writes_each_date_from_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "_SPREAD_BYTES_PER_CORE", 0)
+    lines = ["<22>date=2024-01-01 time=23:00:00", "<22>1 2024-01-02T00:00:00Z mx - - - - a=1", "timeless"]
+    for number in range(4):
+        land(tmp_path / f"in/{number}.parquet", MIXED_RAW_LINES, line_records("mail", lines, 3 * number))
+    events = Ingest(spark, ["mail"], [Feed(f"{tmp_path}/in")], f"{tmp_path}/store", Lookups()).run().read()
+    assert rows(events.groupBy("event_date").count()) == [(date(2024, 1, 2), 8), (date(2024, 2, 1), 4)]
+    assert len(events.inputFiles()) == 2
+
+
+def test_stored_events_give_the_same_session_logs_as_parsed_lines(spark, data_dir, tmp_path):
+    lines, store = lines_frame(spark, "fgt", [TRAFFIC, "type=event"]), LogStore(spark, str(tmp_path))
+    lookups = Lookups.load(spark, data_dir, "field_catalog", "ip_protocols")
+    archive_lines(lines, store, lookups, Load("all"))
+    (stored,) = records(to_session_logs(store.scan(TRAFFIC_DATASETS), lookups.ip_protocols))
+    assert [stored] == records(to_session_logs(parse_lines(lines, ["fgt"]), lookups.ip_protocols))
+    assert (stored["srcport"], stored["sentpkt"], stored["logid"]) == (1234, None, "0000000013")
+
+
 def test_reruns_crashes_new_files_and_new_products_store_no_line_twice(spark, tmp_path):
     def run(*products):
         store = Ingest(spark, products, [Feed(f"{tmp_path}/landed here")], f"{tmp_path}/store", Lookups()).run()

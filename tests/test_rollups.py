@@ -59,3 +59,12 @@ def test_refresh_counts_late_logs_of_recent_minutes_only_and_can_be_repeated(spa
         assert sessions_by_minute() == {**dict(zip(minutes, (1, 1, 2, 2, 1))), at(): 1}
         assert table().read().count() == 6
     assert final_parts and final_parts <= set(table().parts())
+
+
+def test_folders_that_became_final_on_a_past_day_are_joined(spark, tmp_path):
+    table, minutes = RollupTable(spark, str(tmp_path), BY_ADDRESSES), [at(hours=n) for n in (1, 2, 3, 4, 30)]
+    logs = sessions_frame(spark, [session(ts=minute) for minute in minutes])
+    for minute in minutes:
+        refresh(table, logs, minute)
+    assert rows(table.read(), "minute_start", "sessions") == [(minute, 1) for minute in minutes]
+    assert sorted(table.read([part]).count() for part in table.parts()) == [1, 1, 3]

@@ -13,10 +13,10 @@ STATED = stated_results()
 
 # Between them, these read every payload format and every kind of address lookup.
 SENSITIVE_TO_DAMAGE = (
-    *("decode_syslog_envelope", "extract_fgt_fields", "extract_panos_fields", "extract_smtp_detail"),
-    *("resolve_cef_labels", "extract_edr_audit", "tag_collector_logs", "parse_failure_report", "ingest_edr"),
-    *("registered_domains", "split_urls", "network_direction", "community_id", "lookup_geo_effective"),
-    *("asset_role_matrix", "host_profiles", "slow_scan_summary", "beaconing_pairs"),
+    "decode_syslog_envelope", "extract_fgt_fields", "extract_panos_fields", "extract_smtp_detail",
+    "resolve_cef_labels", "extract_edr_audit", "tag_collector_logs", "parse_failure_report", "ingest_edr",
+    "registered_domains", "split_urls", "network_direction", "community_id", "lookup_geo_effective",
+    "asset_role_matrix", "host_profiles", "slow_scan_summary", "beaconing_pairs",
 )
 
 

@@ -11,6 +11,7 @@ from moatlog.operators.rollups import BY_ADDRESSES
 from moatlog.plans import streams
 from moatlog.sources.managed import Load
 from moatlog.sources.tables import SCHEMAS
+from moatlog.streaming import alerts
 from moatlog.streaming.heavy_talkers import HeavyTalkers
 from moatlog.streaming.rollups import stream_rollup
 from moatlog.streaming.runner import stream_sessions
@@ -83,13 +84,16 @@ def test_live_traffic_updates_open_minutes_and_ignores_those_behind_the_watermar
 
 
 @pytest.mark.parametrize("crash", [(1, False), (2, False), (2, True)])
-def test_a_scan_raises_one_alert_however_late_its_logs(spark, tmp_path, crash):
+def test_a_scan_raises_one_alert_however_late_its_logs(spark, tmp_path, monkeypatch, crash):
+    monkeypatch.setattr(alerts, "MAX_FOLDERS_PER_DATE", 1)
+
     def probes(source, targets, **delay):
         return [session(source, f"10.9.0.{n}", received_at=at(seconds=n, **delay), action="deny") for n in targets]
 
     deliveries = [
         probes("10.0.0.1", range(12)) + probes("10.0.0.2", range(25), days=1) + probes("10.0.0.3", range(19)),
-        probes("10.0.0.1", range(10, 21), days=9) + probes("10.0.0.2", [24]) + probes("10.0.0.3", range(19)),
+        probes("10.0.0.1", range(10, 15), days=9) + probes("10.0.0.3", range(19)),
+        probes("10.0.0.1", range(15, 21), days=9) + probes("10.0.0.2", [24]),
     ]
     assert rows(deliver(spark, streams.stream_scan_alerts, tmp_path, deliveries, crash)) == [
         ("10.0.0.1", at(), at(days=9, seconds=19), 21, 23, 23),
