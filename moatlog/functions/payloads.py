@@ -20,10 +20,14 @@ NO_FIELDS = "CAST(map() AS MAP<STRING, STRING>)"
 # The seven header values of a Common Event Format record, in order.
 CEF_HEADER = ("cefVersion", "deviceVendor", "deviceProduct", "deviceVersion", "deviceEventClassId", "name", "severity")
 
-# Groups: the key, the value with its opening quote, and the value alone.
-_KEY_VALUE = r'(?s)(?<![^ ])([^ =]+)=("?+((?<=")[^"\\]*(?:\\.?[^"\\]*)*+|[^ ]*))"? ?'
-# Groups: the value with its opening quote, and the value alone.
-_CSV_VALUE = r',("?+((?<=")[^"]*(?:""[^"]*)*+|[^,]*))'
+_KEY = r"(?<![^ ])([^ =]+)="
+# Groups: the key, and the value with its opening quote.
+_ESCAPED_PAIR = rf'(?s){_KEY}("[^"\\]*(?:\\.?[^"\\]*)*+|[^ ]*)"? ?'
+# Faster patterns for the keys and for the bare values of a line without backslashes.
+_PLAIN_KEY = rf'{_KEY}(?:"[^"]*"?|[^ ]*) ?'
+_PLAIN_VALUE = r'(?<![^ ])[^ =]+="?+((?<=")[^"]*|[^ ]*)"? ?'
+# One quoted value with its opening quote, or all the plain values up to the next quoted one.
+_CSV_RUN = r'(?s),("[^"]*(?:""[^"]*)*+|.*?(?=,"|\z))'
 _CEF_HEADER_VALUE = r"((?:[^|\\]++|\\.)*+)\|"
 _CEF_START = rf"(?s)^CEF:(?:{_CEF_HEADER_VALUE}){{{len(CEF_HEADER)}}}"
 _CEF_PAIR = r"(?s)(?<![^ ])([A-Za-z0-9]++)=(.*?)(?= [A-Za-z0-9]++=|\z)"
@@ -62,17 +66,12 @@ def to_fields(found: str) -> str:
     return f"coalesce({let('found', found, built)}, {NO_FIELDS})"
 
 
-def _unquoted(values: str, escape: str, replacement: str) -> str:
-    """Values that begin with a quote lose it and have their escapes resolved; others stay."""
-    resolved = substitute("substr(raw, 2)", escape, replacement)
-    return f"""transform({values}, raw -> IF(startswith(raw, '"'), {resolved}, raw))"""
-
-
 def key_value_pairs(text: str) -> str:
     """Space-separated ``key=value``. A quoted value may hold spaces, ``=``, ``\\"`` and ``\\\\``."""
-    escaped = _unquoted(capture_all(text, _KEY_VALUE, 2), r'\\(["\\])', "$1")
-    texts = f"IF(contains({text}, {_BACKSLASH}), {escaped}, {capture_all(text, _KEY_VALUE, 3)})"
-    return pairs(capture_all(text, _KEY_VALUE, 1), texts)
+    unquoted = substitute("substr(raw, 2)", r'\\(["\\])', "$1")
+    texts = f"""transform({capture_all(text, _ESCAPED_PAIR, 2)}, raw -> IF(startswith(raw, '"'), {unquoted}, raw))"""
+    plain = pairs(capture_all(text, _PLAIN_KEY), capture_all(text, _PLAIN_VALUE))
+    return f"IF(contains({text}, {_BACKSLASH}), {pairs(capture_all(text, _ESCAPED_PAIR), texts)}, {plain})"
 
 
 def delimited_pairs(text: str, piece_separator: str, value_separator: str) -> str:
@@ -109,14 +108,10 @@ def cef_pairs(text: str) -> str:
 
 def csv_values(text: str) -> str:
     """Comma-separated values. A quoted one may hold commas and doubled quotes, and may be unclosed."""
-    padded = f"concat(',', {text})"
-    return case(
-        [
-            (f"""contains({text}, '""')""", _unquoted(capture_all(padded, _CSV_VALUE, 1), '""', '"')),
-            (f"""contains({text}, '"')""", capture_all(padded, _CSV_VALUE, 2)),
-        ],
-        f"split({text}, ',')",
-    )
+    # Most values are plain and many are empty. Splitting them in runs is cheaper than matching each.
+    runs = capture_all(f"concat(',', {text})", _CSV_RUN)
+    values = """IF(startswith(run, '"'), array(replace(substr(run, 2), '""', '"')), split(run, ','))"""
+    return f"""IF(contains({text}, '"'), flatten(transform({runs}, run -> {values})), split({text}, ','))"""
 
 
 def positional_fields(text: str, layouts: Layouts) -> str:
@@ -129,6 +124,7 @@ def positional_fields(text: str, layouts: Layouts) -> str:
     log_type = f"get(cells, {_CSV_TYPE_POSITION})"
     aligned = let("cells", csv_values(text), f"IF({one_of(log_type, layouts)}, cells, slice(cells, 2, size(cells)))")
     names = switch(log_type, {name: f"array({', '.join(map(quote, layout))})" for name, layout in layouts.items()})
-    entries = f"CAST(arrays_zip({names}, cells) AS ARRAY<STRUCT<name: STRING, text: STRING>>)"
-    named = f"map_from_entries(filter({entries}, e -> e.text <> '' AND e.name IS NOT NULL))"
+    kept_names = "filter(layout, (name, at) -> octet_length(get(cells, at)) > 0 AND name IS NOT NULL)"
+    kept_texts = "filter(cells, (text, at) -> octet_length(text) > 0 AND get(layout, at) IS NOT NULL)"
+    named = let("layout", names, f"map_from_arrays({kept_names}, {kept_texts})")
     return f"coalesce({let('cells', aligned, named)}, {NO_FIELDS})"

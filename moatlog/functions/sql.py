@@ -78,7 +78,8 @@ def let(name: str, value: str, body: str) -> str:
     Spark generates no code for the body. That also suits long or rarely taken branches, which would
     push a generated method beyond the size that the JVM compiles.
     """
-    return f"transform(array({value}), {name} -> {body})[0]"
+    # A fold over nothing hands its start value straight to the finishing step, and copies no result.
+    return f"aggregate(array(), {value}, (unchanged, nothing) -> unchanged, {name} -> {body})"
 
 
 def null_if_empty(text: str) -> str:

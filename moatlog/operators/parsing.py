@@ -7,7 +7,7 @@ every line and looks at no other, so all of them run unchanged on a stream and n
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 
@@ -134,16 +134,19 @@ def read_fields(parsed: DataFrame, /, **columns: str) -> DataFrame:
     return derive(zipped, **by_position).drop("_values")
 
 
+def mentions(texts: Iterable[str]) -> str:
+    """Whether a raw line contains one of these texts. Catalyst tests this before the line is parsed."""
+    return any_of(f"contains(value, {quote(text)})" for text in texts)
+
+
 def having_fields(parsed: DataFrame, *keys: str) -> DataFrame:
-    """The key/value lines that have one of these fields. Most others are dropped before they are parsed."""
-    mentioned = any_of(f"contains(value, {quote(f'{key}=')})" for key in keys)
-    return parsed.where(f"{mentioned} AND {field(*keys)} IS NOT NULL")
+    """The key/value lines that have one of these fields."""
+    return parsed.where(f"{mentions(f'{key}=' for key in keys)} AND {field(*keys)} IS NOT NULL")
 
 
 def of_type(parsed: DataFrame, *log_types: str) -> DataFrame:
-    """The lines whose field ``type`` is one of these words. Most others are dropped before they are parsed."""
-    mentioned = any_of(f"contains(value, {quote(log_type)})" for log_type in log_types)
-    return parsed.where(f"{mentioned} AND {one_of(field('type'), log_types)}")
+    """The lines whose field ``type`` is one of these words."""
+    return parsed.where(f"{mentions(log_types)} AND {one_of(field('type'), log_types)}")
 
 
 def explode_fields(parsed: DataFrame, *kept: str) -> DataFrame:

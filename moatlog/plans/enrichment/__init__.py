@@ -10,7 +10,7 @@ from moatlog.functions.text import field
 from moatlog.operators import enrich, lookups
 from moatlog.operators.frames import derive, fan_out, select, spread
 from moatlog.operators.lookups import Lookups
-from moatlog.operators.parsing import having_fields
+from moatlog.operators.parsing import having_fields, mentions
 from moatlog.plans.inputs import parsed_lines, product_lines, session_logs
 from moatlog.sources.tables import SCHEMAS, read_lookup_csv
 
@@ -109,7 +109,8 @@ def split_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Browser, operating system and device type behind every user agent that a firewall logged."""
     agent = switch("listener", {listener: field(key) for listener, key in _USER_AGENT_FIELDS.items()})
-    lines = derive(parsed_lines(spark, data_dir, *_USER_AGENT_FIELDS), user_agent_original=agent)
+    lines = parsed_lines(spark, data_dir, *_USER_AGENT_FIELDS).where(f"listener <> 'fgt' OR {mentions(['agent='])}")
+    lines = derive(lines, user_agent_original=agent)
     rules = Lookups.load(spark, data_dir, "agent_rules").ordered_agent_rules
     return select(
         enrich.add_user_agent(lines.where("user_agent_original IS NOT NULL"), rules),

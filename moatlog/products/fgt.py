@@ -240,7 +240,8 @@ _EVENT = {
 
 
 def _route(log_type: str, sources: dict[str, Source], **options) -> Product:
-    return Product(f"fgt_{log_type}", "fgt", sources, route=_is("type", log_type), marker=log_type, **options)
+    markers = (f'type="{log_type}', f"type={log_type}")
+    return Product(f"fgt_{log_type}", "fgt", sources, route=_is("type", log_type), markers=markers, **options)
 
 
 PRODUCTS = (

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from moatlog.functions.network import transport_port
 from moatlog.functions.sql import one_of, only_if, quote
 from moatlog.functions.text import field, integer, list_of, nanoseconds, split_list
 from moatlog.functions.times import epoch_seconds
-from moatlog.operators.parsing import LISTENERS
+from moatlog.operators.parsing import LISTENERS, mentions
 from moatlog.schema import FIELD_TYPES, LIST, LONG, TIME
 from moatlog.settings import IngestSettings
 
@@ -42,7 +42,7 @@ class Product:
             present is converted to the field's type; only a list field takes them all.
         labels: Common fields that hold a label from ``code_labels``, each with its code set and code.
         route: Which of the listener's parsed lines belong to this product.
-        marker: Text that each of those lines contains, so that most others need not be parsed.
+        markers: Texts of which each of those lines contains one, so that most others need not be parsed.
         details: An expression for the map of values nested inside other fields.
         is_flow: Whether a line describes a connection, which gets a direction and a flow hash.
     """
@@ -52,7 +52,7 @@ class Product:
     sources: Mapping[str, Source]
     labels: Mapping[str, tuple[str, str]] = dataclasses.field(default_factory=dict)
     route: str = "TRUE"
-    marker: str | None = None
+    markers: Sequence[str] = ()
     details: str | None = None
     is_flow: bool = False
 
@@ -70,7 +70,7 @@ class Product:
     @property
     def candidates(self) -> str:
         """A cheap test on raw lines that all of this product's lines pass."""
-        return f"{self.listens} AND contains(value, {quote(self.marker)})" if self.marker else self.listens
+        return f"{self.listens} AND {mentions(self.markers)}" if self.markers else self.listens
 
     def expression(self, path: str, settings: IngestSettings) -> str:
         source, data_type = self.sources[path], FIELD_TYPES[path]
