@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from moatlog.operators.frames import derive
 from moatlog.sources.managed import ManagedTable, Part
 
 TARGET_FILE_BYTES = 128 * 2**20
+# Partitions that fit into one file each are rewritten together.
+_SMALL_PARTITIONS_PER_JOB = 256
 
 
 class CompactionError(RuntimeError):
@@ -50,13 +53,16 @@ def compact(
         rows = derive(table.read(old), _position="_metadata.row_index")
         rows = rows.repartitionByRange(wanted, *map(F.expr, order), "_position").drop("_position")
         _replace(table, old, rows, order, merged_folders)
-    if small:
-        # All partitions that fit into one file share a job, with one task for each.
-        old = [part for group in small.values() for part in group]
-        listed = ", ".join(f"array({', '.join(map(quote, values))})" for values in small)
-        own = f"array({', '.join(f'CAST({name} AS STRING)' for name in columns)})"
-        task = F.expr(f"CAST(array_position(array({listed}), {own}) AS INT)")
-        _replace(table, old, table.read(old).repartitionById(len(small), task), order, merged_folders)
+    for batch in batched(small, _SMALL_PARTITIONS_PER_JOB):
+        old = [part for values in batch for part in small[values]]
+        _replace(table, old, _one_task_each(table.read(old), columns, batch), order, merged_folders)
+
+
+def _one_task_each(rows: DataFrame, columns: Sequence[str], partitions: Sequence[tuple]) -> DataFrame:
+    """Unlike hashing, this never puts two partitions into one task while others idle."""
+    listed = ", ".join(f"array({', '.join(map(quote, values))})" for values in partitions)
+    own = f"array({', '.join(f'CAST({name} AS STRING)' for name in columns)})"
+    return rows.repartitionById(len(partitions), F.expr(f"CAST(array_position(array({listed}), {own}) AS INT)"))
 
 
 def _replace(

@@ -16,12 +16,12 @@ _CASE = ["srcip", "activity_date"]
 _CASES_PER_TASK = 200_000
 
 
-def reviewed_cases(sessions: DataFrame, verdicts: DataFrame) -> DataFrame:
+def decided_cases(sessions: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Each decided host day with its ``verdict`` and that day's features, which are 0 without traffic."""
     cases = current_verdicts(verdicts).where("verdict IN ('true_positive', 'false_positive')")
-    reviewed = derive(sessions, activity_date=EVENT_DATE).join(verdicts.select(*_CASE), _CASE, "left_semi")
+    their_logs = derive(sessions, activity_date=EVENT_DATE).join(verdicts.select(*_CASE), _CASE, "left_semi")
     return derive(
-        cases.join(host_days(reviewed), _CASE, "left"), **{name: f"coalesce({name}, 0)" for name in DAY_FEATURES}
+        cases.join(host_days(their_logs), _CASE, "left"), **{name: f"coalesce({name}, 0)" for name in DAY_FEATURES}
     )
 
 

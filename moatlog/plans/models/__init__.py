@@ -53,7 +53,7 @@ def verdict_classifier(
 ) -> DataFrame:
     """Train and save a classifier on the cases before ``training_end``, and rank the later ones with it."""
     verdicts = read_table(spark, data_dir, "analyst_verdicts")
-    cases = materialize(triage.reviewed_cases(session_logs(spark, data_dir), verdicts))
+    cases = materialize(triage.decided_cases(session_logs(spark, data_dir), verdicts))
     earlier, later = (cases.where(f"activity_date {test} {quote(training_end)}") for test in ("<", ">="))
     if earlier.isEmpty():
         ranked = derive(later, probability="0.5D")
