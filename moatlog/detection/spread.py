@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from moatlog.detection.context import current_verdicts
-from moatlog.detection.scans import sweeps
+from moatlog.detection.scans import SCAN_TARGETS, sweeps
 from moatlog.functions.sql import one_of
 from moatlog.functions.times import midnight
 from moatlog.operators import graph
@@ -16,9 +18,9 @@ from moatlog.operators.sessions import DENIED, HOUR_START, directed
 REMOTE_ACCESS_PORTS = (22, 23, 445, 3389, 5900)
 
 
-def _sweepers_and_links(sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _sweepers_and_links(sessions: DataFrame, min_targets: int) -> tuple[DataFrame, DataFrame]:
     """The hosts that swept, and the first time that a sweep of one got through to another."""
-    swept = materialize(sweeps(sessions))
+    swept = materialize(sweeps(sessions, min_targets))
     hosts = aggregate(derive(swept, node="srcip"), ["node"], sweeps="count(*)", first_sweep="min(hour_start)")
     allowed = derive(sessions.where(f"NOT {DENIED} AND srcip <> dstip"), hour_start=HOUR_START)
     in_sweeps = allowed.join(swept, ["srcip", "hour_start"], "left_semi")
@@ -27,9 +29,9 @@ def _sweepers_and_links(sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return hosts, links
 
 
-def lateral_chains(sessions: DataFrame) -> DataFrame:
+def lateral_chains(sessions: DataFrame, min_targets: int = SCAN_TARGETS) -> DataFrame:
     """For each sweeping host, the longest time-ordered chain of sweepers that led to it, and its origin."""
-    hosts, links = _sweepers_and_links(sessions)
+    hosts, links = _sweepers_and_links(sessions, min_targets)
     return select(
         hosts.join(graph.longest_chains(links), "node", "left"),
         host_ip="node",
@@ -39,9 +41,9 @@ def lateral_chains(sessions: DataFrame) -> DataFrame:
     )
 
 
-def incidents(sessions: DataFrame) -> DataFrame:
+def incidents(sessions: DataFrame, min_targets: int = SCAN_TARGETS) -> DataFrame:
     """Group sweeping hosts that reached one another. An incident is named after its lowest address."""
-    hosts, links = _sweepers_and_links(sessions)
+    hosts, links = _sweepers_and_links(sessions, min_targets)
     labelled = hosts.join(graph.connected_components(materialize(links)), "node", "left")
     labelled = materialize(derive(labelled, component="coalesce(component, node)"))
     summary = {"incident": "min(node)", "incident_size": "count(*)", "incident_start": "min(first_sweep)"}
@@ -49,11 +51,11 @@ def incidents(sessions: DataFrame) -> DataFrame:
     return described.withColumnRenamed("node", "host_ip").select("host_ip", "sweeps", *summary)
 
 
-def exposure(sessions: DataFrame, verdicts: DataFrame) -> DataFrame:
+def exposure(sessions: DataFrame, verdicts: DataFrame, ports: Sequence[int] = REMOTE_ACCESS_PORTS) -> DataFrame:
     """Every host that a confirmed compromise could have reached over remote-access sessions, and when."""
     cases = derive(current_verdicts(verdicts).where("verdict = 'true_positive'"), node="srcip")
     confirmed = aggregate(cases, ["node"], reached=midnight("min(activity_date)"))
-    remote = directed(sessions.where(f"{one_of('dstport', REMOTE_ACCESS_PORTS)} AND NOT {DENIED}"), "internal")
+    remote = directed(sessions.where(f"{one_of('dstport', ports)} AND NOT {DENIED}"), "internal")
     hops = select(remote, source="srcip", target="dstip", time="ts").distinct()
     reached = graph.earliest_arrival(hops, confirmed).join(select(confirmed, "node", confirmed="TRUE"), "node", "left")
     return select(reached, host_ip="node", exposed_at="reached", confirmed="coalesce(confirmed, FALSE)")

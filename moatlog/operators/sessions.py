@@ -42,7 +42,7 @@ def with_direction(
     """Add the direction, with ``networks`` (names or CIDR blocks) as the inside.
 
     A frame that already has the column keeps it. So a site with public blocks of its own calls this
-    first, and all reports and detections then follow its view.
+    first, and every report and detection that goes by direction then follows its view.
     """
     if into in df.columns:
         return df
