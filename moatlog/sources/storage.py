@@ -44,14 +44,18 @@ class Storage:
         finally:
             stream.close()
 
-    def create_json(self, path: str, content: Any) -> bool:
-        """Make a file appear complete or not at all. Returns False if the name is already taken."""
-        draft = f"{path.rpartition('/')[0]}/_draft-{unique_name()}"
-        stream = self._fs.create(self._path(draft), False)
+    def create(self, path: str, content: bytes) -> None:
+        """Write a file that must not exist yet."""
+        stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def create_json(self, path: str, content: Any) -> bool:
+        """Make a file appear complete or not at all. Returns False if the name is already taken."""
+        draft = f"{path.rpartition('/')[0]}/_draft-{unique_name()}"
+        self.create(draft, json.dumps(content).encode())
         return self.publish(draft, path)
 
     def publish(self, draft: str, path: str) -> bool:
