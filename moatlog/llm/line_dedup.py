@@ -14,9 +14,9 @@ from xxhash import xxh3_64_intdigest
 from moatlog.functions.sql import let
 from moatlog.llm import bloom
 from moatlog.llm.corpus import DOCUMENT_KEY, TEXT, keyed
-from moatlog.llm.skew import split_count
 from moatlog.llm.tasks import as_bytes, map_texts
 from moatlog.operators.frames import aggregate, derive, select
+from moatlog.operators.skew import split_count
 
 
 def line_keys(text: bytes, min_chars: int) -> dict[bytes, list[int]]:

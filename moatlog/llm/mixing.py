@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moatlog.llm.corpus import DOCUMENT_KEY, TEXT, words
-from moatlog.llm.skew import count_below, split_count, with_total_before
 from moatlog.llm.tasks import arrow_schema
 from moatlog.operators.frames import aggregate, collect_bounded, derive, materialize, select
+from moatlog.operators.skew import count_below, split_count, with_total_before
 
 MAX_SOURCES = 100_000
 WORD_COUNT = f"size({words(TEXT)})"

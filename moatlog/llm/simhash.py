@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
 from moatlog.llm.corpus import DOCUMENT_KEY, TEXT, keyed
-from moatlog.llm.skew import salted_lookup
 from moatlog.llm.tasks import as_bytes, map_texts, ship_package
 from moatlog.operators.frames import aggregate, derive, materialize, select
 from moatlog.operators.graph import connected_components
+from moatlog.operators.skew import salted_lookup
 
 SEED = 42
 TILE_SIZE = 1024
