@@ -24,8 +24,10 @@ from moatlog.operators.frames import select
 EDITS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT, replacement: STRING>>"
 TREE = "STRUCT<chars: ARRAY<INT>, tokens: ARRAY<INT>>"
 
-# The GPT-2 pre-tokens. White space is matched lazily, as a greedy match overflows the stack on huge runs.
-PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+?(?=\s\S|\z)|\s"""
+# The GPT-2 pre-tokens. Their rule that a run of white space leaves its last character to what follows is applied
+# separately, because a pattern that looks ahead makes the tokenizer fail on huge runs.
+PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+_BEFORE_LAST_SPACE = re.compile(r"(?<=[^\S\x1c-\x1f])(?=[^\S\x1c-\x1f][\S\x1c-\x1f])")
 # Two characters between which a pre-token ends in any context.
 _SURE_BOUNDARY = re.compile(r"\S[ \t-\r]|[^\W_][!-/:-@\[-`{-~、。，]")
 
@@ -42,7 +44,7 @@ class RankFileTokenizer:
         return tiktoken.Encoding("ranks", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
 
     def count(self, text: str) -> int:
-        return len(self._encoding.encode_ordinary(text))
+        return sum(len(self._encoding.encode_ordinary(part)) for part in _BEFORE_LAST_SPACE.split(text))
 
 
 class SegmentTree:
