@@ -89,10 +89,10 @@ def calibrate(margin: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(fitted[0]), float(fitted[1])
 
 
-def precision_threshold(probabilities: np.ndarray, labels: np.ndarray, precision: float) -> float:
-    """The lowest threshold, from even odds up, at which the held-out selections have this ``precision``."""
+def precision_threshold(probabilities: np.ndarray, precision: float) -> float:
+    """The lowest threshold, from even odds up, above which these calibrated probabilities average ``precision``."""
     for threshold in np.linspace(0.5, 1, 101):
-        selected = labels[probabilities > threshold]
+        selected = probabilities[probabilities > threshold]
         if selected.sum() >= precision * len(selected):
             break
     return float(threshold)

@@ -49,6 +49,8 @@ class Generator(NamedTuple):
 
 _NAME, _LABEL = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
 _AT, _DOT = r"(?: ?[(\[{]at[)\]}] ?| at | ?@ ?)", r"(?: ?[(\[{](?:dot|\.)[)\]}] ?| dot |\.)"
+_DIALLED = r"(?=[0-9(+])(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?"
+_NEXT_GROUP = rf"[ ./-][0-9]{{2,8}}+(?![0-9:a-f]|(?:{_DOT}[0-9]+){{3}})"
 GENERATORS = (
     Generator("email", "@", rf"(?:(?<!{_NAME})|\G){_NAME}++@{_LABEL}++(?:\.{_LABEL}++)++", "TRUE"),
     Generator("email", r"(?i)@|at[)\]}]| dot ", rf"(?i)(?<!{_NAME}){_NAME}++{_AT}{_LABEL}++(?:{_DOT}{_LABEL}++)++"),
@@ -58,11 +60,8 @@ GENERATORS = (
     Generator("card", "[0-9]", r"[0-9](?:[\x20-]?[0-9])++", _IS_CARD),
     Generator("card", "[0-9]", r"(?<![0-9])[0-9]{4}([ .-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})(?![0-9])"),
     Generator("phone", "[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", f"length({digits('value')}) BETWEEN 9 AND 15"),
-    Generator(
-        "phone",
-        "[0-9]",
-        r"(?=[0-9(+])(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,5}\) ?)?[0-9]{2,12}+(?:[ ./-][0-9]{2,8}+(?![0-9]|(?:\.[0-9]+){3})){0,4}(?![0-9])",
-    ),
+    Generator("phone", "[0-9]", rf"{_DIALLED}(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[.-])[0-9]{{3}}[.-][0-9]{{4}}(?![0-9])"),
+    Generator("phone", "[0-9]", rf"{_DIALLED}(?:\([0-9]{{2,5}}\) ?)?[0-9]{{2,12}}+(?:{_NEXT_GROUP}){{0,4}}(?![0-9])"),
 )
 
 # Words, in English, German, French and Spanish, that announce personal data or a harmless look-alike.
@@ -105,6 +104,7 @@ FEATURES = {
     "passes_luhn": f"({_IS_CARD})",
     "has_octets": _HAS_OCTETS,
     "is_date": matches("value", r"(19|20)\d\d\D[01]\d\D[0-3]\d.*|[0-3]?\d\D[0-3]?\d\D(19|20)\d\d.*"),
+    "lists_years": matches("value", r"(?:(?:19|20)\d\d\D?)++"),
     "ends_in_letters": _holds("right(value, 2)", "[A-Za-z]{2}"),
     "glued_before": _holds("before", r"(?:[0-9A-Za-z#$€/]|[0-9][.,:-])\z"),
     "glued_after": _holds("after", r"^(?:[0-9A-Za-z/]|[.,-][0-9])"),

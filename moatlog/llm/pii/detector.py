@@ -54,10 +54,7 @@ def fit_detector(
     labels, kinds, margins = held_out[:, 1], held_out[:, 2], boosting.margins(trees, held_out[:, 2:])
     slope, offset = boosting.calibrate(margins, labels)
     probabilities = boosting.sigmoid(slope * margins + offset)
-    thresholds = (
-        boosting.precision_threshold(probabilities[kinds == kind], labels[kinds == kind], precision)
-        for kind in range(len(KINDS))
-    )
+    thresholds = (boosting.precision_threshold(probabilities[kinds == kind], precision) for kind in range(len(KINDS)))
     return Detector(trees, slope, offset, tuple(thresholds))
 
 

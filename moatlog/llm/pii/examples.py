@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moatlog.functions.sql import case, let, quote, struct, substitute
+from moatlog.functions.sql import case, let, only_if, quote, struct, substitute
 from moatlog.llm.corpus import TEXT
 from moatlog.llm.pii.candidates import HARMLESS_CUES, PERSONAL_CUES, UNITS, digits, luhn_remainder
 from moatlog.operators.frames import derive, select
@@ -41,6 +43,7 @@ HARMLESS_FORMATS = (
     "N.#.N###.##", "N##.N##.N##.N##.N##", "N.N##.###.N##", "W@N.#.#", "N ### ###", "N# N# N# N#", "N###.##", "#.########",
     "978-#-###-#####-#", "978##########", "N######", "N#####################", "XX:XX:XX:XX:XX:XX", "XXXXa::bXXXX",
     "XXXXXXXX-XXXX-4XXX-XXXX-XXXXXXXXXXXX", "XXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXX", "Xa################fX", "Xb##########cX",
+    "N N N N N N N N N N N N N N", "N# N## N# N### N# N## N N### N##", "19## 19## 20## 20## 20## 20##",
 )
 
 _SNIPPET_CHARS = 40
@@ -51,22 +54,41 @@ def _draw(choices: int | str, *purpose: str) -> str:
     return f"CAST(pmod(xxhash64(id, {', '.join(purpose)}), {choices}) AS INT)"
 
 
-def _pick(choices: list[str] | tuple[str, ...], purpose: str) -> str:
+def _pick(choices: Sequence[str], purpose: str) -> str:
     return f"array({', '.join(map(quote, choices))})[{_draw(len(choices), quote(purpose))}]"
 
 
-def _filled(pattern: str) -> str:
-    word = f"translate(CAST({_draw(10**6, 'place')} + 100 AS STRING), '0123456789', 'aeiolmnrst')"
-    symbols = {"#": _draw(10, "place"), "N": f"2 + {_draw(8, 'place')}", "O": _draw(256, "place"), "W": word}
-    symbols["X"] = f"lower(hex({_draw(16, 'place')}))"
+def _filled(pattern: str, purpose: str) -> str:
+    def below(limit: int) -> str:
+        return _draw(limit, quote(purpose), "place")
+
+    symbols = {
+        "#": below(10),
+        "N": f"2 + {below(8)}",
+        "O": below(256),
+        "X": f"lower(hex({below(16)}))",
+        "W": f"translate(CAST({below(10**6)} + 100 AS STRING), '0123456789', 'aeiolmnrst')",
+    }
     replaced = case(((f"symbol = '{s}'", f"CAST({value} AS STRING)") for s, value in symbols.items()), "symbol")
     drawn = f"array_join(transform(split({pattern}, ''), (symbol, place) -> {replaced}), '')"
-    check_digit = f"(10 - {luhn_remainder(f'concat({digits("drawn")}, 0)')}) % 10"
-    return let("drawn", drawn, f"replace(drawn, 'L', CAST({check_digit} AS STRING))")
+    remainder = luhn_remainder(f"concat({digits('drawn')}, 0)")
+    return let("drawn", drawn, f"replace(drawn, 'L', CAST((10 - {remainder}) % 10 AS STRING))")
+
+
+def _pick_format(by_contexts: Mapping[str, Mapping[str | None, Sequence[str]]], purpose: str) -> str:
+    """A ``kind``, a ``pattern`` and the contexts that it is ``personal_in``. Doubtful formats come up more often."""
+    formats = [
+        struct({"kind": quote(kind), "pattern": quote(pattern), "personal_in": quote(contexts)})
+        for contexts, by_kind in by_contexts.items()
+        for kind, patterns in by_kind.items()
+        for pattern in patterns * (3 if by_kind in (LIKELY_FORMATS, UNLIKELY_FORMATS) else 1)
+    ]
+    return f"array({', '.join(formats)})[{_draw(len(formats), quote(purpose))}]"
 
 
 def planted_examples(docs: DataFrame, n_examples: int = 8000, n_snippets: int = 500) -> DataFrame:
-    """``n_examples`` short texts with their true ``spans``. Half hold personal data, and half a look-alike.
+    """``n_examples`` short texts with their true ``spans``. Each holds personal data or a look-alike,
+    and some a second value right after it.
 
     Their context comes from at most ``n_snippets`` distinct snippets of ``docs``, chosen by hash and cleared
     of their own digits.
@@ -75,17 +97,11 @@ def planted_examples(docs: DataFrame, n_examples: int = 8000, n_snippets: int =
     sample = select(docs, snippet=substitute(snippet, "[0-9@:]", "")).distinct().orderBy(F.xxhash64("snippet"))
     snippets = ["", *(row.snippet for row in sample.limit(n_snippets).collect())]
 
-    personal_in = {"cued plain disowned": DISTINCT_FORMATS, "cued plain": LIKELY_FORMATS, "cued": UNLIKELY_FORMATS}
-    formats = [
-        struct({"kind": quote(kind), "pattern": quote(pattern), "personal_in": quote(contexts)})
-        for contexts, by_kind in {**personal_in, "": {None: HARMLESS_FORMATS}}.items()
-        for kind, patterns in by_kind.items()
-        # Formats whose meaning depends on their context need more examples.
-        for pattern in patterns * (3 if by_kind in (LIKELY_FORMATS, UNLIKELY_FORMATS) else 1)
-    ]
+    uncued = {"cued plain disowned": DISTINCT_FORMATS, "cued plain": LIKELY_FORMATS}
     chosen = derive(
         docs.sparkSession.range(n_examples),
-        format=f"array({', '.join(formats)})[{_draw(len(formats), quote('format'))}]",
+        format=_pick_format({**uncued, "cued": UNLIKELY_FORMATS, "": {None: HARMLESS_FORMATS}}, "format"),
+        next_format=_pick_format(uncued, "next format"),
         context=_pick(("plain", "plain", "plain", "cued", "disowned"), "context"),
         by_unit=f"{_draw(4, quote('by unit'))} = 0",
     )
@@ -98,13 +114,16 @@ def planted_examples(docs: DataFrame, n_examples: int = 8000, n_snippets: int =
         "''",
     )
     unit = f"IF(context = 'disowned' AND by_unit, concat(' ', {_pick(UNITS, 'unit')}), '')"
+    has_next = f"context = 'plain' AND {_draw(6, quote('has next'))} = 0"
     parts = derive(
         chosen,
         before=f"concat({_pick(snippets, 'before')}, ' ', {cue})",
-        value=_filled("format.pattern"),
+        value=_filled("format.pattern", "value"),
+        next_value=f"IF({has_next}, concat(' ', {_filled('next_format.pattern', 'next value')}), '')",
         after=f"concat({unit}, {_pick((' ', ', ', '. ', chr(10)), 'break')}, {_pick(snippets, 'after')})",
     )
-    span = struct({"kind": "format.kind", "start": "length(before)", "end": "length(before) + length(value)"})
-    return select(
-        parts, text="concat(before, value, after)", spans=f"IF(contains(format.personal_in, context), array({span}), array())"
-    )
+    end = "length(before) + length(value)"
+    span = struct({"kind": "format.kind", "start": "length(before)", "end": end})
+    next_span = struct({"kind": "next_format.kind", "start": f"{end} + 1", "end": f"{end} + length(next_value)"})
+    spans = (only_if("contains(format.personal_in, context)", span), only_if("next_value <> ''", next_span))
+    return select(parts, text="concat(before, value, next_value, after)", spans=f"array_compact(array({', '.join(spans)}))")
