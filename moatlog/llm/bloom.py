@@ -68,7 +68,8 @@ def seen_twice(texts: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], n_
     def merge_range(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         all_once, all_twice = np.zeros((2, range_words), np.int64)
         for batch in batches:
-            positions, once, twice = _merge(*(batch[name].flatten().to_numpy() for name in ("positions", "once", "twice")))
+            listed = (batch[name].flatten().to_numpy() for name in ("positions", "once", "twice"))
+            positions, once, twice = _merge(*listed)
             all_twice[positions] |= twice | once & all_once[positions]
             all_once[positions] |= once
         yield pa.RecordBatch.from_pydict({"start": [key[0].as_py() * range_words], "words": [all_twice.tobytes()]})

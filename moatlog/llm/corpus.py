@@ -15,6 +15,7 @@ DOC_ID = "CAST(doc_id AS BIGINT)"
 TEXT = "coalesce(text, '')"
 # What results are joined back by. Structs compare nulls as equal, and the hash tells apart rows that share an id.
 DOCUMENT_KEY = f"named_struct('doc_id', {DOC_ID}, 'text_hash', xxhash64({TEXT}))"
+KEY_TYPE = "STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:

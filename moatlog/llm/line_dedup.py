@@ -13,7 +13,7 @@ from xxhash import xxh3_64_intdigest
 
 from moatlog.functions.sql import let
 from moatlog.llm import bloom
-from moatlog.llm.corpus import DOCUMENT_KEY, TEXT, keyed
+from moatlog.llm.corpus import DOCUMENT_KEY, KEY_TYPE, TEXT, keyed
 from moatlog.llm.tasks import as_bytes, map_texts
 from moatlog.operators.frames import aggregate, derive, select
 from moatlog.operators.skew import split_count
@@ -58,7 +58,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 10, max_filter_bytes: int =
         rows, keys, lines = [*zip(*compress(keyed_lines, bloom.contains(twice.value, hashes)))] or ((), (), ())
         return {"document": batch["document"].take(pa.array(rows, pa.int64())), "key": keys, "lines": lines}
 
-    suspects = map_texts(texts, find_suspects, f"document {dict(texts.dtypes)['document']}, key BINARY, lines ARRAY<INT>")
+    suspects = map_texts(texts, find_suspects, f"document {KEY_TYPE}, key BINARY, lines ARRAY<INT>")
     return aggregate(_later_holders(suspects), ["document"], lines="flatten(collect_set(lines))")
 
 
@@ -86,7 +86,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, max_filter_bytes: int = bl
     A null text is one empty line, and a text that loses every line becomes empty. Rows that share an id
     are one document, and a null id comes after all others. The size of the filter never affects the result.
     """
-    joined = keyed(docs).join(repeated_lines(docs, min_chars, max_filter_bytes).hint("shuffle_hash"), "document", "left")
+    losses = repeated_lines(docs, min_chars, max_filter_bytes)
+    joined = keyed(docs).join(losses.hint("shuffle_hash"), "document", "left")
     text = "coalesce(row.text, '')"
     remaining = "transform(array_except(sequence(0, size(all_lines) - 1), lines), number -> all_lines[number])"
     kept = let("all_lines", f"split({text}, '\\n')", f"array_join({remaining}, '\\n')")

@@ -55,17 +55,18 @@ class MinHash:
         return let("words", words(f"lower({text})"), hashes)
 
     def _bin_minima(self, hashes: str) -> str:
-        """The smallest of the 63-bit hashes in each bin, or null. Every bin's ceiling joins them, so none is skipped."""
+        """Each bin's smallest 63-bit hash, or null. The bins' ceilings are sorted in, so that none is skipped."""
         shift = 64 - self.bins.bit_length()
         ceiling = 2**shift - 1
         ceilings = f"sequence({ceiling}L, {2**63 - 1}L, {2**shift}L)"
         opens_bin = f"at = 0 OR (hash ^ ascending[at - 1]) > {ceiling}L"
-        firsts = let("ascending", f"sort_array(concat({hashes}, {ceilings}))", f"filter(ascending, (hash, at) -> {opens_bin})")
+        ascending = f"sort_array(concat({hashes}, {ceilings}))"
+        firsts = let("ascending", ascending, f"filter(ascending, (hash, at) -> {opens_bin})")
         return f"transform({firsts}, hash -> IF(hash & {ceiling}L = {ceiling}L, NULL, hash))"
 
     def _densified(self, minima: str) -> str:
         """After some direct probes, the rest of a bin's order is that of a hash, and only filled bins need ranking."""
-        probes = (f"minima[CAST(xxhash64(bin, {attempt}L) & {self.bins - 1} AS INT)]" for attempt in range(_DIRECT_PROBES))
+        probes = (f"minima[CAST(xxhash64(bin, {n}L) & {self.bins - 1} AS INT)]" for n in range(_DIRECT_PROBES))
         ranked = f"transform(filled, donor -> xxhash64(bin, donor) & {-self.bins} | donor)"
         last_resort = f"minima[CAST(array_min({ranked}) & {self.bins - 1} AS INT)]"
         borrowed = f"transform(minima, (own, bin) -> coalesce(own, {', '.join(probes)}, {last_resort}))"

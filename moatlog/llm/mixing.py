@@ -62,8 +62,8 @@ class Mixture(NamedTuple):
     def usage(self) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, ``source_size``, ``target`` and how much the mix has ``taken``."""
         taken = aggregate(self.schedule, ["member"], taken="sum(length)")
-        joined = derive(self.members.join(taken, "member", "left"), taken="coalesce(taken, 0)")
-        return joined.select("member.item.document.doc_id", "size", "source_size", "target", "taken", "member.item.source")
+        joined = derive(self.members.join(taken, "member", "left"), taken="coalesce(taken, 0)", item="member.item")
+        return joined.select("item.document.doc_id", "size", "source_size", "target", "taken", "item.source")
 
     def arrange(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, whole, once for each epoch that takes from them, in the order of the schedule.
@@ -103,10 +103,13 @@ def mix_sources(
         [list(sizes), list(range(len(sizes))), list(sizes.values()), list(targets.values())],
         arrow_schema("name STRING, source_number INT, source_size BIGINT, target DOUBLE"),
     )
-    members = members.join(F.broadcast(spark.createDataFrame(sources)), F.expr("member.item.source <=> name")).drop("name")
+    members = members.join(F.broadcast(spark.createDataFrame(sources)), F.expr("member.item.source <=> name"))
     slots = slot_ranks(spark, [-(-int(target) // block_size) for target in targets.values()])
     schedule = _pieces(members, block_size, seed).join(slots, ["source_number", "block"])
-    return Mixture(members.drop("source_number"), schedule.select("slot", "position", "member", "epoch", "start", "length"))
+    return Mixture(
+        members.select("member", "size", "source_size", "target"),
+        schedule.select("slot", "position", "member", "epoch", "start", "length"),
+    )
 
 
 def slot_ranks(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
@@ -124,7 +127,7 @@ def slot_ranks(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
 
 
 def _pieces(members: DataFrame, block_size: int, seed: int) -> DataFrame:
-    """Lay out each source's documents in a new random order for each epoch, up to its target, and cut them in blocks."""
+    """Lay out each source's documents up to its target, shuffled anew for each epoch, and cut them in blocks."""
     epochs = "explode(sequence(0, CAST((floor(target) - 1) DIV source_size AS INT)))"
     repeated = select(members.where("size > 0 AND target >= 1"), "*", epoch=epochs)
     drawn = derive(repeated, draw=f"shiftrightunsigned(xxhash64({seed}, epoch, member), 1)")

@@ -35,7 +35,8 @@ class PieceModel:
         model = ModelProto.FromString(Path(path).read_bytes())
         trainer, normalizer = model.trainer_spec, model.normalizer_spec
         texts = [piece.piece.replace(WORD_MARK, " ") for piece in model.pieces]
-        self._pieces = {texts[n]: (n, piece.score) for n, piece in enumerate(model.pieces) if piece.type == _KIND.NORMAL}
+        normal = (n for n, piece in enumerate(model.pieces) if piece.type == _KIND.NORMAL)
+        self._pieces = {texts[n]: (n, model.pieces[n].score) for n in normal}
         unsupported = {
             "is neither BPE nor unigram": trainer.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM),
             "has no byte fallback": not trainer.byte_fallback,
@@ -64,7 +65,8 @@ class PieceModel:
     def _marked_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All words with the spaces before them, and where each text's begin. No piece can span two of them."""
         texts = pc.replace_substring(texts.cast(pa.string()), WORD_MARK, " ")
-        data, offsets = byte_view(pc.binary_join_element_wise(pc.if_else(pc.equal(texts, ""), "", self._prefix), texts, ""))
+        prefixes = pc.if_else(pc.equal(texts, ""), "", self._prefix)
+        data, offsets = byte_view(pc.binary_join_element_wise(prefixes, texts, ""))
         space, alone = data == ord(" "), self._in_no_piece[data]
         boundary = np.zeros(len(data) + 1, bool)
         boundary[1:-1] = space[1:] & ~space[:-1] | alone[1:] | alone[:-1]
@@ -78,7 +80,8 @@ class PieceModel:
         words, first_words = self._marked_words(texts)
         words = words.dictionary_encode()
         order = pc.sort_indices(words.dictionary).to_numpy()
-        ids, offsets = map(np.asarray, self._lattice.segment(words.dictionary.take(order).to_numpy(zero_copy_only=False)))
+        ascending = words.dictionary.take(order).to_numpy(zero_copy_only=False)
+        ids, offsets = map(np.asarray, self._lattice.segment(ascending))
         encoded = pa.ListArray.from_arrays(offsets, ids).take(np.argsort(order)).take(words.indices)
         return pa.ListArray.from_arrays(encoded.offsets.take(first_words), encoded.values)
 
@@ -90,7 +93,8 @@ class PieceModel:
         starts, ends = offsets[bounds[:-1]], offsets[bounds[1:]]
         # The space that encoding put in front goes again, if a text's first visible piece has it.
         filled = starts < ends
-        starts[filled] += len(self._prefix) * self._is_marked[ids[np.searchsorted(offsets, starts[filled], "right") - 1]]
+        first_visible = ids[np.searchsorted(offsets, starts[filled], "right") - 1]
+        starts[filled] += len(self._prefix) * self._is_marked[first_visible]
         return [data[start:end].tobytes().decode(errors="replace") for start, end in zip(starts, ends)]
 
 

@@ -60,7 +60,8 @@ def _merit(residual: np.ndarray, weight: np.ndarray) -> np.ndarray:
 def _evaluate(tree: Tree, features: np.ndarray) -> np.ndarray:
     if not isinstance(tree, Split):
         return np.full(len(features), tree)
-    return np.where(features[:, tree.feature] <= tree.cut, _evaluate(tree.low, features), _evaluate(tree.high, features))
+    is_low = features[:, tree.feature] <= tree.cut
+    return np.where(is_low, _evaluate(tree.low, features), _evaluate(tree.high, features))
 
 
 def margins(trees: list[Tree], features: np.ndarray) -> np.ndarray:

@@ -58,7 +58,7 @@ GENERATORS = (
     Generator("ip", "[0-9]", rf"(?<![0-9])[0-9]{{1,3}}(?:{_DOT}[0-9]{{1,3}}){{3}}(?![0-9])"),
     Generator("ip", ":", r"(?<![0-9A-Za-z:])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![0-9A-Za-z:])"),
     Generator("card", "[0-9]", r"[0-9](?:[\x20-]?[0-9])++", _IS_CARD),
-    Generator("card", "[0-9]", r"(?<![0-9])[0-9]{4}([ .-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})(?![0-9])"),
+    Generator("card", "[0-9]", r"(?<!\d)\d{4}([ .-]?)(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})(?!\d)"),
     Generator("phone", "[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", f"length({digits('value')}) BETWEEN 9 AND 15"),
     Generator("phone", "[0-9]", rf"{_DIALLED}(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[.-])[0-9]{{3}}[.-][0-9]{{4}}(?![0-9])"),
     Generator("phone", "[0-9]", rf"{_DIALLED}(?:\([0-9]{{2,5}}\) ?)?[0-9]{{2,12}}+(?:{_NEXT_GROUP}){{0,4}}(?![0-9])"),
@@ -126,7 +126,8 @@ def running(values: str, combine: str) -> str:
         return f"slice(aggregate({items}, array({start}), (folds, b) -> {step}), 1, size({items}))"
 
     blocks = "transform(sequence(1, size(numbers) + 1, 256), at -> slice(numbers, at, 256))"
-    carried = let("totals", f"transform(blocks, block -> aggregate(block, 0, (a, b) -> {combine}))", prefixes("totals", "0"))
+    totals = f"transform(blocks, block -> aggregate(block, 0, (a, b) -> {combine}))"
+    carried = let("totals", totals, prefixes("totals", "0"))
     folded = f"flatten(zip_with(blocks, {carried}, (block, carry) -> {prefixes('block', 'carry')}))"
     return let("blocks", let("numbers", values, blocks), folded)
 
@@ -146,13 +147,13 @@ def candidates(text: str) -> str:
         let("after", f"substring(hits.gaps[n + 1], 1, {_CHARS_AFTER})", f"array(hits.kind, {features})"),
     )
     start = "passed[n] + length(hits.gaps[n])"
-    proposal = struct(
-        {"kind": "hits.kind", "start": start, "end": f"{start} + length(value)", "certain": "hits.certain[n]", "features": described}
-    )
+    span = {"kind": "hits.kind", "start": start, "end": f"{start} + length(value)"}
+    proposal = struct({**span, "certain": "hits.certain[n]", "features": described})
+    worthwhile = f"hits.certain[n] OR length(value) >= {_MIN_DOUBTFUL_CHARS}"
     proposals = let(
         "passed",
         running("transform(hits.values, (value, n) -> length(hits.gaps[n]) + length(value))", "a + b"),
-        f"transform(hits.values, (value, n) -> IF(hits.certain[n] OR length(value) >= {_MIN_DOUBTFUL_CHARS}, {proposal}, NULL))",
+        f"transform(hits.values, (value, n) -> IF({worthwhile}, {proposal}, NULL))",
     )
     by_generator = f"transform(filter({let('searched', text, found)}, hits -> hits IS NOT NULL), hits -> {proposals})"
     return f"filter(flatten({by_generator}), proposal -> proposal IS NOT NULL)"

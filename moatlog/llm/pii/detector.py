@@ -47,7 +47,8 @@ def fit_detector(
         features="found.features",
     )
     sample = labelled.orderBy("draw", "features").limit(max_candidates).collect()
-    table = np.array([(draw % 4, label, *features) for draw, label, features in sample], int).reshape(-1, len(FEATURES) + 3)
+    listed = [(draw % 4, label, *features) for draw, label, features in sample]
+    table = np.array(listed, int).reshape(-1, len(FEATURES) + 3)
     fitting, held_out = table[table[:, 0] > 0], table[table[:, 0] == 0]
 
     trees = boosting.fit_trees(fitting[:, 2:], fitting[:, 1], n_trees, depth)
@@ -94,7 +95,8 @@ def redact(docs: DataFrame, spans: str = "spans", into: str = "text") -> DataFra
     A text without spans, null included, stays as it is.
     """
     gap = "array_join(slice(characters, reach[n] + 1, span.start - reach[n]), '')"
-    marked = f"transform({spans}, (span, n) -> IF(span.start < reach[n], '', concat({gap}, '[', upper(span.kind), ']')))"
+    gap_and_mark = f"concat({gap}, '[', upper(span.kind), ']')"
+    marked = f"transform({spans}, (span, n) -> IF(span.start < reach[n], '', {gap_and_mark}))"
     pieces = let("characters", "split(text, '')", let("reach", running(f"{spans}.end", "greatest(a, b)"), marked))
     redacted = f"concat(array_join({pieces}, ''), substring(text, array_max({spans}.end) + 1))"
     return docs.withColumn(into, F.expr(f"IF(size({spans}) > 0, {redacted}, text)"))

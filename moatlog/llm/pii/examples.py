@@ -23,7 +23,9 @@ DISTINCT_FORMATS = {
         "O[.]O[.]O[.]O", "O.O.O[.]O", "O dot O dot O dot O", "2XXX:XXX:XXXX:XX:XXXX:XXXX:XXX:XXXX",
         "2XXX:XXXX:XX::XX", "fe80::XXXX:XXXX:XXXX:XXXX", "2XXX:XXX::X",
     ),
-    "card": ("4##############L", "5### #### #### ###L", "4###-####-####-###L", "37## ###### ####L", "4###.####.####.###L"),
+    "card": (
+        "4##############L", "5### #### #### ###L", "4###-####-####-###L", "37## ###### ####L", "4###.####.####.###L"
+    ),
     "phone": (
         "+1 (N##) N##-####", "+N# ## #### ####", "+N#N########", "+N# N##/######", "(N##) N##-####", "(0N#) ########",
         "0N ## ## ## ##", "0N##/#######", "00N# N## ######",
@@ -39,10 +41,12 @@ LIKELY_FORMATS = {
 UNLIKELY_FORMATS = {"phone": ("N#########", "N##-####", "N## ### ###"), "card": ("N#############",)}
 # Dates, times, versions, amounts, catalogue numbers, hardware addresses and the like.
 HARMLESS_FORMATS = (
-    "20##-0N-1#", "1#.0N.19##", "0N/2#/20##", "20##-0N-2# 1#:3#:4#", "1#:2#:3#", "19##-20##", "17########", "17###########",
-    "N.#.N###.##", "N##.N##.N##.N##.N##", "N.N##.###.N##", "W@N.#.#", "N ### ###", "N# N# N# N#", "N###.##", "#.########",
+    "20##-0N-1#", "1#.0N.19##", "0N/2#/20##", "20##-0N-2# 1#:3#:4#", "1#:2#:3#", "19##-20##",
+    "17########", "17###########",
+    "N.#.N###.##", "N##.N##.N##.N##.N##", "N.N##.###.N##", "W@N.#.#",
+    "N ### ###", "N# N# N# N#", "N###.##", "#.########",
     "978-#-###-#####-#", "978##########", "N######", "N#####################", "XX:XX:XX:XX:XX:XX", "XXXXa::bXXXX",
-    "XXXXXXXX-XXXX-4XXX-XXXX-XXXXXXXXXXXX", "XXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXX", "Xa################fX", "Xb##########cX",
+    "XXXXXXXX-XXXX-4XXX-XXXX-XXXXXXXXXXXX", "X" * 40, "Xa################fX", "Xb##########cX",
     "N N N N N N N N N N N N N N", "N# N## N# N### N# N## N N### N##", "19## 19## 20## 20## 20## 20##",
 )
 
@@ -126,4 +130,5 @@ def planted_examples(docs: DataFrame, n_examples: int = 8000, n_snippets: int =
     span = struct({"kind": "format.kind", "start": "length(before)", "end": end})
     next_span = struct({"kind": "next_format.kind", "start": f"{end} + 1", "end": f"{end} + length(next_value)"})
     spans = (only_if("contains(format.personal_in, context)", span), only_if("next_value <> ''", next_span))
-    return select(parts, text="concat(before, value, next_value, after)", spans=f"array_compact(array({', '.join(spans)}))")
+    listed = f"array_compact(array({', '.join(spans)}))"
+    return select(parts, text="concat(before, value, next_value, after)", spans=listed)

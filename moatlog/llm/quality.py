@@ -110,7 +110,9 @@ def model_from_moments(moments: Mapping[int, np.ndarray], pooling: float, shrink
     return QualityModel(gaussian(0), gaussian(1))
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, pooling: float = 0.5, shrinkage: float = 0.05) -> QualityModel:
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, pooling: float = 0.5, shrinkage: float = 0.05
+) -> QualityModel:
     """Learn from all documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
     ``pooling`` moves each class's covariance toward the pooled one, and ``shrinkage`` toward its own
@@ -124,7 +126,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, pooling: float = 0.5,
     points = map_texts(select(docs, doc_id=DOC_ID, text=TEXT), describe, "doc_id BIGINT, point ARRAY<DOUBLE>")
     examples = points.join(labels.where("quality IN (0, 1)").select("doc_id", "quality"), "doc_id").distinct()
     extended = select(examples, "quality", point="array_prepend(point, 1D)")
-    products = extended.selectExpr("quality", "posexplode(flatten(transform(point, x -> transform(point, y -> x * y))))")
+    outer_product = "flatten(transform(point, x -> transform(point, y -> x * y)))"
+    products = extended.selectExpr("quality", f"posexplode({outer_product})")
     moments = {label: np.zeros((len(STATISTICS) + 1,) * 2) for label in (0, 1)}
     for label, position, total in aggregate(products, ["quality", "pos"], total="sum(col)").collect():
         moments[label].flat[position] = total

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
-from moatlog.llm.corpus import DOCUMENT_KEY, TEXT, keyed
+from moatlog.llm.corpus import DOCUMENT_KEY, KEY_TYPE, TEXT, keyed
 from moatlog.llm.tasks import as_bytes, map_texts, ship_package
 from moatlog.operators.frames import aggregate, derive, materialize, select
 from moatlog.operators.graph import connected_components
@@ -44,7 +44,7 @@ def simhash_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         return {"document": batch["document"], "fingerprint": np.frombuffer(packed, "<i8")}
 
     texts = select(docs, document=DOCUMENT_KEY, text=TEXT)
-    return map_texts(texts, fingerprint_slice, f"document {dict(texts.dtypes)['document']}, fingerprint BIGINT")
+    return map_texts(texts, fingerprint_slice, f"document {KEY_TYPE}, fingerprint BIGINT")
 
 
 def _tiles(fingerprints: DataFrame, radius: int, tile_size: int, lane_size: int) -> DataFrame:
@@ -58,7 +58,8 @@ def _tiles(fingerprints: DataFrame, radius: int, tile_size: int, lane_size: int)
         ones="bit_count(fingerprint)",
     )
     # Sorting by range spreads even one huge cluster of near copies over many tasks and tiles.
-    numbered = derive(placed.orderBy("lane", "ones", "fingerprint"), tile=f"monotonically_increasing_id() DIV {tile_size}")
+    ordered = placed.orderBy("lane", "ones", "fingerprint")
+    numbered = derive(ordered, tile=f"monotonically_increasing_id() DIV {tile_size}")
     return materialize(aggregate(numbered, ["lane", "ones", "tile"], members="collect_list(fingerprint)"))
 
 
@@ -72,7 +73,7 @@ def _tile_pairs(tiles: DataFrame, radius: int) -> DataFrame:
 
 
 def compare_tiles(members: np.ndarray, others: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Link fingerprints to the smallest that they reach within two tiles: as connected as all close pairs, but fewer."""
+    """Link fingerprints to the smallest that they reach within two tiles, which connects all close pairs."""
     close = np.bitwise_count(members.view(np.uint64)[:, None] ^ others.view(np.uint64)) <= radius
     rows, columns = np.divmod(np.flatnonzero(close), len(others))
     nodes, numbers = np.unique(np.r_[members, others], return_inverse=True)
@@ -140,6 +141,7 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """Keep one row, unchanged, of each group of ``near_duplicate_groups``: one with the smallest id."""
-    firsts = aggregate(near_duplicate_groups(docs, shingle_words, radius).where("is_first"), ["document"], n="count(*)")
+    firsts = near_duplicate_groups(docs, shingle_words, radius).where("is_first").select("document")
     kept = keyed(docs).join(firsts.hint("shuffle_hash"), "document", "left_semi")
-    return derive(kept, copy="row_number() OVER (PARTITION BY document ORDER BY document)").where("copy = 1").select("row.*")
+    numbered = derive(kept, copy="row_number() OVER (PARTITION BY document ORDER BY document)")
+    return numbered.where("copy = 1").select("row.*")

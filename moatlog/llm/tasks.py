@@ -32,7 +32,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark)}/{_PACKAGE.name}.zip"
+    path = f"{scratch_folder(spark)}-{_PACKAGE.name}.zip"
     Storage(spark, path).create(path, content.getvalue())
     context.addPyFile(path)
     _SUPPLIED_APPLICATIONS.add(context.applicationId)

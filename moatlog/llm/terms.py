@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moatlog.llm.corpus import DOCUMENT_KEY, TEXT
+from moatlog.llm.corpus import DOCUMENT_KEY, KEY_TYPE, TEXT
 from moatlog.llm.tasks import map_texts
 from moatlog.operators.frames import aggregate, materialize, select
 
@@ -75,7 +75,7 @@ def sum_over_terms(
 
     inputs = select(docs, document=DOCUMENT_KEY, text=TEXT)
     sums = ", ".join(f"{name} DOUBLE" for name in values)
-    schema = f"document {dict(inputs.dtypes)['document']}, n_terms BIGINT, rare ARRAY<{terms.type}>, {sums}"
+    schema = f"document {KEY_TYPE}, n_terms BIGINT, rare ARRAY<{terms.type}>, {sums}"
     partial = materialize(map_texts(inputs, sum_slice, schema).withColumn("row_id", F.monotonically_increasing_id()))
 
     rare = select(partial, "row_id", term="explode(rare)").join(table.where(f"NOT {is_frequent}"), "term")

@@ -47,7 +47,8 @@ class Vectors(NamedTuple):
     @classmethod
     def of(cls, table: pa.Table, width: int) -> Vectors:
         values = np.zeros((len(table), width), np.int64)
-        values[np.arange(width) < pc.list_value_length(table["vector"]).to_numpy()[:, None]] = pc.list_flatten(table["vector"])
+        sizes = pc.list_value_length(table["vector"]).to_numpy()
+        values[np.arange(width) < sizes[:, None]] = pc.list_flatten(table["vector"])
         return cls(table["id"].to_numpy(), values, np.linalg.norm(values, axis=1))
 
     def take(self, rows: np.ndarray | slice) -> Vectors:
@@ -104,7 +105,8 @@ class Leaders:
         row, column = np.nonzero(allowed & ((scores > last_score) | (scores == last_score) & (ids < last_id)))
         changed = rows[np.unique(row)]
         owners = np.r_[rows[row], np.repeat(changed, k)]
-        all_scores, all_ids = np.r_[scores[row, column], self.scores[changed].flat], np.r_[ids[column], self.ids[changed].flat]
+        all_scores = np.r_[scores[row, column], self.scores[changed].flat]
+        all_ids = np.r_[ids[column], self.ids[changed].flat]
         order = np.lexsort((all_ids, ~all_scores, owners))
         best = order[run_starts(owners[order])[:, None] + np.arange(k)]
         self.scores[changed], self.ids[changed] = all_scores[best], all_ids[best]
@@ -151,7 +153,8 @@ def top_inner_products(
     ship_package(vectors.sparkSession)
     queries, vectors = _usable(queries), _usable(vectors)
     shape = ("count(*)", "coalesce(max(size(vector)), 0)")
-    (n_queries, query_width), (n_vectors, vector_width) = (side.selectExpr(*shape).first() for side in (queries, vectors))
+    n_queries, query_width = queries.selectExpr(*shape).first()
+    n_vectors, vector_width = vectors.selectExpr(*shape).first()
     width = max(query_width, vector_width, 1)
     blocks, shards = (rows * width // block_components + 1 for rows in (n_queries, n_vectors))
 
@@ -165,8 +168,9 @@ def top_inner_products(
             found.append(np.stack([some.ids[row], leaders.ids[row, place], leaders.scores[row, place]]))
         return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
-    asked = derive(queries, block=f"CAST(pmod(xxhash64(id), {blocks}) AS INT)", shard=f"explode(sequence(0, {shards - 1}))")
-    offered = derive(vectors, shard=f"CAST(pmod(xxhash64(id), {shards}) AS INT)", block=f"explode(sequence(0, {blocks - 1}))")
+    one_of, each_of = "CAST(pmod(xxhash64(id), {}) AS INT)".format, "explode(sequence(0, {} - 1))".format
+    asked = derive(queries, block=one_of(blocks), shard=each_of(shards))
+    offered = derive(vectors, block=each_of(blocks), shard=one_of(shards))
     cells = asked.groupBy("block", "shard").cogroup(offered.groupBy("block", "shard"))
     best = cells.applyInArrow(search, "query_id BIGINT, vec_id BIGINT, score BIGINT")
     ranked = derive(best, rank="row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")

@@ -32,7 +32,8 @@ class Lattice:
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._prefixes = {piece[:end] for piece in pieces for end in range(1, len(piece) + 1)}
         self._merges = merges
-        self._ids = _Memo(lambda step: (pieces[step][0],) if step in pieces else tuple(byte_ids[b] for b in step.encode()))
+        self._ids = _Memo(lambda unknown: [byte_ids[byte] for byte in unknown.encode()])
+        self._ids.update((piece, [number]) for piece, (number, _) in pieces.items())
         self._may_follow = _Memo(lambda step: _Memo(partial(self._can_adjoin, right=step)))
         self._states = _Memo(self._state)
 

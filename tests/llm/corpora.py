@@ -16,8 +16,8 @@ from tests.support import frame
 # Names that the operators use for columns of their own.
 CLASHING = (
     "document", "row", "key", "lines", "salt", "term", "count", "size", "score", "item", "member", "copy", "value",
-    "words", "hash", "bin", "start", "end", "span", "spans", "found", "n", "a", "b", "at", "fingerprint", "edits", "tree",
-    "n_lines", "target", "training", "odd.name",
+    "words", "hash", "bin", "start", "end", "span", "spans", "found", "n", "a", "b", "at", "fingerprint",
+    "edits", "tree", "n_lines", "target", "training", "odd.name",
 )
 
 _SYLLABLES = "ka lo mi nu pe ra si to ve zu é ñ".split()
@@ -50,7 +50,9 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
     return [*enumerate(ODD_TEXTS), *extras, (None, repeated), (None, prose(4, 30)), (-(2**62), prose(5, 30))]
 
 
-def documents(spark: SparkSession, records: Iterable[Sequence], schema: str = "doc_id BIGINT, text STRING") -> DataFrame:
+def documents(
+    spark: SparkSession, records: Iterable[Sequence], schema: str = "doc_id BIGINT, text STRING"
+) -> DataFrame:
     """The rows in several partitions, with a column of 7s under each clashing name."""
     return frame(spark, schema, records).repartition(3).selectExpr("*", *(f"7 AS `{name}`" for name in CLASHING))
 

@@ -48,14 +48,18 @@ def test_a_shared_line_stays_only_in_the_smallest_id(spark):
 @pytest.mark.parametrize("max_filter_bytes", [8, bloom.MAX_FILTER_BYTES])
 def test_odd_rows_and_a_hot_line_with_any_size_of_filter(spark, max_filter_bytes):
     rng = random.Random(1)
-    pages = ("\n".join(["the same footer", *(f"line number {rng.randrange(3000)}" for _ in range(6))]) for _ in range(400))
+    pages = (
+        "\n".join(["the same footer", *(f"line number {rng.randrange(3000)}" for _ in range(6))]) for _ in range(400)
+    )
     texts = [*odd_rows(), *enumerate(pages, 100), (999, "the same footer\n" * 20_000)]
     assert result(documents(spark, texts), max_filter_bytes=max_filter_bytes) == deduplicated_by_hand(texts)
 
 
 def test_other_columns_are_kept_and_no_rows_give_none(spark):
     kept = dedup_lines(documents(spark, [(1, "a")]))
-    assert kept.first().asDict() == {"doc_id": 1, "text": "a", **dict.fromkeys(CLASHING, 7), "n_lines": 1, "n_dropped": 0}
+    assert kept.first().asDict() == {
+        "doc_id": 1, "text": "a", **dict.fromkeys(CLASHING, 7), "n_lines": 1, "n_dropped": 0
+    }
     assert dedup_lines(documents(spark, [])).count() == 0
 
 

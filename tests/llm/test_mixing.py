@@ -42,16 +42,23 @@ def check_usage(usage: list[dict]) -> dict:
 
 def test_sources_are_weighed_by_code_point_with_null_last(spark):
     sources = ["é", None, "a", "Z", "😀", "￮"]
-    usage = records(mix_sources(documents(spark, [(n, "w " * 8, sources[n % 6]) for n in range(60)], SCHEMA), WEIGHTS).usage())
+    usage = records(
+        mix_sources(documents(spark, [(n, "w " * 8, sources[n % 6]) for n in range(60)], SCHEMA), WEIGHTS).usage()
+    )
     assert check_usage(usage) == {"Z": 150, "a": 60, "é": 30, "￮": 150, "😀": 60, None: 30}
 
 
 def test_odd_rows_are_mixed_alike_however_they_are_partitioned(spark):
-    texts = [(doc_id, text, "blank" if n < 3 else ("x", None)[(doc_id or 0) % 2]) for n, (doc_id, text) in enumerate(odd_rows())]
+    texts = [
+        (doc_id, text, "blank" if n < 3 else ("x", None)[(doc_id or 0) % 2])
+        for n, (doc_id, text) in enumerate(odd_rows())
+    ]
     docs = documents(spark, texts, SCHEMA)
     usage = records(mix_sources(docs, WEIGHTS, block_size=16).usage())
     assert check_usage(usage)["blank"] == 0
-    assert in_order((row["doc_id"], row["size"]) for row in usage) == in_order((n, len(ascii_words(t))) for n, t, _ in texts)
+    assert in_order((row["doc_id"], row["size"]) for row in usage) == in_order(
+        (n, len(ascii_words(t))) for n, t, _ in texts
+    )
     assert in_order(records(mix_sources(docs.repartition(7), WEIGHTS, block_size=100).usage())) == in_order(usage)
 
 

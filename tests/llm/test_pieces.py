@@ -13,7 +13,9 @@ from moatlog.llm.pieces import PieceModel, decode_documents, encode_documents
 from tests.llm.corpora import documents, in_order, odd_rows, prose, table_rows
 from tests.support import frame, rows
 
-FRAGMENTS = st.sampled_from(["the", "re", "a", "aaa", "ing", " ", "    ", "\n", "\r", ";", "▁", "==", "1", "é", "漢", "🫠", "<s>"])
+FRAGMENTS = st.sampled_from(
+    ["the", "re", "a", "aaa", "ing", " ", "    ", "\n", "\r", ";", "▁", "==", "1", "é", "漢", "🫠", "<s>"]
+)
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +54,9 @@ def test_a_unigram_model_takes_the_best_scoring_path(piece_model_file, tmp_path)
 
 def test_odd_rows_make_the_round_trip(spark, library, piece_model_file):
     texts = [*odd_rows(), (99, "a▁b")]
-    decoded = decode_documents(encode_documents(documents(spark, texts), piece_model_file, trie_bytes=500), piece_model_file)
+    decoded = decode_documents(
+        encode_documents(documents(spark, texts), piece_model_file, trie_bytes=500), piece_model_file
+    )
     expected = [
         (doc_id, ids := library.encode(text or ""), len(ids), doc_id != 99, (text or "").replace("▁", " "))
         for doc_id, text in texts

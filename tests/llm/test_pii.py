@@ -49,8 +49,29 @@ def found_in(spark, detector, texts: list[str | None]) -> list[dict]:
 
 def test_certain_spans_are_those_of_the_strict_rules(spark, detector):
     rng = random.Random(3)
-    parts = ["a", "@", ".", "-", "+", " ", "(", ")", "1", "25", "256", "007", "é😀", "x@y.z", "_", "1.2.3", "4111111111111111", "+4930123"]
-    texts = ["".join(rng.choices(parts, k=25)) for _ in range(1500)] + ["a@b.c_d@e.f", "0" * 30 + "1.2.3.4", "1.2.3.4 " * 700]
+    parts = [
+        "a",
+        "@",
+        ".",
+        "-",
+        "+",
+        " ",
+        "(",
+        ")",
+        "1",
+        "25",
+        "256",
+        "007",
+        "é😀",
+        "x@y.z",
+        "_",
+        "1.2.3",
+        "4111111111111111",
+        "+4930123",
+    ]
+    texts = [
+        "".join(rng.choices(parts, k=25)) for _ in range(1500)
+    ] + ["a@b.c_d@e.f", "0" * 30 + "1.2.3.4", "1.2.3.4 " * 700]
     certain = [
         [(span["kind"], span["start"], span["end"]) for span in row["spans"] if span["certain"]]
         for row in found_in(spark, detector, texts)

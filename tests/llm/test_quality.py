@@ -14,7 +14,9 @@ LABELS = "doc_id BIGINT, quality INT"
 def junk(seed: int) -> str:
     """Made-up prose, corrupted for the test in one of three ways."""
     words = prose(seed, 20 + 3 * seed).split()
-    return (" | ".join(words), "!! ".join(words).upper(), " ".join(word for word in words[:9] for _ in range(9)))[seed % 3]
+    return (
+        " | ".join(words), "!! ".join(words).upper(), " ".join(word for word in words[:9] for _ in range(9))
+    )[seed % 3]
 
 
 GOOD = [(n, prose(n, 30 + 7 * n)) for n in range(60)]
@@ -71,7 +73,9 @@ def is_held_out(doc_id: int) -> bool:
 def test_held_out_accuracy(spark, large_data_dir):
     labels = {row["doc_id"]: row["quality"] for row in table_rows(large_data_dir, "labels")}
     scored = records(plans.quality_scores(spark, large_data_dir))
-    assert all(row["held_out"] == is_held_out(row["doc_id"]) and row["predicted"] == (row["score"] >= 0.3) for row in scored)
+    assert all(
+        row["held_out"] == is_held_out(row["doc_id"]) and row["predicted"] == (row["score"] >= 0.3) for row in scored
+    )
     for label in (0, 1):
         verdicts = [row["predicted"] for row in scored if row["held_out"] and labels.get(row["doc_id"]) == label]
         assert verdicts.count(label) >= 0.98 * len(verdicts) > 50

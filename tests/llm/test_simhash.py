@@ -40,7 +40,9 @@ def grouped_by_hand(texts: list[tuple[int | None, str | None]]) -> list[tuple]:
     )
 
 
-@pytest.mark.parametrize(("radius", "tile_size", "lane_size"), [(3, 4, 100), (3, 1024, 10**6), (6, 16, 300), (0, 8, 100)])
+@pytest.mark.parametrize(
+    ("radius", "tile_size", "lane_size"), [(3, 4, 100), (3, 1024, 10**6), (6, 16, 300), (0, 8, 100)]
+)
 def test_tiles_connect_exactly_what_all_pairs_do(spark, radius, tile_size, lane_size):
     rng = random.Random(radius)
     values = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(100))]
@@ -54,7 +56,11 @@ def test_tiles_connect_exactly_what_all_pairs_do(spark, radius, tile_size, lane_
 
 def test_odd_rows_copies_and_near_copies(spark):
     long = prose(11, 3000)
-    texts = [*odd_rows(), *((n, f"{long} and {n}") for n in range(60, 70)), *((n, "Same  old\ttext") for n in range(100, 400))]
+    texts = [
+        *odd_rows(),
+        *((n, f"{long} and {n}") for n in range(60, 70)),
+        *((n, "Same  old\ttext") for n in range(100, 400)),
+    ]
     groups = rows(near_duplicate_groups(documents(spark, texts)), "doc_id", "fingerprint", "component_id")
     assert in_order((n, value % 2**64, first) for n, value, first in groups) == grouped_by_hand(texts)
     assert {first for n, _, first in groups if n in range(60, 70)} == {60}
@@ -70,4 +76,6 @@ def test_one_row_of_each_group_stays_unchanged(spark):
 
 def test_the_plan_equals_comparing_all_pairs(spark, data_dir):
     expected = grouped_by_hand([(row["doc_id"], row["text"]) for row in table_rows(data_dir)])
-    assert rows(plans.simhash_groups(spark, data_dir)) == sorted((n, f"{value:016x}", first) for n, value, first in expected)
+    assert rows(plans.simhash_groups(spark, data_dir)) == sorted(
+        (n, f"{value:016x}", first) for n, value, first in expected
+    )

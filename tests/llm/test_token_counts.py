@@ -50,7 +50,9 @@ def test_odd_rows_are_counted_whole(spark, rank_file, whole_count):
 def test_a_stored_tree_spares_all_but_the_edited_segments(spark, rank_file, whole_count, tmp_path):
     text = prose(7, 20_000)
     count_tokens(documents(spark, [(1, text)]), rank_file).write.parquet(str(tmp_path / "trees"))
-    stored = spark.read.parquet(str(tmp_path / "trees")).selectExpr("*", "array((5, 9, ' new'), (70000, 70400, '')) AS fixes")
+    stored = spark.read.parquet(str(tmp_path / "trees")).selectExpr(
+        "*", "array((5, 9, ' new'), (70000, 70400, '')) AS fixes"
+    )
     updated = count_tokens(stored, rank_file, edits="fixes", tree="tree")
     (result,) = records(updated)
     assert result["text"] == text[:5] + " new" + text[9:70000] + text[70400:]
@@ -71,6 +73,8 @@ def test_odd_edits_have_defined_results(spark, rank_file, whole_count):
         "fresh": (None, [edit(0, 0, "fresh")]),
         "": ("abcdef", [edit(0, 6, "")]),
     }
-    docs = frame(spark, f"doc_id BIGINT, text STRING, edits {EDITS}", [(n, *case) for n, case in enumerate(cases.values())])
+    docs = frame(
+        spark, f"doc_id BIGINT, text STRING, edits {EDITS}", [(n, *case) for n, case in enumerate(cases.values())]
+    )
     expected = [(n, text, whole_count(text)) for n, text in enumerate(cases)]
     assert rows(count_tokens(docs, rank_file, edits="edits"), "doc_id", "text", "n_tokens") == expected

@@ -68,7 +68,9 @@ def test_odd_vectors(spark):
 
 
 def test_the_plan_floors_components_and_skips_those_that_are_not_finite(spark, tmp_path):
-    embeddings = [(0, [1.0, -0.001]), (1, [0.5, 0.5]), (2, [math.nan, 1]), (20, [math.inf, 1]), (3, [None, 1]), (40, None)]
+    embeddings = [
+        (0, [1.0, -0.001]), (1, [0.5, 0.5]), (2, [math.nan, 1]), (20, [math.inf, 1]), (3, [None, 1]), (40, None)
+    ]
     land(tmp_path / "embeddings.parquet", "vec_id BIGINT, embedding ARRAY<FLOAT>", [*embeddings, (4, [-math.inf, 0])])
     assert rows(plans.nearest_embeddings(spark, str(tmp_path))) == [(0, 1, 1, 64 * 32 - 32)]
 
