@@ -12,7 +12,6 @@ from moatlog.functions.times import HOUR, midnight, period_number
 from moatlog.operators.frames import aggregate, derive, select, union_all
 from moatlog.operators.sessions import EVENT_DATE, directed
 
-HISTORY_DAYS = 28
 # The range spans this many standard deviations either side, which covers 99% of a normal variable.
 RANGE_DEVIATIONS = 2.58
 _DEVIATIONS_BETWEEN_QUARTILES = 1.349
@@ -22,15 +21,14 @@ _SATURDAY = 5
 def forecast_day(sessions: DataFrame, day: date) -> DataFrame:
     """Forecast each direction and UTC hour of ``day`` from earlier days, and add the ``actual`` count.
 
-    The forecast is the median of that hour on recent days of the same kind (workday or weekend), so
+    The forecast is the median of that hour on all days of the same kind (workday or weekend), so
     one incident doesn't move it. The spread is that of those days, but at least that of counting noise.
     """
-    start, end = (midnight(quote(day + timedelta(days=shift))) for shift in (-HISTORY_DAYS, 1))
-    recent = directed(sessions.where(f"ts >= {start} AND ts < {end}"))
-    slots = derive(recent, day=EVENT_DATE, hour=f"CAST(pmod({period_number('ts', HOUR)}, 24) AS INT)")
+    so_far = directed(sessions.where(f"ts < {midnight(quote(day + timedelta(days=1)))}"))
+    slots = derive(so_far, day=EVENT_DATE, hour=f"CAST(pmod({period_number('ts', HOUR)}, 24) AS INT)")
     counts = aggregate(slots, ["day", "direction", "hour"], sessions="count(*)")
 
-    # From here on there are at most 96 values for each of HISTORY_DAYS + 1 days.
+    # From here on there are at most 96 values for each calendar day.
     counts = union_all([counts, select(sessions.sparkSession.range(1), day=quote(day))]).repartition(1)
     entries = "collect_list(IF(sessions IS NULL, NULL, ((direction, hour), sessions)))"
     days = aggregate(counts, ["day"], by_slot=f"map_from_entries({entries})")

@@ -13,7 +13,8 @@ from moatlog.operators.frames import derive
 from moatlog.operators.sessions import EVENT_DATE
 
 _CASE = ["srcip", "activity_date"]
-_CASES_PER_TASK = 200_000
+# The trees' samples depend on the partitions, so their number is the same at any size.
+_PARTITIONS = 16
 
 
 def decided_cases(sessions: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -32,8 +33,7 @@ def fit_triage(cases: DataFrame, seed: int = 1) -> PipelineModel:
     would not. Leaves of several cases outvote the odd wrong verdict. Cases are laid out by their key,
     so the trees' samples depend on nothing else.
     """
-    tasks = 1 + cases.count() // _CASES_PER_TASK
-    ordered = cases.repartition(tasks, *_CASE).sortWithinPartitions(*_CASE)
+    ordered = cases.repartition(_PARTITIONS, *_CASE).sortWithinPartitions(*_CASE)
     forest = RandomForestRegressor(
         featuresCol="_features",
         labelCol="_threat",
