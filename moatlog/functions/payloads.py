@@ -32,6 +32,11 @@ _CEF_HEADER_VALUE = r"((?:[^|\\]++|\\.)*+)\|"
 _CEF_START = rf"(?s)^CEF:(?:{_CEF_HEADER_VALUE}){{{len(CEF_HEADER)}}}"
 _CEF_PAIR = r"(?s)(?<![^ ])([A-Za-z0-9]++)=(.*?)(?= [A-Za-z0-9]++=|\z)"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# from_json would respell such numbers, as in 1.10 and 1e3. So they pass through it as strings that begin
+# with two Unicode noncharacters.
+_RESPELLED_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
+_UP_TO_NUMBER = r'(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+_NUMBER_MARK = "﷐﷑"
 _BACKSLASH = quote("\\")
 _CSV_TYPE_POSITION = 2
 
@@ -82,11 +87,16 @@ def delimited_pairs(text: str, piece_separator: str, value_separator: str) -> st
 
 
 def json_pairs(text: str) -> str:
-    """The top-level members of one JSON object; values other than strings stay JSON text."""
+    """The top-level members of one JSON object; values other than strings stay JSON text, numbers as written."""
     # from_json stops at the first closing brace, so trailing junk is caught by parsing a list as well.
-    single_value = f"json_array_length(concat('[', {text}, ',0]')) = 2"
-    members = only_if(single_value, f"from_json({text}, 'MAP<STRING, STRING>', {_STRICT_JSON})")
-    return let("members", members, pairs("map_keys(members)", "map_values(members)"))
+    single_value = "json_array_length(concat('[', json, ',0]')) = 2"
+    marked = substitute("json", _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    unmarked = substitute("member", f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*)"', "$1")
+    plain, exact = (f"from_json({source}, 'MAP<STRING, STRING>', {_STRICT_JSON})" for source in ("json", marked))
+    restored = f"transform_values({exact}, (name, member) -> {unmarked})"
+    members = f"IF(json RLIKE {quote(_RESPELLED_NUMBER)}, {restored}, {plain})"
+    parsed = let("json", text, only_if(single_value, members))
+    return let("members", parsed, pairs("map_keys(members)", "map_values(members)"))
 
 
 def cef_pairs(text: str) -> str:

@@ -16,7 +16,7 @@ FACILITIES = (
 _PRIORITY = r"<(?:1[0-8]\d|19[01]|0?\d?\d)>"
 _STRUCTURED_DATA = r"(?:-|(?:\[(?:[^\]\\]++|\\.)*+\])++)"
 _RFC5424 = rf"1 (?:[^ ]++ ){{5}}{_STRUCTURED_DATA}"
-_RFC3164 = rf"(?:{'|'.join(MONTHS)}) [ \d]\d \d\d:\d\d:\d\d [^ ]++"
+_RFC3164 = rf"(?:{'|'.join(MONTHS)}) [ 1-9]\d \d\d:\d\d:\d\d [^ ]++"
 _HEADER = rf"^{_PRIORITY}(?s:(?:{_RFC5424}|{_RFC3164})(?: |\z))?"
 
 

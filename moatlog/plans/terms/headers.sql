@@ -14,7 +14,7 @@ WITH raw AS (
         ) AS modern,
         regexp_extract(
             value,
-            '(?s)^<\d+>((?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [ \d]\d \d\d:\d\d:\d\d) ([^ ]+)(?: |$)(.*)',
+            '(?s)^<\d+>((?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [ 1-9]\d \d\d:\d\d:\d\d) ([^ ]+)(?: |$)(.*)',
             ['time', 'host', 'payload']
         ) AS classic
     FROM raw
