@@ -11,9 +11,8 @@ from moatlog.functions.addresses import is_address
 from moatlog.functions.sql import matches, one_of, only_if
 from moatlog.functions.text import field, integer
 from moatlog.functions.times import HOUR, MINUTE, period_start, utc_date
-from moatlog.operators.frames import aggregate, derive, derive_once, fan_out, materialize, select
+from moatlog.operators.frames import aggregate, derive, derive_once, fan_out, materialize, select, union_all
 from moatlog.operators.parsing import having_fields
-from moatlog.operators.sequences import with_previous
 from moatlog.operators.sessions import total
 
 # A step in the sequence numbers beyond this is a counter reset rather than lost logs.
@@ -141,19 +140,20 @@ def log_loss(lines: DataFrame) -> DataFrame:
     distinct = aggregate(
         numbered.where("serial IS NOT NULL AND number IS NOT NULL"), [*keys, "number"], copies="count(*)"
     )
-    step = "try_subtract(number, previous)"
-    steps = derive(
-        with_previous(distinct, keys, "number", LARGEST_GAP), lost=only_if(f"{step} <= {LARGEST_GAP}", f"{step} - 1")
-    )
+    # Only the block before can hold a number that is near enough, so each block is shown that one's highest.
+    blocks = derive(materialize(distinct), block=f"number DIV {LARGEST_GAP}")
+    highest = derive(aggregate(blocks, [*keys, "block"], number="max(number)"), block="block + 1")
+    step = f"number - lag(number) OVER (PARTITION BY {', '.join(keys)}, block ORDER BY number)"
+    steps = derive(union_all([blocks, highest]), step=step).where("copies IS NOT NULL")
     return aggregate(
-        steps,
+        derive(steps, lost=only_if(f"step <= {LARGEST_GAP}", "step - 1")),
         keys,
         lines="sum(copies)",
         repeats="sum(copies) - count(*)",
         gaps="count_if(lost > 0)",
         lost=total("lost"),
         largest_gap="coalesce(max(lost), 0)",
-        jumps="count(previous) - count(lost)",
+        jumps="count(*) - 1 - count(lost)",
     )
 
 

@@ -12,6 +12,7 @@ from moatlog.operators.frames import aggregate, derive, derive_once, fan_out, ma
 from moatlog.operators.ranges import most_specific_block
 from moatlog.operators.sequences import nearest_join, totals_at
 from moatlog.operators.sessions import BYTES, DENIED, condense, total, with_direction
+from moatlog.operators.skew import lookup
 
 
 def resolve_assets(addresses: DataFrame, assets: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def role_matrix(sessions: DataFrame, assets: DataFrame) -> DataFrame:
     sources = select(known, srcip="address", source_role="asset_role")
     destinations = select(known, dstip="address", destination_role="asset_role", destination_critical="critical")
     return aggregate(
-        pairs.join(sources, "srcip", "left").join(destinations, "dstip", "left"),
+        lookup(lookup(pairs, sources, "srcip", "dstip"), destinations, "dstip", "srcip"),
         ["direction", "source_role", "destination_role", "destination_critical"],
         sessions="sum(sessions)",
         denied_sessions="sum(denied_sessions)",

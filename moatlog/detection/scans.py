@@ -67,14 +67,26 @@ def beacons(sessions: DataFrame, min_gaps: int = 10, max_jitter: float = 0.2) ->
     """
     keys = ["srcip", "dstip", "dstport"]
     outbound = directed(sessions.where(f"NOT {INTERIM_REPORT}"), "outbound")
-    calls = aggregate(
-        derive(_gaps(outbound, keys), gap="CAST(gap AS DECIMAL(18))"),
-        keys,
+    instants = select(outbound, *keys, instant="unix_micros(ts)").distinct()
+    within = f"instant - lag(instant) OVER (PARTITION BY {', '.join(keys)}, block ORDER BY instant)"
+    between = f"earliest - lag(latest) OVER (PARTITION BY {', '.join(keys)} ORDER BY block)"
+    # Each block of time is reduced where it lies, and only its summary moves on.
+    blocks = aggregate(
+        derive(derive(instants, block=f"instant DIV {_BLOCK_MICROSECONDS}"), gap=f"CAST({within} AS DECIMAL(18))"),
+        [*keys, "block"],
         gaps="count(gap)",
-        squares="sum(gap * gap)",
+        squares="coalesce(sum(gap * gap), 0)",
         earliest="min(instant)",
         latest="max(instant)",
     )
+    calls = aggregate(
+        derive(blocks, gap=f"CAST({between} AS DECIMAL(18))"),
+        keys,
+        gaps="sum(gaps) + count(gap)",
+        squares="sum(squares + coalesce(gap * gap, 0))",
+        earliest="min(earliest)",
+        latest="max(latest)",
+    )
     span = "CAST(latest - earliest AS DECIMAL(18))"
     scored = select(
         calls.where(f"gaps >= {min_gaps}"),

@@ -95,19 +95,22 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def spare_tasks(df: DataFrame) -> int | None:
-    """How many tasks a small input is worth; None for one that occupies the cluster by its own splits."""
-    size, cores = estimated_bytes(df), df.sparkSession.sparkContext.defaultParallelism
-    return min(cores, 1 + size // _MIN_BYTES_PER_TASK) if size <= cores * _SPREAD_BYTES_PER_CORE else None
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Share a small input among the cores ahead of costly per-row work. A large one is not shuffled.
 
-    One Parquet row group is one task, however much work its rows take.
+    One Parquet row group is one task, however much work its rows take. Nothing that is stored passes here.
     """
-    tasks = spare_tasks(df)
-    return df.repartition(tasks) if tasks and tasks > 1 else df
+    size, cores = estimated_bytes(df), df.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, 1 + size // _MIN_BYTES_PER_TASK)
+    return df.repartition(tasks) if tasks > 1 and size <= cores * _SPREAD_BYTES_PER_CORE else df
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Fix the rows of ``df`` in the shared folder, for as long as the result is in use."""
+    context, folder = df.sparkSession.sparkContext, shared_folder(df.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return df.checkpoint()
 
 
 def materialize(df: DataFrame) -> DataFrame:

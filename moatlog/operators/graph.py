@@ -11,6 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from moatlog.operators.frames import aggregate, derive, fan_out, materialize, select, union_all
+from moatlog.operators.skew import lookup
 
 # A step of the chain search is a single shuffle, so several share one write.
 _STEPS_PER_WRITE = 4
@@ -77,13 +78,16 @@ def earliest_arrival(hops: DataFrame, seeds: DataFrame) -> DataFrame:
     """When each ``node`` is first ``reached`` from the seeds, which have the same two columns.
 
     A hop carries on only if its ``time`` is strictly after its source was reached. Each iteration
-    follows the hops of just those nodes whose time improved in the last.
+    follows the hops of just those nodes whose time improved in the last, and drops the hops that have
+    been followed or that come too late to improve their target.
     """
-    hops = materialize(hops)
     known = materialize(derive(seeds, improved="TRUE"))
     while not (frontier := known.where("improved")).isEmpty():
-        onward = hops.join(select(frontier, "reached", source="node"), "source").where("time > reached")
-        times = union_all([known.drop("improved"), select(onward, "time", node="target")])
+        targets = lookup(hops, select(known, "reached", target="node"), "target", "source, time")
+        useful = targets.where("reached IS NULL OR time < reached").drop("reached")
+        tried = materialize(lookup(useful, select(frontier, "reached", source="node"), "source", "target, time"))
+        hops = tried.where("reached IS NULL OR time <= reached").drop("reached")
+        times = union_all([known.drop("improved"), select(tried.where("time > reached"), "time", node="target")])
         known = materialize(
             aggregate(
                 times,

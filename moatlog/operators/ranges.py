@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from moatlog.functions.addresses import address_key, block_bounds, cidr_address, cidr_length
 from moatlog.functions.sql import case, first_present, identifier
-from moatlog.operators.frames import aggregate, collect_bounded, derive, derive_once, select
+from moatlog.operators.frames import aggregate, checkpointed, collect_bounded, derive, derive_once, select
+from moatlog.operators.skew import split_count
 
 ADDRESS_BITS = {4: 32, 6: 128}
 BROADCAST_ROWS = 1_000_000
@@ -102,10 +103,27 @@ class RangeIndex:
             _bucket="concat(left(_first, _digits - 7), lpad(hex(_number), least(1 + _digits, 8), '0'))",
             _block=f"struct({', '.join(name for name in blocks.columns if name != 'cidr')})",
         )
-        self._buckets = F.broadcast(buckets) if sum(tier.rows for tier in self._tiers) <= BROADCAST_ROWS else buckets
+        self._is_small = sum(tier.rows for tier in self._tiers) <= BROADCAST_ROWS
+        self._buckets = F.broadcast(buckets) if self._is_small else buckets
 
     def lookup(self, df: DataFrame, /, **keys: str) -> DataFrame:
         """Add, under each given name, a struct of the block that holds the given address key column, or null."""
+        return self._probe(df, keys) if self._is_small or df.isStreaming else self._probe_distinct(df, keys)
+
+    def _probe_distinct(self, df: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+        """Resolve each distinct address once, and join that back with one shuffle of ``df`` per column.
+
+        Rows are dealt a salt in turn, so those of a hot or a missing address spread over all tasks.
+        """
+        salted = checkpointed(derive(df, _salt=f"pmod(xxhash64(monotonically_increasing_id()), {split_count(df)})"))
+        wanted = select(salted, "_salt", _key=f"explode(array({', '.join(keys.values())}))").distinct()
+        resolved = self._probe(wanted.select("_key").distinct(), {"_found": "_key"}).where("_found IS NOT NULL")
+        copies = checkpointed(wanted.join(resolved, "_key"))
+        for into, key in keys.items():
+            salted = salted.join(select(copies, "_salt", **{key: "_key", into: "_found"}), [key, "_salt"], "left")
+        return salted.select(*map(identifier, df.columns), *keys)
+
+    def _probe(self, df: DataFrame, keys: Mapping[str, str]) -> DataFrame:
         joined, found = df, {}
         for into, key in keys.items():
             probes = {level: f"_{into}_{level}" for level in sorted({tier.level for tier in self._tiers})}
