@@ -15,6 +15,9 @@ from moatlog.operators.frames import aggregate, broadcast_if_small, collect_boun
 RESERVED_FIELD = "FUTURE_USE"
 MAX_LAYOUT_FIELDS = 100_000
 
+# The names of the fields of each type ('long', 'ip' or 'string') in each dataset.
+FieldTypes = dict[str, dict[str, list[str]]]
+
 FIELD_KEY = ("log_type", "field_name")
 _VERSION = "STRUCT<numbers: ARRAY<INT>, name: STRING>"
 LAYERED_CATALOG = (
@@ -25,8 +28,9 @@ LAYERED_CATALOG = (
 
 def csv_layouts(catalog: DataFrame, product: str = "panos") -> Layouts:
     """The column names of each log type of a CSV product. A name's second use gets the suffix ``_2``."""
-    declared = catalog.where(f"product = {quote(product)} AND ordinal BETWEEN 0 AND {MAX_LAYOUT_FIELDS}")
-    rows = collect_bounded(declared, MAX_LAYOUT_FIELDS, f"{product} fields")
+    rows = collect_bounded(catalog.where(f"product = {quote(product)}"), MAX_LAYOUT_FIELDS, f"{product} fields")
+    if misplaced := [row.field_name for row in rows if not 0 <= row.ordinal <= MAX_LAYOUT_FIELDS]:
+        raise ValueError(f"the {product} fields {misplaced} need an ordinal from 0 to {MAX_LAYOUT_FIELDS}")
     by_position: dict[str, dict[int, str]] = {}
     for row in sorted(rows, key=lambda row: ([int(n) for n in row.fw_version.split(".")], row.log_type)):
         by_position.setdefault(row.log_type, {})[row.ordinal] = row.field_name
@@ -74,6 +78,16 @@ def layer(declared: DataFrame) -> DataFrame:
     )
 
 
+def field_types(catalog: DataFrame) -> FieldTypes:
+    """The newest type of every declared field."""
+    qualified = derive(catalog, log_type="concat(product, '.', log_type)")
+    types = layer(declarations(qualified)).select("field_type", *FIELD_KEY)
+    by_type: FieldTypes = {}
+    for field_type, dataset, name in sorted(collect_bounded(types, MAX_LAYOUT_FIELDS, "declared fields")):
+        by_type.setdefault(field_type, {}).setdefault(dataset, []).append(name)
+    return by_type
+
+
 def type_fields(values: DataFrame, catalog: DataFrame) -> DataFrame:
     """Convert rows of ``log_type``, ``field_name`` and ``field_value`` to their declared types.
 

@@ -19,9 +19,12 @@ Terms = Mapping[str, Literal | Sequence[Literal]]
 ANY_VALUE = "*"
 
 
+def term_values(terms: Terms | None) -> dict[str, Sequence[Literal]]:
+    return {name: value if isinstance(value, list | tuple) else [value] for name, value in (terms or {}).items()}
+
+
 def _tests(terms: Terms | None) -> list[str]:
-    listed = {name: value if isinstance(value, list | tuple) else [value] for name, value in (terms or {}).items()}
-    return [one_of(name, values) for name, values in listed.items()]
+    return [one_of(name, values) for name, values in term_values(terms).items()]
 
 
 def filter_time(df: DataFrame, start: datetime | None, end: datetime | None, time: str = "event_time") -> DataFrame:

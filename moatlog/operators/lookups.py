@@ -13,7 +13,7 @@ from moatlog.functions.network import LOCALITIES, PRIVATE_IPV4
 from moatlog.functions.payloads import Layouts
 from moatlog.functions.sql import case, only_if
 from moatlog.functions.web import AgentRule
-from moatlog.operators.catalog import csv_layouts
+from moatlog.operators.catalog import FieldTypes, csv_layouts, field_types
 from moatlog.operators.frames import aggregate, broadcast_if_small, collect_bounded, derive, fill, select
 from moatlog.operators.ranges import RangeIndex
 from moatlog.sources.tables import read_table
@@ -49,6 +49,10 @@ class Lookups:
     def layouts(self) -> Layouts | None:
         return None if self.field_catalog is None else csv_layouts(self.field_catalog)
 
+    @cached_property
+    def field_types(self) -> FieldTypes:
+        return field_types(self.field_catalog)
+
     @cached_property
     def suffix_rules(self) -> list[str]:
         return [row.suffix_rule for row in collect_bounded(self.public_suffixes, MAX_SUFFIX_RULES, "suffix rules")]
