@@ -42,6 +42,12 @@ def daily_fan_out(sessions: DataFrame) -> DataFrame:
     return aggregate(days, ["srcip", "event_date"], connections="count(*)", destinations=_sketch("dstip"))
 
 
+def merge_fan_out(summaries: DataFrame) -> DataFrame:
+    """Combine the summaries that different logs gave for one source and day."""
+    merged = {"connections": "sum(connections)", "destinations": "hll_union_agg(destinations)"}
+    return aggregate(summaries, ["srcip", "event_date"], **merged)
+
+
 def weekly_fan_out(summaries: DataFrame) -> DataFrame:
     """Each source's distinct destinations on a day and in the week up to it, from daily summaries alone."""
     week = "OVER (PARTITION BY srcip ORDER BY unix_date(event_date) RANGE 6 PRECEDING)"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from moatlog.detection.context import resolve_assets
 from moatlog.functions.addresses import ipv4_network
-from moatlog.functions.times import HOUR, period_number, period_start
+from moatlog.functions.times import HOUR, period_number, period_start, utc_date
 from moatlog.operators.frames import aggregate, derive, fan_out, materialize, select, union_all
 from moatlog.operators.lookups import lookup_label
 from moatlog.operators.sessions import (
@@ -21,28 +21,44 @@ from moatlog.operators.sessions import (
     total,
 )
 
+FACT_COLUMNS = (
+    "grain", "scope", "window_start", "entity", "peer",
+    "connections", "unique_dests", "avg_duration", "failed_pct", "bytes",
+)
+# Stored facts also keep the sums behind their means, so that late logs can be added.
 FACTS = (
     "window_start TIMESTAMP, entity STRING, peer STRING, connections BIGINT, unique_dests BIGINT,"
-    " avg_duration DOUBLE, failed_pct DOUBLE, bytes BIGINT, grain STRING, scope STRING"
+    " avg_duration DOUBLE, failed_pct DOUBLE, bytes BIGINT, denied BIGINT, timed BIGINT, seconds DOUBLE,"
+    " grain STRING, scope STRING, event_date DATE"
 )
+_AMOUNTS = {
+    "connections": "count(*)",
+    "denied": f"count_if({DENIED})",
+    "timed": "count(duration)",
+    "seconds": "sum(CAST(duration AS DOUBLE))",
+    "bytes": total(BYTES),
+}
+_SUMS = {name: f"sum({name})" for name in _AMOUNTS}
+_PAIR = ["window_start", "srcip", "dstip"]
 
 
 def behaviour_facts(sessions: DataFrame) -> DataFrame:
-    """Metrics per source, /24 network and address pair, by minute and by hour.
+    """Metrics per source, /24 network and address pair, by minute and by hour, in the shape of ``FACTS``.
 
     The logs are condensed once, to pairs per minute; every coarser fact is summed from those.
     """
-    amounts = {
-        "connections": "count(*)",
-        "denied": f"count_if({DENIED})",
-        "timed": "count(duration)",
-        "seconds": "sum(CAST(duration AS DOUBLE))",
-        "bytes": total(BYTES),
-    }
-    sums = {name: f"sum({name})" for name in amounts}
-    pair = ["window_start", "srcip", "dstip"]
-    minutes = directed(condense(derive(sessions, window_start=MINUTE_START), pair, **amounts)).drop("direction")
-    hours = aggregate(derive(minutes, window_start=period_start("window_start", HOUR)), pair, **sums)
+    minutes = condense(derive(sessions, window_start=MINUTE_START), _PAIR, **_AMOUNTS)
+    return _facts_from_minutes(directed(minutes).drop("direction"))
+
+
+def merge_facts(facts: DataFrame) -> DataFrame:
+    """Combine the facts of different logs into those of all these logs together."""
+    finest = derive(facts.where("grain = 'minute' AND scope = 'pair'"), srcip="entity", dstip="peer")
+    return _facts_from_minutes(aggregate(finest, _PAIR, **_SUMS))
+
+
+def _facts_from_minutes(minutes: DataFrame) -> DataFrame:
+    hours = aggregate(derive(minutes, window_start=period_start("window_start", HOUR)), _PAIR, **_SUMS)
     pairs = materialize(union_all([derive(minutes, grain="'minute'"), derive(hours, grain="'hour'")]))
 
     scopes = {"source": {"entity": "srcip"}, "network": {"entity": ipv4_network("srcip")}}
@@ -50,7 +66,7 @@ def behaviour_facts(sessions: DataFrame) -> DataFrame:
     scoped = fan_out(pairs, ["*"], "scope", scopes).where("entity IS NOT NULL")
     facts = union_all(
         [
-            aggregate(scoped, keys, unique_dests="count(DISTINCT dstip)", **sums),
+            aggregate(scoped, keys, unique_dests="count(DISTINCT dstip)", **_SUMS),
             derive(pairs, scope="'pair'", entity="srcip", peer="dstip", unique_dests="1L"),
         ]
     )
@@ -58,11 +74,11 @@ def behaviour_facts(sessions: DataFrame) -> DataFrame:
         facts,
         *keys,
         "peer",
-        "connections",
         "unique_dests",
+        *_AMOUNTS,
         avg_duration="try_divide(seconds, timed)",
         failed_pct="100D * denied / connections",
-        bytes="bytes",
+        event_date=utc_date("window_start"),
     )
 
 

@@ -18,7 +18,7 @@ class CatalogTable(ManagedTable):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, LAYERED_CATALOG)
 
-    def merge(self, listed: DataFrame) -> None:
+    def merge_version(self, listed: DataFrame) -> None:
         """Merge in catalogue rows by log type and field. Order and repetition of merges don't matter."""
         self.rewrite(lambda stored: layer(stored.unionByName(declarations(listed))))
         self.purge()
@@ -27,7 +27,7 @@ class CatalogTable(ManagedTable):
         """Merge in each subfolder ``fw_version=<version>``, which holds that version's ``VERSION_CSV``."""
         for name in Storage(self.spark, folder).glob(folder, "fw_version=*"):
             listed = read_lookup_csv(self.spark, f"{folder}/{name}", VERSION_CSV)
-            self.merge(derive(listed, fw_version=quote(name.partition("=")[2])))
+            self.merge_version(derive(listed, fw_version=quote(name.partition("=")[2])))
 
     def fields(self) -> DataFrame:
         versions = {"first_version": "first_version.name", "last_version": "last_version.name"}

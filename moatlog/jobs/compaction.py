@@ -50,12 +50,13 @@ def compact(
             small[values] = old
             continue
         # The row's old position breaks ties, so even a mass of identical rows is split among files.
-        rows = derive(table.read(old), _position="_metadata.row_index")
+        rows = derive(table.read(old, table.written_columns(old)), _position="_metadata.row_index")
         rows = rows.repartitionByRange(wanted, *map(F.expr, order), "_position").drop("_position")
         _replace(table, old, rows, order, merged_folders)
     for batch in batched(small, _SMALL_PARTITIONS_PER_JOB):
         old = [part for values in batch for part in small[values]]
-        _replace(table, old, _one_task_each(table.read(old), columns, batch), order, merged_folders)
+        rows = _one_task_each(table.read(old, table.written_columns(old)), columns, batch)
+        _replace(table, old, rows, order, merged_folders)
 
 
 def _one_task_each(rows: DataFrame, columns: Sequence[str], partitions: Sequence[tuple]) -> DataFrame:

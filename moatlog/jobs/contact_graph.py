@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moatlog.functions.addresses import is_address
-from moatlog.functions.sql import one_of
 from moatlog.functions.times import utc_date
 from moatlog.operators.frames import aggregate, derive, derive_once
 from moatlog.operators.sessions import BYTES, DENIED, total
-from moatlog.sources.managed import Load, ManagedTable
-from moatlog.sources.storage import scratch_folder
+from moatlog.sources.managed import Load, ManagedTable, Part
 
+_DAY = "day "
 _PAIR = ("srcip", "dstip")
 _EDGES = (
     "srcip STRING, dstip STRING, first_seen TIMESTAMP, last_seen TIMESTAMP,"
@@ -22,26 +22,34 @@ _EDGES = (
 
 
 class ContactGraph(ManagedTable):
-    """One edge per ordered pair of valid addresses. A day's edges and its name are committed together."""
+    """One edge per ordered pair of valid addresses.
+
+    New edges are appended in a folder per ``day`` of arrival. Once these are as large as the merged graph in
+    the null folder, they are folded into it, so the work of all loads stays in proportion to their edges.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, _EDGES)
+        super().__init__(spark, root, f"{_EDGES}, day DATE", ["day"])
+
+    def edges(self) -> DataFrame:
+        return _merged(self.read()) if self._appended() else self.read().drop("day")
 
     def loaded_days(self) -> list[date]:
-        return sorted(map(date.fromisoformat, self.loaded_sources()))
-
-    def load(self, sessions: DataFrame) -> None:
-        """Merge in, one after another, the days of arrival that are not loaded yet. Pass whole days only.
-
-        The logs are read once, however many days there are to catch up on.
-        """
-        arrivals = derive(sessions, day=utc_date("received_at")).where(f"NOT {one_of('day', self.loaded_days())}")
-        backlog = ManagedTable(self.spark, scratch_folder(self.spark), f"{_EDGES}, day DATE", ["day"])
-        for day in backlog.stage(_daily_edges(arrivals)):
-            edges = backlog.read([day]).drop("day")
-            self.rewrite(lambda stored, edges=edges: _merged(stored.unionByName(edges)), loads=[Load(day["day"])])
+        """The days of arrival that have added edges. More logs of such a day are welcome at any time."""
+        return [date.fromisoformat(name.removeprefix(_DAY)) for name in self.loaded_sources() if name.startswith(_DAY)]
+
+    def load(self, sessions: DataFrame, loads: Sequence[Load]) -> None:
+        """Add the logs that ``loads`` brought, unless the graph has them. Their days are recorded with them."""
+        if self.pending(loads):
+            days = self.stage(_daily_edges(derive(sessions, day=utc_date("received_at"))))
+            self.commit(days, loads=[*loads, *self.pending(Load(_DAY + part["day"]) for part in days)])
+        if (appended := self._appended()) and 2 * self.usage(appended)[1] >= self.usage(self.parts())[1]:
+            self.rewrite(lambda stored: derive(_merged(stored), day="CAST(NULL AS DATE)"))
             self.purge()
 
+    def _appended(self) -> list[Part]:
+        return [part for part in self.parts() if part["day"]]
+
 
 def _daily_edges(arrivals: DataFrame) -> DataFrame:
     edges = aggregate(

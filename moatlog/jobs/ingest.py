@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import compress
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from moatlog.functions.sql import only_if, quote
-from moatlog.operators.frames import aggregate, derive, materialize, spare_tasks, spread
+from moatlog.functions.sql import any_of, only_if, quote
+from moatlog.operators.frames import aggregate, derive, materialize
 from moatlog.operators.lookups import Lookups
 from moatlog.operators.normalize import normalize, stamp
 from moatlog.operators.parsing import FAILURES, LISTENERS, add_event_date, parse_lines, tag_failures
@@ -19,9 +18,9 @@ from moatlog.products import select_products
 from moatlog.products.mapping import Product
 from moatlog.schema import nest
 from moatlog.settings import DEFAULT_SETTINGS, IngestSettings
-from moatlog.sources.landing import Feed
+from moatlog.sources.landing import Feed, file_load
 from moatlog.sources.log_store import LogStore
-from moatlog.sources.managed import Load, Part
+from moatlog.sources.managed import STREAM_PREFIX, Load, Part
 from moatlog.sources.storage import Storage
 
 _PARALLEL_FEEDS = 4
@@ -60,8 +59,8 @@ class Ingest:
         fed = {product.name for feed in self.feeds for product in self.products_of(feed)}
         if unfed := [product.name for product in self.products if product.name not in fed]:
             raise ValueError(f"no feed carries {unfed}")
-        if "panos" in fed and self.lookups.field_catalog is None:
-            raise ValueError("panos needs the lookup table field_catalog")
+        if ("panos" in fed or self.settings.typed_fields) and self.lookups.field_catalog is None:
+            raise ValueError("panos and typed fields need the lookup table field_catalog")
         folders = [f"{path.rstrip('/')}/" for path in (store_dir, *(feed.path for feed in self.feeds))]
         for position, folder in enumerate(folders):
             if any(folder.startswith(other) or other.startswith(folder) for other in folders[:position]):
@@ -73,69 +72,64 @@ class Ingest:
     def products_of(self, feed: Feed) -> list[Product]:
         return [product for product in self.products if feed.listener in (None, product.listener)]
 
-    def events(self, lines: DataFrame, products: Sequence[Product] | None = None) -> DataFrame:
-        products = products or self.products
-        arranged = _arrange(lines, {product.listener for product in products}, self.settings)
-        return normalize(arranged, products, self.lookups, self.settings)
-
     def run(self) -> LogStore:
-        """Load what is new, all feeds side by side, and commit it at once.
-
-        The store records each file with each product, so no line is stored twice.
-        """
-        batches = [(feed, *batch) for feed in self.feeds for batch in self._new_files(feed).items()]
-        if batches:
-            stage = inheritable_thread_target(self.spark)
-            with ThreadPoolExecutor(_PARALLEL_FEEDS) as pool:
-                staged = [pool.submit(stage(self._stage), *batch) for batch in batches]
-            loads = [
-                _file_load(path, product) for _, products, files in batches for path in files for product in products
-            ]
-            self.store.commit([part for parts in staged for part in parts.result()], loads=loads)
+        """Load what is new and commit it at once. The store records each file with each product."""
+        if any(source.startswith(STREAM_PREFIX) for source in self.store.loaded_sources()):
+            raise ValueError(f"{self.store.root} is fed by a stream, whose checkpoint alone knows what is loaded")
+        parts, loads = self.stage_new({feed: feed.read(self.spark).inputFiles() for feed in self.feeds})
+        if loads:
+            self.store.commit(parts, loads=loads)
         return self.store
 
+    def stage_new(self, landed: Mapping[Feed, Sequence[str]]) -> tuple[list[Part], list[Load]]:
+        """Stage, all feeds side by side, whatever the store has no record of in these files."""
+        batches = [(feed, *batch) for feed, files in landed.items() for batch in self._unloaded(feed, files).items()]
+        stage = inheritable_thread_target(self.spark)
+        with ThreadPoolExecutor(_PARALLEL_FEEDS) as pool:
+            staged = [pool.submit(stage(self._stage), *batch) for batch in batches]
+        loads = [file_load(uri, product.name) for _, products, uris in batches for uri in uris for product in products]
+        return [part for parts in staged for part in parts.result()], loads
+
     def _stage(self, feed: Feed, products: Sequence[Product], files: Sequence[str]) -> list[Part]:
         lines = feed.read(self.spark, files)
         if feed.format == "parquet" and len({product.listener for product in products}) > 1:
             # One small column tells which products occur. The others would widen every row for nothing.
             present = lines.selectExpr(*(f"bool_or({product.listens})" for product in products)).first()
             products = list(compress(products, present))
-        return self.store.stage_events(self.events(lines, products), spare_tasks(lines)) if products else []
+        if not products:
+            return []
+        lines = lines.where(any_of(product.candidates for product in products))
+        arranged = _arrange(lines, {product.listener for product in products}, self.settings)
+        return self.store.stage_events(normalize(arranged, products, self.lookups, self.settings))
 
-    def _new_files(self, feed: Feed) -> dict[tuple[Product, ...], list[str]]:
-        """The feed's files, grouped by the products that have not been loaded from them."""
-        files, products = sorted(feed.read(self.spark).inputFiles()), self.products_of(feed)
-        pending = set(self.store.pending(_file_load(path, product) for path in files for product in products))
+    def _unloaded(self, feed: Feed, files: Sequence[str]) -> dict[tuple[Product, ...], list[str]]:
+        """The files, grouped by the products that have not been loaded from them."""
+        products = self.products_of(feed)
+        pending = set(self.store.pending(file_load(uri, product.name) for uri in files for product in products))
         groups: dict[tuple[Product, ...], list[str]] = {}
-        for path in files:
-            if missing := tuple(product for product in products if _file_load(path, product) in pending):
-                groups.setdefault(missing, []).append(path)
+        for uri in sorted(files):
+            if missing := tuple(product for product in products if file_load(uri, product.name) in pending):
+                groups.setdefault(missing, []).append(uri)
         return groups
 
 
 def _arrange(lines: DataFrame, listeners: Collection[str], settings: IngestSettings) -> DataFrame:
-    """Share a small load among the cores, and bring the lines of a large one together by event date.
+    """Bring lines together by event date.
 
     Late lines would otherwise make every task leave a tiny file in many dates. Lines are shuffled
     raw, at a fraction of their size as events, and adaptive execution splits the busy dates.
     """
-    if spare_tasks(lines):
-        return spread(lines)
     dated = add_event_date(lines, listeners, settings)
     return dated.hint("rebalance", _DATE_PARTITIONS, "event_date").drop("event_date")
 
 
-def _file_load(path: str, product: Product) -> Load:
-    return Load(hashlib.blake2b(f"{product.name} {path}".encode(), digest_size=12).hexdigest())
-
-
-def archive_lines(lines: DataFrame, store: LogStore, lookups: Lookups, load: Load) -> None:
+def archive_lines(lines: DataFrame, store: LogStore, lookups: Lookups, loads: Sequence[Load]) -> None:
     """Store lines of any listener with their payload and vendor fields, but without mapping them.
 
     This is the cheap path for logs that are kept for audits and only ever searched.
     """
     parsed = parse_lines(_arrange(lines, LISTENERS, DEFAULT_SETTINGS), LISTENERS, lookups.layouts)
-    store.append(nest(stamp(tag_failures(parsed))), [load], spare_tasks(lines))
+    store.append(nest(stamp(tag_failures(parsed))), loads)
 
 
 def quarantine_failures(parsed: DataFrame, folder: str) -> DataFrame:

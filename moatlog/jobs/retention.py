@@ -46,11 +46,8 @@ def expire_logs(store: LogStore, policy: RetentionPolicy, as_of: date) -> list[P
 
     No log is read or rewritten. Files from earlier runs are left for ``store.leftovers()`` to list.
     """
-    expired = [
-        part
-        for part in store.parts()
-        if part["event_date"] < (as_of - timedelta(days=policy.days(part["dataset"]))).isoformat()
-    ]
+    first_kept = {folder: as_of - timedelta(days=policy.days(name)) for folder, name in store.dataset_names().items()}
+    expired = [part for part in store.parts() if part["event_date"] < first_kept[part["dataset"]].isoformat()]
     if expired:
         store.commit(retired=expired)
         store.purge()

@@ -2,82 +2,97 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moatlog.functions.sql import only_if
-from moatlog.functions.times import DAY
+from moatlog.functions.times import utc_date
 from moatlog.operators.filters import filter_time
 from moatlog.operators.frames import derive
-from moatlog.operators.ranges import RangeIndex
-from moatlog.operators.rollups import Rollup, enrich_rollup, merge_stats, roll_up_by_direction
+from moatlog.operators.lookups import Lookups
+from moatlog.operators.rollups import Rollup, enrich_rollup, merge_stats, roll_up
 from moatlog.sources.managed import Load, ManagedTable, Part
 
 # A minute is final this long after it began.
 LOOKBACK = timedelta(minutes=5)
+# The time between two runs of the refresh.
+REFRESH_INTERVAL = timedelta(minutes=2)
+# A day that has more folders than this is rewritten whole when it next changes.
+MAX_FOLDERS_PER_DAY = 60
 
 
 class RollupTable(ManagedTable):
-    """Enriched rollup rows, filed by period.
+    """Enriched rollup rows, filed by period and day. Only the days that change are ever rewritten.
 
-    Within a period, the folder ``final_before=<t>`` holds minutes before epoch second ``t`` that
+    Within a day, the folder ``final_before=<t>`` holds minutes before epoch second ``t`` that
     were final when written, and its null folder holds those still open. Keeping up with the logs
-    thus rewrites a few open minutes and not the month, while a correction can still reach any minute.
+    thus rewrites a few open minutes and not the day, while a correction can still reach any minute.
     """
 
-    def __init__(self, spark: SparkSession, root: str, rollup: Rollup, locations: RangeIndex | None = None):
-        partitions = (*rollup.folders, rollup.period_column, "final_before")
-        super().__init__(spark, root, f"{rollup.schema}, final_before BIGINT", partitions)
+    def __init__(self, spark: SparkSession, root: str, rollup: Rollup, lookups: Lookups = Lookups()):
+        partitions = (*rollup.folders, rollup.period_column, "day", "final_before")
+        super().__init__(spark, root, f"{rollup.schema}, day DATE, final_before BIGINT", partitions)
         self.rollup = rollup
-        self._locations = locations
-
-    def upsert(self, rows: DataFrame, since: datetime | None = None, final_before: datetime | None = None) -> None:
-        """Replace stored rows that share their key with one of ``rows``, and add the others.
-
-        ``since`` promises that ``rows`` hold no earlier minute, which spares older folders.
+        self._lookups = lookups
+
+    def accumulate(
+        self,
+        sessions: DataFrame,
+        loads: Sequence[Load],
+        since: datetime | None = None,
+        final_before: datetime | None = None,
+    ) -> None:
+        """Add the statistics of the logs that ``loads`` brought, unless the table has counted them.
+
+        ``since`` promises that the logs hold no earlier minute, which spares older folders.
         """
-        added = self._stage_rows(enrich_rollup(rows, self.rollup, self._locations), final_before)
-        periods = {_period(part) for part in added}
-        touched = [part for part in self._parts_since(since) if _period(part) in periods]
-        if touched:
+        if not self.pending(loads):
+            return
+        added = self._stage_groups(roll_up(sessions, self.rollup, self._lookups), final_before)
+        if touched := self._parts_met_by(added, since):
+            merged = self._stage_groups(merge_stats(self.read([*added, *touched]), self.rollup), final_before)
+            self.discard(added)
+            added = merged
+        self.commit(added, touched, loads)
+
+    def upsert(self, sessions: DataFrame, since: datetime | None = None, final_before: datetime | None = None) -> None:
+        """Store the groups of these logs in place of stored groups with the same keys, and add the others."""
+        added = self._stage_groups(roll_up(sessions, self.rollup, self._lookups), final_before)
+        if touched := self._parts_met_by(added, since):
             added += self._stage_rows(self.without_keys(touched, added, self.rollup.keys), final_before)
         self.commit(added, touched)
 
-    def accumulate(self, rows: DataFrame, since: datetime, final_before: datetime, load: Load) -> None:
-        """Add the statistics of logs that the table has not counted yet. ``rows`` start at ``since``."""
-        touched = self._parts_since(since)
-        if touched:
-            rows = merge_stats(rows.unionByName(self.read(touched).selectExpr(*rows.columns)), self.rollup)
-        self.commit(self._stage_rows(enrich_rollup(rows, self.rollup, self._locations), final_before), touched, [load])
+    def refresh(self, sessions: DataFrame, as_of: datetime, lookback: timedelta = LOOKBACK) -> None:
+        """Recompute the minutes from ``lookback`` before ``as_of`` through ``as_of``, so that late logs count."""
+        start = (as_of - lookback).replace(second=0, microsecond=0)
+        self.upsert(filter_time(sessions, start, as_of, "ts"), since=start, final_before=start)
 
-    def consolidate(self) -> None:
-        """Join the many small folders that became final on the same past day into one per period."""
-        by_day: dict[int, list[Part]] = {}
+    def _parts_met_by(self, added: Sequence[Part], since: datetime | None) -> list[Part]:
+        """In the days of ``added``, the parts that may hold minutes from ``since`` on, or all if there are too many."""
+        days: dict[str, list[Part]] = {_day_folder(part): [] for part in added}
         for part in self.parts():
-            if part["final_before"] is not None:
-                by_day.setdefault(int(part["final_before"]) // DAY, []).append(part)
-        for day in sorted(by_day)[:-1]:
-            limits = {int(part["final_before"]) for part in by_day[day]}
-            if len(limits) > 1:
-                rows = self.read(by_day[day]).hint("rebalance", *self.partitions[:-1])
-                self.commit(self._stage_rows(rows, datetime.fromtimestamp(max(limits), UTC)), by_day[day])
-
-    def _parts_since(self, since: datetime | None) -> list[Part]:
-        """The parts that may hold minutes from ``since`` on."""
-        return [
-            part
-            for part in self.parts()
-            if since is None or part["final_before"] is None or int(part["final_before"]) > since.timestamp()
-        ]
+            days.get(_day_folder(part), []).append(part)
+
+        def is_settled(part: Part) -> bool:
+            return None not in (since, part["final_before"]) and int(part["final_before"]) <= since.timestamp()
+
+        crowded = {day for day, parts in days.items() if len(parts) > MAX_FOLDERS_PER_DAY}
+        return [part for day, parts in days.items() for part in parts if day in crowded or not is_settled(part)]
+
+    def _stage_groups(self, groups: DataFrame, final_before: datetime | None) -> list[Part]:
+        locations = None if self._lookups.geo_ranges is None else self._lookups.locations
+        return self._stage_rows(enrich_rollup(groups, self.rollup, locations), final_before)
 
     def _stage_rows(self, rows: DataFrame, final_before: datetime | None) -> list[Part]:
         limit = int((final_before or datetime.min.replace(tzinfo=UTC)).timestamp())
         folder = only_if(f"unix_seconds(minute_start) < {limit}", f"{limit}L")
-        return self.stage(derive(rows, final_before=folder), ["minute_start"])
+        filed = derive(rows, day=utc_date("minute_start"), final_before=folder)
+        return self.stage(filed.hint("rebalance", *self.rollup.folders, "day"), ["minute_start"])
 
 
-def _period(part: Part) -> str:
+def _day_folder(part: Part) -> str:
     return part.partition.rpartition("/")[0]
 
 
@@ -88,11 +103,3 @@ def arrival_minutes(sessions: DataFrame) -> tuple[datetime, datetime] | None:
         return None
     first, last = (datetime.fromtimestamp(seconds, UTC).replace(second=0) for seconds in bounds)
     return first, last
-
-
-def refresh(table: RollupTable, sessions: DataFrame, as_of: datetime, lookback: timedelta = LOOKBACK) -> None:
-    """Recompute the minutes from ``lookback`` before ``as_of`` through ``as_of``, so that late logs count."""
-    start = (as_of - lookback).replace(second=0, microsecond=0)
-    recent = filter_time(sessions, start, as_of, "ts")
-    table.upsert(roll_up_by_direction(recent, table.rollup), since=start, final_before=start)
-    table.consolidate()

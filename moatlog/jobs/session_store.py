@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from itertools import groupby
 
@@ -24,11 +25,11 @@ class SessionStore(ManagedTable):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, f"{SESSION_LOGS}, event_date DATE, arrival STRING", ("event_date", "arrival"))
 
-    def append(self, sessions: DataFrame, load: Load) -> None:
-        """Add logs as they come, without a shuffle, unless ``load`` is stored already."""
-        if self.pending([load]):
+    def append(self, sessions: DataFrame, loads: Sequence[Load]) -> None:
+        """Add logs as they come, without a shuffle, unless their ``loads`` are stored already."""
+        if self.pending(loads):
             filed = derive(sessions, event_date=EVENT_DATE, arrival=f"CAST({utc_date('received_at')} AS STRING)")
-            self.commit(self.stage(filed), loads=[load])
+            self.commit(self.stage(filed), loads=loads)
 
     def latest_arrival(self) -> date | None:
         return self.read().selectExpr(utc_date("max(received_at)")).first()[0]

@@ -6,7 +6,7 @@ over the product of the line, and enrichment then runs once for all of them.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +21,9 @@ from moatlog.operators.lookups import (
     lookup_protocol_number,
     lookup_transport,
 )
-from moatlog.operators.parsing import parse_lines, read_fields, tag_failures
+from moatlog.operators.parsing import fetch_fields, parse_lines, tag_failures
+from moatlog.operators.typed_fields import TYPED_COLUMNS, add_typed_fields
+from moatlog.products import DEVICE_TYPES, VENDORS
 from moatlog.products.mapping import Product
 from moatlog.schema import FIELD_TYPES, flat_name, nest
 from moatlog.settings import DEFAULT_SETTINGS, IngestSettings
@@ -49,22 +51,26 @@ def route_lines(
 
 
 def map_fields(
-    routed: DataFrame, products: Sequence[Product], paths: Iterable[str], settings: IngestSettings = DEFAULT_SETTINGS
+    routed: DataFrame, products: Sequence[Product], paths: Sequence[str], settings: IngestSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Add the given common fields as flat columns, each from its source in the line's product."""
+    fetched, read = fetch_fields(routed, (key for path in paths for product in products for key in product.keys(path)))
     columns = {}
     for path in paths:
-        sources = {product.name: product.expression(path, settings) for product in products if path in product.sources}
+        mapping = [product for product in products if path in product.sources]
+        sources = {product.name: product.expression(path, settings, read) for product in mapping}
         alike = len(sources) == len(products) and len(set(sources.values())) == 1
         absent = f"CAST(NULL AS {FIELD_TYPES[path]})"
         columns[flat_name(path)] = sources[products[0].name] if alike else switch("product", sources, absent)
-    return read_fields(routed, **columns)
+    return derive(fetched, **columns).drop("_values")
 
 
 def stamp(events: DataFrame, settings: IngestSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Add header values, the sender, the device's identity and the times of arrival and ingest."""
-    vendors = {listener: quote(name) for listener, name in settings.vendors.items()}
-    models = {listener: quote(name) for listener, name in settings.models.items()}
+    vendors, models, types = (
+        {listener: quote(name) for listener, name in names.items()}
+        for names in ({**VENDORS, **settings.vendors}, settings.models, DEVICE_TYPES)
+    )
     return fill(
         events,
         data_stream_type="'logs'",
@@ -81,7 +87,7 @@ def stamp(events: DataFrame, settings: IngestSettings = DEFAULT_SETTINGS) -> Dat
         **{f"log_syslog_{name}": name for name in ("hostname", "appname", "procid", "msgid")},
         observer_vendor=switch("listener", vendors),
         observer_product=switch("listener", models, "listener"),
-        observer_type="listener",
+        observer_type=switch("listener", types, "listener"),
         observer_name=first_present("hostname", "peer"),
         observer_hostname="hostname",
         observer_ip="peer",
@@ -156,4 +162,8 @@ def normalize(
     if "event.timezone" in paths:
         events = enrich.add_calendar_fields(events)
     events = map_fields(events, products, [path for path in paths if path not in _ENRICHED_FIELDS], settings)
-    return nest(stamp(tag_failures(events), settings))
+    events = stamp(tag_failures(events, settings), settings)
+    if settings.typed_fields:
+        listeners = {product.listener for product in products}
+        return nest(add_typed_fields(events, lookups.field_types, listeners), TYPED_COLUMNS)
+    return nest(events)

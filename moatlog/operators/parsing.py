@@ -6,8 +6,8 @@ every line and looks at no other, so all of them run unchanged on a stream and n
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -34,8 +34,11 @@ FAILURES = {
     "no_fields": "size(fields) = 0",
     "default_timezone": "time_source = 'clock' AND timezone_defaulted",
 }
+# Where the device's own clock is all that counts, every fault of that clock is one too.
+DEVICE_CLOCK_FAILURES = FAILURES | {
+    "default_timezone": "timezone_defaulted", "clock_failed": "time_source = 'received'"
+}
 
-_FIELD_LOOKUP = re.compile(r"\bfields\[('\w+')\]")
 _KEYS_WORTH_ZIPPING = 32
 
 
@@ -90,9 +93,10 @@ def assign_dataset(parsed: DataFrame) -> DataFrame:
     return derive(parsed, dataset=f"concat_ws('.', listener, {log_type}, {subtype})")
 
 
-def tag_failures(parsed: DataFrame) -> DataFrame:
-    """Add ``tags``, the names of the ``FAILURES`` that a line shows; null for a sound line."""
-    return derive(parsed, tags=list_of(*(only_if(test, quote(name)) for name, test in FAILURES.items())))
+def tag_failures(parsed: DataFrame, settings: IngestSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Add ``tags``, the names of the failures that a line shows; null for a sound line."""
+    failures = DEVICE_CLOCK_FAILURES if settings.device_clock else FAILURES
+    return derive(parsed, tags=list_of(*(only_if(test, quote(name)) for name, test in failures.items())))
 
 
 def parse_lines(
@@ -116,22 +120,18 @@ def add_event_date(lines: DataFrame, listeners: Collection[str], settings: Inges
     return select(timed, *lines.columns, event_date=utc_date("event_time"))
 
 
-def read_fields(parsed: DataFrame, /, **columns: str) -> DataFrame:
-    """Like ``derive``, for expressions that read many keys of ``fields``.
+def fetch_fields(parsed: DataFrame, keys: Iterable[str], of: str = "fields") -> tuple[DataFrame, Callable[..., str]]:
+    """Prepare to read many ``keys`` of a map column. Also returns what to call in place of ``field`` for them.
 
     Spark scans a map once per lookup. Zipping it with the wanted keys finds them all in one hashed
-    pass, after which each lookup is an array access.
+    pass, after which each lookup is an access to the array ``_values``.
     """
-    keys = list(dict.fromkeys(key for expr in columns.values() for key in _FIELD_LOOKUP.findall(expr)))
-    if len(keys) < _KEYS_WORTH_ZIPPING:
-        return derive(parsed, **columns)
-    wanted = ", ".join(f"{key}, TRUE" for key in keys)
-    zipped = derive(parsed, _values=f"map_values(map_zip_with(map({wanted}), fields, (name, wanted, text) -> text))")
-    by_position = {
-        name: _FIELD_LOOKUP.sub(lambda lookup: f"get(_values, {keys.index(lookup[1])})", expr)
-        for name, expr in columns.items()
-    }
-    return derive(zipped, **by_position).drop("_values")
+    positions = {key: position for position, key in enumerate(dict.fromkeys(keys))}
+    if len(positions) < _KEYS_WORTH_ZIPPING:
+        return parsed, partial(field, of=of)
+    wanted = ", ".join(f"{quote(key)}, TRUE" for key in positions)
+    zipped = derive(parsed, _values=f"map_values(map_zip_with(map({wanted}), {of}, (name, wanted, text) -> text))")
+    return zipped, lambda *alternatives: first_present(*(f"get(_values, {positions[key]})" for key in alternatives))
 
 
 def mentions(texts: Iterable[str]) -> str:

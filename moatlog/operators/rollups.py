@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -46,6 +46,7 @@ class Rollup:
     """The shape of a rollup table.
 
     Attributes:
+        classify: Picks the forwarded logs that count, and adds the dimensions that they lack.
         dimensions: The grouping columns next to ``minute_start``.
         measures: The expression of each measure. Column ``stats`` holds ``<measure>_<statistic>``.
         period: Rows are filed by this 'month' or 'week', in the column ``<period>_start``.
@@ -53,6 +54,7 @@ class Rollup:
         located: Which address, if any, each location column describes.
     """
 
+    classify: Callable[[DataFrame, Lookups], DataFrame]
     dimensions: Sequence[str]
     measures: Mapping[str, str]
     period: str
@@ -86,7 +88,31 @@ class Rollup:
         return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
+def forwarded(sessions: DataFrame) -> DataFrame:
+    """The logs that rollups count: traffic forwarded under a policy, without interim reports."""
+    eligible = sessions.where(f"subtype = 'forward' AND policytype = 'policy' AND NOT {terms.INTERIM_REPORT}")
+    return derive(eligible, minute_start=terms.MINUTE_START, user_name=terms.USER_NAME, rule_label=terms.RULE_LABEL)
+
+
+def _by_locality(sessions: DataFrame, lookups: Lookups) -> DataFrame:
+    """The logs between private or public addresses; a dimension that a pair doesn't use is null for it."""
+    sides = {"_source": "srcip", "_destination": "dstip"}
+    localities = {side: address_class(address_key(address), LOCALITIES) for side, address in sides.items()}
+    paired = all_of(f"{side} IN ('private', 'public')" for side in sides)
+    rows = derive_once(sessions, **localities).where(paired)
+    rows = lookup_transport(rows, lookups.ip_protocols, "proto", "transport_name")
+    rows = lookup_protocol_category(rows, lookups.code_labels, "transport_name", "dstport", "protocol_category")
+    return derive(
+        rows,
+        locality_pair="concat(_source, '2', _destination)",
+        **{name: only_if("_source = 'private'", name) for name in ("user_name", "srcgroup", "srcname", "srchwvendor")},
+        dstuser=only_if("_source = 'private' AND _destination = 'private'", "dstuser"),
+        dsthwvendor=only_if("_source = 'public' OR _destination = 'private'", "dsthwvendor"),
+    )
+
+
 BY_DIRECTION = Rollup(
+    classify=lambda sessions, _: terms.directed(sessions),
     dimensions=(
         "direction",
         "srcip", "transip", "user_name", "srcgroup", "crlevel", "srcinetsvc", "srcreputation", "srcintf",
@@ -110,6 +136,7 @@ BY_ADDRESSES = replace(
 )
 
 BY_LOCALITY = Rollup(
+    classify=_by_locality,
     dimensions=(
         "locality_pair", "srcip", "dstip", "srcintf", "dstintf", "devname", "rule_label",
         "service", "protocol_category", "app", "appcat", "action", "utmaction", "vd",
@@ -125,12 +152,6 @@ BY_LOCALITY = Rollup(
 )
 
 
-def forwarded(sessions: DataFrame) -> DataFrame:
-    """The logs that rollups count: traffic forwarded under a policy, without interim reports."""
-    eligible = sessions.where(f"subtype = 'forward' AND policytype = 'policy' AND NOT {terms.INTERIM_REPORT}")
-    return derive(eligible, minute_start=terms.MINUTE_START, user_name=terms.USER_NAME, rule_label=terms.RULE_LABEL)
-
-
 def bucket_stats(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
     """Per group, the logs with a session id, and count, min, max, avg and sum of each measure.
 
@@ -172,27 +193,9 @@ def _stats(statistics: Mapping[str, Mapping[str, str]]) -> dict[str, str]:
     return {"stats": struct(members)} if members else {}
 
 
-def roll_up_by_direction(sessions: DataFrame, rollup: Rollup = BY_DIRECTION) -> DataFrame:
-    """All four directions in one pass. Logs without a direction are left out."""
-    return bucket_stats(terms.directed(forwarded(sessions)), rollup.keys, rollup.measures)
-
-
-def roll_up_by_locality(sessions: DataFrame, lookups: Lookups) -> DataFrame:
-    """All four private/public pairs in one pass; a dimension that a pair doesn't use is null for it."""
-    sides = {"_source": "srcip", "_destination": "dstip"}
-    localities = {side: address_class(address_key(address), LOCALITIES) for side, address in sides.items()}
-    paired = all_of(f"{side} IN ('private', 'public')" for side in sides)
-    rows = derive_once(forwarded(sessions), **localities).where(paired)
-    rows = lookup_transport(rows, lookups.ip_protocols, "proto", "transport_name")
-    rows = lookup_protocol_category(rows, lookups.code_labels, "transport_name", "dstport", "protocol_category")
-    rows = derive(
-        rows,
-        locality_pair="concat(_source, '2', _destination)",
-        **{name: only_if("_source = 'private'", name) for name in ("user_name", "srcgroup", "srcname", "srchwvendor")},
-        dstuser=only_if("_source = 'private' AND _destination = 'private'", "dstuser"),
-        dsthwvendor=only_if("_source = 'public' OR _destination = 'private'", "dsthwvendor"),
-    )
-    return bucket_stats(rows, BY_LOCALITY.keys, BY_LOCALITY.measures)
+def roll_up(sessions: DataFrame, rollup: Rollup = BY_DIRECTION, lookups: Lookups = Lookups()) -> DataFrame:
+    """All directions, or all private/public pairs, in one pass."""
+    return bucket_stats(rollup.classify(forwarded(sessions), lookups), rollup.keys, rollup.measures)
 
 
 def enrich_rollup(rows: DataFrame, rollup: Rollup, locations: RangeIndex | None = None) -> DataFrame:

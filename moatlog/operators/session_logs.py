@@ -9,7 +9,7 @@ from moatlog.functions.sql import case, one_of, only_if, switch
 from moatlog.functions.text import field, integer
 from moatlog.operators.frames import derive
 from moatlog.operators.lookups import lookup_protocol_number
-from moatlog.operators.parsing import read_fields
+from moatlog.operators.parsing import fetch_fields
 from moatlog.sources.tables import SESSION_LOGS
 
 TRAFFIC_DATASETS = ("fgt.traffic", "panos.TRAFFIC")
@@ -49,7 +49,6 @@ _PANOS_FIELDS = {
     "rcvdpkt": "pkts_received",
 }
 _PANOS_SOURCES = {
-    **{column: field(key) for column, key in _PANOS_FIELDS.items()},
     # It logs only traffic forwarded under a policy, and has several actions that all refuse a session.
     "subtype": "'forward'",
     "policytype": "'policy'",
@@ -62,10 +61,12 @@ def to_session_logs(logs: DataFrame, protocols: DataFrame) -> DataFrame:
     if "received_at" not in logs.columns:
         logs = derive(logs, received_at="event.created")
     schema, columns = StructType.fromDDL(SESSION_LOGS), {}
+    fgt_keys = {name: _FGT_FIELDS.get(name, name) for name in schema.names}
+    traffic = logs.where(one_of("dataset", TRAFFIC_DATASETS))
+    fetched, read = fetch_fields(traffic, [*fgt_keys.values(), *_PANOS_FIELDS.values()])
+    panos = {name: read(key) for name, key in _PANOS_FIELDS.items()} | _PANOS_SOURCES
     for column in schema:
-        sources = {"fgt": field(_FGT_FIELDS.get(column.name, column.name))}
-        text = switch("listener", sources, _PANOS_SOURCES.get(column.name, "NULL"))
+        text = switch("listener", {"fgt": read(fgt_keys[column.name])}, panos.get(column.name, "NULL"))
         columns[column.name] = integer(text) if column.dataType == LongType() else text
-    columns |= {**_FROM_ENVELOPE, "transport_name": only_if("listener = 'panos'", field("proto"))}
-    typed = read_fields(logs.where(one_of("dataset", TRAFFIC_DATASETS)), **columns)
+    typed = derive(fetched, **(columns | _FROM_ENVELOPE), transport_name=only_if("listener = 'panos'", read("proto")))
     return lookup_protocol_number(typed, protocols, "transport_name", "proto").select("listener", *schema.names)

@@ -2,17 +2,39 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from moatlog.analytics import estimates, events, traffic
+from moatlog.analytics import estimates, events, panels, policies, traffic
 from moatlog.functions.text import field
+from moatlog.jobs.star_schema import StarSchema
+from moatlog.operators.filters import ANY_VALUE, Terms
 from moatlog.operators.frames import union_all
+from moatlog.operators.lookups import Lookups
 from moatlog.operators.parsing import decode_envelope, of_type
-from moatlog.plans.inputs import flow_lines, parsed_lines, product_lines, raw_lines, session_logs
+from moatlog.plans.inputs import (
+    FIREWALL_LOOKUPS,
+    flow_lines,
+    ingested,
+    new_sessions,
+    parsed_lines,
+    product_lines,
+    raw_lines,
+    session_logs,
+)
 from moatlog.sources.managed import ManagedTable
-from moatlog.sources.storage import output_folder
+from moatlog.sources.storage import output_folder, run_folder
 from moatlog.sources.tables import read_table
 
+MAIN_STREAMS = {
+    "stream.virtual_domain": ["root", "dmz", "vsys1"],
+    "stream.log_type": ["traffic", "utm", "event", "TRAFFIC", "THREAT"],
+    "stream.hostname": ANY_VALUE,
+    "observer.vendor": ANY_VALUE,
+}
+POLICY_TRIAL_START = datetime(2024, 2, 1, tzinfo=UTC)
+
 
 def traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, bytes and risk points per direction and firewall action."""
@@ -118,9 +140,45 @@ def distinct_sessions_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fan_out_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a sketch of each source's destinations per day, and estimate its trailing week from those."""
+    """Add new logs to a sketch of each source's destinations per day, and estimate its trailing week from those."""
     summaries = ManagedTable(
         spark, output_folder(spark, "fan-out", output_dir), estimates.DAILY_FAN_OUT, ["event_date"]
     )
-    summaries.replace_partitions(estimates.daily_fan_out(session_logs(spark, data_dir)))
+    sessions, loads = new_sessions(spark, data_dir, summaries)
+    summaries.merge(estimates.daily_fan_out(sessions), estimates.merge_fan_out, loads)
     return estimates.weekly_fan_out(summaries.read())
+
+
+def dashboards_from_log_store(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    span: timedelta = timedelta(hours=24),
+    selectors: Terms = MAIN_STREAMS,
+) -> DataFrame:
+    """Ingest both firewalls' new lines, and fill the panels for the day up to the latest arrival from the store."""
+    store = ingested(spark, data_dir, output_dir, panels.FIREWALLS, FIREWALL_LOOKUPS)
+    latest = store.read().selectExpr("coalesce(unix_micros(max(event.created)), 0)").first()[0]
+    end = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=latest)
+    return panels.dashboard_panels(store, end - span, end, selectors)
+
+
+def session_star_schema(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lookup_dir: str | None = None
+) -> DataFrame:
+    """Merge new logs into hourly facts by source, destination, service and application, and add their context."""
+    tables = lookup_dir or data_dir
+    lookups = Lookups.load(spark, tables, "geo_ranges", "ip_protocols", "code_labels")
+    star = StarSchema(spark, output_folder(spark, "star", output_dir), read_table(spark, tables, "assets"), lookups)
+    star.load(*new_sessions(spark, data_dir, star.facts))
+    return star.joined()
+
+
+def policy_tightening_replay(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trial_start: datetime = POLICY_TRIAL_START
+) -> DataFrame:
+    """Narrow each policy to what it served before the trial, write that out, and count what would then break."""
+    usage = policies.policy_usage(session_logs(spark, data_dir), trial_start)
+    folder = run_folder(spark, "policies", output_dir)
+    policies.permitted_values(usage).write.parquet(folder)
+    return policies.replay(usage, spark.read.parquet(folder))

@@ -4,26 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moatlog.detection import behaviour, context, scans, spread
+from moatlog.detection import behaviour, context, scans, spread, timeline
 from moatlog.functions.network import PORT_PROTOCOLS
 from moatlog.functions.sql import one_of, only_if, switch
-from moatlog.functions.times import utc_date
 from moatlog.jobs.contact_graph import ContactGraph
-from moatlog.operators.frames import derive, select
+from moatlog.operators.frames import select
+from moatlog.operators.lookups import Lookups
 from moatlog.operators.parsing import of_type
-from moatlog.plans.inputs import product_lines, session_logs
+from moatlog.plans.inputs import ingested, new_sessions, product_lines, session_logs
+from moatlog.products import PRODUCTS
 from moatlog.sources.managed import ManagedTable
 from moatlog.sources.storage import output_folder
 from moatlog.sources.tables import read_table
 
 
 def behaviour_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store behaviour metrics per source, /24 network and address pair, by minute and by hour."""
+    """Add new logs to the stored metrics per source, /24 network and address pair, by minute and by hour."""
     folder, partitions = output_folder(spark, "facts", output_dir), ["grain", "scope", "event_date"]
-    table = ManagedTable(spark, folder, f"{behaviour.FACTS}, event_date DATE", partitions)
-    facts = behaviour.behaviour_facts(session_logs(spark, data_dir))
-    table.replace_partitions(derive(facts, event_date=utc_date("window_start")))
-    return table.read().select(*facts.columns)
+    table = ManagedTable(spark, folder, behaviour.FACTS, partitions)
+    sessions, loads = new_sessions(spark, data_dir, table)
+    table.merge(behaviour.behaviour_facts(sessions), behaviour.merge_facts, loads)
+    return table.read().select(*behaviour.FACT_COLUMNS)
 
 
 def slow_scan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +81,8 @@ def alert_traffic_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_graph_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each day's arrivals into the stored graph of who talked to whom, and return its edges."""
     graph = ContactGraph(spark, output_folder(spark, "contacts", output_dir))
-    graph.load(session_logs(spark, data_dir))
-    return graph.read()
+    graph.load(*new_sessions(spark, data_dir, graph))
+    return graph.edges()
 
 
 def lateral_movement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +98,9 @@ def anomaly_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def exposure_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every host that confirmed compromises could have reached over remote access, and how early."""
     return spread.exposure(session_logs(spark, data_dir), read_table(spark, data_dir, "analyst_verdicts"))
+
+
+def incident_timeline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest every product's new lines, and list what they logged about each confirmed incident's host that day."""
+    store = ingested(spark, data_dir, output_dir, list(PRODUCTS), Lookups.names())
+    return timeline.incident_timelines(store, read_table(spark, data_dir, "analyst_verdicts"))

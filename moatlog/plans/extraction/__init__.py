@@ -15,7 +15,7 @@ from moatlog.operators.session_logs import to_session_logs
 from moatlog.plans.inputs import parsed_lines, product_lines, raw_lines
 from moatlog.products.fgt import ROUTED_PRODUCTS
 from moatlog.schema import flat_name
-from moatlog.sources.storage import output_folder
+from moatlog.sources.storage import output_folder, run_folder
 from moatlog.sources.tables import read_table
 
 
@@ -100,7 +100,7 @@ def merge_field_catalog(
     if versions_dir:
         table.merge_csv_folders(versions_dir)
     else:
-        table.merge(read_table(spark, data_dir, "field_catalog").where("product = 'fgt'"))
+        table.merge_version(read_table(spark, data_dir, "field_catalog").where("product = 'fgt'"))
     return table.fields()
 
 
@@ -123,5 +123,5 @@ def profile_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_failure_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse failures and defaults per sender. The affected lines are written out for inspection."""
-    return quarantine_failures(parsed_lines(spark, data_dir), output_folder(spark, "quarantine", output_dir))
+    """Parse failures and defaults per sender. The affected lines go into a new subfolder, for inspection."""
+    return quarantine_failures(parsed_lines(spark, data_dir), run_folder(spark, "quarantine", output_dir))

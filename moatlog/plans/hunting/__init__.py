@@ -6,17 +6,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moatlog.analytics import events, streams, traffic
+from moatlog.analytics import events, hunts, streams, traffic
 from moatlog.functions.text import field
 from moatlog.operators import filters
 from moatlog.operators.frames import select
 from moatlog.operators.sessions import with_direction
-from moatlog.plans.inputs import flow_lines, parsed_lines, product_lines, session_logs
+from moatlog.plans.inputs import FIREWALL_LOOKUPS, flow_lines, ingested, parsed_lines, product_lines, session_logs
+from moatlog.products.fgt import LOG_TYPES
+from moatlog.settings import IngestSettings
 
 WATCHED_NETWORKS = (
     "198.18.0.0/18", "198.18.32.0/20", "244.0.0.0/7", "10.0.2.11/32", "100.64.0.0/10",
     "3fff::/24", "fd00::/64",
 )
+SAVED_HUNTS = {
+    "large_upload": hunts.number_between("sentbyte", lowest=100_000),
+    "high_port": hunts.number_between("dstport", 1024, 65535),
+    "watched_network": hunts.address_in(["198.18.0.0/16", "fd00::/8"], "srcip", "dstip", "remip"),
+    "malformed": hunts.MALFORMED,
+}
 
 
 def search_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +39,16 @@ def search_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return select(found, "line_id", "event_time", "hostname", log_type=field("type"), **shown, message="message")
 
 
+def hunt_typed_fields(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the key/value firewall's new lines with typed fields, and run the saved hunts on the store."""
+    store = ingested(spark, data_dir, output_dir, ["fgt"], FIREWALL_LOOKUPS, IngestSettings(typed_fields=True))
+    shown = [
+        *(hunts.TypedField("ip", name) for name in ("srcip", "dstip", "remip")),
+        *(hunts.TypedField("long", name) for name in ("dstport", "sentbyte")),
+    ]
+    return hunts.run_hunts(store, SAVED_HUNTS, shown, [f"fgt.{log_type}" for log_type in LOG_TYPES])
+
+
 def filter_by_networks(spark: SparkSession, data_dir: str, networks: Sequence[str] = WATCHED_NETWORKS) -> DataFrame:
     """The sessions that touch a watch list of IPv4 and IPv6 blocks, and on which side."""
     listed = {"source_listed": "srcip", "destination_listed": "dstip"}

@@ -2,32 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from moatlog.functions.text import field, integer
-from moatlog.jobs.ingest import Ingest
 from moatlog.operators.frames import select
 from moatlog.operators.lookups import Lookups
-from moatlog.products import PRODUCTS, select_products
+from moatlog.plans.inputs import ingested
+from moatlog.products import PRODUCTS
 from moatlog.schema import flat_name
-from moatlog.settings import DEFAULT_SETTINGS, IngestSettings
-from moatlog.sources.landing import standard_feeds
-from moatlog.sources.storage import output_folder
-
+from moatlog.settings import IngestSettings
 
-def _stored(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    products: Sequence[str],
-    lookup_tables: Sequence[str] = (),
-    settings: IngestSettings = DEFAULT_SETTINGS,
-) -> DataFrame:
-    lookups = Lookups.load(spark, data_dir, *lookup_tables)
-    feeds = standard_feeds(data_dir, {product.listener for product in select_products(products)})
-    return Ingest(spark, products, feeds, output_folder(spark, "logs", output_dir), lookups, settings).run().read()
+_FGT_LOOKUPS = ("ip_protocols", "public_suffixes", "agent_rules")
 
 
 def _flat(*paths: str) -> dict[str, str]:
@@ -37,7 +22,7 @@ def _flat(*paths: str) -> dict[str, str]:
 def ingest_fgt_traffic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The key/value firewall's session logs, with NAT, users, totals, direction and rule label."""
     return select(
-        _stored(spark, data_dir, output_dir, ["fgt_traffic"], ["ip_protocols", "public_suffixes", "agent_rules"]),
+        ingested(spark, data_dir, output_dir, ["fgt_traffic"], _FGT_LOOKUPS).read(),
         **_flat("line_id", "event_time", "event.code", "session.id"),
         **_flat("source.ip", "source.port", "source.nat.ip", "source.nat.port"),
         source_users="source.user.name",
@@ -59,7 +44,7 @@ def ingest_fgt_traffic(spark: SparkSession, data_dir: str, output_dir: str | Non
 def ingest_fgt_utm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The key/value firewall's threat-inspection logs, with DNS, TLS and file details."""
     return select(
-        _stored(spark, data_dir, output_dir, ["fgt_utm"], ["ip_protocols", "public_suffixes", "agent_rules"]),
+        ingested(spark, data_dir, output_dir, ["fgt_utm"], _FGT_LOOKUPS).read(),
         "line_id", "event_time", "stream.subtype", "event.action",
         **_flat("source.ip", "source.port", "destination.ip", "destination.port"),
         ingress_interface="observer.ingress.interface.name",
@@ -84,7 +69,7 @@ def ingest_fgt_utm(spark: SparkSession, data_dir: str, output_dir: str | None =
 def ingest_fgt_event(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The key/value firewall's system, user and VPN logs."""
     return select(
-        _stored(spark, data_dir, output_dir, ["fgt_event"], ["ip_protocols", "agent_rules"]),
+        ingested(spark, data_dir, output_dir, ["fgt_event"], ["ip_protocols", "agent_rules"]).read(),
         **_flat("line_id", "event_time", "event.code"),
         subtype="stream.subtype",
         action="event.action",
@@ -103,7 +88,7 @@ def ingest_fgt_legacy(spark: SparkSession, data_dir: str, output_dir: str | None
     """All key/value firewall lines, timed by the firewall's own clock, for relays whose headers can't be trusted."""
     settings = IngestSettings(device_clock=True, unnamed_rule="NoRuleName", keep_original=True)
     return select(
-        _stored(spark, data_dir, output_dir, ["fgt"], settings=settings),
+        ingested(spark, data_dir, output_dir, ["fgt"], settings=settings).read(),
         **_flat("line_id", "event_time", "event.start"),
         timezone="event.timezone",
         timezone_defaulted=f"{field('tz')} IS NULL",
@@ -119,7 +104,7 @@ def ingest_fgt_legacy(spark: SparkSession, data_dir: str, output_dir: str | None
 def ingest_panos(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The CSV firewall's lines of all types, known or not."""
     return select(
-        _stored(spark, data_dir, output_dir, ["panos"], ["field_catalog", "ip_protocols", "agent_rules"]),
+        ingested(spark, data_dir, output_dir, ["panos"], ["field_catalog", "ip_protocols", "agent_rules"]).read(),
         "line_id", "event_time", "stream.log_type", "stream.subtype", "event.action",
         **_flat("source.ip", "source.port", "source.nat.ip", "source.nat.port"),
         source_user="get(source.user.name, 0)",
@@ -140,7 +125,7 @@ def ingest_panos(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def ingest_edr(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Endpoint-detection events and audits, with process, host, organisation, lists and dates."""
     return select(
-        _stored(spark, data_dir, output_dir, ["edr"]),
+        ingested(spark, data_dir, output_dir, ["edr"]).read(),
         "line_id", "event_time", "data_stream.dataset",
         **_flat("source.ip", "destination.ip", "host.name"),
         user_name="host.user.name",
@@ -161,7 +146,7 @@ def ingest_edr(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def ingest_mail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mail-gateway logs, with sender, recipient, client address and dispositions."""
     return select(
-        _stored(spark, data_dir, output_dir, ["mail"]),
+        ingested(spark, data_dir, output_dir, ["mail"]).read(),
         "line_id", "event_time", "data_stream.dataset",
         priority="CAST(log.syslog.priority AS INT)",
         **{f"{party}_address": f"email.{party}.address" for party in ("from", "sender", "to")},
@@ -195,7 +180,7 @@ _WEB_REQUEST = {
 def ingest_waf_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The web firewall's JSON lines as HTTP events, with registered domain and client country."""
     return select(
-        _stored(spark, data_dir, output_dir, ["waf_json"], ["public_suffixes", "geo_ranges", "agent_rules"]),
+        ingested(spark, data_dir, output_dir, ["waf_json"], ["public_suffixes", "geo_ranges", "agent_rules"]).read(),
         "line_id", "event_time", "data_stream.dataset",
         **_WEB_REQUEST,
         registered_domain="url.registered_domain",
@@ -206,7 +191,7 @@ def ingest_waf_json(spark: SparkSession, data_dir: str, output_dir: str | None =
 def ingest_waf_cloud(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The cloud web firewall's key/value lines as HTTP events, with the client's browser."""
     return select(
-        _stored(spark, data_dir, output_dir, ["waf_cloud"], ["agent_rules"]),
+        ingested(spark, data_dir, output_dir, ["waf_cloud"], ["agent_rules"]).read(),
         "line_id", "event_time", "log.syslog.hostname",
         category="stream.log_type",
         **_WEB_REQUEST,
@@ -217,7 +202,7 @@ def ingest_waf_cloud(spark: SparkSession, data_dir: str, output_dir: str | None
 def ingest_waf_legacy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The older web firewall's key/value lines; attacks get a rule, a vulnerability and a description."""
     return select(
-        _stored(spark, data_dir, output_dir, ["waf_kv"], ["code_labels"]),
+        ingested(spark, data_dir, output_dir, ["waf_kv"], ["code_labels"]).read(),
         "line_id", "event_time", "stream.log_type",
         **_flat("event.code", "event.sequence"),
         action="event.action",
@@ -235,7 +220,7 @@ def ingest_waf_legacy(spark: SparkSession, data_dir: str, output_dir: str | None
 def ingest_xdr_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Endpoint alerts in Common Event Format, with host, user, file, tactic and action."""
     return select(
-        _stored(spark, data_dir, output_dir, ["xdr"]),
+        ingested(spark, data_dir, output_dir, ["xdr"]).read(),
         "line_id", "event_time", "log.syslog.hostname",
         class_id="event.code",
         alert_name="threat.name",
@@ -252,7 +237,7 @@ def ingest_xdr_alerts(spark: SparkSession, data_dir: str, output_dir: str | None
 def ingest_endpoint_agent(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The endpoint agent's traffic and vulnerability logs."""
     return select(
-        _stored(spark, data_dir, output_dir, ["agent"], ["public_suffixes"]),
+        ingested(spark, data_dir, output_dir, ["agent"], ["public_suffixes"]).read(),
         "line_id", "event_time", "data_stream.dataset",
         observer_hostname=field("devname", "emshostname"),
         **_flat("agent.version", "host.ip"),
@@ -271,7 +256,7 @@ def ingest_endpoint_agent(spark: SparkSession, data_dir: str, output_dir: str |
 def ingest_load_balancer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load-balancer and DNS logs, with the registered domain asked for and both ends' countries."""
     return select(
-        _stored(spark, data_dir, output_dir, ["adc"], ["public_suffixes", "geo_ranges"]),
+        ingested(spark, data_dir, output_dir, ["adc"], ["public_suffixes", "geo_ranges"]).read(),
         "line_id", "event_time", "data_stream.dataset",
         priority="CAST(log.syslog.priority AS INT)",
         serial_number="observer.serial_number",
@@ -291,7 +276,7 @@ def ingest_load_balancer(spark: SparkSession, data_dir: str, output_dir: str | N
 def ingest_sandbox(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """File-scan logs, whichever of their alternative keys they use, with hashes and scan times."""
     return select(
-        _stored(spark, data_dir, output_dir, ["sandbox"]),
+        ingested(spark, data_dir, output_dir, ["sandbox"]).read(),
         "line_id", "event_time", "observer.serial_number",
         event_code="event.code",
         action="event.action",
@@ -308,7 +293,7 @@ def ingest_sandbox(spark: SparkSession, data_dir: str, output_dir: str | None =
 def ingest_all_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every product, with every lookup table, into one store with one schema."""
     return select(
-        _stored(spark, data_dir, output_dir, list(PRODUCTS), Lookups.names()),
+        ingested(spark, data_dir, output_dir, list(PRODUCTS), Lookups.names()).read(),
         "listener", "line_id", "data_stream.dataset", "event_time", "event_date",
         observer_type="observer.type",
         hostname="log.syslog.hostname",

@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moatlog.functions.sql import one_of, only_if
+from moatlog.jobs.ingest import Ingest
 from moatlog.operators.frames import derive, spread, union_all
 from moatlog.operators.lookups import Lookups
 from moatlog.operators.normalize import map_fields, route_lines
 from moatlog.operators.parsing import LISTENERS, parse_lines
 from moatlog.operators.sessions import with_direction
 from moatlog.products import select_products
-from moatlog.sources.landing import standard_feeds
-from moatlog.sources.tables import read_table
+from moatlog.settings import DEFAULT_SETTINGS, IngestSettings
+from moatlog.sources.landing import Delivery, Ledger, new_session_logs, standard_feeds, undelivered
+from moatlog.sources.log_store import LogStore
+from moatlog.sources.storage import output_folder
+from moatlog.sources.tables import read_table, table_path
+
+FIREWALL_LOOKUPS = ("field_catalog", "ip_protocols", "public_suffixes", "agent_rules")
 
 
 def session_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +34,30 @@ def raw_lines(spark: SparkSession, data_dir: str, listeners: Collection[str] = (
     return lines.where(one_of("listener", sorted(listeners))) if listeners else lines
 
 
+def new_sessions(spark: SparkSession, data_dir: str, ledger: Ledger) -> Delivery:
+    """The session logs of the files that a stored table has not loaded yet."""
+    return new_session_logs(spark, table_path(data_dir, "fw_traffic"), ledger)
+
+
+def new_lines(spark: SparkSession, data_dir: str, ledger: Ledger, listeners: Collection[str] = LISTENERS) -> Delivery:
+    """Likewise, the lines of the raw tables that carry these listeners."""
+    return undelivered(ledger, *(partial(feed.read, spark) for feed in standard_feeds(data_dir, listeners)))
+
+
+def ingested(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None,
+    products: Sequence[str],
+    lookup_tables: Sequence[str] = (),
+    settings: IngestSettings = DEFAULT_SETTINGS,
+) -> LogStore:
+    """The log store, once these products' new lines are in it."""
+    lookups = Lookups.load(spark, data_dir, *lookup_tables)
+    feeds = standard_feeds(data_dir, {product.listener for product in select_products(products)})
+    return Ingest(spark, products, feeds, output_folder(spark, "logs", store_dir), lookups, settings).run()
+
+
 def _catalog(spark: SparkSession, data_dir: str, listeners: Collection[str]) -> Lookups:
     return Lookups.load(spark, data_dir, "field_catalog") if "panos" in listeners else Lookups()
 

@@ -1,4 +1,4 @@
-"""Training, saving and applying the models."""
+"""Training, saving and applying the models. Each run saves its model in a new subfolder of ``output_dir``."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from moatlog.models.rarity import RarityModel
 from moatlog.operators.frames import derive, materialize
 from moatlog.operators.sessions import from_inside
 from moatlog.plans.inputs import session_logs
-from moatlog.sources.storage import output_folder
+from moatlog.sources.storage import run_folder
 from moatlog.sources.tables import read_table
 
 TRAINING_END = date(2024, 2, 3)
@@ -27,7 +27,7 @@ def behaviour_clusters(spark: SparkSession, data_dir: str, output_dir: str | Non
     if hosts.isEmpty():
         return derive(hosts, cluster="0")
     model = clusters.fit_clusters(hosts)
-    model.save(output_folder(spark, "clusters", output_dir))
+    model.save(run_folder(spark, "clusters", output_dir))
     return clusters.assign_clusters(hosts, model)
 
 
@@ -35,7 +35,7 @@ def anomaly_scores(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Learn and save what a normal host day is, and score each one. Verdicts are shown but never learned from."""
     days = materialize(from_inside(features.host_days(session_logs(spark, data_dir))))
     model = RarityModel.fit(days, features.DAY_FEATURES)
-    model.save(spark, output_folder(spark, "rarity", output_dir))
+    model.save(spark, run_folder(spark, "rarity", output_dir))
     verdicts = current_verdicts(read_table(spark, data_dir, "analyst_verdicts"))
     scored = model.score(days).join(verdicts, ["srcip", "activity_date"], "left")
     return scored.select("srcip", "activity_date", "connections", "unique_dests", "verdict", "score")
@@ -58,7 +58,7 @@ def verdict_classifier(
     if earlier.isEmpty():
         ranked = derive(later, probability="0.5D")
     else:
-        folder = output_folder(spark, "triage", output_dir)
+        folder = run_folder(spark, "triage", output_dir)
         triage.fit_triage(earlier).save(folder)
         ranked = triage.rank_cases(later, PipelineModel.load(folder))
     return ranked.select("srcip", "activity_date", "verdict", "connections", "probability")

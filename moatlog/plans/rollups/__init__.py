@@ -2,48 +2,65 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from moatlog.functions.sql import quote
-from moatlog.jobs.rollup_table import LOOKBACK, RollupTable, arrival_minutes, refresh
-from moatlog.operators import rollups
+from moatlog.jobs.ingest import Ingest
+from moatlog.jobs.rollup_table import LOOKBACK, REFRESH_INTERVAL, RollupTable, arrival_minutes
 from moatlog.operators.frames import select
 from moatlog.operators.lookups import Lookups
-from moatlog.operators.rollups import BY_ADDRESSES, BY_DIRECTION, BY_LOCALITY, pack_statistics
-from moatlog.plans.inputs import session_logs
+from moatlog.operators.rollups import BY_ADDRESSES, BY_DIRECTION, BY_LOCALITY, CONSTANTS, Rollup, pack_statistics
+from moatlog.operators.session_logs import to_session_logs
+from moatlog.plans.inputs import new_sessions, session_logs
+from moatlog.sources.landing import standard_feeds
 from moatlog.sources.storage import output_folder
 
-# The time between two runs of the refresh.
-REFRESH_INTERVAL = timedelta(minutes=2)
+
+def _updated(spark: SparkSession, data_dir: str, output_dir: str | None, rollup: Rollup, *tables: str) -> DataFrame:
+    lookups = Lookups.load(spark, data_dir, "geo_ranges", *tables)
+    table = RollupTable(spark, output_folder(spark, "rollup", output_dir), rollup, lookups)
+    table.accumulate(*new_sessions(spark, data_dir, table))
+    return table.read()
 
 
 def rollup_by_direction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forwarded traffic per minute, direction and 24 dimensions, stored by direction and month."""
-    locations = Lookups.load(spark, data_dir, "geo_ranges").locations
-    table = RollupTable(spark, output_folder(spark, "rollup", output_dir), BY_DIRECTION, locations)
-    table.upsert(rollups.roll_up_by_direction(session_logs(spark, data_dir)))
-    return pack_statistics(table.read(), BY_DIRECTION)
+    return pack_statistics(_updated(spark, data_dir, output_dir, BY_DIRECTION), BY_DIRECTION)
 
 
 def rollup_by_locality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forwarded traffic per minute for the four private/public pairs, stored by week."""
-    lookups = Lookups.load(spark, data_dir, "ip_protocols", "code_labels", "geo_ranges")
-    table = RollupTable(spark, output_folder(spark, "rollup", output_dir), BY_LOCALITY, lookups.locations)
-    table.upsert(rollups.roll_up_by_locality(session_logs(spark, data_dir), lookups))
-    return pack_statistics(table.read(), BY_LOCALITY, "week_start")
+    stored = _updated(spark, data_dir, output_dir, BY_LOCALITY, "ip_protocols", "code_labels")
+    return pack_statistics(stored, BY_LOCALITY, "week_start")
+
+
+def rollup_from_log_store(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lookup_dir: str | None = None,
+    store_dir: str | None = None,
+    rollup_dir: str | None = None,
+) -> DataFrame:
+    """Ingest the key/value firewall's new lines, and bring the direction rollup up to date from the log store.
+
+    The store and the rollup lie in ``output_dir``, unless they are given folders of their own.
+    """
+    folder = output_folder(spark, "logs", output_dir)
+    lookups = Lookups.load(spark, lookup_dir or data_dir, "ip_protocols", "public_suffixes", "agent_rules")
+    store = Ingest(spark, ["fgt"], standard_feeds(data_dir, ["fgt"]), store_dir or f"{folder}/store", lookups).run()
+    locations = Lookups.load(spark, lookup_dir or data_dir, "geo_ranges")
+    table = RollupTable(spark, rollup_dir or f"{folder}/rollup", BY_DIRECTION, locations)
+    events, loads = store.undelivered(table, ["fgt.traffic"])
+    table.accumulate(to_session_logs(events, lookups.ip_protocols), loads)
+    return pack_statistics(table.read(), BY_DIRECTION)
 
 
 def enrich_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Who talked to whom per minute, with the countries of all four addresses, stored by direction and month."""
-    locations = Lookups.load(spark, data_dir, "geo_ranges").locations
-    table = RollupTable(spark, output_folder(spark, "rollup", output_dir), BY_ADDRESSES, locations)
-    table.upsert(rollups.roll_up_by_direction(session_logs(spark, data_dir), BY_ADDRESSES))
+    stored = _updated(spark, data_dir, output_dir, BY_ADDRESSES)
     countries = [f"{name}.country_iso_code AS {name.replace('location', 'country')}" for name in BY_ADDRESSES.located]
-    return select(
-        table.read(), *BY_ADDRESSES.keys, "sessions", *countries, "related_ips", *rollups.CONSTANTS, "month_start"
-    )
+    return select(stored, *BY_ADDRESSES.keys, "sessions", *countries, "related_ips", *CONSTANTS, "month_start")
 
 
 def refresh_rollup_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,6 +75,6 @@ def refresh_rollup_upsert(spark: SparkSession, data_dir: str, output_dir: str |
         if not table.parts():
             previous_run = now - REFRESH_INTERVAL
             known_then = sessions.where(f"received_at < {quote(previous_run)}")
-            table.upsert(rollups.roll_up_by_direction(known_then), final_before=previous_run - LOOKBACK)
-        refresh(table, sessions, now)
+            table.upsert(known_then, final_before=previous_run - LOOKBACK)
+        table.refresh(sessions, now)
     return pack_statistics(table.read(), BY_DIRECTION)

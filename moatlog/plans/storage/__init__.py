@@ -14,14 +14,15 @@ from moatlog.jobs.session_store import SessionStore
 from moatlog.operators.documents import COLLECTOR_METADATA, to_documents
 from moatlog.operators.frames import aggregate, derive, materialize, select, spread
 from moatlog.operators.lookups import Lookups
-from moatlog.operators.normalize import normalize
+from moatlog.operators.normalize import normalize, route_lines
+from moatlog.operators.parsing import parse_lines
 from moatlog.operators.sessions import BYTES, total
-from moatlog.plans.inputs import parsed_lines, product_lines, raw_lines, session_logs
+from moatlog.plans.inputs import new_lines, new_sessions, raw_lines
 from moatlog.products import select_products
 from moatlog.products.fgt import ROUTED_PRODUCTS
 from moatlog.sources import exports
+from moatlog.sources.landing import Delivery
 from moatlog.sources.log_store import LogStore
-from moatlog.sources.managed import Load
 from moatlog.sources.storage import output_folder
 
 RETENTION_DATE = date(2024, 2, 15)
@@ -39,10 +40,15 @@ _ENTRY_LABELS = {
 
 def _archive(spark: SparkSession, data_dir: str, output_dir: str | None) -> LogStore:
     store = LogStore(spark, output_folder(spark, "logs", output_dir))
-    archive_lines(raw_lines(spark, data_dir), store, Lookups.load(spark, data_dir, "field_catalog"), Load(data_dir))
+    lines, loads = new_lines(spark, data_dir, store)
+    archive_lines(lines, store, Lookups.load(spark, data_dir, "field_catalog"), loads)
     return store
 
 
+def _unexported(spark: SparkSession, data_dir: str, folder: str) -> Delivery:
+    return new_lines(spark, data_dir, exports.ExportFolder(spark, folder), ["fgt"])
+
+
 def scan_datasets_by_pattern(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all raw lines, then read every product's traffic logs of one period, and no other folder."""
     found = _archive(spark, data_dir, output_dir).scan(TRAFFIC_DATASETS, *TRAFFIC_PERIOD)
@@ -72,7 +78,7 @@ def apply_retention(
 def compact_log_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store session logs as they arrived, compact the dates that are over, and describe each date afterwards."""
     store = SessionStore(spark, output_folder(spark, "sessions", output_dir))
-    store.append(session_logs(spark, data_dir), Load(data_dir))
+    store.append(*new_sessions(spark, data_dir, store))
     today, files_before = store.latest_arrival(), store.file_counts("files_before")
     store.compact_before(today)
     dates = aggregate(
@@ -101,8 +107,9 @@ def build_common_schema_documents(spark: SparkSession, data_dir: str) -> DataFra
 def export_bulk_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the key/value firewall's events as bulk requests for a search index, and read them back."""
     folder = output_folder(spark, "bulk", output_dir)
-    events = normalize(spread(raw_lines(spark, data_dir, ["fgt"])), select_products(ROUTED_PRODUCTS), Lookups())
-    exports.export_bulk(to_documents(events, ["fgt"], COLLECTOR_METADATA + exports.BULK_OMITTED), folder)
+    lines, loads = _unexported(spark, data_dir, folder)
+    events = normalize(lines, select_products(ROUTED_PRODUCTS), Lookups())
+    exports.export_bulk(to_documents(events, ["fgt"], COLLECTOR_METADATA + exports.BULK_OMITTED), folder, loads)
     members = (
         "line_id BIGINT, `@timestamp` TIMESTAMP, fgt STRUCT<srcip: STRING, dstip: STRING>, url MAP<STRING, STRING>"
     )
@@ -121,7 +128,8 @@ def export_bulk_documents(spark: SparkSession, data_dir: str, output_dir: str |
 def export_json_by_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the key/value firewall's lines with all their fields as JSON, by log type, and read them back."""
     folder = output_folder(spark, "json", output_dir)
-    exports.export_json_by_type(product_lines(spark, data_dir, ROUTED_PRODUCTS), folder)
+    lines, loads = _unexported(spark, data_dir, folder)
+    exports.export_json_by_type(route_lines(lines, select_products(ROUTED_PRODUCTS), Lookups()), folder, loads)
     return select(
         exports.read_json_by_type(spark, folder),
         "line_id", "log_type", "event_time", "message",
@@ -134,7 +142,8 @@ def export_json_by_type(spark: SparkSession, data_dir: str, output_dir: str | No
 def export_labelled_streams(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every key/value firewall line as a labelled entry, and list the streams that result."""
     folder = output_folder(spark, "labelled", output_dir)
-    exports.export_labelled(parsed_lines(spark, data_dir, "fgt"), _ENTRY_LABELS, folder)
+    lines, loads = _unexported(spark, data_dir, folder)
+    exports.export_labelled(parse_lines(lines, ["fgt"]), _ENTRY_LABELS, folder, loads)
     entries = derive(exports.read_labelled(spark, folder), **{name: field(name, of="labels") for name in _ENTRY_LABELS})
     return aggregate(
         entries, _ENTRY_LABELS, entries="count(*)", first_time="min(event_time)", last_time="max(event_time)"

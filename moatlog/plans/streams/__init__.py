@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from moatlog.jobs.ingest import Ingest
-from moatlog.jobs.rollup_table import RollupTable
+from moatlog.jobs.rollup_table import REFRESH_INTERVAL, RollupTable
 from moatlog.operators.frames import select
 from moatlog.operators.lookups import Lookups
-from moatlog.operators.rollups import BY_DIRECTION, pack_statistics
+from moatlog.operators.rollups import BY_DIRECTION, BY_LOCALITY, pack_statistics
 from moatlog.products.fgt import route_name
 from moatlog.settings import IngestSettings
 from moatlog.sources.exports import read_bulk
@@ -106,6 +106,18 @@ def stream_minute_rollup(spark: SparkSession, data_dir: str, output_dir: str | N
     return pack_statistics(table.read(), BY_DIRECTION)
 
 
+def stream_locality_rollup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lookup_dir: str | None = None
+) -> DataFrame:
+    """The one-minute rollup of the four private/public pairs, refreshed five minutes back every other minute."""
+    folder = output_folder(spark, "rollup", output_dir)
+    lookups = Lookups.load(spark, lookup_dir or data_dir, "ip_protocols", "code_labels", "geo_ranges")
+    table = RollupTable(spark, f"{folder}/rollup", BY_LOCALITY, lookups)
+    query = stream_rollup(_sessions(spark, data_dir), table, f"{folder}/checkpoint", refresh_every=REFRESH_INTERVAL)
+    query.awaitTermination()
+    return pack_statistics(table.read(), BY_LOCALITY, "week_start")
+
+
 def stream_live_traffic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sessions, bytes and risk per minute of arrival, firewall, direction and action."""
     folder = output_folder(spark, "live-traffic", output_dir)
@@ -135,4 +147,4 @@ def stream_adaptive_anomalies(spark: SparkSession, data_dir: str, output_dir: st
     folder = output_folder(spark, "adaptive", output_dir)
     scorer = AdaptiveScorer(spark, folder)
     scorer.follow(_sessions(spark, data_dir), f"{folder}/checkpoint").awaitTermination()
-    return scorer.scores.read().drop("received_date")
+    return scorer.read()

@@ -10,6 +10,18 @@ from moatlog.products.mapping import UNKNOWN, Product
 PRODUCTS = {product.name: product for module in (fgt, panos, gateways, endpoint) for product in module.PRODUCTS}
 PRODUCTS[UNKNOWN] = Product(UNKNOWN, UNKNOWN, {})
 
+# The maker, by its usual short code, and the kind of the devices behind each listener.
+VENDORS = {
+    **dict.fromkeys(("fgt", "edr", "mail", "waf_json", "waf_cloud", "waf_kv", "agent", "adc", "sandbox"), "ftnt"),
+    **dict.fromkeys(("panos", "xdr"), "panw"),
+}
+DEVICE_TYPES = {
+    **dict.fromkeys(("fgt", "panos"), "firewall"),
+    **dict.fromkeys(("waf_json", "waf_cloud", "waf_kv"), "waf"),
+    "mail": "antispam",
+    "xdr": "EDR",
+}
+
 
 def select_products(names: Iterable[str]) -> list[Product]:
     """The products with these names. A listener's name stands for all of its products."""

@@ -43,7 +43,6 @@ _DETECTION = {
 
 _ALERT = {
     "log.level": "severity",
-    "observer.type": constant("EDR"),
     "event.code": "deviceEventClassId",
     "event.kind": constant("alert"),
     "event.action": "act",

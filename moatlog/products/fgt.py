@@ -56,7 +56,6 @@ _EVERY_LINE = {
     "stream.subtype": "subtype",
     "stream.policytype": "policytype",
     "log.level": "level",
-    "observer.type": constant("firewall"),
     "observer.hostname": "devname",
     "observer.serial_number": "devid",
     "event.code": "logid",

@@ -6,7 +6,7 @@ from moatlog.functions.addresses import find_address
 from moatlog.functions.sql import first_present, only_if
 from moatlog.functions.text import field
 from moatlog.operators.details import smtp_details
-from moatlog.products.mapping import BOTH_ADDRESSES, Product, Sql, constant, known_address, list_fields
+from moatlog.products.mapping import BOTH_ADDRESSES, Product, Sql, known_address, list_fields
 
 # Each map below names the vendor fields behind the common fields of one product.
 _MAIL = {
@@ -14,7 +14,6 @@ _MAIL = {
     "stream.log_type": "type",
     "stream.subtype": "subtype",
     "observer.serial_number": "device_id",
-    "observer.type": constant("antispam"),
     "event.code": "log_id",
     "event.timezone": Sql("timezone"),
     "source.ip": Sql(find_address(field("client_ip"))),
@@ -36,7 +35,6 @@ _WEB_REQUEST = {
     "stream.log_type": "type",
     "stream.subtype": "subtype",
     "observer.serial_number": "device_id",
-    "observer.type": constant("waf"),
     "event.code": "log_id",
     "event.action": "action",
     "source.ip": "src",

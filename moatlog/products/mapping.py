@@ -72,16 +72,21 @@ class Product:
         """A cheap test on raw lines that all of this product's lines pass."""
         return f"{self.listens} AND {mentions(self.markers)}" if self.markers else self.listens
 
-    def expression(self, path: str, settings: IngestSettings) -> str:
+    def keys(self, path: str) -> list[str]:
+        """The vendor keys that a common field is copied from; none if it is computed or not mapped."""
+        source = self.sources.get(path, "")
+        return [] if callable(source) or isinstance(source, Sql) else source.split()
+
+    def expression(self, path: str, settings: IngestSettings, read: Callable[..., str] = field) -> str:
         source, data_type = self.sources[path], FIELD_TYPES[path]
         if callable(source):
             return source(settings)
         if isinstance(source, Sql):
             return source
         if data_type == LIST:
-            return list_of(*map(field, source.split()))
+            return list_of(*map(read, source.split()))
         convert = {LONG: integer, TIME: epoch_seconds}.get(data_type, str)
-        return convert(field(*source.split()))
+        return convert(read(*source.split()))
 
 
 def duration(*keys: str) -> Sql:

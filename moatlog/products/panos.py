@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from moatlog.functions.sql import one_of, only_if
 from moatlog.functions.text import field
-from moatlog.products.mapping import SERVICE_KEY, Product, Sql, constant, duration, list_fields
+from moatlog.products.mapping import SERVICE_KEY, Product, Sql, duration, list_fields
 
 # Threat subtypes whose field 'misc' is a file name.
 FILE_SUBTYPES = ("file", "virus", "wildfire-virus", "wildfire")
@@ -16,7 +16,6 @@ _SOURCES = {
     "stream.virtual_domain": "vsys",
     "stream.log_type": "type",
     "stream.subtype": "subtype",
-    "observer.type": constant("firewall"),
     "observer.serial_number": "serial",
     "observer.ingress.interface.name": "inbound_if",
     "observer.ingress.zone.name": "from",

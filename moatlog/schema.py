@@ -159,11 +159,11 @@ def _members(tree: Tree, columns: Collection[str], prefix: str = "") -> dict[str
     return members
 
 
-def nest(flat: DataFrame) -> DataFrame:
-    """Fold flat columns into the common schema, dropping all others. A struct without values is null.
+def nest(flat: DataFrame, kept: Collection[str] = ()) -> DataFrame:
+    """Fold flat columns into the common schema, dropping all but ``kept``. A struct without values is null.
 
     Fields that ``flat`` lacks are left out rather than stored as nulls; the log store reads every
     file with the whole schema.
     """
     members = _members(EVENT, set(flat.columns))
-    return flat.selectExpr(*(f"{expr} AS {identifier(name)}" for name, expr in members.items()))
+    return flat.selectExpr(*(f"{expr} AS {identifier(name)}" for name, expr in members.items()), *kept)

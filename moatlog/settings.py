@@ -22,9 +22,10 @@ class IngestSettings:
         device_clock: Ignore header times and go by the device's own date and time fields.
         unnamed_rule: Stands in for a missing rule name in rule labels.
         keep_original: Store the whole raw line next to its payload.
+        typed_fields: Also store each catalogued vendor field as a column of its declared type.
         community_seed: The flow hash seed, which all tools that compare flows must share.
         namespace: Separates the data streams of tenants or stages in exports.
-        vendors: The maker of the devices behind each listener, stamped on their events.
+        vendors: The maker of the devices behind each listener, stamped on their events; by default a short code.
         models: Their product name, likewise; by default the listener's name.
     """
 
@@ -34,6 +35,7 @@ class IngestSettings:
     device_clock: bool = False
     unnamed_rule: str | None = None
     keep_original: bool = False
+    typed_fields: bool = False
     community_seed: int = 0
     namespace: str = "default"
     vendors: Mapping[str, str] = field(default_factory=dict)

@@ -1,43 +1,60 @@
 """Files for other systems: bulk requests, JSON by log type and labelled entries.
 
-An export is a folder ``<folder>/export=<name>`` that appears complete or not at all. A name that is
-already there is not written again, so reruns and replayed batches double nothing.
+An export is a folder ``<folder>/export=<name>`` that appears complete or not at all. It is named after the
+loads behind it and lists them, so reruns and replayed batches double nothing and add only what is new.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import hashlib
+from collections.abc import Iterable, Mapping
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from moatlog.functions.sql import quote, struct
 from moatlog.operators.documents import JSON_OPTIONS, to_json
 from moatlog.operators.frames import select
-from moatlog.sources.storage import OwnedFolder
+from moatlog.sources.managed import Load
+from moatlog.sources.storage import OwnedFolder, Storage
 
 # Query strings hold arbitrary keys and often secrets, so they are kept out of search indexes.
 BULK_OMITTED = ("url.query",)
 
 # A document's line ends in a space, which JSON ignores. It lets readers split files between pairs.
 _PAIR_END = " \n"
+_LOADS = "_loads.json"
 _TYPED_EVENTS = "line_id BIGINT, event_time TIMESTAMP, message STRING, fields MAP<STRING, STRING>, log_type STRING"
 _LABELLED_ENTRIES = "labels MAP<STRING, STRING>, event_time TIMESTAMP, message STRING"
 
 
-def _export_once(spark: SparkSession, writer: DataFrameWriter, folder: str, name: str) -> None:
-    draft, target = OwnedFolder(spark, folder, "_draft-"), f"{folder}/export={name}"
-    if not draft.exists(target):
-        writer.save(draft.path)
-        if not draft.publish(draft.path, target):
-            raise OSError(f"could not publish {target}")
+class ExportFolder:
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
 
+    def pending(self, loads: Iterable[Load]) -> list[Load]:
+        """Those of ``loads`` that no export has covered yet."""
+        storage = Storage(self._spark, self._path)
+        lists = (storage.read_json(f"{self._path}/{name}") for name in storage.glob(self._path, f"export=*/{_LOADS}"))
+        done = {Load(*load) for listed in lists for load in listed}
+        return [load for load in loads if load not in done]
 
-def export_bulk(documents: DataFrame, folder: str, name: str = "all") -> None:
+    def add(self, writer: DataFrameWriter, loads: Iterable[Load]) -> None:
+        listed = sorted(map(astuple, loads))
+        target = f"{self._path}/export=x{hashlib.blake2b(repr(listed).encode(), digest_size=12).hexdigest()}"
+        draft = OwnedFolder(self._spark, self._path, "_draft-")
+        if listed and not draft.exists(target):
+            writer.save(draft.path)
+            if not (draft.create_json(f"{draft.path}/{_LOADS}", listed) and draft.publish(draft.path, target)):
+                raise OSError(f"could not publish {target}")
+
+
+def export_bulk(documents: DataFrame, folder: str, loads: Iterable[Load]) -> None:
     """Write ``to_documents`` rows as bulk requests: a create action, and on the next line its document."""
     index = "concat_ws('-', data_stream.type, lower(data_stream.dataset), data_stream.namespace)"
     action = to_json(struct({"create": struct({"_index": index})}))
     pairs = select(documents, value=f"concat({action}, chr(10), document)")
-    _export_once(documents.sparkSession, pairs.write.format("text").option("lineSep", _PAIR_END), folder, name)
+    ExportFolder(documents.sparkSession, folder).add(pairs.write.format("text").option("lineSep", _PAIR_END), loads)
 
 
 def read_bulk(spark: SparkSession, folder: str, document_schema: str) -> DataFrame:
@@ -50,21 +67,21 @@ def read_bulk(spark: SparkSession, folder: str, document_schema: str) -> DataFra
     return select(pairs, "document", operation="action.key", index_name="action.value._index")
 
 
-def export_json_by_type(parsed: DataFrame, folder: str, name: str = "all") -> None:
+def export_json_by_type(parsed: DataFrame, folder: str, loads: Iterable[Load]) -> None:
     """Write parsed lines as one JSON object per text line, in a subfolder for each log type."""
     events = select(parsed, "line_id", "event_time", "message", "fields", log_type="fields['type']")
     writer = events.write.format("json").options(**JSON_OPTIONS).partitionBy("log_type")
-    _export_once(parsed.sparkSession, writer, folder, name)
+    ExportFolder(parsed.sparkSession, folder).add(writer, loads)
 
 
 def read_json_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.json(folder, schema=_TYPED_EVENTS, mode="FAILFAST")
 
 
-def export_labelled(parsed: DataFrame, labels: Mapping[str, str], folder: str, name: str = "all") -> None:
+def export_labelled(parsed: DataFrame, labels: Mapping[str, str], folder: str, loads: Iterable[Load]) -> None:
     """Write JSON entries for label-indexed log stores. ``labels`` are expressions; null ones are left out."""
     entries = select(parsed, "event_time", "message", labels=struct(labels))
-    _export_once(parsed.sparkSession, entries.write.format("json").options(**JSON_OPTIONS), folder, name)
+    ExportFolder(parsed.sparkSession, folder).add(entries.write.format("json").options(**JSON_OPTIONS), loads)
 
 
 def read_labelled(spark: SparkSession, folder: str) -> DataFrame:

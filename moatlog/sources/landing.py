@@ -1,23 +1,65 @@
-"""Files of raw lines that a syslog collector has landed."""
+"""Files that a syslog collector has landed, and telling which of them a table has not loaded yet."""
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from typing import NamedTuple, Protocol
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moatlog.functions.sql import quote
-from moatlog.operators.frames import select
+from moatlog.operators.frames import select, union_all
+from moatlog.sources.managed import Load
 from moatlog.sources.storage import Storage
-from moatlog.sources.tables import MIXED_RAW_LINES, RAW_LINES, table_path
+from moatlog.sources.tables import MIXED_RAW_LINES, RAW_LINES, SESSION_LOGS, table_path
 
 FORMATS = ("parquet", "json", "text")
 BATCH_BYTES = 64 * 2**30
 
 
+class Ledger(Protocol):
+    """A table or an export folder, which knows what it has loaded."""
+
+    def pending(self, loads: Iterable[Load]) -> list[Load]: ...
+
+
+class Delivery(NamedTuple):
+    """The ``rows`` of some files, and the ``loads`` that name those files."""
+
+    rows: DataFrame
+    loads: list[Load]
+
+
+def file_load(uri: str, purpose: str = "") -> Load:
+    return Load(hashlib.blake2b(f"{purpose} {urlsplit(uri).geturl()}".encode(), digest_size=12).hexdigest())
+
+
+def undelivered(ledger: Ledger, *readers: Callable[[Sequence[str]], DataFrame]) -> Delivery:
+    """What has landed since the ledger's last load. A reader takes some of its files, or none for all."""
+    frames, loads = [], []
+    for read in readers:
+        landed = read(())
+        files = {file_load(uri): uri for uri in landed.inputFiles()}
+        pending = ledger.pending(files)
+        frames.append(read([files[load] for load in pending]) if pending else landed.limit(0))
+        loads += pending
+    return Delivery(union_all(frames), loads)
+
+
+def new_session_logs(spark: SparkSession, path: str, ledger: Ledger) -> Delivery:
+    return undelivered(ledger, lambda files: read_files(spark, path, "parquet", SESSION_LOGS, files))
+
+
+def read_files(spark: SparkSession, path: str, file_format: str, schema: str, files: Sequence[str] = ()) -> DataFrame:
+    """The rows landed at ``path`` so far, or only those of some of their ``inputFiles()``."""
+    patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in files]
+    return spark.read.load(patterns or path, file_format, schema)
+
+
 def stream_files(spark: SparkSession, path: str, file_format: str, schema: str, max_bytes_per_batch: int) -> DataFrame:
     """Rows as their files land, in batches of bounded size however long the backlog is."""
     if Storage(spark, path).is_file(path):
@@ -49,12 +91,12 @@ class Feed:
             raise ValueError(f"the text feed {self.path} must name its listener")
 
     def read(self, spark: SparkSession, files: Sequence[str] = ()) -> DataFrame:
-        """The lines landed so far, or only those of some of their ``inputFiles()``."""
-        patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in files]
-        return self._as_lines(spark.read.load(patterns or self.path, self.format, self._schema))
+        return self._as_lines(read_files(spark, self.path, self.format, self._schema, files))
 
-    def read_stream(self, spark: SparkSession, max_bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
-        return self._as_lines(stream_files(spark, self.path, self.format, self._schema, max_bytes_per_batch))
+    def watch(self, spark: SparkSession, max_bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+        """A stream that names the ``file`` of each line as it lands."""
+        rows = stream_files(spark, self.path, self.format, self._schema, max_bytes_per_batch)
+        return select(rows, file="_metadata.file_path")
 
     @property
     def _schema(self) -> str:

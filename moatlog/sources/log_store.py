@@ -7,56 +7,66 @@ from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from moatlog.functions.sql import matches, quote
+from moatlog.functions.sql import matches, one_of, quote
 from moatlog.functions.text import wildcard_pattern
 from moatlog.functions.times import utc_date
 from moatlog.operators.filters import filter_time
 from moatlog.operators.frames import derive
 from moatlog.schema import EVENT_DDL
+from moatlog.sources.landing import Delivery, Ledger
 from moatlog.sources.managed import Load, ManagedTable, Part
+from moatlog.sources.storage import unique_name
 
-# A dataset is named partly by log text. Names that could not be folder names share one folder per listener.
+# A dataset is named partly by log text. A name that could not be a folder's is filed under its digest.
 _FOLDER_SAFE = r"[A-Za-z0-9_.-]{1,100}"
-_IRREGULAR = ".~other"
+_DIGEST_MARK = "~"
 
 
 class LogStore(ManagedTable):
-    """Column ``dataset`` names an event's folder; ``data_stream.dataset`` always holds the exact name."""
+    """Column ``dataset`` names an event's folder; ``data_stream.dataset`` always holds the exact name.
+
+    ``load_id`` tells which append brought an event, and stays with it through compaction.
+    """
 
     # A hash of the stream labels keeps each stream together and sorts much faster than they do.
     ORDER = ("stream_id", "event_time")
+    FILING_COLUMNS = ("stream_id", "load_id", "dataset", "event_date")
 
     def __init__(self, spark: SparkSession, root: str):
-        schema = f"{EVENT_DDL}, stream_id BIGINT, dataset STRING, event_date DATE"
+        schema = f"{EVENT_DDL}, stream_id BIGINT, load_id STRING, dataset STRING, event_date DATE"
         super().__init__(spark, root, schema, ("dataset", "event_date"))
 
-    def stage_events(self, events: DataFrame, writers: int | None = None) -> list[Part]:
-        """Write events, grouped by stream labels within each file.
-
-        Each task writes what it holds, so a large load should come arranged by date. A small load
-        names its number of ``writers`` instead, and gets one file per folder.
-        """
+    def stage_events(self, events: DataFrame) -> list[Part]:
+        """Write events, grouped by stream labels within each file. They should come arranged by date."""
         name = "data_stream.dataset"
-        irregular = f"concat(regexp_extract(listener, {quote(f'^{_FOLDER_SAFE}')}, 0), {quote(_IRREGULAR)})"
         filed = derive(
             events,
             stream_id="xxhash64(CAST(stream AS STRING))",
-            dataset=f"IF({matches(name, _FOLDER_SAFE)}, {name}, {irregular})",
+            load_id=quote(unique_name()),
+            dataset=f"IF({matches(name, _FOLDER_SAFE)}, {name}, concat({quote(_DIGEST_MARK)}, sha2({name}, 256)))",
             event_date=utc_date("event_time"),
         )
-        if writers is not None:
-            filed = filed.repartitionById(writers, F.expr(f"unix_date(event_date) + pmod(hash(dataset), {writers})"))
         return self.stage(filed, self.ORDER)
 
-    def append(self, events: DataFrame, loads: Iterable[Load], writers: int | None = None) -> None:
+    def append(self, events: DataFrame, loads: Iterable[Load]) -> None:
         """Add the events that ``loads`` brought, unless the store already has them."""
         if pending := self.pending(loads):
-            self.commit(self.stage_events(events, writers), loads=pending)
+            self.commit(self.stage_events(events), loads=pending)
+
+    def dataset_names(self) -> dict[str, str]:
+        """The exact name of the dataset in each folder."""
+        digests = [part for part in self.parts() if part["dataset"].startswith(_DIGEST_MARK)]
+        exact = self.read(digests).select("dataset", "data_stream.dataset").distinct().collect() if digests else ()
+        return {part["dataset"]: part["dataset"] for part in self.parts()} | dict(exact)
 
     def scan(
-        self, datasets: Sequence[str] = ("*",), start: datetime | None = None, end: datetime | None = None
+        self,
+        datasets: Sequence[str] = ("*",),
+        start: datetime | None = None,
+        end: datetime | None = None,
+        columns: StructType | None = None,
     ) -> DataFrame:
         """The events of datasets that match a pattern, from the minute of ``start`` through that of ``end``.
 
@@ -68,9 +78,20 @@ class LogStore(ManagedTable):
             part
             for part in self.parts()
             if first <= part["event_date"] <= last
-            and (re.fullmatch(pattern, part["dataset"]) or part["dataset"].endswith(_IRREGULAR))
+            and (re.fullmatch(pattern, part["dataset"]) or part["dataset"].startswith(_DIGEST_MARK))
         ]
-        return filter_time(self.read(parts).where(matches("data_stream.dataset", pattern)), start, end)
+        return filter_time(self.read(parts, columns).where(matches("data_stream.dataset", pattern)), start, end)
+
+    def undelivered(self, ledger: Ledger, datasets: Sequence[str]) -> Delivery:
+        """The events of these datasets that a table built from the store has not taken yet.
+
+        Only folders written since are read, and those of a compaction yield none of their old events.
+        """
+        parts = [part for part in self.parts() if part["dataset"] in datasets]
+        writes = set(ledger.pending(Load(part.write) for part in parts))
+        events = self.read(part for part in parts if Load(part.write) in writes)
+        appends = ledger.pending(Load(name) for (name,) in events.select("load_id").distinct().collect())
+        return Delivery(events.where(one_of("load_id", [load.source for load in appends])), [*writes, *appends])
 
 
 def _utc_day(instant: datetime | None, default: datetime) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -119,3 +120,8 @@ def scratch_folder(spark: SparkSession) -> str:
 def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:
     """``chosen`` if given, else a new folder for one run of ``job`` in the shared folder."""
     return chosen or f"{shared_folder(spark)}/{job}-{unique_name()}"
+
+
+def run_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:
+    """A new subfolder of the job's output folder for what each run makes afresh. Names sort by time."""
+    return f"{output_folder(spark, job, chosen)}/run={datetime.now(UTC):%Y%m%dT%H%M%S%f}-{unique_name()}"

@@ -2,28 +2,29 @@
 
 A host's model is an exponentially fading mean and variance of each hourly metric. The sums behind
 them are linear, so a whole batch of hours is scored and learned by one window, with no loop, and
-the scores don't depend on where batches begin and end.
+the scores depend neither on where batches begin and end nor on their order.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moatlog.functions.sql import only_if, quote, struct
-from moatlog.functions.times import HOUR, period_number, utc_date
+from moatlog.functions.sql import one_of, only_if, quote, struct
+from moatlog.functions.times import HOUR, period_number
 from moatlog.operators.frames import aggregate, derive, materialized, select, union_all
 from moatlog.operators.sessions import DENIED, from_inside
-from moatlog.sources.managed import Load, ManagedTable
+from moatlog.sources.managed import Load, ManagedTable, Part
 from moatlog.streaming.runner import PURGE_GRACE_SECONDS, for_each_batch
 
 METRICS = ("connections", "unique_dests", "denied_connections", "sent_bytes")
 
 # Metrics are compared as logarithms. A very steady host still gets this much deviation, about 65%.
 _MIN_DEVIATION = 0.5
-# A model that has faded through this many half-lives is forgotten.
-_FORGOTTEN_AFTER = 20
+_HOURS_PER_DAY = 24
+_CONTACT = ("srcip", "hour", "dstip")
 _COUNTS = ("connections", "denied_connections", "sent_bytes")
 _SUMMED_COUNTS = {name: f"sum({name})" for name in _COUNTS}
 _MOMENTS = {
@@ -31,27 +32,24 @@ _MOMENTS = {
     **{f"{name}_sum": f"log1p({name})" for name in METRICS},
     **{f"{name}_squares": f"pow(log1p({name}), 2)" for name in METRICS},
 }
-_STATE = (
-    f"srcip STRING, hour BIGINT, hours_seen BIGINT, {', '.join(f'{name} DOUBLE' for name in _MOMENTS)},"
-    f" dstip STRING, {', '.join(f'{name} BIGINT' for name in _COUNTS)}, open_hour BIGINT"
-)
+_CONTACTS = f"srcip STRING, dstip STRING, {', '.join(f'{name} BIGINT' for name in _COUNTS)}, hour BIGINT"
+_MODELS = f"srcip STRING, hours_seen BIGINT, {', '.join(f'{name} DOUBLE' for name in _MOMENTS)}, day BIGINT"
 _SCORES = (
     f"srcip STRING, hour_start TIMESTAMP, {', '.join(f'{name} BIGINT' for name in METRICS)}, hours_seen BIGINT,"
-    " score DOUBLE, leading_metric STRING, is_anomaly BOOLEAN, received_date DATE, is_final BOOLEAN"
+    " score DOUBLE, leading_metric STRING, is_anomaly BOOLEAN, day BIGINT"
 )
 
 
 class AdaptiveScorer:
     """Scores inside hosts per hour of arrival, by the collector's clock.
 
-    The newest hour is open: its scores are provisional and replaced by each batch, and a log that
-    lands after its own hour has closed counts in the open one. An hour is scored before it is
-    learned. ``score`` is how many deviations the most unusual metric lies above the host's mean.
-    Each baseline also holds ``network_hours`` typical hours of the whole network, so that a host
-    never seen before is judged against the others.
+    An hour is scored before it is learned. ``score`` is how many deviations the most unusual metric
+    lies above the host's mean. Each baseline also holds ``network_hours`` typical hours of the whole
+    network, so that a host never seen before is judged against the others.
 
-    The state table holds one model row per host and, in the folder named after the open hour, that
-    hour's contacts.
+    A log counts in its own hour however late it lands, and a batch scores again from the first day
+    that it touches. It starts from the models saved for the start of that day or an earlier one; if
+    there are none, it learns them again from the metrics stored with the scores.
     """
 
     def __init__(
@@ -60,8 +58,14 @@ class AdaptiveScorer:
         self._half_life = half_life_hours
         self._network_hours = network_hours
         self._threshold = threshold
-        self.state = ManagedTable(spark, f"{root}/state", _STATE, ["open_hour"])
-        self.scores = ManagedTable(spark, f"{root}/scores", _SCORES, ["received_date", "is_final"])
+        self.contacts = ManagedTable(spark, f"{root}/contacts", _CONTACTS, ["hour"])
+        self.models = ManagedTable(spark, f"{root}/models", _MODELS, ["day"])
+        self.scores = ManagedTable(spark, f"{root}/scores", _SCORES, ["day"])
+
+    def read(self) -> DataFrame:
+        """The scores. ``is_final`` is false for the newest hour, whose logs are still arriving."""
+        newest = max((int(part["hour"]) for part in self.contacts.parts()), default=0)
+        return derive(self.scores.read(), is_final=f"{period_number('hour_start', HOUR)} < {newest}").drop("day")
 
     def follow(self, sessions: DataFrame, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
         logs = select(
@@ -76,32 +80,51 @@ class AdaptiveScorer:
         return for_each_batch(logs, self._update, checkpoint_dir, interval)
 
     def _update(self, logs: DataFrame, load: Load) -> None:
-        """The state commits last, so a replay starts from the same models."""
-        if not self.state.pending([load]) or (newest := logs.selectExpr("max(hour)").first()[0]) is None:
+        """The scores commit last, and everything before gives the same result when it is repeated."""
+        if not self.scores.pending([load]):
             return
-        was_open = next((int(part["open_hour"]) for part in self.state.parts() if part["open_hour"]), None)
-        now = newest if was_open is None else max(newest, was_open)
-        state = self.state.read()
-
-        logs = derive(logs, hour=f"greatest(hour, {quote(was_open)})")
-        logs = logs.unionByName(state.where("open_hour IS NOT NULL").select(*logs.columns))
-        contacts = aggregate(logs, ["srcip", "hour", "dstip"], **_SUMMED_COUNTS)
-        hours = from_inside(aggregate(contacts, ["srcip", "hour"], unique_dests="count(dstip)", **_SUMMED_COUNTS))
-        models = state.where("open_hour IS NULL").select("srcip", "hour", "hours_seen", *_MOMENTS)
-        # All weights are faded to the open hour. Means and variances are ratios, so any common hour will do.
-        fading = f"pow(0.5D, ({now} - hour) / {self._half_life})"
-        history = union_all([models, derive(hours, hours_seen="1L", **_MOMENTS)])
-
-        with materialized(derive(history, **{name: f"{name} * {fading}" for name in _MOMENTS})) as faded:
-            if self.scores.pending([load]):
-                provisional = [part for part in self.scores.parts() if part["is_final"] == "false"]
-                self.scores.commit(self.scores.stage(self._scored(faded, now)), provisional, [load])
-            still_open = derive(contacts.where(f"hour = {now}"), open_hour="hour")
-            self.state.rewrite(lambda _: union_all([self._learned(faded, now), still_open]), loads=[load])
-        for table in (self.scores, self.state):
+        with materialized(from_inside(_summed(logs))) as new:
+            touched = {hour for (hour,) in new.select("hour").distinct().collect()}
+            self.contacts.merge(new, _summed, [load])
+        if not touched:
+            return
+        first_day = min(touched) // _HOURS_PER_DAY
+        outdated = [part for part in self.scores.parts() if int(part["day"]) >= first_day]
+        contacts = self.contacts.read(part for part in self.contacts.parts() if int(part["hour"]) in touched)
+        hours = aggregate(contacts, ["srcip", "hour"], unique_dests="count(dstip)", **_SUMMED_COUNTS)
+        hours = hours.unionByName(self._stored_hours(outdated).where(f"NOT {one_of('hour', sorted(touched))}"))
+        # Means and variances are ratios, so weights may be faded to any common hour.
+        newest = max(int(part["hour"]) for part in self.contacts.parts())
+        with materialized(self._history(self._models_before(first_day), hours, newest)) as history:
+            self.scores.commit(self.scores.stage(self._scored(history).hint("rebalance", "day")), outdated, [load])
+        for table in (self.contacts, self.models, self.scores):
             table.purge(PURGE_GRACE_SECONDS)
 
-    def _scored(self, history: DataFrame, now: int) -> DataFrame:
+    def _stored_hours(self, parts: list[Part]) -> DataFrame:
+        return select(self.scores.read(parts), "srcip", *METRICS, hour=period_number("hour_start", HOUR))
+
+    def _models_before(self, day: int) -> DataFrame:
+        """The models that have learned all earlier days. They are saved, and so are those that they grew from."""
+        start = max((int(part["day"]) for part in self.models.parts() if int(part["day"]) <= day), default=-math.inf)
+        saved = [part for part in self.models.parts() if int(part["day"]) == start]
+        obsolete = [part for part in self.models.parts() if int(part["day"]) > day]
+        if unlearned := [part for part in self.scores.parts() if start <= int(part["day"]) < day]:
+            history = self._history(self.models.read(saved), self._stored_hours(unlearned), day * _HOURS_PER_DAY)
+            learned = aggregate(history, ["srcip"], **{name: f"sum({name})" for name in ("hours_seen", *_MOMENTS)})
+            obsolete = [part for part in self.models.parts() if part not in saved]
+            saved = self.models.stage(derive(learned, day=f"{day}L"))
+            self.models.commit(saved, obsolete)
+        elif obsolete:
+            self.models.commit(retired=obsolete)
+        return self.models.read(saved)
+
+    def _history(self, models: DataFrame, hours: DataFrame, now: int) -> DataFrame:
+        """Models and the hours after them as rows of moments, faded to the hour ``now``."""
+        dated = derive(models, hour=f"day * {_HOURS_PER_DAY}").drop("day")
+        history = union_all([dated, derive(hours, hours_seen="1L", **_MOMENTS)])
+        return derive(history, **{name: f"{name} * pow(0.5D, ({now} - hour) / {self._half_life})" for name in _MOMENTS})
+
+    def _scored(self, history: DataFrame) -> DataFrame:
         # Stored models come before all new hours.
         history = derive(history, step=only_if("connections IS NOT NULL", "hour"))
         before = "ORDER BY step NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -116,7 +139,7 @@ class AdaptiveScorer:
             f"own_{name}": f"coalesce(sum({name}) OVER (PARTITION BY srcip {before}), 0)"
             for name in ("hours_seen", *_MOMENTS)
         }
-        hours = derive(history, **own).join(F.broadcast(select(by_hour, "step", **typical)), "step")
+        hours = derive(history, **own).join(select(by_hour, "step", **typical), "step")
         blended = {
             name: f"own_{name} + coalesce({self._network_hours} * weight * typical_{name}, 0)" for name in _MOMENTS
         }
@@ -134,11 +157,9 @@ class AdaptiveScorer:
             score="greatest(worst.score, 0)",
             leading_metric=only_if("worst.score > 0", "worst.metric"),
             is_anomaly=f"coalesce(worst.score >= {quote(self._threshold)}, FALSE)",
-            received_date=utc_date("hour_start"),
-            is_final=f"hour < {now}",
+            day=f"floor(hour / {_HOURS_PER_DAY})",
         )
 
-    def _learned(self, history: DataFrame, now: int) -> DataFrame:
-        closed = history.where(f"hour < {now} OR connections IS NULL")
-        models = aggregate(closed, ["srcip"], **{name: f"sum({name})" for name in ("hours_seen", *_MOMENTS)})
-        return derive(models.where(f"weight >= {quote(0.5**_FORGOTTEN_AFTER)}"), hour=f"{now}L")
+
+def _summed(contacts: DataFrame) -> DataFrame:
+    return aggregate(contacts, _CONTACT, **_SUMMED_COUNTS)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from moatlog.detection.scans import SCAN_TARGETS
-from moatlog.operators.frames import aggregate, select
+from moatlog.functions.times import HOUR, period_number
+from moatlog.operators.frames import aggregate, derive, select
 from moatlog.operators.ranking import top_k
 from moatlog.operators.sessions import DENIED, EVENT_DATE, HOUR_START, directed
 from moatlog.sources.managed import Load, ManagedTable, Part
 from moatlog.streaming.runner import PURGE_GRACE_SECONDS, for_each_batch
 
-# Each batch adds a folder of contacts to every date that it touches; beyond this many they are merged.
-MAX_FOLDERS_PER_DATE = 24
+# Each batch adds a folder of contacts to every hour that it touches; beyond this many they are merged.
+MAX_FOLDERS_PER_HOUR = 24
 
 _HOST_HOUR = ["srcip", "hour_start", "event_date"]
 _COUNTS = "srcip STRING, hour_start TIMESTAMP, connections BIGINT, denied_connections BIGINT"
@@ -23,15 +26,15 @@ _SUMMED_COUNTS = {"connections": "sum(connections)", "denied_connections": "sum(
 class ScanAlerts:
     """Logs may be days late and still count, so no hour's state can expire.
 
-    It is therefore kept on disk, as contacts by date, and each batch re-examines only the host
-    hours that it adds to.
+    It is therefore kept on disk, as contacts by hour, and each batch reads only the hours, and
+    re-examines only the hosts, that it adds to.
     """
 
     def __init__(self, spark: SparkSession, root: str, min_targets: int = SCAN_TARGETS):
         self._min_targets = min_targets
-        contacts = f"{_COUNTS}, dstip STRING, first_received TIMESTAMP, event_date DATE"
+        contacts = f"{_COUNTS}, dstip STRING, first_received TIMESTAMP, event_date DATE, hour BIGINT"
         alerts = f"{_COUNTS}, raised_at TIMESTAMP, unique_dests BIGINT, event_date DATE"
-        self.contacts = ManagedTable(spark, f"{root}/contacts", contacts, ["event_date"])
+        self.contacts = ManagedTable(spark, f"{root}/contacts", contacts, ["hour"])
         self.alerts = ManagedTable(spark, f"{root}/alerts", alerts, ["event_date"])
 
     def read(self) -> DataFrame:
@@ -47,9 +50,7 @@ class ScanAlerts:
         if not self.contacts.pending([load]):
             return
         counts = {"connections": "count(*)", "denied_connections": "count_if(denied)"}
-        new = self.contacts.stage(
-            aggregate(internal, [*_HOST_HOUR, "dstip"], first_received="min(received_at)", **counts)
-        )
+        new = self.contacts.stage(_contacts(internal, first_received="min(received_at)", **counts))
         if new and self.alerts.pending([load]):
             contacts = self.contacts.read(new)
             if earlier := self.contacts.parts_like(new):
@@ -58,13 +59,14 @@ class ScanAlerts:
             self.alerts.commit_upsert(self.alerts.stage(self._alerts(contacts)), _HOST_HOUR, loads=[load])
             self.alerts.purge(PURGE_GRACE_SECONDS)
         self.contacts.commit(new, loads=[load])
-        self._merge_crowded_dates(new)
+        self._merge_crowded_hours(new)
 
-    def _merge_crowded_dates(self, new: list[Part]) -> None:
-        dates = (self.contacts.parts_like([part]) for part in new)
-        if crowded := [part for parts in dates if len(parts) > MAX_FOLDERS_PER_DATE for part in parts]:
+    def _merge_crowded_hours(self, new: list[Part]) -> None:
+        parts = self.contacts.parts_like(new)
+        folders = Counter(part.partition for part in parts)
+        if crowded := [part for part in parts if folders[part.partition] > MAX_FOLDERS_PER_HOUR]:
             merged = {"first_received": "min(first_received)", **_SUMMED_COUNTS}
-            self.contacts.rewrite(lambda contacts: aggregate(contacts, [*_HOST_HOUR, "dstip"], **merged), crowded)
+            self.contacts.rewrite(lambda contacts: _contacts(contacts, **merged), crowded)
         self.contacts.purge()
 
     def _alerts(self, contacts: DataFrame) -> DataFrame:
@@ -73,3 +75,8 @@ class ScanAlerts:
         earliest = top_k(targets, "raised_at, dstip", self._min_targets, _HOST_HOUR)
         tipping = earliest.where(f"place = {self._min_targets}").select(*_HOST_HOUR, "raised_at")
         return tipping.join(hours.where(f"unique_dests >= {self._min_targets}"), _HOST_HOUR)
+
+
+def _contacts(rows: DataFrame, **measures: str) -> DataFrame:
+    contacts = aggregate(rows, [*_HOST_HOUR, "dstip"], **measures)
+    return derive(contacts, hour=period_number("hour_start", HOUR)).hint("rebalance", "hour")

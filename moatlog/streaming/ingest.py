@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moatlog.jobs.ingest import Ingest
 from moatlog.operators.documents import COLLECTOR_METADATA, to_documents
-from moatlog.operators.frames import spare_tasks, union_all
+from moatlog.operators.frames import aggregate, derive, union_all
 from moatlog.sources.exports import BULK_OMITTED, export_bulk
 from moatlog.sources.landing import BATCH_BYTES
 from moatlog.sources.managed import Load
@@ -21,22 +21,22 @@ def stream_ingest(
     interval: str | None = None,
     max_bytes_per_batch: int = BATCH_BYTES,
 ) -> StreamingQuery:
-    """Normalise lines as they land in the ingest's feeds.
+    """Normalise lines as they land in the ingest's feeds, except those of files that ``Ingest.run`` has loaded.
 
     A batch is parsed once. Its documents are made from the staged store files, and the store commits
     last: a batch that the store has is thus in both sinks, and any other is completed on restart.
     """
     store, listeners = ingest.store, sorted({product.listener for product in ingest.products})
 
-    def deliver(lines: DataFrame, load: Load) -> None:
+    def deliver(landed: DataFrame, load: Load) -> None:
         if not store.pending([load]):
             return
-        events = ingest.events(lines)
-        parts = store.stage_events(events, spare_tasks(lines))
+        by_feed = aggregate(landed.distinct(), ["feed"], files="collect_list(file)").collect()
+        parts, _ = ingest.stage_new({ingest.feeds[number]: files for number, files in by_feed})
         if bulk_dir is not None:
-            documents = to_documents(store.read(parts, events.schema), listeners, COLLECTOR_METADATA + BULK_OMITTED)
-            export_bulk(documents, bulk_dir, f"{load.source}-{load.sequence}")
+            events = store.read(parts, store.written_columns(parts)).drop(*store.FILING_COLUMNS)
+            export_bulk(to_documents(events, listeners, COLLECTOR_METADATA + BULK_OMITTED), bulk_dir, [load])
         store.commit(parts, loads=[load])
 
-    lines = union_all(feed.read_stream(ingest.spark, max_bytes_per_batch) for feed in ingest.feeds)
-    return for_each_batch(lines, deliver, checkpoint_dir, interval)
+    feeds = (derive(feed.watch(ingest.spark, max_bytes_per_batch), feed=str(n)) for n, feed in enumerate(ingest.feeds))
+    return for_each_batch(union_all(feeds), deliver, checkpoint_dir, interval)

@@ -5,13 +5,11 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moatlog.functions.times import utc_date
+from moatlog.functions.times import MINUTE, period_start, utc_date
 from moatlog.jobs.rollup_table import LOOKBACK, RollupTable, arrival_minutes
 from moatlog.operators.frames import aggregate, derive
-from moatlog.operators.rollups import roll_up_by_direction
 from moatlog.operators.sessions import METRICS, MINUTE_START, with_direction
 from moatlog.sources.managed import Load, ManagedTable
 from moatlog.streaming.runner import PURGE_GRACE_SECONDS, for_each_batch
@@ -21,11 +19,13 @@ def stream_rollup(
     sessions: DataFrame,
     table: RollupTable,
     checkpoint_dir: str,
-    lateness: timedelta = LOOKBACK,
+    lookback: timedelta = LOOKBACK,
+    refresh_every: timedelta = timedelta(minutes=1),
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Count every log that the collector received within ``lateness`` of the start of its minute.
+    """Keep the table as if its last ``lookback`` were refreshed at each multiple of ``refresh_every``.
 
+    A log therefore counts if the collector received it by the last refresh that covers its minute.
     A watermark would let one clock that runs ahead close everybody's minutes, and would tie the
     result to the order of files. Here a row's own two times decide, and the open minutes live in the
     table, so the stream itself holds no state.
@@ -33,19 +33,21 @@ def stream_rollup(
 
     def merge(batch: DataFrame, load: Load) -> None:
         if table.pending([load]) and (arrivals := arrival_minutes(batch)):
-            since, final_before = (minute - lateness for minute in arrivals)
-            table.accumulate(roll_up_by_direction(batch, table.rollup), since, final_before, load)
-            table.consolidate()
+            table.accumulate(batch, [load], *(minute - lookback for minute in arrivals))
             table.purge(PURGE_GRACE_SECONDS)
 
-    deadline = f"timestamp_seconds(unix_seconds({MINUTE_START}) + {int(lateness.total_seconds())})"
-    return for_each_batch(sessions.where(f"received_at <= {deadline}"), merge, checkpoint_dir, interval)
+    final = f"timestamp_seconds(unix_seconds({MINUTE_START}) + {int(lookback.total_seconds())})"
+    last_refresh = period_start(final, int(refresh_every.total_seconds()))
+    return for_each_batch(sessions.where(f"received_at <= {last_refresh}"), merge, checkpoint_dir, interval)
 
 
 class LiveTraffic(ManagedTable):
-    """Sessions, bytes and risk per minute of arrival, firewall, direction and action, for wall displays."""
+    """Sessions, bytes and risk per minute of arrival, firewall, direction and action, for wall displays.
 
-    KEYS = ("minute_start", "devname", "direction", "action")
+    Each batch's sums are added to the stored ones, so a log counts however late its file lands.
+    """
+
+    _KEYS = ("minute_start", "devname", "direction", "action", "received_date")
 
     def __init__(self, spark: SparkSession, root: str):
         schema = (
@@ -54,23 +56,12 @@ class LiveTraffic(ManagedTable):
         )
         super().__init__(spark, root, schema, ["received_date"])
 
-    def follow(
-        self, sessions: DataFrame, checkpoint_dir: str, landing_delay: str = "1 hour", interval: str | None = None
-    ) -> StreamingQuery:
-        """Aggregate in Spark's state store and upsert the minutes that change.
-
-        The watermark follows the collector's clock, which no firewall can set wrong. State is freed,
-        and further logs are ignored, once a minute lies ``landing_delay`` behind the newest arrival.
-        """
-
-        def store(changed: DataFrame, load: Load) -> None:
-            rows = derive(changed, minute_start="window.start", received_date=utc_date("window.start")).drop("window")
-            # The state store commits only if the batch is consumed, so a replay is written out too.
-            staged = self.stage(rows)
-            if self.pending([load]):
-                self.commit_upsert(staged, self.KEYS, loads=[load])
-                self.purge(PURGE_GRACE_SECONDS)
-
-        arrivals = with_direction(sessions).withWatermark("received_at", landing_delay)
-        minutes = aggregate(arrivals, [F.window("received_at", "1 minute"), *self.KEYS[1:]], **METRICS)
-        return for_each_batch(minutes, store, checkpoint_dir, interval, output_mode="update")
+    def follow(self, sessions: DataFrame, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
+        times = {"minute_start": period_start("received_at", MINUTE), "received_date": utc_date("received_at")}
+        arrivals = derive(with_direction(sessions), **times).select(*self._KEYS, "sentbyte", "rcvdbyte", "crscore")
+        return for_each_batch(arrivals, self._add, checkpoint_dir, interval)
+
+    def _add(self, arrivals: DataFrame, load: Load) -> None:
+        sums = {name: f"sum({name})" for name in METRICS}
+        self.merge(aggregate(arrivals, self._KEYS, **METRICS), lambda both: aggregate(both, self._KEYS, **sums), [load])
+        self.purge(PURGE_GRACE_SECONDS)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from moatlog.sources.landing import BATCH_BYTES, stream_files
-from moatlog.sources.managed import Load
+from moatlog.sources.managed import STREAM_PREFIX, Load
 from moatlog.sources.storage import Storage
 from moatlog.sources.tables import SESSION_LOGS
 
@@ -36,7 +36,7 @@ def for_each_batch(
     storage = Storage(stream.sparkSession, checkpoint_dir)
 
     def handle_named(batch: DataFrame, batch_id: int) -> None:
-        handle(batch, Load(storage.read_json(f"{checkpoint_dir}/metadata")["id"], batch_id))
+        handle(batch, Load(STREAM_PREFIX + storage.read_json(f"{checkpoint_dir}/metadata")["id"], batch_id))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_named).trigger(**trigger)
