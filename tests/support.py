@@ -42,6 +42,13 @@ def land(path: Path, schema: str, records: Iterable[Mapping | Sequence]) -> None
     pq.write_table(arrow_table(schema, records), path)
 
 
+def data_folder(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
+    """A data folder with the given rows, in which all other tables are empty."""
+    for name, schema in SCHEMAS.items():
+        land(folder / f"{name}.parquet/first.parquet", schema, tables.get(name, ()))
+    return str(folder)
+
+
 def session(srcip: str | None = "10.0.0.1", dstip: str | None = "10.0.0.2", ts: datetime = START, **others) -> dict:
     """A forwarded, accepted session that arrives at once, unless ``others`` say otherwise."""
     usual = {"log_id": 1, "sessionid": 1, "subtype": "forward", "policytype": "policy", "action": "accept"}

@@ -78,7 +78,7 @@ def test_clusters_are_tight_and_the_saved_model_assigns_the_same(spark, data_dir
     assert (names[distances.argmin(1)] == labels).mean() >= 0.9
     assert distances[labels[:, None] == names].sum() <= 0.4 * (points**2).sum()
     assert rows(
-        clusters.assign_clusters(result.drop("cluster"), PipelineModel.load(f"{tmp_path}/model"))
+        clusters.assign_clusters(result.drop("cluster"), PipelineModel.load(str(next(tmp_path.glob("model/*")))))
     ) == rows(result)
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from moatlog.jobs.ingest import Ingest, archive_lines, quarantine_failures
 from moatlog.jobs.retention import RetentionPolicy, expire_logs
-from moatlog.operators import filters, frames
+from moatlog.operators import filters
 from moatlog.operators.documents import compact_fields, drop_fields, to_documents
 from moatlog.operators.lookups import Lookups
 from moatlog.operators.normalize import normalize
@@ -24,6 +24,7 @@ from moatlog.sources.landing import Feed
 from moatlog.sources.log_store import LogStore
 from moatlog.sources.managed import Load
 from moatlog.sources.tables import MIXED_RAW_LINES
+from moatlog.streaming.ingest import stream_ingest
 from tests.support import Crash, at, crash_on_commit, frame, land, line_records, lines_frame, records, rows
 
 TRAFFIC = (
@@ -97,8 +98,7 @@ def test_an_event_does_not_depend_on_which_products_are_ingested_with_it(spark,
     assert apart == documents_of(spark, data_dir, list(PRODUCTS.values()))
 
 
-def test_a_large_load_writes_each_date_from_one_task(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(frames, "_SPREAD_BYTES_PER_CORE", 0)
+def test_a_load_writes_each_date_from_one_task(spark, tmp_path):
     lines = ["<22>date=2024-01-01 time=23:00:00", "<22>1 2024-01-02T00:00:00Z mx - - - - a=1", "timeless"]
     for number in range(4):
         land(tmp_path / f"in/{number}.parquet", MIXED_RAW_LINES, line_records("mail", lines, 3 * number))
@@ -110,7 +110,7 @@ def test_a_large_load_writes_each_date_from_one_task(spark, tmp_path, monkeypatc
 def test_stored_events_give_the_same_session_logs_as_parsed_lines(spark, data_dir, tmp_path):
     lines, store = lines_frame(spark, "fgt", [TRAFFIC, "type=event"]), LogStore(spark, str(tmp_path))
     lookups = Lookups.load(spark, data_dir, "field_catalog", "ip_protocols")
-    archive_lines(lines, store, lookups, Load("all"))
+    archive_lines(lines, store, lookups, [Load("all")])
     (stored,) = records(to_session_logs(store.scan(TRAFFIC_DATASETS), lookups.ip_protocols))
     assert [stored] == records(to_session_logs(parse_lines(lines, ["fgt"]), lookups.ip_protocols))
     assert (stored["srcport"], stored["sentpkt"], stored["logid"]) == (1234, None, "0000000013")
@@ -134,6 +134,17 @@ def test_reruns_crashes_new_files_and_new_products_store_no_line_twice(spark, tm
     assert run("mail", "xdr", "unknown") == [(0, "mail.spam"), (1, "mail.spam"), (2, "xdr"), (3, "new"), (4, "mail")]
 
 
+def test_a_stream_takes_over_from_batch_loads_without_doubling_them(spark, tmp_path):
+    land(tmp_path / "landed here/first 1%.parquet", MIXED_RAW_LINES, line_records("mail", ["a=1"] * 3))
+    ingest = Ingest(spark, ["mail"], [Feed(f"{tmp_path}/landed here")], f"{tmp_path}/store", Lookups())
+    ingest.run()
+    land(tmp_path / "landed here/second 2%.parquet", MIXED_RAW_LINES, line_records("mail", ["a=2"], 3))
+    stream_ingest(ingest, f"{tmp_path}/checkpoint").awaitTermination()
+    assert rows(ingest.store.read(), "line_id") == [(0,), (1,), (2,), (3,)]
+    with pytest.raises(ValueError, match="fed by a stream"):
+        ingest.run()
+
+
 @pytest.mark.parametrize(
     ("products", "feed", "store", "complaint"),
     [
@@ -170,7 +181,7 @@ def archive(spark, data_dir, tmp_path):
     logs = [(stamp, "traffic") for stamp in stamps] + [(stamps[0], "event")] + [(stamps[1], name) for name in ODD_TYPES]
     lines = lines_frame(spark, "fgt", [f"<1>1 {stamp} fw - - - - type={name}" for stamp, name in logs])
     store = LogStore(spark, str(tmp_path))
-    archive_lines(lines, store, Lookups.load(spark, data_dir, "field_catalog"), Load("all"))
+    archive_lines(lines, store, Lookups.load(spark, data_dir, "field_catalog"), [Load("all")])
     return store
 
 
@@ -195,6 +206,12 @@ def test_retention_removes_expired_days_and_touches_no_others(archive):
     assert expire_logs(archive, RetentionPolicy(), date(2024, 2, 15)) == []
 
 
+def test_a_limit_applies_to_a_dataset_whatever_its_name(archive):
+    policy = RetentionPolicy({f"fgt.{ODD_TYPES[1]}": 1})
+    assert len(expire_logs(archive, policy, date(2024, 2, 15))) == 1
+    assert rows(archive.read(), "line_id") == [(n,) for n in range(9) if n != 6]
+
+
 def test_failed_lines_are_kept_for_inspection(spark, tmp_path):
     report = quarantine_failures(
         parse_lines(lines_frame(spark, "fgt", [TRAFFIC, TRAFFIC, "junk"]), ["fgt"]), f"{tmp_path}/q"
@@ -247,7 +264,7 @@ def test_bulk_export_pairs_actions_with_documents_once(spark, tmp_path):
         lines_frame(spark, "fgt", [TRAFFIC, TRAFFIC + ' note="a \n b"']), select_products(["fgt_traffic"]), Lookups()
     )
     for _ in range(2):
-        exports.export_bulk(to_documents(events, ["fgt"], exports.BULK_OMITTED), str(tmp_path))
+        exports.export_bulk(to_documents(events, ["fgt"], exports.BULK_OMITTED), str(tmp_path), [Load("all")])
     written = [json.loads(line) for path in tmp_path.rglob("*.txt") for line in path.read_text().splitlines()]
     assert written[0::2] == [{"create": {"_index": "logs-fgt.traffic-default"}}] * 2
     assert all(

@@ -59,11 +59,14 @@ def test_a_long_history_opens_like_a_short_one(spark, open_table):
 
 
 def test_only_files_of_the_same_run_are_ever_removed(spark, open_table, tmp_path):
-    open_table().replace_partitions(frame(spark, SCHEMA, [(1, "a"), (1, "b")]))
+    def highest(both):
+        return both.groupBy("folder").max("n").toDF("folder", "n")
+
+    open_table().merge(frame(spark, SCHEMA, [(1, "a"), (1, "b")]), highest, [Load("feed", 1)])
     table = open_table()
     (from_earlier_run,) = (part for part in table.parts() if part["folder"] == "a")
     for n in (2, 3):
-        table.replace_partitions(frame(spark, SCHEMA, [(n, "a")]))
+        table.merge(frame(spark, SCHEMA, [(n, "a")]), highest, [Load("feed", n)])
     table.purge(grace_seconds=60)
     assert len(table.leftovers()) == 2
     table.purge()
@@ -81,7 +84,7 @@ def fragmented(spark, tmp_path):
             for n in range(200)
         ]
         copies = [session(devname="fw-1")] * 200
-        store.append(sessions_frame(spark, [*logs, *copies, session(ts=at(days=2))]), Load(f"day {day}"))
+        store.append(sessions_frame(spark, [*logs, *copies, session(ts=at(days=2))]), [Load(f"day {day}")])
     return store
 
 
@@ -154,9 +157,22 @@ def test_contact_graph_resumes_without_counting_a_day_twice(spark, tmp_path):
         ],
     )
     with crash_on_commit(2), pytest.raises(Crash):
-        ContactGraph(spark, str(tmp_path)).load(logs)
+        ContactGraph(spark, str(tmp_path)).load(logs, [Load("file")])
     graph = ContactGraph(spark, str(tmp_path))
-    assert graph.loaded_days() == [date(2024, 2, 1)]
+    assert graph.loaded_days() == [date(2024, 2, day) for day in (1, 2, 3)]
     for _ in range(2):
-        graph.load(logs)
-        assert rows(graph.read()) == [("10.0.0.1", "10.0.0.2", at(hours=1), at(days=2), 3, 1, 3)]
+        assert rows(graph.edges()) == [("10.0.0.1", "10.0.0.2", at(hours=1), at(days=2), 3, 1, 3)]
+        graph.load(logs, [Load("file")])
+    assert graph.read().count() == 1
+
+
+def test_a_small_load_leaves_the_merged_contact_graph_in_place(spark, tmp_path):
+    graph = ContactGraph(spark, str(tmp_path))
+    graph.load(
+        sessions_frame(spark, [session(f"10.0.{n // 250}.{n % 250}", ts=at(seconds=n)) for n in range(3000)]),
+        [Load("a")],
+    )
+    merged = graph.parts()
+    graph.load(sessions_frame(spark, [session(ts=at(days=1))]), [Load("b")])
+    assert set(merged) < set(graph.parts())
+    assert rows(graph.edges().where("connections > 1"), "srcip", "last_seen") == [("10.0.0.1", at(days=1))]

@@ -1,17 +1,18 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from collections import Counter
 
 import pytest
 
-from moatlog.operators import frames
-from moatlog.operators.lookups import Lookups
+from moatlog.operators import frames, ranges
+from moatlog.operators.lookups import Lookups, locate
 from moatlog.operators.normalize import normalize
-from moatlog.operators.rollups import roll_up_by_direction
-from moatlog.plans import dashboards, hunting
+from moatlog.operators.rollups import roll_up
+from moatlog.plans import dashboards, detection, hunting
 from moatlog.plans.inputs import raw_lines, session_logs
 from moatlog.products import select_products
-from tests.support import physical_plan
+from tests.support import physical_plan, rows
 
 
 @pytest.fixture(autouse=True)
@@ -45,7 +46,7 @@ def test_a_summary_reads_only_its_columns_and_shuffles_once(spark, data_dir):
 
 
 def test_the_rollup_filter_reaches_the_scan(spark, data_dir):
-    rollup = roll_up_by_direction(session_logs(spark, data_dir))
+    rollup = roll_up(session_logs(spark, data_dir))
     assert "EqualTo(subtype,forward)" in physical_plan(rollup)
     assert operators(rollup).count("Exchange") == 1
 
@@ -62,3 +63,34 @@ def test_a_large_lookup_table_is_not_broadcast(spark, data_dir, monkeypatch):
     assert frames.broadcast_if_small(table) is not table
     monkeypatch.setattr(frames, "BROADCAST_BYTES", 1000)
     assert frames.broadcast_if_small(table) is table
+
+
+def test_only_block_summaries_pass_the_last_shuffle_of_the_beacon_search(spark, data_dir):
+    steps = [
+        step for step in operators(detection.beaconing_pairs(spark, data_dir)) if step in ("Exchange", "HashAggregate")
+    ]
+    assert steps.count("Exchange") == 3
+    assert steps[-4:] == ["HashAggregate", "Exchange", "HashAggregate", "HashAggregate"]
+
+
+def test_a_large_location_table_costs_one_even_shuffle_per_address_column(spark, data_dir, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    # Most logs come from one host, and nearly all lack the NAT address.
+    logs = session_logs(session, data_dir).selectExpr(
+        "log_id", "IF(log_id % 4 = 0, dstip, '198.18.0.1') AS hot", "tranip"
+    )
+
+    def located(*columns):
+        index = Lookups.load(session, data_dir, "geo_ranges").locations
+        return locate(logs, index, **{f"{column}_at": column for column in columns})
+
+    expected = rows(located("tranip", "hot"), "log_id", "hot_at.city", "tranip_at.city")
+    monkeypatch.setattr(ranges, "BROADCAST_ROWS", 0)
+    for columns in (("tranip", "hot"), ("hot", "tranip")):
+        shuffled = located(*columns)
+        assert len(re.findall(r"\) Exchange\nInput .*log_id", physical_plan(shuffled))) == 2
+        found = rows(shuffled, "log_id", "hot_at.city", "tranip_at.city", "spark_partition_id()")
+        assert [row[:3] for row in found] == expected
+        assert max(Counter(row[3] for row in found).values()) < len(found) / 3

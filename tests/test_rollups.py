@@ -1,10 +1,16 @@
 """Rollup statistics, and merging them into a stored table."""
 
+from datetime import date
+
 import pytest
 
-from moatlog.jobs.rollup_table import RollupTable, refresh
-from moatlog.operators.rollups import BY_ADDRESSES, BY_DIRECTION, merge_stats, roll_up_by_direction
-from tests.support import Crash, at, crash_on_commit, rows, session, sessions_frame
+from moatlog.jobs import rollup_table
+from moatlog.jobs.rollup_table import RollupTable
+from moatlog.operators.lookups import Lookups
+from moatlog.operators.rollups import BY_ADDRESSES, BY_DIRECTION, BY_LOCALITY, merge_stats, roll_up
+from moatlog.sources.managed import Load
+from moatlog.sources.tables import SCHEMAS
+from tests.support import Crash, at, crash_on_commit, frame, rows, session, sessions_frame
 
 LONGEST_SECONDS = (2**63 - 1) // 10**9
 
@@ -20,10 +26,10 @@ def test_statistics_survive_nulls_and_overflow_whether_merged_or_not(spark, spli
         for n, seconds in enumerate([LONGEST_SECONDS] * 3 + [LONGEST_SECONDS + 1, None])
     ]
     if split:
-        first, second = (roll_up_by_direction(sessions_frame(spark, half)) for half in (logs[:2], logs[2:]))
+        first, second = (roll_up(sessions_frame(spark, half)) for half in (logs[:2], logs[2:]))
         rollup = merge_stats(first.union(second), BY_DIRECTION)
     else:
-        rollup = roll_up_by_direction(sessions_frame(spark, logs))
+        rollup = roll_up(sessions_frame(spark, logs))
     longest = LONGEST_SECONDS * 10**9
     assert statistics(rollup, "duration_ns") == [(3, longest, longest, pytest.approx(longest), None)]
     assert statistics(rollup, "sentbyte") == [(5, 0, 4, 2.0, 10)]
@@ -33,7 +39,7 @@ def test_statistics_survive_nulls_and_overflow_whether_merged_or_not(spark, spli
 def test_only_forwarded_sessions_with_a_direction_count(spark):
     counted = [session(), session(logid="0000000013"), session(sessionid=None)]
     ignored = [session(logid="0000000020"), session(subtype="local"), session(policytype=None), session("N/A")]
-    assert rows(roll_up_by_direction(sessions_frame(spark, counted + ignored), BY_ADDRESSES), "sessions") == [(2,)]
+    assert rows(roll_up(sessions_frame(spark, counted + ignored), BY_ADDRESSES), "sessions") == [(2,)]
 
 
 def test_refresh_counts_late_logs_of_recent_minutes_only_and_can_be_repeated(spark, tmp_path):
@@ -47,24 +53,86 @@ def test_refresh_counts_late_logs_of_recent_minutes_only_and_can_be_repeated(spa
     minutes = [at(minutes=n) for n in (-60, -4, -3, 2, 3)]
     on_time = [session(ts=minute) for minute in minutes]
     for _ in range(2):
-        table().upsert(roll_up_by_direction(sessions_frame(spark, on_time), BY_ADDRESSES), final_before=at(minutes=-5))
+        table().upsert(sessions_frame(spark, on_time), final_before=at(minutes=-5))
     final_parts = {part for part in table().parts() if part["final_before"]}
 
     with_late = sessions_frame(spark, [*on_time, *on_time, session(ts=at(seconds=59))])
     with crash_on_commit(1), pytest.raises(Crash):
-        refresh(table(), with_late, at(minutes=2))
+        table().refresh(with_late, at(minutes=2))
     assert sessions_by_minute() == dict.fromkeys(minutes, 1)
     for _ in range(2):
-        refresh(table(), with_late, at(minutes=2))
+        table().refresh(with_late, at(minutes=2))
         assert sessions_by_minute() == {**dict(zip(minutes, (1, 1, 2, 2, 1))), at(): 1}
         assert table().read().count() == 6
     assert final_parts and final_parts <= set(table().parts())
 
 
-def test_folders_that_became_final_on_a_past_day_are_joined(spark, tmp_path):
+def test_the_folders_of_a_crowded_day_are_joined(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rollup_table, "MAX_FOLDERS_PER_DAY", 2)
     table, minutes = RollupTable(spark, str(tmp_path), BY_ADDRESSES), [at(hours=n) for n in (1, 2, 3, 4, 30)]
     logs = sessions_frame(spark, [session(ts=minute) for minute in minutes])
     for minute in minutes:
-        refresh(table, logs, minute)
+        table.refresh(logs, minute)
     assert rows(table.read(), "minute_start", "sessions") == [(minute, 1) for minute in minutes]
     assert sorted(table.read([part]).count() for part in table.parts()) == [1, 1, 3]
+
+
+def test_a_load_rewrites_only_the_days_that_it_adds_to(spark, tmp_path):
+    table = RollupTable(spark, str(tmp_path), BY_ADDRESSES)
+    table.accumulate(sessions_frame(spark, [session(), session(ts=at(days=1))]), [Load("first")])
+    before = set(table.read().inputFiles())
+    for _ in range(2):
+        table.accumulate(sessions_frame(spark, [session(ts=at(days=1)), session(ts=at(days=2))]), [Load("second")])
+    assert rows(table.read(), "minute_start", "sessions") == [(at(), 1), (at(days=1), 2), (at(days=2), 1)]
+    (untouched,) = before & set(table.read().inputFiles())
+    assert "direction=internal/month_start=2024-02-01/day=2024-02-01" in untouched
+
+
+@pytest.fixture
+def lookups(spark):
+    tables = {
+        "geo_ranges": [("10.0.0.0/8", "IN"), ("192.0.2.0/24", "AA"), ("2001:db8::/32", "BB")],
+        "ip_protocols": [(6, "TCP")],
+        "code_labels": [("port_category", "443", "web")],
+    }
+    return Lookups(**{name: frame(spark, SCHEMAS[name], records) for name, records in tables.items()})
+
+
+def test_stored_rows_get_locations_related_values_and_constants(spark, tmp_path, lookups):
+    table = RollupTable(spark, str(tmp_path), BY_DIRECTION, lookups)
+    logs = [
+        session(dstip="2001:db8::1", transip="192.0.2.7", tranip="N/A", unauthuser="guest"), session(dstip="8.8.8.8")
+    ]
+    table.accumulate(sessions_frame(spark, logs), [Load("all")])
+    countries = (f"{name}.country_iso_code" for name in BY_DIRECTION.located)
+    assert rows(table.read(), *countries, "related_ips", "related_users", "stream_type", "log_type", "subtype") == [
+        ("IN", None, None, None, ["10.0.0.1", "8.8.8.8"], None, "transforms", "traffic", "forward"),
+        (
+            "IN",
+            "AA",
+            "BB",
+            None,
+            ["10.0.0.1", "192.0.2.7", "2001:db8::1", "N/A"],
+            ["guest"],
+            "transforms",
+            "traffic",
+            "forward",
+        ),
+    ]
+
+
+def test_each_locality_pair_keeps_its_own_dimensions_and_can_be_refreshed(spark, tmp_path, lookups):
+    details = {"srcuser": "ann", "dstuser": "bob", "srcname": "pc", "dsthwvendor": "hw", "proto": 6, "dstport": 443}
+    addresses = ("10.0.0.1", "2001:db8::1", "127.0.0.1", "N/A")
+    logs = sessions_frame(spark, [session(source, target, **details) for source in addresses for target in addresses])
+    table = RollupTable(spark, str(tmp_path), BY_LOCALITY, lookups)
+    for _ in range(2):
+        table.refresh(logs, at(minutes=5))
+    shown = ("related_users", "srcname", "dsthwvendor", *(f"{name}.country_iso_code" for name in BY_LOCALITY.located))
+    assert rows(table.read(), "locality_pair", *shown) == [
+        ("private2private", ["ann", "bob"], "pc", "hw", None, None),
+        ("private2public", ["ann"], "pc", None, None, "BB"),
+        ("public2private", None, None, "hw", "BB", None),
+        ("public2public", None, None, "hw", "BB", "BB"),
+    ]
+    assert set(rows(table.read(), "sessions", "protocol_category", "week_start")) == {(1, "web", date(2024, 1, 29))}

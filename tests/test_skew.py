@@ -23,4 +23,6 @@ def test_totals_run_across_chunks(spark):
 
 def test_the_binary_search_equals_bisect(spark):
     for bounds in ([], [3], [0, 2, 2, 5, 9]):
-        assert rows(spark.range(-1, 11), "id", count_below(bounds, "id")) == [(n, bisect_left(bounds, n)) for n in range(-1, 11)]
+        assert rows(spark.range(-1, 11), "id", count_below(bounds, "id")) == [
+            (n, bisect_left(bounds, n)) for n in range(-1, 11)
+        ]

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,8 +13,9 @@ from moatlog.plans import streams
 from moatlog.sources.managed import Load
 from moatlog.sources.tables import SCHEMAS
 from moatlog.streaming import alerts
+from moatlog.streaming.adaptive import AdaptiveScorer
 from moatlog.streaming.heavy_talkers import HeavyTalkers
-from moatlog.streaming.rollups import stream_rollup
+from moatlog.streaming.rollups import LiveTraffic, stream_rollup
 from moatlog.streaming.runner import stream_sessions
 from tests.support import (
     assert_same_table,
@@ -57,11 +59,10 @@ def test_both_sinks_get_every_line_once(spark, data_dir, tmp_path, crash):
     ]
 
 
-def address_rollup(spark, data_dir, output_dir):
+def address_rollup(spark, data_dir, output_dir, **options):
     table = RollupTable(spark, f"{output_dir}/rollup", BY_ADDRESSES)
-    stream_rollup(
-        stream_sessions(spark, f"{data_dir}/fw_traffic.parquet"), table, f"{output_dir}/checkpoint"
-    ).awaitTermination()
+    sessions = stream_sessions(spark, f"{data_dir}/fw_traffic.parquet")
+    stream_rollup(sessions, table, f"{output_dir}/checkpoint", **options).awaitTermination()
     return table.read()
 
 
@@ -76,16 +77,23 @@ def test_rollup_goes_by_each_rows_own_lateness(spark, tmp_path, order, crash):
     assert rows(rollup, "minute_start", "sessions") == [(at(), 2), (at(hours=6), 2), (at(hours=7), 1)]
 
 
+def test_with_a_refresh_every_other_minute_even_minutes_close_sooner(spark, tmp_path):
+    arrivals = [at(minutes=minutes, microseconds=extra) for minutes in (4, 6) for extra in (0, 1)]
+    logs = [session(ts=ts, received_at=arrival) for ts in (at(seconds=59), at(minutes=1)) for arrival in arrivals]
+    rollup = deliver(spark, address_rollup, tmp_path, [logs], refresh_every=timedelta(minutes=2))
+    assert rows(rollup, "minute_start", "sessions") == [(at(), 1), (at(minutes=1), 3)]
+
+
 @pytest.mark.parametrize("crash", [(1, False), (1, True)])
-def test_live_traffic_updates_open_minutes_and_ignores_those_behind_the_watermark(spark, tmp_path, crash):
+def test_live_traffic_counts_every_log_however_late_its_file(spark, tmp_path, crash):
     deliveries = [[session(), session(ts=at(hours=2))], [session(), session(ts=at(hours=2)), session(ts=at(hours=1.5))]]
     live = deliver(spark, streams.stream_live_traffic, tmp_path, deliveries, crash)
-    assert rows(live, "minute_start", "sessions") == [(at(), 1), (at(hours=1.5), 1), (at(hours=2), 2)]
+    assert rows(live, "minute_start", "sessions") == [(at(), 2), (at(hours=1.5), 1), (at(hours=2), 2)]
 
 
 @pytest.mark.parametrize("crash", [(1, False), (2, False), (2, True)])
 def test_a_scan_raises_one_alert_however_late_its_logs(spark, tmp_path, monkeypatch, crash):
-    monkeypatch.setattr(alerts, "MAX_FOLDERS_PER_DATE", 1)
+    monkeypatch.setattr(alerts, "MAX_FOLDERS_PER_HOUR", 1)
 
     def probes(source, targets, **delay):
         return [session(source, f"10.9.0.{n}", received_at=at(seconds=n, **delay), action="deny") for n in targets]
@@ -101,6 +109,16 @@ def test_a_scan_raises_one_alert_however_late_its_logs(spark, tmp_path, monkeypa
     ]
 
 
+def test_a_batch_of_scan_alerts_reads_only_the_hours_that_it_adds_to(spark, tmp_path):
+    sweep = [session(dstip=f"10.9.0.{n}", ts=at(hours=1)) for n in range(20)]
+    deliver(spark, streams.stream_scan_alerts, tmp_path, [[session(), *sweep[:19]]])
+    # Deliberately corrupted for the test: reading the day's other hour would now fail.
+    (other_hour,) = tmp_path.glob(f"state/contacts/*/hour={int(at().timestamp()) // 3600}/*.parquet")
+    other_hour.write_bytes(b"junk")
+    land(tmp_path / "data/fw_traffic.parquet/2.parquet", SCHEMAS["fw_traffic"], sweep[19:])
+    assert rows(streams.stream_scan_alerts(spark, f"{tmp_path}/data", f"{tmp_path}/state"), "unique_dests") == [(20,)]
+
+
 def test_heavy_talker_counts_stay_within_their_bound_in_fixed_space(spark, tmp_path):
     rng, counters = random.Random(3), 20
     sources = ["early"] * 300 + [
@@ -145,21 +163,44 @@ def test_adaptive_scores_flag_a_change_and_then_get_used_to_it(spark, tmp_path):
     assert all(source == "10.0.0.1" and hour < at(hours=72) for source, hour in flagged)
 
 
-@pytest.mark.parametrize("crash", [(2, False), (2, True)])
-def test_adaptive_scores_do_not_depend_on_batches_or_restarts(spark, tmp_path, crash):
+@pytest.fixture(scope="module")
+def four_days(spark, tmp_path_factory):
+    """Logs in order of arrival, and their adaptive scores when all come at once."""
     rng = random.Random(4)
-    logs = [
-        log for n in (1, 2) for log in hours_of_traffic(f"10.0.0.{n}", {hour: rng.randrange(9) for hour in range(30)})
+    by_host = (hours_of_traffic(f"10.0.0.{n}", {hour: rng.randrange(1, 9) for hour in range(0, 96, 7)}) for n in (1, 2))
+    logs = sorted((log for host in by_host for log in host), key=lambda log: log["received_at"])
+    return logs, deliver(spark, streams.stream_adaptive_anomalies, tmp_path_factory.mktemp("at-once"), [logs]).toArrow()
+
+
+@pytest.mark.parametrize(("order", "crash"), [((0, 1, 2), (3, False)), ((0, 2, 1), (1, True)), ((1, 2, 0), (3, True))])
+def test_adaptive_scores_do_not_depend_on_batches_their_order_or_restarts(spark, tmp_path, four_days, order, crash):
+    logs, at_once = four_days
+    deliveries = [logs[:50], logs[50:100], logs[100:]]
+    in_steps = deliver(spark, streams.stream_adaptive_anomalies, tmp_path, [deliveries[n] for n in order], crash)
+    assert_same_table(in_steps.toArrow(), at_once)
+
+
+def test_a_backlog_of_overlapping_files_loses_nothing_to_small_batches(spark, tmp_path, four_days):
+    logs, at_once = four_days
+    for number in range(3):
+        land(tmp_path / f"in/{number}.parquet", SCHEMAS["fw_traffic"], logs[number::3])
+    live, scorer = LiveTraffic(spark, f"{tmp_path}/live"), AdaptiveScorer(spark, f"{tmp_path}/scores")
+    for number, job in enumerate((live, scorer)):
+        query = job.follow(
+            stream_sessions(spark, f"{tmp_path}/in", max_bytes_per_batch=1), f"{tmp_path}/checkpoint{number}"
+        )
+        query.awaitTermination()
+        assert len(query.recentProgress) == 3
+    minutes = Counter(log["received_at"].replace(second=0) for log in logs)
+    assert rows(live.read(), "minute_start", "sessions", "bytes") == [
+        (*minute, 0) for minute in sorted(minutes.items())
     ]
-    logs.sort(key=lambda log: log["received_at"])
-    at_once = deliver(spark, streams.stream_adaptive_anomalies, tmp_path / "a", [logs])
-    in_steps = deliver(
-        spark, streams.stream_adaptive_anomalies, tmp_path / "b", [logs[:100], logs[100:101], logs[101:]], crash
-    )
-    assert_same_table(in_steps.toArrow(), at_once.toArrow())
+    assert_same_table(scorer.read().toArrow(), at_once)
 
 
-def test_a_log_that_lands_after_its_hour_closed_counts_in_the_open_one(spark, tmp_path):
-    deliveries = [[session(), session(ts=at(hours=3))], [session()]]
-    scores = deliver(spark, streams.stream_adaptive_anomalies, tmp_path, deliveries)
-    assert rows(scores, "hour_start", "connections", "is_final") == [(at(), 1, True), (at(hours=3), 2, False)]
+def test_a_late_log_counts_in_its_own_hour_and_an_idle_host_is_remembered(spark, tmp_path):
+    deliveries = [[session(), session("10.0.0.9", ts=at(days=70))], [session()], [session(ts=at(days=99))]]
+    scores = deliver(spark, streams.stream_adaptive_anomalies, tmp_path, deliveries).where("srcip = '10.0.0.1'")
+    assert rows(scores, "hour_start", "connections", "hours_seen", "is_final") == [
+        (at(), 2, 0, True), (at(days=99), 1, 1, False)
+    ]
