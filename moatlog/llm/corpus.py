@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from moatlog.functions.sql import capture_all
 from moatlog.sources.tables import table_path
 
-DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 DOC_ID = "CAST(doc_id AS BIGINT)"
 TEXT = "coalesce(text, '')"
 # What results are joined back by. Structs compare nulls as equal, and the hash tells apart rows that share an id.

@@ -76,11 +76,13 @@ def _later_holders(suspects: DataFrame) -> DataFrame:
     return derive(finalists, beaten=f"beaten OR {place.format('key, salt')} > 1").where("beaten")
 
 
-def dedup_lines(docs: DataFrame, min_chars: int = 10, max_filter_bytes: int = bloom.MAX_FILTER_BYTES) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_chars: int = 10, max_filter_bytes: int = bloom.MAX_FILTER_BYTES, counts: bool = True
+) -> DataFrame:
     """Drop the lines whose key occurs in two documents or more, except from the smallest ``doc_id`` holding it.
 
     A line's key is the line without ASCII white space at its ends and with A-Z in lower case. Keys of fewer
-    than ``min_chars`` code points always stay. Returns every row with its remaining ``text``, plus
+    than ``min_chars`` code points always stay. Returns every row with its remaining ``text``. ``counts`` adds
     ``n_lines`` before and ``n_dropped``; these replace columns of the same names, and all others are kept.
 
     A null text is one empty line, and a text that loses every line becomes empty. Rows that share an id
@@ -91,10 +93,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, max_filter_bytes: int = bl
     text = "coalesce(row.text, '')"
     remaining = "transform(array_except(sequence(0, size(all_lines) - 1), lines), number -> all_lines[number])"
     kept = let("all_lines", f"split({text}, '\\n')", f"array_join({remaining}, '\\n')")
-    row = (
-        F.col("row")
-        .withField("text", F.expr(f"IF(lines IS NULL, {text}, {kept})"))
-        .withField("n_lines", F.expr(line_count(text)))
-        .withField("n_dropped", F.expr("CAST(IF(lines IS NULL, 0, size(lines)) AS BIGINT)"))
-    )
+    row = F.col("row").withField("text", F.expr(f"IF(lines IS NULL, {text}, {kept})"))
+    if counts:
+        row = row.withField("n_lines", F.expr(line_count(text)))
+        row = row.withField("n_dropped", F.expr("CAST(IF(lines IS NULL, 0, size(lines)) AS BIGINT)"))
     return joined.select(row.alias("row")).select("row.*")

@@ -1,19 +1,19 @@
 from collections import Counter
 
 import corpus_pipeline
-from moatlog.llm.corpus import DOCUMENT_COLUMNS, read_corpus_table
+from moatlog.llm.corpus import read_corpus_table
 from moatlog.operators.frames import materialize
-from tests.llm.corpora import documents, odd_rows, table_rows
+from tests.llm.corpora import CLASHING, documents, odd_rows, table_rows
 from tests.support import land, records
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
 
 def through_the_stages(spark, docs, data_dir: str) -> dict[str, list[dict]]:
-    outputs = {}
+    outputs, columns = {}, docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, data_dir))
-        assert name == "encode" or tuple(docs.columns) == DOCUMENT_COLUMNS
+        assert name == "encode" or docs.dtypes == columns
         outputs[name] = records(docs)
     return outputs
 
@@ -50,6 +50,7 @@ def test_odd_rows_pass_through_without_labels(spark, tmp_path):
     assert len(after["quality"]) == len(after["line_dedup"]) == len(odd_rows())
     assert ids(after["near_dedup"]) == Counter([0, *range(3, 9), 50, 52, 52, None, -(2**62)])
     assert ids(after["encode"]) == ids(after["near_dedup"]) - Counter([0])
+    assert all(row[name] == 7 for row in after["mix"] for name in CLASHING)
 
 
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
