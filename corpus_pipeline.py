@@ -1,6 +1,7 @@
 """From raw documents to token ids for training: filter, deduplicate, mix and encode.
 
-Each stage takes the documents that the one before kept. All but the last return them with the same columns.
+Each stage takes the documents that the one before kept. All but the last return them with the same columns,
+extra ones included. Texts of any length are taken whole, and an empty corpus gives no rows.
 """
 
 from __future__ import annotations
@@ -8,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moatlog.llm.corpus import DOCUMENT_COLUMNS, read_corpus_table, tokenizer_file
+from moatlog.llm.corpus import read_corpus_table, tokenizer_file
 from moatlog.llm.line_dedup import dedup_lines
 from moatlog.llm.mixing import mix_sources
 from moatlog.llm.pieces import encode_documents
@@ -22,9 +23,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop what a classifier learned from the folder's ``labels`` rejects.
 
     A null text is judged as an empty one, repeated rows share their fate, and without labels all rows stay.
-    Here and in the next three stages, columns that ``documents`` doesn't have are left out.
     """
-    return keep_good(docs.select(*DOCUMENT_COLUMNS), learn_quality(spark, docs, sf_dir), QUALITY_THRESHOLD)
+    return keep_good(docs, learn_quality(spark, docs, sf_dir), QUALITY_THRESHOLD)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Every row stays. A null text, or one that loses all its lines, becomes empty.
     """
-    return dedup_lines(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
+    return dedup_lines(docs, counts=False).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts form one group, and of repeated rows one stays.
     """
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=3, radius=3)
+    return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Rows come in the order of the schedule. Null is the last source, and texts without words are left out.
     """
-    return mix_sources(docs, SOURCE_WEIGHTS).arrange(docs.select(*DOCUMENT_COLUMNS))
+    return mix_sources(docs, SOURCE_WEIGHTS).arrange(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
