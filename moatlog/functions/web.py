@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from moatlog.functions.sql import capture, case, null_if_empty, only_if, quote
+from moatlog.functions.sql import case, null_if_empty, only_if, quote, substitute
 
 _SCHEME = r"^([A-Za-z][A-Za-z0-9+.-]*+)://"
 # Spark's parse_url refuses spaces in paths and underscores in hosts, both common in logs.
@@ -25,19 +25,25 @@ def is_absolute_url(url: str) -> str:
     return f"({url} RLIKE {quote(_SCHEME)})"
 
 
-def url_parts(url: str) -> dict[str, str]:
-    """The undecoded pieces of an absolute URL, null where missing. Passwords are never returned."""
-    scheme, credentials, host, port, path, query, fragment = (capture(url, _URL, group) for group in range(1, 8))
+def url_pieces(url: str) -> str:
+    """An absolute URL, matched once and cut for ``url_parts``; else null. Only the last piece can hold a '#'."""
+    return only_if(is_absolute_url(url), f"split({substitute(url, _URL, '$1#$2#$3#$4#$5#$6#$7')}, '#', 7)")
+
+
+def url_parts(pieces: str) -> dict[str, str]:
+    """The undecoded parts in ``url_pieces``, null where missing. Passwords are never returned."""
+    scheme, credentials, host, port, path, query, fragment = (f"get({pieces}, {position})" for position in range(7))
     parts = {
         "scheme": f"lower({scheme})",
-        "username": null_if_empty(f"substring_index({credentials}, ':', 1)"),
+        "username": f"substring_index({credentials}, ':', 1)",
         "host": f"lower({host})",
-        "port": f"try_cast({port} AS INT)",
+        "port": port,
         "path": path,
         "query": query,
         "fragment": fragment,
     }
-    return {name: only_if(is_absolute_url(url), part) for name, part in parts.items()}
+    present = {name: only_if(f"{part} <> ''", part) for name, part in parts.items()}
+    return present | {"port": f"try_cast({port} AS INT)"}
 
 
 def agent_label(agent: str, rules: Sequence[AgentRule], kind: str) -> str:

@@ -14,7 +14,7 @@ from moatlog.functions.addresses import address_key, key_in_blocks
 from moatlog.functions.domains import domain_parts
 from moatlog.functions.sql import let, only_if
 from moatlog.functions.times import calendar_fields, local_seconds
-from moatlog.functions.web import AgentRule, agent_label, agent_version, url_parts
+from moatlog.functions.web import AgentRule, agent_label, agent_version, url_parts, url_pieces
 from moatlog.operators.frames import derive, fill
 from moatlog.operators.ranges import RangeIndex
 from moatlog.settings import DEFAULT_SETTINGS, IngestSettings
@@ -72,8 +72,9 @@ def add_locations(events: DataFrame, locations: RangeIndex, owners: Sequence[str
 
 def add_url_parts(events: DataFrame) -> DataFrame:
     """Add the pieces of ``url_original``. Its host also serves as the domain if the log names none."""
-    parts = {f"url_{name}": part for name, part in url_parts("url_original").items()}
-    return fill(fill(events, **parts), url_domain="url_host")
+    parts = {f"url_{name}": part for name, part in url_parts("_pieces").items()}
+    split = fill(derive(events, _pieces=url_pieces("url_original")), **parts).drop("_pieces")
+    return fill(split, url_domain="url_host")
 
 
 def add_domain_parts(events: DataFrame, rules: Sequence[str], prefixes: Mapping[str, str]) -> DataFrame:

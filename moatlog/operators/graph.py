@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from moatlog.operators.frames import aggregate, derive, fan_out, materialize, select, union_all
 from moatlog.operators.skew import lookup
 
-# A step of the chain search is a single shuffle, so several share one write.
-_STEPS_PER_WRITE = 4
+# A node's links are sorted in blocks of this many seconds.
+_BLOCK_SECONDS = 600
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -51,27 +51,27 @@ def longest_chains(links: DataFrame) -> DataFrame:
 
     ``links`` has one row per source and target, with a ``time``. The result has the chain's ``depth``
     and its ``origin``, the lowest first node among equally long chains. Chains are never listed: a link
-    carries one depth and one origin, and a task sorts no more than one node's distinct neighbours.
+    carries one depth and one origin.
     """
-    growing = select(links, "source", "target", "time", depth="1", origin="source")
-    states, depth = [], 1
-    while not states or not growing.isEmpty():
-        for _ in range(_STEPS_PER_WRITE):
-            growing = _extend_chains(growing, depth)
-            depth += 1
-        states.append(materialize(growing))
-        growing = states[-1].where(f"depth = {depth}")
+    states = [materialize(select(links, "source", "target", "time", depth="1", origin="source"))]
+    while not states[-1].isEmpty():
+        states.append(materialize(_extend_chains(states[-1])))
     best = aggregate(union_all(states), ["target"], best="min(named_struct('shortness', -depth, 'origin', origin))")
     return select(best, node="target", depth="-best.shortness", origin="best.origin")
 
 
-def _extend_chains(links: DataFrame, depth: int) -> DataFrame:
-    """Deepen each link that leaves a node strictly after a chain of ``depth`` links arrived there."""
+def _extend_chains(links: DataFrame) -> DataFrame:
+    """Those of ``links`` that leave a node strictly after another arrived there, one link deeper.
+
+    A hub's links never meet in one task: each block of time is told the lowest origin of the blocks before.
+    """
     ends = fan_out(links, links.columns, "arriving", {0: {"node": "source"}, 1: {"node": "target"}})
-    arrived = "min(IF(arriving = 1, origin, NULL)) OVER (PARTITION BY node ORDER BY time, arriving)"
-    leaving = derive(ends.where(f"arriving = 0 OR depth = {depth}"), arrived=arrived).where("arriving = 0")
-    extended = {"depth": f"IF(arrived IS NULL, depth, {depth + 1})", "origin": "coalesce(arrived, origin)"}
-    return select(leaving, "source", "target", "time", **extended)
+    ends = derive(ends, block=f"CAST(time AS BIGINT) DIV {_BLOCK_SECONDS}", arrived="IF(arriving = 1, origin, NULL)")
+    earlier = "min(arrived) OVER (PARTITION BY node ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    openings = derive(aggregate(ends, ["node", "block"], arrived="min(arrived)"), arrived=earlier)
+    so_far = "min(arrived) OVER (PARTITION BY node, block ORDER BY time NULLS FIRST, arriving)"
+    leaving = derive(union_all([ends, openings]), arrived=so_far).where("arriving = 0 AND arrived IS NOT NULL")
+    return select(leaving, "source", "target", "time", depth="depth + 1", origin="arrived")
 
 
 def earliest_arrival(hops: DataFrame, seeds: DataFrame) -> DataFrame:

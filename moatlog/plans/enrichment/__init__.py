@@ -103,7 +103,8 @@ def registered_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of every URL in the key/value firewall's logs."""
     urls = derive(having_fields(parsed_lines(spark, data_dir, "fgt"), "url"), url=field("url"))
-    return select(urls, "line_id", is_absolute=web.is_absolute_url("url"), **web.url_parts("url"))
+    split = derive(urls, pieces=web.url_pieces("url"))
+    return select(split, "line_id", is_absolute=web.is_absolute_url("url"), **web.url_parts("pieces"))
 
 
 def parse_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:

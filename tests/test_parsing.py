@@ -7,7 +7,7 @@ import pytest
 from moatlog.functions import payloads, text, times
 from moatlog.functions.domains import domain_parts
 from moatlog.functions.sql import quote, struct
-from moatlog.functions.web import AgentRule, agent_label, agent_version, url_parts
+from moatlog.functions.web import AgentRule, agent_label, agent_version, url_parts, url_pieces
 from moatlog.operators import details
 from moatlog.operators.parsing import decode_envelope, parse_lines, tag_failures
 from moatlog.settings import IngestSettings
@@ -187,7 +187,8 @@ def test_url_parts(spark):
         "ftp://:secret@host:123456/#": ["ftp", None, "host:123456", None, "/", None, None],
         "/go?to=http://elsewhere.test/": [None] * 7,
     }
-    assert [list(parts.values()) for parts in evaluate(spark, struct(url_parts("text")), cases)] == list(cases.values())
+    split = evaluate(spark, struct(url_parts(url_pieces("text"))), cases)
+    assert [list(parts.values()) for parts in split] == list(cases.values())
 
 
 def test_domain_parts(spark):

@@ -76,7 +76,8 @@ def random_links(rng):
     return [(a, b, time) for (a, b), time in times.items() if a != b] + [(100 + n, 101 + n, n) for n in range(11)]
 
 
-def test_longest_chains(spark, rng):
+def test_longest_chains(spark, rng, monkeypatch):
+    monkeypatch.setattr(graph, "_BLOCK_SECONDS", 4)
     links, ending = random_links(rng), defaultdict(list)
     for a, b, time in sorted(links, key=lambda link: link[2]):
         shortness, origin = min([(0, a), *(chain for arrived, chain in ending[a] if arrived < time)])
