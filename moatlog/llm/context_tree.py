@@ -108,7 +108,7 @@ def _add_estimate(nodes: DataFrame) -> DataFrame:
 
 
 def context_tree_scores(
-    docs: DataFrame, training: Column, depth: int = 3, frequent_bytes: int = FREQUENT_TERM_BYTES
+    docs: DataFrame, training: Column, depth: int = 4, frequent_bytes: int = FREQUENT_TERM_BYTES
 ) -> DataFrame:
     """Learn from the documents for which ``training`` holds, with ``depth`` bytes of context, and score all.
 
