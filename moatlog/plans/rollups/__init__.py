@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moatlog.functions.sql import quote
@@ -78,3 +80,20 @@ def refresh_rollup_upsert(spark: SparkSession, data_dir: str, output_dir: str |
             table.upsert(known_then, final_before=previous_run - LOOKBACK)
         table.refresh(sessions, now)
     return pack_statistics(table.read(), BY_DIRECTION)
+
+
+def refresh_locality_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run, by itself, the refresh of the private/public rollup that falls due after the latest arrival.
+
+    ``output_dir`` may be that of ``stream_locality_rollup``, once the stream has caught up. An empty table is
+    first filled with all that had arrived by the refresh before.
+    """
+    sessions = session_logs(spark, data_dir)
+    lookups = Lookups.load(spark, data_dir, "ip_protocols", "code_labels", "geo_ranges")
+    table = RollupTable(spark, f"{output_folder(spark, 'rollup', output_dir)}/rollup", BY_LOCALITY, lookups)
+    if arrivals := arrival_minutes(sessions):
+        previous_run = arrivals[-1] - timedelta(seconds=arrivals[-1].timestamp()) % REFRESH_INTERVAL
+        if not table.parts():
+            table.upsert(sessions.where(f"received_at <= {quote(previous_run)}"), final_before=previous_run - LOOKBACK)
+        table.refresh(sessions, previous_run + REFRESH_INTERVAL)
+    return pack_statistics(table.read(), BY_LOCALITY, "week_start")

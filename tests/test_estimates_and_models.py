@@ -141,3 +141,9 @@ def test_the_forecast_uses_earlier_days_of_the_same_kind_if_there_are_any(spark,
     assert report.count() == 96
     busy = rows(report.where("actual > 0 OR forecast > 0"), "direction", "hour_start", "actual", "forecast")
     assert busy == [("internal", at(hours=9), 50, expected)]
+
+
+def test_the_forecast_learns_from_the_whole_history(spark):
+    logs = [session(ts=at(days=-age)) for age in range(1, 61) for _ in range(1 if age <= 28 else 5)]
+    report = forecast.forecast_day(sessions_frame(spark, logs), date(2024, 2, 1))
+    assert rows(report.where("forecast > 0"), "hour_start", "forecast") == [(at(), 5)]
