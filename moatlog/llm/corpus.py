@@ -12,9 +12,10 @@ from moatlog.sources.tables import table_path
 
 DOC_ID = "CAST(doc_id AS BIGINT)"
 TEXT = "coalesce(text, '')"
-# What results are joined back by. Structs compare nulls as equal, and the hash tells apart rows that share an id.
-DOCUMENT_KEY = f"named_struct('doc_id', {DOC_ID}, 'text_hash', xxhash64({TEXT}))"
 KEY_TYPE = "STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
+# What results are joined back by. Structs compare nulls as equal, and the hash tells apart rows that share an id.
+# The cast gives it the type that it has when stored, so that a join on it keeps the rows' partitioning.
+DOCUMENT_KEY = f"CAST((doc_id, xxhash64({TEXT})) AS {KEY_TYPE})"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:

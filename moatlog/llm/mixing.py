@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moatlog.llm.corpus import DOCUMENT_KEY, TEXT, words
+from moatlog.llm.corpus import DOCUMENT_KEY, KEY_TYPE, TEXT, words
 from moatlog.llm.tasks import arrow_schema
 from moatlog.operators.frames import aggregate, collect_bounded, derive, materialize, select
 from moatlog.operators.skew import count_below, split_count, with_total_before
@@ -23,7 +23,7 @@ from moatlog.operators.skew import count_below, split_count, with_total_before
 MAX_SOURCES = 100_000
 WORD_COUNT = f"size({words(TEXT)})"
 
-_ITEM = f"named_struct('document', {DOCUMENT_KEY}, 'source', CAST(source AS STRING))"
+_ITEM = f"CAST(({DOCUMENT_KEY}, source) AS STRUCT<document: {KEY_TYPE}, source: STRING>)"
 _COPY = "row_number() OVER (PARTITION BY item ORDER BY item)"
 
 Source = str | None
