@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # INT96, the default, has no Parquet statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A megabyte of compressed raw lines is seconds of parsing, too much to merge into one task while others idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # One ingest or rollup generates dozens of classes. With the default of 100, batches keep compiling them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Without this, a stream that never ends would keep every checkpoint that it made.
