@@ -1,6 +1,9 @@
 """Answering from the log store. The log lines are made up for the tests."""
 
-from datetime import date
+from collections import defaultdict
+from contextlib import suppress
+from datetime import UTC, date
+from ipaddress import ip_address
 
 import pytest
 
@@ -12,11 +15,24 @@ from moatlog.jobs.rollup_table import RollupTable
 from moatlog.operators import frames
 from moatlog.operators.rollups import BY_ADDRESSES
 from moatlog.operators.session_logs import to_session_logs
+from moatlog.plans.detection import incident_timeline
 from moatlog.plans.hunting import SAVED_HUNTS
 from moatlog.plans.inputs import ingested
+from moatlog.plans.registry import stated_results
 from moatlog.settings import IngestSettings
 from moatlog.sources.tables import RAW_LINES, SCHEMAS
-from tests.support import Crash, at, crash_on_commit, data_folder, frame, land, line_records, physical_plan, rows
+from tests.support import (
+    Crash,
+    at,
+    crash_on_commit,
+    data_folder,
+    frame,
+    land,
+    line_records,
+    physical_plan,
+    rows,
+    run_sql,
+)
 
 
 def logged(instant, payload: str) -> str:
@@ -167,3 +183,25 @@ def test_a_rollup_takes_each_stored_event_once_despite_compaction_and_crashes(sp
     with crash_on_commit(1), pytest.raises(Crash):
         update(logs)
     assert update(logs) == update(logs) == [(2,)]
+
+
+def test_the_timeline_plan_finds_each_products_lines_about_confirmed_hosts(spark, data_dir):
+    def by_value(text):
+        with suppress(ValueError):
+            return ip_address(text)
+
+    cases = defaultdict(list)
+    latest = "QUALIFY row_number() OVER (PARTITION BY srcip, activity_date ORDER BY decided_at DESC, verdict_id DESC)"
+    for case in run_sql(data_dir, f"SELECT * FROM analyst_verdicts {latest} = 1").to_pylist():
+        if case["verdict"] == "true_positive" and by_value(case["srcip"]):
+            cases[by_value(case["srcip"]), case["activity_date"]].append(case["srcip"])
+    ingests = (sql for name, sql in stated_results().items() if name.startswith("ingest_") and "AS source_port" in sql)
+    ingests = {*ingests, stated_results()["ingest_edr"], stated_results()["ingest_mail"]}
+    expected = [
+        (case_ip, line["event_time"], line["line_id"])
+        for statement in ingests
+        for line in run_sql(data_dir, statement).to_pylist()
+        for host in {by_value(line.get(side)) for side in ("source_ip", "destination_ip")}
+        for case_ip in cases[host, line["event_time"].astimezone(UTC).date()]
+    ]
+    assert rows(incident_timeline(spark, data_dir), "case_ip", "event_time", "line_id") == sorted(expected) != []
