@@ -2,26 +2,38 @@
 
 A byte is predicted as eight binary decisions. Each prefix of its bits has a context tree of its own, which
 branches on the bytes before. A node's weighted probability is half that of its Krichevsky-Trofimov
-estimator and half the product of its children's, so the root mixes all trees up to the full depth. A tree
-level is a table here: weights travel up by aggregation and predictions travel down by joins.
+estimator and half the product of its children's, so the root mixes all trees up to the full depth.
+
+The deepest levels hold nearly all nodes. They fall apart into branches, which tasks weigh on their own. Each
+level of the trunk above them is a table: weights travel up by aggregation and predictions travel down by joins.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from moatlog.llm.tasks import byte_view
+from moatlog.llm.tasks import byte_view, ship_package
 from moatlog.llm.terms import FREQUENT_TERM_BYTES, Terms, count_terms, sum_over_terms
 from moatlog.operators.frames import aggregate, derive, materialize, select
 
 MAX_DEPTH = 6
 # UTF-8 never uses this byte, so it can stand before the start and after the end of a text.
 BOUNDARY = b"\xff"
+# A task takes whole branches with about this many n-grams in all.
+BUNDLE_GRAMS = 2**17
+
+# A branch forks on this many bytes of context, so no corpus can give it more than 256^3 n-grams.
+_BRANCH_BYTES = 2
+# Each byte of text becomes eight bytes of n-gram.
+_SLICE_BYTES = 2**20
+_LOG_GAMMA_OF_HALVES = np.array([math.inf, *(math.lgamma(halves / 2) for halves in range(1, 2**13))])
 
 
 def byte_grams(texts: pa.Array, depth: int) -> pa.ListArray:
@@ -34,32 +46,93 @@ def byte_grams(texts: pa.Array, depth: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets - 7 * np.arange(len(offsets)), grams)
 
 
-def code_lengths(counts: DataFrame, depth: int) -> DataFrame:
+class Branches(NamedTuple):
+    """The branches for one bit of the byte.
+
+    ``roots`` are ascending and pack a context and a prefix; each has its ``zeros``, ``ones`` and ``log_weighted``.
+    Each n-gram has the number of its ``root``, its ``bit`` and the ``probability`` that its branch gives to that.
+    """
+
+    roots: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    log_weighted: np.ndarray
+    root: np.ndarray
+    bit: np.ndarray
+    probability: np.ndarray
+
+
+def weigh_branches(grams: pa.Table, known_bits: int, depth: int, trunk: int) -> Branches:
+    """Weigh from ``depth`` bytes of context up to ``trunk``, for the bit that follows ``known_bits`` others."""
+    terms, counts = grams["term"].to_numpy(), grams["count"].to_numpy()
+    bit = terms >> 7 - known_bits & 1
+    nodes, node = terms & -256 | (terms & 255 | 256) >> 8 - known_bits, np.arange(len(terms))
+    zeros, ones, log_weighted, probability = counts * (1 - bit), counts * bit, None, 0
+    for length in range(depth, trunk - 1, -1):
+        nodes, parent = np.unique(nodes & 256 ** (length + 1) - 1, return_inverse=True)
+        node, zeros, ones = parent[node], np.bincount(parent, zeros), np.bincount(parent, ones)
+        log_own = _log_estimates(zeros, ones)
+        estimate = (np.where(bit, ones[node], zeros[node]) + 0.5) / (zeros + ones + 1)[node]
+        if length == depth:
+            log_weighted, probability = log_own, estimate
+        else:
+            log_split = np.bincount(parent, log_weighted)
+            own_share = np.exp(-np.logaddexp(0, log_split - log_own))[node]
+            log_weighted = np.logaddexp(log_own, log_split) - math.log(2)
+            probability = own_share * estimate + (1 - own_share) * probability
+    return Branches(nodes, zeros, ones, log_weighted, node, bit, probability)
+
+
+def _log_estimates(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    def log_gamma(x: np.ndarray) -> np.ndarray:
+        values = _LOG_GAMMA_OF_HALVES.take((2 * x).astype(np.int64), mode="clip")
+        unlisted = 2 * x >= len(_LOG_GAMMA_OF_HALVES)
+        values[unlisted] = list(map(math.lgamma, x[unlisted]))
+        return values
+
+    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - math.log(math.pi)
+
+
+def code_lengths(counts: DataFrame, depth: int, bundle_grams: int = BUNDLE_GRAMS) -> DataFrame:
     """Each n-gram ``term`` with its ``occurrences`` and the ``bits`` that its last byte costs.
 
     The model is that of the training ``count`` of each; n-grams with a count of 0 are priced but teach nothing.
     """
-    decisions = select(
-        select(counts, "*", known_bits="explode(sequence(0, 7))"),
-        "term",
-        "occurrences",
-        "count",
-        context="shiftright(term, 8)",
-        prefix="shiftright(term & 255 | 256, 8 - known_bits)",
-        bit="shiftright(term, 7 - known_bits) & 1",
-    )
-    node = ["prefix", "context"]
-    leaves = aggregate(decisions, node, zeros="sum(count * (1 - bit))", ones="sum(count * bit)")
-    levels = [materialize(derive(leaves, log_weighted=_LOG_ESTIMATE, own_share="1D"))]
-    for length in reversed(range(depth)):
+    ship_package(counts.sparkSession)
+    trunk, bundles = max(depth - _BRANCH_BYTES, 0), counts.count() // bundle_grams + 1
+    bundle = f"pmod(xxhash64({_last_bytes(trunk)}), {bundles})"
+
+    def summarize(grams: pa.Table) -> pa.Table:
+        weighed = (weigh_branches(grams, known_bits, depth, trunk) for known_bits in range(8))
+        names = ["root", "zeros", "ones", "log_weighted"]
+        return pa.concat_tables(pa.table([of.roots, of.zeros, of.ones, of.log_weighted], names) for of in weighed)
+
+    def price(grams: pa.Table, above: pa.Table) -> pa.Table:
+        roots, p_zero, p_one, unspent = (column.to_numpy() for column in above.drop("bundle").sort_by("root"))
+        bits = np.zeros(len(grams))
+        for known_bits in range(8):
+            branches = weigh_branches(grams, known_bits, depth, trunk)
+            row = np.searchsorted(roots, branches.roots)[branches.root]
+            bits -= np.log2(np.where(branches.bit, p_one[row], p_zero[row]) + unspent[row] * branches.probability)
+        return grams.select(["term", "occurrences"]).append_column("bits", [bits])
+
+    bundled = derive(derive(counts, context="shiftright(term, 8)"), bundle=bundle).drop("context").groupBy("bundle")
+    summaries = bundled.applyInArrow(summarize, "root BIGINT, zeros DOUBLE, ones DOUBLE, log_weighted DOUBLE")
+    mixed = _mix_trunk(derive(materialize(summaries), context="shiftright(root, 8)", prefix="root & 255"), trunk)
+    inherited = select(mixed, "root", "p_zero", "p_one", "unspent", bundle=bundle).groupBy("bundle")
+    return bundled.cogroup(inherited).applyInArrow(price, "term BIGINT, occurrences BIGINT, bits DOUBLE")
+
+
+def _mix_trunk(roots: DataFrame, trunk: int) -> DataFrame:
+    """Add what the nodes above each root contribute to ``p_zero`` and ``p_one``, and the weight left ``unspent``."""
+    levels = [roots]
+    for length in reversed(range(trunk)):
         levels.append(_weigh_parents(levels[-1], length))
-
-    mixed = _add_estimate(derive(levels.pop(), p_zero="0D", p_one="0D", unspent="1D"))
+    mixed = derive(levels.pop(), p_zero="0D", p_one="0D", unspent="1D")
     for length, level in enumerate(reversed(levels)):
-        above = mixed.withColumnRenamed("context", "parent")
-        mixed = _add_estimate(derive(level, parent=_last_bytes(length)).join(above, ["prefix", "parent"]))
-    priced = decisions.join(mixed, node)
-    return aggregate(priced, ["term", "occurrences"], bits="-sum(log2(IF(bit = 1, p_one, p_zero)))")
+        above = _add_estimate(mixed).withColumnRenamed("context", "parent")
+        mixed = derive(level, parent=_last_bytes(length)).join(above, ["prefix", "parent"])
+    return mixed
 
 
 def _last_bytes(length: int) -> str:
@@ -108,7 +181,7 @@ def _add_estimate(nodes: DataFrame) -> DataFrame:
 
 
 def context_tree_scores(
-    docs: DataFrame, training: Column, depth: int = 3, frequent_bytes: int = FREQUENT_TERM_BYTES
+    docs: DataFrame, training: Column, depth: int = 4, frequent_bytes: int = FREQUENT_TERM_BYTES
 ) -> DataFrame:
     """Learn from the documents for which ``training`` holds, with ``depth`` bytes of context, and score all.
 
@@ -120,7 +193,7 @@ def context_tree_scores(
     """
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be between 0 and {MAX_DEPTH}")
-    terms = Terms(partial(byte_grams, depth=depth), "BIGINT")
+    terms = Terms(partial(byte_grams, depth=depth), "BIGINT", _SLICE_BYTES)
     model = materialize(code_lengths(count_terms(docs, terms, training), depth))
     return select(
         sum_over_terms(docs, terms, model, ["bits"], frequent_bytes),

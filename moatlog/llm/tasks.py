@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -49,14 +50,27 @@ def map_texts(
 
     It returns the columns that ``schema`` declares, with any number of rows.
     """
+    return map_slices(df, partial(map, function), schema, slice_bytes)
+
+
+def map_slices(
+    df: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[Mapping]],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """Like ``map_texts``, but ``function`` is handed all runs of a task in turn, and can keep state between them."""
     ship_package(df.sparkSession)
     fields = arrow_schema(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             slice_numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // slice_bytes
             for start, end in pairwise([*run_starts(slice_numbers), len(batch)]):
-                yield pa.RecordBatch.from_pydict(function(batch[start:end]), fields)
+                yield batch[start:end]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pydict(columns, fields) for columns in function(slices(batches)))
 
     return df.mapInArrow(run, schema)
 

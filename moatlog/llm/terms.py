@@ -5,7 +5,7 @@ Both language models work this way, one on words and one on byte n-grams. No ste
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,36 +15,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moatlog.llm.corpus import DOCUMENT_KEY, KEY_TYPE, TEXT
-from moatlog.llm.tasks import map_texts
+from moatlog.llm.integer_tables import IntegerCounter, IntegerIndex
+from moatlog.llm.tasks import SLICE_BYTES, map_slices, map_texts
 from moatlog.operators.frames import aggregate, materialize, select
 
 FREQUENT_TERM_BYTES = 16 * 2**20
 
 # Terms are classed by their occurrences, in four classes per doubling: at most 256 classes.
 _FREQUENCY_CLASS = "CAST(4 * log2(occurrences) AS INT)"
+# A task sums integer terms in tables of 32 MB. What finds no room there is summed by the shuffle.
+_COUNTER_BITS = 21
 
 
 class Terms(NamedTuple):
-    """A way to ``split`` each text into one or more terms of the SQL ``type``."""
+    """A way to ``split`` each text into one or more terms of the SQL ``type``, ``slice_bytes`` of text at a time."""
 
     split: Callable[[pa.Array], pa.ListArray]
     type: str
+    slice_bytes: int = SLICE_BYTES
+
+    @property
+    def are_integers(self) -> bool:
+        return self.type == "BIGINT"
 
 
 def count_terms(docs: DataFrame, terms: Terms, training: Column) -> DataFrame:
     """Every ``term`` with its ``occurrences`` in all documents and its ``count`` in those used for ``training``."""
 
-    def count_slice(batch: pa.RecordBatch) -> dict:
-        learned, others = (
-            pc.value_counts(terms.split(batch["text"].filter(chosen)).flatten())
-            for chosen in (batch["training"], pc.invert(batch["training"]))
-        )
-        term, occurrences = pa.concat_arrays([learned, others]).flatten()
-        count = np.where(np.arange(len(term)) < len(learned), occurrences, 0)
-        return {"term": term, "occurrences": occurrences, "count": count}
+    def counted(term, occurrences, learned: bool) -> dict:
+        return {"term": term, "occurrences": occurrences, "count": np.asarray(occurrences) * learned}
+
+    def count_task(slices: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        counters = {learned: IntegerCounter(_COUNTER_BITS) for learned in (True, False) if terms.are_integers}
+        for batch in slices:
+            for learned in (True, False):
+                found = terms.split(batch["text"].filter(pc.equal(batch["training"], learned))).flatten()
+                uncounted = counters[learned].add(found.to_numpy()) if counters else found
+                if len(uncounted):
+                    yield counted(*pc.value_counts(uncounted).flatten(), learned)
+        for learned, counter in counters.items():
+            yield counted(*counter.totals(), learned)
 
     inputs = docs.select(F.expr(TEXT).alias("text"), training.eqNullSafe(True).alias("training"))
-    partial = map_texts(inputs, count_slice, f"term {terms.type}, occurrences BIGINT, count BIGINT")
+    partial = map_slices(inputs, count_task, f"term {terms.type}, occurrences BIGINT, count BIGINT", terms.slice_bytes)
     return materialize(aggregate(partial, ["term"], occurrences="sum(occurrences)", count="sum(count)"))
 
 
@@ -56,27 +69,28 @@ def sum_over_terms(
     ``table`` lists every term with its ``occurrences``. As many of the most frequent as fit into
     ``frequent_bytes`` are broadcast. All others are joined, and none of those can be a hot key.
     """
-    is_frequent = f"{_FREQUENCY_CLASS} > {_highest_joined_class(table, len(values), frequent_bytes)}"
-    frequent = docs.sparkSession.sparkContext.broadcast(
-        table.where(is_frequent).select("term", *values).toArrow().combine_chunks()
-    )
+    row_bytes = f"{8 if terms.are_integers else 'octet_length(term) + 4'} + {8 * len(values)}"
+    is_frequent = f"{_FREQUENCY_CLASS} > {_highest_joined_class(table, row_bytes, frequent_bytes)}"
+    listed = table.where(is_frequent).select("term", "occurrences", *values).toArrow()
+    frequent = docs.sparkSession.sparkContext.broadcast(_Lexicon(listed, values, terms.are_integers))
 
     def sum_slice(batch: pa.RecordBatch) -> dict:
         split, known = terms.split(batch["text"]), frequent.value
         offsets, flat = split.offsets.to_numpy(), split.flatten()
-        found = pc.index_in(flat, value_set=known["term"]).fill_null(len(known)).to_numpy()
-        missing = np.flatnonzero(found == len(known))
+        found = known.find(flat)
+        missing = np.flatnonzero(found == known.size)
         return {
             "document": batch["document"],
             "n_terms": np.diff(offsets),
             "rare": pa.ListArray.from_arrays(np.searchsorted(missing, offsets), flat.take(missing)),
-            **{name: np.add.reduceat(np.append(known[name], 0.0)[found], offsets[:-1]) for name in values},
+            **{name: np.add.reduceat(column.take(found), offsets[:-1]) for name, column in known.values.items()},
         }
 
     inputs = select(docs, document=DOCUMENT_KEY, text=TEXT)
     sums = ", ".join(f"{name} DOUBLE" for name in values)
     schema = f"document {KEY_TYPE}, n_terms BIGINT, rare ARRAY<{terms.type}>, {sums}"
-    partial = materialize(map_texts(inputs, sum_slice, schema).withColumn("row_id", F.monotonically_increasing_id()))
+    summed = map_texts(inputs, sum_slice, schema, terms.slice_bytes)
+    partial = materialize(summed.withColumn("row_id", F.monotonically_increasing_id()))
 
     rare = select(partial, "row_id", term="explode(rare)").join(table.where(f"NOT {is_frequent}"), "term")
     rest = aggregate(rare, ["row_id"], **{f"rare_{name}": f"sum({name})" for name in values})
@@ -84,9 +98,23 @@ def sum_over_terms(
     return select(partial.join(rest, "row_id", "left"), "document", "n_terms", **totals)
 
 
-def _highest_joined_class(table: DataFrame, n_values: int, frequent_bytes: int) -> int:
-    size = f"sum(octet_length(CAST(term AS STRING)) + 8 * {n_values + 1})"
-    classes = aggregate(select(table, "term", frequency=_FREQUENCY_CLASS), ["frequency"], size=size).collect()
+class _Lexicon:
+    """Terms and their ``values``, the most frequent first. Any other term is found at ``size``, and is worth 0."""
+
+    def __init__(self, table: pa.Table, values: Sequence[str], are_integers: bool):
+        table = table.sort_by([("occurrences", "descending")])
+        self.size, self.values = len(table), {name: np.append(table[name], 0.0) for name in values}
+        self._terms = IntegerIndex(table["term"].to_numpy()) if are_integers else table["term"].combine_chunks()
+
+    def find(self, terms: pa.Array) -> np.ndarray:
+        if isinstance(self._terms, IntegerIndex):
+            return self._terms.find(terms.to_numpy())
+        return pc.index_in(terms, value_set=self._terms).fill_null(self.size).to_numpy()
+
+
+def _highest_joined_class(table: DataFrame, row_bytes: str, frequent_bytes: int) -> int:
+    sized = select(table, frequency=_FREQUENCY_CLASS, size=row_bytes)
+    classes = aggregate(sized, ["frequency"], size="sum(size)").collect()
     for frequency, class_bytes in sorted(classes, reverse=True):
         frequent_bytes -= class_bytes
         if frequent_bytes < 0:

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from moatlog.llm import plans
-from moatlog.llm.context_tree import context_tree_scores
+from moatlog.llm.context_tree import code_lengths, context_tree_scores
 from moatlog.llm.unigram import unigram_scores
 from tests.llm.corpora import ascii_words, documents, in_order, odd_rows, prose, table_rows
-from tests.support import records, rows
+from tests.support import frame, records, rows
 
 
 def decisions(text: str, depth: int) -> list[tuple[str, tuple, int]]:
@@ -34,7 +34,7 @@ def weighted_probability(seen: list[tuple[tuple, int]], depth: int) -> float:
     return (estimate + math.prod(weighted_probability(child, depth - 1) for child in children.values())) / 2
 
 
-@pytest.mark.parametrize(("depth", "frequent_bytes"), [(0, 10**6), (3, 600)])
+@pytest.mark.parametrize(("depth", "frequent_bytes"), [(0, 10**6), (3, 600), (4, 0)])
 def test_scores_equal_those_of_the_textbook_recursion(spark, depth, frequent_bytes):
     learned, others = ["abracadabra abracadabra", "a cab, a bar é", "", "abab abab"], ["cadabra cab", "Zq 漢", ""]
     trees = defaultdict(list)
@@ -52,6 +52,20 @@ def test_scores_equal_those_of_the_textbook_recursion(spark, depth, frequent_byt
     assert [value for _, value in scored] == pytest.approx([score(text) for text in learned + others], rel=1e-9)
 
 
+def test_bytes_after_a_context_sum_to_one_however_branches_are_bundled(spark):
+    contexts = [int.from_bytes(context) for context in (b"the ", b"she ", b"and ", b" the", b"athe")]
+    grams = [
+        (context << 8 | byte, 1, (context * byte % 7) ** 9 * (byte % 5 == 0))
+        for context in contexts
+        for byte in range(256)
+    ]
+    counts = frame(spark, "term BIGINT, occurrences BIGINT, count BIGINT", grams)
+    whole, split = (dict(rows(code_lengths(counts, 4, size), "term", "bits")) for size in (10**6, 10))
+    assert split == pytest.approx(whole)
+    totals = [sum(2 ** -split[context << 8 | byte] for byte in range(256)) for context in contexts]
+    assert totals == pytest.approx([1] * len(contexts))
+
+
 def test_odd_rows_cost_eight_bits_a_byte_without_training(spark):
     scored = context_tree_scores(documents(spark, odd_rows()), F.lit(None).cast("boolean"), depth=1)
     expected = [(doc_id, len((text or "").encode()), 8) for doc_id, text in odd_rows()]
