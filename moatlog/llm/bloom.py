@@ -2,6 +2,10 @@
 
 One filter holds the bits that were set at least once, the other those set at least twice. Such pairs merge
 in any order. All bits of a hash lie in one 64-bit word, so a task ships only the words that it touched.
+
+The pair grows with the corpus and exists only in ranges, each in the task that merges it. Its twice-seen half
+is sparse, and is folded onto itself into a filter of bounded size. That fills up with the hashes that repeat,
+and hardly at all with the others.
 """
 
 from __future__ import annotations
@@ -13,18 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from moatlog.llm.tasks import map_texts, run_starts
+from moatlog.operators.frames import aggregate
 
-# With 8 bits of filter per hash, about one in ten of the hashes seen once is suspected.
-HASHES_PER_WORD = 8
 BITS_PER_HASH = 4
+# The pair is so roomy that a hash seen once shares a bit with another about one time in a thousand.
+WORDS_PER_HASH = 256
 MAX_FILTER_BYTES = 128 * 2**20
 
-_MERGE_TASKS = 1024
-
-
-def filter_words(n_hashes: int, max_bytes: int = MAX_FILTER_BYTES) -> int:
-    """The size for so many hashes. A filter held to ``max_bytes`` suspects more of them, but misses none."""
-    return max(1, min(n_hashes // HASHES_PER_WORD, max_bytes // 8))
+_HASHES_PER_FOLDED_WORD = 8
+_MIN_RANGES = 1024
+_HASHES_PER_RANGE = 2**20
 
 
 def _positions(hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -32,7 +34,8 @@ def _positions(hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray
     masks = np.zeros_like(hashes)
     for bit in range(BITS_PER_HASH):
         masks |= np.uint64(1) << (hashes >> 6 * bit & 63)
-    return ((hashes >> 6 * BITS_PER_HASH) % n_words).astype(np.int64), masks.view(np.int64)
+    # The word is chosen from the other end of the hash, by as many of its bits as the size takes.
+    return (hashes.byteswap() % n_words).astype(np.int64), masks.view(np.int64)
 
 
 def contains(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -53,9 +56,27 @@ def _merge(positions: np.ndarray, once: np.ndarray, twice: np.ndarray) -> tuple[
     return positions, once, twice
 
 
-def seen_twice(texts: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], n_words: int) -> np.ndarray:
-    """The words of the twice-seen filter over the hashes of column ``text``. Tasks merge it in ranges."""
-    range_words = -(-n_words // _MERGE_TASKS)
+def _merge_all(parts: Iterator[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Merge any number of lists of words. New ones wait until they outnumber those merged, which bounds both."""
+    held, waiting = [np.zeros((3, 0), np.int64)], 0
+    for part in parts:
+        held.append(part)
+        if (waiting := waiting + len(part[0])) > len(held[0][0]):
+            held, waiting = [_merge(*map(np.concatenate, zip(*held)))], 0
+    return _merge(*map(np.concatenate, zip(*held))) if waiting else held[0]
+
+
+def seen_twice(
+    texts: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], n_hashes: int, max_bytes: int = MAX_FILTER_BYTES
+) -> np.ndarray:
+    """The words of the twice-seen filter over the hashes of column ``text``, of which there are about ``n_hashes``.
+
+    A filter that is held to ``max_bytes`` suspects more hashes, but misses no repeat.
+    """
+    folded_words = max(1, min(n_hashes // _HASHES_PER_FOLDED_WORD, max_bytes // 8))
+    # With a whole number of folds, a hash's word in the pair folds onto its word in the result.
+    n_words = folded_words * (n_hashes * WORDS_PER_HASH // folded_words + 1)
+    range_words = -(-n_words // max(_MIN_RANGES, n_hashes // _HASHES_PER_RANGE))
 
     def fill(batch: pa.RecordBatch) -> dict:
         positions, masks = _positions(hashes_of(batch["text"]), n_words)
@@ -66,16 +87,15 @@ def seen_twice(texts: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], n_
         return {"range": ranges[bounds[:-1]], **{name: pa.ListArray.from_arrays(bounds, words[name]) for name in words}}
 
     def merge_range(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        all_once, all_twice = np.zeros((2, range_words), np.int64)
-        for batch in batches:
-            listed = (batch[name].flatten().to_numpy() for name in ("positions", "once", "twice"))
-            positions, once, twice = _merge(*listed)
-            all_twice[positions] |= twice | once & all_once[positions]
-            all_once[positions] |= once
-        yield pa.RecordBatch.from_pydict({"start": [key[0].as_py() * range_words], "words": [all_twice.tobytes()]})
+        positions, _, twice = _merge_all(
+            tuple(batch[name].flatten().to_numpy() for name in ("positions", "once", "twice")) for batch in batches
+        )
+        folded = (key[0].as_py() * range_words + positions[twice != 0]) % folded_words
+        yield pa.RecordBatch.from_pydict({"position": folded.astype(np.int32), "word": twice[twice != 0]})
 
     filled = map_texts(texts, fill, "range BIGINT, positions ARRAY<INT>, once ARRAY<BIGINT>, twice ARRAY<BIGINT>")
-    words = np.zeros(_MERGE_TASKS * range_words, np.int64)
-    for start, content in filled.groupBy("range").applyInArrow(merge_range, "start BIGINT, words BINARY").collect():
-        words[start : start + range_words] = np.frombuffer(content, np.int64)
-    return words[:n_words]
+    folded = filled.groupBy("range").applyInArrow(merge_range, "position INT, word BIGINT")
+    touched = aggregate(folded, ["position"], word="bit_or(word)").toArrow()
+    words = np.zeros(folded_words, np.int64)
+    words[touched["position"].to_numpy()] = touched["word"].to_numpy()
+    return words

@@ -45,7 +45,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 10, max_filter_bytes: int =
 
     n_lines = texts.selectExpr(f"coalesce(sum({line_count('text')}), 0)").first()[0]
     twice = docs.sparkSession.sparkContext.broadcast(
-        bloom.seen_twice(texts.select("text"), hashes_of, bloom.filter_words(n_lines, max_filter_bytes))
+        bloom.seen_twice(texts.select("text"), hashes_of, n_lines, max_filter_bytes)
     )
 
     def find_suspects(batch: pa.RecordBatch) -> dict:

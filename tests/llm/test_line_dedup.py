@@ -63,15 +63,17 @@ def test_other_columns_are_kept_and_no_rows_give_none(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
 
 
-def test_the_filters_suspect_every_repeat_and_few_others(spark):
+@pytest.mark.parametrize(("n_singles", "max_bytes"), [(20_000, bloom.MAX_FILTER_BYTES), (100_000, 2000)])
+def test_the_filters_suspect_every_repeat_and_few_others(spark, n_singles, max_bytes):
     def hashes_of(texts):
         return np.array([xxh3_64_intdigest(str(text).encode()) for text in texts], np.uint64)
 
-    singles, repeats = [f"once {n}" for n in range(20_000)], [f"twice {n}" for n in range(1000)]
+    singles, repeats = [f"once {n}" for n in range(n_singles)], [f"twice {n}" for n in range(1000)]
     texts = documents(spark, enumerate(repeats + singles + repeats)).select("text")
-    twice = bloom.seen_twice(texts, hashes_of, bloom.filter_words(22_000))
+    twice = bloom.seen_twice(texts, hashes_of, n_singles + 2000, max_bytes)
+    assert twice.nbytes <= max_bytes
     assert bloom.contains(twice, hashes_of(repeats)).all()
-    assert bloom.contains(twice, hashes_of(singles)).mean() < 0.1
+    assert bloom.contains(twice, hashes_of(singles)).mean() < 0.02
 
 
 def test_the_plan_equals_its_sql(spark, data_dir):
