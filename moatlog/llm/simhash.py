@@ -2,14 +2,16 @@
 
 Distinct fingerprints are packed into tiles of one population count. Two tiles are compared in full, by
 exclusive-or and bit counts, unless their counts differ by more than the radius. To keep the number of tile
-pairs in proportion to the input, tiles are formed within lanes: fingerprints within the radius agree on one
-of radius + 1 bands of bits, and each band sends equal values to the same lane. No link is lost by either step.
+pairs in proportion to the input, tiles are formed within lanes. The bits are dealt into bands, and fingerprints
+within the radius agree on all bands but that many. Each such choice of bands sends equal values to the same lane.
+No link is lost by either step.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -47,14 +49,29 @@ def simhash_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return map_texts(texts, fingerprint_slice, f"document {KEY_TYPE}, fingerprint BIGINT")
 
 
+def lane_masks(n_fingerprints: int, radius: int, lane_size: int) -> list[int]:
+    """Masks of bits, on one of which any two fingerprints within ``radius`` agree.
+
+    More bands give more masks, but wider ones that tell more fingerprints apart. The number of bands is the
+    one that needs the fewest comparisons, so lanes stay near ``lane_size`` however many fingerprints there are.
+    """
+
+    def comparisons(bands: int) -> float:
+        return comb(bands, radius) * max(lane_size, n_fingerprints / 2 ** (64 * (bands - radius) / bands))
+
+    bands = min(range(radius + 1, 65), key=comparisons)
+    band_masks = [sum(1 << bit for bit in range(band, 64, bands)) for band in range(bands)]
+    return [sum(chosen) for chosen in combinations(band_masks, bands - radius)]
+
+
 def _tiles(fingerprints: DataFrame, radius: int, tile_size: int, lane_size: int) -> DataFrame:
-    bands, lanes_per_band = radius + 1, fingerprints.count() // lane_size + 1
-    width = 64 // bands
-    value = f"shiftrightunsigned(shiftleft(fingerprint, band * {width}), {64 - width})"
+    n_fingerprints = fingerprints.count()
+    masks = np.array(lane_masks(n_fingerprints, radius, lane_size), np.uint64).view(np.int64)
+    each_mask = f"posexplode(array({', '.join(f'{mask}L' for mask in masks)})) AS (choice, mask)"
     placed = select(
-        select(fingerprints, "fingerprint", band=f"explode(sequence(0, {radius}))"),
+        select(fingerprints, "fingerprint", each_mask),
         "fingerprint",
-        lane=f"band + {bands} * pmod(xxhash64({value}), {lanes_per_band})",
+        lane=f"choice + {len(masks)}L * pmod(xxhash64(fingerprint & mask), {n_fingerprints // lane_size + 1})",
         ones="bit_count(fingerprint)",
     )
     # Sorting by range spreads even one huge cluster of near copies over many tasks and tiles.

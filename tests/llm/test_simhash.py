@@ -6,7 +6,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from moatlog.llm import plans
-from moatlog.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links
+from moatlog.llm.simhash import drop_near_duplicates, lane_masks, near_duplicate_groups, spanning_links
 from tests.llm.corpora import ascii_words, documents, in_order, odd_rows, prose, table_rows
 from tests.support import frame, rows
 
@@ -41,7 +41,7 @@ def grouped_by_hand(texts: list[tuple[int | None, str | None]]) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("radius", "tile_size", "lane_size"), [(3, 4, 100), (3, 1024, 10**6), (6, 16, 300), (0, 8, 100)]
+    ("radius", "tile_size", "lane_size"), [(3, 4, 100), (3, 1024, 10**6), (6, 16, 300), (0, 8, 100), (12, 64, 4)]
 )
 def test_tiles_connect_exactly_what_all_pairs_do(spark, radius, tile_size, lane_size):
     rng = random.Random(radius)
@@ -54,6 +54,15 @@ def test_tiles_connect_exactly_what_all_pairs_do(spark, radius, tile_size, lane_
     assert groups_of(values, links) == groups_within(values, radius)
 
 
+@pytest.mark.parametrize(("n_fingerprints", "n_masks"), [(0, 4), (10**9, 4), (10**11, 10), (10**13, 20)])
+def test_lanes_stay_small_and_keep_every_close_pair_together(n_fingerprints, n_masks):
+    masks = lane_masks(n_fingerprints, radius=3, lane_size=2**14)
+    assert len(masks) == n_masks
+    assert all(n_fingerprints / 2 ** mask.bit_count() <= 2**14 for mask in masks)
+    differences = (sum(1 << bit for bit in bits) for bits in combinations(range(64), 3))
+    assert all(any(difference & mask == 0 for mask in masks) for difference in differences)
+
+
 def test_odd_rows_copies_and_near_copies(spark):
     long = prose(11, 3000)
     texts = [
