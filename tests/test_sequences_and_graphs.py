@@ -99,6 +99,23 @@ def test_earliest_arrival(spark, rng):
     assert rows(found) == sorted(reached.items())
 
 
+def test_earliest_arrival_drops_hops_that_are_followed_or_too_late(spark, monkeypatch):
+    path, too_late = [(n, n + 1, n + 1) for n in range(4)], [(3, 1, time) for time in range(10, 60)]
+    materialize, hops_held = graph.materialize, []
+
+    def counting(df):
+        stored = materialize(df)
+        if "source" in stored.columns:
+            hops_held.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(graph, "materialize", counting)
+    hops = frame(spark, "source INT, target INT, time INT", path + too_late)
+    found = graph.earliest_arrival(hops, frame(spark, "node INT, reached INT", [(0, 0)]))
+    assert rows(found) == [(n, n) for n in range(5)]
+    assert hops_held == [54, 3, 2, 1, 0]
+
+
 def test_alert_context_counts_sessions_on_the_very_edges_of_the_window(spark, rng):
     def moment():
         return at(minutes=5 * rng.randrange(40), microseconds=rng.choice([-1, 0, 0, 1]))
