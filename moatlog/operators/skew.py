@@ -1,12 +1,16 @@
-"""Lookups and running totals in which one key may hold most of the rows."""
+"""Lookups, running totals and numbering in which one key may hold most of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from moatlog.operators.frames import aggregate, broadcast_if_small, derive
+from moatlog.operators.frames import aggregate, broadcast_if_small, derive, materialize
+
+# monotonically_increasing_id() holds a row's number within its task in this many low bits, and the task above them.
+_ROW_BITS = 33
 
 
 def split_count(df: DataFrame) -> int:
@@ -46,6 +50,21 @@ def with_total_before(rows: DataFrame, groups: Sequence[str], chunk: str, order:
     return summed.drop("chunk", "carried")
 
 
+def with_positions(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``position``, which numbers the rows from 0 by the ``order`` columns, and store them in the shared folder.
+
+    Each task sorts and numbers one range, and only the size of each range is fetched. Rows that tie share a
+    task, so a mass of them needs a column that tells them apart. Finding the ranges reads ``rows`` once more.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = materialize(derive(ranged, position="monotonically_increasing_id()"))
+    task = f"shiftright(position, {_ROW_BITS})"
+    sizes = dict(numbered.selectExpr(f"{task} AS task").groupBy("task").count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    start = f"get(array({', '.join(f'{start}L' for start in starts)}), {task})"
+    return derive(numbered, position=f"{start} + (position & {2**_ROW_BITS - 1})")
+
+
 def count_below(bounds: Sequence[int], value: str) -> str:
     """How many of the ascending ``bounds`` are less than ``value``, by binary search; 0 for null."""
     if not bounds:

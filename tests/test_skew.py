@@ -1,6 +1,6 @@
 from bisect import bisect_left
 
-from moatlog.operators.skew import count_below, salted_lookup, with_total_before
+from moatlog.operators.skew import count_below, salted_lookup, with_positions, with_total_before
 from tests.support import rows
 
 
@@ -26,3 +26,11 @@ def test_the_binary_search_equals_bisect(spark):
         assert rows(spark.range(-1, 11), "id", count_below(bounds, "id")) == [
             (n, bisect_left(bounds, n)) for n in range(-1, 11)
         ]
+
+
+def test_positions_run_through_all_ranges(spark):
+    scattered = spark.range(0, 200_000, numPartitions=5).selectExpr("id * 7919 % 200000 AS value", "uuid() AS filler")
+    numbered = with_positions(scattered, "value")
+    assert len(numbered.inputFiles()) > 1
+    assert numbered.where("position = value").count() == 200_000
+    assert with_positions(scattered.limit(0), "value").count() == 0
