@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moatlog.llm.context_tree import context_tree_scores
-from moatlog.llm.corpus import held_out, read_corpus_table, tokenizer_file
+from moatlog.llm.corpus import held_out, read_corpus_table, tokenizer_file, words
+from moatlog.llm.filter_audit import LATER_COPY, audit_filters
 from moatlog.llm.line_dedup import dedup_lines
+from moatlog.llm.manifest import build_manifest, proof_digest
 from moatlog.llm.mixing import mix_sources, repeating_weights
 from moatlog.llm.pieces import encode_documents
 from moatlog.llm.pii.candidates import KINDS
@@ -17,9 +19,10 @@ from moatlog.llm.pii.detector import find_personal_data, fit_detector
 from moatlog.llm.pii.examples import planted_examples
 from moatlog.llm.quality import QualityModel, fit_quality_model, score_quality
 from moatlog.llm.simhash import near_duplicate_groups
+from moatlog.llm.substring_dedup import dedup_substrings
 from moatlog.llm.top_k import quantized, top_inner_products
 from moatlog.llm.unigram import unigram_scores
-from moatlog.operators.frames import select
+from moatlog.operators.frames import derive, select
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -27,6 +30,15 @@ QUALITY_FOLDS = 5
 QUALITY_THRESHOLD = 0.3
 LANGUAGE_MODEL_FOLDS = 10
 SOURCE_WEIGHTS = repeating_weights(5, 2, 1)
+# A text fails if it is short, repetitive, full of capitals, marked up with symbols, or a copy.
+HEURISTIC_FILTERS = {
+    "A": "size(words) < 200",
+    "B": "100L * size(array_distinct(words)) < 50L * size(words)",
+    "C": "100L * regexp_count(text, '[A-Z]') > 3L * length(text)",
+    "D": "text RLIKE '[#$%&*|]'",
+    "E": LATER_COPY,
+}
+LABELLED_LOSSES = {"good_lost": "quality = 1", "toxic_lost": "toxic = 1"}
 
 
 def stated_result(name: str) -> str:
@@ -101,3 +113,22 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_ev
     """For every twentieth embedding, the twenty others with the highest inner product, in steps of 1/64."""
     vectors = select(read_corpus_table(spark, data_dir, "embeddings"), id="vec_id", vector=quantized("embedding", 64))
     return top_inner_products(vectors.where(F.col("id") % query_every == 0), vectors, k)
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to runs of twenty that occurred before, and the digest of the words left."""
+    kept = dedup_substrings(read_corpus_table(spark, data_dir).select("doc_id", "text"), window=20)
+    return select(kept, "doc_id", "n_words", "n_removed", kept_sha256=f"sha2(array_join({words('text')}, ' '), 256)")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five heuristic filters removes from each language, at each step of each of their 120 orders."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    steps = audit_filters(docs, HEURISTIC_FILTERS, "lang", labels, LABELLED_LOSSES).steps()
+    return derive(steps, filter_order="array_join(filter_order, '')")
+
+
+def audit_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Commit to ``docs`` in a manifest, and tell for each of its rows whether ``copy`` still leads to the root."""
+    checked = derive(build_manifest(docs).verify(copy), proof_sha256=proof_digest("proof"))
+    return checked.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")

@@ -17,7 +17,8 @@ from tests.support import frame
 CLASHING = (
     "document", "row", "key", "lines", "salt", "term", "count", "size", "score", "item", "member", "copy", "value",
     "words", "hash", "bin", "start", "end", "span", "spans", "found", "n", "a", "b", "at", "fingerprint",
-    "edits", "tree", "n_lines", "target", "training", "odd.name",
+    "edits", "tree", "n_lines", "target", "training", "odd.name", "block", "rank", "n_words", "part", "failed",
+    "digest", "leaf", "position", "group", "slot",
 )
 
 _SYLLABLES = "ka lo mi nu pe ra si to ve zu é ñ".split()
@@ -71,6 +72,6 @@ def table_rows(data_dir: str, name: str = "documents") -> list[dict]:
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "labels"):
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
         return connection.sql(statement).to_arrow_table()
