@@ -1,4 +1,4 @@
-"""Small steps that shape a plan: derived columns, parallelism, broadcasts and lineage cuts."""
+"""Small steps that shape a plan: derived columns, broadcasts and lineage cuts."""
 
 from __future__ import annotations
 
@@ -13,9 +13,6 @@ from moatlog.functions.sql import all_of, identifier, quote, struct
 from moatlog.sources.storage import OwnedFolder, scratch_folder, shared_folder
 
 BROADCAST_BYTES = 16 * 2**20
-# Inputs are spread over the cores only below this size per core, and never thinner than the minimum.
-_SPREAD_BYTES_PER_CORE = 8 * 2**20
-_MIN_BYTES_PER_TASK = 128 * 2**10
 
 
 def named(columns: Mapping[str, str]) -> list[str]:
@@ -95,16 +92,6 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Share a small input among the cores ahead of costly per-row work. A large one is not shuffled.
-
-    One Parquet row group is one task, however much work its rows take. Nothing that is stored passes here.
-    """
-    size, cores = estimated_bytes(df), df.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, 1 + size // _MIN_BYTES_PER_TASK)
-    return df.repartition(tasks) if tasks > 1 and size <= cores * _SPREAD_BYTES_PER_CORE else df
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """Fix the rows of ``df`` in the shared folder, for as long as the result is in use."""
     context, folder = df.sparkSession.sparkContext, shared_folder(df.sparkSession)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moatlog.functions.sql import one_of, only_if
 from moatlog.jobs.ingest import Ingest
-from moatlog.operators.frames import derive, spread, union_all
+from moatlog.operators.frames import derive, union_all
 from moatlog.operators.lookups import Lookups
 from moatlog.operators.normalize import map_fields, route_lines
 from moatlog.operators.parsing import LISTENERS, parse_lines
@@ -64,7 +64,7 @@ def _catalog(spark: SparkSession, data_dir: str, listeners: Collection[str]) ->
 
 def parsed_lines(spark: SparkSession, data_dir: str, *listeners: str) -> DataFrame:
     """Those lines with their header values, ``fields``, ``event_time`` and ``dataset``."""
-    lines, formats = spread(raw_lines(spark, data_dir, listeners)), listeners or LISTENERS
+    lines, formats = raw_lines(spark, data_dir, listeners), listeners or LISTENERS
     return parse_lines(lines, formats, _catalog(spark, data_dir, formats).layouts)
 
 
@@ -72,7 +72,7 @@ def product_lines(spark: SparkSession, data_dir: str, names: Sequence[str], *pat
     """The parsed lines of the named products, with the given common fields as flat columns."""
     products = select_products(names)
     listeners = {product.listener for product in products}
-    lines = spread(raw_lines(spark, data_dir, listeners))
+    lines = raw_lines(spark, data_dir, listeners)
     return map_fields(route_lines(lines, products, _catalog(spark, data_dir, listeners)), products, paths)
 
 

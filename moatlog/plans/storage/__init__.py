@@ -12,7 +12,7 @@ from moatlog.jobs.ingest import archive_lines
 from moatlog.jobs.retention import RetentionPolicy, expire_logs
 from moatlog.jobs.session_store import SessionStore
 from moatlog.operators.documents import COLLECTOR_METADATA, to_documents
-from moatlog.operators.frames import aggregate, derive, materialize, select, spread
+from moatlog.operators.frames import aggregate, derive, materialize, select
 from moatlog.operators.lookups import Lookups
 from moatlog.operators.normalize import normalize, route_lines
 from moatlog.operators.parsing import parse_lines
@@ -99,7 +99,7 @@ def build_common_schema_documents(spark: SparkSession, data_dir: str) -> DataFra
     lookups = Lookups.load(
         spark, data_dir, "field_catalog", "ip_protocols", "public_suffixes", "agent_rules", "geo_ranges"
     )
-    events = normalize(spread(raw_lines(spark, data_dir, firewalls)), select_products(firewalls), lookups)
+    events = normalize(raw_lines(spark, data_dir, firewalls), select_products(firewalls), lookups)
     documents = to_documents(events, firewalls)
     return documents.select("listener", "line_id", "data_stream.dataset", "event_time", "document")
 
