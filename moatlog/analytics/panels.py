@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from moatlog.functions.sql import one_of, only_if, quote
-from moatlog.functions.times import HOUR, period_number, utc_date
+from moatlog.functions.times import utc_hour
 from moatlog.operators.filters import ANY_VALUE, Terms, filter_streams, term_values
 from moatlog.operators.frames import aggregate, fan_out, select
 from moatlog.operators.session_logs import TRAFFIC_DATASETS
@@ -19,7 +19,7 @@ FIREWALLS = ("fgt", "panos")
 # What each panel breaks the logs down by.
 PANELS = {
     "total": "CAST(NULL AS STRING)",
-    "timeline": f"concat({utc_date('event_time')}, ' ', lpad(pmod({period_number('event_time', HOUR)}, 24), 2, '0'))",
+    "timeline": utc_hour("event_time"),
     "hostname": "stream.hostname",
     "subtype": "stream.subtype",
     "action": "event.action",

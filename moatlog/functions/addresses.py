@@ -11,7 +11,7 @@ import ipaddress
 from collections.abc import Iterable
 from itertools import groupby
 
-from moatlog.functions.sql import any_of, capture, case, let, matches, only_if, quote, substitute
+from moatlog.functions.sql import any_of, capture, case, let, matches, only_if, quote, struct, substitute
 
 Block = ipaddress.IPv4Network | ipaddress.IPv6Network
 
@@ -25,6 +25,7 @@ _IPV6 = (
     rf"|{_ROOM_FOR_GAP}(?:{_GROUP}(?::{_GROUP}){{0,6}})?::(?:(?:{_GROUP}:){{0,6}}(?:{_IPV4}|{_GROUP}))?"
 )
 _IPV4_KEY_BASE = 4 << 32
+_HEX_DIGITS = "0123456789ABCDEF"
 
 
 def is_ipv4(address: str) -> str:
@@ -71,6 +72,23 @@ def address_key(address: str) -> str:
     return case([(is_ipv4(address), _ipv4_key(address)), (f"contains({address}, ':')", ipv6_key)])
 
 
+def packed_key(key: str) -> str:
+    """A key as 5 or 17 bytes, which sort alike and take half the room."""
+    return f"unhex(concat('0', {key}))"
+
+
+def packed_range(addresses: str) -> tuple[bytes, bytes]:
+    """The first and last packed key of an address, a block or a range 'first-last'. Raises ``ValueError`` if bad."""
+    if "-" in addresses:
+        first, last = (ipaddress.ip_address(end.strip()) for end in addresses.split("-", 1))
+    else:
+        block = ipaddress.ip_network(addresses, strict=False)
+        first, last = block[0], block[-1]
+    if first.version != last.version or first > last:
+        raise ValueError(f"{addresses!r} is no range of addresses")
+    return bytes([first.version]) + first.packed, bytes([last.version]) + last.packed
+
+
 def parse_blocks(cidrs: Iterable[str], version: int) -> list[Block]:
     """The blocks of one family, with overlapping ones merged. Raises ``ValueError`` for a bad one."""
     blocks = [ipaddress.ip_network(cidr, strict=False) for cidr in cidrs]
@@ -149,6 +167,53 @@ def block_bounds(key: str, length: str) -> tuple[str, str]:
     return first, last
 
 
+def _neighbour(key: str, digits: str) -> str:
+    """Step the last digit that can still move along ``digits``, and start those after it over."""
+    stepped = f"substr('{digits}', instr('{digits}', right(stem, 1)) + 1, 1)"
+    padded = f"rpad(concat(left(stem, length(stem) - 1), {stepped}), length({key}), '{digits[0]}')"
+    return let("stem", f"trim(TRAILING '{digits[-1]}' FROM {key})", padded)
+
+
+def next_key(key: str) -> str:
+    """The key one address on. After a family's last it is a text that sorts between the families."""
+    return _neighbour(key, _HEX_DIGITS)
+
+
+def previous_key(key: str) -> str:
+    return _neighbour(key, _HEX_DIGITS[::-1])
+
+
+def key_address(key: str) -> str:
+    """A key written as an address again; IPv6 in full."""
+    octets = ", ".join(f"conv(substr({key}, {at}, 2), 16, 10)" for at in range(2, 10, 2))
+    groups = ", ".join(f"substr({key}, {at}, 4)" for at in range(2, 34, 4))
+    return f"IF(startswith({key}, '4'), concat_ws('.', {octets}), lower(concat_ws(':', {groups})))"
+
+
+def covering_blocks(first: str, last: str) -> str:
+    """The fewest blocks that cover exactly a range of keys, ascending, each as its first ``key`` and its ``length``.
+
+    They are the siblings, inside the range, of the blocks that hold the address just before or just after it.
+    """
+    kept = "left(outside, shiftright(length + 3, 2))"
+    bit = "shiftright(8, (length + 3) & 3)"
+    flipped = f"(instr('{_HEX_DIGITS[1:]}', substr(outside, shiftright(length + 7, 2), 1)) ^ {bit})"
+    start, end = (
+        f"rpad(concat({kept}, hex({digit})), length(outside), '{filler}')"
+        for digit, filler in ((f"{flipped} & -{bit}", "0"), (f"{flipped} | ({bit} - 1)", "F"))
+    )
+
+    def beside(neighbour: str, idle_digit: str) -> str:
+        lengths = f"sequence(greatest(4 * shared - 4, 0), 4 * length(trim(TRAILING '{idle_digit}' FROM outside)) - 4)"
+        inside = f"filter({lengths}, length -> {start} >= {first} AND {end} <= {last})"
+        return let("outside", neighbour, f"transform({inside}, length -> {struct({'key': start, 'length': 'length'})})")
+
+    ends = struct({"before": previous_key(first), "after": next_key(last)})
+    shared = f"size(filter(sequence(1, length({first})), n -> left(ends.before, n) = left(ends.after, n)))"
+    blocks = f"sort_array(concat({beside('ends.before', 'F')}, {beside('ends.after', '0')}))"
+    return let("ends", ends, let("shared", shared, blocks))
+
+
 def ipv4_network(address: str, length: int = 24) -> str:
     """The block of an IPv4 address, written like '10.1.2.0/24'; null for anything else."""
     mask = ipaddress.IPv4Network(f"0.0.0.0/{length}").netmask.packed

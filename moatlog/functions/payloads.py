@@ -86,16 +86,24 @@ def delimited_pairs(text: str, piece_separator: str, value_separator: str) -> st
     return pairs(capture_all(text, pattern, 1), capture_all(text, pattern, 2))
 
 
+def _is_one_json_value(text: str) -> str:
+    """Spark's parsers stop after the first value, so trailing junk is caught by parsing a list as well."""
+    return f"json_array_length(concat('[', {text}, ',0]')) = 2"
+
+
+def json_variant(text: str) -> str:
+    """One JSON value with its nesting and types; null for anything else."""
+    return only_if(_is_one_json_value(text), f"try_parse_json({text})")
+
+
 def json_pairs(text: str) -> str:
     """The top-level members of one JSON object; values other than strings stay JSON text, numbers as written."""
-    # from_json stops at the first closing brace, so trailing junk is caught by parsing a list as well.
-    single_value = "json_array_length(concat('[', json, ',0]')) = 2"
     marked = substitute("json", _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
     unmarked = substitute("member", f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*)"', "$1")
     plain, exact = (f"from_json({source}, 'MAP<STRING, STRING>', {_STRICT_JSON})" for source in ("json", marked))
     restored = f"transform_values({exact}, (name, member) -> {unmarked})"
     members = f"IF(json RLIKE {quote(_RESPELLED_NUMBER)}, {restored}, {plain})"
-    parsed = let("json", text, only_if(single_value, members))
+    parsed = let("json", text, only_if(_is_one_json_value("json"), members))
     return let("members", parsed, pairs("map_keys(members)", "map_values(members)"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
 
-Literal = str | int | float | bool | date | datetime | None
+Literal = str | bytes | int | float | bool | date | datetime | None
 
 
 def quote(value: Literal) -> str:
@@ -16,6 +16,8 @@ def quote(value: Literal) -> str:
         return str(value).upper()
     if isinstance(value, int):
         return str(value)
+    if isinstance(value, bytes):
+        return f"X'{value.hex()}'"
     if isinstance(value, float):
         return f"{value!r}D"
     if isinstance(value, datetime):
@@ -72,6 +74,12 @@ def label(expr: str, values_by_label: Mapping[str, Iterable[Literal]]) -> str:
     return case((one_of(expr, values), quote(name)) for name, values in values_by_label.items())
 
 
+def names_that_hold(conditions: Mapping[str, str]) -> str:
+    """A generator of one row for each named condition that holds."""
+    names = ", ".join(only_if(condition, quote(name)) for name, condition in conditions.items())
+    return f"explode(array_compact(array({names})))"
+
+
 def let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once and call it ``name`` in ``body``, even inside a conditional branch.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import UTC, datetime
 
 from moatlog.functions.sql import case, first_present, let, matches, only_if, quote, substitute
 
@@ -10,6 +11,7 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROSECONDS = 1_000_000
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -19,6 +21,11 @@ _TIME = r"\d\d:\d\d:\d\d"
 OFFSET_PATTERN = r"[+-](?:(?:0\d|1[0-7])[0-5]\d|1800)"
 
 
+def in_utc(instant: datetime) -> datetime:
+    """A datetime without a zone is taken as UTC."""
+    return instant.astimezone(UTC) if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def period_number(instant: str, seconds: int) -> str:
     """How many whole periods of ``seconds`` lie between 1970 and ``instant``."""
     return f"floor(unix_seconds({instant}) / {seconds})"
@@ -32,6 +39,11 @@ def utc_date(instant: str) -> str:
     return f"date_from_unix_date(CAST({period_number(instant, DAY)} AS INT))"
 
 
+def utc_hour(instant: str) -> str:
+    """The hour of an instant as text: 'yyyy-MM-dd HH'."""
+    return f"concat({utc_date(instant)}, ' ', lpad(pmod({period_number(instant, HOUR)}, 24), 2, '0'))"
+
+
 def midnight(day: str) -> str:
     """The instant at which a date begins in UTC."""
     return f"timestamp_seconds(unix_date({day}) * {DAY}L)"

@@ -27,13 +27,18 @@ def _tests(terms: Terms | None) -> list[str]:
     return [one_of(name, values) for name, values in term_values(terms).items()]
 
 
-def filter_time(df: DataFrame, start: datetime | None, end: datetime | None, time: str = "event_time") -> DataFrame:
-    """Rows from the minute of ``start`` through the minute of ``end``; either may be left open."""
+def in_minutes(start: datetime | None, end: datetime | None, time: str = "event_time") -> str:
+    """Whether a time lies from the minute of ``start`` through the minute of ``end``; either may be left open."""
+    tests = []
     if start is not None:
-        df = df.where(f"{time} >= {quote(start.replace(second=0, microsecond=0))}")
+        tests.append(f"{time} >= {quote(start.replace(second=0, microsecond=0))}")
     if end is not None:
-        df = df.where(f"{time} < {quote(end.replace(second=0, microsecond=0) + timedelta(minutes=1))}")
-    return df
+        tests.append(f"{time} < {quote(end.replace(second=0, microsecond=0) + timedelta(minutes=1))}")
+    return all_of(tests)
+
+
+def filter_time(df: DataFrame, start: datetime | None, end: datetime | None, time: str = "event_time") -> DataFrame:
+    return df.where(in_minutes(start, end, time))
 
 
 def filter_streams(df: DataFrame, selectors: Terms) -> DataFrame:
@@ -52,9 +57,13 @@ def filter_terms(
     return df.where(all_of([*_tests(must), *alternatives, *(f"{test} IS NOT TRUE" for test in _tests(must_not))]))
 
 
+def holds_text(text: str, column: str = "message") -> str:
+    """Whether ``column`` contains ``text``, ignoring ASCII case."""
+    return f"({column} RLIKE {quote('(?i)' + re.escape(text))})"
+
+
 def filter_text(df: DataFrame, text: str, column: str = "message") -> DataFrame:
-    """Rows whose ``column`` contains ``text``, ignoring ASCII case."""
-    return df.where(f"{column} RLIKE {quote('(?i)' + re.escape(text))}")
+    return df.where(holds_text(text, column))
 
 
 def filter_networks(df: DataFrame, networks: Iterable[str], **addresses: str) -> DataFrame:
