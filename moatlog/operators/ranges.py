@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from moatlog.functions.addresses import address_key, block_bounds, cidr_address, cidr_length
 from moatlog.functions.sql import case, first_present, identifier
-from moatlog.operators.frames import aggregate, checkpointed, collect_bounded, derive, derive_once, select
-from moatlog.operators.skew import split_count
+from moatlog.operators.frames import aggregate, collect_bounded, derive, derive_once, materialize, select
+from moatlog.operators.skew import salted_lookup, split_hot_lookup
 
 ADDRESS_BITS = {4: 32, 6: 128}
 BROADCAST_ROWS = 1_000_000
@@ -111,17 +111,18 @@ class RangeIndex:
         return self._probe(df, keys) if self._is_small or df.isStreaming else self._probe_distinct(df, keys)
 
     def _probe_distinct(self, df: DataFrame, keys: Mapping[str, str]) -> DataFrame:
-        """Resolve each distinct address once, and join that back with one shuffle of ``df`` per column.
+        """Resolve each distinct address once, and join the results back with one shuffle of ``df`` for all columns.
 
-        Rows are dealt a salt in turn, so those of a hot or a missing address spread over all tasks.
+        Only the addresses pass through the lookups, as their distinct combinations.
         """
-        salted = checkpointed(derive(df, _salt=f"pmod(xxhash64(monotonically_increasing_id()), {split_count(df)})"))
-        wanted = select(salted, "_salt", _key=f"explode(array({', '.join(keys.values())}))").distinct()
-        resolved = self._probe(wanted.select("_key").distinct(), {"_found": "_key"}).where("_found IS NOT NULL")
-        copies = checkpointed(wanted.join(resolved, "_key"))
-        for into, key in keys.items():
-            salted = salted.join(select(copies, "_salt", **{key: "_key", into: "_found"}), [key, "_salt"], "left")
-        return salted.select(*map(identifier, df.columns), *keys)
+        rows = derive(df, _addresses=f"array({', '.join(keys.values())})")
+        counted = materialize(aggregate(rows, ["_addresses"], rows="count(*)"))
+        single = select(counted, "_addresses", "posexplode(_addresses) AS (_place, _key)").where("_key IS NOT NULL")
+        resolved = self._probe(single.select("_key").distinct(), {"_found": "_key"})
+        hits = salted_lookup(single, resolved, "_key", "_addresses").where("_found IS NOT NULL")
+        blocks = {into: f"any_value(IF(_place = {place}, _found, NULL), TRUE)" for place, into in enumerate(keys)}
+        found = split_hot_lookup(rows, aggregate(hits, ["_addresses"], **blocks), "_addresses", counted)
+        return found.select(*map(identifier, df.columns), *keys)
 
     def _probe(self, df: DataFrame, keys: Mapping[str, str]) -> DataFrame:
         joined, found = df, {}

@@ -6,7 +6,10 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, TimestampType
 
+from moatlog.functions.sql import identifier, quote
 from moatlog.operators.frames import aggregate, broadcast_if_small, derive, materialize
 
 # monotonically_increasing_id() holds a row's number within its task in this many low bits, and the task above them.
@@ -35,6 +38,21 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataF
     return salted_lookup(rows, table, key, spread_by) if hinted is table else rows.join(hinted, key, "left")
 
 
+def split_hot_lookup(rows: DataFrame, table: DataFrame, key: str, counted: DataFrame) -> DataFrame:
+    """Like ``salted_lookup``, for when the number of ``rows`` of each key has been ``counted``.
+
+    Only keys that exceed a task's share are split, by the hash of the rows' plain columns. There cannot be more
+    such keys than ``split_count``, so they are broadcast.
+    """
+    fair_share = (counted.selectExpr("sum(rows)").first()[0] or 0) // split_count(rows) + 1
+    hot = F.broadcast(counted.where(f"rows > {fair_share}").selectExpr(key, f"rows DIV {fair_share} + 1 AS _parts"))
+    plain = [f.name for f in rows.schema if isinstance(f.dataType, NumericType | StringType | TimestampType)]
+    row_hash = f"xxhash64({', '.join(map(identifier, [key, *plain]))})"
+    salted = derive(rows.join(hot, key, "left"), _salt=f"IF(_parts IS NULL, 0, pmod({row_hash}, _parts))")
+    copies = derive(table.join(hot, key, "left"), _salt="explode(sequence(0L, coalesce(_parts, 1) - 1))")
+    return salted.drop("_parts").join(copies.drop("_parts"), [key, "_salt"], "left").drop("_salt")
+
+
 def with_total_before(rows: DataFrame, groups: Sequence[str], chunk: str, order: str, value: str) -> DataFrame:
     """Add ``before``, the sum of ``value`` over the earlier rows of each row's group.
 
@@ -65,10 +83,10 @@ def with_positions(rows: DataFrame, *order: str) -> DataFrame:
     return derive(numbered, position=f"{start} + (position & {2**_ROW_BITS - 1})")
 
 
-def count_below(bounds: Sequence[int], value: str) -> str:
+def count_below(bounds: Sequence[int] | Sequence[bytes], value: str) -> str:
     """How many of the ascending ``bounds`` are less than ``value``, by binary search; 0 for null."""
     if not bounds:
         return "0"
-    listed = f"array({', '.join(f'{bound}L' for bound in bounds)})"
+    listed = f"array({', '.join(f'{bound}L' if isinstance(bound, int) else quote(bound) for bound in bounds)})"
     steps = f"array({', '.join(str(1 << power) for power in reversed(range(len(bounds).bit_length())))})"
     return f"aggregate({steps}, 0, (below, step) -> below + IF(get({listed}, below + step - 1) < {value}, step, 0))"

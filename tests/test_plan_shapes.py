@@ -73,7 +73,7 @@ def test_only_block_summaries_pass_the_last_shuffle_of_the_beacon_search(spark,
     assert steps[-4:] == ["HashAggregate", "Exchange", "HashAggregate", "HashAggregate"]
 
 
-def test_a_large_location_table_costs_one_even_shuffle_per_address_column(spark, data_dir, monkeypatch):
+def test_a_large_location_table_costs_one_even_shuffle_and_no_copy_of_the_logs(spark, data_dir, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
@@ -90,7 +90,8 @@ def test_a_large_location_table_costs_one_even_shuffle_per_address_column(spark,
     monkeypatch.setattr(ranges, "BROADCAST_ROWS", 0)
     for columns in (("tranip", "hot"), ("hot", "tranip")):
         shuffled = located(*columns)
-        assert len(re.findall(r"\) Exchange\nInput .*log_id", physical_plan(shuffled))) == 2
+        assert len(re.findall(r"\) Exchange\nInput .*log_id", physical_plan(shuffled))) == 1
+        assert "ExistingRDD" not in physical_plan(shuffled)
         found = rows(shuffled, "log_id", "hot_at.city", "tranip_at.city", "spark_partition_id()")
         assert [row[:3] for row in found] == expected
         assert max(Counter(row[3] for row in found).values()) < len(found) / 3
