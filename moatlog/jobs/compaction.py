@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -22,12 +23,28 @@ class CompactionError(RuntimeError):
     """The rewritten files don't hold as many rows as the old ones, which therefore stay."""
 
 
+@dataclass(frozen=True)
+class Layout:
+    """A special arrangement of files. Their writes bear its ``label``, so that none is arranged twice.
+
+    ``sort_keys`` are stored as columns for the order to name, and ``options`` go to the Parquet writer.
+    """
+
+    label: str = ""
+    sort_keys: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def holds(self, part: Part) -> bool:
+        return part["write"].startswith(self.label)
+
+
 def compact(
     table: ManagedTable,
     parts: Iterable[Part],
     order: Sequence[str],
     merged_folders: Sequence[str] = (),
     target_bytes: int = TARGET_FILE_BYTES,
+    layout: Layout = Layout(),
 ) -> None:
     """Leave each partition among ``parts`` with at most one file per started ``target_bytes``.
 
@@ -35,6 +52,14 @@ def compact(
     only tell appends apart; they become null. Partitions that are compact already are left alone,
     so an interrupted run picks up where it stopped.
     """
+
+    def read(old: list[Part]) -> DataFrame:
+        return derive(table.read(old, table.written_columns(old)), **layout.sort_keys)
+
+    def replace(old: list[Part], rows: DataFrame) -> None:
+        merged = derive(rows, **{name: f"nullif({name}, {name})" for name in merged_folders})
+        swap_parts(table, old, table.stage(merged, order, layout.label, **layout.options))
+
     columns = [name for name in table.partitions if name not in merged_folders]
     partitions: dict[tuple, list[Part]] = {}
     for part in parts:
@@ -44,19 +69,18 @@ def compact(
     for values, old in partitions.items():
         files, size = table.usage(old)
         wanted = math.ceil(size / target_bytes)
-        if files <= wanted and not any(part[name] for part in old for name in merged_folders):
+        is_merged = not any(part[name] for part in old for name in merged_folders)
+        if files <= wanted and is_merged and all(map(layout.holds, old)):
             continue
         if wanted == 1:
             small[values] = old
             continue
         # The row's old position breaks ties, so even a mass of identical rows is split among files.
-        rows = derive(table.read(old, table.written_columns(old)), _position="_metadata.row_index")
-        rows = rows.repartitionByRange(wanted, *map(F.expr, order), "_position").drop("_position")
-        _replace(table, old, rows, order, merged_folders)
+        rows = derive(read(old), _position="_metadata.row_index")
+        replace(old, rows.repartitionByRange(wanted, *map(F.expr, order), "_position").drop("_position"))
     for batch in batched(small, _SMALL_PARTITIONS_PER_JOB):
         old = [part for values in batch for part in small[values]]
-        rows = _one_task_each(table.read(old, table.written_columns(old)), columns, batch)
-        _replace(table, old, rows, order, merged_folders)
+        replace(old, _one_task_each(read(old), columns, batch))
 
 
 def _one_task_each(rows: DataFrame, columns: Sequence[str], partitions: Sequence[tuple]) -> DataFrame:
@@ -66,10 +90,8 @@ def _one_task_each(rows: DataFrame, columns: Sequence[str], partitions: Sequence
     return rows.repartitionById(len(partitions), F.expr(f"CAST(array_position(array({listed}), {own}) AS INT)"))
 
 
-def _replace(
-    table: ManagedTable, old: list[Part], rows: DataFrame, order: Sequence[str], merged_folders: Sequence[str]
-) -> None:
-    new = table.stage(derive(rows, **{name: f"nullif({name}, {name})" for name in merged_folders}), order)
+def swap_parts(table: ManagedTable, old: Sequence[Part], new: Sequence[Part]) -> None:
+    """Commit staged parts in place of those that they were made from, provided that no row was lost or added."""
     before, after = table.read(old).count(), table.read(new).count()
     if before != after:
         raise CompactionError(f"{before} rows of {table.root} were rewritten as {after}")

@@ -9,14 +9,15 @@ from itertools import compress
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from moatlog.functions.sql import any_of, only_if, quote
+from moatlog.functions.payloads import json_variant
+from moatlog.functions.sql import any_of, one_of, only_if, struct
+from moatlog.jobs.load_report import LoadReport, failure_tests
 from moatlog.operators.frames import aggregate, derive, materialize
 from moatlog.operators.lookups import Lookups
-from moatlog.operators.normalize import normalize, stamp
-from moatlog.operators.parsing import FAILURES, LISTENERS, add_event_date, parse_lines, tag_failures
+from moatlog.operators.normalize import normalize
+from moatlog.operators.parsing import FAILURES, JSON_LISTENERS, LISTENERS, add_event_date, parse_lines, tag_failures
 from moatlog.products import select_products
-from moatlog.products.mapping import Product
-from moatlog.schema import nest
+from moatlog.products.mapping import UNKNOWN, Product
 from moatlog.settings import DEFAULT_SETTINGS, IngestSettings
 from moatlog.sources.landing import Feed, file_load
 from moatlog.sources.log_store import LogStore
@@ -70,7 +71,8 @@ class Ingest:
                 raise ValueError(f"the feed {feed.path} does not exist")
 
     def products_of(self, feed: Feed) -> list[Product]:
-        return [product for product in self.products if feed.listener in (None, product.listener)]
+        listener = feed.listener if feed.listener in (None, *LISTENERS) else UNKNOWN
+        return [product for product in self.products if listener in (None, product.listener)]
 
     def run(self) -> LogStore:
         """Load what is new and commit it at once. The store records each file with each product."""
@@ -78,9 +80,14 @@ class Ingest:
             raise ValueError(f"{self.store.root} is fed by a stream, whose checkpoint alone knows what is loaded")
         parts, loads = self.stage_new({feed: feed.read(self.spark).inputFiles() for feed in self.feeds})
         if loads:
-            self.store.commit(parts, loads=loads)
+            self.commit(parts, loads)
         return self.store
 
+    def commit(self, staged: Sequence[Part], loads: Sequence[Load]) -> None:
+        """The report comes first, so that the store never holds a line that it lacks."""
+        LoadReport(self.store).record(staged)
+        self.store.commit(staged, loads=loads)
+
     def stage_new(self, landed: Mapping[Feed, Sequence[str]]) -> tuple[list[Part], list[Load]]:
         """Stage, all feeds side by side, whatever the store has no record of in these files."""
         batches = [(feed, *batch) for feed, files in landed.items() for batch in self._unloaded(feed, files).items()]
@@ -91,16 +98,12 @@ class Ingest:
         return [part for parts in staged for part in parts.result()], loads
 
     def _stage(self, feed: Feed, products: Sequence[Product], files: Sequence[str]) -> list[Part]:
-        lines = feed.read(self.spark, files)
+        lines = feed.read_traced(self.spark, files)
         if feed.format == "parquet" and len({product.listener for product in products}) > 1:
             # One small column tells which products occur. The others would widen every row for nothing.
             present = lines.selectExpr(*(f"bool_or({product.listens})" for product in products)).first()
             products = list(compress(products, present))
-        if not products:
-            return []
-        lines = lines.where(any_of(product.candidates for product in products))
-        arranged = _arrange(lines, {product.listener for product in products}, self.settings)
-        return self.store.stage_events(normalize(arranged, products, self.lookups, self.settings))
+        return stage_lines(self.store, lines, products, self.lookups, self.settings) if products else []
 
     def _unloaded(self, feed: Feed, files: Sequence[str]) -> dict[tuple[Product, ...], list[str]]:
         """The files, grouped by the products that have not been loaded from them."""
@@ -113,6 +116,25 @@ class Ingest:
         return groups
 
 
+def stage_lines(
+    store: LogStore,
+    lines: DataFrame,
+    products: Sequence[Product],
+    lookups: Lookups,
+    settings: IngestSettings = DEFAULT_SETTINGS,
+) -> list[Part]:
+    """Normalise and stage raw lines that name their ``file`` and ``byte_offset``, and perhaps their ``load_id``."""
+    listeners = {product.listener for product in products}
+    origin = {"product": "product", "file": "file", "byte_offset": "byte_offset", "header": "header_text"}
+    extras = {"origin": struct(origin)}
+    if listeners.intersection(JSON_LISTENERS):
+        extras["json"] = only_if(one_of("listener", JSON_LISTENERS), json_variant("message"))
+    if "load_id" in lines.columns:
+        extras["load_id"] = "load_id"
+    arranged = _arrange(lines.where(any_of(product.candidates for product in products)), listeners, settings)
+    return store.stage_events(normalize(arranged, products, lookups, settings, **extras))
+
+
 def _arrange(lines: DataFrame, listeners: Collection[str], settings: IngestSettings) -> DataFrame:
     """Bring lines together by event date.
 
@@ -123,15 +145,6 @@ def _arrange(lines: DataFrame, listeners: Collection[str], settings: IngestSetti
     return dated.hint("rebalance", _DATE_PARTITIONS, "event_date").drop("event_date")
 
 
-def archive_lines(lines: DataFrame, store: LogStore, lookups: Lookups, loads: Sequence[Load]) -> None:
-    """Store lines of any listener with their payload and vendor fields, but without mapping them.
-
-    This is the cheap path for logs that are kept for audits and only ever searched.
-    """
-    parsed = parse_lines(_arrange(lines, LISTENERS, DEFAULT_SETTINGS), LISTENERS, lookups.layouts)
-    store.append(nest(stamp(tag_failures(parsed))), loads)
-
-
 def quarantine_failures(parsed: DataFrame, folder: str) -> DataFrame:
     """Write the lines that show a failure into a new folder, and count failures per listener and sender."""
     # Sound lines collapse into counts before anything is shuffled or written, so one parse serves both.
@@ -140,12 +153,7 @@ def quarantine_failures(parsed: DataFrame, folder: str) -> DataFrame:
     failed = findings.where("line IS NOT NULL").select("listener", "peer", "tags", "line.*", "copies")
     failed.write.parquet(folder)
 
-    tests = {
-        "lines": "TRUE",
-        **{tag: f"array_contains(tags, {quote(tag)})" for tag in FAILURES},
-        "receive_time_used": "time_source = 'received'",
-        "tagged": "tags IS NOT NULL",
-    }
+    tests = failure_tests(FAILURES, "time_source")
     return aggregate(
         findings, ["listener", "peer"], **{name: f"sum(IF({test}, copies, 0))" for name, test in tests.items()}
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from moatlog.functions import syslog
 from moatlog.functions.sql import any_of, case, first_present, let, one_of, only_if, quote, switch
 from moatlog.operators import enrich
-from moatlog.operators.frames import derive, fill
+from moatlog.operators.frames import derive, fill, named
 from moatlog.operators.lookups import (
     Lookups,
     lookup_label,
@@ -147,11 +147,16 @@ def _describe_request(events: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def normalize(
-    lines: DataFrame, products: Sequence[Product], lookups: Lookups, settings: IngestSettings = DEFAULT_SETTINGS
+    lines: DataFrame,
+    products: Sequence[Product],
+    lookups: Lookups,
+    settings: IngestSettings = DEFAULT_SETTINGS,
+    **extras: str,
 ) -> DataFrame:
     """Turn the raw lines of ``products``, in batch or as a stream, into nested common-schema events.
 
     A malformed value loses its field, never the event, and junk stays as an event with few fields.
+    ``extras`` are further columns, as expressions over the parsed line and its ``product``.
     """
     paths = [path for path in FIELD_TYPES if any(path in product.sources for product in products)]
     events = route_lines(lines, products, lookups, settings)
@@ -165,5 +170,5 @@ def normalize(
     events = stamp(tag_failures(events, settings), settings)
     if settings.typed_fields:
         listeners = {product.listener for product in products}
-        return nest(add_typed_fields(events, lookups.field_types, listeners), TYPED_COLUMNS)
-    return nest(events)
+        return nest(add_typed_fields(events, lookups.field_types, listeners), [*TYPED_COLUMNS, *named(extras)])
+    return nest(events, named(extras))

@@ -19,9 +19,10 @@ from moatlog.functions.times import clock_time, epoch_seconds, utc_date
 from moatlog.operators.frames import derive, derive_once, select
 from moatlog.settings import DEFAULT_SETTINGS, IngestSettings
 
+JSON_LISTENERS = ("waf_json", "collector")
 _PAIRS_BY_LISTENER = {
     **dict.fromkeys(("fgt", "mail", "waf_cloud", "waf_kv", "agent", "sandbox"), payloads.key_value_pairs("message")),
-    **dict.fromkeys(("waf_json", "collector"), payloads.json_pairs("message")),
+    **dict.fromkeys(JSON_LISTENERS, payloads.json_pairs("message")),
     "edr": payloads.rename_keys(payloads.delimited_pairs("message", ";", ":"), " ", ""),
     "adc": payloads.delimited_pairs("message", ",", "="),
     "xdr": payloads.cef_pairs("message"),
@@ -43,10 +44,10 @@ _KEYS_WORTH_ZIPPING = 32
 
 
 def decode_envelope(lines: DataFrame) -> DataFrame:
-    """Add the syslog header's values, and the payload as ``message``."""
-    split = derive(lines, _header=syslog.header("value"))
-    split = derive(split, message=syslog.payload("value", "_header"), _words=syslog.header_words("_header"))
-    return derive(split, **syslog.header_values("_words", "received_at")).drop("_header", "_words")
+    """Add the syslog header's values and its ``header_text``, and the payload as ``message``."""
+    split = derive(lines, header_text=syslog.header("value"))
+    split = derive(split, message=syslog.payload("value", "header_text"), _words=syslog.header_words("header_text"))
+    return derive(split, **syslog.header_values("_words", "received_at")).drop("_words")
 
 
 def extract_fields(decoded: DataFrame, listeners: Collection[str], layouts: Layouts | None = None) -> DataFrame:

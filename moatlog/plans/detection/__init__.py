@@ -12,7 +12,7 @@ from moatlog.operators.frames import select
 from moatlog.operators.lookups import Lookups
 from moatlog.operators.parsing import of_type
 from moatlog.plans.inputs import ingested, new_sessions, product_lines, session_logs
-from moatlog.products import PRODUCTS
+from moatlog.products import DEVICE_PRODUCTS
 from moatlog.sources.managed import ManagedTable
 from moatlog.sources.storage import output_folder
 from moatlog.sources.tables import read_table
@@ -102,5 +102,5 @@ def exposure_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_timeline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest every product's new lines, and list what they logged about each confirmed incident's host that day."""
-    store = ingested(spark, data_dir, output_dir, list(PRODUCTS), Lookups.names())
+    store = ingested(spark, data_dir, output_dir, DEVICE_PRODUCTS, Lookups.names())
     return timeline.incident_timelines(store, read_table(spark, data_dir, "analyst_verdicts"))

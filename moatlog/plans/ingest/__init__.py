@@ -5,12 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moatlog.functions.text import field, integer
-from moatlog.operators.frames import select
+from moatlog.functions.times import utc_date
+from moatlog.jobs.ingest import Ingest
+from moatlog.jobs.load_report import LoadReport
+from moatlog.operators.frames import materialize, select
 from moatlog.operators.lookups import Lookups
-from moatlog.plans.inputs import ingested
-from moatlog.products import PRODUCTS
+from moatlog.operators.parsing import LISTENERS
+from moatlog.operators.skew import lookup
+from moatlog.plans.inputs import ingested, ingested_events
+from moatlog.products import DEVICE_PRODUCTS, PRODUCTS
+from moatlog.products.mapping import UNKNOWN
 from moatlog.schema import flat_name
 from moatlog.settings import IngestSettings
+from moatlog.sources.landing import text_feeds
+from moatlog.sources.log_store import LogStore
+from moatlog.sources.storage import output_folder
 
 _FGT_LOOKUPS = ("ip_protocols", "public_suffixes", "agent_rules")
 
@@ -22,7 +31,7 @@ def _flat(*paths: str) -> dict[str, str]:
 def ingest_fgt_traffic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The key/value firewall's session logs, with NAT, users, totals, direction and rule label."""
     return select(
-        ingested(spark, data_dir, output_dir, ["fgt_traffic"], _FGT_LOOKUPS).read(),
+        ingested_events(spark, data_dir, output_dir, ["fgt_traffic"], _FGT_LOOKUPS),
         **_flat("line_id", "event_time", "event.code", "session.id"),
         **_flat("source.ip", "source.port", "source.nat.ip", "source.nat.port"),
         source_users="source.user.name",
@@ -44,7 +53,7 @@ def ingest_fgt_traffic(spark: SparkSession, data_dir: str, output_dir: str | Non
 def ingest_fgt_utm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The key/value firewall's threat-inspection logs, with DNS, TLS and file details."""
     return select(
-        ingested(spark, data_dir, output_dir, ["fgt_utm"], _FGT_LOOKUPS).read(),
+        ingested_events(spark, data_dir, output_dir, ["fgt_utm"], _FGT_LOOKUPS),
         "line_id", "event_time", "stream.subtype", "event.action",
         **_flat("source.ip", "source.port", "destination.ip", "destination.port"),
         ingress_interface="observer.ingress.interface.name",
@@ -69,7 +78,7 @@ def ingest_fgt_utm(spark: SparkSession, data_dir: str, output_dir: str | None =
 def ingest_fgt_event(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The key/value firewall's system, user and VPN logs."""
     return select(
-        ingested(spark, data_dir, output_dir, ["fgt_event"], ["ip_protocols", "agent_rules"]).read(),
+        ingested_events(spark, data_dir, output_dir, ["fgt_event"], ["ip_protocols", "agent_rules"]),
         **_flat("line_id", "event_time", "event.code"),
         subtype="stream.subtype",
         action="event.action",
@@ -88,7 +97,7 @@ def ingest_fgt_legacy(spark: SparkSession, data_dir: str, output_dir: str | None
     """All key/value firewall lines, timed by the firewall's own clock, for relays whose headers can't be trusted."""
     settings = IngestSettings(device_clock=True, unnamed_rule="NoRuleName", keep_original=True)
     return select(
-        ingested(spark, data_dir, output_dir, ["fgt"], settings=settings).read(),
+        ingested_events(spark, data_dir, output_dir, ["fgt"], settings=settings),
         **_flat("line_id", "event_time", "event.start"),
         timezone="event.timezone",
         timezone_defaulted=f"{field('tz')} IS NULL",
@@ -104,7 +113,7 @@ def ingest_fgt_legacy(spark: SparkSession, data_dir: str, output_dir: str | None
 def ingest_panos(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The CSV firewall's lines of all types, known or not."""
     return select(
-        ingested(spark, data_dir, output_dir, ["panos"], ["field_catalog", "ip_protocols", "agent_rules"]).read(),
+        ingested_events(spark, data_dir, output_dir, ["panos"], ["field_catalog", "ip_protocols", "agent_rules"]),
         "line_id", "event_time", "stream.log_type", "stream.subtype", "event.action",
         **_flat("source.ip", "source.port", "source.nat.ip", "source.nat.port"),
         source_user="get(source.user.name, 0)",
@@ -125,7 +134,7 @@ def ingest_panos(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def ingest_edr(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Endpoint-detection events and audits, with process, host, organisation, lists and dates."""
     return select(
-        ingested(spark, data_dir, output_dir, ["edr"]).read(),
+        ingested_events(spark, data_dir, output_dir, ["edr"]),
         "line_id", "event_time", "data_stream.dataset",
         **_flat("source.ip", "destination.ip", "host.name"),
         user_name="host.user.name",
@@ -146,7 +155,7 @@ def ingest_edr(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def ingest_mail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mail-gateway logs, with sender, recipient, client address and dispositions."""
     return select(
-        ingested(spark, data_dir, output_dir, ["mail"]).read(),
+        ingested_events(spark, data_dir, output_dir, ["mail"]),
         "line_id", "event_time", "data_stream.dataset",
         priority="CAST(log.syslog.priority AS INT)",
         **{f"{party}_address": f"email.{party}.address" for party in ("from", "sender", "to")},
@@ -180,7 +189,7 @@ _WEB_REQUEST = {
 def ingest_waf_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The web firewall's JSON lines as HTTP events, with registered domain and client country."""
     return select(
-        ingested(spark, data_dir, output_dir, ["waf_json"], ["public_suffixes", "geo_ranges", "agent_rules"]).read(),
+        ingested_events(spark, data_dir, output_dir, ["waf_json"], ["public_suffixes", "geo_ranges", "agent_rules"]),
         "line_id", "event_time", "data_stream.dataset",
         **_WEB_REQUEST,
         registered_domain="url.registered_domain",
@@ -191,7 +200,7 @@ def ingest_waf_json(spark: SparkSession, data_dir: str, output_dir: str | None =
 def ingest_waf_cloud(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The cloud web firewall's key/value lines as HTTP events, with the client's browser."""
     return select(
-        ingested(spark, data_dir, output_dir, ["waf_cloud"], ["agent_rules"]).read(),
+        ingested_events(spark, data_dir, output_dir, ["waf_cloud"], ["agent_rules"]),
         "line_id", "event_time", "log.syslog.hostname",
         category="stream.log_type",
         **_WEB_REQUEST,
@@ -202,7 +211,7 @@ def ingest_waf_cloud(spark: SparkSession, data_dir: str, output_dir: str | None
 def ingest_waf_legacy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The older web firewall's key/value lines; attacks get a rule, a vulnerability and a description."""
     return select(
-        ingested(spark, data_dir, output_dir, ["waf_kv"], ["code_labels"]).read(),
+        ingested_events(spark, data_dir, output_dir, ["waf_kv"], ["code_labels"]),
         "line_id", "event_time", "stream.log_type",
         **_flat("event.code", "event.sequence"),
         action="event.action",
@@ -220,7 +229,7 @@ def ingest_waf_legacy(spark: SparkSession, data_dir: str, output_dir: str | None
 def ingest_xdr_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Endpoint alerts in Common Event Format, with host, user, file, tactic and action."""
     return select(
-        ingested(spark, data_dir, output_dir, ["xdr"]).read(),
+        ingested_events(spark, data_dir, output_dir, ["xdr"]),
         "line_id", "event_time", "log.syslog.hostname",
         class_id="event.code",
         alert_name="threat.name",
@@ -237,7 +246,7 @@ def ingest_xdr_alerts(spark: SparkSession, data_dir: str, output_dir: str | None
 def ingest_endpoint_agent(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The endpoint agent's traffic and vulnerability logs."""
     return select(
-        ingested(spark, data_dir, output_dir, ["agent"], ["public_suffixes"]).read(),
+        ingested_events(spark, data_dir, output_dir, ["agent"], ["public_suffixes"]),
         "line_id", "event_time", "data_stream.dataset",
         observer_hostname=field("devname", "emshostname"),
         **_flat("agent.version", "host.ip"),
@@ -256,7 +265,7 @@ def ingest_endpoint_agent(spark: SparkSession, data_dir: str, output_dir: str |
 def ingest_load_balancer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load-balancer and DNS logs, with the registered domain asked for and both ends' countries."""
     return select(
-        ingested(spark, data_dir, output_dir, ["adc"], ["public_suffixes", "geo_ranges"]).read(),
+        ingested_events(spark, data_dir, output_dir, ["adc"], ["public_suffixes", "geo_ranges"]),
         "line_id", "event_time", "data_stream.dataset",
         priority="CAST(log.syslog.priority AS INT)",
         serial_number="observer.serial_number",
@@ -276,7 +285,7 @@ def ingest_load_balancer(spark: SparkSession, data_dir: str, output_dir: str | N
 def ingest_sandbox(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """File-scan logs, whichever of their alternative keys they use, with hashes and scan times."""
     return select(
-        ingested(spark, data_dir, output_dir, ["sandbox"]).read(),
+        ingested_events(spark, data_dir, output_dir, ["sandbox"]),
         "line_id", "event_time", "observer.serial_number",
         event_code="event.code",
         action="event.action",
@@ -293,7 +302,7 @@ def ingest_sandbox(spark: SparkSession, data_dir: str, output_dir: str | None =
 def ingest_all_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every product, with every lookup table, into one store with one schema."""
     return select(
-        ingested(spark, data_dir, output_dir, list(PRODUCTS), Lookups.names()).read(),
+        ingested_events(spark, data_dir, output_dir, DEVICE_PRODUCTS, Lookups.names()),
         "listener", "line_id", "data_stream.dataset", "event_time", "event_date",
         observer_type="observer.type",
         hostname="log.syslog.hostname",
@@ -301,3 +310,26 @@ def ingest_all_products(spark: SparkSession, data_dir: str, output_dir: str | No
         message="message",
         field_count="size(fields)",
     )
+
+
+def ingest_text_feeds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lookup_dir: str | None = None
+) -> DataFrame:
+    """Load the plain text files in ``text_feeds/listener=<name>``, and show each line with its file's load report."""
+    store, feeds = LogStore(spark, output_folder(spark, "logs", output_dir)), text_feeds(spark, data_dir)
+    if products := [feed.listener if feed.listener in LISTENERS else UNKNOWN for feed in feeds]:
+        Ingest(spark, products, feeds, store.root, Lookups.load(spark, lookup_dir or data_dir, *Lookups.names())).run()
+    lines = select(
+        store.read().where("origin.byte_offset IS NOT NULL"),
+        "origin.file", "listener", f"{utc_date('event.created')} AS file_date", "origin.byte_offset",
+        "data_stream.dataset", "event_time", "message",
+        tags="coalesce(tags, array())",
+    )
+    files = select(LoadReport(store).totals("file"), "file", file_lines="lines", file_tagged="tagged")
+    return lookup(lines, materialize(files), "file", "byte_offset").drop("file")
+
+
+def load_failure_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest all new lines, and give each sender's parse failures from the counts that the loads have recorded."""
+    store = ingested(spark, data_dir, output_dir, list(PRODUCTS), Lookups.names())
+    return LoadReport(store).totals("listener", "peer").drop("clock_failed")

@@ -15,9 +15,10 @@ from moatlog.operators.normalize import map_fields, route_lines
 from moatlog.operators.parsing import LISTENERS, parse_lines
 from moatlog.operators.sessions import with_direction
 from moatlog.products import select_products
+from moatlog.products.mapping import UNKNOWN
 from moatlog.settings import DEFAULT_SETTINGS, IngestSettings
 from moatlog.sources.landing import Delivery, Ledger, new_session_logs, standard_feeds, undelivered
-from moatlog.sources.log_store import LogStore
+from moatlog.sources.log_store import LogStore, listener_datasets
 from moatlog.sources.storage import output_folder
 from moatlog.sources.tables import read_table, table_path
 
@@ -51,13 +52,29 @@ def ingested(
     products: Sequence[str],
     lookup_tables: Sequence[str] = (),
     settings: IngestSettings = DEFAULT_SETTINGS,
+    lookup_dir: str | None = None,
 ) -> LogStore:
     """The log store, once these products' new lines are in it."""
-    lookups = Lookups.load(spark, data_dir, *lookup_tables)
+    lookups = Lookups.load(spark, lookup_dir or data_dir, *lookup_tables)
     feeds = standard_feeds(data_dir, {product.listener for product in select_products(products)})
     return Ingest(spark, products, feeds, output_folder(spark, "logs", store_dir), lookups, settings).run()
 
 
+def ingested_events(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None,
+    products: Sequence[str],
+    lookup_tables: Sequence[str] = (),
+    settings: IngestSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """The stored events of just these products, whatever else shares the store."""
+    store, chosen = ingested(spark, data_dir, store_dir, products, lookup_tables, settings), select_products(products)
+    listeners = {product.listener for product in chosen}
+    parts = store.parts() if UNKNOWN in listeners else store.parts_of(listener_datasets(listeners))
+    return store.read(parts).where(one_of("origin.product", [product.name for product in chosen]))
+
+
 def _catalog(spark: SparkSession, data_dir: str, listeners: Collection[str]) -> Lookups:
     return Lookups.load(spark, data_dir, "field_catalog") if "panos" in listeners else Lookups()
 

@@ -37,7 +37,7 @@ def stated_results() -> dict[str, str]:
     writes ``{name(argument)}`` for a shared expression, in whose file ``$1`` stands for the argument.
     """
     files = (path for area in AREAS for path in sorted((_FOLDER / area).glob("*.sql")))
-    return {path.stem: _statement(path.read_text("utf-8")) for path in files}
+    return {path.stem: complete_statement(path.read_text("utf-8")) for path in files}
 
 
 def _term(name: str) -> str:
@@ -52,7 +52,7 @@ def _used_terms(sql: str) -> dict[str, str]:
     return terms
 
 
-def _statement(sql: str) -> str:
+def complete_statement(sql: str) -> str:
     if terms := _used_terms(sql):
         shared = ",\n".join(f"{name} AS (\n{body})" for name, body in terms.items())
         sql = f"WITH {shared}\nSELECT * FROM (\n{sql})"

@@ -9,6 +9,9 @@ from moatlog.products.mapping import UNKNOWN, Product
 
 PRODUCTS = {product.name: product for module in (fgt, panos, gateways, endpoint) for product in module.PRODUCTS}
 PRODUCTS[UNKNOWN] = Product(UNKNOWN, UNKNOWN, {})
+# What devices send, as opposed to what the collectors log about themselves.
+DEVICE_PRODUCTS = tuple(PRODUCTS)
+PRODUCTS["collector"] = Product("collector", "collector", {})
 
 # The maker, by its usual short code, and the kind of the devices behind each listener.
 VENDORS = {

@@ -11,8 +11,10 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moatlog.functions.sql import quote
+from moatlog.functions.sql import capture, first_present, quote
+from moatlog.functions.times import midnight
 from moatlog.operators.frames import select, union_all
+from moatlog.operators.skew import with_total_before
 from moatlog.sources.managed import Load
 from moatlog.sources.storage import Storage
 from moatlog.sources.tables import MIXED_RAW_LINES, RAW_LINES, SESSION_LOGS, table_path
@@ -20,6 +22,8 @@ from moatlog.sources.tables import MIXED_RAW_LINES, RAW_LINES, SESSION_LOGS, tab
 FORMATS = ("parquet", "json", "text")
 BATCH_BYTES = 64 * 2**30
 
+_LAST_DATE = r".*(\d{4}-\d\d-\d\d)"
+
 
 class Ledger(Protocol):
     """A table or an export folder, which knows what it has loaded."""
@@ -57,7 +61,9 @@ def new_session_logs(spark: SparkSession, path: str, ledger: Ledger) -> Delivery
 def read_files(spark: SparkSession, path: str, file_format: str, schema: str, files: Sequence[str] = ()) -> DataFrame:
     """The rows landed at ``path`` so far, or only those of some of their ``inputFiles()``."""
     patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in files]
-    return spark.read.load(patterns or path, file_format, schema)
+    # Only with one fixed separator do the sizes of lines add up to their places in the file.
+    options = {"lineSep": "\n"} if file_format == "text" else {}
+    return spark.read.load(patterns or path, file_format, schema, **options)
 
 
 def stream_files(spark: SparkSession, path: str, file_format: str, schema: str, max_bytes_per_batch: int) -> DataFrame:
@@ -77,12 +83,15 @@ class Feed:
         path: Where the files land. They must appear complete and never change afterwards.
         listener: The listener that received all of them, or None if the rows have that column.
         format: Parquet or JSON records with ``line_id``, ``received_at``, ``peer`` and ``value``; or
-            plain text, whose lines have no id or sender and count as received when their file was written.
+            plain text, whose lines have no sender and get their id from their file and their place in it.
+        dated_paths: Plain text counts as received at the start of the last yyyy-MM-dd in its file's path, in UTC.
+            Otherwise, or without such a date, it counts as received when the file was written.
     """
 
     path: str
     listener: str | None = None
     format: str = "parquet"
+    dated_paths: bool = False
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
@@ -91,7 +100,17 @@ class Feed:
             raise ValueError(f"the text feed {self.path} must name its listener")
 
     def read(self, spark: SparkSession, files: Sequence[str] = ()) -> DataFrame:
-        return self._as_lines(read_files(spark, self.path, self.format, self._schema, files))
+        return self.read_traced(spark, files).drop("file", "byte_offset")
+
+    def read_traced(self, spark: SparkSession, files: Sequence[str] = ()) -> DataFrame:
+        """The lines with their ``file`` and, for plain text, their ``byte_offset`` in it."""
+        rows = read_files(spark, self.path, self.format, self._schema, files)
+        if self.format == "text":
+            lines = self._placed_lines(rows)
+        else:
+            lines = select(rows, "*", file="_metadata.file_path", byte_offset="CAST(NULL AS BIGINT)")
+        listener = f"{quote(self.listener)} AS listener" if self.listener else "listener"
+        return select(lines, listener, "line_id", "received_at", "peer", "value", "file", "byte_offset")
 
     def watch(self, spark: SparkSession, max_bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
         """A stream that names the ``file`` of each line as it lands."""
@@ -102,15 +121,30 @@ class Feed:
     def _schema(self) -> str:
         return "value STRING" if self.format == "text" else RAW_LINES if self.listener else MIXED_RAW_LINES
 
-    def _as_lines(self, rows: DataFrame) -> DataFrame:
-        origin = {name: name for name in ("line_id", "received_at", "peer")}
-        if self.format == "text":
-            origin = {
-                "line_id": "CAST(NULL AS BIGINT)",
-                "received_at": "_metadata.file_modification_time",
-                "peer": "CAST(NULL AS STRING)",
-            }
-        return select(rows, listener=quote(self.listener) if self.listener else "listener", **origin, value="value")
+    def _placed_lines(self, rows: DataFrame) -> DataFrame:
+        """A line's offset is the size of all before it, which is summed split by split, however a file is divided.
+
+        It counts decompressed bytes, and no byte order mark. Ids ascend within a file from a start that its path
+        decides; those of two files meet only by a chance of their sizes in 2^62.
+        """
+        named_day = midnight(f"try_cast({capture('_metadata.file_path', _LAST_DATE)} AS DATE)")
+        written = "_metadata.file_modification_time"
+        lines = select(
+            rows,
+            "value",
+            received_at=first_present(named_day, written) if self.dated_paths else written,
+            file="_metadata.file_path",
+            split="_metadata.file_block_start",
+            serial="monotonically_increasing_id()",
+        )
+        return select(
+            with_total_before(lines, ["file"], "split", "serial", "octet_length(value) + 1"),
+            "received_at", "file",
+            byte_offset="before",
+            line_id="shiftrightunsigned(xxhash64(file), 2) + before",
+            peer="CAST(NULL AS STRING)",
+            value="IF(endswith(value, '\\r'), left(value, length(value) - 1), value)",
+        )
 
 
 def standard_feeds(data_dir: str, listeners: Collection[str]) -> list[Feed]:
@@ -120,3 +154,12 @@ def standard_feeds(data_dir: str, listeners: Collection[str]) -> list[Feed]:
     if set(listeners).difference(firewalls):
         feeds.append(Feed(table_path(data_dir, "appliance_syslog")))
     return feeds
+
+
+def text_feeds(spark: SparkSession, data_dir: str) -> list[Feed]:
+    """The plain text files of a data folder. They lie in ``text_feeds/listener=<name>`` and have dated paths."""
+    root = f"{data_dir}/text_feeds"
+    if not Storage(spark, root).exists(root):
+        raise ValueError(f"{root} does not exist")
+    folders = Storage(spark, root).glob(root, "listener=*")
+    return [Feed(f"{root}/{name}", unquote(name.partition("=")[2]), "text", dated_paths=True) for name in folders]

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from moatlog.functions.addresses import address_key, packed_key
 from moatlog.functions.sql import matches, one_of, quote
 from moatlog.functions.text import wildcard_pattern
-from moatlog.functions.times import utc_date
-from moatlog.operators.filters import filter_time
-from moatlog.operators.frames import derive
+from moatlog.functions.times import in_utc, utc_date
+from moatlog.operators.filters import in_minutes
+from moatlog.operators.frames import fill
 from moatlog.schema import EVENT_DDL
 from moatlog.sources.landing import Delivery, Ledger
 from moatlog.sources.managed import Load, ManagedTable, Part
@@ -22,27 +23,44 @@ from moatlog.sources.storage import unique_name
 # A dataset is named partly by log text. A name that could not be a folder's is filed under its digest.
 _FOLDER_SAFE = r"[A-Za-z0-9_.-]{1,100}"
 _DIGEST_MARK = "~"
+# Spark has these only as settings of the session. The last of a repeated JSON name must count, and shredding
+# would store 3 and 3.0 alike.
+_VARIANT_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true", "spark.sql.variant.inferShreddingSchema": "false"}
 
 
 class LogStore(ManagedTable):
     """Column ``dataset`` names an event's folder; ``data_stream.dataset`` always holds the exact name.
 
-    ``load_id`` tells which append brought an event, and stays with it through compaction.
+    ``load_id`` tells which append brought an event, and stays with it through compaction and backfills. ``origin``
+    tells where its line came from and holds the text before the payload, so that the line can be processed again.
+    ``source_key`` and ``destination_key`` hold both addresses by value. Two columns are read only on request:
+    ``typed`` vendor fields, and ``json``, a JSON payload with its nesting and types.
     """
 
     # A hash of the stream labels keeps each stream together and sorts much faster than they do.
     ORDER = ("stream_id", "event_time")
-    FILING_COLUMNS = ("stream_id", "load_id", "dataset", "event_date")
+    FILING_COLUMNS = (
+        "origin", "json", "source_key", "destination_key", "stream_id", "load_id", "dataset", "event_date",
+    )
 
     def __init__(self, spark: SparkSession, root: str):
-        schema = f"{EVENT_DDL}, stream_id BIGINT, load_id STRING, dataset STRING, event_date DATE"
+        schema = (
+            f"{EVENT_DDL}, origin STRUCT<product: STRING, file: STRING, byte_offset: BIGINT, header: STRING>,"
+            " source_key BINARY, destination_key BINARY, stream_id BIGINT, load_id STRING, dataset STRING,"
+            " event_date DATE"
+        )
         super().__init__(spark, root, schema, ("dataset", "event_date"))
+        for setting, value in _VARIANT_SETTINGS.items():
+            spark.conf.set(setting, value)
 
     def stage_events(self, events: DataFrame) -> list[Part]:
         """Write events, grouped by stream labels within each file. They should come arranged by date."""
         name = "data_stream.dataset"
-        filed = derive(
+        sides = [side for side in ("source", "destination") if side in events.columns]
+        addressed = [side for side in sides if "ip" in events.schema[side].dataType.names]
+        filed = fill(
             events,
+            **{f"{side}_key": packed_key(address_key(f"{side}.ip")) for side in addressed},
             stream_id="xxhash64(CAST(stream AS STRING))",
             load_id=quote(unique_name()),
             dataset=f"IF({matches(name, _FOLDER_SAFE)}, {name}, concat({quote(_DIGEST_MARK)}, sha2({name}, 256)))",
@@ -72,15 +90,20 @@ class LogStore(ManagedTable):
 
         In a pattern only ``*`` is special. Folders of other datasets and dates are not touched.
         """
-        pattern = "|".join(map(wildcard_pattern, datasets))
-        first, last = (_utc_day(instant, default) for instant, default in ((start, datetime.min), (end, datetime.max)))
-        parts = [
+        return self.read(self.parts_of(datasets, start, end), columns).where(in_scope(datasets, start, end))
+
+    def parts_of(
+        self, datasets: Sequence[str] = ("*",), start: datetime | None = None, end: datetime | None = None
+    ) -> list[Part]:
+        """The parts that ``scan`` reads."""
+        pattern = _any_pattern(datasets)
+        first, last = (in_utc(instant).date().isoformat() for instant in (start or datetime.min, end or datetime.max))
+        return [
             part
             for part in self.parts()
             if first <= part["event_date"] <= last
             and (re.fullmatch(pattern, part["dataset"]) or part["dataset"].startswith(_DIGEST_MARK))
         ]
-        return filter_time(self.read(parts, columns).where(matches("data_stream.dataset", pattern)), start, end)
 
     def undelivered(self, ledger: Ledger, datasets: Sequence[str]) -> Delivery:
         """The events of these datasets that a table built from the store has not taken yet.
@@ -94,7 +117,15 @@ class LogStore(ManagedTable):
         return Delivery(events.where(one_of("load_id", [load.source for load in appends])), [*writes, *appends])
 
 
-def _utc_day(instant: datetime | None, default: datetime) -> str:
-    if instant is None:
-        return default.date().isoformat()
-    return (instant.astimezone(UTC) if instant.tzinfo else instant).date().isoformat()
+def listener_datasets(listeners: Iterable[str]) -> list[str]:
+    """The patterns of all datasets of these listeners."""
+    return [pattern for listener in listeners for pattern in (listener, f"{listener}.*")]
+
+
+def in_scope(datasets: Sequence[str], start: datetime | None, end: datetime | None) -> str:
+    """Whether a stored event is one of those that ``LogStore.scan`` returns."""
+    return f"{matches('data_stream.dataset', _any_pattern(datasets))} AND {in_minutes(start, end)}"
+
+
+def _any_pattern(datasets: Sequence[str]) -> str:
+    return "|".join(map(wildcard_pattern, datasets))

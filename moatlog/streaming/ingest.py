@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,6 +12,7 @@ from moatlog.operators.documents import COLLECTOR_METADATA, to_documents
 from moatlog.operators.frames import aggregate, derive, union_all
 from moatlog.sources.exports import BULK_OMITTED, export_bulk
 from moatlog.sources.landing import BATCH_BYTES
+from moatlog.sources.log_store import LogStore
 from moatlog.sources.managed import Load
 from moatlog.streaming.runner import for_each_batch
 
@@ -20,11 +23,13 @@ def stream_ingest(
     bulk_dir: str | None = None,
     interval: str | None = None,
     max_bytes_per_batch: int = BATCH_BYTES,
+    after_batch: Callable[[LogStore], None] = lambda store: None,
 ) -> StreamingQuery:
     """Normalise lines as they land in the ingest's feeds, except those of files that ``Ingest.run`` has loaded.
 
     A batch is parsed once. Its documents are made from the staged store files, and the store commits
     last: a batch that the store has is thus in both sinks, and any other is completed on restart.
+    ``after_batch`` suits work that can catch up by itself, such as updating the search indexes.
     """
     store, listeners = ingest.store, sorted({product.listener for product in ingest.products})
 
@@ -36,7 +41,8 @@ def stream_ingest(
         if bulk_dir is not None:
             events = store.read(parts, store.written_columns(parts)).drop(*store.FILING_COLUMNS)
             export_bulk(to_documents(events, listeners, COLLECTOR_METADATA + BULK_OMITTED), bulk_dir, [load])
-        store.commit(parts, loads=[load])
+        ingest.commit(parts, [load])
+        after_batch(store)
 
     feeds = (derive(feed.watch(ingest.spark, max_bytes_per_batch), feed=str(n)) for n, feed in enumerate(ingest.feeds))
     return for_each_batch(union_all(feeds), deliver, checkpoint_dir, interval)

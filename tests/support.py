@@ -18,7 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from moatlog.sources.managed import ManagedTable
+from moatlog.jobs.ingest import stage_lines
+from moatlog.operators.lookups import Lookups
+from moatlog.operators.parsing import LISTENERS
+from moatlog.products.mapping import UNKNOWN, Product
+from moatlog.sources.log_store import LogStore
+from moatlog.sources.managed import Load, ManagedTable
 from moatlog.sources.tables import MIXED_RAW_LINES, SCHEMAS, SESSION_LOGS
 
 START = datetime(2024, 2, 1, tzinfo=UTC)
@@ -68,6 +73,13 @@ def lines_frame(spark: SparkSession, listener: str, values: Iterable[str]) -> Da
     return frame(spark, MIXED_RAW_LINES, line_records(listener, values))
 
 
+def archive_lines(lines: DataFrame, store: LogStore, lookups: Lookups = Lookups(), loads: Sequence[Load] = ()) -> None:
+    """Store lines without mapping their fields, which is much quicker to plan than a real ingest."""
+    listeners = [name for name in (*LISTENERS, UNKNOWN) if name != "panos" or lookups.field_catalog is not None]
+    traced = lines.selectExpr("*", "'lines' AS file", "CAST(NULL AS BIGINT) AS byte_offset")
+    store.commit(stage_lines(store, traced, [Product(name, name, {}) for name in listeners], lookups), loads=loads)
+
+
 def records(df: DataFrame) -> list[dict]:
     """The rows as dictionaries, with instants that compare rightly whatever the local zone."""
     return df.toArrow().to_pylist(maps_as_pydicts="strict")
@@ -137,6 +149,12 @@ def crash_on_commit(number: int, after: bool = False) -> Iterator[None]:
         yield
 
 
+def scanned_rows(df: DataFrame) -> int:
+    """Run a query without shuffles, and tell how many rows Parquet could not skip."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def physical_plan(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         df.explain("formatted")

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from moatlog.jobs.ingest import Ingest, archive_lines, quarantine_failures
+from moatlog.jobs.ingest import Ingest, quarantine_failures
 from moatlog.jobs.retention import RetentionPolicy, expire_logs
 from moatlog.operators import filters
 from moatlog.operators.documents import compact_fields, drop_fields, to_documents
@@ -25,7 +25,7 @@ from moatlog.sources.log_store import LogStore
 from moatlog.sources.managed import Load
 from moatlog.sources.tables import MIXED_RAW_LINES
 from moatlog.streaming.ingest import stream_ingest
-from tests.support import Crash, at, crash_on_commit, frame, land, line_records, lines_frame, records, rows
+from tests.support import Crash, archive_lines, at, crash_on_commit, frame, land, line_records, lines_frame, records, rows
 
 TRAFFIC = (
     '<189>1 2024-01-01T10:00:05Z fw-a - - - - logid="0000000013" type="traffic" subtype="forward" vd="root" tz="-0500"'
