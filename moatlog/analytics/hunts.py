@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from moatlog.functions.addresses import in_blocks
 from moatlog.functions.network import expand_networks
-from moatlog.functions.sql import any_of, identifier, one_of, only_if, quote
+from moatlog.functions.sql import any_of, identifier, names_that_hold, one_of
+from moatlog.jobs.backfill import untyped_parts
 from moatlog.operators.frames import select
 from moatlog.operators.typed_fields import SQL_TYPES, column_name
 from moatlog.sources.log_store import LogStore
@@ -65,7 +66,12 @@ def run_hunts(
     start: datetime | None = None,
     end: datetime | None = None,
 ) -> DataFrame:
-    """One row per ``hunt`` and matching event, from one scan of just the fields that are tested or ``shown``."""
+    """One row per ``hunt`` and matching event, from one scan of just the fields that are tested or ``shown``.
+
+    Raises ``ValueError`` rather than miss events that were stored without typed fields.
+    """
+    if untyped := untyped_parts(store, store.parts_of(datasets, start, end), datasets):
+        raise ValueError(f"{len(untyped)} parts of {store.root} lack typed fields; add them with type_stored_fields")
     members: dict[str, set[str]] = {}
     for wanted in [*shown, *(tested for hunt in hunts.values() for tested in hunt.fields)]:
         members.setdefault(wanted.type, set()).add(f"{identifier(column_name(wanted.name))}: {SQL_TYPES[wanted.type]}")
@@ -73,10 +79,10 @@ def run_hunts(
     schema = StructType.fromDDL(f"{_IDENTITY}, typed STRUCT<{typed}>" if typed else _IDENTITY)
 
     found = store.scan(datasets, start, end, schema).where(any_of(hunt.condition for hunt in hunts.values()))
-    matching = ", ".join(only_if(hunt.condition, quote(name)) for name, hunt in hunts.items())
+    matching = names_that_hold({name: hunt.condition for name, hunt in hunts.items()})
     return select(
         found,
-        f"explode(array_compact(array({matching}))) AS hunt", "line_id", "stream.log_type", "event_time",
+        f"{matching} AS hunt", "line_id", "stream.log_type", "event_time",
         **{wanted.name: wanted.column for wanted in shown},
         malformed_fields="malformed_fields",
     )

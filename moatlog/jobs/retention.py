@@ -7,10 +7,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
+from pyspark.sql import DataFrame
+
 from moatlog.functions.sql import case, matches
 from moatlog.functions.text import wildcard_pattern
+from moatlog.operators.frames import aggregate, derive, select, union_all
 from moatlog.sources.log_store import LogStore
-from moatlog.sources.managed import Part
+from moatlog.sources.managed import ManagedTable, Part
 
 # Days to keep each dataset: bulky session logs briefly, and the audit trail of system events longest.
 DEFAULT_DAYS_BY_DATASET = {
@@ -44,11 +47,34 @@ class RetentionPolicy:
 def expire_logs(store: LogStore, policy: RetentionPolicy, as_of: date) -> list[Part]:
     """Take the days that lie wholly beyond their dataset's limit out of the store, and return them.
 
-    No log is read or rewritten. Files from earlier runs are left for ``store.leftovers()`` to list.
+    They are counted for ``retention_report``, and no log is rewritten. Files from earlier runs are left for
+    ``store.leftovers()`` to list.
     """
     first_kept = {folder: as_of - timedelta(days=policy.days(name)) for folder, name in store.dataset_names().items()}
     expired = [part for part in store.parts() if part["event_date"] < first_kept[part["dataset"]].isoformat()]
     if expired:
+        record = _expiry_record(store)
+        record.commit(record.stage(_events_per_load(store.read(expired))))
         store.commit(retired=expired)
         store.purge()
     return expired
+
+
+def retention_report(store: LogStore, policy: RetentionPolicy) -> DataFrame:
+    """For each dataset and date that the store ever held: its limit, the events stored, and those still there."""
+    counts = union_all([derive(_events_per_load(store.read()), kept="events"), _expiry_record(store).read()])
+    # An expiry that was cut short leaves a load both in the store and on record, or on record twice.
+    loads = aggregate(counts, ["dataset", "event_date", "load_id"], events="max(events)", kept="max(kept)")
+    days = derive(loads, retention_days=policy.days_expression("dataset"))
+    keys = ["dataset", "event_date", "retention_days"]
+    return aggregate(days, keys, rows_before="sum(events)", rows_after="coalesce(sum(kept), 0)")
+
+
+def _expiry_record(store: LogStore) -> ManagedTable:
+    schema = "dataset STRING, event_date DATE, load_id STRING, events BIGINT"
+    return ManagedTable(store.spark, f"{store.root}/_expired", schema)
+
+
+def _events_per_load(events: DataFrame) -> DataFrame:
+    keys = select(events, "data_stream.dataset", "event_date", "load_id")
+    return aggregate(keys, keys.columns, events="count(*)")

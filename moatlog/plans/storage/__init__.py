@@ -2,32 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moatlog.functions.sql import quote
+from moatlog.analytics.panels import FIREWALLS
+from moatlog.functions.sql import only_if, quote
 from moatlog.functions.text import field
-from moatlog.jobs.ingest import archive_lines
-from moatlog.jobs.retention import RetentionPolicy, expire_logs
+from moatlog.jobs.backfill import backfill
+from moatlog.jobs.retention import RetentionPolicy, expire_logs, retention_report
 from moatlog.jobs.session_store import SessionStore
 from moatlog.operators.documents import COLLECTOR_METADATA, to_documents
-from moatlog.operators.frames import aggregate, derive, materialize, select
+from moatlog.operators.frames import aggregate, derive, select
 from moatlog.operators.lookups import Lookups
 from moatlog.operators.normalize import normalize, route_lines
 from moatlog.operators.parsing import parse_lines
-from moatlog.operators.sessions import BYTES, total
-from moatlog.plans.inputs import new_lines, new_sessions, raw_lines
-from moatlog.products import select_products
+from moatlog.operators.sessions import BYTES, total, with_direction
+from moatlog.plans.inputs import FIREWALL_LOOKUPS, ingested, new_lines, new_sessions, raw_lines
+from moatlog.products import PRODUCTS, select_products
 from moatlog.products.fgt import ROUTED_PRODUCTS
+from moatlog.settings import IngestSettings
 from moatlog.sources import exports
 from moatlog.sources.landing import Delivery
-from moatlog.sources.log_store import LogStore
-from moatlog.sources.storage import output_folder
+from moatlog.sources.log_store import LogStore, listener_datasets
+from moatlog.sources.storage import Storage, output_folder
+from moatlog.sources.tables import table_path
 
 RETENTION_DATE = date(2024, 2, 15)
 TRAFFIC_DATASETS = ("*.traffic*", "panos.TRAFFIC")
 TRAFFIC_PERIOD = (datetime(2024, 1, 29, 6, 30), datetime(2024, 2, 4, 18, 15))
+BACKFILLED_DATES = (date(2024, 1, 29), date(2024, 2, 4))
+NEWLY_DECLARED_NETWORKS = ("203.0.113.0/24", "3fff:1::/32")
 
 _ENTRY_LABELS = {
     "syslog_appname": "appname",
@@ -39,10 +45,9 @@ _ENTRY_LABELS = {
 
 
 def _archive(spark: SparkSession, data_dir: str, output_dir: str | None) -> LogStore:
-    store = LogStore(spark, output_folder(spark, "logs", output_dir))
-    lines, loads = new_lines(spark, data_dir, store)
-    archive_lines(lines, store, Lookups.load(spark, data_dir, "field_catalog"), loads)
-    return store
+    """Lines are stored once for all jobs, so they get what every lookup table of the folder can add."""
+    present = [name for name in Lookups.names() if Storage(spark, data_dir).exists(table_path(data_dir, name))]
+    return ingested(spark, data_dir, output_dir, list(PRODUCTS), present)
 
 
 def _unexported(spark: SparkSession, data_dir: str, folder: str) -> Delivery:
@@ -50,7 +55,7 @@ def _unexported(spark: SparkSession, data_dir: str, folder: str) -> Delivery:
 
 
 def scan_datasets_by_pattern(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive all raw lines, then read every product's traffic logs of one period, and no other folder."""
+    """Store all raw lines, then read every product's traffic logs of one period, and no other folder."""
     found = _archive(spark, data_dir, output_dir).scan(TRAFFIC_DATASETS, *TRAFFIC_PERIOD)
     return found.select("listener", "line_id", "data_stream.dataset", "event_time", "message")
 
@@ -58,20 +63,31 @@ def scan_datasets_by_pattern(spark: SparkSession, data_dir: str, output_dir: str
 def apply_retention(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = RETENTION_DATE
 ) -> DataFrame:
-    """Archive all raw lines, expire the days beyond each dataset's limit, and count what stayed and went."""
-    store, policy, keys = _archive(spark, data_dir, output_dir), RetentionPolicy(), ["dataset", "event_date"]
+    """Store all raw lines, expire the days beyond each dataset's limit, and count what stayed and went."""
+    store, policy = _archive(spark, data_dir, output_dir), RetentionPolicy()
+    expire_logs(store, policy, as_of)
+    return retention_report(store, policy)
 
-    def count_as(name: str) -> DataFrame:
-        return aggregate(derive(store.read(), dataset="data_stream.dataset"), keys, **{name: "count(*)"})
 
-    before = materialize(count_as("rows_before"))
-    expire_logs(store, policy, as_of)
+def backfill_log_store(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dates: tuple[date, date] = BACKFILLED_DATES,
+    internal_networks: Sequence[str] = NEWLY_DECLARED_NETWORKS,
+) -> DataFrame:
+    """Ingest both firewalls, then reprocess some dates with the site's own blocks inside, and show what changed."""
+    store = ingested(spark, data_dir, output_dir, FIREWALLS, FIREWALL_LOOKUPS)
+    datasets, lookups = listener_datasets(FIREWALLS), Lookups.load(spark, data_dir, *FIREWALL_LOOKUPS)
+    backfill(store, *dates, lookups, IngestSettings(internal_networks), datasets)
+    by_default = with_direction(store.scan(datasets), source="source.ip", destination="destination.ip")
     return select(
-        before.join(count_as("rows_after"), keys, "left"),
-        *keys,
-        retention_days=policy.days_expression("dataset"),
-        rows_before="rows_before",
-        rows_after="coalesce(rows_after, 0)",
+        by_default,
+        "listener", "line_id", "data_stream.dataset", "event_time", "event_date",
+        received_at="event.created",
+        message="message",
+        direction_before=only_if("stream.direction IS NOT NULL", "direction"),
+        direction="stream.direction",
     )
 
 

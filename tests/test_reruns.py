@@ -3,7 +3,6 @@
 import shutil
 from pathlib import Path
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -49,8 +48,6 @@ def test_two_deliveries_give_what_one_does(spark, small_data_dir, tmp_path, name
         plan(spark, f"{tmp_path}/data", f"{tmp_path}/state")
     results = (plan(spark, f"{tmp_path}/data", f"{tmp_path}/state"), plan(spark, small_data_dir))
     in_steps, at_once = (result.drop(*INCREMENTAL[name]).toArrow() for result in results)
-    if name == "apply_retention":
-        at_once = at_once.filter(pc.field("rows_after") > 0)
     assert_same_table(in_steps, at_once)
 
 
