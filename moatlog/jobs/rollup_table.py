@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moatlog.functions.sql import only_if
+from moatlog.functions.sql import one_of, only_if
 from moatlog.functions.times import utc_date
 from moatlog.operators.filters import filter_time
 from moatlog.operators.frames import derive
@@ -21,6 +21,8 @@ LOOKBACK = timedelta(minutes=5)
 REFRESH_INTERVAL = timedelta(minutes=2)
 # A day that has more folders than this is rewritten whole when it next changes.
 MAX_FOLDERS_PER_DAY = 60
+# Under this name, the commits keep the latest minute that was ever recomputed, in epoch seconds.
+_RECOMPUTED = "recomputed minutes"
 
 
 class RollupTable(ManagedTable):
@@ -46,7 +48,8 @@ class RollupTable(ManagedTable):
     ) -> None:
         """Add the statistics of the logs that ``loads`` brought, unless the table has counted them.
 
-        ``since`` promises that the logs hold no earlier minute, which spares older folders.
+        Folders of final minutes stay in place unless late logs fall into them. ``since`` promises that the logs
+        hold no earlier minute, which spares looking into those folders.
         """
         if not self.pending(loads):
             return
@@ -60,9 +63,16 @@ class RollupTable(ManagedTable):
     def upsert(self, sessions: DataFrame, since: datetime | None = None, final_before: datetime | None = None) -> None:
         """Store the groups of these logs in place of stored groups with the same keys, and add the others."""
         added = self._stage_groups(roll_up(sessions, self.rollup, self._lookups), final_before)
+        latest = self.read(added).selectExpr("coalesce(unix_seconds(max(minute_start)), -1)").first()[0]
         if touched := self._parts_met_by(added, since):
-            added += self._stage_rows(self.without_keys(touched, added, self.rollup.keys), final_before)
-        self.commit(added, touched)
+            kept = self._filed(self.without_keys(touched, added, self.rollup.keys), final_before)
+            added += self.stage(kept, ["minute_start"])
+        self.commit(added, touched, self.pending([Load(_RECOMPUTED, latest)]))
+
+    def recomputed_through(self) -> datetime | None:
+        """The latest minute that ``upsert`` has written. Up to it, the table may count logs that no load names."""
+        seconds = self.last_sequence(_RECOMPUTED)
+        return None if seconds is None else datetime.fromtimestamp(seconds, UTC)
 
     def refresh(self, sessions: DataFrame, as_of: datetime, lookback: timedelta = LOOKBACK) -> None:
         """Recompute the minutes from ``lookback`` before ``as_of`` through ``as_of``, so that late logs count."""
@@ -70,26 +80,33 @@ class RollupTable(ManagedTable):
         self.upsert(filter_time(sessions, start, as_of, "ts"), since=start, final_before=start)
 
     def _parts_met_by(self, added: Sequence[Part], since: datetime | None) -> list[Part]:
-        """In the days of ``added``, the parts that may hold minutes from ``since`` on, or all if there are too many."""
+        """In the days of ``added``, the open parts and the final ones that may share a minute with it.
+
+        A day with too many parts gives them all.
+        """
         days: dict[str, list[Part]] = {_day_folder(part): [] for part in added}
         for part in self.parts():
             days.get(_day_folder(part), []).append(part)
-
-        def is_settled(part: Part) -> bool:
-            return None not in (since, part["final_before"]) and int(part["final_before"]) <= since.timestamp()
-
-        crowded = {day for day, parts in days.items() if len(parts) > MAX_FOLDERS_PER_DAY}
-        return [part for day, parts in days.items() for part in parts if day in crowded or not is_settled(part)]
+        roomy = [part for parts in days.values() if len(parts) <= MAX_FOLDERS_PER_DAY for part in parts]
+        spared = {part for part in roomy if part["final_before"] is not None}
+        if since is not None:
+            spared = {part for part in spared if int(part["final_before"]) <= since.timestamp()}
+        elif spared:
+            minute, in_question = "unix_seconds(minute_start)", set(map(_day_folder, spared))
+            new = self.read(part for part in added if _day_folder(part) in in_question).selectExpr(minute).distinct()
+            spared -= set(self.parts_where(one_of(minute, [seconds for (seconds,) in new.collect()]), sorted(spared)))
+        return [part for parts in days.values() for part in parts if part not in spared]
 
     def _stage_groups(self, groups: DataFrame, final_before: datetime | None) -> list[Part]:
+        """Groups are brought together by day while they are narrow, and enriched afterwards."""
         locations = None if self._lookups.geo_ranges is None else self._lookups.locations
-        return self._stage_rows(enrich_rollup(groups, self.rollup, locations), final_before)
+        return self.stage(enrich_rollup(self._filed(groups, final_before), self.rollup, locations), ["minute_start"])
 
-    def _stage_rows(self, rows: DataFrame, final_before: datetime | None) -> list[Part]:
+    def _filed(self, rows: DataFrame, final_before: datetime | None) -> DataFrame:
         limit = int((final_before or datetime.min.replace(tzinfo=UTC)).timestamp())
         folder = only_if(f"unix_seconds(minute_start) < {limit}", f"{limit}L")
         filed = derive(rows, day=utc_date("minute_start"), final_before=folder)
-        return self.stage(filed.hint("rebalance", *self.rollup.folders, "day"), ["minute_start"])
+        return filed.hint("rebalance", *self.rollup.folders, "day")
 
 
 def _day_folder(part: Part) -> str:
@@ -97,8 +114,12 @@ def _day_folder(part: Part) -> str:
 
 
 def arrival_minutes(sessions: DataFrame) -> tuple[datetime, datetime] | None:
-    """The minutes in which the first and the last of these logs arrived; None if there are none."""
-    bounds = sessions.selectExpr("unix_seconds(min(received_at))", "unix_seconds(max(received_at))").first()
+    return minute_span(sessions, "received_at")
+
+
+def minute_span(sessions: DataFrame, time: str) -> tuple[datetime, datetime] | None:
+    """The minutes of the first and the last ``time`` of these logs; None if there are none."""
+    bounds = sessions.selectExpr(f"unix_seconds(min({time}))", f"unix_seconds(max({time}))").first()
     if bounds[0] is None:
         return None
     first, last = (datetime.fromtimestamp(seconds, UTC).replace(second=0) for seconds in bounds)

@@ -29,7 +29,9 @@ MEASURES = {
     "duration_ns": nanoseconds("duration"),
     **{f"count{engine}": f"count{engine}" for engine in ENGINES},
 }
-STATISTICS = {"count": "BIGINT", "min": "BIGINT", "max": "BIGINT", "avg": "DOUBLE", "sum": "BIGINT"}
+# Holds the sum of any number of 64-bit values, so that no order of adding them can overflow.
+EXACT_SUM = "DECIMAL(38, 0)"
+STATISTICS = {"count": "BIGINT", "min": "BIGINT", "max": "BIGINT", "avg": "DOUBLE", "sum": EXACT_SUM}
 
 # What all rolled-up logs have in common. Grouping leaves it out, and stored rows get it back.
 CONSTANTS = {"stream_type": "transforms", "log_type": "traffic", "subtype": "forward", "policytype": "policy"}
@@ -155,15 +157,14 @@ BY_LOCALITY = Rollup(
 def bucket_stats(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
     """Per group, the logs with a session id, and count, min, max, avg and sum of each measure.
 
-    Null keys form groups of their own. A sum is 0 without values and null beyond 64 bits.
+    Null keys form groups of their own. Sums are exact, and 0 without values.
     """
     statistics = {
         name: {
             "count": f"count({name})",
             "min": f"min({name})",
             "max": f"max({name})",
-            "avg": f"try_divide(sum(CAST({name} AS DOUBLE)), count({name}))",
-            "sum": f"IF(count({name}) = 0, 0, try_sum({name}))",
+            **_mean_and_sum(f"sum(CAST({name} AS {EXACT_SUM}))", f"count({name})"),
         }
         for name in measures
     }
@@ -176,17 +177,20 @@ def merge_stats(partial: DataFrame, rollup: Rollup) -> DataFrame:
     """Combine rows of ``bucket_stats`` over disjoint logs into what all those logs together would give."""
     statistics = {}
     for name in rollup.measures:
-        count, lowest, highest, mean, total = (f"stats.{name}_{statistic}" for statistic in STATISTICS)
+        count, lowest, highest, _, total = (f"stats.{name}_{statistic}" for statistic in STATISTICS)
         statistics[name] = {
             "count": f"sum({count})",
             "min": f"min({lowest})",
             "max": f"max({highest})",
-            "avg": f"try_divide(sum(coalesce({total}, {mean} * {count})), sum({count}))",
-            "sum": only_if(f"bool_and({total} IS NOT NULL)", f"try_sum({total})"),
+            **_mean_and_sum(f"sum({total})", f"sum({count})"),
         }
     return aggregate(partial, rollup.keys, sessions="sum(sessions)", **_stats(statistics))
 
 
+def _mean_and_sum(total: str, count: str) -> dict[str, str]:
+    return {"avg": f"try_divide(CAST({total} AS DOUBLE), {count})", "sum": f"coalesce({total}, 0)"}
+
+
 def _stats(statistics: Mapping[str, Mapping[str, str]]) -> dict[str, str]:
     """All statistics as one struct, which later steps copy in one piece and Parquet still stores by column."""
     members = {f"{name}_{statistic}": expr for name, exprs in statistics.items() for statistic, expr in exprs.items()}
@@ -214,9 +218,14 @@ def enrich_rollup(rows: DataFrame, rollup: Rollup, locations: RangeIndex | None
 
 
 def pack_statistics(rows: DataFrame, rollup: Rollup, *kept: str) -> DataFrame:
-    """The keys, ``kept``, the session count, and one array per statistic that lists the measures in order."""
-    arrays = {
-        f"stats_{statistic}": f"array({', '.join(f'stats.{name}_{statistic}' for name in rollup.measures)})"
-        for statistic in STATISTICS
-    }
+    """The keys, ``kept``, the session count, and one array per statistic that lists the measures in order.
+
+    Sums are narrowed to 64 bits, and are null beyond.
+    """
+
+    def listed(statistic: str) -> str:
+        members = [f"stats.{name}_{statistic}" for name in rollup.measures]
+        return ", ".join(f"try_cast({member} AS BIGINT)" if statistic == "sum" else member for member in members)
+
+    arrays = {f"stats_{statistic}": f"array({listed(statistic)})" for statistic in STATISTICS}
     return select(rows, *rollup.keys, *kept, "sessions", **arrays)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moatlog.functions.sql import quote
 from moatlog.jobs.ingest import Ingest
+from moatlog.jobs.load_report import LoadReport
 from moatlog.jobs.rollup_table import LOOKBACK, REFRESH_INTERVAL, RollupTable, arrival_minutes
 from moatlog.operators.frames import select
 from moatlog.operators.lookups import Lookups
@@ -54,7 +55,8 @@ def rollup_from_log_store(
     locations = Lookups.load(spark, lookup_dir or data_dir, "geo_ranges")
     table = RollupTable(spark, rollup_dir or f"{folder}/rollup", BY_DIRECTION, locations)
     events, loads = store.undelivered(table, ["fgt.traffic"])
-    table.accumulate(to_session_logs(events, lookups.ip_protocols), loads)
+    open_since = LoadReport(store).latest_arrival(["fgt"]).replace(second=0, microsecond=0) - LOOKBACK
+    table.accumulate(to_session_logs(events, lookups.ip_protocols), loads, final_before=open_since)
     return pack_statistics(table.read(), BY_DIRECTION)
 
 
@@ -85,7 +87,7 @@ def refresh_rollup_upsert(spark: SparkSession, data_dir: str, output_dir: str |
 def refresh_locality_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run, by itself, the refresh of the private/public rollup that falls due after the latest arrival.
 
-    ``output_dir`` may be that of ``stream_locality_rollup``, once the stream has caught up. An empty table is
+    ``output_dir`` may be that of ``stream_locality_rollup`` while that stream is stopped. An empty table is
     first filled with all that had arrived by the refresh before.
     """
     sessions = session_logs(spark, data_dir)

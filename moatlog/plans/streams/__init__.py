@@ -6,6 +6,7 @@ Called again with the same ``output_dir``, which holds the checkpoint, a plan re
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from moatlog.jobs.rollup_table import REFRESH_INTERVAL, RollupTable
 from moatlog.operators.frames import select
 from moatlog.operators.lookups import Lookups
 from moatlog.operators.rollups import BY_DIRECTION, BY_LOCALITY, pack_statistics
+from moatlog.plans.inputs import session_logs
 from moatlog.products.fgt import route_name
 from moatlog.settings import IngestSettings
 from moatlog.sources.exports import read_bulk
@@ -32,6 +34,11 @@ def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_sessions(spark, table_path(data_dir, "fw_traffic"))
 
 
+def _follow(data_dir: str, table: RollupTable, folder: str, **options) -> None:
+    sessions, read_landed = _sessions(table.spark, data_dir), partial(session_logs, table.spark, data_dir)
+    stream_rollup(sessions, table, f"{folder}/checkpoint", read_landed=read_landed, **options).awaitTermination()
+
+
 def ingest_fgt_stream(
     spark: SparkSession,
     data_dir: str,
@@ -102,7 +109,7 @@ def stream_minute_rollup(spark: SparkSession, data_dir: str, output_dir: str | N
     """The one-minute direction rollup, without the logs that arrived after their minute was final."""
     folder = output_folder(spark, "rollup", output_dir)
     table = RollupTable(spark, f"{folder}/rollup", BY_DIRECTION)
-    stream_rollup(_sessions(spark, data_dir), table, f"{folder}/checkpoint").awaitTermination()
+    _follow(data_dir, table, folder)
     return pack_statistics(table.read(), BY_DIRECTION)
 
 
@@ -113,8 +120,7 @@ def stream_locality_rollup(
     folder = output_folder(spark, "rollup", output_dir)
     lookups = Lookups.load(spark, lookup_dir or data_dir, "ip_protocols", "code_labels", "geo_ranges")
     table = RollupTable(spark, f"{folder}/rollup", BY_LOCALITY, lookups)
-    query = stream_rollup(_sessions(spark, data_dir), table, f"{folder}/checkpoint", refresh_every=REFRESH_INTERVAL)
-    query.awaitTermination()
+    _follow(data_dir, table, folder, refresh_every=REFRESH_INTERVAL)
     return pack_statistics(table.read(), BY_LOCALITY, "week_start")
 
 

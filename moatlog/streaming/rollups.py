@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from moatlog.functions.sql import quote
 from moatlog.functions.times import MINUTE, period_start, utc_date
-from moatlog.jobs.rollup_table import LOOKBACK, RollupTable, arrival_minutes
+from moatlog.jobs.rollup_table import LOOKBACK, RollupTable, arrival_minutes, minute_span
+from moatlog.operators.filters import filter_time
 from moatlog.operators.frames import aggregate, derive
 from moatlog.operators.sessions import METRICS, MINUTE_START, with_direction
 from moatlog.sources.managed import Load, ManagedTable
@@ -22,6 +25,7 @@ def stream_rollup(
     lookback: timedelta = LOOKBACK,
     refresh_every: timedelta = timedelta(minutes=1),
     interval: str | None = None,
+    read_landed: Callable[[], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Keep the table as if its last ``lookback`` were refreshed at each multiple of ``refresh_every``.
 
@@ -29,16 +33,30 @@ def stream_rollup(
     A watermark would let one clock that runs ahead close everybody's minutes, and would tie the
     result to the order of files. Here a row's own two times decide, and the open minutes live in the
     table, so the stream itself holds no state.
+
+    A refresh that ran by itself may have counted logs that the stream has yet to read. Minutes up to that refresh
+    are therefore recomputed, from all that ``read_landed`` returns, and only later ones are added to.
     """
+    final = f"timestamp_seconds(unix_seconds({MINUTE_START}) + {int(lookback.total_seconds())})"
+    in_time = f"received_at <= {period_start(final, int(refresh_every.total_seconds()))}"
+
+    def recompute(logs: DataFrame) -> None:
+        if minutes := minute_span(logs, "ts"):
+            if read_landed is None:
+                raise ValueError(f"{table.root} was refreshed outside the stream, which now needs read_landed")
+            table.upsert(filter_time(read_landed().where(in_time), *minutes, "ts"), minutes[0], minutes[0])
 
     def merge(batch: DataFrame, load: Load) -> None:
-        if table.pending([load]) and (arrivals := arrival_minutes(batch)):
+        if not table.pending([load]):
+            return
+        if refreshed := table.recomputed_through():
+            recompute(batch.where(f"{MINUTE_START} <= {quote(refreshed)}"))
+            batch = batch.where(f"{MINUTE_START} > {quote(refreshed)}")
+        if arrivals := arrival_minutes(batch):
             table.accumulate(batch, [load], *(minute - lookback for minute in arrivals))
-            table.purge(PURGE_GRACE_SECONDS)
+        table.purge(PURGE_GRACE_SECONDS)
 
-    final = f"timestamp_seconds(unix_seconds({MINUTE_START}) + {int(lookback.total_seconds())})"
-    last_refresh = period_start(final, int(refresh_every.total_seconds()))
-    return for_each_batch(sessions.where(f"received_at <= {last_refresh}"), merge, checkpoint_dir, interval)
+    return for_each_batch(sessions.where(in_time), merge, checkpoint_dir, interval)
 
 
 class LiveTraffic(ManagedTable):
