@@ -1,24 +1,12 @@
-"""URLs and user agents."""
+"""URLs."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
-
-from moatlog.functions.sql import case, null_if_empty, only_if, quote, substitute
+from moatlog.functions.sql import only_if, quote, substitute
 
 _SCHEME = r"^([A-Za-z][A-Za-z0-9+.-]*+)://"
 # Spark's parse_url refuses spaces in paths and underscores in hosts, both common in logs.
 _URL = rf"(?s){_SCHEME}(?:([^/?#]*)@)?([^/?#]*?)(?::(\d{{1,5}}))?(?![^/?#])([^?#]*+)(?:\?([^#]*+))?(?:#(.*))?"
-_NO_TEXT = "CAST(NULL AS STRING)"
-
-
-class AgentRule(NamedTuple):
-    """Recognises one browser, operating system or device. The regex's first group is the version."""
-
-    kind: str
-    regex: str
-    label: str
 
 
 def is_absolute_url(url: str) -> str:
@@ -44,19 +32,3 @@ def url_parts(pieces: str) -> dict[str, str]:
     }
     present = {name: only_if(f"{part} <> ''", part) for name, part in parts.items()}
     return present | {"port": f"try_cast({port} AS INT)"}
-
-
-def agent_label(agent: str, rules: Sequence[AgentRule], kind: str) -> str:
-    """The label of the first rule of ``kind`` that is found in the user agent."""
-    branches = ((f"{agent} RLIKE {quote(rule.regex)}", quote(rule.label)) for rule in rules if rule.kind == kind)
-    return case(branches, _NO_TEXT)
-
-
-def agent_version(agent: str, rules: Sequence[AgentRule], kind: str) -> str:
-    """The version captured by that same rule. An added empty group serves rules that have none."""
-    branches = (
-        (f"{agent} RLIKE {quote(rule.regex)}", f"regexp_extract({agent}, {quote(f'(?:{rule.regex})()')}, 1)")
-        for rule in rules
-        if rule.kind == kind
-    )
-    return null_if_empty(case(branches, _NO_TEXT))

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 
 from moatlog.functions import network
 from moatlog.functions.addresses import address_key, key_in_blocks
+from moatlog.functions.agents import AgentRule, agent_label, agent_version, matching_rules
 from moatlog.functions.domains import domain_parts
 from moatlog.functions.sql import let, only_if
 from moatlog.functions.times import calendar_fields, local_seconds
-from moatlog.functions.web import AgentRule, agent_label, agent_version, url_parts, url_pieces
+from moatlog.functions.web import url_parts, url_pieces
 from moatlog.operators.frames import derive, fill
 from moatlog.operators.ranges import RangeIndex
 from moatlog.settings import DEFAULT_SETTINGS, IngestSettings
@@ -90,15 +91,16 @@ def add_domain_parts(events: DataFrame, rules: Sequence[str], prefixes: Mapping[
 
 def add_user_agent(events: DataFrame, rules: Sequence[AgentRule]) -> DataFrame:
     """Add the browser, operating system and device type that ``user_agent_original`` reveals."""
-    agent = "user_agent_original"
-    return derive(
-        events,
-        user_agent_name=agent_label(agent, rules, "browser"),
-        user_agent_version=agent_version(agent, rules, "browser"),
-        user_agent_os_name=agent_label(agent, rules, "os"),
-        user_agent_os_version=agent_version(agent, rules, "os"),
-        user_agent_device_type=agent_label(agent, rules, "device"),
+    agent, matched = "user_agent_original", "_agent_rules"
+    described = derive(
+        derive(events, **{matched: matching_rules(agent, rules)}),
+        user_agent_name=agent_label(matched, "browser"),
+        user_agent_version=agent_version(agent, matched, "browser"),
+        user_agent_os_name=agent_label(matched, "os"),
+        user_agent_os_version=agent_version(agent, matched, "os"),
+        user_agent_device_type=agent_label(matched, "device"),
     )
+    return described.drop(matched)
 
 
 def add_calendar_fields(events: DataFrame) -> DataFrame:

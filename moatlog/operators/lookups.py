@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moatlog.functions.addresses import address_key, key_in_blocks
+from moatlog.functions.agents import AgentRule
 from moatlog.functions.network import LOCALITIES, PRIVATE_IPV4
 from moatlog.functions.payloads import Layouts
 from moatlog.functions.sql import case, only_if
-from moatlog.functions.web import AgentRule
 from moatlog.operators.catalog import FieldTypes, csv_layouts, field_types
 from moatlog.operators.frames import aggregate, broadcast_if_small, collect_bounded, derive, fill, select
 from moatlog.operators.ranges import RangeIndex
 from moatlog.sources.tables import read_table
 
 # Rules are compiled into expressions. The limits lie well above the sizes of the public rule lists.
-MAX_AGENT_RULES = 2_000
+MAX_AGENT_RULES = 20_000
 MAX_SUFFIX_RULES = 50_000
 
 

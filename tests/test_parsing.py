@@ -5,9 +5,10 @@ from datetime import UTC, date, datetime, timedelta
 import pytest
 
 from moatlog.functions import payloads, text, times
+from moatlog.functions.agents import AgentRule, agent_label, agent_version, matching_rules
 from moatlog.functions.domains import domain_parts
 from moatlog.functions.sql import quote, struct
-from moatlog.functions.web import AgentRule, agent_label, agent_version, url_parts, url_pieces
+from moatlog.functions.web import url_parts, url_pieces
 from moatlog.operators import details
 from moatlog.operators.parsing import decode_envelope, parse_lines, tag_failures
 from moatlog.settings import IngestSettings
@@ -212,7 +213,8 @@ def test_the_first_agent_rule_of_a_kind_wins(spark):
         AgentRule("browser", "Curl|Wget", "Tool"),
         AgentRule("os", "e", "E"),
     ]
-    both = f"array({agent_label('text', rules, 'browser')}, {agent_version('text', rules, 'browser')})"
+    matched = matching_rules("text", rules)
+    both = f"array({agent_label(matched, 'browser')}, {agent_version('text', matched, 'browser')})"
     check(
         spark,
         both,
