@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from moatlog.functions.addresses import in_blocks, key_in_blocks
-from moatlog.functions.sql import case, let, one_of, only_if, quote
+from moatlog.functions.sql import capture, case, let, matches, one_of, only_if, quote
 
 # Special-purpose address blocks by class. The first class that holds an address names it.
 ADDRESS_CLASSES = {
@@ -50,6 +50,11 @@ DIRECTIONS = ("external", "inbound", "outbound", "internal")
 # IP protocols by whether their flows are told apart by ports or by message type.
 PORT_PROTOCOLS = {"tcp": 6, "udp": 17, "sctp": 132}
 ICMP_PROTOCOLS = (1, 58)
+# The ICMP and ICMPv6 types of the requests and replies that the Community ID pairs, echo first.
+ICMP_PAIRS = {
+    1: ((8, 0), (10, 9), (13, 14), (15, 16), (17, 18)),
+    58: ((128, 129), (130, 131), (133, 134), (135, 136), (139, 140), (144, 145)),
+}
 
 
 def expand_networks(networks: Iterable[str]) -> list[str]:
@@ -88,13 +93,9 @@ def community_id(
 ) -> str:
     """The Community ID (version 1) of a flow, which is the same in both directions and across tools.
 
-    It is null for ICMP, whose hash needs the message type and code that session logs lack.
+    It is null for ICMP, which has no ports; ``icmp_community_id`` takes the message's type and code instead.
     """
-    if not 0 <= seed <= 0xFFFF:
-        raise ValueError(f"a Community ID seed has 16 bits, got {seed}")
-    source_first = (
-        f"{source_key} < {destination_key} OR {source_key} = {destination_key} AND {source_port} <= {destination_port}"
-    )
+    source_first = _comes_first(source_key, source_port, destination_key, destination_port)
     packed_ports = (
         f"IF({source_first}, shiftleft({source_port}, 16) | {destination_port},"
         f" shiftleft({destination_port}, 16) | {source_port})"
@@ -106,15 +107,64 @@ def community_id(
         ]
     )
     keys = f"{source_key}, {destination_key}"
-    flow = (
-        f"concat('{seed:04X}', substr(least({keys}), 2), substr(greatest({keys}), 2),"
-        f" lpad(hex({protocol}), 2, '0'), '00', {ports})"
-    )
     hashable = (
         f"length({source_key}) = length({destination_key})"
         f" AND {protocol} >= 0 AND {protocol} <= 255 AND NOT {one_of(protocol, ICMP_PROTOCOLS)}"
     )
-    return only_if(hashable, f"concat('1:', base64(unhex(sha1(unhex({flow})))))")
+    return only_if(hashable, _flow_hash(seed, f"least({keys})", f"greatest({keys})", protocol, ports))
+
+
+def icmp_counterpart(protocol: str, message_type: str) -> str:
+    """The type that answers an ICMP message of this type, or that it answers; null for a one-way message."""
+    return case(
+        (f"{protocol} = {number} AND {message_type} = {own}", str(other))
+        for number, pairs in ICMP_PAIRS.items()
+        for pair in pairs
+        for own, other in (pair, pair[::-1])
+    )
+
+
+def icmp_community_id(
+    source_key: str, destination_key: str, protocol: str, message_type: str, code: str, seed: int = 0
+) -> str:
+    """The Community ID of an ICMP message; null for other protocols, and unless type and code are 0 to 255.
+
+    A request and its reply share one. Any other message is a flow in one direction, of which its code is a part.
+    """
+    is_forward = f"answer IS NULL OR {_comes_first(source_key, message_type, destination_key, 'answer')}"
+    forward, backward = (
+        _flow_hash(seed, *keys, protocol, f"lpad(hex(shiftleft({first}, 16) | {second}), 8, '0')")
+        for *keys, first, second in (
+            (source_key, destination_key, message_type, f"coalesce(answer, {code})"),
+            (destination_key, source_key, "answer", message_type),
+        )
+    )
+    in_range = " AND ".join(f"{number} >= 0 AND {number} <= 255" for number in (message_type, code))
+    hashable = f"length({source_key}) = length({destination_key}) AND {one_of(protocol, ICMP_PROTOCOLS)} AND {in_range}"
+    flow_hash = let("answer", icmp_counterpart(protocol, message_type), f"IF({is_forward}, {forward}, {backward})")
+    return only_if(hashable, flow_hash)
+
+
+def icmp_message(protocol: str, service: str) -> dict[str, str]:
+    """The ``icmp_type`` and ``icmp_code`` that a firewall's name of a service tells: 'PING', or 'icmp/3/1'."""
+    is_ping, numbers = matches(service, "(?i)ping6?"), r"(?i)^icmp6?/(\d{1,3})/(\d{1,3})\z"
+    echo_request = case((f"{protocol} = {number}", str(pairs[0][0])) for number, pairs in ICMP_PAIRS.items())
+    return {
+        "icmp_type": case([(is_ping, echo_request)], f"try_cast({capture(service, numbers, 1)} AS INT)"),
+        "icmp_code": case([(is_ping, "0")], f"try_cast({capture(service, numbers, 2)} AS INT)"),
+    }
+
+
+def _comes_first(key: str, port: str, other_key: str, other_port: str) -> str:
+    return f"{key} < {other_key} OR {key} = {other_key} AND {port} <= {other_port}"
+
+
+def _flow_hash(seed: int, first_key: str, second_key: str, protocol: str, ports: str) -> str:
+    if not 0 <= seed <= 0xFFFF:
+        raise ValueError(f"a Community ID seed has 16 bits, got {seed}")
+    addresses = f"substr({first_key}, 2), substr({second_key}, 2)"
+    flow = f"concat('{seed:04X}', {addresses}, lpad(hex({protocol}), 2, '0'), '00', {ports})"
+    return f"concat('1:', base64(unhex(sha1(unhex({flow})))))"
 
 
 def transport_port(transport: str, port: str) -> str:

@@ -5,20 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moatlog.functions import network, web
-from moatlog.functions.sql import switch
+from moatlog.functions.sql import one_of, switch
 from moatlog.functions.text import field
+from moatlog.jobs.range_table import RangeTable
 from moatlog.operators import enrich, lookups
-from moatlog.operators.frames import derive, fan_out, select
+from moatlog.operators.frames import aggregate, derive, fan_out, select
 from moatlog.operators.lookups import Lookups
 from moatlog.operators.parsing import having_fields, mentions
+from moatlog.operators.range_layers import Layer
 from moatlog.plans.inputs import parsed_lines, product_lines, session_logs
-from moatlog.sources.tables import SCHEMAS, read_lookup_csv
+from moatlog.sources.storage import run_folder
+from moatlog.sources.tables import SCHEMAS, read_lookup_csv, read_table
 
 # Public blocks that belong to the site.
 SITE_NETWORKS = ("203.0.113.0/24",)
 
 _ADDRESSES = {"source": "srcip", "source_nat": "transip", "destination": "dstip", "destination_nat": "tranip"}
 _HOST_NAME_FIELDS = ("qname", "hostname", "sni")
+_SOFTWARE = {
+    "browser": "user_agent_name",
+    "browser_version": "user_agent_version",
+    "os_name": "user_agent_os_name",
+    "os_version": "user_agent_os_version",
+    "device_type": "user_agent_device_type",
+}
 _USER_AGENT_FIELDS = {
     "fgt": "agent",
     "panos": "user_agent",
@@ -56,6 +66,33 @@ def community_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return select(_keyed_sessions(spark, data_dir, *enrich.SIDES), "log_id", community_id=flow_hash)
 
 
+def icmp_flow_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flow hash of every ICMP session, from the message type and code that the name of its service tells."""
+    sessions = _keyed_sessions(spark, data_dir, *enrich.SIDES).where(one_of("proto", network.ICMP_PROTOCOLS))
+    message = network.icmp_message("proto", "service")
+    flow_hash = network.icmp_community_id("source_key", "destination_key", "proto", *message)
+    return select(derive(sessions, **message), "log_id", "srcip", "dstip", "proto", *message, community_id=flow_hash)
+
+
+def flatten_address_ranges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge locations and the nested asset inventory into disjoint address ranges, and count the sessions of each."""
+    layers = {
+        "locations": Layer(read_table(spark, data_dir, "geo_ranges"), ["country_iso_code", "city", "asn"]),
+        "assets": Layer(read_table(spark, data_dir, "assets"), ["asset_role", "critical"], "(prefix_length, asset_id)"),
+    }
+    table = RangeTable.build(layers, run_folder(spark, "ranges", output_dir))
+    sides = {"source_sessions": "srcip", "destination_sessions": "dstip"}
+    return select(
+        table.count_rows(session_logs(spark, data_dir), **sides),
+        "ip_version",
+        "lower(substr(first_key, 2)) AS first_address",
+        "lower(substr(last_key, 2)) AS last_address",
+        "transform(blocks, block -> concat(lower(substr(block.key, 2)), '/', block.length)) AS blocks",
+        *(column for layer in layers.values() for column in layer.columns),
+        *sides,
+    )
+
+
 def lookup_protocol_category(spark: SparkSession, data_dir: str, protocols_csv: str | None = None) -> DataFrame:
     """Every session's transport, service key and kind of service. Protocols may come from a CSV file."""
     tables = Lookups.load(spark, data_dir, "code_labels", "ip_protocols")
@@ -107,22 +144,26 @@ def split_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return select(split, "line_id", is_absolute=web.is_absolute_url("url"), **web.url_parts("pieces"))
 
 
-def parse_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Browser, operating system and device type behind every user agent that a firewall logged."""
+def _logged_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     agent = switch("listener", {listener: field(key) for listener, key in _USER_AGENT_FIELDS.items()})
     lines = parsed_lines(spark, data_dir, *_USER_AGENT_FIELDS).where(f"listener <> 'fgt' OR {mentions(['agent='])}")
-    lines = derive(lines, user_agent_original=agent)
+    return derive(lines, user_agent_original=agent).where("user_agent_original IS NOT NULL")
+
+
+def parse_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Browser, operating system and device type behind every user agent that a firewall logged."""
     rules = Lookups.load(spark, data_dir, "agent_rules").ordered_agent_rules
-    return select(
-        enrich.add_user_agent(lines.where("user_agent_original IS NOT NULL"), rules),
-        "listener", "line_id",
-        user_agent="user_agent_original",
-        browser="user_agent_name",
-        browser_version="user_agent_version",
-        os_name="user_agent_os_name",
-        os_version="user_agent_os_version",
-        device_type="user_agent_device_type",
-    )
+    described = enrich.add_user_agent(_logged_agents(spark, data_dir), rules)
+    return select(described, "listener", "line_id", user_agent="user_agent_original", **_SOFTWARE)
+
+
+def user_agent_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which browsers, systems and devices are in use, and since when. Rules are tried once per distinct user agent."""
+    seen = {"lines": "count(*)", "first_seen": "min(event_time)", "last_seen": "max(event_time)"}
+    agents = aggregate(_logged_agents(spark, data_dir), ["user_agent_original"], **seen)
+    described = enrich.add_user_agent(agents, Lookups.load(spark, data_dir, "agent_rules").ordered_agent_rules)
+    totals = {"lines": "sum(lines)", "first_seen": "min(first_seen)", "last_seen": "max(last_seen)"}
+    return aggregate(select(described, *seen, **_SOFTWARE), _SOFTWARE, user_agents="count(*)", **totals)
 
 
 def categorize_events(spark: SparkSession, data_dir: str) -> DataFrame:
