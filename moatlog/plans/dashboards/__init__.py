@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moatlog.analytics import estimates, events, panels, policies, traffic
+from moatlog.analytics.stream_picker import Leading, pick_streams
+from moatlog.functions.sql import quote
 from moatlog.functions.text import field
+from moatlog.jobs.load_report import LoadReport
+from moatlog.jobs.rollup_tiers import TrafficTiers
+from moatlog.jobs.session_sets import Period, SessionSets
 from moatlog.jobs.star_schema import StarSchema
 from moatlog.operators.filters import ANY_VALUE, Terms
-from moatlog.operators.frames import union_all
+from moatlog.operators.frames import select, union_all
 from moatlog.operators.lookups import Lookups
 from moatlog.operators.parsing import decode_envelope, of_type
 from moatlog.plans.inputs import (
@@ -25,8 +31,18 @@ from moatlog.plans.inputs import (
 )
 from moatlog.sources.managed import ManagedTable
 from moatlog.sources.storage import output_folder, run_folder
-from moatlog.sources.tables import read_table
+from moatlog.sources.tables import read_table, table_path
 
+CHARTED_PERIODS = {
+    "long": (datetime(2024, 1, 26, 7, 13, 20), datetime(2024, 2, 6, 18, 47, 5)),
+    "day": (datetime(2024, 1, 31), datetime(2024, 2, 1)),
+    "short": (datetime(2024, 2, 1, 13, 20, 30), datetime(2024, 2, 1, 16, 40, 10)),
+}
+COUNTED_PERIODS = {
+    "day": Period(each="day"),
+    "week": Period(each="week"),
+    "custom": Period(datetime(2024, 1, 26, 7), datetime(2024, 2, 6, 19)),
+}
 MAIN_STREAMS = {
     "stream.virtual_domain": ["root", "dmz", "vsys1"],
     "stream.log_type": ["traffic", "utm", "event", "TRAFFIC", "THREAT"],
@@ -158,11 +174,46 @@ def dashboards_from_log_store(
 ) -> DataFrame:
     """Ingest both firewalls' new lines, and fill the panels for the day up to the latest arrival from the store."""
     store = ingested(spark, data_dir, output_dir, panels.FIREWALLS, FIREWALL_LOOKUPS)
-    latest = store.read().selectExpr("coalesce(unix_micros(max(event.created)), 0)").first()[0]
-    end = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=latest)
+    end = LoadReport(store).latest_arrival(panels.FIREWALLS)
     return panels.dashboard_panels(store, end - span, end, selectors)
 
 
+def stream_picker_from_log_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lookup_dir: str | None = None
+) -> DataFrame:
+    """Ingest both firewalls' new lines, and fill the filter boxes and stream lists for all time and the latest day."""
+    store = ingested(spark, data_dir, output_dir, panels.FIREWALLS, FIREWALL_LOOKUPS, lookup_dir=lookup_dir)
+    end = LoadReport(store).latest_arrival(panels.FIREWALLS)
+    choices = {"firewall": Leading(3), "vdom": MAIN_STREAMS["stream.virtual_domain"]}
+    periods = {"all": (), "recent": (end - timedelta(hours=24), end)}
+    return union_all(
+        select(pick_streams(store, choices, *span), f"{quote(name)} AS period", "*") for name, span in periods.items()
+    )
+
+
+def dashboards_from_rollup_tiers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lookup_dir: str | None = None,
+    periods: Mapping[str, tuple[datetime, datetime]] = CHARTED_PERIODS,
+) -> DataFrame:
+    """Add new logs to the minute, hour and day rollups, and chart the traffic of some periods from those."""
+    lookups = Lookups.load(spark, lookup_dir or data_dir, "geo_ranges")
+    tiers = TrafficTiers.in_folder(spark, output_folder(spark, "tiers", output_dir), lookups)
+    tiers.load(table_path(data_dir, "fw_traffic"))
+    return tiers.panels(periods)
+
+
+def session_counts_by_period(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: Mapping[str, Period] = COUNTED_PERIODS
+) -> DataFrame:
+    """Add new logs to the hourly sets of session ids, and count the distinct sessions of some periods from those."""
+    sets = SessionSets(spark, output_folder(spark, "session-sets", output_dir))
+    sets.add(*new_sessions(spark, data_dir, sets))
+    return sets.count(periods)
+
+
 def session_star_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, lookup_dir: str | None = None
 ) -> DataFrame:

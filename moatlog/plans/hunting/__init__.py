@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moatlog.analytics import events, hunts, streams, traffic
+from moatlog.analytics import events, hunts, nested, streams, traffic
+from moatlog.analytics.panels import FIREWALLS
+from moatlog.detection import indicators
 from moatlog.functions.text import field
+from moatlog.jobs.backfill import type_stored_fields
 from moatlog.operators import filters
 from moatlog.operators.frames import select
+from moatlog.operators.lookups import Lookups
+from moatlog.operators.parsing import JSON_LISTENERS
 from moatlog.operators.sessions import with_direction
 from moatlog.plans.inputs import FIREWALL_LOOKUPS, flow_lines, ingested, parsed_lines, product_lines, session_logs
+from moatlog.products import DEVICE_PRODUCTS, PRODUCTS
 from moatlog.products.fgt import LOG_TYPES
+from moatlog.search.address_index import AddressIndex
+from moatlog.search.criteria import Search
+from moatlog.search.store_search import search_store
+from moatlog.search.text_index import TextIndex
 from moatlog.settings import IngestSettings
+from moatlog.sources.log_store import listener_datasets
+from moatlog.sources.storage import run_folder
 
 WATCHED_NETWORKS = (
     "198.18.0.0/18", "198.18.32.0/20", "244.0.0.0/7", "10.0.2.11/32", "100.64.0.0/10",
@@ -25,6 +39,39 @@ SAVED_HUNTS = {
     "watched_network": hunts.address_in(["198.18.0.0/16", "fd00::/8"], "srcip", "dstip", "remip"),
     "malformed": hunts.MALFORMED,
 }
+SAVED_TEXT_SEARCHES = {
+    "rare": Search(terms=["hold timer"]),
+    "fragment": Search(terms=["ogin-fai"]),
+    "symbols": Search(terms=["probebot/2.0 (+http"]),
+    "accent": Search(terms=["PRüFUNG"]),
+    "short": Search(terms=["請求"]),
+    "combined": Search(terms=["nimbrix", "close"], excluded_terms=["guest wifi"]),
+    "unseen": Search(terms=["zq-never-sent"]),
+}
+SAVED_ADDRESS_SEARCHES = {
+    "host": Search(addresses=["10.0.2.11", "fd00::a"]),
+    "from_network": Search(sources=["198.18.0.0/18"]),
+    "to_network": Search(destinations=["244.0.0.0/7", "3fff::/24"]),
+    "pair": Search(
+        sources=["10.1.0.12-10.1.2.14"],
+        destinations=["10.0.0.0/22"],
+        start=datetime(2024, 1, 29),
+        end=datetime(2024, 2, 2, 23, 59),
+    ),
+}
+JSON_MEMBERS = {
+    "status_code": nested.integer_at("http_retcode"),
+    "client_source": nested.text_at("client", "src"),
+    "client_tags": nested.texts_at("client", "tags"),
+    "level": nested.text_at("metadata", "level"),
+    "retries": nested.integer_at("metadata", "retries"),
+}
+SAVED_JSON_HUNTS = {
+    "retried": "retries >= 3",
+    "error_level": "level = 'ERROR'",
+    "tagged_client": "array_contains(client_tags, 'b')",
+    "failed_client": "client_source IS NOT NULL AND status_code >= 400",
+}
 
 
 def search_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +89,7 @@ def search_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def hunt_typed_fields(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the key/value firewall's new lines with typed fields, and run the saved hunts on the store."""
     store = ingested(spark, data_dir, output_dir, ["fgt"], FIREWALL_LOOKUPS, IngestSettings(typed_fields=True))
+    type_stored_fields(store, ["fgt"], Lookups.load(spark, data_dir, "field_catalog"))
     shown = [
         *(hunts.TypedField("ip", name) for name in ("srcip", "dstip", "remip")),
         *(hunts.TypedField("long", name) for name in ("dstport", "sentbyte")),
@@ -49,6 +97,56 @@ def hunt_typed_fields(spark: SparkSession, data_dir: str, output_dir: str | None
     return hunts.run_hunts(store, SAVED_HUNTS, shown, [f"fgt.{log_type}" for log_type in LOG_TYPES])
 
 
+def hunt_nested_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the new JSON lines with their nesting and types, and run the saved hunts on their nested members."""
+    store = ingested(spark, data_dir, output_dir, JSON_LISTENERS, ["public_suffixes", "geo_ranges", "agent_rules"])
+    return nested.hunt_members(store, JSON_MEMBERS, SAVED_JSON_HUNTS)
+
+
+def indexed_text_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lookup_dir: str | None = None,
+    searches: Mapping[str, Search] = SAVED_TEXT_SEARCHES,
+) -> DataFrame:
+    """Store and index all devices' new lines, and search their payloads in the files that the index leaves."""
+    store = ingested(spark, data_dir, output_dir, DEVICE_PRODUCTS, Lookups.names(), lookup_dir=lookup_dir)
+    TextIndex(store).update()
+    found = search_store(store, searches).events.where("listener <> 'collector'")
+    return found.select("search_name", "listener", "line_id", "data_stream.dataset", "event_time", "message")
+
+
+def indexed_address_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lookup_dir: str | None = None,
+    searches: Mapping[str, Search] = SAVED_ADDRESS_SEARCHES,
+) -> DataFrame:
+    """Store both firewalls' new lines arranged by address, and search them for hosts, networks and ranges."""
+    store = ingested(spark, data_dir, output_dir, FIREWALLS, FIREWALL_LOOKUPS, lookup_dir=lookup_dir)
+    index = AddressIndex(store)
+    index.arrange()
+    index.update()
+    in_firewalls = {name: replace(search, datasets=listener_datasets(FIREWALLS)) for name, search in searches.items()}
+    return select(
+        search_store(store, in_firewalls).events,
+        "search_name", "listener", "line_id", "data_stream.dataset", "event_time",
+        source_ip="source.ip",
+        destination_ip="destination.ip",
+    )
+
+
+def indicator_retro_hunt(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store all new lines, write down what any product flagged, and find the hosts that ever touched it."""
+    store = ingested(spark, data_dir, output_dir, list(PRODUCTS), Lookups.names())
+    suffix_rules = Lookups.load(spark, data_dir, "public_suffixes").suffix_rules
+    folder = run_folder(spark, "indicators", f"{store.root}/_indicators")
+    indicators.collect_indicators(store, suffix_rules).write.parquet(folder)
+    return indicators.sweep(store, spark.read.parquet(folder), suffix_rules)
+
+
 def filter_by_networks(spark: SparkSession, data_dir: str, networks: Sequence[str] = WATCHED_NETWORKS) -> DataFrame:
     """The sessions that touch a watch list of IPv4 and IPv6 blocks, and on which side."""
     listed = {"source_listed": "srcip", "destination_listed": "dstip"}
