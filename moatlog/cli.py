@@ -9,11 +9,16 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from moatlog.config import Site
+from moatlog.jobs.backfill import backfill
 from moatlog.jobs.compaction import compact
+from moatlog.jobs.load_report import LoadReport
 from moatlog.jobs.retention import expire_logs
 from moatlog.operators.documents import to_json
-from moatlog.operators.filters import filter_terms, filter_text
+from moatlog.operators.filters import filter_terms
 from moatlog.plans.registry import plans
+from moatlog.search.address_index import AddressIndex
+from moatlog.search.criteria import Search
+from moatlog.search.store_search import INDEXES, search_store
 from moatlog.session import build_session
 from moatlog.sources.log_store import LogStore
 from moatlog.streaming.ingest import stream_ingest
@@ -38,7 +43,8 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _ingest(options: argparse.Namespace) -> None:
-    Site.load(options.site).ingest_job(build_session()).run()
+    site = Site.load(options.site)
+    site.update_indexes(site.ingest_job(build_session()).run())
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -46,27 +52,58 @@ def _stream(options: argparse.Namespace) -> None:
     if site.checkpoint is None:
         raise ValueError(f"{options.site} names no checkpoint")
     ingest = site.ingest_job(build_session())
-    stream_ingest(ingest, site.checkpoint, site.bulk_folder, options.interval).awaitTermination()
+    query = stream_ingest(ingest, site.checkpoint, site.bulk_folder, options.interval, after_batch=site.update_indexes)
+    query.awaitTermination()
 
 
 def _maintain(options: argparse.Namespace) -> None:
     site = Site.load(options.site)
     store = LogStore(build_session(), site.store)
     expire_logs(store, site.retention, options.as_of)
-    compact(store, [part for part in store.parts() if part["event_date"] < options.as_of.isoformat()], store.ORDER)
-    for folder in store.leftovers():
-        print(folder)
+    closed = [part for part in store.parts() if part["event_date"] < options.as_of.isoformat()]
+    if "address" in site.indexes:
+        AddressIndex(store).arrange(closed)
+    else:
+        compact(store, closed, store.ORDER)
+    site.update_indexes(store)
+    report = LoadReport(store)
+    report.compact()
+    for table in (store, report, *(INDEXES[name](store) for name in site.indexes)):
+        for folder in table.leftovers():
+            print(folder)
+
+
+def _backfill(options: argparse.Namespace) -> None:
+    site, spark = Site.load(options.site), build_session()
+    store = LogStore(spark, site.store)
+    backfill(store, options.first, options.last, site.lookup_tables(spark), site.ingest, options.dataset or ["*"])
+    site.update_indexes(store)
+
+
+def _loads(options: argparse.Namespace) -> None:
+    totals = LoadReport(LogStore(build_session(), Site.load(options.site).store)).totals(options.by)
+    for (entry,) in totals.orderBy("tagged", ascending=False).selectExpr(to_json("struct(*)")).take(options.rows):
+        print(entry)
 
 
 def _search(options: argparse.Namespace) -> None:
-    site = Site.load(options.site)
-    events = LogStore(build_session(), site.store).scan(options.dataset or ["*"], options.start, options.end)
-    events = filter_terms(events, must=_terms(options.match), must_not=_terms(options.exclude))
-    if options.text:
-        events = filter_text(events, options.text)
-    newest = events.orderBy("event_time", ascending=False).limit(options.rows)
-    for (document,) in newest.selectExpr(to_json("struct(*)")).take(options.rows):
+    search = Search(
+        terms=options.text,
+        excluded_terms=options.without,
+        sources=options.source,
+        destinations=options.destination,
+        addresses=options.address,
+        datasets=options.dataset or ["*"],
+        start=options.start,
+        end=options.end,
+    )
+    store = LogStore(build_session(), Site.load(options.site).store)
+    found = search_store(store, {"search": search})
+    events = filter_terms(found.events, must=_terms(options.match), must_not=_terms(options.exclude))
+    newest = events.drop("search_name", *store.FILING_COLUMNS).orderBy("event_time", ascending=False)
+    for (document,) in newest.limit(options.rows).selectExpr(to_json("struct(*)")).take(options.rows):
         print(document)
+    print(found.effort["search"], file=sys.stderr)
 
 
 def _terms(assignments: Sequence[str]) -> dict[str, list[str]]:
@@ -104,13 +141,24 @@ def _parser() -> argparse.ArgumentParser:
     maintain = command("maintain", _maintain, "expire and compact the store, and print the folders it no longer needs")
     maintain.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date())
 
+    again = command("backfill", _backfill, "process stored dates anew with the site's present settings and lookups")
+    again.add_argument("first", type=date.fromisoformat)
+    again.add_argument("last", type=date.fromisoformat)
+    again.add_argument("--dataset", action="append", help="a dataset pattern such as 'fgt.*'")
+    loads = command("loads", _loads, "print the loaded lines and their parse failures as JSON, the worst first")
+    loads.add_argument("--by", choices=("file", "product", "listener", "peer"), default="file")
+    loads.add_argument("--rows", type=int, default=20)
+
     search = command("search", _search, "print the newest matching events as JSON")
     search.add_argument("--dataset", action="append", help="a dataset pattern such as 'fgt.*'")
     search.add_argument("--start", type=datetime.fromisoformat, help="UTC unless it names a zone")
     search.add_argument("--end", type=datetime.fromisoformat)
     search.add_argument("--match", action="append", default=[], metavar="FIELD=VALUE")
     search.add_argument("--exclude", action="append", default=[], metavar="FIELD=VALUE")
-    search.add_argument("--text", help="text that the payload contains")
+    search.add_argument("--text", action="append", default=[], help="text that the payload contains")
+    search.add_argument("--without", action="append", default=[], help="text that it doesn't contain")
+    for side in ("source", "destination", "address"):
+        search.add_argument(f"--{side}", action="append", default=[], help="an address, a block or FIRST-LAST")
     search.add_argument("--rows", type=int, default=20)
     return parser
 

@@ -12,8 +12,10 @@ from pyspark.sql import SparkSession
 from moatlog.jobs.ingest import Ingest
 from moatlog.jobs.retention import RetentionPolicy
 from moatlog.operators.lookups import Lookups
+from moatlog.search.store_search import INDEXES
 from moatlog.settings import IngestSettings
 from moatlog.sources.landing import Feed
+from moatlog.sources.log_store import LogStore
 from moatlog.sources.tables import SCHEMAS, read_lookup_csv
 
 
@@ -27,6 +29,7 @@ class Site:
     retention: RetentionPolicy
     checkpoint: str | None = None
     bulk_folder: str | None = None
+    indexes: Sequence[str] = ()
 
     @classmethod
     def load(cls, path: str) -> Site:
@@ -34,6 +37,8 @@ class Site:
         keys = tomllib.loads(Path(path).read_text("utf-8"))
         if unknown := keys.get("lookups", {}).keys() - Lookups.names():
             raise ValueError(f"{path}: unknown lookup tables {sorted(unknown)}")
+        if unknown := set(keys.get("indexes", ())) - INDEXES.keys():
+            raise ValueError(f"{path}: unknown indexes {sorted(unknown)}")
         try:
             sections = {
                 "feeds": [Feed(**feed) for feed in keys.get("feeds", ())],
@@ -45,7 +50,7 @@ class Site:
         except TypeError as error:
             raise ValueError(f"{path}: {error}") from error
 
-    def ingest_job(self, spark: SparkSession) -> Ingest:
+    def lookup_tables(self, spark: SparkSession) -> Lookups:
         tables = {
             name: (
                 read_lookup_csv(spark, path, SCHEMAS[name])
@@ -54,4 +59,11 @@ class Site:
             )
             for name, path in self.lookups.items()
         }
-        return Ingest(spark, self.products, self.feeds, self.store, Lookups(**tables), self.ingest)
+        return Lookups(**tables)
+
+    def ingest_job(self, spark: SparkSession) -> Ingest:
+        return Ingest(spark, self.products, self.feeds, self.store, self.lookup_tables(spark), self.ingest)
+
+    def update_indexes(self, store: LogStore) -> None:
+        for name in self.indexes:
+            INDEXES[name](store).update()

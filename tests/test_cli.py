@@ -23,6 +23,7 @@ def site(tmp_path):
         store = "{tmp_path}/store"
         checkpoint = "{tmp_path}/checkpoint"
         products = ["mail"]
+        indexes = []
         feeds = [{{ path = "{tmp_path}/mail", listener = "mail", format = "text" }}]
         ingest = {{ default_offset = "+0100" }}
         retention = {{ default_days = 5, days_by_dataset = {{}} }}
@@ -45,11 +46,31 @@ def test_load_maintain_and_search(site, tmp_path, capsys, command):
 
     assert cli.main(["maintain", site, "--as-of", "2024-02-10"]) == 0
     leftovers = capsys.readouterr().out.splitlines()
-    assert len(leftovers) == 4 and all(Path(folder).is_dir() for folder in leftovers)
+    assert ["_load_report" in folder for folder in leftovers] == [False] * 4 + [True] * 2
+    assert all(Path(folder).is_dir() for folder in leftovers)
     (event,) = search("--dataset", "mail.*", "--text", "OFFER", "--exclude", "email.to.address=bob@example.test")
     assert (event["event_time"], event["email"]["subject"]) == ("2024-02-09T09:00:00.000000Z", "Offer 09")
 
 
+def test_indexes_follow_loads_backfills_and_maintenance(site, tmp_path, capsys):
+    def printed(*arguments):
+        assert cli.main([arguments[0], site, *arguments[1:]]) == 0
+        return capsys.readouterr()
+
+    Path(site).write_text(Path(site).read_text().replace("indexes = []", 'indexes = ["text", "address"]'))
+    lines = [f"{MAIL.format(day=f'0{day}', to='ann')} client_ip=192.0.2.{day}" for day in (7, 8, 9)]
+    (tmp_path / "mail/first.log").write_text("\n".join(lines))
+    printed("ingest")
+    Path(site).write_text(Path(site).read_text().replace("+0100", "+0300"))
+    printed("backfill", "2024-02-08", "2024-02-08")
+    printed("maintain", "--as-of", "2024-02-10")
+    for options in (["--text", "offer 08", "--without", "bob"], ["--source", "192.0.2.8/32"]):
+        found = printed("search", *options)
+        assert json.loads(found.out)["event_time"] == "2024-02-08T07:00:00.000000Z"
+        assert "read 1 files (0 without an index) and skipped 2" in found.err
+    assert json.loads(printed("loads", "--by", "listener").out)["default_timezone"] == 3
+
+
 def test_run_saves_a_plans_result(spark, data_dir, tmp_path):
     assert cli.main(["run", "traffic_summary", data_dir, "--save", f"{tmp_path}/result"]) == 0
     counted = spark.read.parquet(f"{tmp_path}/result").selectExpr("sum(sessions)").first()[0]
