@@ -83,7 +83,7 @@ def with_positions(rows: DataFrame, *order: str) -> DataFrame:
     return derive(numbered, position=f"{start} + (position & {2**_ROW_BITS - 1})")
 
 
-def count_below(bounds: Sequence[int] | Sequence[bytes], value: str) -> str:
+def count_below(bounds: Sequence[float] | Sequence[bytes], value: str) -> str:
     """How many of the ascending ``bounds`` are less than ``value``, by binary search; 0 for null."""
     if not bounds:
         return "0"
