@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, mix and encode.
 
 Each stage takes the documents that the one before kept. All but the last return them with the same columns,
-extra ones included. Texts of any length are taken whole, and an empty corpus gives no rows.
+extra ones included. Texts of any length are taken whole, and an empty corpus gives no rows. Read by ``slot``
+and ``position``, which the mix adds, every stretch of the result is close to the target weights.
 """
 
 from __future__ import annotations
@@ -46,14 +47,16 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat whole documents, up to three times, so that the sources weigh 5, 2 and 1 in turn.
 
-    Rows come in the order of the schedule. Null is the last source, and texts without words are left out.
+    Files keep no order, so each row gets its ``slot`` and ``position`` in the schedule. Null is the last source,
+    and texts without words are left out.
     """
     return mix_sources(docs, SOURCE_WEIGHTS).arrange(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's SentencePiece ids, checked by decoding them. A null or empty text has none."""
-    return encode_documents(docs, tokenizer_file(PIECE_MODEL_FILE))
+    """Each row's SentencePiece ids, checked by decoding them, and its place in the mix. An empty text has none."""
+    place = [name for name in ("slot", "position") if name in docs.columns]
+    return encode_documents(docs, tokenizer_file(PIECE_MODEL_FILE), kept=place)
 
 
 STAGES = [

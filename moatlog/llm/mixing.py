@@ -60,19 +60,26 @@ class Mixture(NamedTuple):
     schedule: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target`` and how much the mix has ``taken``."""
-        taken = aggregate(self.schedule, ["member"], taken="sum(length)")
-        joined = derive(self.members.join(taken, "member", "left"), taken="coalesce(taken, 0)", item="member.item")
-        return joined.select("item.document.doc_id", "size", "source_size", "target", "taken", "item.source")
+        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, what is ``taken``, in which ``slots``."""
+        taken = aggregate(self.schedule, ["member"], taken="sum(length)", slots="sort_array(collect_set(slot))")
+        return select(
+            self.members.join(taken, "member", "left"),
+            "member.item.document.doc_id", "size", "source_size", "target",
+            taken="coalesce(taken, 0)",
+            source="member.item.source",
+            slots="coalesce(slots, array())",
+        )
 
     def arrange(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs``, whole, once for each epoch that takes from them, in the order of the schedule.
+        """The rows of ``docs``, whole, once for each epoch that takes from them, with their ``slot`` and ``position``.
 
-        One row stands for all that share its id, text and source.
+        Those two give the order in which to read them, and replace columns of the same names. One row stands for
+        all that share its id, text and source.
         """
         openings = self.schedule.where("start = 0").select("member.item", "slot", "position")
         rows = derive(select(docs, item=_ITEM, row="struct(*)"), copy=_COPY).where("copy = 1")
-        return rows.join(openings.hint("shuffle_hash"), "item").orderBy("slot", "position").select("row.*")
+        placed = F.col("row").withField("slot", F.col("slot")).withField("position", F.col("position"))
+        return rows.join(openings, "item").select(placed.alias("row")).select("row.*")
 
 
 def mix_sources(
@@ -90,7 +97,8 @@ def mix_sources(
     depends on the rows and the ``seed`` alone. More than ``MAX_SOURCES`` sources raise an error.
 
     Null is a source like any other, and sources without a weight give nothing. A null or empty text has
-    size 0 and is never taken. Repeated rows each count, ids may be null, and other columns are ignored.
+    size 0 and is never taken, and a very long one spans many slots. Repeated rows each count, ids may be null,
+    other columns are ignored, and an empty table gives an empty mix.
     """
     spark = docs.sparkSession
     measured = select(docs, item=_ITEM, size=f"greatest({size}, 0L)")

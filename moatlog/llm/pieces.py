@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from moatlog.llm.corpus import DOC_ID, TEXT
-from moatlog.llm.tasks import byte_view, from_byte_view, map_texts, offsets_of, ship_package
+from moatlog.llm.tasks import byte_view, carried_columns, from_byte_view, map_texts, offsets_of, ship_package
 from moatlog.llm.viterbi import Lattice
 from moatlog.operators.frames import select
 
@@ -98,24 +99,28 @@ class PieceModel:
         return [data[start:end].tobytes().decode(errors="replace") for start, end in zip(starts, ends)]
 
 
-def encode_documents(docs: DataFrame, model_file: str, trie_bytes: int = TRIE_BYTES) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, model_file: str, trie_bytes: int = TRIE_BYTES, kept: Sequence[str] = ()
+) -> DataFrame:
     """A row per input row, without a shuffle: ``doc_id``, ``piece_ids``, ``n_pieces`` and ``round_trip``.
 
     The ids are those that SentencePiece gives. ``round_trip`` tells whether they decode to the text again,
     which fails only for a text that holds the word mark itself, as that reads as a space.
 
-    A null or empty text has no pieces. Ids may be null or repeat, and other columns are ignored.
+    A null or empty text has no pieces, and a very long one is encoded whole, by one task. Ids may be null or
+    repeat, other columns are ignored unless they are ``kept``, and an empty table gives no rows.
     """
     model = docs.sparkSession.sparkContext.broadcast(PieceModel(model_file))
 
     def encode_slice(batch: pa.RecordBatch) -> dict:
         ids = model.value.encode(batch["text"])
         same = pc.equal(batch["text"], pa.array(model.value.decode(ids), pa.string()))
-        return {"doc_id": batch["doc_id"], "piece_ids": ids, "n_pieces": ids.value_lengths(), "round_trip": same}
+        given = {name: batch[name] for name in ("doc_id", *kept)}
+        return {**given, "piece_ids": ids, "n_pieces": ids.value_lengths(), "round_trip": same}
 
-    texts = select(docs, doc_id=DOC_ID, text=f"make_valid_utf8({TEXT})")
+    texts = select(docs, *kept, doc_id=DOC_ID, text=f"make_valid_utf8({TEXT})")
     schema = "doc_id BIGINT, piece_ids ARRAY<INT>, n_pieces BIGINT, round_trip BOOLEAN"
-    return map_texts(texts, encode_slice, schema, trie_bytes)
+    return map_texts(texts, encode_slice, ", ".join([schema, *carried_columns(docs, kept)]), trie_bytes)
 
 
 def decode_documents(encoded: DataFrame, model_file: str, ids: str = "piece_ids", into: str = "text") -> DataFrame:

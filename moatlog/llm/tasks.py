@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from moatlog.functions.sql import identifier
 from moatlog.sources.storage import Storage, scratch_folder
 
 SLICE_BYTES = 4 * 2**20
@@ -43,6 +44,11 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def carried_columns(df: DataFrame, names: Sequence[str]) -> list[str]:
+    """The DDL of each of these columns, for a function that hands them on unchanged."""
+    return [f"{identifier(name)} {df.schema[name].dataType.simpleString()}" for name in names]
+
+
 def map_texts(
     df: DataFrame, function: Callable[[pa.RecordBatch], Mapping], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:

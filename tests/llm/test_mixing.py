@@ -59,7 +59,31 @@ def test_odd_rows_are_mixed_alike_however_they_are_partitioned(spark):
     assert in_order((row["doc_id"], row["size"]) for row in usage) == in_order(
         (n, len(ascii_words(t))) for n, t, _ in texts
     )
-    assert in_order(records(mix_sources(docs.repartition(7), WEIGHTS, block_size=100).usage())) == in_order(usage)
+    assert in_order(records(mix_sources(docs.repartition(7), WEIGHTS, block_size=16).usage())) == in_order(usage)
+    coarser = records(mix_sources(docs, WEIGHTS, block_size=100).usage())
+    assert in_order(row | {"slots": ()} for row in coarser) == in_order(row | {"slots": ()} for row in usage)
+
+
+def test_what_is_taken_and_where_equals_a_schedule_played_in_plain_python(spark):
+    texts = [(n, "w " * (1 + n * n % 41), "ccccba"[n % 6]) for n in range(200)]
+    mixture = mix_sources(documents(spark, texts, SCHEMA), WEIGHTS, block_size=16)
+    draws = (f"shiftrightunsigned(xxhash64(0, {epoch}, member), 1)" for epoch in range(3))
+    members = rows(mixture.members, "member.item.source", "member.item.document.doc_id", "size", "target", *draws)
+    streams = {}
+    for source in "abc":
+        own = [member for member in members if member[0] == source]
+        shuffled = [member for epoch in range(3) for member in sorted(own, key=lambda member: member[4 + epoch])]
+        streams[source] = [member[1] for member in shuffled for _ in range(member[2])][: int(own[0][3])]
+
+    owners = [source for source, words in streams.items() for _ in range(0, len(words), 16)]
+    digits, taken, slots = (len(owners) - 1).bit_length(), Counter(), defaultdict(set)
+    for slot in range(2**digits):
+        if (point := int(f"{slot:0{digits}b}"[::-1], 2)) < len(owners):
+            block, streams[owners[point]] = streams[owners[point]][:16], streams[owners[point]][16:]
+            taken.update(block)
+            for doc_id in block:
+                slots[doc_id].add(slot)
+    assert rows(mixture.usage(), "doc_id", "taken", "slots") == [(n, taken[n], sorted(slots[n])) for n in range(200)]
 
 
 def test_blocks_are_full_and_documents_come_in_their_order(spark):
@@ -73,7 +97,8 @@ def test_blocks_are_full_and_documents_come_in_their_order(spark):
     assert sum(size != 32 for size in filled.values()) <= 2
     arranged = mixture.arrange(docs)
     assert arranged.columns == docs.columns
-    assert [row.doc_id for row in arranged.collect()] == [doc_id for _, _, _, start, doc_id in pieces if start == 0]
+    openings = [(slot, position, doc_id) for slot, position, _, start, doc_id in pieces if start == 0]
+    assert rows(arranged, "slot", "position", "doc_id") == openings
 
 
 def test_no_rows_give_no_mix(spark):

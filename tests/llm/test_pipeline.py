@@ -3,17 +3,18 @@ from collections import Counter
 import corpus_pipeline
 from moatlog.llm.corpus import read_corpus_table
 from moatlog.operators.frames import materialize
-from tests.llm.corpora import CLASHING, documents, odd_rows, table_rows
+from tests.llm.corpora import CLASHING, ascii_words, documents, odd_rows, table_rows
 from tests.support import land, records
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
+PLACE = ("slot", "position")
 
 
 def through_the_stages(spark, docs, data_dir: str) -> dict[str, list[dict]]:
-    outputs, columns = {}, docs.dtypes
+    outputs, columns = {}, docs.drop(*PLACE).dtypes
     for name, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, data_dir))
-        assert name == "encode" or docs.dtypes == columns
+        assert name == "encode" or docs.drop(*PLACE).dtypes == columns
         outputs[name] = records(docs)
     return outputs
 
@@ -42,6 +43,17 @@ def test_every_stage_takes_effect(spark, data_dir):
     assert ids(after["encode"]) == ids(after["mix"])
     assert all(row["round_trip"] for row in after["encode"])
 
+    mixed = {row["doc_id"]: (row["source"], len(ascii_words(row["text"]))) for row in after["mix"]}
+    places = sorted((row["slot"], row["position"], row["doc_id"]) for row in after["encode"])
+    assert len({place[:2] for place in places}) == len(places)
+    totals, read = Counter(), Counter()
+    for source, size in (mixed[doc_id] for *_, doc_id in places):
+        totals[source] += size
+    slack = max(size for _, size in mixed.values()) + 2 * 2048
+    for source, size in (mixed[doc_id] for *_, doc_id in places):
+        read[source] += size
+        assert all(abs(read[name] - total * read.total() / totals.total()) < slack for name, total in totals.items())
+
 
 def test_odd_rows_pass_through_without_labels(spark, tmp_path):
     land(tmp_path / "labels.parquet", "doc_id BIGINT, quality INT", [])
@@ -50,7 +62,8 @@ def test_odd_rows_pass_through_without_labels(spark, tmp_path):
     assert len(after["quality"]) == len(after["line_dedup"]) == len(odd_rows())
     assert ids(after["near_dedup"]) == Counter([0, *range(3, 9), 50, 52, 52, None, -(2**62)])
     assert ids(after["encode"]) == ids(after["near_dedup"]) - Counter([0])
-    assert all(row[name] == 7 for row in after["mix"] for name in CLASHING)
+    assert all(row[name] == 7 for row in after["mix"] for name in CLASHING if name not in PLACE)
+    assert all(row[name] == 7 for row in after["near_dedup"] for name in CLASHING)
 
 
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
