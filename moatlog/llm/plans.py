@@ -20,9 +20,10 @@ from moatlog.llm.pii.examples import planted_examples
 from moatlog.llm.quality import QualityModel, fit_quality_model, score_quality
 from moatlog.llm.simhash import near_duplicate_groups
 from moatlog.llm.substring_dedup import dedup_substrings
+from moatlog.llm.token_counts import count_tokens
 from moatlog.llm.top_k import quantized, top_inner_products
 from moatlog.llm.unigram import unigram_scores
-from moatlog.operators.frames import derive, select
+from moatlog.operators.frames import derive, materialize, select
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -46,6 +47,15 @@ def stated_result(name: str) -> str:
     return Path(__file__).with_name(f"{name}.sql").read_text("utf-8")
 
 
+def recount_after_edits(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """Count each whole text and store it with its tree. Then apply its ``edits`` by updating the stored tree."""
+    rank_file = rank_file or tokenizer_file(RANK_FILE)
+    stored = materialize(count_tokens(docs, rank_file, kept=["edits"]))
+    return count_tokens(stored, rank_file, edits="edits", tree="tree").selectExpr(
+        "doc_id", "n_tokens_before AS n_tokens", "n_edits", "n_tokens AS n_tokens_edited", "encoded_chars"
+    )
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's log10 probability by context-tree weighting and by word counts, with a tenth held out."""
     docs, training = read_corpus_table(spark, data_dir), ~held_out(LANGUAGE_MODEL_FOLDS)

@@ -16,13 +16,14 @@ from pathlib import Path
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from moatlog.llm.corpus import DOC_ID, TEXT
-from moatlog.llm.tasks import map_texts
+from moatlog.llm.tasks import carried_columns, map_texts
 from moatlog.operators.frames import select
 
 EDITS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT, replacement: STRING>>"
-TREE = "STRUCT<chars: ARRAY<INT>, tokens: ARRAY<INT>>"
+TREE = "STRUCT<chars: ARRAY<INT>, tokens: ARRAY<INT>, seal: BINARY>"
 
 # The GPT-2 pre-tokens. Their rule that a run of white space leaves its last character to what follows is applied
 # separately, because a pattern that looks ahead makes the tokenizer fail on huge runs.
@@ -37,6 +38,7 @@ class RankFileTokenizer:
 
     def __init__(self, path: str):
         self._content = Path(path).read_bytes()
+        self.identity = xxh3_64_intdigest(self._content)
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
@@ -104,13 +106,21 @@ def cut_segments(text: str, segment_chars: int) -> list[str]:
 
 
 class CountedText:
-    """A text with the tree of its token counts."""
+    """A text with the tree of its token counts. A stored tree is used only if its seal fits."""
 
-    def __init__(self, text: str, tree: Mapping | None, count: Callable[[str], int], segment_chars: int):
+    def __init__(
+        self, text: str, tree: Mapping | None, count: Callable[[str], int], segment_chars: int, tokenizer_id: int = 0
+    ):
         self.text, self.encoded_chars = text, 0
-        self._count, self._segment_chars = count, segment_chars
-        fits = tree is not None and tree["chars"][1] == len(text)
-        self.tree = SegmentTree(**tree) if fits else SegmentTree.over(*self._measure(text))
+        self._count, self._segment_chars, self._tokenizer_id = count, segment_chars, tokenizer_id
+        self.tree = SegmentTree(tree["chars"], tree["tokens"]) if tree else None
+        if not tree or tree != self.sealed_tree():
+            self.tree = SegmentTree.over(*self._measure(text))
+
+    def sealed_tree(self) -> dict:
+        """The tree with a hash of its sums, of the text and of the tokenizer."""
+        sealed = f"{self.tree.chars}{self.tree.tokens}{self.text}"
+        return {**vars(self.tree), "seal": xxh3_128_digest(sealed.encode(), self._tokenizer_id)}
 
     def _measure(self, region: str) -> tuple[list[int], list[int]]:
         self.encoded_chars += len(region)
@@ -142,7 +152,12 @@ def disjoint_edits(edits: Iterable[Mapping | None], length: int) -> list[tuple[i
 
 
 def count_tokens(
-    docs: DataFrame, rank_file: str, edits: str | None = None, tree: str | None = None, segment_chars: int = 256
+    docs: DataFrame,
+    rank_file: str,
+    edits: str | None = None,
+    tree: str | None = None,
+    segment_chars: int = 256,
+    kept: Sequence[str] = (),
 ) -> DataFrame:
     """Count each document's tokens, before and after its edits, without a shuffle.
 
@@ -153,29 +168,33 @@ def count_tokens(
     Returns a row per input row: ``doc_id``, the edited ``text``, its ``tree``, ``n_tokens_before``,
     ``n_tokens``, ``n_edits`` and ``encoded_chars``, the characters that went through the tokenizer.
 
-    A null text is empty and has no tokens; a null or misfitting tree is built anew. Edits without a
-    position are ignored, repeated ones count once, a null replacement deletes, and of overlapping edits
-    the later one begins where the earlier ends. Ids may be null or repeat. Other columns are ignored.
+    A null text is empty and has no tokens, and a very long one is encoded segment by segment. A tree that is null,
+    damaged, or made for another text or tokenizer is built anew. Edits without a position are ignored, repeated
+    ones count once, a null replacement deletes, and of overlapping edits the later one begins where the earlier
+    ends. Ids may be null or repeat, other columns are ignored unless ``kept``, and an empty table gives no rows.
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(RankFileTokenizer(rank_file))
     names = ("text", "tree", "n_tokens_before", "n_tokens", "n_edits", "encoded_chars")
 
     def count_one(row: Mapping) -> tuple:
-        counted = CountedText(row["text"], row["tree"], tokenizer.value.count, segment_chars)
-        before, changes = counted.tree.tokens[1], disjoint_edits(row["edits"] or (), len(counted.text))
+        encoder = tokenizer.value
+        counted = CountedText(row["text"], row["given_tree"], encoder.count, segment_chars, encoder.identity)
+        before, changes = counted.tree.tokens[1], disjoint_edits(row["given_edits"] or (), len(counted.text))
         for change in reversed(changes):
             counted.edit(*change)
-        return counted.text, vars(counted.tree), before, counted.tree.tokens[1], len(changes), counted.encoded_chars
+        return counted.text, counted.sealed_tree(), before, counted.tree.tokens[1], len(changes), counted.encoded_chars
 
     def count_slice(batch: pa.RecordBatch) -> dict:
-        return {"doc_id": batch["doc_id"], **dict(zip(names, zip(*map(count_one, batch.to_pylist()))))}
+        rows = batch.select(["text", "given_tree", "given_edits"]).to_pylist()
+        return {name: batch[name] for name in ("doc_id", *kept)} | dict(zip(names, zip(*map(count_one, rows))))
 
     inputs = select(
         docs,
+        *kept,
         doc_id=DOC_ID,
         text=f"make_valid_utf8({TEXT})",
-        edits=f"CAST({edits or 'NULL'} AS {EDITS})",
-        tree=f"CAST({tree or 'NULL'} AS {TREE})",
+        given_edits=f"CAST({edits or 'NULL'} AS {EDITS})",
+        given_tree=f"CAST({tree or 'NULL'} AS {TREE})",
     )
-    counts = ", ".join(f"{name} BIGINT" for name in names[2:])
+    counts = ", ".join([*(f"{name} BIGINT" for name in names[2:]), *carried_columns(docs, kept)])
     return map_texts(inputs, count_slice, f"doc_id BIGINT, text STRING, tree {TREE}, {counts}")

@@ -4,7 +4,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from moatlog.llm.corpus import tokenizer_file
-from moatlog.llm.token_counts import EDITS, CountedText, RankFileTokenizer, count_tokens
+from moatlog.llm.plans import recount_after_edits
+from moatlog.llm.token_counts import EDITS, TREE, CountedText, RankFileTokenizer, count_tokens
+from moatlog.operators.frames import derive
 from tests.llm.corpora import documents, in_order, odd_rows, prose
 from tests.support import frame, physical_plan, records, rows
 
@@ -78,3 +80,24 @@ def test_odd_edits_have_defined_results(spark, rank_file, whole_count):
     )
     expected = [(n, text, whole_count(text)) for n, text in enumerate(cases)]
     assert rows(count_tokens(docs, rank_file, edits="edits"), "doc_id", "text", "n_tokens") == expected
+
+
+def test_stale_and_damaged_trees_are_built_anew(spark, rank_file, whole_count):
+    text, other = "the the the the", "x1;y2;z3;q4;w5;"
+    ((tree,),) = rows(count_tokens(frame(spark, "doc_id BIGINT, text STRING", [(0, text)]), rank_file), "tree")
+    damaged = [{"chars": [], "tokens": []}, {}, tree | {"tokens": [0, 9]}]
+    given = [(text, tree), (other, tree), *((text, broken) for broken in damaged)]
+    docs = frame(spark, f"doc_id BIGINT, text STRING, tree {TREE}", [(n, *row) for n, row in enumerate(given)])
+    assert rows(count_tokens(docs, rank_file, tree="tree"), "doc_id", "n_tokens", "encoded_chars") == [
+        (n, whole_count(text), len(text) if n else 0) for n, (text, _) in enumerate(given)
+    ]
+    assert CountedText(text, tree, len, 256, tokenizer_id=1).encoded_chars == len(text)
+
+
+def test_the_plan_edits_from_stored_trees(spark, whole_count):
+    edits = "array(named_struct('start', 3, 'end', 5, 'replacement', ' new'))"
+    result = recount_after_edits(derive(documents(spark, odd_rows()), edits=edits))
+    texts = [(doc_id, text or "") for doc_id, text in odd_rows()]
+    expected = [(doc_id, whole_count(text), whole_count(text[:3] + " new" + text[5:])) for doc_id, text in texts]
+    assert in_order(rows(result, "doc_id", "n_tokens", "n_tokens_edited")) == in_order(expected)
+    assert rows(result.where("doc_id = 8"), "encoded_chars < 1000") == [(True,)]
