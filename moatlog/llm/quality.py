@@ -31,6 +31,7 @@ _BYTE_CLASSES = {
 }
 _IN_CLASS = np.array([[chr(byte) in members for members in _BYTE_CLASSES.values()] for byte in range(256)], float)
 _MIN_VARIANCE = 1e-6
+_IMAGINED_WORDS = 30
 
 
 def _counts(text: bytes) -> list[float]:
@@ -50,7 +51,7 @@ def text_statistics(texts: list[bytes]) -> np.ndarray:
 
     return np.column_stack(
         [
-            np.log(words + 30),
+            np.log(words + _IMAGINED_WORDS),
             np.log((size - spaces + 5 * 20) / (words + 20)),
             np.log(words / (line_feeds + 1) + 20),
             share(upper, letters, 0.02, 50),
@@ -82,12 +83,16 @@ class Gaussian:
 
 @dataclass(frozen=True)
 class QualityModel:
+    """A text without words has only imagined observations, which would pass for prose. It gets ``blank_score``."""
+
     bad: Gaussian
     good: Gaussian
+    blank_score: float = 0.0
 
     def score(self, statistics: np.ndarray) -> np.ndarray:
         log_odds = self.good.log_density(statistics) - self.bad.log_density(statistics)
-        return np.exp(-np.logaddexp(0, -log_odds))
+        has_words = statistics[:, STATISTICS.index("words")] > np.log(_IMAGINED_WORDS + 0.5)
+        return np.where(has_words, np.exp(-np.logaddexp(0, -log_odds)), self.blank_score)
 
 
 def model_from_moments(moments: Mapping[int, np.ndarray], pooling: float, shrinkage: float) -> QualityModel:
@@ -96,7 +101,8 @@ def model_from_moments(moments: Mapping[int, np.ndarray], pooling: float, shrink
     priors = {label: (size + 1) / (sum(sizes.values()) + 2) for label, size in sizes.items()}
     if not all(sizes.values()):
         width = len(STATISTICS)
-        return QualityModel(*(Gaussian.of(np.zeros(width), np.eye(width), priors[label]) for label in (0, 1)))
+        alike = (Gaussian.of(np.zeros(width), np.eye(width), priors[label]) for label in (0, 1))
+        return QualityModel(*alike, blank_score=priors[1])
 
     means = {label: sums[0, 1:] / sizes[label] for label, sums in moments.items()}
     scatter = {label: sums[1:, 1:] - np.outer(sums[0, 1:], means[label]) for label, sums in moments.items()}
@@ -137,7 +143,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, into: str = "score") -> DataFrame:
     """Add the probability that each text is good, in place of any column of that name. Nothing is shuffled.
 
-    The score depends on the text alone, so equal texts tie. A null text is scored as an empty one.
+    The score depends on the text alone, so equal texts tie. Null, empty and blank texts score 0 under a model that has
+    seen both labels, and a very long text is measured whole. An empty table gives no rows.
     """
     ship_package(docs.sparkSession)
 

@@ -46,6 +46,13 @@ def test_the_model_gives_the_log_density_ratio_of_the_shrunk_gaussians(model):
     assert actual == pytest.approx(log_density(good) - log_density(bad), rel=1e-6)
 
 
+def test_the_statistics_of_a_text_counted_by_hand():
+    sizes = [4 + 30, (12 + 100) / (4 + 20), 4 / 2 + 20]
+    shares = [(1 + 1) / (9 + 50), (1 + 0.05) / (15 + 50), (1 + 3) / (15 + 100), (1 + 0.1) / (4 + 10), (3 + 15) / (4 + 20)]
+    expected = [*np.log(sizes), *np.arcsin(np.sqrt(shares))]
+    assert text_statistics([b"The the cat.\n#1"])[0] == pytest.approx(expected)
+
+
 def test_odd_rows_get_scores_that_depend_on_the_text_alone(spark, model):
     scored = rows(score_quality(documents(spark, odd_rows()), model), "coalesce(text, '')", "score")
     assert len(scored) == len(odd_rows())
@@ -55,7 +62,7 @@ def test_odd_rows_get_scores_that_depend_on_the_text_alone(spark, model):
 
 def test_filtering_keeps_clean_rows_unchanged(spark, model):
     clean = [(1, prose(70, 200)), (1, prose(70, 200)), (None, prose(71, 90))]
-    docs = documents(spark, [*clean, (2, junk(40)), (3, junk(41)), (4, junk(42))])
+    docs = documents(spark, [*clean, (2, junk(40)), (3, junk(41)), (4, junk(42)), (5, None), (6, ""), (7, " \n")])
     assert in_order(rows(keep_good(docs, model, 0.3))) == in_order(rows(documents(spark, clean)))
     assert keep_good(documents(spark, []), model, 0.3).count() == 0
 
