@@ -104,6 +104,7 @@ FEATURES = {
     "passes_luhn": f"({_IS_CARD})",
     "has_octets": _HAS_OCTETS,
     "is_date": matches("value", r"(19|20)\d\d\D[01]\d\D[0-3]\d.*|[0-3]?\d\D[0-3]?\d\D(19|20)\d\d.*"),
+    "is_epoch": matches("value", r"1[5-8]\d{8}(?:\d{3}){0,3}"),
     "lists_years": matches("value", r"(?:(?:19|20)\d\d\D?)++"),
     "ends_in_letters": _holds("right(value, 2)", "[A-Za-z]{2}"),
     "glued_before": _holds("before", r"(?:[0-9A-Za-z#$€/]|[0-9][.,:-])\z"),

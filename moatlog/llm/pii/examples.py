@@ -42,7 +42,7 @@ UNLIKELY_FORMATS = {"phone": ("N#########", "N##-####", "N## ### ###"), "card":
 # Dates, times, versions, amounts, catalogue numbers, hardware addresses and the like.
 HARMLESS_FORMATS = (
     "20##-0N-1#", "1#.0N.19##", "0N/2#/20##", "20##-0N-2# 1#:3#:4#", "1#:2#:3#", "19##-20##",
-    "17########", "17###########",
+    "17########", "17###########", "16##############", "17##############", "17#################",
     "N.#.N###.##", "N##.N##.N##.N##.N##", "N.N##.###.N##", "W@N.#.#",
     "N ### ###", "N# N# N# N#", "N###.##", "#.########",
     "978-#-###-#####-#", "978##########", "N######", "N#####################", "XX:XX:XX:XX:XX:XX", "XXXXa::bXXXX",

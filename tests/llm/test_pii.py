@@ -160,3 +160,10 @@ def test_the_plan_reports_strict_spans_without_python_or_a_shuffle(spark, data_d
         assert {*listed, *numbers} <= set(row["spans"].split(","))
         assert bool(row["spans"]) == bool(re.search(r"@|\b\d{16}\b|\+1 \(|(\d+\.){3}\d", text))
     assert not texts
+
+
+def test_times_in_microseconds_are_no_card_numbers(spark, data_dir):
+    detector = fit_detector(planted_examples(spark.read.parquet(f"{data_dir}/documents.parquet")))
+    times = [f"logged at {1706745600123456 + 987_654_321_987 * n} by the relay" for n in range(-100, 100)]
+    found = find_personal_data(frame(spark, "doc_id BIGINT, text STRING", enumerate(times)), detector)
+    assert found.where("exists(spans, span -> NOT span.certain)").count() == 0
