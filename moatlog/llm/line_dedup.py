@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -15,7 +17,7 @@ from moatlog.functions.sql import let
 from moatlog.llm import bloom
 from moatlog.llm.corpus import DOCUMENT_KEY, KEY_TYPE, TEXT, keyed
 from moatlog.llm.tasks import as_bytes, map_texts
-from moatlog.operators.frames import aggregate, derive, select
+from moatlog.operators.frames import aggregate, derive, select, union_all
 from moatlog.operators.skew import split_count
 
 
@@ -32,30 +34,34 @@ def line_count(text: str) -> str:
     return f"CAST(octet_length({text}) - octet_length(replace({text}, '\\n')) + 1 AS BIGINT)"
 
 
-def repeated_lines(docs: DataFrame, min_chars: int = 10, max_filter_bytes: int = bloom.MAX_FILTER_BYTES) -> DataFrame:
-    """Each ``document`` key that loses lines, with the numbers of those ``lines``.
-
-    Bloom filters over the hashes of all keys name the suspects. Only these are shuffled, and compared as text.
-    """
-    texts = select(docs, document=DOCUMENT_KEY, text=TEXT)
+def _suspect_filter(docs: DataFrame, min_chars: int, max_filter_bytes: int) -> Broadcast:
+    """The Bloom filter of the keys that may occur in two documents."""
+    texts = select(docs, text=TEXT)
 
     def hashes_of(column: pa.Array) -> np.ndarray:
         keys = (key for text in as_bytes(column) for key in line_keys(text, min_chars))
         return np.fromiter(map(xxh3_64_intdigest, keys), np.uint64)
 
     n_lines = texts.selectExpr(f"coalesce(sum({line_count('text')}), 0)").first()[0]
-    twice = docs.sparkSession.sparkContext.broadcast(
-        bloom.seen_twice(texts.select("text"), hashes_of, n_lines, max_filter_bytes)
-    )
+    return docs.sparkSession.sparkContext.broadcast(bloom.seen_twice(texts, hashes_of, n_lines, max_filter_bytes))
+
+
+def _suspect_lines(texts: pa.Array, twice: np.ndarray, min_chars: int) -> Sequence[tuple]:
+    """For the keys that the filter names: the numbers of their texts, the keys, and the numbers of their lines."""
+    keyed_lines = [
+        (row, key, numbers)
+        for row, text in enumerate(as_bytes(texts))
+        for key, numbers in line_keys(text, min_chars).items()
+    ]
+    hashes = np.array([xxh3_64_intdigest(key) for _, key, _ in keyed_lines], np.uint64)
+    return [*zip(*compress(keyed_lines, bloom.contains(twice, hashes)))] or ((), (), ())
+
+
+def _lost_lines(texts: DataFrame, twice: Broadcast, min_chars: int) -> DataFrame:
+    """Each ``document`` key that loses lines, with the numbers of those ``lines``. Suspects are compared as text."""
 
     def find_suspects(batch: pa.RecordBatch) -> dict:
-        keyed_lines = [
-            (row, key, numbers)
-            for row, text in enumerate(as_bytes(batch["text"]))
-            for key, numbers in line_keys(text, min_chars).items()
-        ]
-        hashes = np.array([xxh3_64_intdigest(key) for _, key, _ in keyed_lines], np.uint64)
-        rows, keys, lines = [*zip(*compress(keyed_lines, bloom.contains(twice.value, hashes)))] or ((), (), ())
+        rows, keys, lines = _suspect_lines(batch["text"], twice.value, min_chars)
         return {"document": batch["document"].take(pa.array(rows, pa.int64())), "key": keys, "lines": lines}
 
     suspects = map_texts(texts, find_suspects, f"document {KEY_TYPE}, key BINARY, lines ARRAY<INT>")
@@ -85,16 +91,27 @@ def dedup_lines(
     than ``min_chars`` code points always stay. Returns every row with its remaining ``text``. ``counts`` adds
     ``n_lines`` before and ``n_dropped``; these replace columns of the same names, and all others are kept.
 
-    A null text is one empty line, and a text that loses every line becomes empty. Rows that share an id
-    are one document, and a null id comes after all others. The size of the filter never affects the result.
+    Bloom filters over the hashes of all keys name the suspects, and a document without one is never shuffled. The
+    size of the filter never affects the result.
+
+    A null text is one empty line, a very long one is taken whole, and one that loses every line becomes empty. Rows
+    that share an id are one document, a null id comes after all others, and an empty table gives no rows.
     """
-    losses = repeated_lines(docs, min_chars, max_filter_bytes)
-    joined = keyed(docs).join(losses.hint("shuffle_hash"), "document", "left")
-    text = "coalesce(row.text, '')"
+    twice = _suspect_filter(docs, min_chars, max_filter_bytes)
+
+    @F.arrow_udf("boolean")
+    def has_suspects(texts: pa.Array) -> pa.Array:
+        return pa.array(np.isin(np.arange(len(texts)), _suspect_lines(texts, twice.value, min_chars)[0]))
+
+    text, rows = "coalesce(row.text, '')", keyed(docs)
+    is_suspected = has_suspects(F.expr(text))
+    losses = _lost_lines(select(docs, document=DOCUMENT_KEY, text=TEXT), twice, min_chars)
+    judged = union_all([rows.where(is_suspected).join(losses, "document", "left"), rows.where(~is_suspected)])
+
     remaining = "transform(array_except(sequence(0, size(all_lines) - 1), lines), number -> all_lines[number])"
     kept = let("all_lines", f"split({text}, '\\n')", f"array_join({remaining}, '\\n')")
     row = F.col("row").withField("text", F.expr(f"IF(lines IS NULL, {text}, {kept})"))
     if counts:
         row = row.withField("n_lines", F.expr(line_count(text)))
         row = row.withField("n_dropped", F.expr("CAST(IF(lines IS NULL, 0, size(lines)) AS BIGINT)"))
-    return joined.select(row.alias("row")).select("row.*")
+    return judged.select(row.alias("row")).select("row.*")

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ from xxhash import xxh3_64_intdigest
 from moatlog.llm import bloom, plans
 from moatlog.llm.line_dedup import dedup_lines
 from tests.llm.corpora import CLASHING, documents, in_order, odd_rows, run_sql
-from tests.support import assert_same_table, rows
+from tests.support import assert_same_table, frame, physical_plan, rows
 
 
 def deduplicated_by_hand(texts: list[tuple[int | None, str | None]]) -> list[tuple]:
@@ -79,3 +80,11 @@ def test_the_filters_suspect_every_repeat_and_few_others(spark, n_singles, max_b
 def test_the_plan_equals_its_sql(spark, data_dir):
     expected = run_sql(data_dir, plans.stated_result("deduplicated_lines"))
     assert_same_table(plans.deduplicated_lines(spark, data_dir).toArrow(), expected)
+
+
+def test_only_documents_with_a_suspect_line_are_shuffled(spark):
+    texts = [(n, f"a line of its own {n}" + "\na shared footer" * (n < 7)) for n in range(300)]
+    result = dedup_lines(frame(spark, "doc_id BIGINT, text STRING", texts))
+    assert sum(row.n_dropped for row in result.collect()) == 6
+    final_plan = physical_plan(result).partition("== Initial Plan ==")[0]
+    assert max(map(int, re.findall(r"ShuffleQueryStage .*rowCount=(\d+)", final_plan))) < 15
