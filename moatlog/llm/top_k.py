@@ -1,9 +1,10 @@
 """Exact top-k inner-product search in buckets of similar length (LEMP: Teflioudi, Gemulla and Mykytiuk, 2015).
 
-Each block of queries meets each shard of the vectors in a task. There the vectors are visited in buckets of
-falling length. A query's k-th best score so far, over its length and the bucket's, is the cosine that a
-vector must reach. Above 1 the bucket is skipped; a high one narrows down the vector's coordinates; a low one
-only bounds its length. What is left is verified by its exact product.
+Vectors are cut into shards of falling length, and a task cuts its shard into buckets. A query's k-th best score so
+far, over its length and the bucket's, is the cosine that a vector must reach. Above 1 the bucket is skipped; a high
+one narrows down the vector's coordinates; a low one only bounds its length. What is left is verified by its exact
+product. Shards are searched in a few waves, longest first. Each wave hands its thresholds to the next, and no
+query is sent to a shard whose cosine would be above 1.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from moatlog.llm.tasks import run_starts, ship_package
-from moatlog.operators.frames import aggregate, derive, materialize, select
+from moatlog.operators.frames import aggregate, derive, materialize, select, union_all
+from moatlog.operators.skew import count_below, lookup, with_positions
 
 BLOCK_COMPONENTS = 2**20
 BUCKET_SIZE = 512
@@ -28,6 +30,8 @@ _MIN_BUCKET_SIZE = 32
 _COORDINATE_COSINE = 0.85
 _FOCUS_COORDINATES = 4
 _QUERIES_AT_ONCE = 1024
+# After each wave, so many times as many shards have been searched as before it.
+_WAVE_GROWTH = 8
 # Bounds are loosened by more than rounding can shift them.
 _SLACK = 1e-7
 _INT64 = np.iinfo(np.int64)
@@ -93,10 +97,10 @@ def exact_products(queries: Vectors, vectors: Vectors) -> np.ndarray:
 
 
 class Leaders:
-    """The k best vectors so far for each query, best first. Open places have the lowest possible score."""
+    """The k best vectors so far for each query, best first. Open places hold the score that must be beaten."""
 
-    def __init__(self, n_queries: int, k: int):
-        self.scores, self.ids = np.full((n_queries, k), _INT64.min), np.zeros((n_queries, k), np.int64)
+    def __init__(self, floors: np.ndarray, k: int):
+        self.scores, self.ids = np.repeat(floors[:, None], k, axis=1), np.full((len(floors), k), _INT64.min)
 
     def offer(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, allowed: np.ndarray) -> None:
         """Merge in the ``allowed`` cells of a matrix of ``scores`` for the queries ``rows`` and the vectors ``ids``."""
@@ -112,8 +116,10 @@ class Leaders:
         self.scores[changed], self.ids[changed] = all_scores[best], all_ids[best]
 
 
-def search_buckets(queries: Vectors, buckets: list[Vectors], k: int, exclude_self: bool) -> Leaders:
-    leaders = Leaders(len(queries.ids), k)
+def search_buckets(
+    queries: Vectors, buckets: list[Vectors], k: int, exclude_self: bool, floors: np.ndarray | int = _INT64.min
+) -> Leaders:
+    leaders = Leaders(np.broadcast_to(floors, len(queries.ids)), k)
     for bucket in buckets:
         cosines = leaders.scores[:, -1] / np.maximum(queries.lengths * bucket.lengths[0], 0.5) - _SLACK
         selective = cosines >= _COORDINATE_COSINE
@@ -143,41 +149,63 @@ def top_inner_products(
 
     Both frames have an ``id`` and a ``vector`` of integers; other columns are ignored. Ties go to the smaller
     id, and ``exclude_self`` skips the vector with the query's own id. A task holds about ``block_components``
-    numbers of either side, dealt by id, so copies of one vector spread evenly.
+    numbers of either side, however many of them are copies of one vector.
 
     Rows with a null id, vector or component take no part. Of rows that share an id, the greatest vector
-    counts. Short and empty vectors are padded with zeros, and scores beyond 64 bits stop at that limit.
+    counts. Short and empty vectors are padded with zeros, and scores beyond 64 bits stop at that limit. If either
+    table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     ship_package(vectors.sparkSession)
     queries, vectors = _usable(queries), _usable(vectors)
-    shape = ("count(*)", "coalesce(max(size(vector)), 0)")
-    n_queries, query_width = queries.selectExpr(*shape).first()
-    n_vectors, vector_width = vectors.selectExpr(*shape).first()
-    width = max(query_width, vector_width, 1)
-    blocks, shards = (rows * width // block_components + 1 for rows in (n_queries, n_vectors))
+    width = union_all([queries, vectors]).selectExpr("greatest(max(size(vector)), 1)").first()[0]
+    block_rows = max(block_components // width, 1)
+    ordered = with_positions(derive(vectors, shortness="-length"), "shortness", "id")
+    shards = select(ordered, "id", "vector", shard=f"CAST(position DIV {block_rows} AS INT)")
+    tops = sorted(top for (top,) in ordered.where(f"position % {block_rows} = 0").select("shortness").collect())
 
     def search(query_rows: pa.Table, vector_rows: pa.Table) -> pa.Table:
         buckets = list(length_buckets(Vectors.of(vector_rows, width), bucket_size))
         found = [np.empty((3, 0), np.int64)]
         for start in range(0, len(query_rows), _QUERIES_AT_ONCE):
-            some = Vectors.of(query_rows.slice(start, _QUERIES_AT_ONCE), width)
-            leaders = search_buckets(some, buckets, k, exclude_self)
-            row, place = np.nonzero(leaders.scores > _INT64.min)
+            rows = query_rows.slice(start, _QUERIES_AT_ONCE)
+            some, floors = Vectors.of(rows, width), rows["floor"].to_numpy()
+            leaders = search_buckets(some, buckets, k, exclude_self, floors)
+            row, place = np.nonzero(leaders.scores > floors[:, None])
             found.append(np.stack([some.ids[row], leaders.ids[row, place], leaders.scores[row, place]]))
         return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
-    one_of, each_of = "CAST(pmod(xxhash64(id), {}) AS INT)".format, "explode(sequence(0, {} - 1))".format
-    asked = derive(queries, block=one_of(blocks), shard=each_of(shards))
-    offered = derive(vectors, block=each_of(blocks), shard=one_of(shards))
-    cells = asked.groupBy("block", "shard").cogroup(offered.groupBy("block", "shard"))
-    best = cells.applyInArrow(search, "query_id BIGINT, vec_id BIGINT, score BIGINT")
-    ranked = derive(best, rank="row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
-    return ranked.where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score")
+    def wave(asking: DataFrame, first: int, end: int, *earlier: DataFrame) -> DataFrame:
+        needed = f"floor / greatest(length, 0.5D) * {1 - _SLACK}D"
+        reaching = derive(asking, reach=f"least({count_below(tops, f'-({needed})')}, {end})").where(f"reach > {first}")
+        asked, offered = _cells(derive(reaching, shard=f"explode(sequence({first}, reach - 1))"), shards, block_rows)
+        cells = asked.groupBy("shard", "block").cogroup(offered.groupBy("shard", "block"))
+        found = union_all([cells.applyInArrow(search, "query_id BIGINT, vec_id BIGINT, score BIGINT"), *earlier])
+        ranked = derive(found, rank="row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
+        return ranked.where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score")
+
+    no_floor = f"CAST({_INT64.min} AS BIGINT)"
+    best, searched = wave(derive(queries, floor=no_floor), 0, 1), 1
+    while searched < len(tops):
+        best = materialize(best)
+        # One below the k-th score, since a tie with a smaller id would still win.
+        floors = select(best.where(f"rank = {k}"), id="query_id", floor="score - 1")
+        asking = derive(queries.join(floors, "id", "left"), floor=f"coalesce(floor, {no_floor})")
+        best, searched = wave(asking, searched, searched * _WAVE_GROWTH, best), searched * _WAVE_GROWTH
+    return best
+
+
+def _cells(visits: DataFrame, shards: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Deal each shard's own visitors into as few blocks as hold them, and copy the shard once for each block."""
+    blocks = materialize(aggregate(visits, ["shard"], blocks=f"(count(*) - 1) DIV {block_rows} + 1"))
+    asked = derive(lookup(visits, blocks, "shard", "id"), block="pmod(xxhash64(id), blocks)")
+    offered = derive(shards.join(blocks, "shard"), block="explode(sequence(0L, blocks - 1))")
+    return asked.drop("blocks"), offered.drop("blocks")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     typed = select(rows, id="CAST(id AS BIGINT)", vector="CAST(vector AS ARRAY<BIGINT>)")
     whole = typed.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    return materialize(aggregate(whole, ["id"], vector="max(vector)"))
+    length = "sqrt(aggregate(vector, 0D, (total, x) -> total + CAST(x AS DOUBLE) * x))"
+    return materialize(derive(aggregate(whole, ["id"], vector="max(vector)"), length=length))

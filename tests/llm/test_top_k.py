@@ -58,6 +58,21 @@ def test_both_kinds_of_pruning_spare_most_products(monkeypatch):
     assert sum(map(sum, survivors.values())) < 0.2 * 30 * len(values)
 
 
+def test_with_varied_lengths_most_cells_are_never_made(spark, monkeypatch):
+    make_cells, made = top_k._cells, []
+
+    def watched(*arguments):
+        asked, offered = make_cells(*arguments)
+        made.append(offered.select("shard", "block").distinct().count())
+        return asked, offered
+
+    monkeypatch.setattr(top_k, "_cells", watched)
+    vectors = random_vectors(3000, 8, 1.0)
+    found = top_inner_products(*(documents(spark, side, SCHEMA) for side in (vectors[:300], vectors)), 5, True, 100 * 8)
+    assert rows(found) == searched_by_hand(vectors[:300], vectors, 5)
+    assert sum(made) < 0.15 * 3 * 30
+
+
 def test_odd_vectors(spark):
     usable = [(0, [1, 2]), (1, [3]), (2, []), (3, [-1, -1, 9]), (4, [2**40 + 1, 2**20]), (5, [2**21 + 1, 1])]
     others = [(None, [9, 9]), (6, None), (7, [9, None]), (0, [1, 2]), (1, [2, 50])]
