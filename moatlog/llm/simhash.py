@@ -159,6 +159,6 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """Keep one row, unchanged, of each group of ``near_duplicate_groups``: one with the smallest id."""
     firsts = near_duplicate_groups(docs, shingle_words, radius).where("is_first").select("document")
-    kept = keyed(docs).join(firsts.hint("shuffle_hash"), "document", "left_semi")
+    kept = keyed(docs).join(firsts, "document", "left_semi")
     numbered = derive(kept, copy="row_number() OVER (PARTITION BY document ORDER BY document)")
     return numbered.where("copy = 1").select("row.*")
