@@ -190,6 +190,7 @@ def context_tree_scores(
 
     A null text is empty and costs only its end. A null ``training`` is false, and without training text a
     byte costs eight bits. Repeated rows are learned each time. Ids may be null; other columns are ignored.
+    A very long text is scored whole, by one task, and an empty table gives no rows.
     """
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be between 0 and {MAX_DEPTH}")

@@ -22,7 +22,8 @@ WITH texts AS (
     SELECT [a.letter, b.letter, c.letter, d.letter, e.letter] AS sequence
     FROM letters a, letters b, letters c, letters d, letters e WHERE len(list_distinct(sequence)) = 5
 ), played AS (
-    SELECT *, sequence[step] AS letter, coalesce(list_position([contains(failed, f) FOR f IN sequence], true), 6) AS gone_at
+    SELECT *, sequence[step] AS letter,
+        coalesce(list_position([contains(failed, f) FOR f IN sequence], true), 6) AS gone_at
     FROM patterns, orders, range(1, 6) steps(step)
 ), counted AS (
     SELECT

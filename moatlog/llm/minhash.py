@@ -81,5 +81,6 @@ def with_fingerprint(
 
     It depends only on the set of shingles, whose words are runs without ASCII white space, in lower case.
     A text shorter than a shingle is one shingle, and all null and blank texts share one fingerprint.
+    Texts of any length are taken whole, and an empty table gives no rows.
     """
     return docs.withColumn(into, F.expr(scheme.fingerprint(f"coalesce({text}, '')")))

@@ -64,7 +64,8 @@ def find_personal_data(docs: DataFrame, detector: Detector, into: str = "spans")
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, its ``probability`` by the
     trees, and ``certain``: whether it passed a strict check, in which case it is always listed. Other spans
-    must exceed their threshold and lie in no other span. A null or empty text has none.
+    must exceed their threshold and lie in no other span. A null or empty text has none, and one of any
+    length is searched whole. Repeated rows get equal spans, and an empty table gives no rows.
     """
     # Sorting these puts a span after all that contain it, and the likeliest first among equals.
     ordered = {

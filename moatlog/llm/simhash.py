@@ -134,7 +134,8 @@ def near_duplicate_groups(
 
     Words are runs without ASCII white space, with A-Z in lower case. A text shorter than a shingle is one
     shingle; a null or blank one has fingerprint 0 and is linked like any other. Repeated rows get equal
-    results, a null id comes after all others, and other columns are ignored.
+    results, a null id comes after all others, and other columns are ignored. A very long text is hashed
+    whole, by one task, and an empty table gives no rows.
     """
     rows = materialize(simhash_fingerprints(docs, shingle_words))
     seniority = "named_struct('unnamed', document.doc_id IS NULL, 'document', document)"

@@ -24,7 +24,8 @@ def unigram_scores(
 
     Tokens are the words, with A-Z in lower case, and one end per text, so a null or empty text has one.
     Returns a row per input row: its ``document`` key, ``n_tokens``, ``n_known`` (those seen in training),
-    ``train_tokens`` and the log10 probability ``score``. Repeated rows count each time.
+    ``train_tokens`` and the log10 probability ``score``. Repeated rows count each time, texts of any length
+    are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     terms = Terms(_words_and_end, "STRING")
     counts = count_terms(docs, terms, training)

@@ -80,11 +80,12 @@ def test_path_counts_are_the_orders_through_each_edge(n_filters):
 
 
 def test_own_filters_share_the_documents_that_they_all_fail(spark):
-    docs = documents(spark, [(1, "x", "en"), (2, "x", None), (3, "long enough", "de"), (4, "long enough", "en")], SCHEMA)
+    docs = documents(spark, [(1, "x", "en"), (2, "x", None), (3, "longer", "de"), (4, "longer", "en")], SCHEMA)
     audit = audit_filters(docs, {"short": "length(text) < 5", "foreign": "lang <> 'en'", "copy": LATER_COPY})
     assert rows(audit.shapley(), "filter", "mean_removed") == [("copy", 1.5), ("foreign", 1.0), ("short", 1.5)]
     steps = audit.steps([["copy", "short"]])
-    assert rows(steps, "step", "filter", "kept", "removed", "redundant") == [(1, "copy", 2, 2, 0), (2, "short", 1, 1, 1)]
+    counts = rows(steps, "step", "filter", "kept", "removed", "redundant")
+    assert counts == [(1, "copy", 2, 2, 0), (2, "short", 1, 1, 1)]
     with pytest.raises(ValueError, match="at most once"):
         audit.steps([["copy", "copy"]])
 

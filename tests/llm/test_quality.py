@@ -48,7 +48,8 @@ def test_the_model_gives_the_log_density_ratio_of_the_shrunk_gaussians(model):
 
 def test_the_statistics_of_a_text_counted_by_hand():
     sizes = [4 + 30, (12 + 100) / (4 + 20), 4 / 2 + 20]
-    shares = [(1 + 1) / (9 + 50), (1 + 0.05) / (15 + 50), (1 + 3) / (15 + 100), (1 + 0.1) / (4 + 10), (3 + 15) / (4 + 20)]
+    shares = [(1 + 1) / (9 + 50), (1 + 0.05) / (15 + 50), (1 + 3) / (15 + 100)]
+    shares += [(1 + 0.1) / (4 + 10), (3 + 15) / (4 + 20)]
     expected = [*np.log(sizes), *np.arcsin(np.sqrt(shares))]
     assert text_statistics([b"The the cat.\n#1"])[0] == pytest.approx(expected)
 
