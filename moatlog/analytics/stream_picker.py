@@ -45,7 +45,8 @@ def pick_streams(
     if unknown := choices.keys() - {box for stage in BOXES for box in stage}:
         raise ValueError(f"there are no filter boxes {sorted(unknown)}")
     bounds = [f"event_time {sign} {quote(instant)}" for sign, instant in ((">=", start), ("<=", end)) if instant]
-    events = store.scan(listener_datasets(listeners), start, end).where(all_of([one_of("listener", listeners), *bounds]))
+    wanted = all_of([one_of("listener", listeners), *bounds])
+    events = store.scan(listener_datasets(listeners), start, end).where(wanted)
     streams = materialize(stream_inventory(events, {"listener": "listener", **{n: f"stream.{n}" for n in LABELS}}))
 
     panels = {}

@@ -62,8 +62,8 @@ def sweep(
 ) -> DataFrame:
     """Per indicator and source address, how many stored lines show it, how many did before it was flagged, and when.
 
-    ``indicators`` has ``kind``, ``indicator`` and ``flagged_at``, and may come from elsewhere and be of any size. Domains
-    and hashes match in any case, and of repeated indicators the earliest counts. A line counts once per indicator.
+    ``indicators`` has ``kind``, ``indicator`` and ``flagged_at``, and may come from elsewhere and be of any size.
+    Domains and hashes match in any case, of repeated indicators the earliest counts, and a line counts once for each.
     """
     mention = struct({"kind": "kind", "indicator": "IF(kind = 'address', indicator, lower(indicator))"})
     sought = aggregate(derive(indicators, mention=mention), ["mention"], flagged_at="min(flagged_at)", flags="count(*)")

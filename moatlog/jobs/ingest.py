@@ -15,7 +15,7 @@ from moatlog.jobs.load_report import LoadReport, failure_tests
 from moatlog.operators.frames import aggregate, derive, materialize
 from moatlog.operators.lookups import Lookups
 from moatlog.operators.normalize import normalize
-from moatlog.operators.parsing import FAILURES, JSON_LISTENERS, LISTENERS, add_event_date, parse_lines, tag_failures
+from moatlog.operators.parsing import FAILURES, JSON_LISTENERS, LISTENERS, add_event_date, tag_failures
 from moatlog.products import select_products
 from moatlog.products.mapping import UNKNOWN, Product
 from moatlog.settings import DEFAULT_SETTINGS, IngestSettings

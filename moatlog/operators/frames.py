@@ -92,14 +92,6 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Fix the rows of ``df`` in the shared folder, for as long as the result is in use."""
-    context, folder = df.sparkSession.sparkContext, shared_folder(df.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return df.checkpoint()
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and read it back.
 

@@ -35,7 +35,8 @@ WITH RECURSIVE given AS (
     SELECT width, low, high, low AS next, CAST(NULL AS UHUGEINT) AS start, 0 AS free FROM runs
     UNION ALL
     SELECT width, low, high,
-        CASE WHEN (next | fitting[-1]) < high THEN (next | fitting[-1]) + CAST(1 AS UHUGEINT) END, next, len(fitting) - 1
+        CASE WHEN (next | fitting[-1]) < high THEN (next | fitting[-1]) + CAST(1 AS UHUGEINT) END,
+        next, len(fitting) - 1
     FROM (
         SELECT *, list_filter(masks, lambda mask: (next & mask) = masks[1] AND (next | mask) <= high) AS fitting
         FROM pieces, masks WHERE next IS NOT NULL

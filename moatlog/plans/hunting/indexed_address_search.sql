@@ -10,8 +10,10 @@ WITH valued AS (
     SELECT *, unnest(['host', 'from_network', 'to_network', 'pair']) AS search_name, unnest([
         list_has_any([source, destination], [bits['10.0.2.11'], bits['fd00::a']]),
         starts_with(source, left(bits['198.18.0.0'], 2 + 18)),
-        starts_with(destination, left(bits['244.0.0.0'], 2 + 7)) OR starts_with(destination, left(bits['3fff::'], 2 + 24)),
-        source BETWEEN bits['10.1.0.12'] AND bits['10.1.2.14'] AND starts_with(destination, left(bits['10.0.0.0'], 2 + 22))
+        starts_with(destination, left(bits['244.0.0.0'], 2 + 7))
+            OR starts_with(destination, left(bits['3fff::'], 2 + 24)),
+        source BETWEEN bits['10.1.0.12'] AND bits['10.1.2.14']
+            AND starts_with(destination, left(bits['10.0.0.0'], 2 + 22))
             AND {day(event_time)} BETWEEN DATE '2024-01-29' AND DATE '2024-02-02'
     ]) AS found
     FROM valued, known

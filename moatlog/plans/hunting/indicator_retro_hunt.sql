@@ -26,7 +26,8 @@ WITH events AS (
 ), indicators AS (
     SELECT kind, indicator, min(event_time) AS flagged_at FROM mentions WHERE flags GROUP BY ALL
 ), sightings AS (
-    SELECT DISTINCT kind, indicator, listener, line_id, event_time, source_ip FROM mentions WHERE field_name <> 'botnetip'
+    SELECT DISTINCT kind, indicator, listener, line_id, event_time, source_ip
+    FROM mentions WHERE field_name <> 'botnetip'
 )
 SELECT
     kind, indicator, source_ip, flagged_at, count(*) AS sightings,

@@ -15,7 +15,7 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # One ingest or rollup generates dozens of classes. With the default of 100, batches keep compiling them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Without this, a stream that never ends would keep every checkpoint that it made.
+    # Without this, a long session would keep every checkpoint that a job or a model made.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

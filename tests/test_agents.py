@@ -11,6 +11,7 @@ from moatlog.functions.agents import AgentRule, clues
 from moatlog.operators.enrich import add_user_agent
 from tests.support import frame, rows
 
+KINDS = ("browser", "os", "device")
 SHAPES = (
     r"{0}/([0-9.]+)", r"^{0}", r"(?:{0}|{1}) (\d+)", r"(?i){0}", r"{0}s?/(\d*)|{1}", r"\b{0}(?!Lite)", r"[A-Z]{0}\.x",
     r"{0}(?: Mobile)?/(\d+)",
@@ -18,10 +19,10 @@ SHAPES = (
 
 
 def made_up_rules(count):
-    rng = random.Random(6)
-    names = ["".join(rng.choices(["Ka", "lo", "Mi", "nu", "pe", "Ra", "si", "to"], k=rng.randint(2, 6))) for _ in range(count)]
+    rng, syllables = random.Random(6), "Ka lo Mi nu pe Ra si to".split()
+    names = ["".join(rng.choices(syllables, k=rng.randint(2, 6))) for _ in range(count)]
     regexes = (rng.choice(SHAPES).format(name, rng.choice(names)) for name in names)
-    return names, [AgentRule(rng.choice(["browser", "os", "device"]), regex, f"r{n}") for n, regex in enumerate(regexes)]
+    return names, [AgentRule(rng.choice(KINDS), regex, f"r{n}") for n, regex in enumerate(regexes)]
 
 
 def first_match(rules, kind, agent):
@@ -37,13 +38,13 @@ def test_a_thousand_rules_give_the_first_match(spark):
     endings = ("/1.2", " 7", "s/", ".x", "Lite", " Mobile/345", "é", "İ")
     agents = [None, "", *(" ".join(rng.choice(names) + rng.choice(endings) for _ in range(3)) for _ in range(1500))]
     agents += [agent.upper() for agent in agents[2:200]]
-    described = add_user_agent(frame(spark, "n INT, user_agent_original STRING", enumerate(agents)).repartition(2), rules)
+    logged = frame(spark, "n INT, user_agent_original STRING", enumerate(agents)).repartition(2)
     compiled = [(rule, re.compile(rule.regex, re.ASCII)) for rule in rules]
     expected = [
-        (n, agent, *(value for kind in ("browser", "os", "device") for value in first_match(compiled, kind, agent)))[:-1]
+        (n, agent, *(value for kind in KINDS for value in first_match(compiled, kind, agent)))[:-1]
         for n, agent in enumerate(agents)
     ]
-    assert rows(described) == expected
+    assert rows(add_user_agent(logged, rules)) == expected
 
 
 def test_a_rule_whose_text_is_absent_is_never_tried(spark):
@@ -78,7 +79,10 @@ def grouped(inner):
     return st.tuples(st.sampled_from(["(", "(?:"]), alternatives, st.just(")")).map("".join)
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.recursive(st.sampled_from(["a", "B", r"\.", ".", "[a|]"]), grouped, max_leaves=8), st.text("aB.|", max_size=6))
+REGEXES = st.recursive(st.sampled_from(["a", "B", r"\.", ".", "[a|]"]), grouped, max_leaves=8)
+
+
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(REGEXES, st.text("aB.|", max_size=6))
 def test_no_match_lacks_its_clue(regex, text):
     assert not re.search(regex, text) or any(clue in text.lower() for clue in clues(regex))

@@ -13,7 +13,8 @@ REPLIES = {1: {8: 0, 10: 9, 13: 14, 15: 16, 17: 18}, 58: {128: 129, 130: 131, 13
 
 def by_the_book(source, destination, protocol, message_type, code):
     answers = REPLIES[protocol] | {reply: request for request, reply in REPLIES[protocol].items()}
-    ends = [(ip_address(source).packed, message_type), (ip_address(destination).packed, answers.get(message_type, code))]
+    ports = (message_type, answers.get(message_type, code))
+    ends = [(ip_address(address).packed, port) for address, port in zip((source, destination), ports)]
     (first, first_port), (second, second_port) = sorted(ends) if message_type in answers else ends
     flow = b"\0\0" + first + second + struct.pack("!BBHH", protocol, 0, first_port, second_port)
     return "1:" + base64.b64encode(hashlib.sha1(flow).digest()).decode()

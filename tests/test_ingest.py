@@ -25,7 +25,18 @@ from moatlog.sources.log_store import LogStore
 from moatlog.sources.managed import Load
 from moatlog.sources.tables import MIXED_RAW_LINES
 from moatlog.streaming.ingest import stream_ingest
-from tests.support import Crash, archive_lines, at, crash_on_commit, frame, land, line_records, lines_frame, records, rows
+from tests.support import (
+    Crash,
+    archive_lines,
+    at,
+    crash_on_commit,
+    frame,
+    land,
+    line_records,
+    lines_frame,
+    records,
+    rows,
+)
 
 TRAFFIC = (
     '<189>1 2024-01-01T10:00:05Z fw-a - - - - logid="0000000013" type="traffic" subtype="forward" vd="root" tz="-0500"'
@@ -201,7 +212,8 @@ def test_retention_removes_expired_days_and_touches_no_others(archive):
     before = set(Path(archive.root).rglob("*.parquet"))
     (expired,) = expire_logs(archive, RetentionPolicy(), date(2024, 2, 15))
     assert expired.partition == "dataset=fgt.traffic/event_date=2024-01-30"
-    assert set(Path(archive.root).rglob("*.parquet")) == {path for path in before if expired.path not in str(path)}
+    kept = {path for path in Path(archive.root).rglob("*.parquet") if "_expired" not in path.parts}
+    assert kept == {path for path in before if expired.path not in str(path)}
     assert rows(archive.read(), "line_id") == [(n,) for n in range(1, 9)]
     assert expire_logs(archive, RetentionPolicy(), date(2024, 2, 15)) == []
 

@@ -127,7 +127,7 @@ def test_interrupted_compaction_loses_nothing_and_can_be_repeated(spark, fragmen
 
 def test_compaction_that_would_lose_rows_is_not_committed(fragmented, monkeypatch):
     stage, before = fragmented.stage, fragmented.parts()
-    monkeypatch.setattr(fragmented, "stage", lambda logs, order: stage(logs.where("log_id > 0"), order))
+    monkeypatch.setattr(fragmented, "stage", lambda logs, *layout: stage(logs.where("log_id > 0"), *layout))
     with pytest.raises(CompactionError):
         fragmented.compact_before(date(2024, 2, 3))
     assert fragmented.parts() == before

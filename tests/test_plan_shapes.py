@@ -15,11 +15,6 @@ from moatlog.products import select_products
 from tests.support import physical_plan, rows
 
 
-@pytest.fixture(autouse=True)
-def inputs_count_as_large(monkeypatch):
-    monkeypatch.setattr(frames, "_SPREAD_BYTES_PER_CORE", 0)
-
-
 def operators(df):
     return re.findall(r"^\(\d+\) (\w+)", physical_plan(df), re.MULTILINE)
 

@@ -51,7 +51,8 @@ def test_overlaps_are_settled_by_priority_and_lookups_keep_every_row(spark, tmp_
     monkeypatch.setattr(range_layers, "_TILE_BITS", 3)
     rng = random.Random(4)
     places = [(*random_range(rng), rng.randrange(40), rng.choice([None, "A", "a", "B"])) for _ in range(300)]
-    places = [(first, last, rank - (int(last) - int(first)).bit_length() * 9, city) for first, last, rank, city in places]
+    # Narrow ranges mostly win, or a few wide ones would hide them all.
+    places = [(a, b, rank - 9 * (int(b) - int(a)).bit_length(), city) for a, b, rank, city in places]
     blocks = [ip_network(f"{first}/{first.max_prefixlen - rng.randrange(7)}", False) for first, *_ in places[:60]]
     roles = [(block[0], block[-1], (block.prefixlen, n), rng.choice(["x", "y"])) for n, block in enumerate(blocks)]
 
@@ -76,7 +77,8 @@ def test_overlaps_are_settled_by_priority_and_lookups_keep_every_row(spark, tmp_
     logs = frame(spark, "n INT, ip STRING", enumerate([*map(str, probes), "N/A", None]))
     holders = [[run for run in runs if key(run[0]) <= key(probe) <= key(run[1])] for probe in probes] + [[], []]
     located = locate(logs, RangeIndex(table.as_blocks("city", "role")), at="ip")
-    assert rows(located, "n", "at.city", "at.role") == [(n, *(h[0][2] if h else [None] * 2)) for n, h in enumerate(holders)]
+    expected = [(n, *(found[0][2] if found else (None, None))) for n, found in enumerate(holders)]
+    assert rows(located, "n", "at.city", "at.role") == expected
     counted = rows(table.count_rows(logs, hits="ip"), "first_key", "hits")
     assert counted == [(key(run[0]), holders.count([run])) for run in runs]
 

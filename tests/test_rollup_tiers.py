@@ -54,7 +54,7 @@ def random_logs(seed, count, days):
 def by_counting(logs):
     groups = defaultdict(list)
     for log in logs:
-        direction = {"1": "internal", "9": "outbound"}.get(log["dstip"][:2].replace("10", "11")[1])
+        direction = {"10.": "internal", "198": "outbound"}.get(log["dstip"][:3])
         for period, (start, end) in PERIODS.items():
             if direction and log["logid"] is None and start <= log["ts"] < end:
                 for panel, item in (("actions", None), ("timeline", f"{log['ts']:%Y-%m-%d %H}")):
@@ -69,7 +69,8 @@ def by_counting(logs):
         totals[key] = (sessions, sum(sizes), 5 * risk, sum(sizes) / len(sizes) if sizes else None)
 
     def place(key):
-        return sum(other[:3] == key[:3] and (-totals[other][0], other[3]) < (-totals[key][0], key[3]) for other in totals)
+        rivals = [other for other in totals if other[:3] == key[:3]]
+        return sorted(rivals, key=lambda rival: (-totals[rival][0], rival[3])).index(key)
 
     return {key: total for key, total in totals.items() if key[2] in ("actions", "timeline") or place(key) < K}
 
@@ -80,7 +81,8 @@ def charted(tiers):
 
 def folders_read(tiers, period):
     files = tiers.panels({"only": period}).inputFiles()
-    return {re.search(r"/(logs|minutes|hours|days)/.*/(?:day|event_date)=2024-02-(\d\d)", file).groups() for file in files}
+    table_and_day = re.compile(r"/(logs|minutes|hours|days)/.*/(?:day|event_date)=2024-02-(\d\d)")
+    return {table_and_day.search(file).groups() for file in files}
 
 
 def test_tiers_never_change_an_answer(spark, tmp_path):

@@ -31,7 +31,7 @@ def test_statistics_survive_nulls_and_overflow_whether_merged_or_not(spark, spli
     else:
         rollup = roll_up(sessions_frame(spark, logs))
     longest = LONGEST_SECONDS * 10**9
-    assert statistics(rollup, "duration_ns") == [(3, longest, longest, pytest.approx(longest), None)]
+    assert statistics(rollup, "duration_ns") == [(3, longest, longest, pytest.approx(longest), 3 * longest)]
     assert statistics(rollup, "sentbyte") == [(5, 0, 4, 2.0, 10)]
     assert statistics(rollup, "bytes") == [(0, None, None, None, 0)]
 

@@ -1,7 +1,7 @@
 """Indexed searches against testing every event in plain Python. The log lines are made up for the tests."""
 
-import ipaddress
 import random
+from ipaddress import IPv4Address, ip_address, ip_network
 from unittest import mock
 
 import pytest
@@ -53,8 +53,8 @@ TEXT_SEARCHES = {
 def test_text_searches_find_the_same_however_much_is_indexed(spark, tmp_path):
     rng = random.Random(1)
     pieces = [
-        "Hold Timer", "hold  timer", "login-failed", "a.*b (+x) \\d ${y} %_'", "a--b x 1", "prüfung", "PRÜFUNG", "ΟΔΟΣΑ",
-        "請求書", "ZQ", "alpha", "omega", "Guest WiFi", "İ", "\n",
+        "Hold Timer", "hold  timer", "login-failed", "a.*b (+x) \\d ${y} %_'", "a--b x 1", "prüfung", "PRÜFUNG",
+        "ΟΔΟΣΑ", "請求書", "ZQ", "alpha", "omega", "Guest WiFi", "İ", "\n",
     ]
     messages = [None, "", "z", *(" ".join(rng.sample(pieces, rng.randrange(1, 4))) for _ in range(600))]
     events = [event(n, message, days=n % 5, dataset=f"fgt.{'é/'[n % 2]}") for n, message in enumerate(messages)]
@@ -128,11 +128,11 @@ ADDRESS_SEARCHES = {
 
 def lies_in(text, listed):
     try:
-        address = ipaddress.ip_address(text)
+        address = ip_address(text)
     except ValueError:
         return False
     for entry in listed:
-        ends = [ipaddress.ip_address(end) for end in entry.split(" - ")] if " " in entry else ipaddress.ip_network(entry)
+        ends = [ip_address(end) for end in entry.split(" - ")] if " " in entry else ip_network(entry)
         if ends[0].version == address.version and ends[0] <= address <= ends[-1]:
             return True
     return False
@@ -143,7 +143,7 @@ def flows():
     rng = random.Random(2)
 
     def address(usual):
-        return rng.choice(ODD_ADDRESSES) if rng.random() < 0.03 else str(ipaddress.IPv4Address(usual))
+        return rng.choice(ODD_ADDRESSES) if rng.random() < 0.03 else str(IPv4Address(usual))
 
     def source():
         return address(0x0A00020B if rng.random() < 1 / 3 else 0x0A000000 + rng.randrange(1024))

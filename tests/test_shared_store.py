@@ -17,6 +17,7 @@ from moatlog.operators.lookups import Lookups
 from moatlog.operators.rollups import BY_ADDRESSES, BY_DIRECTION, pack_statistics
 from moatlog.plans import hunting, ingest, rollups, storage, streams
 from moatlog.plans.inputs import ingested
+from moatlog.search.address_index import AddressIndex
 from moatlog.settings import IngestSettings
 from moatlog.sources.log_store import LogStore
 from moatlog.sources.managed import Load
@@ -145,7 +146,7 @@ def test_a_sweep_finds_sightings_from_before_the_flag(spark, tmp_path):
     assert rows(sweep(store, feed, rules), *shown) == [("domain", "good.co.test", None, 1, 0)]
 
 
-def test_nested_members_keep_their_depth_and_type(spark, tmp_path):
+def test_nested_members_keep_their_depth_and_type_through_a_rewrite(spark, tmp_path):
     nothing = (None,) * 5
     cases = {
         '{"a": {"b": 3}}': (3, None, None, 3.0, None),
@@ -166,6 +167,7 @@ def test_nested_members_keep_their_depth_and_type(spark, tmp_path):
     }
     store = LogStore(spark, str(tmp_path))
     archive_lines(lines_frame(spark, "collector", cases), store)
+    AddressIndex(store).arrange()
     readers = (nested.integer_at, nested.text_at, nested.texts_at, nested.number_at, nested.flag_at)
     members = {reader.__name__: reader("a", "b") for reader in readers}
     found = nested.hunt_members(store, members, {"all": "TRUE", "large": "integer_at > 3"})
@@ -203,7 +205,8 @@ def test_an_update_leaves_the_settled_minutes_of_its_day_in_place(spark, tmp_pat
     def add(now, *minutes):
         logs = sessions_frame(spark, [session(ts=at(minutes=minute)) for minute in minutes])
         table.accumulate(logs, [Load(f"at {now}")], final_before=at(minutes=now - 5))
-        return sorted((int(part["final_before"]) - START.timestamp()) / 60 for part in table.parts() if part["final_before"])
+        limits = [int(part["final_before"]) for part in table.parts() if part["final_before"]]
+        return sorted((limit - START.timestamp()) / 60 for limit in limits)
 
     assert add(10, 1, 9) == [5]
     assert add(20, 12, 19) == [5, 15]
