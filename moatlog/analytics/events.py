@@ -14,6 +14,7 @@ from moatlog.functions.times import HOUR, MINUTE, period_start, utc_date
 from moatlog.operators.frames import aggregate, derive, derive_once, fan_out, materialize, select, union_all
 from moatlog.operators.parsing import having_fields
 from moatlog.operators.sessions import total
+from moatlog.operators.skew import matching_rows
 
 # A step in the sequence numbers beyond this is a counter reset rather than lost logs.
 LARGEST_GAP = 1_000_000
@@ -128,7 +129,7 @@ def vpn_login_failures(system_logs: DataFrame) -> DataFrame:
         last_failure="max(event_time)",
     )
     failures = materialize(failures)
-    later = logins.where("NOT failed").join(failures, keys).where("event_time > first_failure")
+    later = matching_rows(logins.where("NOT failed"), failures, keys, "event_time").where("event_time > first_failure")
     report = failures.join(aggregate(later, keys, later_successes="count(*)"), keys, "left")
     return derive(report, later_successes="coalesce(later_successes, 0)")
 

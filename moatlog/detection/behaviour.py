@@ -20,6 +20,7 @@ from moatlog.operators.sessions import (
     from_inside,
     total,
 )
+from moatlog.operators.skew import matching_rows
 
 FACT_COLUMNS = (
     "grain", "scope", "window_start", "entity", "peer",
@@ -129,7 +130,7 @@ def peer_baseline(sessions: DataFrame, assets: DataFrame) -> DataFrame:
         peer_mad="percentile(abs(unique_dests - peer_median), 0.5, hosts)",
     )
     return select(
-        hosts.join(materialize(norms), peers),
+        matching_rows(hosts, materialize(norms), peers, "srcip"),
         *keys,
         "asset_role", "unique_dests", "peer_count", "peer_median", "peer_mad",
         score="(unique_dests - peer_median) / greatest(peer_mad, 1)",

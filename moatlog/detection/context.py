@@ -12,7 +12,7 @@ from moatlog.operators.frames import aggregate, derive, derive_once, fan_out, ma
 from moatlog.operators.ranges import most_specific_block
 from moatlog.operators.sequences import nearest_join, totals_at
 from moatlog.operators.sessions import BYTES, DENIED, condense, total, with_direction
-from moatlog.operators.skew import lookup
+from moatlog.operators.skew import lookup, matching_rows
 
 
 def resolve_assets(addresses: DataFrame, assets: DataFrame) -> DataFrame:
@@ -59,7 +59,8 @@ def alert_context(alerts: DataFrame, sessions: DataFrame, window_seconds: int =
         alerts, "host_ip", slot=f"explode(array({slot(f'instant - {reach}')}, {slot(f'instant + {reach}')}))"
     )
     traffic = select(sessions, "dstip", host_ip="srcip", instant="unix_micros(ts)", denied=DENIED, bytes=BYTES)
-    nearby = derive(traffic, slot=slot("instant")).join(watched.distinct(), ["host_ip", "slot"], "left_semi")
+    slotted = derive(traffic, slot=slot("instant"))
+    nearby = matching_rows(slotted, materialize(watched.distinct()), ["host_ip", "slot"], "dstip, instant")
 
     changes = union_all([_session_changes(nearby, reach), _destination_changes(nearby, reach)])
     totals = totals_at(changes, alerts, ["host_ip"], "instant", MINUTE * MICROSECONDS)

@@ -13,6 +13,7 @@ from moatlog.functions.times import midnight
 from moatlog.operators import graph
 from moatlog.operators.frames import aggregate, derive, materialize, select
 from moatlog.operators.sessions import DENIED, HOUR_START, directed
+from moatlog.operators.skew import lookup, matching_rows
 
 # SSH, Telnet, SMB, RDP and VNC.
 REMOTE_ACCESS_PORTS = (22, 23, 445, 3389, 5900)
@@ -23,8 +24,8 @@ def _sweepers_and_links(sessions: DataFrame, min_targets: int) -> tuple[DataFram
     swept = materialize(sweeps(sessions, min_targets))
     hosts = aggregate(derive(swept, node="srcip"), ["node"], sweeps="count(*)", first_sweep="min(hour_start)")
     allowed = derive(sessions.where(f"NOT {DENIED} AND srcip <> dstip"), hour_start=HOUR_START)
-    in_sweeps = allowed.join(swept, ["srcip", "hour_start"], "left_semi")
-    between = in_sweeps.join(select(swept, dstip="srcip"), "dstip", "left_semi")
+    in_sweeps = matching_rows(allowed, swept.select("srcip", "hour_start"), ["srcip", "hour_start"], "dstip, ts")
+    between = matching_rows(in_sweeps, select(swept, dstip="srcip").distinct(), ["dstip"], "srcip, ts")
     links = aggregate(select(between, "ts", source="srcip", target="dstip"), ["source", "target"], time="min(ts)")
     return hosts, links
 
@@ -47,7 +48,7 @@ def incidents(sessions: DataFrame, min_targets: int = SCAN_TARGETS) -> DataFrame
     labelled = hosts.join(graph.connected_components(materialize(links)), "node", "left")
     labelled = materialize(derive(labelled, component="coalesce(component, node)"))
     summary = {"incident": "min(node)", "incident_size": "count(*)", "incident_start": "min(first_sweep)"}
-    described = labelled.join(materialize(aggregate(labelled, ["component"], **summary)), "component")
+    described = lookup(labelled, materialize(aggregate(labelled, ["component"], **summary)), "component", "node")
     return described.withColumnRenamed("node", "host_ip").select("host_ip", "sweeps", *summary)
 
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from moatlog.operators.frames import aggregate, derive, materialize, select, union_all
+from moatlog.operators.skew import matching_rows
 
 
 def _block(position: str, size: int) -> str:
@@ -90,5 +91,4 @@ def nearest_join(left: DataFrame, right: DataFrame, keys: Sequence[str], positio
         *(f"_best.{name}" for name in carried),
         offset=f"_best.{position} - {position}",
     )
-    # Written out, so that adaptive execution may split a position that very many left rows share.
-    return left.join(materialize(found), [*keys, position])
+    return matching_rows(left, materialize(found), [*keys, position], ", ".join(left.columns))

@@ -27,9 +27,13 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -
     The rows of a key are split by the hash of ``spread_by``, and the table's row is copied only to
     the parts that occur.
     """
+    return _salted_join(rows, table, [key], spread_by, "left")
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str) -> DataFrame:
     salted = derive(rows, salt=f"pmod(xxhash64({spread_by}), {split_count(rows)})")
-    copies = salted.select(key, "salt").distinct().join(table, key)
-    return salted.join(copies, [key, "salt"], "left").drop("salt")
+    copies = salted.select(*keys, "salt").distinct().join(table, [*keys])
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -38,6 +42,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataF
     return salted_lookup(rows, table, key, spread_by) if hinted is table else rows.join(hinted, key, "left")
 
 
+def matching_rows(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Like ``lookup``, but on several keys, and rows without a match are left out."""
+    hinted = broadcast_if_small(table)
+    return _salted_join(rows, table, keys, spread_by, "inner") if hinted is table else rows.join(hinted, [*keys])
+
+
 def split_hot_lookup(rows: DataFrame, table: DataFrame, key: str, counted: DataFrame) -> DataFrame:
     """Like ``salted_lookup``, for when the number of ``rows`` of each key has been ``counted``.
 

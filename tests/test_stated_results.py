@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from moatlog.operators import frames, ranges
 from moatlog.plans.registry import plans, stated_results
 from tests.damaged_data import write_damaged_copy
 from tests.support import assert_same_table, physical_plan, run_sql
@@ -18,6 +19,11 @@ SENSITIVE_TO_DAMAGE = (
     "registered_domains", "split_urls", "network_direction", "community_id", "lookup_geo_effective",
     "asset_role_matrix", "host_profiles", "slow_scan_summary", "beaconing_pairs",
 )
+# These take another way once a table that they join is too large to broadcast.
+SIZE_AWARE = (
+    "anomaly_components", "peer_baseline_anomalies", "alert_traffic_context", "match_flows_across_firewalls",
+    "vpn_login_failures", "lookup_geo",
+)
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +43,10 @@ def test_plan_matches_its_sql(spark, data_dir, name):
 @pytest.mark.parametrize("name", SENSITIVE_TO_DAMAGE)
 def test_plan_matches_its_sql_on_damaged_logs(spark, damaged_dir, name):
     assert_same_table(plans()[name](spark, damaged_dir).toArrow(), run_sql(damaged_dir, STATED[name]))
+
+
+@pytest.mark.parametrize("name", SIZE_AWARE)
+def test_plan_matches_its_sql_when_no_table_counts_as_small(spark, data_dir, monkeypatch, name):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(ranges, "BROADCAST_ROWS", 0)
+    assert_same_table(plans()[name](spark, data_dir).toArrow(), run_sql(data_dir, STATED[name]))
