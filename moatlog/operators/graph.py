@@ -6,7 +6,7 @@ executor costs one iteration at most.
 
 from __future__ import annotations
 
-from itertools import count
+from itertools import count, pairwise
 
 from pyspark.sql import DataFrame
 
@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
     neighbour with the lowest hash. The graph shrinks by a constant factor each time, so even a long
-    path takes a logarithmic number of iterations. Labels themselves are arbitrary.
+    path takes a logarithmic number of iterations. Labels themselves are arbitrary. A hub's edges, and the
+    nodes that merge into it, are spread over all tasks.
     """
     both_ends = {0: {"node": "source", "other": "target"}, 1: {"node": "target", "other": "source"}}
     merges = []
@@ -32,16 +33,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         merged = materialize(aggregate(fan_out(edges, [], "end", both_ends), ["node"], into=f"min(least({ranks})).id"))
         merges.append(merged)
-        for end in ("source", "target"):
-            edges = edges.join(merged.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("into", end)
-        edges = edges.where("source <> target")
+        for end, other in (("source", "target"), ("target", "source")):
+            edges = lookup(edges, select(merged, **{end: "node", f"new_{end}": "into"}), end, other)
+        edges = select(edges, source="new_source", target="new_target").where("source <> target")
         edges = materialize(select(edges, source="least(source, target)", target="greatest(source, target)").distinct())
         if edges.isEmpty():
             break
 
-    labels = select(merges.pop(), "node", component="into")
-    for merged in reversed(merges):
-        labelled = merged.join(labels.withColumnRenamed("node", "into"), "into", "left")
+    labels = select(merges[-1], "node", component="into")
+    for later, merged in pairwise(reversed(merges)):
+        labelled = lookup(merged, labels.withColumnRenamed("node", "into"), "into", "node", source=later)
         labels = select(labelled, "node", component="coalesce(component, into)")
     return labels
 

@@ -36,9 +36,9 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Like ``salted_lookup``, but a table that is known to be small is broadcast instead."""
-    hinted = broadcast_if_small(table)
+def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, source: DataFrame | None = None) -> DataFrame:
+    """Like ``salted_lookup``, but the table is broadcast if it, or a ``source`` that is no smaller, is small."""
+    hinted = broadcast_if_small(table, source)
     return salted_lookup(rows, table, key, spread_by) if hinted is table else rows.join(hinted, key, "left")
 
 

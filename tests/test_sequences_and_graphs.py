@@ -8,7 +8,7 @@ import pytest
 from moatlog.analytics.events import log_loss
 from moatlog.detection.context import alert_context
 from moatlog.detection.scans import beacons
-from moatlog.operators import graph
+from moatlog.operators import frames, graph
 from moatlog.operators.sequences import nearest_join, totals_at, with_previous
 from tests.support import at, frame, rows, session, sessions_frame
 
@@ -57,7 +57,9 @@ def test_nearest_join(spark, rng):
     assert rows(found, "a", "b", "offset") == expected
 
 
-def test_connected_components_of_a_long_path_a_star_and_random_edges(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, frames.BROADCAST_BYTES])
+def test_connected_components_of_a_long_path_a_star_and_random_edges(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(5)
     edges = [(n, n + 1) for n in range(150)] + [(500, n) for n in range(501, 600)]
     edges += [(rng.randrange(1000, 1100), rng.randrange(1000, 1100)) for _ in range(60)]
@@ -70,6 +72,21 @@ def test_connected_components_of_a_long_path_a_star_and_random_edges(spark):
     assert sorted(members.values()) == sorted(map(sorted, set(expected.values())))
 
 
+def test_the_nodes_around_a_hub_are_labelled_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    nodes = session.range(8000)
+    # Every neighbour merges into the node with the lowest hash. The tail forces a second iteration.
+    hub = nodes.selectExpr("min_by(id, xxhash64(0, id))").first()[0]
+    tail = session.range(7999, 8003).selectExpr("id AS source", "id + 1 AS target")
+    labels = graph.connected_components(nodes.selectExpr("id AS source", f"{hub}L AS target").union(tail))
+    components, tasks = zip(*rows(labels, "component", "spark_partition_id()"))
+    assert len(components) == 8004 and len(set(components)) == 1
+    assert max(map(tasks.count, set(tasks))) < 8000 / 3
+
+
 def random_links(rng):
     """Links with many equal times, and a path of eleven."""
     times = {(rng.randrange(25), rng.randrange(25)): rng.randrange(15) for _ in range(70)}
