@@ -14,9 +14,9 @@ from moatlog.functions.sql import matches, one_of, quote
 from moatlog.functions.text import wildcard_pattern
 from moatlog.functions.times import in_utc, utc_date
 from moatlog.operators.filters import in_minutes
-from moatlog.operators.frames import fill
+from moatlog.operators.frames import fill, union_all
 from moatlog.schema import EVENT_DDL
-from moatlog.sources.landing import Delivery, Ledger
+from moatlog.sources.landing import Delivery
 from moatlog.sources.managed import Load, ManagedTable, Part
 from moatlog.sources.storage import unique_name
 
@@ -54,24 +54,27 @@ class LogStore(ManagedTable):
             spark.conf.set(setting, value)
 
     def stage_events(self, events: DataFrame) -> list[Part]:
-        """Write events, grouped by stream labels within each file. They should come arranged by date."""
-        name = "data_stream.dataset"
+        """Write events, grouped by stream labels within each file. They should come arranged by date.
+
+        The write is labelled with the ``load_id`` that it gives to events without one.
+        """
+        name, load_id = "data_stream.dataset", unique_name()
         sides = [side for side in ("source", "destination") if side in events.columns]
         addressed = [side for side in sides if "ip" in events.schema[side].dataType.names]
         filed = fill(
             events,
             **{f"{side}_key": packed_key(address_key(f"{side}.ip")) for side in addressed},
             stream_id="xxhash64(CAST(stream AS STRING))",
-            load_id=quote(unique_name()),
+            load_id=quote(load_id),
             dataset=f"IF({matches(name, _FOLDER_SAFE)}, {name}, concat({quote(_DIGEST_MARK)}, sha2({name}, 256)))",
             event_date=utc_date("event_time"),
         )
-        return self.stage(filed, self.ORDER)
+        return self.stage(filed, self.ORDER, f"{load_id}-")
 
     def append(self, events: DataFrame, loads: Iterable[Load]) -> None:
         """Add the events that ``loads`` brought, unless the store already has them."""
         if pending := self.pending(loads):
-            self.commit(self.stage_events(events), loads=pending)
+            self.commit(self.stage_events(events.drop("load_id")), loads=pending)
 
     def dataset_names(self) -> dict[str, str]:
         """The exact name of the dataset in each folder."""
@@ -105,16 +108,27 @@ class LogStore(ManagedTable):
             and (re.fullmatch(pattern, part["dataset"]) or part["dataset"].startswith(_DIGEST_MARK))
         ]
 
-    def undelivered(self, ledger: Ledger, datasets: Sequence[str]) -> Delivery:
-        """The events of these datasets that a table built from the store has not taken yet.
+    def undelivered(self, table: ManagedTable, datasets: Sequence[str]) -> Delivery:
+        """The events of these datasets that a ``table`` built from the store has not taken yet.
 
-        Only folders written since are read, and those of a compaction yield none of their old events.
+        The table keeps one record per dataset: the version of the store that it has caught up with. Only folders
+        written since are read, and those of a compaction or a backfill yield none of their old events.
         """
-        parts = [part for part in self.parts() if part["dataset"] in datasets]
-        writes = set(ledger.pending(Load(part.write) for part in parts))
-        events = self.read(part for part in parts if Load(part.write) in writes)
-        appends = ledger.pending(Load(name) for (name,) in events.select("load_id").distinct().collect())
-        return Delivery(events.where(one_of("load_id", [load.source for load in appends])), [*writes, *appends])
+        version, parts = self.snapshot()
+        # Its first write names a store, wherever it is moved and however its path is spelled.
+        first = next(self.added_between(-1, version), None)
+        frames, loads = [], []
+        for dataset in sorted(set(datasets)) if first else ():
+            source, own = f"{dataset} of {first['write']}", [part for part in parts if part["dataset"] == dataset]
+            if (taken := table.last_sequence(source)) is None:
+                # Tables from earlier releases have a record of each append instead.
+                frames.append(self.read(own).where(f"NOT {one_of('load_id', table.loaded_sources())}"))
+            else:
+                added = set(self.added_between(taken, version))
+                appends = sorted({part["write"].partition("-")[0] for part in added})
+                frames.append(self.read(added.intersection(own)).where(one_of("load_id", appends)))
+            loads.append(Load(source, version, after=-1 if taken is None else taken))
+        return Delivery(union_all(frames or [self.read(())]), table.pending(loads))
 
 
 def listener_datasets(listeners: Iterable[str]) -> list[str]:
