@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from moatlog.functions.addresses import in_blocks
+from moatlog.functions.addresses import packed_range
 from moatlog.functions.network import expand_networks
-from moatlog.functions.sql import any_of, identifier, names_that_hold, one_of
+from moatlog.functions.sql import any_of, identifier, names_that_hold, one_of, quote, struct
 from moatlog.jobs.backfill import untyped_parts
-from moatlog.operators.frames import select
+from moatlog.operators.frames import derive, select
 from moatlog.operators.typed_fields import SQL_TYPES, column_name
 from moatlog.sources.log_store import LogStore
 
@@ -24,7 +24,7 @@ _IDENTITY = (
 
 
 class TypedField(NamedTuple):
-    """A vendor field under one ``type``: 'long', 'ip' or 'string'. It is null where declared otherwise or malformed."""
+    """A vendor field as 'long', 'ip', 'ip_key' or 'string'. It is null where declared otherwise or malformed."""
 
     type: str
     name: str
@@ -39,7 +39,7 @@ class Hunt(NamedTuple):
     fields: Sequence[TypedField] = ()
 
 
-MALFORMED = Hunt("size(malformed_fields) > 0")
+MALFORMED = Hunt("typed.malformed > 0")
 
 
 def number_between(name: str, lowest: int = -(2**63), highest: int = 2**63 - 1) -> Hunt:
@@ -49,8 +49,10 @@ def number_between(name: str, lowest: int = -(2**63), highest: int = 2**63 - 1)
 
 def address_in(networks: Iterable[str], *names: str) -> Hunt:
     """One of these fields lies, by value, in one of the networks."""
-    addresses, blocks = [TypedField("ip", name) for name in names], expand_networks(networks)
-    return Hunt(any_of(in_blocks(address.column, blocks) for address in addresses), addresses)
+    keys = [TypedField("ip_key", name) for name in names]
+    bounds = [tuple(map(quote, packed_range(block))) for block in expand_networks(networks)]
+    tests = (f"{key.column} >= {first} AND {key.column} <= {last}" for key in keys for first, last in bounds)
+    return Hunt(any_of(tests), keys)
 
 
 def text_among(name: str, *values: str) -> Hunt:
@@ -68,17 +70,17 @@ def run_hunts(
 ) -> DataFrame:
     """One row per ``hunt`` and matching event, from one scan of just the fields that are tested or ``shown``.
 
+    Any mix of this module's tests reaches Parquet, which skips the row groups in which none can hold.
     Raises ``ValueError`` rather than miss events that were stored without typed fields.
     """
-    if untyped := untyped_parts(store, store.parts_of(datasets, start, end), datasets):
+    parts = store.parts_of(datasets, start, end)
+    if untyped := untyped_parts(store, parts, datasets):
         raise ValueError(f"{len(untyped)} parts of {store.root} lack typed fields; add them with type_stored_fields")
-    members: dict[str, set[str]] = {}
-    for wanted in [*shown, *(tested for hunt in hunts.values() for tested in hunt.fields)]:
-        members.setdefault(wanted.type, set()).add(f"{identifier(column_name(wanted.name))}: {SQL_TYPES[wanted.type]}")
-    typed = ", ".join(f"{field_type}: STRUCT<{', '.join(sorted(columns))}>" for field_type, columns in members.items())
-    schema = StructType.fromDDL(f"{_IDENTITY}, typed STRUCT<{typed}>" if typed else _IDENTITY)
+    wanted = sorted({*shown, *(tested for hunt in hunts.values() for tested in hunt.fields)})
+    events = store.scan(datasets, start, end, _columns_to_read(wanted))
+    typed = derive(events, typed=_typed_with_nulls(wanted, store.written_columns(parts)))
 
-    found = store.scan(datasets, start, end, schema).where(any_of(hunt.condition for hunt in hunts.values()))
+    found = typed.where(any_of(hunt.condition for hunt in hunts.values()))
     matching = names_that_hold({name: hunt.condition for name, hunt in hunts.items()})
     return select(
         found,
@@ -86,3 +88,28 @@ def run_hunts(
         **{wanted.name: wanted.column for wanted in shown},
         malformed_fields="malformed_fields",
     )
+
+
+def _by_type(fields: Iterable[TypedField]) -> dict[str, dict[str, TypedField]]:
+    members: dict[str, dict[str, TypedField]] = {}
+    for field in fields:
+        members.setdefault(field.type, {})[column_name(field.name)] = field
+    return members
+
+
+def _columns_to_read(wanted: Collection[TypedField]) -> StructType:
+    members = ["malformed: INT"]
+    for field_type, fields in _by_type(wanted).items():
+        columns = ", ".join(f"{identifier(name)}: {SQL_TYPES[field_type]}" for name in fields)
+        members.append(f"{field_type}: STRUCT<{columns}>")
+    return StructType.fromDDL(f"{_IDENTITY}, typed STRUCT<{', '.join(members)}>")
+
+
+def _typed_with_nulls(wanted: Collection[TypedField], written: StructType) -> str:
+    """``typed``, with a constant for each field that no file holds. A test on one would keep all from Parquet."""
+    stored = {member.name: member.dataType for member in written["typed"].dataType} if "typed" in written.names else {}
+    members = {"malformed": "typed.malformed"}
+    for field_type, fields in _by_type(wanted).items():
+        held, null = stored.get(field_type, StructType()).names, f"CAST(NULL AS {SQL_TYPES[field_type]})"
+        members[field_type] = struct({name: field.column if name in held else null for name, field in fields.items()})
+    return struct(members)

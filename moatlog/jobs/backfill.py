@@ -71,8 +71,8 @@ def _reprocess(store: LogStore, parts: Sequence[Part], lookups: Lookups, setting
 
 def untyped_parts(store: LogStore, parts: Sequence[Part], datasets: Sequence[str]) -> list[Part]:
     """Those of ``parts`` that hold events of these datasets which were stored without typed fields."""
-    columns = StructType.fromDDL("data_stream STRUCT<dataset: STRING>, malformed_fields ARRAY<STRING>")
-    return store.parts_where(f"malformed_fields IS NULL AND {in_scope(datasets, None, None)}", parts, columns)
+    columns = StructType.fromDDL("data_stream STRUCT<dataset: STRING>, typed STRUCT<malformed: INT>")
+    return store.parts_where(f"typed.malformed IS NULL AND {in_scope(datasets, None, None)}", parts, columns)
 
 
 def type_stored_fields(store: LogStore, listeners: Sequence[str], lookups: Lookups) -> None:

@@ -2,6 +2,8 @@
 
 A field lies in ``typed.<type>.<name>``. It is set only on events whose log type declares it with that type,
 so a column keeps its type when the catalogue changes, and older files simply lack the newer columns.
+An address lies in ``typed.ip`` as written and in ``typed.ip_key`` by value. Parquet keeps no statistics that could
+tell an empty list, so ``typed.malformed`` counts the malformed fields.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from moatlog.functions.addresses import is_address
+from moatlog.functions.addresses import address_key, is_address, packed_key
 from moatlog.functions.sql import one_of, only_if, struct, switch
 from moatlog.functions.text import integer
 from moatlog.operators.catalog import FieldTypes
@@ -19,9 +21,15 @@ from moatlog.operators.frames import derive, derive_once
 from moatlog.operators.parsing import fetch_fields
 
 TYPED_COLUMNS = ("typed", "malformed_fields")
-SQL_TYPES = {"long": "BIGINT", "ip": "STRING", "string": "STRING"}
+SQL_TYPES = {"long": "BIGINT", "ip": "STRING", "ip_key": "BINARY", "string": "STRING"}
 
-_CONVERSIONS = {"long": integer("text"), "ip": only_if(is_address("text"), "text"), "string": "text"}
+# Each member of ``typed``, with the declared type of its fields and their value.
+_CONVERSIONS = {
+    "long": ("long", integer("text")),
+    "ip": ("ip", only_if(is_address("text"), "text")),
+    "ip_key": ("ip", packed_key(address_key("text"))),
+    "string": ("string", "text"),
+}
 
 
 def column_name(key: str) -> str:
@@ -31,15 +39,15 @@ def column_name(key: str) -> str:
 
 def add_typed_fields(parsed: DataFrame, types: FieldTypes, listeners: Collection[str]) -> DataFrame:
     """Add ``typed`` for these listeners, and the sorted names of the ``malformed_fields`` that fit no column."""
-    malformed = []
-    for field_type, conversion in _CONVERSIONS.items():
+    for member, (field_type, conversion) in _CONVERSIONS.items():
         by_dataset = {name: keys for name, keys in types.get(field_type, {}).items() if name.split(".")[0] in listeners}
         declared = switch("dataset", {name: one_of("name", keys) for name, keys in by_dataset.items()}, "FALSE")
         converted = f"transform_values(map_filter(fields, (name, text) -> {declared}), (name, text) -> {conversion})"
         # Parquet cannot store a struct without members.
-        keys, column = sorted(set().union(*by_dataset.values())) or ["none"], f"_{field_type}"
+        keys, column = sorted(set().union(*by_dataset.values())) or ["none"], f"_{member}"
         fetched, read = fetch_fields(derive_once(parsed, **{f"{column}_map": converted}), keys, f"{column}_map")
         parsed = derive(fetched, **{column: struct({column_name(key): read(key) for key in keys})}).drop("_values")
-        malformed.append(f"map_keys(map_filter({column}_map, (name, converted) -> converted IS NULL))")
-    typed = struct({field_type: f"_{field_type}" for field_type in _CONVERSIONS})
-    return derive(parsed, typed=typed, malformed_fields=f"sort_array(concat({', '.join(malformed)}))")
+    failed = [f"map_keys(map_filter(_{member}_map, (name, value) -> value IS NULL))" for member in ("long", "ip")]
+    checked = derive(parsed, malformed_fields=f"sort_array(concat({', '.join(failed)}))")
+    members = {member: f"_{member}" for member in _CONVERSIONS}
+    return derive(checked, typed=struct({**members, "malformed": "size(malformed_fields)"}))

@@ -16,7 +16,7 @@ from moatlog.operators import frames
 from moatlog.operators.rollups import BY_ADDRESSES
 from moatlog.operators.session_logs import to_session_logs
 from moatlog.plans.detection import incident_timeline
-from moatlog.plans.hunting import SAVED_HUNTS
+from moatlog.plans.hunting import SAVED_HUNTS, hunt_typed_fields
 from moatlog.plans.inputs import ingested
 from moatlog.plans.registry import stated_results
 from moatlog.settings import IngestSettings
@@ -132,6 +132,27 @@ def test_a_hunt_reads_only_its_fields_and_pushes_its_test_down(store):
     assert "message" not in plan and "dstport" not in plan
 
 
+def rows_scanned(df) -> int:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def test_hunts_by_address_and_for_malformed_fields_skip_row_groups(spark, tmp_path):
+    odd = {3: "srcip=198.18.7.7", 4: "dstip=FD00:0::9", 5: "sentbyte=many", 6: "srcip=::ffff:198.18.7.7"}
+    lines = [
+        f"date=2024-02-0{day} time=12:00:00 type=traffic srcip=10.0.0.{host} dstport=443 {odd.get(day, '')}"
+        for day in range(1, 9)
+        for host in range(5)
+    ]
+    declared = {"srcip": "ip", "dstip": "ip", "dstport": "number", "sentbyte": "number"}
+    catalog = [("fgt", "traffic", "7.6", n, *field) for n, field in enumerate(declared.items())]
+    tables = data_folder(tmp_path / "data", fgt_syslog=line_records("fgt", lines), field_catalog=catalog)
+    found = hunt_typed_fields(spark, tables, f"{tmp_path}/store")
+    days = rows(found, "hunt", "line_id DIV 5 + 1")
+    assert set(days) == {("watched_network", 3), ("watched_network", 4), ("malformed", 5)}
+    assert rows_scanned(found) == 15
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, frames.BROADCAST_BYTES])
 def test_a_timeline_matches_addresses_by_value_on_the_day_of_a_confirmed_case(
     spark, store, monkeypatch, broadcast_bytes
