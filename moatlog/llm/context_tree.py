@@ -11,6 +11,7 @@ level of the trunk above them is a table: weights travel up by aggregation and p
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from moatlog.llm.tasks import byte_view, ship_package
+from moatlog.llm.tasks import byte_view, offsets_of, ship_package
 from moatlog.llm.terms import FREQUENT_TERM_BYTES, Terms, count_terms, sum_over_terms
 from moatlog.operators.frames import aggregate, derive, materialize, select
 
@@ -36,14 +37,17 @@ _SLICE_BYTES = 2**20
 _LOG_GAMMA_OF_HALVES = np.array([math.inf, *(math.lgamma(halves / 2) for halves in range(1, 2**13))])
 
 
-def byte_grams(texts: pa.Array, depth: int) -> pa.ListArray:
+def byte_grams(texts: pa.Array, stretch_bytes: int, depth: int) -> Iterator[pa.ListArray]:
     """Each byte of a text, and its end, packed into an integer after the ``depth`` bytes that precede it."""
     data, offsets = byte_view(pc.binary_join_element_wise(BOUNDARY * 7, texts.cast(pa.binary()), BOUNDARY, b""))
-    windows = np.ndarray(max(len(data) - 7, 0), ">i8", data, strides=1)
-    in_one_text = np.ones(len(windows), bool)
-    in_one_text[offsets[1:-1, None] - np.arange(1, 8)] = False
-    grams = (windows & (256 ** (depth + 1) - 1))[in_one_text]
-    return pa.ListArray.from_arrays(offsets - 7 * np.arange(len(offsets)), grams)
+    for start in range(0, len(data) - 7, stretch_bytes):
+        size, bounds = min(stretch_bytes, len(data) - 7 - start), offsets - start
+        windows = np.ndarray(size, ">i8", data, start, strides=1)
+        straddling = bounds[1:-1, None] - np.arange(1, 8)
+        in_one_text = np.ones(size, bool)
+        in_one_text[straddling[(straddling >= 0) & (straddling < size)]] = False
+        lengths = (bounds[1:] - 7).clip(0, size) - bounds[:-1].clip(0, size)
+        yield pa.ListArray.from_arrays(offsets_of(lengths), (windows & (256 ** (depth + 1) - 1))[in_one_text])
 
 
 class Branches(NamedTuple):
@@ -190,7 +194,7 @@ def context_tree_scores(
 
     A null text is empty and costs only its end. A null ``training`` is false, and without training text a
     byte costs eight bits. Repeated rows are learned each time. Ids may be null; other columns are ignored.
-    A very long text is scored whole, by one task, and an empty table gives no rows.
+    A very long text is scored whole, two megabytes at a time, and an empty table gives no rows.
     """
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be between 0 and {MAX_DEPTH}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
@@ -14,13 +15,15 @@ from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from moatlog.llm.corpus import DOC_ID, TEXT
-from moatlog.llm.tasks import byte_view, carried_columns, from_byte_view, map_texts, offsets_of, ship_package
+from moatlog.llm.tasks import byte_view, carried_columns, from_byte_view, map_texts, offsets_of, ship_package, stretches
 from moatlog.llm.viterbi import Lattice
 from moatlog.operators.frames import select
 
 WORD_MARK = "▁"
 # The words of this much text share one trie.
 TRIE_BYTES = 12 * 2**20
+# This many ids are turned into text at a time.
+DECODED_IDS = 2**20
 
 _MAX_REMEMBERED = 1_000_000
 _KIND = ModelProto.SentencePiece
@@ -58,16 +61,20 @@ class PieceModel:
         self._is_marked = np.array([text in self._pieces and text[0] == " " for text in texts] + [False])
         used = set("".join(self._pieces))
         self._in_no_piece = np.array([byte < 128 and chr(byte) not in used for byte in range(256)])
+        lone_bytes = (re.escape(bytes([byte])) for byte in np.flatnonzero(self._in_no_piece))
+        self._word_start = re.compile(b"|".join([b"(?<=[^ ]) ", *lone_bytes]))
 
     @cached_property
     def _lattice(self) -> Lattice:
         return Lattice(self._pieces, self._byte_ids, self._merges)
 
-    def _marked_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """All words with the spaces before them, and where each text's begin. No piece can span two of them."""
+    def _marked_bytes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = pc.replace_substring(texts.cast(pa.string()), WORD_MARK, " ")
         prefixes = pc.if_else(pc.equal(texts, ""), "", self._prefix)
-        data, offsets = byte_view(pc.binary_join_element_wise(prefixes, texts, ""))
+        return byte_view(pc.binary_join_element_wise(prefixes, texts, ""))
+
+    def _marked_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """All words with the spaces before them, and where each text's begin. No piece can span two of them."""
         space, alone = data == ord(" "), self._in_no_piece[data]
         boundary = np.zeros(len(data) + 1, bool)
         boundary[1:-1] = space[1:] & ~space[:-1] | alone[1:] | alone[:-1]
@@ -75,10 +82,10 @@ class PieceModel:
         bounds = np.flatnonzero(boundary)
         return from_byte_view(data, bounds).view(pa.string()), np.searchsorted(bounds, offsets)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def _encode_in_one_trie(self, data: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         if self._lattice.remembered() > _MAX_REMEMBERED:
             del self._lattice
-        words, first_words = self._marked_words(texts)
+        words, first_words = self._marked_words(data, offsets)
         words = words.dictionary_encode()
         order = pc.sort_indices(words.dictionary).to_numpy()
         ascending = words.dictionary.take(order).to_numpy(zero_copy_only=False)
@@ -86,17 +93,34 @@ class PieceModel:
         encoded = pa.ListArray.from_arrays(offsets, ids).take(np.argsort(order)).take(words.indices)
         return pa.ListArray.from_arrays(encoded.offsets.take(first_words), encoded.values)
 
-    def decode(self, encoded: pa.ListArray) -> list[str]:
-        bounds = offsets_of(encoded.value_lengths().fill_null(0).to_numpy())
-        ids = encoded.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, len(self._surfaces) - 1)
-        data, offsets = byte_view(self._surfaces.take(ids))
-        starts, ends = offsets[bounds[:-1]], offsets[bounds[1:]]
-        # The space that encoding put in front goes again, if a text's first visible piece has it.
-        filled = starts < ends
-        first_visible = ids[np.searchsorted(offsets, starts[filled], "right") - 1]
-        starts[filled] += len(self._prefix) * self._is_marked[first_visible]
-        return [data[start:end].tobytes().decode(errors="replace") for start, end in zip(starts, ends)]
+    def encode(self, texts: pa.Array, trie_bytes: int = TRIE_BYTES) -> pa.ListArray:
+        """Each text's ids. A text that doesn't fit into one trie is continued in the next, from the start of a word."""
+        data, offsets = self._marked_bytes(texts)
+        parts = [
+            self._encode_in_one_trie(data[start:end], offsets.clip(start, end) - start)
+            for start, end in stretches(data, self._word_start, trie_bytes)
+        ]
+        lengths = sum(part.value_lengths().to_numpy() for part in parts)
+        return pa.ListArray.from_arrays(offsets_of(lengths), pa.concat_arrays([part.values for part in parts]))
+
+    def decode(self, encoded: pa.ListArray, ids_at_once: int = DECODED_IDS) -> list[str]:
+        bounds, flat = offsets_of(encoded.value_lengths().fill_null(0).to_numpy()), encoded.flatten()
+        texts, begun = [bytearray() for _ in range(len(encoded))], np.zeros(len(encoded), bool)
+        for first in range(0, len(flat), ids_at_once):
+            ids = flat.slice(first, ids_at_once).fill_null(-1).to_numpy()
+            ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, len(self._surfaces) - 1)
+            data, offsets = byte_view(self._surfaces.take(ids))
+            within = (bounds - first).clip(0, len(ids))
+            starts, ends = offsets[within[:-1]], offsets[within[1:]]
+            filled = starts < ends
+            # The space that encoding put in front goes again, if a text's first visible piece has it.
+            opening = filled & ~begun
+            first_visible = ids[np.searchsorted(offsets, starts[opening], "right") - 1]
+            starts[opening] += len(self._prefix) * self._is_marked[first_visible]
+            begun |= filled
+            for row in np.flatnonzero(filled):
+                texts[row] += data[starts[row] : ends[row]].data
+        return [text.decode(errors="replace") for text in texts]
 
 
 def encode_documents(
@@ -107,13 +131,13 @@ def encode_documents(
     The ids are those that SentencePiece gives. ``round_trip`` tells whether they decode to the text again,
     which fails only for a text that holds the word mark itself, as that reads as a space.
 
-    A null or empty text has no pieces, and a very long one is encoded whole, by one task. Ids may be null or
+    A null or empty text has no pieces, and a very long one is encoded whole, a trie at a time. Ids may be null or
     repeat, other columns are ignored unless they are ``kept``, and an empty table gives no rows.
     """
     model = docs.sparkSession.sparkContext.broadcast(PieceModel(model_file))
 
     def encode_slice(batch: pa.RecordBatch) -> dict:
-        ids = model.value.encode(batch["text"])
+        ids = model.value.encode(batch["text"], trie_bytes)
         same = pc.equal(batch["text"], pa.array(model.value.decode(ids), pa.string()))
         given = {name: batch[name] for name in ("doc_id", *kept)}
         return {**given, "piece_ids": ids, "n_pieces": ids.value_lengths(), "round_trip": same}

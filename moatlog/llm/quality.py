@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moatlog.llm.corpus import DOC_ID, TEXT
-from moatlog.llm.tasks import as_bytes, map_texts, ship_package
+from moatlog.llm.tasks import STRETCH_BYTES, WHITE_SPACE, as_bytes, map_texts, ship_package, stretches
 from moatlog.operators.frames import aggregate, select
 
 STATISTICS = (
@@ -34,15 +34,21 @@ _MIN_VARIANCE = 1e-6
 _IMAGINED_WORDS = 30
 
 
-def _counts(text: bytes) -> list[float]:
-    words = text.lower().split()
-    by_class = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ _IN_CLASS
-    return [len(text), len(words), len(set(words)), sum(map(eq, words, words[1:])), *by_class]
+def _counts(text: bytes, stretch_bytes: int) -> list[float]:
+    n_words, doubled, by_byte, distinct, last = 0, 0, 0, set(), None
+    for start, end in stretches(text, WHITE_SPACE, stretch_bytes):
+        by_byte += np.bincount(np.frombuffer(stretch := text[start:end], np.uint8), minlength=256)
+        if words := stretch.lower().split():
+            n_words += len(words)
+            doubled += sum(map(eq, words, words[1:])) + (words[0] == last)
+            distinct.update(words)
+            last = words[-1]
+    return [len(text), n_words, len(distinct), doubled, *by_byte @ _IN_CLASS]
 
 
-def text_statistics(texts: list[bytes]) -> np.ndarray:
+def text_statistics(texts: list[bytes], stretch_bytes: int = STRETCH_BYTES) -> np.ndarray:
     """A row of ``STATISTICS`` per text. Logarithms of sizes and arcsine roots of shares make them nearly normal."""
-    counts = np.array([_counts(text) for text in texts]).reshape(len(texts), 4 + len(_BYTE_CLASSES))
+    counts = np.array([_counts(text, stretch_bytes) for text in texts]).reshape(len(texts), 4 + len(_BYTE_CLASSES))
     size, words, distinct, doubled, upper, letters, spaces, line_feeds, punctuation, symbols = counts.T
 
     def share(part: np.ndarray, whole: np.ndarray, usual: float, weight: int) -> np.ndarray:
@@ -144,7 +150,7 @@ def score_quality(docs: DataFrame, model: QualityModel, into: str = "score") ->
     """Add the probability that each text is good, in place of any column of that name. Nothing is shuffled.
 
     The score depends on the text alone, so equal texts tie. Null, empty and blank texts score 0 under a model that has
-    seen both labels, and a very long text is measured whole. An empty table gives no rows.
+    seen both labels, and a very long text is measured whole, a megabyte at a time. An empty table gives no rows.
     """
     ship_package(docs.sparkSession)
 

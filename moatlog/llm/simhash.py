@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
 from moatlog.llm.corpus import DOCUMENT_KEY, KEY_TYPE, TEXT, keyed
-from moatlog.llm.tasks import as_bytes, map_texts, ship_package
+from moatlog.llm.tasks import STRETCH_BYTES, WHITE_SPACE, as_bytes, map_texts, ship_package, stretches
 from moatlog.operators.frames import aggregate, derive, materialize, select
 from moatlog.operators.graph import connected_components
 from moatlog.operators.skew import salted_lookup
@@ -29,13 +29,18 @@ TILE_SIZE = 1024
 LANE_SIZE = 16 * TILE_SIZE
 
 
-def simhash(text: bytes, shingle_words: int) -> bytes:
+def simhash(text: bytes, shingle_words: int, stretch_bytes: int = STRETCH_BYTES) -> bytes:
     """The bits that are set in more than half of the shingles' XXH64 hashes, lowest byte first."""
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[start:] for start in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
-    return np.packbits(2 * votes > len(hashes)).tobytes()
+    votes, n_shingles, words = 0, 0, []
+    for start, end in stretches(text, WHITE_SPACE, stretch_bytes):
+        words = words[max(len(words) - shingle_words + 1, 0) :] + text[start:end].lower().split()
+        shingles = map(b" ".join, zip(*(words[first:] for first in range(shingle_words))))
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
+        n_shingles += len(hashes)
+    if words and not n_shingles:
+        return xxh64_intdigest(b" ".join(words), SEED).to_bytes(8, "little")
+    return np.packbits(2 * votes > n_shingles).tobytes()
 
 
 def simhash_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -135,7 +140,7 @@ def near_duplicate_groups(
     Words are runs without ASCII white space, with A-Z in lower case. A text shorter than a shingle is one
     shingle; a null or blank one has fingerprint 0 and is linked like any other. Repeated rows get equal
     results, a null id comes after all others, and other columns are ignored. A very long text is hashed
-    whole, by one task, and an empty table gives no rows.
+    whole, a megabyte at a time, and an empty table gives no rows.
     """
     rows = materialize(simhash_fingerprints(docs, shingle_words))
     seniority = "named_struct('unnamed', document.doc_id IS NULL, 'document', document)"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
@@ -20,6 +21,9 @@ from moatlog.functions.sql import identifier
 from moatlog.sources.storage import Storage, scratch_folder
 
 SLICE_BYTES = 4 * 2**20
+# Of a very long text, this much is split into words at a time.
+STRETCH_BYTES = 2**20
+WHITE_SPACE = re.compile(rb"\s")
 
 _PACKAGE = Path(__file__).parents[1]
 _SUPPLIED_APPLICATIONS: set[str] = set()
@@ -81,6 +85,15 @@ def map_slices(
     return df.mapInArrow(run, schema)
 
 
+def stretches(data: bytes | np.ndarray, boundary: re.Pattern[bytes], size: int) -> Iterator[tuple[int, int]]:
+    """The bounds of one or more stretches that cover ``data``. Each ends at the first ``boundary`` past ``size``."""
+    start = 0
+    while start + size < len(data) and (cut := boundary.search(data, start + size)):
+        yield start, cut.start()
+        start = cut.start()
+    yield start, len(data)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     return np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(values)])

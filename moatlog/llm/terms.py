@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from moatlog.llm.corpus import DOCUMENT_KEY, KEY_TYPE, TEXT
 from moatlog.llm.integer_tables import IntegerCounter, IntegerIndex
-from moatlog.llm.tasks import SLICE_BYTES, map_slices, map_texts
+from moatlog.llm.tasks import SLICE_BYTES, map_slices
 from moatlog.operators.frames import aggregate, materialize, select
 
 FREQUENT_TERM_BYTES = 16 * 2**20
@@ -28,9 +28,12 @@ _COUNTER_BITS = 21
 
 
 class Terms(NamedTuple):
-    """A way to ``split`` each text into one or more terms of the SQL ``type``, ``slice_bytes`` of text at a time."""
+    """A way to ``split`` each text into one or more terms of the SQL ``type``, ``slice_bytes`` of text at a time.
 
-    split: Callable[[pa.Array], pa.ListArray]
+    ``split`` goes through the texts in stretches of about the given bytes, and yields every text's terms in each.
+    """
+
+    split: Callable[[pa.Array, int], Iterator[pa.ListArray]]
     type: str
     slice_bytes: int = SLICE_BYTES
 
@@ -38,6 +41,10 @@ class Terms(NamedTuple):
     def are_integers(self) -> bool:
         return self.type == "BIGINT"
 
+    def of(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """A slice of ordinary texts takes one stretch, and a very long text many."""
+        return self.split(texts, 2 * self.slice_bytes)
+
 
 def count_terms(docs: DataFrame, terms: Terms, training: Column) -> DataFrame:
     """Every ``term`` with its ``occurrences`` in all documents and its ``count`` in those used for ``training``."""
@@ -49,10 +56,11 @@ def count_terms(docs: DataFrame, terms: Terms, training: Column) -> DataFrame:
         counters = {learned: IntegerCounter(_COUNTER_BITS) for learned in (True, False) if terms.are_integers}
         for batch in slices:
             for learned in (True, False):
-                found = terms.split(batch["text"].filter(pc.equal(batch["training"], learned))).flatten()
-                uncounted = counters[learned].add(found.to_numpy()) if counters else found
-                if len(uncounted):
-                    yield counted(*pc.value_counts(uncounted).flatten(), learned)
+                for split in terms.of(batch["text"].filter(pc.equal(batch["training"], learned))):
+                    found = split.flatten()
+                    uncounted = counters[learned].add(found.to_numpy()) if counters else found
+                    if len(uncounted):
+                        yield counted(*pc.value_counts(uncounted).flatten(), learned)
         for learned, counter in counters.items():
             yield counted(*counter.totals(), learned)
 
@@ -74,28 +82,33 @@ def sum_over_terms(
     listed = table.where(is_frequent).select("term", "occurrences", *values).toArrow()
     frequent = docs.sparkSession.sparkContext.broadcast(_Lexicon(listed, values, terms.are_integers))
 
-    def sum_slice(batch: pa.RecordBatch) -> dict:
-        split, known = terms.split(batch["text"]), frequent.value
-        offsets, flat = split.offsets.to_numpy(), split.flatten()
-        found = known.find(flat)
+    def sum_stretch(batch: pa.RecordBatch, split: pa.ListArray) -> dict:
+        offsets, flat, known = split.offsets.to_numpy(), split.flatten(), frequent.value
+        filled = np.flatnonzero(np.diff(offsets))
+        offsets, found = np.r_[offsets[filled], len(flat)], known.find(flat)
         missing = np.flatnonzero(found == known.size)
         return {
-            "document": batch["document"],
+            **{name: batch[name].take(filled) for name in ("row_id", "document")},
             "n_terms": np.diff(offsets),
             "rare": pa.ListArray.from_arrays(np.searchsorted(missing, offsets), flat.take(missing)),
             **{name: np.add.reduceat(column.take(found), offsets[:-1]) for name, column in known.values.items()},
         }
 
-    inputs = select(docs, document=DOCUMENT_KEY, text=TEXT)
+    def sum_task(slices: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        return (sum_stretch(batch, split) for batch in slices for split in terms.of(batch["text"]))
+
+    inputs = select(docs, row_id="monotonically_increasing_id()", document=DOCUMENT_KEY, text=TEXT)
     sums = ", ".join(f"{name} DOUBLE" for name in values)
-    schema = f"document {KEY_TYPE}, n_terms BIGINT, rare ARRAY<{terms.type}>, {sums}"
-    summed = map_texts(inputs, sum_slice, schema, terms.slice_bytes)
-    partial = materialize(summed.withColumn("row_id", F.monotonically_increasing_id()))
+    schema = f"row_id BIGINT, document {KEY_TYPE}, n_terms BIGINT, rare ARRAY<{terms.type}>, {sums}"
+    partial = materialize(map_slices(inputs, sum_task, schema, terms.slice_bytes))
 
+    # One shuffle serves both to add up a text's stretches and to join its rare terms' sums.
+    by_row = partial.drop("rare").repartition("row_id")
+    own = aggregate(by_row, ["row_id", "document"], **{name: f"sum({name})" for name in ("n_terms", *values)})
     rare = select(partial, "row_id", term="explode(rare)").join(table.where(f"NOT {is_frequent}"), "term")
     rest = aggregate(rare, ["row_id"], **{f"rare_{name}": f"sum({name})" for name in values})
     totals = {name: f"{name} + coalesce(rare_{name}, 0)" for name in values}
-    return select(partial.join(rest, "row_id", "left"), "document", "n_terms", **totals)
+    return select(own.join(rest, "row_id", "left"), "document", "n_terms", **totals)
 
 
 class _Lexicon:

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from moatlog.functions.sql import quote
+from moatlog.llm.tasks import WHITE_SPACE, byte_view, from_byte_view, stretches
 from moatlog.llm.terms import FREQUENT_TERM_BYTES, Terms, count_terms, sum_over_terms
 from moatlog.operators.frames import select
 
+# Words are put in lower case, so none equals this token.
+END = "END"
+
 
-def _words_and_end(texts: pa.Array) -> pa.ListArray:
-    """Splitting at a trailing space leaves one empty word, which serves as the end token."""
-    closed = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), " ", "")
-    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(closed))
+def words_and_end(texts: pa.Array, stretch_bytes: int) -> Iterator[pa.ListArray]:
+    data, offsets = byte_view(pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), END, " "))
+    for start, end in stretches(data, WHITE_SPACE, stretch_bytes):
+        shares = from_byte_view(data[start:end], offsets.clip(start, end) - start).view(pa.string())
+        trimmed = pc.ascii_trim_whitespace(shares)
+        yield pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
 
 
 def unigram_scores(
@@ -27,7 +35,7 @@ def unigram_scores(
     ``train_tokens`` and the log10 probability ``score``. Repeated rows count each time, texts of any length
     are taken whole, other columns are ignored, and an empty table gives no rows.
     """
-    terms = Terms(_words_and_end, "STRING")
+    terms = Terms(words_and_end, "STRING")
     counts = count_terms(docs, terms, training)
     total, distinct = counts.selectExpr("coalesce(sum(count), 0)", "count_if(count > 0)").first()
     probability = f"(count + {quote(float(smoothing))}) / {quote(float(total + smoothing * (distinct + 1)))}"

@@ -12,6 +12,9 @@ from array import array
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
+# Words share the work on this many of their first characters.
+TRIE_DEPTH = 4096
+
 _UNKNOWN_PENALTY = 10.0
 
 
@@ -31,6 +34,7 @@ class Lattice:
         self._scores = {piece: score for piece, (_, score) in pieces.items()}
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._prefixes = {piece[:end] for piece in pieces for end in range(1, len(piece) + 1)}
+        self._longest_piece = max(map(len, pieces))
         self._merges = merges
         self._ids = _Memo(lambda unknown: [byte_ids[byte] for byte in unknown.encode()])
         self._ids.update((piece, [number]) for piece, (number, _) in pieces.items())
@@ -67,7 +71,7 @@ class Lattice:
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         return symbols == ([left, right] if left else [right])
 
-    def segment(self, words: Iterable[str]) -> tuple[array, array]:
+    def segment(self, words: Iterable[str], depth: int = TRIE_DEPTH) -> tuple[array, array]:
         """The piece ids of all ``words`` in a row, and the offsets at which each word's begin and end.
 
         Sorted words are the leaves of their trie in depth-first order. ``trail`` holds a node per character of
@@ -82,22 +86,45 @@ class Lattice:
                     break
                 shared += 1
             del trail[shared + 1 :]
-            onward = trail[-1][0]
-            for character in word[shared:]:
-                onward, steps = onward[character]
-                best, best_step = -math.inf, ""
-                for step, length, score, may_follow in steps:
-                    _, forward, before = trail[-length]
-                    if forward + score > best and may_follow[before]:
-                        best, best_step = forward + score, step
-                trail.append((onward, best, best_step))
-
-            path, end = [], len(word)
-            while end:
-                path.append(step := trail[end][2])
-                end -= len(step)
-            for step in reversed(path):
-                ids.extend(self._ids[step])
+            self._extend(trail, word[shared:depth])
+
+            if len(word) > depth:
+                ids.extend(self._ids_beyond_trie(word, trail))
+            else:
+                path, end = [], len(word)
+                while end:
+                    path.append(step := trail[end][2])
+                    end -= len(step)
+                for step in reversed(path):
+                    ids.extend(self._ids[step])
             offsets.append(len(ids))
-            previous = word
+            previous = word[:depth]
         return ids, offsets
+
+    @staticmethod
+    def _extend(trail: list[tuple], characters: str) -> None:
+        onward = trail[-1][0]
+        for character in characters:
+            onward, steps = onward[character]
+            best, best_step = -math.inf, ""
+            for step, length, score, may_follow in steps:
+                _, forward, before = trail[-length]
+                if forward + score > best and may_follow[before]:
+                    best, best_step = forward + score, step
+            trail.append((onward, best, best_step))
+
+    def _ids_beyond_trie(self, word: str, trail: list[tuple]) -> array:
+        """Finish a word that outruns its ``trail``. Nodes out of any piece's reach keep only their step's length."""
+        depth, recent = len(trail) - 1, trail[-self._longest_piece :]
+        lengths = array("H", (len(step) for _, _, step in trail))
+        for start in range(depth, len(word), depth):
+            self._extend(recent, characters := word[start : start + depth])
+            lengths.extend(len(step) for _, _, step in recent[-len(characters) :])
+            del recent[: -self._longest_piece]
+
+        ids, end = array("i"), len(word)
+        while end:
+            ids.extend(reversed(self._ids[word[end - lengths[end] : end]]))
+            end -= lengths[end]
+        ids.reverse()
+        return ids
