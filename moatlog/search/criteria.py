@@ -9,7 +9,7 @@ from datetime import datetime
 from moatlog.functions.addresses import packed_range
 from moatlog.functions.sql import all_of, any_of, quote
 from moatlog.operators.enrich import SIDES
-from moatlog.operators.filters import holds_text
+from moatlog.operators.filters import holds_text, in_minutes
 from moatlog.sources.log_store import in_scope
 
 
@@ -41,13 +41,19 @@ class Search:
         for addresses in (*self.sources, *self.destinations, *self.addresses):
             packed_range(addresses)
 
+    @property
+    def ranges(self) -> str:
+        """The part of the ``condition`` that Parquet can apply to whole row groups: its times and address keys."""
+        in_range = self.address_test(lambda side, first, last: f"{side}_key >= {first} AND {side}_key <= {last}")
+        return all_of([in_minutes(self.start, self.end), in_range])
+
     @property
     def condition(self) -> str:
-        """The exact test on a stored event. Parquet can apply its ranges of keys and times to whole row groups."""
+        """The exact test on a stored event."""
         return all_of(
             [
-                in_scope(self.datasets, self.start, self.end),
-                self.address_test(lambda side, first, last: f"{side}_key >= {first} AND {side}_key <= {last}"),
+                in_scope(self.datasets, None, None),
+                self.ranges,
                 *map(holds_text, self.terms),
                 *(f"{holds_text(term)} IS NOT TRUE" for term in self.excluded_terms),
             ]

@@ -67,5 +67,7 @@ def search_store(store: LogStore, searches: Mapping[str, Search]) -> Found:
         needed.update(read)
 
     conditions = {name: search.condition for name, search in searches.items()}
-    matching = store.read_files(needed).where(any_of(conditions.values()))
+    # Spark hands alternatives to Parquet only if it can apply all of them, so the ranges are also stated alone.
+    in_range = store.read_files(needed).where(any_of(search.ranges for search in searches.values()))
+    matching = in_range.where(any_of(conditions.values()))
     return Found(derive(matching, search_name=names_that_hold(conditions)), effort)

@@ -1,6 +1,7 @@
 """Indexed searches against testing every event in plain Python. The log lines are made up for the tests."""
 
 import random
+from dataclasses import replace
 from ipaddress import IPv4Address, ip_address, ip_network
 from unittest import mock
 
@@ -170,6 +171,16 @@ def test_a_test_on_either_side_alone_skips_most_row_groups(arranged, side):
     assert "_key,[B@" in plan.partition("PushedFilters")[2].splitlines()[0] and "ip:string" not in plan
 
 
+def test_searches_that_differ_in_their_terms_and_datasets_still_skip_row_groups(arranged):
+    searches = {
+        "from": replace(ADDRESS_SEARCHES["from"], excluded_terms=["probe"]),
+        "to": replace(ADDRESS_SEARCHES["to"], datasets=["fgt.*"]),
+    }
+    found = search_store(arranged, searches)
+    reported = sum(effort.rows_read for effort in found.effort.values())
+    assert scanned_rows(found.events.select("line_id")) <= reported < arranged.read().count() / 2
+
+
 def test_address_searches_match_by_value_in_arranged_and_fresh_files(arranged, flows):
     settled = arranged.parts()
     load(arranged, "second", flows[-500:])
