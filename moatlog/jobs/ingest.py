@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import compress
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moatlog.functions.payloads import json_variant
 from moatlog.functions.sql import any_of, one_of, only_if, struct
+from moatlog.functions.times import utc_date
 from moatlog.jobs.load_report import LoadReport, failure_tests
 from moatlog.operators.frames import aggregate, derive, materialize
 from moatlog.operators.lookups import Lookups
@@ -123,7 +124,11 @@ def stage_lines(
     lookups: Lookups,
     settings: IngestSettings = DEFAULT_SETTINGS,
 ) -> list[Part]:
-    """Normalise and stage raw lines that name their ``file`` and ``byte_offset``, and perhaps their ``load_id``."""
+    """Normalise and stage raw lines that name their ``file`` and ``byte_offset``, and perhaps their ``load_id``.
+
+    Lines are brought together by date while they are raw, at a fraction of their size as events. Only if a large
+    location table would scatter them again are the events brought together instead.
+    """
     listeners = {product.listener for product in products}
     origin = {"product": "product", "file": "file", "byte_offset": "byte_offset", "header": "header_text"}
     extras = {"origin": struct(origin)}
@@ -131,17 +136,16 @@ def stage_lines(
         extras["json"] = only_if(one_of("listener", JSON_LISTENERS), json_variant("message"))
     if "load_id" in lines.columns:
         extras["load_id"] = "load_id"
-    arranged = _arrange(lines.where(any_of(product.candidates for product in products)), listeners, settings)
+    candidates = lines.where(any_of(product.candidates for product in products))
+    if lookups.locating_shuffles:
+        events = normalize(candidates, products, lookups, settings, **extras, event_date=utc_date("event_time"))
+        return store.stage_events(_by_date(events))
+    arranged = _by_date(add_event_date(candidates, listeners, settings))
     return store.stage_events(normalize(arranged, products, lookups, settings, **extras))
 
 
-def _arrange(lines: DataFrame, listeners: Collection[str], settings: IngestSettings) -> DataFrame:
-    """Bring lines together by event date.
-
-    Late lines would otherwise make every task leave a tiny file in many dates. Lines are shuffled
-    raw, at a fraction of their size as events, and adaptive execution splits the busy dates.
-    """
-    dated = add_event_date(lines, listeners, settings)
+def _by_date(dated: DataFrame) -> DataFrame:
+    """Late lines would make every task leave a tiny file in many dates. Adaptive execution splits the busy dates."""
     return dated.hint("rebalance", _DATE_PARTITIONS, "event_date").drop("event_date")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,20 +45,21 @@ class RollupTable(ManagedTable):
         loads: Sequence[Load],
         since: datetime | None = None,
         final_before: datetime | None = None,
+        stale: Collection[Part] = (),
     ) -> None:
         """Add the statistics of the logs that ``loads`` brought, unless the table has counted them.
 
         Folders of final minutes stay in place unless late logs fall into them. ``since`` promises that the logs
-        hold no earlier minute, which spares looking into those folders.
+        hold no earlier minute, which spares looking into those folders. ``stale`` parts go in the same commit.
         """
         if not self.pending(loads):
             return
         added = self._stage_groups(roll_up(sessions, self.rollup, self._lookups), final_before)
-        if touched := self._parts_met_by(added, since):
+        if touched := set(self._parts_met_by(added, since)).difference(stale):
             merged = self._stage_groups(merge_stats(self.read([*added, *touched]), self.rollup), final_before)
             self.discard(added)
             added = merged
-        self.commit(added, touched, loads)
+        self.commit(added, [*touched, *stale], loads)
 
     def upsert(self, sessions: DataFrame, since: datetime | None = None, final_before: datetime | None = None) -> None:
         """Store the groups of these logs in place of stored groups with the same keys, and add the others."""
@@ -98,9 +99,13 @@ class RollupTable(ManagedTable):
         return [part for parts in days.values() for part in parts if part not in spared]
 
     def _stage_groups(self, groups: DataFrame, final_before: datetime | None) -> list[Part]:
-        """Groups are brought together by day while they are narrow, and enriched afterwards."""
+        """Groups are brought together by day while they are narrow, unless enriching would scatter them again."""
         locations = None if self._lookups.geo_ranges is None else self._lookups.locations
-        return self.stage(enrich_rollup(self._filed(groups, final_before), self.rollup, locations), ["minute_start"])
+        if self._lookups.locating_shuffles:
+            rows = self._filed(enrich_rollup(groups, self.rollup, locations), final_before)
+        else:
+            rows = enrich_rollup(self._filed(groups, final_before), self.rollup, locations)
+        return self.stage(rows, ["minute_start"])
 
     def _filed(self, rows: DataFrame, final_before: datetime | None) -> DataFrame:
         limit = int((final_before or datetime.min.replace(tzinfo=UTC)).timestamp())

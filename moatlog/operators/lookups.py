@@ -61,6 +61,11 @@ class Lookups:
     def locations(self) -> RangeIndex:
         return RangeIndex(self.geo_ranges)
 
+    @property
+    def locating_shuffles(self) -> bool:
+        """Whether adding locations undoes any arrangement of the rows."""
+        return self.geo_ranges is not None and self.locations.shuffles
+
     @cached_property
     def ordered_agent_rules(self) -> list[AgentRule]:
         rows = collect_bounded(self.agent_rules, MAX_AGENT_RULES, "user agent rules")

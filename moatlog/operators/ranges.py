@@ -85,7 +85,7 @@ class RangeIndex:
     Each block is copied into the address-prefix buckets that it touches, and an address is compared
     only with the blocks of its own bucket. Nothing is aggregated, so streams can be looked up too.
     Tiers differ in the length of their prefixes and share one table of bucket rows, which is counted
-    beforehand and broadcast only if it is small.
+    beforehand and broadcast only if it is small. Otherwise a lookup ``shuffles`` the rows that it is given.
     """
 
     def __init__(self, blocks: DataFrame):
@@ -103,12 +103,12 @@ class RangeIndex:
             _bucket="concat(left(_first, _digits - 7), lpad(hex(_number), least(1 + _digits, 8), '0'))",
             _block=f"struct({', '.join(name for name in blocks.columns if name != 'cidr')})",
         )
-        self._is_small = sum(tier.rows for tier in self._tiers) <= BROADCAST_ROWS
-        self._buckets = F.broadcast(buckets) if self._is_small else buckets
+        self.shuffles = sum(tier.rows for tier in self._tiers) > BROADCAST_ROWS
+        self._buckets = buckets if self.shuffles else F.broadcast(buckets)
 
     def lookup(self, df: DataFrame, /, **keys: str) -> DataFrame:
         """Add, under each given name, a struct of the block that holds the given address key column, or null."""
-        return self._probe(df, keys) if self._is_small or df.isStreaming else self._probe_distinct(df, keys)
+        return self._probe_distinct(df, keys) if self.shuffles and not df.isStreaming else self._probe(df, keys)
 
     def _probe_distinct(self, df: DataFrame, keys: Mapping[str, str]) -> DataFrame:
         """Resolve each distinct address once, and join the results back with one shuffle of ``df`` for all columns.

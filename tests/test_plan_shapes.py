@@ -5,13 +5,15 @@ from collections import Counter
 
 import pytest
 
+from moatlog.jobs.rollup_table import RollupTable
 from moatlog.operators import frames, ranges
 from moatlog.operators.lookups import Lookups, locate
 from moatlog.operators.normalize import normalize
-from moatlog.operators.rollups import roll_up
+from moatlog.operators.rollups import BY_ADDRESSES, roll_up
 from moatlog.plans import dashboards, detection, hunting
-from moatlog.plans.inputs import raw_lines, session_logs
+from moatlog.plans.inputs import ingested, raw_lines, session_logs
 from moatlog.products import select_products
+from moatlog.sources.managed import Load
 from tests.support import physical_plan, rows
 
 
@@ -90,3 +92,22 @@ def test_a_large_location_table_costs_one_even_shuffle_and_no_copy_of_the_logs(s
         found = rows(shuffled, "log_id", "hot_at.city", "tranip_at.city", "spark_partition_id()")
         assert [row[:3] for row in found] == expected
         assert max(Counter(row[3] for row in found).values()) < len(found) / 3
+
+
+def test_a_large_location_table_scatters_no_tiny_files(spark, data_dir, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+
+    def load(name):
+        store = ingested(session, data_dir, f"{tmp_path}/{name}", ["adc"], ["geo_ranges"])
+        return store, rows(store.read(), "line_id", "source.geo.city_name", "destination.geo.city_name")
+
+    _, expected = load("broadcast")
+    monkeypatch.setattr(ranges, "BROADCAST_ROWS", 0)
+    store, located = load("shuffled")
+    assert located == expected and any(any(cities) for _, *cities in located)
+    rollup = RollupTable(session, f"{tmp_path}/rollup", BY_ADDRESSES, Lookups.load(session, data_dir, "geo_ranges"))
+    rollup.accumulate(session_logs(session, data_dir), [Load("all")])
+    for table in (store, rollup):
+        assert len(table.read().inputFiles()) == len(table.parts()) > 10
