@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moatlog.functions.sql import capture_all
+from moatlog.functions.sql import capture_all, let, struct, substitute
 from moatlog.sources.tables import table_path
 
 DOC_ID = "CAST(doc_id AS BIGINT)"
@@ -16,6 +16,10 @@ KEY_TYPE = "STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
 # What results are joined back by. Structs compare nulls as equal, and the hash tells apart rows that share an id.
 # The cast gives it the type that it has when stored, so that a join on it keeps the rows' partitioning.
 DOCUMENT_KEY = f"CAST((doc_id, xxhash64({TEXT})) AS {KEY_TYPE})"
+# Of a very long text, this many words are listed at a time. In a list, a word takes ten times its size.
+RUN_WORDS = 100_000
+
+_IN_WORD, _WHITE_SPACE = r"[^\x20\x09-\x0D]", r"[\x20\x09-\x0D]"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -31,7 +35,36 @@ def tokenizer_file(name: str) -> str:
 
 def words(text: str) -> str:
     """The array of a text's runs of anything but ASCII white space."""
-    return capture_all(text, r"[^\x20\x09-\x0D]+", 0)
+    return capture_all(text, f"{_IN_WORD}+", 0)
+
+
+def word_runs(text: str, overlap: int = 0) -> str:
+    """An array of one or more pieces of a text, which start ``RUN_WORDS`` words apart and share ``overlap`` words.
+
+    Every window of ``overlap + 1`` words lies in just one of them, and only a lone piece can be too short for one.
+    """
+    word = f"(?:{_WHITE_SPACE}*+{_IN_WORD}++)"
+    run = rf"\G(?=({word}{{{overlap + 1},{overlap + RUN_WORDS}}}+)){word}{{1,{RUN_WORDS}}}+"
+    cut = let("runs", capture_all("whole", run), "IF(size(runs) = 0, array(whole), runs)")
+    return let("whole", text, f"IF(octet_length(whole) <= {2 * RUN_WORDS}, array(whole), {cut})")
+
+
+def word_count(text: str) -> str:
+    return f"aggregate({word_runs(text)}, 0L, (counted, run) -> counted + size({words('run')}))"
+
+
+def word_tally(text: str) -> str:
+    """A struct of a text's ``n_words`` and its ``n_distinct_words``, from one pass over it."""
+    nothing = struct({"counted": "0L", "seen": "CAST(array() AS ARRAY<STRING>)"})
+    more = struct({"counted": "tally.counted + size(found)", "seen": "array_union(tally.seen, found)"})
+    totals = struct({"n_words": "tally.counted", "n_distinct_words": "CAST(size(tally.seen) AS BIGINT)"})
+    step = let("found", words("run"), more)
+    return f"aggregate({word_runs(text)}, {nothing}, (tally, run) -> {step}, tally -> {totals})"
+
+
+def single_spaced(text: str) -> str:
+    """A text's words joined by one space. Only white space other than one space is touched."""
+    return f"trim({substitute(text, rf'{_WHITE_SPACE}{{2,}}+|[\x09-\x0D]', ' ')})"
 
 
 def held_out(folds: int) -> Column:

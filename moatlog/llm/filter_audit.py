@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moatlog.llm.corpus import DOC_ID, TEXT, words
+from moatlog.llm.corpus import DOC_ID, TEXT, word_tally, words
 from moatlog.llm.tasks import arrow_schema
 from moatlog.operators.frames import aggregate, derive, materialize, select
 from moatlog.operators.skew import lookup
@@ -93,7 +93,8 @@ def audit_filters(
     """Read each text once, and count what the ``filters`` do to each ``part`` of the corpus in every order.
 
     A filter is the SQL condition under which a document fails, or ``LATER_COPY``. Conditions see the document's
-    columns, with the array ``words`` in place of any such column; one that gives null passes. ``losses`` name
+    columns, with ``n_words``, ``n_distinct_words`` and the array ``words`` in place of any such column; one that
+    gives null passes. Unlike the array, the two counts take little memory even for a very long text. ``losses`` name
     conditions on ``labels``, which are joined by ``doc_id``; a document meets one if any of its labels does.
 
     A null text is empty, a null part is the empty string, and texts of any length are judged whole. Repeated rows
@@ -133,8 +134,9 @@ def _failures(docs: DataFrame, filters: Mapping[str, str], part: str) -> DataFra
     conditions = {1 << number: condition for number, condition in enumerate(filters.values())}
     copy_bits = sum(bit for bit, condition in conditions.items() if condition == LATER_COPY)
     own_bits = [f"IF({condition}, {bit}, 0)" for bit, condition in conditions.items() if condition != LATER_COPY]
+    counted = docs.drop("n_words", "n_distinct_words").selectExpr("*", f"inline(array({word_tally(TEXT)}))")
     judged = select(
-        derive(derive(docs, text=TEXT), words=words("text")),
+        derive(counted, text=TEXT, words=words(TEXT)),
         doc_id=DOC_ID,
         part=f"coalesce(CAST({part} AS STRING), '')",
         failed=" | ".join(["0", *own_bits]),

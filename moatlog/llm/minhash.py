@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moatlog.functions.sql import let
-from moatlog.llm.corpus import TEXT, words
+from moatlog.llm.corpus import TEXT, word_runs, words
 
 _DIRECT_PROBES = 8
 
@@ -32,7 +32,10 @@ class MinHash:
 
     def fingerprint(self, text: str) -> str:
         """The SQL expression for the fingerprint of a text that is not null."""
-        minima = self._bin_minima(self._shingle_hashes(text))
+        runs = word_runs(text, overlap=self.shingle_words - 1)
+        by_run = f"transform({runs}, run -> {self._bin_minima(self._shingle_hashes('run'))})"
+        lowest = "(lowest, more) -> zip_with(lowest, more, (one, other) -> least(one, other))"
+        minima = let("by_run", by_run, f"aggregate(slice(by_run, 2, size(by_run)), by_run[0], {lowest})")
         # A leading 1 pads each value to its full number of digits.
         digits = f"substring(hex(value & {2**self.bits - 1} | {2**self.bits}), 2)"
         return f"lower(array_join(transform({self._densified(minima)}, value -> {digits}), ''))"
@@ -81,6 +84,6 @@ def with_fingerprint(
 
     It depends only on the set of shingles, whose words are runs without ASCII white space, in lower case.
     A text shorter than a shingle is one shingle, and all null and blank texts share one fingerprint.
-    Texts of any length are taken whole, and an empty table gives no rows.
+    A very long text is taken whole, one run of words at a time, and an empty table gives no rows.
     """
     return docs.withColumn(into, F.expr(scheme.fingerprint(f"coalesce({text}, '')")))

@@ -15,13 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moatlog.llm.corpus import DOCUMENT_KEY, KEY_TYPE, TEXT, words
+from moatlog.llm.corpus import DOCUMENT_KEY, KEY_TYPE, TEXT, word_count
 from moatlog.llm.tasks import arrow_schema
 from moatlog.operators.frames import aggregate, collect_bounded, derive, materialize, select
 from moatlog.operators.skew import count_below, split_count, with_total_before
 
 MAX_SOURCES = 100_000
-WORD_COUNT = f"size({words(TEXT)})"
+WORD_COUNT = word_count(TEXT)
+# So many copies of one row are numbered in one task.
+COPIES_PER_LOT = 2**16
 
 _ITEM = f"CAST(({DOCUMENT_KEY}, source) AS STRUCT<document: {KEY_TYPE}, source: STRING>)"
 _COPY = "row_number() OVER (PARTITION BY item ORDER BY item)"
@@ -97,12 +99,11 @@ def mix_sources(
     depends on the rows and the ``seed`` alone. More than ``MAX_SOURCES`` sources raise an error.
 
     Null is a source like any other, and sources without a weight give nothing. A null or empty text has
-    size 0 and is never taken, and a very long one spans many slots. Repeated rows each count, ids may be null,
-    other columns are ignored, and an empty table gives an empty mix.
+    size 0 and is never taken, and a very long one spans many slots. Rows that share id, text and source each count,
+    at the size of the largest. Ids may be null, other columns are ignored, and an empty table gives an empty mix.
     """
     spark = docs.sparkSession
-    measured = select(docs, item=_ITEM, size=f"greatest({size}, 0L)")
-    members = materialize(select(derive(measured, copy=_COPY), "size", member="struct(item, copy)"))
+    members = materialize(_members(select(docs, item=_ITEM, size=f"greatest({size}, 0L)")))
     totals = aggregate(members, ["member.item.source"], size="sum(size)")
     sizes = dict(sorted(collect_bounded(totals, MAX_SOURCES, "sources"), key=lambda row: (row[0] is None, row[0])))
     targets = source_targets(sizes, weights(list(sizes)), share * sum(sizes.values()), max_epochs)
@@ -120,6 +121,14 @@ def mix_sources(
     )
 
 
+def _members(measured: DataFrame) -> DataFrame:
+    """Tell the copies of each ``item`` apart. They are counted and then numbered in lots, so none is ever sorted."""
+    counted = aggregate(measured, ["item"], size="max(size)", copies="count(*)")
+    lots = derive(counted, first=f"explode(sequence(1L, copies, {COPIES_PER_LOT}L))").repartition("item", "first")
+    numbered = derive(lots, number=f"explode(sequence(first, least(first + {COPIES_PER_LOT - 1}, copies)))")
+    return select(numbered, "size", member="struct(item, CAST(number AS INT) AS copy)")
+
+
 def slot_ranks(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
     """Each ``slot`` with its ``source_number`` and its rank ``block`` among that source's slots.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moatlog.llm.context_tree import context_tree_scores
-from moatlog.llm.corpus import held_out, read_corpus_table, tokenizer_file, words
+from moatlog.llm.corpus import held_out, read_corpus_table, single_spaced, tokenizer_file
 from moatlog.llm.filter_audit import LATER_COPY, audit_filters
 from moatlog.llm.line_dedup import dedup_lines
 from moatlog.llm.manifest import build_manifest, proof_digest
@@ -33,9 +33,9 @@ LANGUAGE_MODEL_FOLDS = 10
 SOURCE_WEIGHTS = repeating_weights(5, 2, 1)
 # A text fails if it is short, repetitive, full of capitals, marked up with symbols, or a copy.
 HEURISTIC_FILTERS = {
-    "A": "size(words) < 200",
-    "B": "100L * size(array_distinct(words)) < 50L * size(words)",
-    "C": "100L * regexp_count(text, '[A-Z]') > 3L * length(text)",
+    "A": "n_words < 200",
+    "B": "100 * n_distinct_words < 50 * n_words",
+    "C": "100L * (length(text) - length(regexp_replace(text, '[A-Z]+', ''))) > 3L * length(text)",
     "D": "text RLIKE '[#$%&*|]'",
     "E": LATER_COPY,
 }
@@ -128,7 +128,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_ev
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to runs of twenty that occurred before, and the digest of the words left."""
     kept = dedup_substrings(read_corpus_table(spark, data_dir).select("doc_id", "text"), window=20)
-    return select(kept, "doc_id", "n_words", "n_removed", kept_sha256=f"sha2(array_join({words('text')}, ' '), 256)")
+    return select(kept, "doc_id", "n_words", "n_removed", kept_sha256=f"sha2({single_spaced('text')}, 256)")
 
 
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:

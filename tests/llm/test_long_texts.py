@@ -1,5 +1,6 @@
 """Long texts are worked through in stretches. Where they are cut changes no result, and memory stays small."""
 
+import random
 import tracemalloc
 from collections import Counter, deque
 from functools import partial
@@ -11,7 +12,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from moatlog.llm import corpus
 from moatlog.llm.context_tree import byte_grams
+from moatlog.llm.minhash import MinHash
 from moatlog.llm.pieces import PieceModel
 from moatlog.llm.quality import text_statistics
 from moatlog.llm.simhash import simhash
@@ -19,9 +22,11 @@ from moatlog.llm.terms import Terms, count_terms, sum_over_terms
 from moatlog.llm.unigram import END, words_and_end
 from moatlog.llm.viterbi import TRIE_DEPTH
 from tests.llm.corpora import ascii_words, documents, in_order, odd_rows, prose
+from tests.llm.test_minhash import fingerprint_by_hand
 from tests.llm.test_pieces import FRAGMENTS
 from tests.llm.test_simhash import simhash_by_hand
-from tests.support import rows
+from tests.llm.test_substring_dedup import WORD
+from tests.support import evaluate, rows
 
 TEXT = st.lists(FRAGMENTS | st.sampled_from(["END", "\t", "\x0b", "\x1c", "\x85"])).map("".join) | st.text()
 SIZES = st.integers(1, 24)
@@ -108,6 +113,26 @@ def test_the_sums_of_a_text_add_up_over_its_stretches(spark, split, sql_type, by
     assert in_order(rows(summed, "document.doc_id", "n_terms", "weight")) == in_order(expected)
 
 
+@pytest.mark.parametrize("run_words", [1, 3, 7])
+def test_counts_and_fingerprints_do_not_depend_on_the_runs_of_words(spark, monkeypatch, run_words):
+    monkeypatch.setattr(corpus, "RUN_WORDS", run_words)
+    rng, gaps = random.Random(run_words), [" ", " ", "\n", " \t\r\x0b\x0c ", " " * 40]
+    vocabulary = ["a", "A", "b\x1c\x85\xa0c", "😀", "x" * 50, *prose(1, 20).split()]
+    texts = [
+        rng.choice(["", *gaps]) + "".join(rng.choice(vocabulary) + rng.choice(gaps) for _ in range(n_words)) + last
+        for n_words in range(30)
+        for last in ("", "End")
+    ]
+    listed, scheme = list(map(WORD.findall, texts)), MinHash()
+    assert evaluate(spark, corpus.word_count("text"), texts) == list(map(len, listed))
+    tallies = [{"n_words": len(own), "n_distinct_words": len(set(own))} for own in listed]
+    assert evaluate(spark, corpus.word_tally("text"), texts) == tallies
+    assert evaluate(spark, corpus.single_spaced("text"), texts) == list(map(" ".join, listed))
+    assert evaluate(spark, scheme.fingerprint("text"), texts) == [fingerprint_by_hand(text, scheme) for text in texts]
+    runs = evaluate(spark, corpus.word_runs("text", overlap=4), texts)
+    assert max(len(WORD.findall(run)) for own in runs for run in own) == run_words + 4
+
+
 def test_working_memory_is_that_of_a_stretch_and_not_of_the_text(model):
     text, size = (prose(2, 500) + " ") * 600, 2**14
     data, texts = text.encode(), pa.array([text])

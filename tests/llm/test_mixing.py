@@ -2,7 +2,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from moatlog.llm import plans
+from moatlog.llm import mixing, plans
 from moatlog.llm.mixing import mix_sources, repeating_weights, slot_ranks, source_targets
 from tests.llm.corpora import ascii_words, documents, in_order, odd_rows, table_rows
 from tests.support import records, rows
@@ -101,6 +101,14 @@ def test_blocks_are_full_and_documents_come_in_their_order(spark):
     assert rows(arranged, "slot", "position", "doc_id") == openings
 
 
+def test_a_mass_of_repeated_rows_is_numbered_in_lots(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "COPIES_PER_LOT", 7)
+    copies = {1: 100, 2: 7, 3: 8, 4: 1}
+    docs = documents(spark, [(n, "w w", "hot") for n, count in copies.items() for _ in range(count)], SCHEMA)
+    members = rows(mix_sources(docs, WEIGHTS).members, "member.item.document.doc_id", "member.copy")
+    assert members == [(n, copy + 1) for n, count in copies.items() for copy in range(count)]
+
+
 def test_no_rows_give_no_mix(spark):
     empty = documents(spark, [], SCHEMA)
     mixture = mix_sources(empty, WEIGHTS)
