@@ -8,11 +8,17 @@ import sys
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from moatlog.config import Site
 from moatlog.jobs.backfill import backfill
 from moatlog.jobs.compaction import compact
 from moatlog.jobs.load_report import LoadReport
 from moatlog.jobs.retention import expire_logs
+from moatlog.jobs.rollup_tiers import RANKED_PANELS
+from moatlog.jobs.session_sets import Period
+from moatlog.jobs.store_summaries import SUMMARIES, StoreCharts, StoreSessions
 from moatlog.operators.documents import to_json
 from moatlog.operators.filters import filter_terms
 from moatlog.plans.registry import plans
@@ -44,7 +50,7 @@ def _run(options: argparse.Namespace) -> None:
 
 def _ingest(options: argparse.Namespace) -> None:
     site = Site.load(options.site)
-    site.update_indexes(site.ingest_job(build_session()).run())
+    site.follow(site.ingest_job(build_session()).run())
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -52,13 +58,14 @@ def _stream(options: argparse.Namespace) -> None:
     if site.checkpoint is None:
         raise ValueError(f"{options.site} names no checkpoint")
     ingest = site.ingest_job(build_session())
-    query = stream_ingest(ingest, site.checkpoint, site.bulk_folder, options.interval, after_batch=site.update_indexes)
+    query = stream_ingest(ingest, site.checkpoint, site.bulk_folder, options.interval, after_batch=site.follow)
     query.awaitTermination()
 
 
 def _maintain(options: argparse.Namespace) -> None:
     site = Site.load(options.site)
     store = LogStore(build_session(), site.store)
+    site.update_summaries(store)
     expire_logs(store, site.retention, options.as_of)
     closed = [part for part in store.parts() if part["event_date"] < options.as_of.isoformat()]
     if "address" in site.indexes:
@@ -68,7 +75,8 @@ def _maintain(options: argparse.Namespace) -> None:
     site.update_indexes(store)
     report = LoadReport(store)
     report.compact()
-    for table in (store, report, *(INDEXES[name](store) for name in site.indexes)):
+    summaries = (table for name in site.summaries for table in SUMMARIES[name](store).tables)
+    for table in (store, report, *(INDEXES[name](store) for name in site.indexes), *summaries):
         for folder in table.leftovers():
             print(folder)
 
@@ -77,13 +85,25 @@ def _backfill(options: argparse.Namespace) -> None:
     site, spark = Site.load(options.site), build_session()
     store = LogStore(spark, site.store)
     backfill(store, options.first, options.last, site.lookup_tables(spark), site.ingest, options.dataset or ["*"])
-    site.update_indexes(store)
+    site.follow(store)
 
 
 def _loads(options: argparse.Namespace) -> None:
     totals = LoadReport(LogStore(build_session(), Site.load(options.site).store)).totals(options.by)
-    for (entry,) in totals.orderBy("tagged", ascending=False).selectExpr(to_json("struct(*)")).take(options.rows):
-        print(entry)
+    _print_first(totals.orderBy("tagged", ascending=False), options.rows)
+
+
+def _chart(options: argparse.Namespace) -> None:
+    charts = StoreCharts(LogStore(build_session(), Site.load(options.site).store))
+    items = charts.panels({"chosen": (options.start, options.end)}, options.rows).where(F.col("panel") == options.panel)
+    first = F.asc("item") if options.panel == "timeline" else F.desc("sessions")
+    _print_first(items.drop("period", "panel").orderBy(first, "direction", "item", "action", "utmaction"), options.rows)
+
+
+def _sessions(options: argparse.Namespace) -> None:
+    period = Period(options.start, options.end, options.each)
+    counts = StoreSessions(LogStore(build_session(), Site.load(options.site).store)).count({"chosen": period})
+    _print_first(counts.drop("period").orderBy("period_start", "dataset", "devname", "direction"), options.rows)
 
 
 def _search(options: argparse.Namespace) -> None:
@@ -101,11 +121,15 @@ def _search(options: argparse.Namespace) -> None:
     found = search_store(store, {"search": search})
     events = filter_terms(found.events, must=_terms(options.match), must_not=_terms(options.exclude))
     newest = events.drop("search_name", *store.FILING_COLUMNS).orderBy("event_time", ascending=False)
-    for (document,) in newest.limit(options.rows).selectExpr(to_json("struct(*)")).take(options.rows):
-        print(document)
+    _print_first(newest, options.rows)
     print(found.effort["search"], file=sys.stderr)
 
 
+def _print_first(ordered: DataFrame, rows: int) -> None:
+    for (document,) in ordered.limit(rows).selectExpr(to_json("struct(*)")).take(rows):
+        print(document)
+
+
 def _terms(assignments: Sequence[str]) -> dict[str, list[str]]:
     terms: dict[str, list[str]] = {}
     for assignment in assignments:
@@ -149,6 +173,15 @@ def _parser() -> argparse.ArgumentParser:
     loads.add_argument("--by", choices=("file", "product", "listener", "peer"), default="file")
     loads.add_argument("--rows", type=int, default=20)
 
+    chart = command("chart", _chart, "print a traffic panel for any period as JSON")
+    chart.add_argument("--panel", choices=("actions", "timeline", *RANKED_PANELS), default="actions")
+    sessions = command("sessions", _sessions, "print the exact number of sessions in some whole hours as JSON")
+    sessions.add_argument("--each", choices=("hour", "day", "week", "month"))
+    for report in (chart, sessions):
+        report.add_argument("start", type=datetime.fromisoformat, help="UTC unless it names a zone")
+        report.add_argument("end", type=datetime.fromisoformat, help="excluded")
+        report.add_argument("--rows", type=int, default=100)
+
     search = command("search", _search, "print the newest matching events as JSON")
     search.add_argument("--dataset", action="append", help="a dataset pattern such as 'fgt.*'")
     search.add_argument("--start", type=datetime.fromisoformat, help="UTC unless it names a zone")

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from moatlog.jobs.ingest import Ingest
 from moatlog.jobs.retention import RetentionPolicy
+from moatlog.jobs.store_summaries import SUMMARIES
 from moatlog.operators.lookups import Lookups
 from moatlog.search.store_search import INDEXES
 from moatlog.settings import IngestSettings
@@ -30,6 +31,7 @@ class Site:
     checkpoint: str | None = None
     bulk_folder: str | None = None
     indexes: Sequence[str] = ()
+    summaries: Sequence[str] = ()
 
     @classmethod
     def load(cls, path: str) -> Site:
@@ -37,8 +39,9 @@ class Site:
         keys = tomllib.loads(Path(path).read_text("utf-8"))
         if unknown := keys.get("lookups", {}).keys() - Lookups.names():
             raise ValueError(f"{path}: unknown lookup tables {sorted(unknown)}")
-        if unknown := set(keys.get("indexes", ())) - INDEXES.keys():
-            raise ValueError(f"{path}: unknown indexes {sorted(unknown)}")
+        for key, known in (("indexes", INDEXES), ("summaries", SUMMARIES)):
+            if unknown := set(keys.get(key, ())) - known.keys():
+                raise ValueError(f"{path}: unknown {key} {sorted(unknown)}")
         try:
             sections = {
                 "feeds": [Feed(**feed) for feed in keys.get("feeds", ())],
@@ -67,3 +70,12 @@ class Site:
     def update_indexes(self, store: LogStore) -> None:
         for name in self.indexes:
             INDEXES[name](store).update()
+
+    def update_summaries(self, store: LogStore) -> None:
+        for name in self.summaries:
+            SUMMARIES[name](store).update()
+
+    def follow(self, store: LogStore) -> None:
+        """Bring all that the site keeps beside the store up to date."""
+        self.update_indexes(store)
+        self.update_summaries(store)

@@ -36,7 +36,8 @@ def backfill(
 
     A few dates are replaced at a time, each lot at once and only if its number of rows is unchanged, so a run that is
     cut short can simply be repeated. An event to which the new settings give another date is added to that date,
-    whose files stay. Events keep their ``load_id``, so tables that are fed from the store don't count them again.
+    whose files stay. Events keep their ``load_id``, so no table that is fed from the store counts them twice, and
+    ``LogStore.changes`` tells such tables which dates to count anew.
     """
     days: dict[str, list[Part]] = {}
     parts = store.parts_of(datasets, datetime.combine(first, time()), datetime.combine(last, time()))

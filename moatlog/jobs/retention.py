@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from moatlog.functions.sql import case, matches
+from moatlog.functions.sql import case, matches, one_of
 from moatlog.functions.text import wildcard_pattern
 from moatlog.operators.frames import aggregate, derive, select, union_all
 from moatlog.sources.log_store import LogStore
@@ -60,6 +60,15 @@ def expire_logs(store: LogStore, policy: RetentionPolicy, as_of: date) -> list[P
     return expired
 
 
+def expired_dates(store: LogStore, datasets: Iterable[str]) -> set[tuple[str, str]]:
+    """Each of these datasets with each date of which it has lost events, even if late ones have arrived since."""
+    record = _expiry_record(store)
+    if not record.parts():
+        return set()
+    dates = record.read().where(one_of("dataset", datasets)).selectExpr("dataset", "CAST(event_date AS STRING)")
+    return set(map(tuple, dates.distinct().collect()))
+
+
 def retention_report(store: LogStore, policy: RetentionPolicy) -> DataFrame:
     """For each dataset and date that the store ever held: its limit, the events stored, and those still there."""
     counts = union_all([derive(_events_per_load(store.read()), kept="events"), _expiry_record(store).read()])

@@ -7,7 +7,7 @@ tiers keep each panel's own totals instead, of all items, so that leaders are ex
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -17,6 +17,7 @@ from moatlog.functions.sql import any_of, names_that_hold, one_of, quote
 from moatlog.functions.times import DAY, EPOCH, HOUR, MINUTE, in_utc, period_start, utc_date, utc_hour
 from moatlog.jobs.rollup_table import LOOKBACK, RollupTable, arrival_minutes
 from moatlog.jobs.session_store import SessionStore
+from moatlog.jobs.stored_traffic import Backlog, StoredTraffic
 from moatlog.operators.frames import aggregate, derive, fan_out, select, union_all
 from moatlog.operators.lookups import Lookups
 from moatlog.operators.ranking import LIST_LENGTH, top_k
@@ -92,46 +93,43 @@ class Tier(ManagedTable):
         self.commit(staged, [part for part in self.parts() if part["day"] in bases])
 
 
-class TrafficTiers:
-    """The stored session logs, their one-minute direction rollup, and the hour and day tiers in ``tier_dir``."""
+class Tiers:
+    """Stored logs, their one-minute rollup, and the hour and day tiers in ``tier_dir``."""
 
-    def __init__(self, logs: SessionStore, minutes: RollupTable, tier_dir: str):
+    def __init__(self, logs: SessionStore | StoredTraffic, minutes: RollupTable, tier_dir: str):
         self.logs, self.minutes = logs, minutes
-        self.hours, self.days = Tier(logs.spark, f"{tier_dir}/hours", HOUR), Tier(logs.spark, f"{tier_dir}/days", DAY)
-
-    @classmethod
-    def in_folder(cls, spark: SparkSession, root: str, lookups: Lookups = Lookups()) -> TrafficTiers:
-        minutes = RollupTable(spark, f"{root}/minutes", BY_DIRECTION, lookups)
-        return cls(SessionStore(spark, f"{root}/logs"), minutes, root)
-
-    def load(self, landing_dir: str) -> None:
-        """Take in the session logs that have newly landed. Each table knows what it has, so any run can be repeated."""
-        self.logs.append(*new_session_logs(self.logs.spark, landing_dir, self.logs))
-        sessions, loads = new_session_logs(self.logs.spark, landing_dir, self.minutes)
-        if arrivals := arrival_minutes(sessions):
-            self.minutes.accumulate(sessions, loads, final_before=arrivals[-1] - LOOKBACK)
-        self.update()
+        self.hours = Tier(minutes.spark, f"{tier_dir}/hours", HOUR)
+        self.days = Tier(minutes.spark, f"{tier_dir}/days", DAY)
 
     def update(self) -> None:
         """Derive anew those days of both tiers whose minutes have changed, by whichever job. Other days stay."""
-        bases = _bases(self.minutes.parts())
+        parts = self.minutes.parts()
+        bases = _bases(parts)
         if changed := self.hours.outdated(bases):
-            self.hours.replace_days(self._minute_rows(changed), changed)
+            self.hours.replace_days(self._minute_rows(parts, changed), changed)
         if changed := self.days.outdated(bases):
             self.days.replace_days(self.hours.read(self.hours.current_parts(changed)), changed)
 
-    def panels(self, periods: Mapping[str, tuple[datetime, datetime]], k: int = LIST_LENGTH) -> DataFrame:
+    def panels(
+        self, periods: Mapping[str, tuple[datetime, datetime]], k: int = LIST_LENGTH, backlog: Backlog | None = None
+    ) -> DataFrame:
         """Sessions, bytes and risk of each panel's items, per direction and named period, whose end is excluded.
 
         Ranked panels keep the ``k`` items with most sessions. Where a tier lags behind the minutes, those are read.
+        With the minutes' ``backlog``, the answer is the one that they will give once they have caught up.
         """
         covers = {name: cover(*period) for name, period in periods.items()}
-        pieces = []
-        for width in (DAY, HOUR, MINUTE, LOGS):
-            spans = {name: [span for span in own if span.width == width] for name, own in covers.items()}
-            inside = {name: any_of(span.condition for span in own) for name, own in spans.items()}
-            rows = self._rows(width, [span for own in spans.values() for span in own]).where(any_of(inside.values()))
-            pieces.append(select(rows, *_ITEM, *_TOTALS, period=names_that_hold(inside)))
+        minute_parts = backlog.sound if backlog else self.minutes.parts()
+
+        def spans_of(*widths: int) -> dict[str, list[Span]]:
+            return {name: [span for span in own if span.width in widths] for name, own in covers.items()}
+
+        pieces = [
+            _within(self._rows(width, spans_of(width), minute_parts), spans_of(width))
+            for width in (DAY, HOUR, MINUTE, LOGS)
+        ]
+        if backlog and backlog.loads:
+            pieces.append(_within(_log_rows(backlog.sessions), spans_of(DAY, HOUR, MINUTE)))
         totals = aggregate(union_all(pieces), ["period", *_ITEM], **_SUMS)
         is_ranked = one_of("panel", RANKED_PANELS)
         leaders = top_k(totals.where(is_ranked), "sessions DESC, item", k, per=["period", "direction", "panel"])
@@ -142,27 +140,50 @@ class TrafficTiers:
             avg_bytes="try_divide(CAST(bytes AS DOUBLE), with_bytes)",
         )
 
-    def _rows(self, width: int, spans: Sequence[Span]) -> DataFrame:
+    def _rows(self, width: int, spans: Mapping[str, Sequence[Span]], minute_parts: Sequence[Part]) -> DataFrame:
         """The panels' totals, in buckets of at most ``width``, on the days that the spans touch."""
 
         def needed(day: str | None) -> bool:
-            return day is not None and any(span.touches(day) for span in spans)
+            return day is not None and any(span.touches(day) for own in spans.values() for span in own)
 
         if width == LOGS:
-            return _log_rows(self.logs.read(part for part in self.logs.parts() if needed(part["event_date"])))
-        bases = _bases(part for part in self.minutes.parts() if needed(part["day"]))
+            return _log_rows(self.logs.on_dates(needed))
+        bases = _bases(part for part in minute_parts if needed(part["day"]))
         if width == MINUTE:
-            return self._minute_rows(bases)
+            return self._minute_rows(minute_parts, bases)
         tier = self.days if width == DAY else self.hours
         rows, lagging = tier.read(tier.current_parts(bases)), tier.outdated(bases)
-        return union_all([rows, self._minute_rows(lagging)]) if lagging else rows
+        return union_all([rows, self._minute_rows(minute_parts, lagging)]) if lagging else rows
 
-    def _minute_rows(self, days: Mapping[str, str]) -> DataFrame:
-        rows = self.minutes.read(part for part in self.minutes.parts() if part["day"] in days)
+    def _minute_rows(self, parts: Iterable[Part], days: Collection[str]) -> DataFrame:
+        rows = self.minutes.read(part for part in parts if part["day"] in days)
         totals = {"bytes": "stats.bytes_sum", "with_bytes": "stats.bytes_count", "risk_score": "stats.crscore_sum"}
         return _by_panel(derive(rows, instant="minute_start", **totals))
 
 
+class TrafficTiers(Tiers):
+    """The tiers of typed session logs, which are kept in a ``SessionStore``."""
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, root: str, lookups: Lookups = Lookups()) -> TrafficTiers:
+        minutes = RollupTable(spark, f"{root}/minutes", BY_DIRECTION, lookups)
+        return cls(SessionStore(spark, f"{root}/logs"), minutes, root)
+
+    def load(self, landing_dir: str) -> None:
+        """Take in the session logs that have newly landed. Each table knows what it has, so any run can be repeated."""
+        self.logs.append(*new_session_logs(self.logs.spark, landing_dir, self.logs))
+        sessions, loads = new_session_logs(self.logs.spark, landing_dir, self.minutes)
+        if arrivals := arrival_minutes(sessions):
+            self.minutes.accumulate(sessions, loads, final_before=arrivals[-1] - LOOKBACK)
+        self.update()
+
+
+def _within(rows: DataFrame, spans: Mapping[str, Sequence[Span]]) -> DataFrame:
+    """Each row once for every ``period`` in one of whose spans it lies."""
+    inside = {name: any_of(span.condition for span in own) for name, own in spans.items()}
+    return select(rows.where(any_of(inside.values())), *_ITEM, *_TOTALS, period=names_that_hold(inside))
+
+
 def _bases(minute_parts: Iterable[Part]) -> dict[str, str]:
     paths: dict[str, list[str]] = {}
     for part in minute_parts:

@@ -7,7 +7,7 @@ takes 4 KB however few it holds.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moatlog.functions.sql import all_of, any_of, quote
 from moatlog.functions.times import EPOCH, in_utc, midnight
+from moatlog.jobs.stored_traffic import Backlog
 from moatlog.operators.frames import aggregate, derive, fan_out, select, union_all
 from moatlog.operators.sessions import EVENT_DATE, HOUR_START, with_direction
-from moatlog.sources.managed import Load, ManagedTable
+from moatlog.sources.managed import Load, ManagedTable, Part
 
 ALL_DIRECTIONS = "any"
 # From so many ids on, a page is kept as a bitmap.
@@ -57,34 +58,33 @@ class Period:
 class SessionSets(ManagedTable):
     """A page of an hour has a row with a ``bitmap``, one with a list of ``offsets``, or both, which may then overlap.
 
-    Each row also counts its ``logs``. Those without a session id are in the null page.
+    Each row also counts its ``logs``. Those without a session id are in the null page. ``folders`` are further text
+    columns of the logs, by which the sets are filed and counted apart.
     """
 
-    def __init__(self, spark: SparkSession, root: str, bitmap_from: int = BITMAP_FROM):
+    def __init__(self, spark: SparkSession, root: str, bitmap_from: int = BITMAP_FROM, folders: Sequence[str] = ()):
         schema = (
             "hour_start TIMESTAMP, devname STRING, direction STRING, page BIGINT,"
             " logs BIGINT, offsets ARRAY<SMALLINT>, bitmap BINARY, event_date DATE"
         )
-        super().__init__(spark, root, schema, ["event_date"])
-        self._bitmap_from = bitmap_from
+        columns = ", ".join([schema, *(f"{name} STRING" for name in folders)])
+        super().__init__(spark, root, columns, [*folders, "event_date"])
+        self._bitmap_from, self._folders, self._page = bitmap_from, folders, [*folders, *_PAGE]
 
-    def add(self, sessions: DataFrame, loads: Sequence[Load]) -> None:
+    def add(self, sessions: DataFrame, loads: Sequence[Load], stale: Collection[Part] = ()) -> None:
         """Merge the logs that ``loads`` brought into their hours, however late, unless the table has them."""
-        ids = select(
-            with_direction(sessions),
-            "devname", "direction",
-            event_date=EVENT_DATE,
-            hour_start=HOUR_START,
-            page=f"shiftright(sessionid, {_PAGE_BITS})",
-            place=f"CAST(sessionid & {2**_PAGE_BITS - 1} AS SMALLINT)",
-        )
-        lists = aggregate(ids, _PAGE, logs="count(*)", offsets="collect_set(place)")
-        self.merge(union_all(self._short_and_packed(lists)), self._combine, loads)
-
-    def count(self, periods: Mapping[str, Period]) -> DataFrame:
-        """The ``logs`` and distinct ``sessions`` per period, firewall and direction, and under ``ALL_DIRECTIONS``."""
-        parts = [part for part in self.parts() if any(one.touches(part["event_date"]) for one in periods.values())]
-        hours = self.read(parts).where(any_of(period.condition for period in periods.values()))
+        self.merge(union_all(self._short_and_packed(self._lists(sessions))), self._combine, loads, stale)
+
+    def count(self, periods: Mapping[str, Period], backlog: Backlog | None = None) -> DataFrame:
+        """The ``logs`` and distinct ``sessions`` per period, firewall and direction, and under ``ALL_DIRECTIONS``.
+
+        With the table's ``backlog``, the answer is the one that it will give once it has caught up.
+        """
+        parts = backlog.sound if backlog else self.parts()
+        hours = self.read(part for part in parts if any(one.touches(part["event_date"]) for one in periods.values()))
+        if backlog and backlog.loads:
+            hours = union_all([hours, self._lists(backlog.sessions)])
+        hours = hours.where(any_of(period.condition for period in periods.values()))
         variants = {
             name: {"period_start": _STARTS.get(period.each) or quote(period.start), "inside": period.condition}
             for name, period in periods.items()
@@ -92,7 +92,7 @@ class SessionSets(ManagedTable):
         rows = fan_out(hours, hours.columns, "period", variants).where("inside")
         rows = derive(rows, direction=f"explode(array(direction, {quote(ALL_DIRECTIONS)}))")
 
-        keys = ["period", "period_start", "devname", "direction"]
+        keys = ["period", "period_start", *self._folders, "devname", "direction"]
         united = union_all([_united_lists(rows, [*keys, "page"]), _united_bitmaps(rows, [*keys, "page"])])
         forms = {name: f"any_value({name}, TRUE)" for name in ("offsets", "bitmap")}
         pages = aggregate(united, [*keys, "page"], logs="sum(logs)", **forms)
@@ -101,15 +101,27 @@ class SessionSets(ManagedTable):
         in_page = f"coalesce(bitmap_count(bitmap), 0) + coalesce(array_size({only_listed}), 0)"
         return aggregate(pages, keys, logs="sum(logs)", sessions=f"sum({in_page})")
 
+    def _lists(self, sessions: DataFrame) -> DataFrame:
+        ids = select(
+            with_direction(sessions),
+            *self._folders, "devname", "direction",
+            event_date=EVENT_DATE,
+            hour_start=HOUR_START,
+            page=f"shiftright(sessionid, {_PAGE_BITS})",
+            place=f"CAST(sessionid & {2**_PAGE_BITS - 1} AS SMALLINT)",
+        )
+        return aggregate(ids, self._page, logs="count(*)", offsets="collect_set(place)")
+
     def _combine(self, rows: DataFrame) -> DataFrame:
-        short, packed = self._short_and_packed(_united_lists(rows, _PAGE))
-        return union_all([short, _united_bitmaps(union_all([rows, packed]), _PAGE)])
+        short, packed = self._short_and_packed(_united_lists(rows, self._page))
+        return union_all([short, _united_bitmaps(union_all([rows, packed]), self._page)])
 
     def _short_and_packed(self, lists: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The lists that stay lists, and the others as bitmaps."""
         is_long = f"size(offsets) >= {self._bitmap_from}"
-        ids = select(lists.where(is_long), *_PAGE, "logs", place="explode(offsets)")
-        return lists.where(f"NOT {is_long}"), aggregate(ids, [*_PAGE, "logs"], bitmap="bitmap_construct_agg(place)")
+        ids = select(lists.where(is_long), *self._page, "logs", place="explode(offsets)")
+        packed = aggregate(ids, [*self._page, "logs"], bitmap="bitmap_construct_agg(place)")
+        return lists.where(f"NOT {is_long}"), packed
 
 
 def _united_lists(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import groupby
 
@@ -31,6 +31,9 @@ class SessionStore(ManagedTable):
             filed = derive(sessions, event_date=EVENT_DATE, arrival=f"CAST({utc_date('received_at')} AS STRING)")
             self.commit(self.stage(filed), loads=loads)
 
+    def on_dates(self, wanted: Callable[[str], bool]) -> DataFrame:
+        return self.read(part for part in self.parts() if wanted(part["event_date"]))
+
     def latest_arrival(self) -> date | None:
         return self.read().selectExpr(utc_date("max(received_at)")).first()[0]
 

@@ -56,8 +56,11 @@ _PANOS_SOURCES = {
 }
 
 
-def to_session_logs(logs: DataFrame, protocols: DataFrame) -> DataFrame:
-    """The ``TRAFFIC_DATASETS`` among parsed lines or stored events, as ``listener`` and ``SESSION_LOGS``."""
+def to_session_logs(logs: DataFrame, protocols: DataFrame | None, *kept: str) -> DataFrame:
+    """The ``TRAFFIC_DATASETS`` among parsed lines or stored events, as ``listener``, ``SESSION_LOGS`` and ``kept``.
+
+    The CSV firewall names its transports, so without ``protocols`` its logs have no ``proto``.
+    """
     if "received_at" not in logs.columns:
         logs = derive(logs, received_at="event.created")
     schema, columns = StructType.fromDDL(SESSION_LOGS), {}
@@ -69,4 +72,5 @@ def to_session_logs(logs: DataFrame, protocols: DataFrame) -> DataFrame:
         text = switch("listener", {"fgt": read(fgt_keys[column.name])}, panos.get(column.name, "NULL"))
         columns[column.name] = integer(text) if column.dataType == LongType() else text
     typed = derive(fetched, **(columns | _FROM_ENVELOPE), transport_name=only_if("listener = 'panos'", read("proto")))
-    return lookup_protocol_number(typed, protocols, "transport_name", "proto").select("listener", *schema.names)
+    numbered = typed if protocols is None else lookup_protocol_number(typed, protocols, "transport_name", "proto")
+    return numbered.select("listener", *schema.names, *kept)

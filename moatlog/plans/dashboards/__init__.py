@@ -15,6 +15,7 @@ from moatlog.jobs.load_report import LoadReport
 from moatlog.jobs.rollup_tiers import TrafficTiers
 from moatlog.jobs.session_sets import Period, SessionSets
 from moatlog.jobs.star_schema import StarSchema
+from moatlog.jobs.store_summaries import StoreCharts, StoreSessions
 from moatlog.operators.filters import ANY_VALUE, Terms
 from moatlog.operators.frames import select, union_all
 from moatlog.operators.lookups import Lookups
@@ -214,6 +215,27 @@ def session_counts_by_period(
     return sets.count(periods)
 
 
+def dashboards_from_store_tiers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    periods: Mapping[str, tuple[datetime, datetime]] = CHARTED_PERIODS,
+) -> DataFrame:
+    """Ingest both firewalls' new lines, and chart their traffic for some periods from rollups beside the store."""
+    charts = StoreCharts(ingested(spark, data_dir, output_dir, panels.FIREWALLS, FIREWALL_LOOKUPS))
+    charts.update()
+    return charts.panels(periods)
+
+
+def session_counts_from_log_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: Mapping[str, Period] = COUNTED_PERIODS
+) -> DataFrame:
+    """Ingest both firewalls' new lines, and count the distinct sessions of some periods from sets beside the store."""
+    sessions = StoreSessions(ingested(spark, data_dir, output_dir, panels.FIREWALLS, FIREWALL_LOOKUPS))
+    sessions.update()
+    return sessions.count(periods)
+
+
 def session_star_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, lookup_dir: str | None = None
 ) -> DataFrame:

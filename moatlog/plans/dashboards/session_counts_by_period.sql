@@ -1,15 +1,3 @@
 -- uses: sessions
-WITH placed AS (
-    SELECT devname, direction, sessionid, unnest(['day', 'week', 'custom']) AS period, unnest([
-        CAST(event_date AS TIMESTAMP),
-        CAST(date_trunc('week', event_date) AS TIMESTAMP),
-        CASE
-            WHEN ts >= TIMESTAMPTZ '2024-01-26 07:00:00Z' AND ts < TIMESTAMPTZ '2024-02-06 19:00:00Z'
-            THEN TIMESTAMP '2024-01-26 07:00:00'
-        END
-    ]) AS start
-    FROM sessions
-)
-SELECT period, timezone('UTC', start) AS period_start, devname, direction, count(*) AS logs,
-    count(DISTINCT sessionid) AS sessions
-FROM (SELECT * REPLACE (unnest([direction, 'any']) AS direction) FROM placed) WHERE start IS NOT NULL GROUP BY ALL
+SELECT period, period_start, devname, direction, count(*) AS logs, count(DISTINCT sessionid) AS sessions
+FROM {in_counted_periods(sessions)} GROUP BY ALL

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moatlog.functions.sql import quote
 from moatlog.jobs.ingest import Ingest
-from moatlog.jobs.load_report import LoadReport
 from moatlog.jobs.rollup_table import LOOKBACK, REFRESH_INTERVAL, RollupTable, arrival_minutes
+from moatlog.jobs.store_summaries import catch_up
+from moatlog.jobs.stored_traffic import StoredTraffic
 from moatlog.operators.frames import select
 from moatlog.operators.lookups import Lookups
 from moatlog.operators.rollups import BY_ADDRESSES, BY_DIRECTION, BY_LOCALITY, CONSTANTS, Rollup, pack_statistics
-from moatlog.operators.session_logs import to_session_logs
 from moatlog.plans.inputs import new_sessions, session_logs
 from moatlog.sources.landing import standard_feeds
 from moatlog.sources.storage import output_folder
@@ -47,16 +47,16 @@ def rollup_from_log_store(
 ) -> DataFrame:
     """Ingest the key/value firewall's new lines, and bring the direction rollup up to date from the log store.
 
-    The store and the rollup lie in ``output_dir``, unless they are given folders of their own.
+    The store and the rollup lie in ``output_dir``, unless they are given folders of their own. Dates that a
+    backfill has changed are counted anew.
     """
     folder = output_folder(spark, "logs", output_dir)
     lookups = Lookups.load(spark, lookup_dir or data_dir, "ip_protocols", "public_suffixes", "agent_rules")
     store = Ingest(spark, ["fgt"], standard_feeds(data_dir, ["fgt"]), store_dir or f"{folder}/store", lookups).run()
     locations = Lookups.load(spark, lookup_dir or data_dir, "geo_ranges")
     table = RollupTable(spark, rollup_dir or f"{folder}/rollup", BY_DIRECTION, locations)
-    events, loads = store.undelivered(table, ["fgt.traffic"])
-    open_since = LoadReport(store).latest_arrival(["fgt"]).replace(second=0, microsecond=0) - LOOKBACK
-    table.accumulate(to_session_logs(events, lookups.ip_protocols), loads, final_before=open_since)
+    traffic = StoredTraffic(store, ["fgt.traffic"])
+    catch_up(table, traffic, traffic.backlog(table, lambda part: ("fgt.traffic", part["day"])))
     return pack_statistics(table.read(), BY_DIRECTION)
 
 

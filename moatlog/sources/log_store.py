@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,6 +27,16 @@ _DIGEST_MARK = "~"
 # Spark has these only as settings of the session. The last of a repeated JSON name must count, and shredding
 # would store 3 and 3.0 alike.
 _VARIANT_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true", "spark.sql.variant.inferShreddingSchema": "false"}
+# Labels the writes that store events anew, with values that may have changed.
+_REVISION = "revised"
+
+
+class Changes(NamedTuple):
+    """A ``Delivery`` whose rows include all events of the ``revised`` datasets and dates."""
+
+    rows: DataFrame
+    loads: list[Load]
+    revised: set[tuple[str, str]]
 
 
 class LogStore(ManagedTable):
@@ -56,7 +67,7 @@ class LogStore(ManagedTable):
     def stage_events(self, events: DataFrame) -> list[Part]:
         """Write events, grouped by stream labels within each file. They should come arranged by date.
 
-        The write is labelled with the ``load_id`` that it gives to events without one.
+        The write is labelled with the ``load_id`` that it gives them, or as a revision if they have one.
         """
         name, load_id = "data_stream.dataset", unique_name()
         sides = [side for side in ("source", "destination") if side in events.columns]
@@ -69,7 +80,7 @@ class LogStore(ManagedTable):
             dataset=f"IF({matches(name, _FOLDER_SAFE)}, {name}, concat({quote(_DIGEST_MARK)}, sha2({name}, 256)))",
             event_date=utc_date("event_time"),
         )
-        return self.stage(filed, self.ORDER, f"{load_id}-")
+        return self.stage(filed, self.ORDER, f"{_REVISION if 'load_id' in events.columns else load_id}-")
 
     def append(self, events: DataFrame, loads: Iterable[Load]) -> None:
         """Add the events that ``loads`` brought, unless the store already has them."""
@@ -114,21 +125,42 @@ class LogStore(ManagedTable):
         The table keeps one record per dataset: the version of the store that it has caught up with. Only folders
         written since are read, and those of a compaction or a backfill yield none of their old events.
         """
+        return Delivery(*self.changes(table, datasets, can_recount=lambda dataset, day: False)[:2])
+
+    def changes(self, table: ManagedTable, datasets: Sequence[str], can_recount: Callable[[str, str], bool]) -> Changes:
+        """Like ``undelivered``, but a date that a backfill has touched comes whole, if the table ``can_recount`` it."""
         version, parts = self.snapshot()
         # Its first write names a store, wherever it is moved and however its path is spelled.
-        first = next(self.added_between(-1, version), None)
-        frames, loads = [], []
+        first = next((min(added) for added, _ in self.commits_between(-1, version) if added), None)
+        frames, loads, revised = [], [], set()
         for dataset in sorted(set(datasets)) if first else ():
-            source, own = f"{dataset} of {first['write']}", [part for part in parts if part["dataset"] == dataset]
+            source, own = f"{dataset} of {first['write']}", {part for part in parts if part["dataset"] == dataset}
             if (taken := table.last_sequence(source)) is None:
                 # Tables from earlier releases have a record of each append instead.
                 frames.append(self.read(own).where(f"NOT {one_of('load_id', table.loaded_sources())}"))
             else:
-                added = set(self.added_between(taken, version))
-                appends = sorted({part["write"].partition("-")[0] for part in added})
-                frames.append(self.read(added.intersection(own)).where(one_of("load_id", appends)))
+                added, backfilled = self._written_between(taken, version, dataset)
+                dates = {day for day in backfilled if can_recount(dataset, day)}
+                whole = {part for part in own if part["event_date"] in dates}
+                appends = one_of("load_id", sorted(set(map(_label, added))))
+                frames.append(self.read(added & (own - whole)).where(appends))
+                frames += [self.read(whole)] if whole else []
+                revised.update((dataset, day) for day in dates)
             loads.append(Load(source, version, after=-1 if taken is None else taken))
-        return Delivery(union_all(frames or [self.read(())]), table.pending(loads))
+        return Changes(union_all(frames or [self.read(())]), table.pending(loads), revised)
+
+    def _written_between(self, after: int, through: int, dataset: str) -> tuple[set[Part], set[str]]:
+        """All parts that these versions added, and the dataset's dates that their backfills read or wrote."""
+        written, dates = set(), set()
+        for added, retired in self.commits_between(after, through):
+            written |= added
+            if _REVISION in map(_label, added):
+                dates.update(part["event_date"] for part in added | retired if part["dataset"] == dataset)
+        return written, dates
+
+
+def _label(part: Part) -> str:
+    return part["write"].partition("-")[0]
 
 
 def listener_datasets(listeners: Iterable[str]) -> list[str]:

@@ -71,6 +71,25 @@ def test_indexes_follow_loads_backfills_and_maintenance(site, tmp_path, capsys):
     assert json.loads(printed("loads", "--by", "listener").out)["default_timezone"] == 3
 
 
+def test_charts_and_session_counts_still_answer_once_the_logs_have_expired(site, tmp_path, capsys):
+    def printed(*arguments):
+        assert cli.main([arguments[0], site, *arguments[1:]]) == 0
+        return capsys.readouterr().out.splitlines()
+
+    keys = Path(site).read_text().replace("/mail", "/fgt").replace('"mail"', '"fgt"')
+    Path(site).write_text(keys.replace('["fgt"]', '["fgt_traffic"]') + 'summaries = ["charts", "sessions"]')
+    line = "<189>date=2024-02-01 time=10:00:00 type=traffic subtype=forward policytype=policy srcip=10.0.0.1 dstip=::1"
+    (tmp_path / "fgt").mkdir()
+    (tmp_path / "fgt/first.log").write_text("\n".join(f"{line} sessionid={number}" for number in (7, 7, 8)))
+    printed("ingest")
+    printed("maintain", "--as-of", "2024-03-01")
+    assert printed("search") == []
+    (leader,) = map(json.loads, printed("chart", "2024-01-01", "2024-03-01", "--panel", "srcip"))
+    assert (leader["direction"], leader["item"], leader["sessions"]) == ("internal", "10.0.0.1", 3)
+    counts = map(json.loads, printed("sessions", "2024-01-01", "2024-03-01", "--each", "month"))
+    assert [(row["direction"], row["logs"], row["sessions"]) for row in counts] == [("any", 3, 2), ("internal", 3, 2)]
+
+
 def test_run_saves_a_plans_result(spark, data_dir, tmp_path):
     assert cli.main(["run", "traffic_summary", data_dir, "--save", f"{tmp_path}/result"]) == 0
     counted = spark.read.parquet(f"{tmp_path}/result").selectExpr("sum(sessions)").first()[0]
