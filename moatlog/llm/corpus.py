@@ -55,11 +55,13 @@ def word_count(text: str) -> str:
 
 def word_tally(text: str) -> str:
     """A struct of a text's ``n_words`` and its ``n_distinct_words``, from one pass over it."""
-    nothing = struct({"counted": "0L", "seen": "CAST(array() AS ARRAY<STRING>)"})
-    more = struct({"counted": "tally.counted + size(found)", "seen": "array_union(tally.seen, found)"})
-    totals = struct({"n_words": "tally.counted", "n_distinct_words": "CAST(size(tally.seen) AS BIGINT)"})
-    step = let("found", words("run"), more)
-    return f"aggregate({word_runs(text)}, {nothing}, (tally, run) -> {step}, tally -> {totals})"
+    tally = let("found", words("run"), struct({"counted": "size(found)", "seen": "array_distinct(found)"}))
+    seen = "IF(size(by_run) = 1, by_run[0].seen, array_distinct(flatten(by_run.seen)))"
+    totals = {
+        "n_words": "aggregate(by_run, 0L, (counted, tally) -> counted + tally.counted)",
+        "n_distinct_words": f"CAST(size({seen}) AS BIGINT)",
+    }
+    return let("by_run", f"transform({word_runs(text)}, run -> {tally})", struct(totals))
 
 
 def single_spaced(text: str) -> str:
