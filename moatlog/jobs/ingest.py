@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import compress
 
@@ -10,13 +10,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from moatlog.functions.payloads import json_variant
-from moatlog.functions.sql import any_of, one_of, only_if, struct
+from moatlog.functions.sql import any_of, one_of, only_if, quote, struct
 from moatlog.functions.times import utc_date
 from moatlog.jobs.load_report import LoadReport, failure_tests
 from moatlog.operators.frames import aggregate, derive, materialize
 from moatlog.operators.lookups import Lookups
 from moatlog.operators.normalize import normalize
 from moatlog.operators.parsing import FAILURES, JSON_LISTENERS, LISTENERS, add_event_date, tag_failures
+from moatlog.operators.skew import deal_by_weight
 from moatlog.products import select_products
 from moatlog.products.mapping import UNKNOWN, Product
 from moatlog.settings import DEFAULT_SETTINGS, IngestSettings
@@ -25,9 +26,16 @@ from moatlog.sources.log_store import LogStore
 from moatlog.sources.managed import STREAM_PREFIX, Load, Part
 from moatlog.sources.storage import Storage
 
+# A task sorts its events before it writes them, and is given about this much of them at most.
+EVENT_BYTES_PER_TASK = 256 * 2**20
+
 _PARALLEL_FEEDS = 4
 # Enough that two dates rarely share one.
 _DATE_PARTITIONS = 1024
+# In memory, an event holds its line whole and field by field, and has slots for some hundred common fields.
+_EVENT_BYTES = "2500L + 3L * coalesce(octet_length(value), 0)"
+_SAMPLED_LINES_PER_TASK = 500
+_DAY = "coalesce(unix_date(event_date), 0)"
 
 
 class Ingest:
@@ -137,16 +145,34 @@ def stage_lines(
     if "load_id" in lines.columns:
         extras["load_id"] = "load_id"
     candidates = lines.where(any_of(product.candidates for product in products))
+    sizes = _event_bytes_by_day(candidates, listeners, settings)
     if lookups.locating_shuffles:
         events = normalize(candidates, products, lookups, settings, **extras, event_date=utc_date("event_time"))
-        return store.stage_events(_by_date(events))
-    arranged = _by_date(add_event_date(candidates, listeners, settings))
+        return store.stage_events(_by_date(events, sizes, "line_id, event.created, message"))
+    arranged = _by_date(add_event_date(candidates, listeners, settings), sizes, "line_id, received_at, value")
     return store.stage_events(normalize(arranged, products, lookups, settings, **extras))
 
 
-def _by_date(dated: DataFrame) -> DataFrame:
-    """Late lines would make every task leave a tiny file in many dates. Adaptive execution splits the busy dates."""
-    return dated.hint("rebalance", _DATE_PARTITIONS, "event_date").drop("event_date")
+def _event_bytes_by_day(lines: DataFrame, listeners: Collection[str], settings: IngestSettings) -> dict[int, float]:
+    """What the events of each day since 1970 will take in memory, by a sample. Empty if all would fit one task."""
+    (total,) = lines.selectExpr(f"sum({_EVENT_BYTES})").first()
+    if (total or 0) <= EVENT_BYTES_PER_TASK:
+        return {}
+    # A line is drawn in proportion to its size, so that a few huge ones are not missed.
+    step = EVENT_BYTES_PER_TASK / _SAMPLED_LINES_PER_TASK
+    sample = add_event_date(lines.where(f"rand(0) * {quote(step)} < {_EVENT_BYTES}"), listeners, settings)
+    days = derive(sample, day=_DAY)
+    return dict(aggregate(days, ["day"], size=f"sum(greatest({_EVENT_BYTES}, {quote(step)}))").collect())
+
+
+def _by_date(dated: DataFrame, sizes: Mapping[int, float], spread_by: str) -> DataFrame:
+    """Late lines would make every task leave a tiny file in many dates.
+
+    Adaptive execution sees only compressed lines, which grow twentyfold as events, so it arranges only small loads.
+    """
+    if not sizes:
+        return dated.hint("rebalance", _DATE_PARTITIONS, "event_date").drop("event_date")
+    return deal_by_weight(dated, _DAY, sizes, EVENT_BYTES_PER_TASK, spread_by).drop("event_date")
 
 
 def quarantine_failures(parsed: DataFrame, folder: str) -> DataFrame:

@@ -125,7 +125,7 @@ def _describe_endpoints(
     """Locate the addresses that these events have. Connections also get classes, a direction and a flow hash."""
     owners = [owner for owner in enrich.ADDRESS_OWNERS if f"{owner}_ip" in events.columns]
     events = enrich.add_address_keys(events, owners)
-    if lookups.geo_ranges is not None:
+    if lookups.geo_ranges is not None and owners:
         events = enrich.add_locations(events, lookups.locations, owners)
     if flows := [product.name for product in products if product.is_flow]:
         is_flow = one_of("product", flows)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -63,6 +64,29 @@ def split_hot_lookup(rows: DataFrame, table: DataFrame, key: str, counted: DataF
     return salted.drop("_parts").join(copies.drop("_parts"), [key, "_salt"], "left").drop("_salt")
 
 
+def deal_by_weight(
+    rows: DataFrame, key: str, weights: Mapping[int, float], per_task: float, spread_by: str
+) -> DataFrame:
+    """Bring the rows of each integer ``key`` together, in tasks that weigh about ``per_task`` at most.
+
+    A heavier key is split evenly by the hash of ``spread_by``, and light keys share a task. Keys that ``weights``
+    lacks count as very light. Unlike adaptive execution, this can go by what the rows will weigh later.
+    """
+    shared = min(per_task, sum(weights.values()) / rows.sparkSession.sparkContext.defaultParallelism)
+    places, tasks, room = [], 0, -1.0
+    for value, weight in sorted(weights.items(), key=lambda item: (-item[1], item[0])):
+        width = max(math.ceil(weight / per_task), 1)
+        if weight > room:
+            tasks, room = tasks + width, shared
+        room -= weight
+        places.append(f"{value}L, array({tasks - width}, {width})")
+    if not places:
+        return rows
+    place = f"try_element_at(map({', '.join(places)}), CAST({key} AS BIGINT))"
+    task = f"coalesce({place}[0] + pmod(hash({spread_by}), {place}[1]), pmod(hash({key}), {tasks}))"
+    return rows.repartitionById(tasks, F.expr(task))
+
+
 def with_total_before(rows: DataFrame, groups: Sequence[str], chunk: str, order: str, value: str) -> DataFrame:
     """Add ``before``, the sum of ``value`` over the earlier rows of each row's group.
 
