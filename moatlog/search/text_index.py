@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-import string
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from moatlog.functions.sql import one_of, only_if, quote
-from moatlog.operators.frames import aggregate, derive_once, select
+from moatlog.functions.sql import one_of
+from moatlog.operators.frames import aggregate, select
 from moatlog.search.criteria import Search
 from moatlog.search.file_index import FILE_COLUMNS, FileIndex
 from moatlog.sources.log_store import LogStore
@@ -17,6 +20,7 @@ from moatlog.sources.log_store import LogStore
 ROWS_PER_GRANULE = 32
 # Posted for every row in place of a trigram, which counts the rows.
 _EVERY_ROW = -1
+_BYTES_AT_ONCE = 4 * 2**20
 
 
 def trigrams(search: Search) -> list[int]:
@@ -42,19 +46,14 @@ class TextIndex(FileIndex):
         return bool(trigrams(search))
 
     def _summarise(self, events: DataFrame) -> DataFrame:
-        only_ascii = f"translate(message, {quote(string.ascii_uppercase)}, {quote(string.ascii_lowercase)})"
-        folded = f"coalesce(IF(octet_length(message) = length(message), lower(message), {only_ascii}), '')"
-        rows = derive_once(events, bytes=f"CAST({folded} AS BINARY)", granule=f"row DIV {self._rows_per_granule}")
-        places = select(rows, "*", place="explode(sequence(0, greatest(length(bytes) - 2, 0)))")
-        postings = select(
-            places,
+        rows = select(
+            events,
             *FILE_COLUMNS,
-            trigram=f"IF(place = 0, {_EVERY_ROW}, crc32(substring(bytes, place, 3)))",
-            stripe="shiftright(granule, 6)",
-            bit="shiftleft(1L, CAST(granule & 63 AS INT))",
+            granule=f"row DIV {self._rows_per_granule}",
+            payload="CAST(coalesce(message, '') AS BINARY)",
         )
-        counted = only_if(f"trigram = {_EVERY_ROW}", "count(*)")
-        return aggregate(postings, [*FILE_COLUMNS, "trigram", "stripe"], granules="bit_or(bit)", rows=counted)
+        postings = rows.mapInArrow(_posting_maker(), self.schema)
+        return aggregate(postings, [*FILE_COLUMNS, "trigram", "stripe"], granules="bit_or(granules)", rows="sum(rows)")
 
     def _assess(self, entries: DataFrame, searches: Sequence[Search]) -> DataFrame:
         required = {f"search{number}": trigrams(search) for number, search in enumerate(searches)}
@@ -67,3 +66,46 @@ class TextIndex(FileIndex):
         stripes = aggregate(postings, ["file", "stripe"], size="sum(rows)", **in_one_granule)
         whole_file = {name: f"IF(bool_or({name}), sum(size), 0)" for name in required}
         return aggregate(stripes, ["file"], rows="sum(size)", **whole_file)
+
+
+def _posting_maker() -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns each run of a stripe's rows into postings, so that Spark need not group one row per byte of payload.
+
+    The functions are nested so that they travel to the executors whole, which thus need not have this package.
+    """
+
+    def posted(payloads: Sequence[bytes], granules: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes = np.fromiter(map(len, payloads), np.int64, len(payloads))
+        text = np.frombuffer(b"".join([*payloads, b"  "]).lower(), np.uint8).astype(np.int32)
+        found = text[:-2] << 22 | text[1:-1] << 14 | text[2:] << 6 | np.repeat(granules.astype(np.int32), sizes)
+        # No trigram starts in the last two bytes of a payload.
+        for back in (1, 2):
+            found[(np.cumsum(sizes) - back)[sizes >= back]] = -1
+        found.sort()
+        found = found[np.diff(found, prepend=np.int32(-1)) != 0].astype(np.int64)
+        firsts = np.flatnonzero(np.diff(found >> 6, prepend=-1))
+        codes = [zlib.crc32(trigram.to_bytes(3)) for trigram in (found[firsts] >> 6).tolist()]
+        bits = np.bitwise_or.reduceat(1 << (found & 63), firsts)
+        return np.array([*codes, _EVERY_ROW]), np.append(bits, np.bitwise_or.reduce(1 << granules))
+
+    def postings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            files, granules = batch["file"].to_numpy(), batch["granule"].to_numpy()
+            lots = np.cumsum(pc.binary_length(batch["payload"]).to_numpy(), dtype=np.int64) // _BYTES_AT_ONCE
+            cuts = np.flatnonzero(np.diff(files) | np.diff(granules >> 6) | np.diff(lots)) + 1
+            for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+                codes, bits = posted(batch["payload"][start:end].to_pylist(), granules[start:end] & 63)
+                file, described, day = (pa.repeat(batch[name][start], len(codes)) for name in FILE_COLUMNS)
+                yield pa.record_batch(
+                    {
+                        "file": file,
+                        "trigram": codes,
+                        "stripe": np.full(len(codes), granules[start] >> 6),
+                        "granules": bits,
+                        "rows": pa.array(np.full(len(codes), end - start), mask=codes != _EVERY_ROW),
+                        "described": described,
+                        "event_date": day,
+                    }
+                )
+
+    return postings
