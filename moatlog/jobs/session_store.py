@@ -13,9 +13,16 @@ from moatlog.functions.times import utc_date
 from moatlog.jobs.compaction import TARGET_FILE_BYTES, compact
 from moatlog.operators.frames import derive
 from moatlog.operators.sessions import EVENT_DATE
+from moatlog.session import tuned
 from moatlog.sources.managed import Load, ManagedTable
 from moatlog.sources.tables import SESSION_LOGS
 
+# Logs land roughly in order, so a task meets few folders. With a file open in each, it need not sort and spill its
+# rows. Spark sorts only what is left once a task has met more.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+# Each open file holds a row group in memory.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(16 * 2**20)}
+
 
 class SessionStore(ManagedTable):
     """Filed by event date and, until a date is compacted, by the day on which its rows arrived."""
@@ -26,10 +33,11 @@ class SessionStore(ManagedTable):
         super().__init__(spark, root, f"{SESSION_LOGS}, event_date DATE, arrival STRING", ("event_date", "arrival"))
 
     def append(self, sessions: DataFrame, loads: Sequence[Load]) -> None:
-        """Add logs as they come, without a shuffle, unless their ``loads`` are stored already."""
+        """Add logs as they come, without a shuffle or a sort, unless their ``loads`` are stored already."""
         if self.pending(loads):
             filed = derive(sessions, event_date=EVENT_DATE, arrival=f"CAST({utc_date('received_at')} AS STRING)")
-            self.commit(self.stage(filed), loads=loads)
+            with tuned(filed.sparkSession, _UNSORTED_WRITE):
+                self.commit(self.stage(filed, **_SMALL_ROW_GROUPS), loads=loads)
 
     def on_dates(self, wanted: Callable[[str], bool]) -> DataFrame:
         return self.read(part for part in self.parts() if wanted(part["event_date"]))

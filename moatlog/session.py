@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +27,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session, or join the running one. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("moatlog").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those ``settings`` that the session leaves open, for one block. They must not change any result."""
+    open_ones = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_ones:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in open_ones:
+            spark.conf.unset(name)
