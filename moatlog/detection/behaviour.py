@@ -32,6 +32,7 @@ FACTS = (
     " avg_duration DOUBLE, failed_pct DOUBLE, bytes BIGINT, denied BIGINT, timed BIGINT, seconds DOUBLE,"
     " grain STRING, scope STRING, event_date DATE"
 )
+PAIRS_PER_TASK = 500_000
 _AMOUNTS = {
     "connections": "count(*)",
     "denied": f"count_if({DENIED})",
@@ -55,7 +56,15 @@ def behaviour_facts(sessions: DataFrame) -> DataFrame:
 def merge_facts(facts: DataFrame) -> DataFrame:
     """Combine the facts of different logs into those of all these logs together."""
     finest = derive(facts.where("grain = 'minute' AND scope = 'pair'"), srcip="entity", dstip="peer")
-    return _facts_from_minutes(aggregate(finest, _PAIR, **_SUMS))
+    return _facts_from_minutes(aggregate(_in_bounded_tasks(finest, finest.count(), _PAIR), _PAIR, **_SUMS))
+
+
+def _in_bounded_tasks(pairs: DataFrame, count: int, keys: list[str]) -> DataFrame:
+    """Stored pairs take a few bytes each, so a task that grouped all it reads would hold many millions.
+
+    This shuffle takes the place of the one that grouping by ``keys`` needs anyway.
+    """
+    return pairs.repartition(count // PAIRS_PER_TASK + 1, *keys)
 
 
 def _facts_from_minutes(minutes: DataFrame) -> DataFrame:
@@ -65,6 +74,7 @@ def _facts_from_minutes(minutes: DataFrame) -> DataFrame:
     scopes = {"source": {"entity": "srcip"}, "network": {"entity": ipv4_network("srcip")}}
     keys = ["grain", "scope", "window_start", "entity"]
     scoped = fan_out(pairs, ["*"], "scope", scopes).where("entity IS NOT NULL")
+    scoped = _in_bounded_tasks(scoped, len(scopes) * pairs.count(), [*keys, "dstip"])
     facts = union_all(
         [
             aggregate(scoped, keys, unique_dests="count(DISTINCT dstip)", **_SUMS),
