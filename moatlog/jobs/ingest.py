@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from itertools import compress
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +27,10 @@ from moatlog.sources.storage import Storage
 
 # A task sorts its events before it writes them, and is given about this much of them at most.
 EVENT_BYTES_PER_TASK = 256 * 2**20
+# From so many lines on, a listener of a mixed feed repays the planning of a job of its own.
+BUSY_LISTENER_LINES = 50_000
 
-_PARALLEL_FEEDS = 4
+_PARALLEL_JOBS = 6
 # Enough that two dates rarely share one.
 _DATE_PARTITIONS = 1024
 # In memory, an event holds its line whole and field by field, and has slots for some hundred common fields.
@@ -101,19 +102,16 @@ class Ingest:
         """Stage, all feeds side by side, whatever the store has no record of in these files."""
         batches = [(feed, *batch) for feed, files in landed.items() for batch in self._unloaded(feed, files).items()]
         stage = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor(_PARALLEL_FEEDS) as pool:
-            staged = [pool.submit(stage(self._stage), *batch) for batch in batches]
+        with ThreadPoolExecutor(_PARALLEL_JOBS) as pool:
+            staged = [
+                pool.submit(stage(stage_lines), self.store, lines, group, self.lookups, self.settings)
+                for feed, products, files in batches
+                for lines in [feed.read_traced(self.spark, files)]
+                for group in (_product_groups(lines, products) if feed.format == "parquet" else [products])
+            ]
         loads = [file_load(uri, product.name) for _, products, uris in batches for uri in uris for product in products]
         return [part for parts in staged for part in parts.result()], loads
 
-    def _stage(self, feed: Feed, products: Sequence[Product], files: Sequence[str]) -> list[Part]:
-        lines = feed.read_traced(self.spark, files)
-        if feed.format == "parquet" and len({product.listener for product in products}) > 1:
-            # One small column tells which products occur. The others would widen every row for nothing.
-            present = lines.selectExpr(*(f"bool_or({product.listens})" for product in products)).first()
-            products = list(compress(products, present))
-        return stage_lines(self.store, lines, products, self.lookups, self.settings) if products else []
-
     def _unloaded(self, feed: Feed, files: Sequence[str]) -> dict[tuple[Product, ...], list[str]]:
         """The files, grouped by the products that have not been loaded from them."""
         products = self.products_of(feed)
@@ -125,6 +123,22 @@ class Ingest:
         return groups
 
 
+def _product_groups(lines: DataFrame, products: Sequence[Product]) -> list[Sequence[Product]]:
+    """The products to normalise together: those of each busy listener, and all others that occur.
+
+    Every line of a job pays for the fields and lookups of all its products. One small column tells them apart.
+    """
+    tests = {product.listener: product.listens for product in products}
+    if len(tests) == 1:
+        return [products]
+    counts = dict(zip(tests, lines.selectExpr(*(f"count_if({test})" for test in tests.values())).first()))
+    groups: dict[str | None, list[Product]] = {}
+    for product in products:
+        if count := counts[product.listener]:
+            groups.setdefault(product.listener if count >= BUSY_LISTENER_LINES else None, []).append(product)
+    return list(groups.values())
+
+
 def stage_lines(
     store: LogStore,
     lines: DataFrame,
