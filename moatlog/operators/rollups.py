@@ -164,7 +164,7 @@ def bucket_stats(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, st
             "count": f"count({name})",
             "min": f"min({name})",
             "max": f"max({name})",
-            **_mean_and_sum(f"sum(CAST({name} AS {EXACT_SUM}))", f"count({name})"),
+            **_mean_and_sum(_exact_sum(name), f"count({name})"),
         }
         for name in measures
     }
@@ -187,6 +187,13 @@ def merge_stats(partial: DataFrame, rollup: Rollup) -> DataFrame:
     return aggregate(partial, rollup.keys, sessions="sum(sessions)", **_stats(statistics))
 
 
+def _exact_sum(value: str) -> str:
+    """The sum of up to 2^31 values of 64 bits. Their halves are added apart, which is far cheaper than decimals."""
+    high, low = f"sum(shiftright(CAST({value} AS BIGINT), 32))", f"sum({value} & {2**32 - 1}L)"
+    joined = f"CAST(CAST({high} AS DECIMAL(20, 0)) * {2**32} + {low} AS {EXACT_SUM})"
+    return f"IF({high} <> 0, {joined}, CAST({low} AS {EXACT_SUM}))"
+
+
 def _mean_and_sum(total: str, count: str) -> dict[str, str]:
     return {"avg": f"try_divide(CAST({total} AS DOUBLE), {count})", "sum": f"coalesce({total}, 0)"}
 
