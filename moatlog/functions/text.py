@@ -40,6 +40,14 @@ def list_of(*items: str) -> str:
     return present_items(f"array({', '.join(items)})")
 
 
+def list_of_texts(*texts: str) -> str:
+    """Like ``list_of``, for texts that are never empty. It needs no lambda, so Spark generates code for them."""
+    if len(texts) == 1:
+        return list_of(*texts)
+    padded = ", ".join(first_present(text, "''") for text in texts)
+    return only_if(f"{first_present(*texts)} IS NOT NULL", f"array_remove(array({padded}), '')")
+
+
 def split_list(text: str, separator: str = ",") -> str:
     """The trimmed, non-empty items between a one-character separator; null if there are none."""
     mark = re.escape(separator)

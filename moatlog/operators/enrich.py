@@ -1,6 +1,9 @@
 """Fields derived from other common fields or from lookup tables.
 
 These steps work on flat event columns, such as ``source_ip``, and so serve all products alike.
+
+Several begin by working out one costly value that their fields share, and Spark copies the whole event after that.
+Those beginnings are steps of their own, so that a caller can take them side by side, in one copy, beforehand.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from moatlog.functions.domains import domain_parts
 from moatlog.functions.sql import let, only_if
 from moatlog.functions.times import calendar_fields, local_seconds
 from moatlog.functions.web import url_parts, url_pieces
-from moatlog.operators.frames import derive, fill
+from moatlog.operators.frames import derive, derive_missing, fill
 from moatlog.operators.ranges import RangeIndex
 from moatlog.settings import DEFAULT_SETTINGS, IngestSettings
 
@@ -51,31 +54,51 @@ def classify_addresses(events: DataFrame, owners: Iterable[str], wanted: str = "
     return derive(events, **{name: only_if(wanted, expr) for name, expr in classes.items()})
 
 
-def add_flow(events: DataFrame, is_flow: str = "TRUE", settings: IngestSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Add which ends are inside, the direction and the flow hash to the keyed events that are ``is_flow``."""
+def mark_internal(events: DataFrame, is_flow: str = "TRUE", settings: IngestSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The beginning of ``add_flow``."""
     is_inside = key_in_blocks("keyed", settings.inside_blocks)
     inside = {f"{side}_is_internal": only_if(is_flow, let("keyed", f"{side}_key", is_inside)) for side in SIDES}
+    return derive_missing(events, **inside)
+
+
+def add_flow(events: DataFrame, is_flow: str = "TRUE", settings: IngestSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Add which ends are inside, the direction and the flow hash to the keyed events that are ``is_flow``."""
+    inside = [f"{side}_is_internal" for side in SIDES]
     flow = ("source_key", "source_port", "destination_key", "destination_port", "network_iana_number")
     return fill(
-        derive(events, **inside),
+        mark_internal(events, is_flow, settings),
         network_direction=network.direction(*inside),
         stream_direction=network.direction(*inside),
         network_community_id=only_if(is_flow, network.community_id(*flow, settings.community_seed)),
     )
 
 
+def find_blocks(events: DataFrame, locations: RangeIndex, owners: Sequence[str]) -> DataFrame:
+    """The beginning of ``add_locations``."""
+    keys = {f"_{owner}": f"{owner}_key" for owner in owners if f"_{owner}" not in events.columns}
+    return locations.lookup(events, **keys) if keys else events
+
+
 def add_locations(events: DataFrame, locations: RangeIndex, owners: Sequence[str]) -> DataFrame:
     """Add the place and network owner of each keyed address."""
-    located = locations.lookup(events, **{f"_{owner}": f"{owner}_key" for owner in owners})
     parts = {f"{owner}_{name}": f"_{owner}.{column}" for owner in owners for name, column in _LOCATION_FIELDS.items()}
-    return derive(located, **parts)
+    return derive(find_blocks(events, locations, owners), **parts)
+
+
+def cut_url(events: DataFrame) -> DataFrame:
+    """The beginning of ``add_url_domain`` and ``add_url_parts``."""
+    return derive_missing(events, _pieces=url_pieces("url_original"))
+
+
+def add_url_domain(events: DataFrame) -> DataFrame:
+    """Let the host of ``url_original`` serve as the domain if the log names none."""
+    return fill(cut_url(events), url_domain=url_parts("_pieces")["host"])
 
 
 def add_url_parts(events: DataFrame) -> DataFrame:
-    """Add the pieces of ``url_original``. Its host also serves as the domain if the log names none."""
+    """Add the pieces of ``url_original``."""
     parts = {f"url_{name}": part for name, part in url_parts("_pieces").items()}
-    split = fill(derive(events, _pieces=url_pieces("url_original")), **parts).drop("_pieces")
-    return fill(split, url_domain="url_host")
+    return fill(cut_url(events), **parts).drop("_pieces")
 
 
 def add_domain_parts(events: DataFrame, rules: Sequence[str], prefixes: Mapping[str, str]) -> DataFrame:
@@ -89,11 +112,16 @@ def add_domain_parts(events: DataFrame, rules: Sequence[str], prefixes: Mapping[
     return derive(derive(events, **split), **parts).drop(*split)
 
 
+def match_user_agent(events: DataFrame, rules: Sequence[AgentRule]) -> DataFrame:
+    """The beginning of ``add_user_agent``."""
+    return derive_missing(events, _agent_rules=matching_rules("user_agent_original", rules))
+
+
 def add_user_agent(events: DataFrame, rules: Sequence[AgentRule]) -> DataFrame:
     """Add the browser, operating system and device type that ``user_agent_original`` reveals."""
     agent, matched = "user_agent_original", "_agent_rules"
     described = derive(
-        derive(events, **{matched: matching_rules(agent, rules)}),
+        match_user_agent(events, rules),
         user_agent_name=agent_label(matched, "browser"),
         user_agent_version=agent_version(agent, matched, "browser"),
         user_agent_os_name=agent_label(matched, "os"),
@@ -103,8 +131,12 @@ def add_user_agent(events: DataFrame, rules: Sequence[AgentRule]) -> DataFrame:
     return described.drop(matched)
 
 
+def read_wall_clock(events: DataFrame) -> DataFrame:
+    """The beginning of ``add_calendar_fields``."""
+    return derive_missing(events, _wall_clock=local_seconds("event_time", "event_timezone"))
+
+
 def add_calendar_fields(events: DataFrame) -> DataFrame:
     """Add hour, weekday and week as the device's own clock shows them, to tell office hours from nights."""
-    local = derive(events, _wall_clock=local_seconds("event_time", "event_timezone"))
     calendar = {f"event_{name}": expr for name, expr in calendar_fields("_wall_clock").items()}
-    return derive(local, **calendar).drop("_wall_clock")
+    return derive(read_wall_clock(events), **calendar).drop("_wall_clock")

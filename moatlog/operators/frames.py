@@ -31,6 +31,12 @@ def derive(df: DataFrame, /, **columns: str) -> DataFrame:
     return select(df, "*", **columns) if columns else df
 
 
+def derive_missing(df: DataFrame, /, **columns: str) -> DataFrame:
+    """Like ``derive``, but a column that already exists stays as it is."""
+    existing = set(df.columns)
+    return derive(df, **{name: expr for name, expr in columns.items() if name not in existing})
+
+
 def derive_once(df: DataFrame, /, **columns: str) -> DataFrame:
     """Add costly columns that later filters will test.
 

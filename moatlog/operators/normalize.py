@@ -6,12 +6,13 @@ over the product of the line, and enrichment then runs once for all of them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from moatlog.functions import syslog
 from moatlog.functions.sql import any_of, case, first_present, let, one_of, only_if, quote, switch
+from moatlog.functions.text import field
 from moatlog.operators import enrich
 from moatlog.operators.frames import derive, fill, named
 from moatlog.operators.lookups import (
@@ -21,7 +22,7 @@ from moatlog.operators.lookups import (
     lookup_protocol_number,
     lookup_transport,
 )
-from moatlog.operators.parsing import fetch_fields, parse_lines, tag_failures
+from moatlog.operators.parsing import fetch_fields, index_fields, parse_lines, tag_failures
 from moatlog.operators.typed_fields import TYPED_COLUMNS, add_typed_fields
 from moatlog.products import DEVICE_TYPES, VENDORS
 from moatlog.products.mapping import Product
@@ -29,9 +30,9 @@ from moatlog.schema import FIELD_TYPES, flat_name, nest
 from moatlog.settings import DEFAULT_SETTINGS, IngestSettings
 
 # Fields that enrichment reads or fills. The others are mapped after it, which keeps rows narrow meanwhile.
+_ADDRESS_FIELDS = ("source.ip", "source.nat.ip", "destination.ip", "destination.nat.ip")
 _ENRICHED_FIELDS = (
-    "source.ip", "source.port", "source.nat.ip", "destination.ip", "destination.port", "destination.nat.ip",
-    "network.iana_number", "network.transport", "network.direction",
+    "source.port", "destination.port", "network.iana_number", "network.transport", "network.direction",
     "url.original", "url.domain", "url.path", "dns.question.name", "user_agent.original", "event.timezone",
 )
 
@@ -55,6 +56,12 @@ def map_fields(
 ) -> DataFrame:
     """Add the given common fields as flat columns, each from its source in the line's product."""
     fetched, read = fetch_fields(routed, (key for path in paths for product in products for key in product.keys(path)))
+    return derive(fetched, **_mapped_columns(products, paths, settings, read)).drop("_values")
+
+
+def _mapped_columns(
+    products: Sequence[Product], paths: Sequence[str], settings: IngestSettings, read: Callable[..., str] = field
+) -> dict[str, str]:
     columns = {}
     for path in paths:
         mapping = [product for product in products if path in product.sources]
@@ -62,7 +69,7 @@ def map_fields(
         alike = len(sources) == len(products) and len(set(sources.values())) == 1
         absent = f"CAST(NULL AS {FIELD_TYPES[path]})"
         columns[flat_name(path)] = sources[products[0].name] if alike else switch("product", sources, absent)
-    return derive(fetched, **columns).drop("_values")
+    return columns
 
 
 def stamp(events: DataFrame, settings: IngestSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -119,28 +126,62 @@ def _look_up_codes(events: DataFrame, products: Sequence[Product], lookups: Look
     return events
 
 
+def _owners(events: DataFrame) -> list[str]:
+    return [owner for owner in enrich.ADDRESS_OWNERS if f"{owner}_ip" in events.columns]
+
+
+def _located_first(events: DataFrame, lookups: Lookups) -> list[str]:
+    """Adjacent joins become one generated method, which with all of them would be too long for the JVM to compile.
+
+    So NAT addresses are keyed and located later, unless that would shuffle the events once more.
+    """
+    return [owner for owner in _owners(events) if owner in enrich.SIDES or lookups.locating_shuffles]
+
+
+def _flow_test(products: Sequence[Product]) -> str | None:
+    flows = [product.name for product in products if product.is_flow]
+    return one_of("product", flows) if flows else None
+
+
+def _look_up(events: DataFrame, products: Sequence[Product], lookups: Lookups, settings: IngestSettings) -> DataFrame:
+    """Take the steps of enrichment after which Spark copies the events, while those are still narrow."""
+    owners, first = _owners(events), _located_first(events, lookups)
+    events = _look_up_codes(events, products, lookups)
+    if lookups.geo_ranges is not None:
+        events = enrich.find_blocks(events, lookups.locations, first)
+
+    events = enrich.add_address_keys(events, [owner for owner in owners if owner not in first])
+    if is_flow := _flow_test(products):
+        events = enrich.mark_internal(events, is_flow, settings)
+    if lookups.agent_rules is not None and "user_agent_original" in events.columns:
+        events = enrich.match_user_agent(events, lookups.ordered_agent_rules)
+    if "event_timezone" in events.columns:
+        events = enrich.read_wall_clock(events)
+    if "url_original" in events.columns:
+        events = enrich.add_url_domain(events)
+    return events if lookups.geo_ranges is None else enrich.find_blocks(events, lookups.locations, owners)
+
+
 def _describe_endpoints(
     events: DataFrame, products: Sequence[Product], lookups: Lookups, settings: IngestSettings
 ) -> DataFrame:
     """Locate the addresses that these events have. Connections also get classes, a direction and a flow hash."""
-    owners = [owner for owner in enrich.ADDRESS_OWNERS if f"{owner}_ip" in events.columns]
-    events = enrich.add_address_keys(events, owners)
-    if lookups.geo_ranges is not None and owners:
+    owners = _owners(events)
+    if lookups.geo_ranges is not None:
         events = enrich.add_locations(events, lookups.locations, owners)
-    if flows := [product.name for product in products if product.is_flow]:
-        is_flow = one_of("product", flows)
+    if is_flow := _flow_test(products):
         events = enrich.add_flow(enrich.classify_addresses(events, owners, is_flow), is_flow, settings)
     return events
 
 
 def _describe_request(events: DataFrame, lookups: Lookups) -> DataFrame:
-    """Take apart the URLs, host names and user agents that these events have."""
-    if "url_original" in events.columns:
-        events = enrich.add_url_parts(events)
+    """Take apart the host names, URLs and user agents that these events have."""
     if lookups.public_suffixes is not None:
         prefixes = {"url_domain": "url_", "dns_question_name": "dns_question_"}
         if present := {name: prefix for name, prefix in prefixes.items() if name in events.columns}:
             events = enrich.add_domain_parts(events, lookups.suffix_rules, present)
+    if "url_original" in events.columns:
+        events = enrich.add_url_parts(events)
     if lookups.agent_rules is not None and "user_agent_original" in events.columns:
         events = enrich.add_user_agent(events, lookups.ordered_agent_rules)
     return events
@@ -159,14 +200,19 @@ def normalize(
     ``extras`` are further columns, as expressions over the parsed line and its ``product``.
     """
     paths = [path for path in FIELD_TYPES if any(path in product.sources for product in products)]
-    events = route_lines(lines, products, lookups, settings)
-    events = map_fields(events, products, [path for path in paths if path in _ENRICHED_FIELDS], settings)
-    events = _look_up_codes(events, products, lookups)
-    events = _describe_endpoints(events, products, lookups, settings)
-    events = _describe_request(events, lookups)
+    routed = route_lines(lines, products, lookups, settings)
+    events, unmapped = index_fields(routed, _mapped_columns(products, paths, settings))
+    addresses, enriched = (
+        {flat_name(path): unmapped.pop(flat_name(path)) for path in early if path in paths}
+        for early in (_ADDRESS_FIELDS, _ENRICHED_FIELDS)
+    )
+    events = derive(events, **addresses)
+    events = derive(enrich.add_address_keys(events, _located_first(events, lookups)), **enriched)
+    events = _look_up(events, products, lookups, settings)
+    events = _describe_endpoints(_describe_request(events, lookups), products, lookups, settings)
     if "event.timezone" in paths:
         events = enrich.add_calendar_fields(events)
-    events = map_fields(events, products, [path for path in paths if path not in _ENRICHED_FIELDS], settings)
+    events = derive(events, **unmapped)
     events = stamp(tag_failures(events, settings), settings)
     if settings.typed_fields:
         listeners = {product.listener for product in products}

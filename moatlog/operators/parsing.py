@@ -6,8 +6,10 @@ every line and looks at no other, so all of them run unchanged on a stream and n
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
+import re
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import partial
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 
@@ -41,6 +43,9 @@ DEVICE_CLOCK_FAILURES = FAILURES | {
 }
 
 _KEYS_WORTH_ZIPPING = 32
+_KEYS_WORTH_INDEXING = 12
+# What ``field`` writes for a key. Inside a string literal its quotes would be escaped.
+_FIELD_READ = re.compile(r"(?<![\w.])fields\['([^'\\]+)'\]")
 
 
 def decode_envelope(lines: DataFrame) -> DataFrame:
@@ -135,6 +140,23 @@ def fetch_fields(parsed: DataFrame, keys: Iterable[str], of: str = "fields") ->
     return zipped, lambda *alternatives: first_present(*(f"get(_values, {positions[key]})" for key in alternatives))
 
 
+def index_fields(parsed: DataFrame, columns: Mapping[str, str]) -> tuple[DataFrame, dict[str, str]]:
+    """Prepare for expressions that read many ``fields``. Also returns them rewritten to use the added ``_codes``.
+
+    Spark compares a wanted key with each of a map's in turn, and numbers compare far faster than texts. Only the
+    wanted keys get a code, and each its own, so no other key can be taken for one of them.
+    """
+    codes = {key: crc32(key.encode()) for expr in columns.values() for key in _FIELD_READ.findall(expr)}
+    if len(codes) < _KEYS_WORTH_INDEXING or len(set(codes.values())) < len(codes):
+        return parsed, dict(columns)
+
+    def by_code(read: re.Match[str]) -> str:
+        return f"get(map_values(fields), CAST(array_position(_codes, {codes[read[1]]}L) AS INT) - 1)"
+
+    coded = f"transform(map_keys(fields), name -> IF({one_of('name', codes)}, crc32(CAST(name AS BINARY)), -1L))"
+    return derive(parsed, _codes=coded), {name: _FIELD_READ.sub(by_code, expr) for name, expr in columns.items()}
+
+
 def mentions(texts: Iterable[str]) -> str:
     """Whether a raw line contains one of these texts. Catalyst tests this before the line is parsed."""
     return any_of(f"contains(value, {quote(text)})" for text in texts)

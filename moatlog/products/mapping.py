@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from moatlog.functions.network import transport_port
 from moatlog.functions.sql import one_of, only_if, quote
-from moatlog.functions.text import field, integer, list_of, nanoseconds, split_list
+from moatlog.functions.text import field, integer, list_of, list_of_texts, nanoseconds, split_list
 from moatlog.functions.times import epoch_seconds
 from moatlog.operators.parsing import LISTENERS, mentions
 from moatlog.schema import FIELD_TYPES, LIST, LONG, TIME
@@ -84,7 +84,7 @@ class Product:
         if isinstance(source, Sql):
             return source
         if data_type == LIST:
-            return list_of(*map(read, source.split()))
+            return list_of_texts(*map(read, source.split()))
         convert = {LONG: integer, TIME: epoch_seconds}.get(data_type, str)
         return convert(read(*source.split()))
 

@@ -53,6 +53,12 @@ class LogStore(ManagedTable):
     FILING_COLUMNS = (
         "origin", "json", "source_key", "destination_key", "stream_id", "load_id", "dataset", "event_date",
     )
+    # Whole lines hardly ever repeat, and no filter can use the bounds of all vendor fields taken together.
+    WRITER_OPTIONS = {
+        **{f"parquet.enable.dictionary#{column}": "false" for column in ("message", "event.original", "origin.header")},
+        **{f"parquet.column.statistics.enabled#fields.key_value.{leaf}": "false" for leaf in ("key", "value")},
+        "parquet.size.statistics.enabled": "false",
+    }
 
     def __init__(self, spark: SparkSession, root: str):
         schema = (
