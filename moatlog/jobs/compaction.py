@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import batched
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moatlog.functions.sql import quote
-from moatlog.operators.frames import derive
+from moatlog.operators.frames import aggregate, derive, select
 from moatlog.sources.managed import ManagedTable, Part
 
 TARGET_FILE_BYTES = 128 * 2**20
-# Partitions that fit into one file each are rewritten together.
-_SMALL_PARTITIONS_PER_JOB = 256
+# Partitions of up to so many files would leave a cluster idle, and are rewritten together.
+_FEW_FILES = 64
+_FILES_PER_JOB = 256
+# Where one file ends and the next begins is estimated from about so many rows for each.
+_SAMPLED_ROWS_PER_FILE = 500
 
 
 class CompactionError(RuntimeError):
@@ -65,29 +68,67 @@ def compact(
     for part in parts:
         partitions.setdefault(tuple(part[name] for name in columns), []).append(part)
 
-    small: dict[tuple, list[Part]] = {}
+    sizes: dict[tuple, int] = {}
     for values, old in partitions.items():
         files, size = table.usage(old)
         wanted = math.ceil(size / target_bytes)
         is_merged = not any(part[name] for part in old for name in merged_folders)
         if files <= wanted and is_merged and all(map(layout.holds, old)):
             continue
-        if wanted == 1:
-            small[values] = old
+        if wanted <= _FEW_FILES:
+            sizes[values] = size
             continue
         # The row's old position breaks ties, so even a mass of identical rows is split among files.
         rows = derive(read(old), _position="_metadata.row_index")
         replace(old, rows.repartitionByRange(wanted, *map(F.expr, order), "_position").drop("_position"))
-    for batch in batched(small, _SMALL_PARTITIONS_PER_JOB):
-        old = [part for values in batch for part in small[values]]
-        replace(old, _one_task_each(read(old), columns, batch))
-
-
-def _one_task_each(rows: DataFrame, columns: Sequence[str], partitions: Sequence[tuple]) -> DataFrame:
-    """Unlike hashing, this never puts two partitions into one task while others idle."""
-    listed = ", ".join(f"array({', '.join(map(quote, values))})" for values in partitions)
+    for widths in _jobs(sizes, target_bytes):
+        old = [part for values in widths for part in partitions[values]]
+        split = [part for values, width in widths.items() if width > 1 for part in partitions[values]]
+        replace(old, _one_task_per_file(read(old), read(split) if split else None, columns, widths, order))
+
+
+def _jobs(sizes: Mapping[tuple, int], target_bytes: int) -> Iterator[dict[tuple, int]]:
+    """The partitions of each job with their numbers of files. The largest come first, so that none starts last."""
+    widths: dict[tuple, int] = {}
+    for values in sorted(sizes, key=sizes.get, reverse=True):
+        width = math.ceil(sizes[values] / target_bytes)
+        if sum(widths.values()) + width > _FILES_PER_JOB:
+            yield widths
+            widths = {}
+        widths[values] = width
+    if widths:
+        yield widths
+
+
+def _one_task_per_file(
+    rows: DataFrame, split: DataFrame | None, columns: Sequence[str], widths: Mapping[tuple, int], order: Sequence[str]
+) -> DataFrame:
+    """Unlike hashing, this never puts two partitions into one task while others idle.
+
+    The rows of partitions that are ``split`` among several files are cut into ranges of the ``order``. Spark's own
+    range partitioning would read all their columns a second time to find those.
+    """
+    listed = ", ".join(f"array({', '.join(map(quote, values))})" for values in widths)
     own = f"array({', '.join(f'CAST({name} AS STRING)' for name in columns)})"
-    return rows.repartitionById(len(partitions), F.expr(f"CAST(array_position(array({listed}), {own}) AS INT)"))
+    number = f"CAST(array_position(array({listed}), {own}) AS INT) - 1"
+    if split is None:
+        return rows.repartitionById(len(widths), F.expr(number))
+
+    def of_partition(numbers: Iterable[int]) -> str:
+        return f"array({', '.join(map(str, numbers))})[_number]"
+
+    keys = {"_number": number, "_key": f"struct({', '.join([*order, '_metadata.row_index'])})"}
+    wanted = _SAMPLED_ROWS_PER_FILE * sum(width for width in widths.values() if width > 1)
+    sample = select(split, **keys).sample(min(1.0, wanted / (split.count() + 1)), seed=0)
+    width, first = of_partition(widths.values()), of_partition(accumulate(widths.values(), initial=0))
+    bounds = select(
+        aggregate(sample, ["_number"], keys="sort_array(collect_list(_key))"),
+        "_number",
+        _bounds=f"transform(sequence(1L, {width} - 1), file -> keys[CAST(file * size(keys) DIV {width} AS INT)])",
+    )
+    placed = derive(rows, **keys).join(F.broadcast(bounds), "_number", "left")
+    dealt = derive(placed, _task=f"{first} + coalesce(array_size(filter(_bounds, bound -> bound <= _key)), 0)")
+    return dealt.drop("_bounds", *keys).repartitionById(sum(widths.values()), F.col("_task")).drop("_task")
 
 
 def swap_parts(table: ManagedTable, old: Sequence[Part], new: Sequence[Part]) -> None:
