@@ -130,13 +130,14 @@ def fetch_fields(parsed: DataFrame, keys: Iterable[str], of: str = "fields") ->
     """Prepare to read many ``keys`` of a map column. Also returns what to call in place of ``field`` for them.
 
     Spark scans a map once per lookup. Zipping it with the wanted keys finds them all in one hashed
-    pass, after which each lookup is an access to the array ``_values``.
+    pass, after which each lookup, even in a filter, is an access to the array ``_values``.
     """
     positions = {key: position for position, key in enumerate(dict.fromkeys(keys))}
     if len(positions) < _KEYS_WORTH_ZIPPING:
         return parsed, partial(field, of=of)
     wanted = ", ".join(f"{quote(key)}, TRUE" for key in positions)
-    zipped = derive(parsed, _values=f"map_values(map_zip_with(map({wanted}), {of}, (name, wanted, text) -> text))")
+    values = f"map_values(map_zip_with(map({wanted}), {of}, (name, wanted, text) -> text))"
+    zipped = derive_once(parsed, _values=values)
     return zipped, lambda *alternatives: first_present(*(f"get(_values, {positions[key]})" for key in alternatives))
 
 
