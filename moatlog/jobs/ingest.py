@@ -104,9 +104,9 @@ class Ingest:
         stage = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor(_PARALLEL_JOBS) as pool:
             staged = [
-                pool.submit(stage(stage_lines), self.store, lines, group, self.lookups, self.settings)
+                pool.submit(stage(stage_lines), self.store, lines, group, self.lookups, self.settings, skimmed)
                 for feed, products, files in batches
-                for lines in [feed.read_traced(self.spark, files)]
+                for lines, skimmed in [(feed.read_traced(self.spark, files), feed.skim(self.spark, files))]
                 for group in (_product_groups(lines, products) if feed.format == "parquet" else [products])
             ]
         loads = [file_load(uri, product.name) for _, products, uris in batches for uri in uris for product in products]
@@ -145,11 +145,13 @@ def stage_lines(
     products: Sequence[Product],
     lookups: Lookups,
     settings: IngestSettings = DEFAULT_SETTINGS,
+    skimmed: DataFrame | None = None,
 ) -> list[Part]:
     """Normalise and stage raw lines that name their ``file`` and ``byte_offset``, and perhaps their ``load_id``.
 
     Lines are brought together by date while they are raw, at a fraction of their size as events. Only if a large
-    location table would scatter them again are the events brought together instead.
+    location table would scatter them again are the events brought together instead. Tasks are sized by ``skimmed``, if
+    given: the same lines as ``Feed.skim`` reads them.
     """
     listeners = {product.listener for product in products}
     origin = {"product": "product", "file": "file", "byte_offset": "byte_offset", "header": "header_text"}
@@ -158,8 +160,9 @@ def stage_lines(
         extras["json"] = only_if(one_of("listener", JSON_LISTENERS), json_variant("message"))
     if "load_id" in lines.columns:
         extras["load_id"] = "load_id"
-    candidates = lines.where(any_of(product.candidates for product in products))
-    sizes = _event_bytes_by_day(candidates, listeners, settings)
+    is_candidate = any_of(product.candidates for product in products)
+    candidates = lines.where(is_candidate)
+    sizes = _event_bytes_by_day(candidates if skimmed is None else skimmed.where(is_candidate), listeners, settings)
     if lookups.locating_shuffles:
         events = normalize(candidates, products, lookups, settings, **extras, event_date=utc_date("event_time"))
         return store.stage_events(_by_date(events, sizes, "line_id, event.created, message"))

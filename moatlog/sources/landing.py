@@ -23,6 +23,7 @@ FORMATS = ("parquet", "json", "text")
 BATCH_BYTES = 64 * 2**30
 
 _LAST_DATE = r".*(\d{4}-\d\d-\d\d)"
+_TEXT_LINE = "IF(endswith(value, '\\r'), left(value, length(value) - 1), value)"
 
 
 class Ledger(Protocol):
@@ -109,8 +110,14 @@ class Feed:
             lines = self._placed_lines(rows)
         else:
             lines = select(rows, "*", file="_metadata.file_path", byte_offset="CAST(NULL AS BIGINT)")
-        listener = f"{quote(self.listener)} AS listener" if self.listener else "listener"
-        return select(lines, listener, "line_id", "received_at", "peer", "value", "file", "byte_offset")
+        return select(lines, self._listener, "line_id", "received_at", "peer", "value", "file", "byte_offset")
+
+    def skim(self, spark: SparkSession, files: Sequence[str] = ()) -> DataFrame:
+        """Just each line's ``listener``, ``received_at`` and ``value``, for which even plain text takes one scan."""
+        rows = read_files(spark, self.path, self.format, self._schema, files)
+        if self.format == "text":
+            return select(rows, self._listener, received_at=self._text_arrival, value=_TEXT_LINE)
+        return select(rows, self._listener, "received_at", "value")
 
     def watch(self, spark: SparkSession, max_bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
         """A stream that names the ``file`` of each line as it lands."""
@@ -121,18 +128,26 @@ class Feed:
     def _schema(self) -> str:
         return "value STRING" if self.format == "text" else RAW_LINES if self.listener else MIXED_RAW_LINES
 
+    @property
+    def _listener(self) -> str:
+        return f"{quote(self.listener)} AS listener" if self.listener else "listener"
+
+    @property
+    def _text_arrival(self) -> str:
+        named_day = midnight(f"try_cast({capture('_metadata.file_path', _LAST_DATE)} AS DATE)")
+        written = "_metadata.file_modification_time"
+        return first_present(named_day, written) if self.dated_paths else written
+
     def _placed_lines(self, rows: DataFrame) -> DataFrame:
         """A line's offset is the size of all before it, which is summed split by split, however a file is divided.
 
         It counts decompressed bytes, and no byte order mark. Ids ascend within a file from a start that its path
         decides; those of two files meet only by a chance of their sizes in 2^62.
         """
-        named_day = midnight(f"try_cast({capture('_metadata.file_path', _LAST_DATE)} AS DATE)")
-        written = "_metadata.file_modification_time"
         lines = select(
             rows,
             "value",
-            received_at=first_present(named_day, written) if self.dated_paths else written,
+            received_at=self._text_arrival,
             file="_metadata.file_path",
             split="_metadata.file_block_start",
             serial="monotonically_increasing_id()",
@@ -143,7 +158,7 @@ class Feed:
             byte_offset="before",
             line_id="shiftrightunsigned(xxhash64(file), 2) + before",
             peer="CAST(NULL AS STRING)",
-            value="IF(endswith(value, '\\r'), left(value, length(value) - 1), value)",
+            value=_TEXT_LINE,
         )
 
 
