@@ -56,9 +56,11 @@ class RollupTable(ManagedTable):
             return
         added = self._stage_groups(roll_up(sessions, self.rollup, self._lookups), final_before)
         if touched := set(self._parts_met_by(added, since)).difference(stale):
-            merged = self._stage_groups(merge_stats(self.read([*added, *touched]), self.rollup), final_before)
-            self.discard(added)
-            added = merged
+            days = set(map(_day_folder, touched))
+            meeting = [part for part in added if _day_folder(part) in days]
+            merged = self._stage_groups(merge_stats(self.read([*meeting, *touched]), self.rollup), final_before)
+            self.discard(meeting)
+            added = [*merged, *(part for part in added if _day_folder(part) not in days)]
         self.commit(added, [*touched, *stale], loads)
 
     def upsert(self, sessions: DataFrame, since: datetime | None = None, final_before: datetime | None = None) -> None:

@@ -216,7 +216,7 @@ def enrich_rollup(rows: DataFrame, rollup: Rollup, locations: RangeIndex | None
         for names in (("srcip", "transip", "dstip", "tranip"), ("user_name", "dstuser"))
     )
     return derive(
-        rows if locations is None else locate(rows, locations, **rollup.located),
+        rows if locations is None else _located(rows, locations, rollup.located),
         **{name: quote(value) for name, value in CONSTANTS.items()},
         related_ips=list_of(*addresses),
         related_users=list_of(*users),
@@ -224,6 +224,15 @@ def enrich_rollup(rows: DataFrame, rollup: Rollup, locations: RangeIndex | None
     )
 
 
+def _located(rows: DataFrame, locations: RangeIndex, addresses: Mapping[str, str]) -> DataFrame:
+    """Spark copies rows this wide column by column at every broadcast join, so they pass those as one struct."""
+    if locations.shuffles:
+        return locate(rows, locations, **addresses)
+    columns = {into: f"_{into}_ip" for into in addresses}
+    packed = select(rows, _row="struct(*)", **dict(zip(columns.values(), addresses.values())))
+    return locate(packed, locations, **columns).select("_row.*", *addresses)
+
+
 def pack_statistics(rows: DataFrame, rollup: Rollup, *kept: str) -> DataFrame:
     """The keys, ``kept``, the session count, and one array per statistic that lists the measures in order.
 
