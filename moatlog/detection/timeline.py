@@ -5,34 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from moatlog.detection.context import current_verdicts
-from moatlog.functions.addresses import address_key
-from moatlog.functions.sql import case
+from moatlog.functions.addresses import address_key, packed_key
+from moatlog.functions.sql import case, first_present, only_if
 from moatlog.functions.times import MINUTE, period_number
+from moatlog.operators.enrich import SIDES
 from moatlog.operators.frames import derive, derive_once, materialize, select
-from moatlog.operators.skew import lookup, with_total_before
+from moatlog.operators.skew import matching_rows, with_total_before
 from moatlog.sources.log_store import LogStore
 
 
 def incident_timelines(store: LogStore, verdicts: DataFrame) -> DataFrame:
     """Each true positive's events, numbered in order. Addresses match by value, on either side of an event."""
     confirmed = derive_once(current_verdicts(verdicts).where("verdict = 'true_positive'"), host=address_key("srcip"))
-    host_day = "named_struct('host', host, 'day', {})"
-    cases = select(confirmed.where("host IS NOT NULL"), case_ip="srcip", host_day=host_day.format("activity_date"))
-    cases = materialize(cases)
+    valid = confirmed.where("host IS NOT NULL")
+    cases = materialize(select(valid, "activity_date", case_ip="srcip", host=packed_key("host")))
 
-    days = {day for (day,) in cases.selectExpr("CAST(host_day.day AS STRING)").distinct().collect()}
+    days = {day for (day,) in cases.selectExpr("CAST(activity_date AS STRING)").distinct().collect()}
     events = select(
         store.read(part for part in store.parts() if part["event_date"] in days),
-        "listener", "line_id", "event_time", "event_date", "data_stream.dataset", "message",
+        "listener", "line_id", "event_time", "data_stream.dataset", "message",
+        activity_date="event_date",
         source_ip="source.ip",
         destination_ip="destination.ip",
+        # Files from earlier releases lack the keys.
+        **{side: first_present(f"{side}_key", packed_key(address_key(f"{side}.ip"))) for side in SIDES},
     )
-    for side in ("source", "destination"):
-        events = derive_once(events, **{side: address_key(f"{side}_ip")})
-    mentions = derive(events, host="explode(array_distinct(array_compact(array(source, destination))))")
-    matched = lookup(derive(mentions, host_day=host_day.format("event_date")), cases, "host_day", "line_id, event_time")
+    mentions = derive(events, host=f"explode(array(source, {only_if('NOT destination <=> source', 'destination')}))")
 
-    lines = materialize(matched.where("case_ip IS NOT NULL").withColumnRenamed("event_date", "activity_date"))
+    lines = materialize(matching_rows(mentions, cases, ["host", "activity_date"], "line_id, event_time"))
     minute, order = period_number("event_time", MINUTE), "event_time, listener, line_id"
     side = case([("source = destination", "'both'"), ("source = host", "'source'")], "'destination'")
     numbered = with_total_before(lines, ["case_ip", "activity_date"], minute, order, "1")

@@ -8,10 +8,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from moatlog.functions.addresses import packed_key
 from moatlog.functions.payloads import json_variant
 from moatlog.functions.sql import any_of, one_of, only_if, quote, struct
 from moatlog.functions.times import utc_date
 from moatlog.jobs.load_report import LoadReport, failure_tests
+from moatlog.operators.enrich import SIDES
 from moatlog.operators.frames import aggregate, derive, materialize
 from moatlog.operators.lookups import Lookups
 from moatlog.operators.normalize import normalize
@@ -160,6 +162,9 @@ def stage_lines(
         extras["json"] = only_if(one_of("listener", JSON_LISTENERS), json_variant("message"))
     if "load_id" in lines.columns:
         extras["load_id"] = "load_id"
+    for side in SIDES:
+        if any(f"{side}.ip" in product.sources for product in products):
+            extras[f"{side}_key"] = packed_key(f"{side}_key")
     is_candidate = any_of(product.candidates for product in products)
     candidates = lines.where(is_candidate)
     sizes = _event_bytes_by_day(candidates if skimmed is None else skimmed.where(is_candidate), listeners, settings)
