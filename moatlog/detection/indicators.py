@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from moatlog.functions.addresses import is_address
 from moatlog.functions.domains import domain_parts
-from moatlog.functions.sql import one_of, only_if, quote, struct, switch
+from moatlog.functions.sql import any_of, one_of, only_if, quote, struct, switch
 from moatlog.functions.text import field
 from moatlog.operators.frames import aggregate, derive, materialize, select
-from moatlog.operators.skew import lookup
+from moatlog.operators.skew import matching_rows
 from moatlog.sources.log_store import LogStore, listener_datasets
 
 # Where a line can show an indicator of each kind: the field of each listener that has one.
@@ -30,15 +30,23 @@ FLAGGED_BY = (
 )
 
 
-def _mentions(texts: Iterable[tuple[str, str]], suffix_rules: Sequence[str]) -> str:
-    """A generator of the distinct indicators that texts of the given kinds stand for."""
+def _mentions(
+    events: DataFrame, texts: Sequence[tuple[str, str]], suffix_rules: Sequence[str], **kept: str
+) -> DataFrame:
+    """A row for each event and each distinct ``kind`` and ``indicator`` that its texts of the given kinds stand for.
+
+    The texts are picked out first, within the scan, so that no event's vendor fields are ever copied.
+    """
     forms = {
         "address": lambda text: text,
-        "domain": lambda text: f"({domain_parts(text, suffix_rules)}).registered_domain",
+        "domain": lambda text: only_if(f"{text} <> ''", f"({domain_parts(text, suffix_rules)}).registered_domain"),
         "file": lambda text: f"lower({text})",
     }
-    listed = ", ".join(struct({"kind": quote(kind), "indicator": forms[kind](text)}) for kind, text in texts)
-    return f"explode(array_distinct(filter(array({listed}), mention -> mention.indicator IS NOT NULL)))"
+    slots = {f"text_{number}": slot for number, slot in enumerate(texts)}
+    picked = select(events, **kept, **{name: text for name, (_, text) in slots.items()})
+    formed = derive(picked, **{name: forms[kind](name) for name, (kind, _) in slots.items()})
+    listed = ", ".join(struct({"kind": quote(kind), "indicator": name}) for name, (kind, _) in slots.items())
+    return formed.selectExpr(*kept, f"inline(array_distinct(array({listed})))").where("indicator IS NOT NULL")
 
 
 def collect_indicators(store: LogStore, suffix_rules: Sequence[str]) -> DataFrame:
@@ -48,7 +56,8 @@ def collect_indicators(store: LogStore, suffix_rules: Sequence[str]) -> DataFram
         tests = [f"listener = {quote(listener)}", *(one_of(field(name), wanted) for name, wanted in values.items())]
         flagged.append((kind, only_if(" AND ".join(tests), field(key))))
     events = store.scan(listener_datasets({listener for _, listener, _, _ in FLAGGED_BY}))
-    flags = select(events, "event_time", mention=_mentions(flagged, suffix_rules)).select("event_time", "mention.*")
+    flagging = events.where(any_of(f"{text} IS NOT NULL" for _, text in flagged))
+    flags = _mentions(flagging, flagged, suffix_rules, event_time="event_time")
     indicators = aggregate(flags, ["kind", "indicator"], flagged_at="min(event_time)")
     return indicators.where(f"kind <> 'address' OR {is_address('indicator')}")
 
@@ -65,14 +74,13 @@ def sweep(
     ``indicators`` has ``kind``, ``indicator`` and ``flagged_at``, and may come from elsewhere and be of any size.
     Domains and hashes match in any case, of repeated indicators the earliest counts, and a line counts once for each.
     """
-    mention = struct({"kind": "kind", "indicator": "IF(kind = 'address', indicator, lower(indicator))"})
-    sought = aggregate(derive(indicators, mention=mention), ["mention"], flagged_at="min(flagged_at)", flags="count(*)")
+    spelled = derive(indicators, indicator="IF(kind = 'address', indicator, lower(indicator))")
+    sought = aggregate(spelled, ["kind", "indicator"], flagged_at="min(flagged_at)")
     shown = [(kind, switch("listener", {name: field(key) for name, key in keys.items()})) for kind, keys in SIGHTED_IN]
     events = store.scan(listener_datasets({listener for _, keys in SIGHTED_IN for listener in keys}), start, end)
-    mentions = select(events, "line_id", "event_time", source_ip="source.ip", mention=_mentions(shown, suffix_rules))
-    sightings = lookup(mentions, materialize(sought), "mention", "line_id, event_time").where("flags IS NOT NULL")
+    mentions = _mentions(events, shown, suffix_rules, line_id="line_id", event_time="event_time", source_ip="source.ip")
     return aggregate(
-        sightings.select("mention.*", "source_ip", "flagged_at", "event_time"),
+        matching_rows(mentions, materialize(sought), ["kind", "indicator"], "line_id, event_time"),
         ["kind", "indicator", "source_ip", "flagged_at"],
         sightings="count(*)",
         earlier_sightings="count_if(event_time < flagged_at)",
