@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, time
 from itertools import batched
 
+from pyspark import inheritable_thread_target
 from pyspark.sql.types import StructType
 
 from moatlog.functions.sql import identifier, one_of
 from moatlog.jobs.compaction import swap_parts
-from moatlog.jobs.ingest import stage_lines
+from moatlog.jobs.ingest import PARALLEL_JOBS, stage_lines
 from moatlog.operators.frames import select
 from moatlog.operators.lookups import Lookups
 from moatlog.operators.typed_fields import TYPED_COLUMNS, add_typed_fields
@@ -63,11 +65,12 @@ def _reprocess(store: LogStore, parts: Sequence[Part], lookups: Lookups, setting
     by_listener: dict[str, list[Product]] = {}
     for product in select_products(names):
         by_listener.setdefault(product.listener, []).append(product)
-    staged = []
-    for products in by_listener.values():
-        own = lines.where(one_of("stored_as", [product.name for product in products])).drop("stored_as")
-        staged += stage_lines(store, own, products, lookups, settings)
-    return staged
+    stage, staged = inheritable_thread_target(store.spark), []
+    with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
+        for products in by_listener.values():
+            own = lines.where(one_of("stored_as", [product.name for product in products])).drop("stored_as")
+            staged.append(pool.submit(stage(stage_lines), store, own, products, lookups, settings))
+    return [part for written in staged for part in written.result()]
 
 
 def untyped_parts(store: LogStore, parts: Sequence[Part], datasets: Sequence[str]) -> list[Part]:

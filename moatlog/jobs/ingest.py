@@ -31,8 +31,8 @@ from moatlog.sources.storage import Storage
 EVENT_BYTES_PER_TASK = 256 * 2**20
 # From so many lines on, a listener of a mixed feed repays the planning of a job of its own.
 BUSY_LISTENER_LINES = 50_000
+PARALLEL_JOBS = 6
 
-_PARALLEL_JOBS = 6
 # Enough that two dates rarely share one.
 _DATE_PARTITIONS = 1024
 # In memory, an event holds its line whole and field by field, and has slots for some hundred common fields.
@@ -104,7 +104,7 @@ class Ingest:
         """Stage, all feeds side by side, whatever the store has no record of in these files."""
         batches = [(feed, *batch) for feed, files in landed.items() for batch in self._unloaded(feed, files).items()]
         stage = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor(_PARALLEL_JOBS) as pool:
+        with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
             staged = [
                 pool.submit(stage(stage_lines), self.store, lines, group, self.lookups, self.settings, skimmed)
                 for feed, products, files in batches
