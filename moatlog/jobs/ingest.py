@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from moatlog.functions.sql import any_of, one_of, only_if, quote, struct
 from moatlog.functions.times import utc_date
 from moatlog.jobs.load_report import LoadReport, failure_tests
 from moatlog.operators.enrich import SIDES
-from moatlog.operators.frames import aggregate, derive, materialize
+from moatlog.operators.frames import aggregate, derive, derive_missing, materialize, select
 from moatlog.operators.lookups import Lookups
 from moatlog.operators.normalize import normalize
 from moatlog.operators.parsing import FAILURES, JSON_LISTENERS, LISTENERS, add_event_date, tag_failures
@@ -103,14 +104,17 @@ class Ingest:
     def stage_new(self, landed: Mapping[Feed, Sequence[str]]) -> tuple[list[Part], list[Load]]:
         """Stage, all feeds side by side, whatever the store has no record of in these files."""
         batches = [(feed, *batch) for feed, files in landed.items() for batch in self._unloaded(feed, files).items()]
-        stage = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
-            staged = [
-                pool.submit(stage(stage_lines), self.store, lines, group, self.lookups, self.settings, skimmed)
-                for feed, products, files in batches
-                for lines, skimmed in [(feed.read_traced(self.spark, files), feed.skim(self.spark, files))]
-                for group in (_product_groups(lines, products) if feed.format == "parquet" else [products])
-            ]
+        stage, staged = inheritable_thread_target(self.spark), []
+        with ExitStack() as samples, ThreadPoolExecutor(PARALLEL_JOBS) as pool:
+            for feed, products, files in batches:
+                lines, skimmed = feed.read_traced(self.spark, files), feed.skim(self.spark, files)
+                groups = _product_groups(lines, products) if feed.format == "parquet" else [products]
+                if len(groups) > 1:
+                    skimmed, _ = samples.enter_context(_sampled(skimmed))
+                staged += (
+                    pool.submit(stage(stage_lines), self.store, lines, group, self.lookups, self.settings, skimmed)
+                    for group in groups
+                )
         loads = [file_load(uri, product.name) for _, products, uris in batches for uri in uris for product in products]
         return [part for parts in staged for part in parts.result()], loads
 
@@ -153,7 +157,7 @@ def stage_lines(
 
     Lines are brought together by date while they are raw, at a fraction of their size as events. Only if a large
     location table would scatter them again are the events brought together instead. Tasks are sized by ``skimmed``, if
-    given: the same lines as ``Feed.skim`` reads them.
+    given: the same lines as ``Feed.skim`` reads them, or a weighted sample of those.
     """
     listeners = {product.listener for product in products}
     origin = {"product": "product", "file": "file", "byte_offset": "byte_offset", "header": "header_text"}
@@ -175,16 +179,28 @@ def stage_lines(
     return store.stage_events(normalize(arranged, products, lookups, settings, **extras))
 
 
+@contextmanager
+def _sampled(lines: DataFrame) -> Iterator[tuple[DataFrame, float]]:
+    """A few of the lines, each with the ``event_bytes`` that it stands for, and the sum of those, from one scan.
+
+    A line is drawn in proportion to its size, so that a few huge ones are not missed. A sample's sample is all of it.
+    """
+    step = quote(EVENT_BYTES_PER_TASK / _SAMPLED_LINES_PER_TASK)
+    drawn = derive_missing(lines, event_bytes=_EVENT_BYTES).where(f"rand(0) * {step} < event_bytes")
+    sample = select(drawn, "listener", "received_at", "value", event_bytes=f"greatest(event_bytes, {step})").persist()
+    try:
+        yield sample, sample.selectExpr("sum(event_bytes)").first()[0] or 0
+    finally:
+        sample.unpersist()
+
+
 def _event_bytes_by_day(lines: DataFrame, listeners: Collection[str], settings: IngestSettings) -> dict[int, float]:
     """What the events of each day since 1970 will take in memory, by a sample. Empty if all would fit one task."""
-    (total,) = lines.selectExpr(f"sum({_EVENT_BYTES})").first()
-    if (total or 0) <= EVENT_BYTES_PER_TASK:
-        return {}
-    # A line is drawn in proportion to its size, so that a few huge ones are not missed.
-    step = EVENT_BYTES_PER_TASK / _SAMPLED_LINES_PER_TASK
-    sample = add_event_date(lines.where(f"rand(0) * {quote(step)} < {_EVENT_BYTES}"), listeners, settings)
-    days = derive(sample, day=_DAY)
-    return dict(aggregate(days, ["day"], size=f"sum(greatest({_EVENT_BYTES}, {quote(step)}))").collect())
+    with _sampled(lines) as (sample, total):
+        if total <= EVENT_BYTES_PER_TASK:
+            return {}
+        days = derive(add_event_date(sample, listeners, settings), day=_DAY)
+        return dict(aggregate(days, ["day"], size="sum(event_bytes)").collect())
 
 
 def _by_date(dated: DataFrame, sizes: Mapping[int, float], spread_by: str) -> DataFrame:
