@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-from moatlog.functions.sql import capture_all, case, let, one_of, only_if, quote, struct, substitute, switch
+from moatlog.functions.sql import capture, capture_all, case, let, one_of, only_if, quote, struct, substitute, switch
 
 # Column names by position for each log type of a CSV feed; None marks a value to drop.
 Layouts = Mapping[str, Sequence[str | None]]
@@ -79,6 +79,13 @@ def key_value_pairs(text: str) -> str:
     return f"IF(contains({text}, {_BACKSLASH}), {pairs(capture_all(text, _ESCAPED_PAIR), texts)}, {plain})"
 
 
+def glance_at_pairs(text: str, keys: Sequence[str]) -> str:
+    """A map of the first word after each ``key=``. It is far cheaper than parsing, but also looks inside quotes."""
+    words = {key: capture(f"concat(' ', {text})", f' {re.escape(key)}="?([^ "]*)') for key in keys}
+    entries = ", ".join(f"{quote(key)}, {word}" for key, word in words.items())
+    return only_if(f"{text} IS NOT NULL", f"map({entries})")
+
+
 def delimited_pairs(text: str, piece_separator: str, value_separator: str) -> str:
     """Pieces between one character, each split at the first use of another and trimmed on both sides."""
     piece, value = re.escape(piece_separator), re.escape(value_separator)

@@ -22,8 +22,9 @@ from moatlog.operators.frames import derive, derive_once, select
 from moatlog.settings import DEFAULT_SETTINGS, IngestSettings
 
 JSON_LISTENERS = ("waf_json", "collector")
+_KEY_VALUE_LISTENERS = ("fgt", "mail", "waf_cloud", "waf_kv", "agent", "sandbox")
 _PAIRS_BY_LISTENER = {
-    **dict.fromkeys(("fgt", "mail", "waf_cloud", "waf_kv", "agent", "sandbox"), payloads.key_value_pairs("message")),
+    **dict.fromkeys(_KEY_VALUE_LISTENERS, payloads.key_value_pairs("message")),
     **dict.fromkeys(JSON_LISTENERS, payloads.json_pairs("message")),
     "edr": payloads.rename_keys(payloads.delimited_pairs("message", ";", ":"), " ", ""),
     "adc": payloads.delimited_pairs("message", ",", "="),
@@ -42,6 +43,8 @@ DEVICE_CLOCK_FAILURES = FAILURES | {
     "default_timezone": "timezone_defaulted", "clock_failed": "time_source = 'received'"
 }
 
+# All that ``add_event_time`` reads of a payload.
+_CLOCK_KEYS = ("date", "time", "tz", "timestamp")
 _KEYS_WORTH_ZIPPING = 32
 _KEYS_WORTH_INDEXING = 12
 # What ``field`` writes for a key. Inside a string literal its quotes would be escaped.
@@ -117,12 +120,17 @@ def parse_lines(
 
 
 def add_event_date(lines: DataFrame, listeners: Collection[str], settings: IngestSettings) -> DataFrame:
-    """Add just ``event_date`` to raw lines. Only payloads whose header gives no time are parsed."""
+    """Add just ``event_date`` to raw lines, to arrange them by. Only payloads whose header gives no time are read.
+
+    Key/value payloads get a mere glance, which a second clock in the line can mislead. Never file events by this.
+    """
     decoded = decode_envelope(lines)
     if not settings.device_clock:
         decoded = derive(decoded, message=only_if("header_time IS NULL", "message"))
     # The CSV firewall's layouts have no date and time fields.
-    timed = add_event_time(extract_fields(decoded, set(listeners) - {"panos"}), settings)
+    parsed = extract_fields(decoded, set(listeners) - {"panos", *_KEY_VALUE_LISTENERS})
+    clocks = dict.fromkeys(_KEY_VALUE_LISTENERS, payloads.glance_at_pairs("message", _CLOCK_KEYS))
+    timed = add_event_time(derive(parsed, fields=switch("listener", clocks, "fields")), settings)
     return select(timed, *lines.columns, event_date=utc_date("event_time"))
 
 
