@@ -11,6 +11,7 @@ LINES = 1200
 # How each job's result counts the lines.
 COUNTS = {
     "stream_picker_from_log_store": "sum(IF(period = 'all' AND panel = 'streams', hits, 0))",
+    "ingest_fgt_stream": "count(DISTINCT line_id)",
 }
 
 
