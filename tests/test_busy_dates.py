@@ -13,6 +13,7 @@ COUNTS = {
     "stream_picker_from_log_store": "sum(IF(period = 'all' AND panel = 'streams', hits, 0))",
     "ingest_fgt_stream": "count(DISTINCT line_id)",
     "dashboards_from_log_store": "sum(IF(panel = 'total', hits, 0))",
+    "session_counts_from_log_store": "max(sessions)",
 }
 
 
