@@ -172,10 +172,12 @@ def stage_lines(
     is_candidate = any_of(product.candidates for product in products)
     candidates = lines.where(is_candidate)
     sizes = _event_bytes_by_day(candidates if skimmed is None else skimmed.where(is_candidate), listeners, settings)
+    # Numbered as they are read: after a lookup's shuffle, a task that runs again could meet them in another order.
+    numbered = derive(candidates, serial="monotonically_increasing_id()")
     if lookups.locating_shuffles:
-        events = normalize(candidates, products, lookups, settings, **extras, event_date=utc_date("event_time"))
-        return store.stage_events(_by_date(events, sizes, "line_id, event.created, message"))
-    arranged = _by_date(add_event_date(candidates, listeners, settings), sizes, "line_id, received_at, value")
+        extras |= {"serial": "serial", "event_date": utc_date("event_time")}
+        return store.stage_events(_by_date(normalize(numbered, products, lookups, settings, **extras), sizes))
+    arranged = _by_date(add_event_date(numbered, listeners, settings), sizes)
     return store.stage_events(normalize(arranged, products, lookups, settings, **extras))
 
 
@@ -203,14 +205,15 @@ def _event_bytes_by_day(lines: DataFrame, listeners: Collection[str], settings:
         return dict(aggregate(days, ["day"], size="sum(event_bytes)").collect())
 
 
-def _by_date(dated: DataFrame, sizes: Mapping[int, float], spread_by: str) -> DataFrame:
+def _by_date(dated: DataFrame, sizes: Mapping[int, float]) -> DataFrame:
     """Late lines would make every task leave a tiny file in many dates.
 
     Adaptive execution sees only compressed lines, which grow twentyfold as events, so it arranges only small loads.
+    A busy date is split by ``serial``, which also tells apart copies of a line that have the same id, or none.
     """
     if not sizes:
-        return dated.hint("rebalance", _DATE_PARTITIONS, "event_date").drop("event_date")
-    return deal_by_weight(dated, _DAY, sizes, EVENT_BYTES_PER_TASK, spread_by).drop("event_date")
+        return dated.hint("rebalance", _DATE_PARTITIONS, "event_date").drop("event_date", "serial")
+    return deal_by_weight(dated, _DAY, sizes, EVENT_BYTES_PER_TASK, "serial").drop("event_date", "serial")
 
 
 def quarantine_failures(parsed: DataFrame, folder: str) -> DataFrame:
