@@ -16,15 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from moatlog.functions.sql import all_of, any_of, quote
 from moatlog.functions.times import EPOCH, in_utc, midnight
 from moatlog.jobs.stored_traffic import Backlog
-from moatlog.operators.frames import aggregate, derive, fan_out, select, union_all
+from moatlog.operators.frames import aggregate, derive, fan_out, materialize, materialized, select, union_all
 from moatlog.operators.sessions import EVENT_DATE, HOUR_START, with_direction
 from moatlog.sources.managed import Load, ManagedTable, Part
 
 ALL_DIRECTIONS = "any"
 # From so many ids on, a page is kept as a bitmap.
 BITMAP_FROM = 256
+# A task sorts a row for each id that it unites or packs, and is given about this many at most.
+IDS_PER_TASK = 1_000_000
 
 _PAGE_BITS = 15
+# In a sort, a bitmap takes as much room as so many of those rows.
+_BITMAP_WEIGHT = 32
 _PAGE = ("event_date", "hour_start", "devname", "direction", "page")
 _STARTS = {"hour": "hour_start", "day": midnight("event_date")} | {
     unit: midnight(f"trunc(event_date, '{unit}')") for unit in ("week", "month")
@@ -69,11 +73,16 @@ class SessionSets(ManagedTable):
         )
         columns = ", ".join([schema, *(f"{name} STRING" for name in folders)])
         super().__init__(spark, root, columns, [*folders, "event_date"])
-        self._bitmap_from, self._folders, self._page = bitmap_from, folders, [*folders, *_PAGE]
+        self._is_long, self._folders, self._page = f"size(offsets) >= {bitmap_from}", folders, [*folders, *_PAGE]
 
     def add(self, sessions: DataFrame, loads: Sequence[Load], stale: Collection[Part] = ()) -> None:
         """Merge the logs that ``loads`` brought into their hours, however late, unless the table has them."""
-        self.merge(union_all(self._short_and_packed(self._lists(sessions))), self._combine, loads, stale)
+        if not self.pending(loads):
+            return
+        with materialized(self._lists(sessions)) as lists:
+            short, long = self._short_and_long(lists)
+            packed = _packed(_in_bounded_tasks(long, _weight(long), self._page), self._page)
+            self.merge(union_all([short, packed]), self._combine, loads, stale)
 
     def count(self, periods: Mapping[str, Period], backlog: Backlog | None = None) -> DataFrame:
         """The ``logs`` and distinct ``sessions`` per period, firewall and direction, and under ``ALL_DIRECTIONS``.
@@ -82,9 +91,12 @@ class SessionSets(ManagedTable):
         """
         parts = backlog.sound if backlog else self.parts()
         hours = self.read(part for part in parts if any(one.touches(part["event_date"]) for one in periods.values()))
+        wanted = any_of(period.condition for period in periods.values())
+        hours = hours.where(wanted)
         if backlog and backlog.loads:
-            hours = union_all([hours, self._lists(backlog.sessions)])
-        hours = hours.where(any_of(period.condition for period in periods.values()))
+            hours = union_all([hours, materialize(self._lists(backlog.sessions).where(wanted))])
+        # A set counts once for its own direction and once for all, in each period.
+        hours = _in_bounded_tasks(hours, 2 * len(periods) * _weight(hours), [*self._folders, "devname", "page"])
         variants = {
             name: {"period_start": _STARTS.get(period.each) or quote(period.start), "inside": period.condition}
             for name, period in periods.items()
@@ -113,15 +125,30 @@ class SessionSets(ManagedTable):
         return aggregate(ids, self._page, logs="count(*)", offsets="collect_set(place)")
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        short, packed = self._short_and_packed(_united_lists(rows, self._page))
-        return union_all([short, _united_bitmaps(union_all([rows, packed]), self._page)])
-
-    def _short_and_packed(self, lists: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The lists that stay lists, and the others as bitmaps."""
-        is_long = f"size(offsets) >= {self._bitmap_from}"
-        ids = select(lists.where(is_long), *self._page, "logs", place="explode(offsets)")
-        packed = aggregate(ids, [*self._page, "logs"], bitmap="bitmap_construct_agg(place)")
-        return lists.where(f"NOT {is_long}"), packed
+        rows = _in_bounded_tasks(rows, _weight(rows), self._page)
+        short, long = self._short_and_long(_united_lists(rows, self._page))
+        return union_all([short, _united_bitmaps(union_all([rows, _packed(long, self._page)]), self._page)])
+
+    def _short_and_long(self, lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The lists that stay lists, and those that become bitmaps."""
+        return lists.where(f"NOT {self._is_long}"), lists.where(self._is_long)
+
+
+def _weight(sets: DataFrame) -> int:
+    return sets.selectExpr(f"sum(greatest(coalesce(array_size(offsets), {_BITMAP_WEIGHT}), 1))").first()[0] or 0
+
+
+def _in_bounded_tasks(sets: DataFrame, weight: int, keys: Sequence[str]) -> DataFrame:
+    """An id takes two bytes in a list and over a hundred as a row, so a task must not unpack all that it can read.
+
+    This shuffle takes the place of the one that grouping by ``keys``, or by more, needs anyway.
+    """
+    return sets.repartition(weight // IDS_PER_TASK + 1, *keys)
+
+
+def _packed(lists: DataFrame, keys: Sequence[str]) -> DataFrame:
+    ids = select(lists, *keys, "logs", place="explode(offsets)")
+    return aggregate(ids, [*keys, "logs"], bitmap="bitmap_construct_agg(place)")
 
 
 def _united_lists(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
